@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from chargegrid.operators import dbscan, scaling, silhouette, siting
 from chargegrid.operators.spatial import boxtree, components
+from tests.odd_feeds import write_odd_feeds
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +46,11 @@ def medium_data(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory):
+    return write_odd_feeds(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def as_if_huge(monkeypatch):
     """Shrink every size threshold, so that small inputs take the paths meant for very large ones."""
