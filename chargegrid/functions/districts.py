@@ -6,14 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chargegrid.config import Territory
-from chargegrid.functions.numeric import column
+from chargegrid.functions.columns import column
 
-_WORD_CHARACTERS = r"\p{L}\p{N}_"
+_WORD_CHARACTER = r"[\p{L}\p{N}_]"
 
 
 def district_from_address(address: Column | str, territory: Territory = Territory()) -> Column:
     """The last two digits of the first free-standing postcode of the department, if they name a district."""
-    postcode = rf"(?:\A|[^{_WORD_CHARACTERS}]){territory.department}[0-9]([0-9]{{2}})(?![{_WORD_CHARACTERS}])"
+    # Starting on the literal digits lets the search skip ahead. Looking back up to two UTF-16 units from there also
+    # sees letters outside the basic plane.
+    start = f"{territory.department}(?<!{_WORD_CHARACTER}{{1,2}}{territory.department})"
+    postcode = f"{start}[0-9]([0-9]{{2}})(?!{_WORD_CHARACTER})"
     digits = F.regexp_extract(address, postcode, 1)
     # A map lookup runs the pattern once, where a range test would repeat it for each bound.
     entries = ", ".join(f"'{district:02d}', {district}" for district in range(1, territory.districts + 1))

@@ -6,11 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def column(value: Column | str) -> Column:
-    """A column, given either itself or its name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def round_even(value: Column, digits: int) -> Column:
     """Scale, round half to even, unscale. ``bround`` rounds the decimal text instead, so it differs on 1.015."""
     scale = 10.0**digits

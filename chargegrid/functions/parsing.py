@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chargegrid.functions.numeric import column
+from chargegrid.functions.columns import column
 
 # A decimal number with optional sign, exponent and surrounding spaces; an ISO 8601 date; an ISO 8601 instant.
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
@@ -64,3 +64,16 @@ def parse_coordinates(text: Column | str, longitude_first: bool) -> tuple[Column
     pieces = F.split(F.btrim(text, F.lit("[]")) if longitude_first else column(text), ",")
     first, second = parse_double(F.get(pieces, 0)), parse_double(F.get(pieces, 1))
     return (second, first) if longitude_first else (first, second)
+
+
+def parse_json_document(text: Column | str, schema: str) -> Column:
+    """The text as one strict JSON value of the given type; null if it is cut off or anything follows it.
+
+    ``from_json`` alone would return what it had read before an error and ignore trailing text. Wrapped in an object,
+    both faults break the wrapper and show in the corrupt-record field.
+    """
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"closed":true}'))
+    parsed = F.from_json(wrapped, f"document {schema}, closed boolean, fault string", options)
+    sound = F.filter(F.array(parsed), lambda item: item["closed"] & item["fault"].isNull())
+    return F.get(sound, 0)["document"]

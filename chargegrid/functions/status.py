@@ -8,7 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chargegrid.config import AVAILABLE, OCCUPIED, STATUS_RECODING
-from chargegrid.functions.numeric import column, percent
+from chargegrid.functions.columns import column
+from chargegrid.functions.numeric import percent
 
 
 def common_status(status: Column | str = "status", recoding: Mapping[str, str] = STATUS_RECODING) -> Column:

@@ -9,11 +9,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargegrid.config import AVAILABLE, ENERGY_YEAR, PROVIDERS, Outlook, Provider, Territory
+from chargegrid.config import AVAILABLE, ENERGY_YEAR, MUNICIPAL, NATIONAL, Outlook, Provider, Territory
 from chargegrid.functions.clock import instant
 from chargegrid.functions.numeric import total
 from chargegrid.operators import demand
-from chargegrid.operators.inventory import harmonise, merge_sources
+from chargegrid.operators.inventory import harmonise, merge_with_national, registry_points
+from chargegrid.operators.status import as_reports, newest_reports
 from chargegrid.operators.territory import clean_fleet, clean_population, energy_records
 from chargegrid.schemas import TABLES
 from chargegrid.session import run_together
@@ -43,7 +44,9 @@ def provider_points(feeds: Feeds, provider: Provider, territory: Territory = Ter
 
 def fresh_inventory(feeds: Feeds, territory: Territory = Territory()) -> DataFrame:
     """The inventory that today's feeds describe."""
-    return merge_sources(*(provider_points(feeds, provider, territory) for provider in PROVIDERS))
+    national = registry_points(feeds.read(NATIONAL.registry_table), NATIONAL, territory)
+    newest = newest_reports(as_reports(feeds.read(NATIONAL.status_table, optional=True), NATIONAL))
+    return merge_with_national(national, newest, provider_points(feeds, MUNICIPAL, territory))
 
 
 def publish(store: Store, name: str, rows: DataFrame, export: bool = True, allow_empty: bool = False) -> DataFrame:
@@ -88,9 +91,9 @@ def load_energy(feeds: Feeds, store: Store, territory: Territory = Territory(),
     return publish(store, "energy", energy_records(feeds.read("energy_pages"), year, territory))
 
 
-def load_pressure(points: DataFrame, fleet: DataFrame, store: Store) -> DataFrame:
-    """Store the pressure table."""
-    return publish(store, "pressure", demand.district_pressure(points, fleet), export=False)
+def load_pressure(points: DataFrame, fleet: DataFrame, store: Store, export: bool = True) -> DataFrame:
+    """Publish the pressure table."""
+    return publish(store, "pressure", demand.district_pressure(points, fleet), export)
 
 
 def load_projections(pressure: DataFrame, store: Store, outlook: Outlook = Outlook()) -> DataFrame:

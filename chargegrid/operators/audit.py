@@ -14,40 +14,44 @@ from chargegrid.functions.districts import district_from_address, district_from_
 from chargegrid.functions.numeric import ratio, total
 from chargegrid.functions.sphere import is_located, metres_of, squared_chord_between
 from chargegrid.operators.demand import latest_stock
-from chargegrid.operators.inventory import merge_sources, normalize_status, preference
+from chargegrid.operators.inventory import merge_sources, normalize_status
 from chargegrid.operators.scaling import lookup
 from chargegrid.operators.status import as_reports
 
 
-def account_for_rows(registries: Mapping[str, DataFrame], harmonised: DataFrame) -> DataFrame:
-    """Where each source's registry rows end up: without a district, duplicate, overridden or kept.
+def account_for_rows(
+    registries: Mapping[str, DataFrame], inventory: DataFrame, territory: Territory = Territory()
+) -> DataFrame:
+    """Where each source's raw registry rows end up: without a district, duplicate, overridden or in the inventory."""
+
+    def intake(source: str, registry: DataFrame) -> DataFrame:
+        is_placed = district_from_address("adresse_station", territory).isNotNull()
+        ids = registry.groupBy("id_pdc_itinerance", is_placed.alias("is_placed")).agg(F.count("*").alias("rows"))
+        return ids.agg(
+            F.lit(source).alias("source"),
+            total("rows").alias("raw_rows"),
+            total(F.expr("IF(is_placed, 0, rows)")).alias("no_district"),
+            total(F.expr("IF(is_placed, rows - 1, 0)")).alias("duplicates"),
+            F.count_if("is_placed").alias("placed_ids"),
+        )
 
-    ``registries`` maps sources, in order of preference, to their raw rows; ``harmonised`` pools what ingestion makes
-    of them.
-    """
-    sources = list(registries)
-    flaws = F.struct(
-        "source",
-        (F.col("status") == UNKNOWN).alias("unknown_status"),
-        F.expr("latitude IS NULL OR longitude IS NULL").alias("no_coordinates"),
+    # One row per source.
+    survivors = inventory.groupBy("source").agg(
+        F.count("*").alias("kept"),
+        F.count_if(F.col("status") == UNKNOWN).alias("unknown_status"),
+        F.expr("count_if(latitude IS NULL OR longitude IS NULL) AS no_coordinates"),
     )
-    listed = [F.struct(F.lit(name).alias("source"), F.count_if(F.col("source") == name).alias("rows")) for name in sources]
-    by_id = (
-        normalize_status(harmonised)
-        .groupBy("point_id")
-        .agg(F.min_by(flaws, preference(sources)).alias("winner"), F.array(listed).alias("listed"))
-    )
-    outcomes = by_id.select("winner", F.inline("listed")).where("rows > 0")
-    raw = [rows.agg(F.count("*").alias("raw_rows")).withColumn("source", F.lit(name)) for name, rows in registries.items()]
-    ledger = outcomes.unionByName(reduce(DataFrame.union, raw), allowMissingColumns=True)
-    return ledger.groupBy("source").agg(
-        total("raw_rows").alias("raw_rows"),
-        (total("raw_rows") - total("rows")).alias("no_district"),
-        (total("rows") - F.count("rows")).alias("duplicates"),
-        F.expr("count_if(winner.source != source) AS overridden"),
-        F.expr("count_if(winner.source = source) AS kept"),
-        F.expr("count_if(winner.source = source AND winner.unknown_status) AS unknown_status"),
-        F.expr("count_if(winner.source = source AND winner.no_coordinates) AS no_coordinates"),
+    intakes = reduce(DataFrame.union, (intake(source, registry) for source, registry in registries.items()))
+    ledger = intakes.join(F.broadcast(survivors), "source", "left").fillna(0)
+    return ledger.selectExpr(
+        "source",
+        "raw_rows",
+        "no_district",
+        "duplicates",
+        "placed_ids - kept AS overridden",
+        "kept",
+        "unknown_status",
+        "no_coordinates",
     )
 
 

@@ -21,7 +21,8 @@ _SPOT = ["latitude", "longitude"]
 def _numbered_members(clustering: Clustering, model: int) -> DataFrame:
     """One model's members with a ``cluster_no`` from 0, in the order of the clusters' least core point ids."""
     members = clustering.members.where(F.col("model") == model)
-    numbers = number_rows(cluster_names(members), [F.asc_nulls_last("first_point_id"), "cluster"], "cluster_no")
+    order = [F.asc_nulls_last("first_point_id"), "cluster"]
+    numbers = number_rows(cluster_names(members), order, "cluster_no", clustering.size)
     return lookup(members, numbers.select("cluster", "cluster_no"), ["cluster"], "inner", clustering.size)
 
 
@@ -67,15 +68,9 @@ def profile_clusters(points: DataFrame, clustering: Clustering, model: int = 0)
         F.count_if(is_available()).alias("available"),
         total(nan_to_null("power_kw")).alias("total_power_kw"),
         *(F.expr(f"{end}({name}) AS {end}_{name}") for name in _SPOT for end in ("min", "max")),
+        F.mode("district", deterministic=True).alias("main_district"),
     )
-    main_districts = (
-        members.where(F.col("district").isNotNull())
-        .groupBy("cluster", "district")
-        .count()
-        .groupBy("cluster")
-        .agg(F.expr("min_by(district, struct(-count, district)) AS main_district"))
-    )
-    return profiles.join(main_districts, "cluster", "left").drop("cluster")
+    return profiles.drop("cluster")
 
 
 def assign_points(points: DataFrame, clustering: Clustering, model: int = 0) -> DataFrame:
@@ -86,8 +81,8 @@ def assign_points(points: DataFrame, clustering: Clustering, model: int = 0) ->
     """
     chord = chord_of(clustering.models[model].eps_m)
     radius = f"{chord!r}D"
-    members = _numbered_members(clustering, model).selectExpr("cluster_no", "site AS target", *AXES, "weight", "0D AS variance")
-    targets = settle(in_own_bucket(members, radius))
+    members = in_own_bucket(_numbered_members(clustering, model), radius)
+    targets = settle(members.selectExpr(*BUCKET, "cluster_no", "site AS target", *AXES, "weight", "0D AS variance"))
     tree = BoxTree(targets.rows, targets.size, [*BUCKET, "cluster_no"])
 
     located = settle(points.where(is_located()).select("point_id", *_SPOT))

@@ -32,7 +32,7 @@ _CELLS_PER_RADIUS = 1.75
 # Doubles cannot tell shorter chords (a few micrometres) apart well enough to grid them.
 _SHORTEST_CHORD = 1e-12
 
-_SITE = ("site", "latitude", "longitude", *AXES, "weight")
+_SITE = ("site", "latitude", "longitude", *AXES, "weight", "first_id")
 
 
 @dataclass(frozen=True)
@@ -58,43 +58,34 @@ def fit_clusters(points: DataFrame, models: Sequence[ClusterModel]) -> Clusterin
     """
     if not models:
         raise ValueError("give at least one model")
-    sites = settle(_sites(points), points=total("weight"))
     chords = sorted({_chord(model) for model in models})
     strictest = max(model.min_samples for model in models)
+    sites = settle(_sites(points), points=total("weight"))
     size = sites.size * len(chords)
 
-    gridded = sites.rows.withColumn("chord", F.explode(F.lit(chords))).selectExpr(
-        "*", *(f"floor(({axis} + 1) * {_CELLS_PER_RADIUS}D / chord) AS cell_{axis}" for axis in AXES)
-    )
+    gridded = _on_grids(sites.rows, chords)
     cells = _cells(gridded, strictest)
     placed = lookup(gridded, cells.rows.drop("sites"), ["chord", *CELL], "inner", cells.size)
 
     # With min_samples up to 2 any neighbour makes a site core, so there are no densities to count and no borders.
     has_borders = strictest > 2
-    placed = settle(_with_density(placed, size, strictest) if has_borders else placed.selectExpr("*", "2L AS density")).rows
-    contacts = settle(_contacts(placed, size)).rows if has_borders else _neighbours(placed, size)
+    if has_borders:
+        placed = settle(_with_density(placed, size, strictest)).rows
+        contacts = settle(_contacts(placed, size)).rows
+    else:
+        placed = settle(placed.withColumn("density", F.lit(strictest))).rows
+        contacts = _neighbours(placed, size)
 
     links = _cell_links(contacts)
     if cells.facts["crowds"] > 1:
         links = links.unionByName(_crowd_links(placed.where("crowded"), cells).withColumn("density", F.lit(strictest)))
-    links = _per_model(links, models).where("density >= min_samples")
-    components = connected_components(links.selectExpr("model", *CELL, "cell AS node", "other_cell AS other_node"))
-    components = components.toDF("model", "cell", "component")
-
-    cores = lookup(
-        _per_model(placed, models).where("density >= min_samples"),
-        components,
-        ["model", "cell"],
-        "left",
-        cells.size * len(models),
-    )
-    if not has_borders:
-        cores = cores.where("component IS NOT NULL OR cell_weight >= min_samples")
-    members = settle(cores.selectExpr("model", *_SITE, "first_id", "cell", "true AS core", "nvl(component, cell) AS cluster"))
+
+    cores = _cores(placed, links, models, cells.size, has_borders)
+    members, member_count = cores.rows.drop("cell"), cores.size
     if has_borders:
-        borders = settle(_borders(_per_model(contacts, models), members, sites))
-        members = Settled(members.rows.drop("cell").unionByName(borders.rows), members.size + borders.size, {})
-    return Clustering(tuple(models), sites.facts["points"], members.rows.drop("cell"), members.size)
+        borders = settle(_borders(_per_model(contacts, models), cores, sites))
+        members, member_count = members.unionByName(borders.rows), member_count + borders.size
+    return Clustering(tuple(models), sites.facts["points"], members, member_count)
 
 
 def cluster_names(members: DataFrame) -> DataFrame:
@@ -114,6 +105,7 @@ def _per_model(rows: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:
 
 
 def _sites(points: DataFrame) -> DataFrame:
+    """Each occupied spot with an id, its unit vector, its ``weight`` in points and their least id."""
     return (
         points.where(is_located())
         .groupBy("latitude", "longitude")
@@ -122,6 +114,12 @@ def _sites(points: DataFrame) -> DataFrame:
     )
 
 
+def _on_grids(sites: DataFrame, chords: Sequence[float]) -> DataFrame:
+    """One copy of each site per radius, with its non-negative cell coordinates on the grid of that radius."""
+    coordinates = (f"floor(({axis} + 1) * {_CELLS_PER_RADIUS}D / chord) AS cell_{axis}" for axis in AXES)
+    return sites.withColumn("chord", F.explode(F.lit(list(chords)))).selectExpr("*", *coordinates)
+
+
 def _cells(gridded: DataFrame, strictest: int) -> Settled:
     """Each occupied cell with an id, its weight and whether it is crowded."""
     cells = gridded.groupBy("chord", *CELL).agg(
@@ -198,6 +196,20 @@ def _crowd_links(crowded: DataFrame, cells: Settled) -> DataFrame:
     return links.union(touching.select(link).distinct())
 
 
+def _cores(
+    placed: DataFrame, links: DataFrame, models: Sequence[ClusterModel], cell_count: int, has_densities: bool
+) -> Settled:
+    """Member rows, with their ``cell``, for each model's core sites. A cell without links is a cluster of its own."""
+    core_links = _per_model(links, models).where("density >= min_samples")
+    components = connected_components(core_links.selectExpr("model", *CELL, "cell AS node", "other_cell AS other_node"))
+    dense = _per_model(placed, models).where("density >= min_samples")
+    by_cell = components.withColumnRenamed("node", "cell")
+    cores = lookup(dense, by_cell, ["model", "cell"], "left", cell_count * len(models))
+    if not has_densities:
+        cores = cores.where("component IS NOT NULL OR cell_weight >= min_samples")
+    return settle(cores.selectExpr("model", *_SITE, "cell", "true AS core", "coalesce(component, cell) AS cluster"))
+
+
 def _borders(contacts: DataFrame, cores: Settled, sites: Settled) -> DataFrame:
     """Member rows for the sites that are not core but have a core in reach."""
     core_cells = cores.rows.selectExpr("model", "cell AS other_cell", "cluster").distinct()
@@ -209,4 +221,4 @@ def _borders(contacts: DataFrame, cores: Settled, sites: Settled) -> DataFrame:
         .groupBy("model", "site")
         .agg(F.expr("min_by(cluster, struct(first_point_id IS NULL, first_point_id)) AS cluster"))
     )
-    return joined.join(sized(sites.rows, sites.size), "site").selectExpr("model", *_SITE, "first_id", "false AS core", "cluster")
+    return joined.join(sized(sites.rows, sites.size), "site").selectExpr("model", *_SITE, "false AS core", "cluster")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargegrid.config import AVAILABLE, COLLECTION_HOURS, OCCUPIED, PROVIDERS
-from chargegrid.functions.clock import DAY, HOUR, MINUTE, SECOND, as_utc, instant, period_no, utc_date
+from chargegrid.functions.clock import DAY, HOUR, MINUTE, SECOND, as_utc, instant, period_no, period_start, utc_date
 from chargegrid.functions.numeric import total
 from chargegrid.functions.status import availability_pct
 from chargegrid.operators.scaling import hot_keys
@@ -39,7 +39,8 @@ def slices_for_every_hour(reports: DataFrame) -> DataFrame:
         .where(F.col("wait") <= length)
         .withColumn("end_hour", F.expr(f"(unix_micros(snapshot_at) + wait) DIV {HOUR}"))
         .withColumn("delay", F.expr(f"explode({delays_by_hour}[int(pmod(end_hour, 24))])"))
-        .selectExpr(f"timestamp_micros((end_hour + delay) * {HOUR}) AS as_of", "feed", "point_key", "status", "snapshot_at")
+        .withColumn("as_of", period_start(F.col("end_hour") + F.col("delay"), HOUR))
+        .select("as_of", "feed", "point_key", "status", "snapshot_at")
     )
 
 
@@ -55,30 +56,7 @@ def availability_history(points: DataFrame, reports: DataFrame, hours: Sequence[
     midnight = period_no("polled_at", DAY) * DAY
     since_midnight = F.unix_micros("polled_at") - midnight
     next_run = F.coalesce(*(F.when(since_midnight <= offset, offset) for offset in offsets), F.lit(DAY + offsets[0]))
-    arrivals = newest_reports(reports.withColumn("run", midnight + next_run), per=["run"])
-
-    by_point = Window.partitionBy("point_key").orderBy("run")
-    report = F.struct("snapshot_at", "status")
-    steps = arrivals.select(
-        "point_key",
-        "run",
-        F.max(report).over(by_point.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
-        F.max(report).over(by_point.rowsBetween(Window.unboundedPreceding, 0)).alias("after"),
-    )
-
-    def gain(status: str) -> Column:
-        after, before = (F.col(f"{side}.status").eqNullSafe(status).cast("int") for side in ("after", "before"))
-        return F.sum(after - before)
-
-    changes = (
-        steps.join(placed, "point_key")
-        .groupBy("district", "run")
-        .agg(
-            F.count_if(F.col("before").isNull()).alias("reporting"),
-            gain(AVAILABLE).alias("available"),
-            gain(OCCUPIED).alias("occupied"),
-        )
-    )
+    changes = _changes_by_run(newest_reports(reports.withColumn("run", midnight + next_run), per=["run"]), placed)
 
     # The calendar bounds this list.
     days = reports.select(midnight.alias("midnight")).distinct().agg(F.collect_list("midnight"))
@@ -100,46 +78,72 @@ def availability_history(points: DataFrame, reports: DataFrame, hours: Sequence[
     )
 
 
+def _changes_by_run(arrivals: DataFrame, placed: DataFrame) -> DataFrame:
+    """By how much each run's arrivals, one report per point, move each district's counts."""
+    earlier = Window.partitionBy("point_key").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    report = F.struct("snapshot_at", "status")
+    steps = arrivals.withColumn("before", F.max(report).over(earlier)).withColumn("after", F.greatest("before", report))
+
+    def gain(status: str) -> Column:
+        after, before = (F.col(f"{side}.status").eqNullSafe(status).cast("int") for side in ("after", "before"))
+        return F.sum(after - before)
+
+    return (
+        steps.join(placed, "point_key")
+        .groupBy("district", "run")
+        .agg(
+            F.count_if(F.col("before").isNull()).alias("reporting"),
+            gain(AVAILABLE).alias("available"),
+            gain(OCCUPIED).alias("occupied"),
+        )
+    )
+
+
 def status_durations(reports: DataFrame) -> DataFrame:
     """Per point, its reports, its changes of status and the seconds it spent free, occupied or otherwise.
 
-    A report holds until the point's next one. A hot point's history is cut into stretches of a minute that are
-    measured in parallel; the gaps between stretches are then closed from their first and last reports.
+    A report holds until the point's next one. A hot point is measured in stretches, so no task sorts all its history.
     """
     usable = reports.where("point_key IS NOT NULL AND snapshot_at IS NOT NULL AND status IS NOT NULL").selectExpr(
         "point_key", "unix_micros(snapshot_at) AS at", "status"
     )
     hot = hot_keys(usable, ["point_key"])
-    cut = usable.join(hot, "point_key", "left_semi").distinct().withColumn("stretch", F.expr(f"at DIV {MINUTE}"))
-    whole = usable.join(hot, "point_key", "left_anti").withColumn("stretch", F.lit(0))
+    if hot is None:
+        totals = _measure_spells(usable, ["point_key"])
+    else:
+        ordinary = _measure_spells(usable.join(hot, "point_key", "left_anti"), ["point_key"])
+        totals = ordinary.unionByName(_measure_in_stretches(usable.join(hot, "point_key", "left_semi")))
+    seconds = [(F.col(name) / SECOND).alias(f"{name}_s") for name in ("available", "occupied", "other")]
+    return totals.select("point_key", "reports", "changes", *seconds)
 
+
+def _measure_spells(reports: DataFrame, group: Sequence[str], *extras: Column) -> DataFrame:
+    """Each group's number of ``reports`` and its totals over the steps between them, beside any further aggregates."""
     # Of the reports of one instant, the last in this order is kept.
-    in_stretch = Window.partitionBy("point_key", "stretch").orderBy("at", "status")
+    in_time = Window.partitionBy(*group).orderBy("at", "status")
     kept = (
-        whole.unionByName(cut)
-        .withColumn("next_at", F.lead("at").over(in_stretch))
+        reports.withColumn("next_at", F.lead("at").over(in_time))
         .where("next_at IS DISTINCT FROM at")
-        .withColumn("next_status", F.lead("status").over(in_stretch))
-    )
-    stretches = kept.groupBy("point_key", "stretch").agg(
-        F.count("*").alias("reports"),
-        *(total(measure).alias(name) for name, measure in _step_measures().items()),
-        F.min("at").alias("first_at"),
-        F.min_by("status", "at").alias("first_status"),
-        F.max("at").alias("at"),
-        F.max_by("status", "at").alias("status"),
+        .withColumn("next_status", F.lead("status").over(in_time))
     )
+    totals = [total(measure).alias(name) for name, measure in _step_measures().items()]
+    return kept.groupBy(*group).agg(F.count("*").alias("reports"), *totals, *extras)
+
 
-    in_point = Window.partitionBy("point_key").orderBy("stretch")
-    joined = stretches.withColumns(
-        {"next_at": F.lead("first_at").over(in_point), "next_status": F.lead("first_status").over(in_point)}
+def _measure_in_stretches(reports: DataFrame) -> DataFrame:
+    """Measure each minute of a point's history apart, then add the steps from one minute's end to the next's start."""
+    stretches = _measure_spells(
+        reports.distinct().withColumn("stretch", F.expr(f"at DIV {MINUTE}")),
+        ["point_key", "stretch"],
+        F.min(F.struct("at", "status")).alias("opening"),
+        F.max(F.struct("at", "status")).alias("closing"),
     )
-    totals = joined.groupBy("point_key").agg(
-        total("reports").alias("reports"),
-        *((total(name) + total(measure)).alias(name) for name, measure in _step_measures().items()),
+    following = F.lead("opening").over(Window.partitionBy("point_key").orderBy("stretch"))
+    seams = stretches.withColumn("following", following).selectExpr(
+        "*", "closing.*", "following.at AS next_at", "following.status AS next_status"
     )
-    seconds = [(F.col(name) / SECOND).alias(f"{name}_s") for name in ("available", "occupied", "other")]
-    return totals.select("point_key", "reports", "changes", *seconds)
+    totals = [(total(name) + total(measure)).alias(name) for name, measure in _step_measures().items()]
+    return seams.groupBy("point_key").agg(total("reports").alias("reports"), *totals)
 
 
 def _step_measures() -> dict[str, Column]:

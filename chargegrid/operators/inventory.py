@@ -9,8 +9,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargegrid.config import PROVIDERS, Provider, Territory
+from chargegrid.config import PROVIDERS, UNKNOWN, Provider, Territory
 from chargegrid.functions.clock import instant
+from chargegrid.functions.columns import computed_once
 from chargegrid.functions.districts import commune_code, district_from_address
 from chargegrid.functions.numeric import nan_to_null
 from chargegrid.functions.parsing import parse_coordinates
@@ -38,10 +39,8 @@ def registry_points(registry: DataFrame, provider: Provider, territory: Territor
     whole city. Works on batches and streams.
     """
     latitude, longitude = parse_coordinates("coordonneesxy", provider.longitude_first)
-    # Generating the district keeps the filter from being pushed down with a second run of the address pattern.
-    district = F.explode(F.array(district_from_address("adresse_station", territory)))
     return (
-        registry.withColumn("district", district)
+        registry.withColumn("district", computed_once(district_from_address("adresse_station", territory)))
         .where(F.col("district").isNotNull())
         .select(
             F.col(provider.registry_key).alias("point_key"),
@@ -74,12 +73,11 @@ def normalize_status(points: DataFrame) -> DataFrame:
     return points.withColumn("status", common_status())
 
 
-def preference(priority: Sequence[str] = SOURCE_PRIORITY) -> Column:
-    """A key that is least for the row to keep: by source, then by the rows' own values with nulls last."""
-    rank = F.nullifzero(F.array_position(F.lit(list(priority)), F.col("source")))
+def _preference(priority: Sequence[str]) -> list[Column]:
+    """The order that puts the row to keep first: by source, then by the rows' own values with nulls last."""
+    rank = F.coalesce(*(F.when(F.col("source") == source, place) for place, source in enumerate(priority)))
     values = [name for name in HARMONISED_POINT.names if name not in ("point_id", "source")]
-    by_value = F.expr("struct(" + ", ".join(f"{name} IS NULL, {name}" for name in values) + ")")
-    return F.struct(F.coalesce(rank, F.lit(len(priority) + 1)), by_value)
+    return [F.asc_nulls_last(key) for key in (rank, *values)]
 
 
 def merge_sources(*sources: DataFrame, priority: Sequence[str] = SOURCE_PRIORITY) -> DataFrame:
@@ -88,11 +86,23 @@ def merge_sources(*sources: DataFrame, priority: Sequence[str] = SOURCE_PRIORITY
     Fields are never blended, and all null ids count as one. Spark keeps only each id's best row of a partition before
     it shuffles, so a placeholder id shared by many rows does not pile up.
     """
-    rows = normalize_status(reduce(DataFrame.unionByName, sources))
-    place = F.row_number().over(Window.partitionBy("point_id").orderBy(preference(priority)))
+    rows = normalize_status(reduce(DataFrame.union, (source.select(HARMONISED_POINT.names) for source in sources)))
+    place = F.row_number().over(Window.partitionBy("point_id").orderBy(*_preference(priority)))
     return rows.withColumn("place", place).where("place = 1").drop("place")
 
 
+def merge_with_national(national: DataFrame, newest: DataFrame, *preferred: DataFrame) -> DataFrame:
+    """:func:`merge_sources` of harmonised sources and national :func:`registry_points`, given their newest reports.
+
+    National reports name a point by its own id, so all its national rows share one status. Attaching that after the
+    merge gives the same rows, reuses the merge's partitioning and leaves no repeated id to skew the join.
+    """
+    merged = merge_sources(*preferred, national.withColumn("status", F.lit(None).cast("string")))
+    reported = newest.select(F.col("point_key").alias("point_id"), common_status().alias("reported"))
+    status = F.coalesce("status", "reported", F.lit(UNKNOWN))
+    return merged.join(reported, "point_id", "left").withColumn("status", status).drop("reported")
+
+
 def upsert_points(stored: DataFrame, incoming: DataFrame, run_at: datetime) -> DataFrame:
     """The stored points after merging in an inventory with one row per id, and the ``action`` taken on each.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import Any, NamedTuple
 
@@ -13,9 +14,14 @@ from chargegrid.session import shared_folder
 # A side is broadcast only when it is known to have at most this many narrow rows.
 BROADCAST_ROWS = 250_000
 # A key with more rows than this is hot and gets split.
-ROWS_PER_KEY = 20_000
-# At most this many keys are split. Any key beyond them holds less than this share of the rows, as 1 in so many.
+ROWS_PER_KEY = 100_000
+# At most this many keys are split. Any other key holds under 1 in so many rows, and is joined in the ordinary way.
 MAX_HOT_KEYS = 10_000
+# A distributed sort gives each task about this many rows.
+ROWS_PER_SORT_TASK = 100_000
+
+# The rows by which a key on the verge of being hot is expected to show in the estimate of key sizes.
+_WITNESSES = 100
 
 
 class Settled(NamedTuple):
@@ -46,26 +52,21 @@ def sized(table: DataFrame, size: int) -> DataFrame:
     return F.broadcast(table) if is_small(size) else table.hint("merge")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_key: int | None = None) -> DataFrame:
-    """The heaviest keys and the number of ``lanes`` each should be split into, ready to broadcast."""
-    rows_per_key = rows_per_key or ROWS_PER_KEY
-    heaviest = (
-        rows.groupBy(*keys)
-        .count()
-        .where(F.col("count") > rows_per_key)
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
-    return F.broadcast(heaviest.selectExpr(*keys, f"int(ceil(count / {rows_per_key})) AS lanes"))
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The hot keys and the number of ``lanes`` to split each into, ready to broadcast; ``None`` if there are none.
+
+    Key sizes are estimated, which saves shuffling every key just to count it. The estimate only decides how work is
+    divided among tasks, so no result depends on it.
+    """
+    share = min(1.0, _WITNESSES / ROWS_PER_KEY)
+    lanes = F.ceil(F.count("*") / (share * ROWS_PER_KEY)).cast("int")
+    sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg(lanes.alias("lanes"))
+    heaviest = settle(sizes.where("lanes > 1").orderBy(F.desc("lanes")).limit(MAX_HOT_KEYS))
+    return F.broadcast(heaviest.rows) if heaviest.size else None
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    table_size: int | None = None,
-    rows_per_key: int | None = None,
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", table_size: int | None = None
 ) -> DataFrame:
     """Join rows, among which one key may be very common, to a table with few rows per key.
 
@@ -74,9 +75,11 @@ def lookup(
     does not split a join whose other side is an aggregate on the same key.
     """
     on = list(on)
-    if is_small(table_size):
-        return rows.join(F.broadcast(table), on, how)
-    hot = hot_keys(rows, on, rows_per_key)
+    if table_size is not None:
+        table = sized(table, table_size)
+    hot = None if is_small(table_size) else hot_keys(rows, on)
+    if hot is None:
+        return rows.join(table, on, how)
     # The input partition is a salt that separates even identical rows and stays the same when a task is retried.
     # Null keys match nothing, so they may take any lane.
     no_key = " OR ".join(f"{key} IS NULL" for key in on)
@@ -84,7 +87,7 @@ def lookup(
     dealt = rows.join(hot, on, "left").withColumn("lane", lane).drop("lanes")
     every_lane = F.expr("explode(sequence(0, coalesce(lanes, 1) - 1))")
     copied = table.join(hot, on, "left").withColumn("lane", every_lane).drop("lanes")
-    return dealt.join(copied if table_size is None else sized(copied, table_size), [*on, "lane"], how).drop("lane")
+    return dealt.join(copied.hint("merge"), [*on, "lane"], how).drop("lane")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -92,16 +95,36 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def widen(scan: DataFrame, key: str) -> DataFrame:
+    """Deal a scan over all cores if it is too small to occupy them. A large scan is left unshuffled.
+
+    This is for compressed documents, which are far more work to parse than their size on disk suggests.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() <= cores else scan
+
+
+def sort_across_tasks(rows: DataFrame, order: Sequence[Column | str], size: int | None = None) -> DataFrame:
+    """The rows in order over range partitions, with a ``slot`` that rises by one from row to row within each.
+
+    Given a bound on their ``size``, the number of partitions follows the data instead of the session's setting.
+    """
+    tasks = [] if size is None else [max(1, math.ceil(size / ROWS_PER_SORT_TASK))]
+    in_order = rows.repartitionByRange(*tasks, *order).sortWithinPartitions(*order)
+    return in_order.withColumn("slot", F.monotonically_increasing_id())
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, size: int | None = None) -> DataFrame:
     """Add each row's position in the order, from 0, without bringing the rows into one partition."""
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = settle(in_order.withColumns({"part": F.spark_partition_id(), "slot": F.monotonically_increasing_id()})).rows
+    placed = settle(sort_across_tasks(rows, order, size).withColumn("part", F.spark_partition_id()), last=F.max("part"))
+    if not placed.facts["last"]:
+        return placed.rows.withColumnRenamed("slot", name).drop("part")
     # One row per partition, so it is safe both to window and to broadcast.
-    parts = placed.groupBy("part").agg(F.count("*").alias("held"), F.min("slot").alias("first_slot"))
+    parts = placed.rows.groupBy("part").agg(F.count("*").alias("held"), F.min("slot").alias("first_slot"))
     before = F.sum("held").over(Window.orderBy("part")) - F.col("held")
     shifts = parts.select("part", (before - F.col("first_slot")).alias("shift"))
     return (
-        placed.join(F.broadcast(shifts), "part")
+        placed.rows.join(F.broadcast(shifts), "part")
         .withColumn(name, F.col("slot") + F.col("shift"))
         .drop("part", "slot", "shift")
     )

@@ -5,18 +5,16 @@ its least mean distance to another cluster. A cluster's only point scores 0, and
 
 Bounds from the clusters' centroids and variances leave about one other cluster that can be a site's nearest. Distances
 to that one and to its own are summed block against block, so no row is ever made for a pair of sites and a giant
-cluster is spread over many tasks. The exact score still costs the square of a cluster's size in arithmetic;
-:func:`coarsen` removes that at a small, bounded loss.
+cluster is spread over many tasks. The exact score still costs the square of a cluster's sites in arithmetic. With
+``exact=False`` large clusters are first thinned, which makes the cost linear at a loss well under 0.02.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargegrid.functions.sphere import AXES
+from chargegrid.functions.sphere import AXES, squared_chord
 from chargegrid.operators.clusters import summarise_models
 from chargegrid.operators.dbscan import Clustering, cluster_names
 from chargegrid.operators.scaling import Settled, is_small, lookup, settle, sized, spread
@@ -26,21 +24,31 @@ from chargegrid.operators.spatial.kernels import sum_block_distances
 # A cluster is dealt into blocks of about this many sites.
 BLOCK_SITES = 2048
 
+# Thinning merges the sites within cells of which this many span a cluster's mean radius.
+_CELLS_PER_RADIUS = 32
+# A cell that holds more than 1 in so many of its cluster's points is cut into 2 ** _FINE_BITS parts along each axis.
+_HEAVY_CELL, _FINE_BITS = 64, 3
+
 # More than rounding can take from a variance computed as 1 - |centroid|^2; about 6 m of spread.
 _VARIANCE_MARGIN = 1e-12
 _CLUSTER = ["model", "cluster"]
+_ANGLES = "model int, cluster bigint, points bigint, target bigint, site bigint, weight bigint, angle double"
+_SCORE = """CASE
+    WHEN b IS NULL THEN NULL
+    WHEN points = 1 THEN 0
+    ELSE coalesce(try_divide(b - a, greatest(a, b)), 0) END"""
 
 
-def score_clusters(clustering: Clustering) -> DataFrame:
+def score_clusters(clustering: Clustering, exact: bool = True) -> DataFrame:
     """``model, cluster, points, silhouette``: each cluster's mean score, null if its model has no other cluster."""
-    clouds = _clouds(clustering.members)
-    sites = settle(
-        lookup(clustering.members, clouds.rows.select(*_CLUSTER, "points", "blocks"), _CLUSTER, "inner", clouds.size)
-        .selectExpr(*_CLUSTER, "site", *AXES, "weight", "points", "blocks", "pmod(xxhash64(x, y, z), blocks) AS block_no")
-    )
-    angles = _pair_blocks(_requests(sites.rows, clouds), sites).mapInArrow(
-        sum_block_distances, "model int, cluster bigint, points bigint, target bigint, site bigint, weight bigint, angle double"
-    )
+    members, clouds = clustering.members, _clouds(clustering.members)
+    if not exact and clouds.facts["large"]:
+        members = _thin(members, clouds)
+        clouds = _clouds(members)
+    sizes = clouds.rows.select(*_CLUSTER, "points", "blocks")
+    dealt = lookup(members.select(*_CLUSTER, "site", *AXES, "weight"), sizes, _CLUSTER, "inner", clouds.size)
+    sites = settle(dealt.withColumn("block_no", F.pmod(F.xxhash64(*AXES), "blocks")))
+    angles = _pair_blocks(_requests(sites.rows, clouds), sites).mapInArrow(sum_block_distances, _ANGLES)
     site = [*_CLUSTER, "points", "site", "weight"]
     # The mean to a site's own cluster includes the point itself, at distance 0, and is corrected for that.
     distances = (
@@ -52,8 +60,7 @@ def score_clusters(clustering: Clustering) -> DataFrame:
             F.expr("min(IF(target != cluster, mean, NULL)) AS b"),
         )
     )
-    score = "CASE WHEN b IS NULL THEN NULL WHEN points = 1 THEN 0 ELSE coalesce(try_divide(b - a, greatest(a, b)), 0) END"
-    return distances.groupBy(*_CLUSTER, "points").agg(F.expr(f"sum(weight * {score}) / points AS silhouette"))
+    return distances.groupBy(*_CLUSTER, "points").agg(F.expr(f"sum(weight * {_SCORE}) / points AS silhouette"))
 
 
 def silhouette_by_cluster(clustering: Clustering) -> DataFrame:
@@ -67,9 +74,9 @@ def silhouette_by_cluster(clustering: Clustering) -> DataFrame:
     )
 
 
-def evaluate_models(clustering: Clustering) -> DataFrame:
+def evaluate_models(clustering: Clustering, exact: bool = True) -> DataFrame:
     """Each model's summary and mean score. The score is null unless 2 <= clusters < clustered points."""
-    return summarise_models(clustering).join(F.broadcast(_overall(score_clusters(clustering))), "model", "left")
+    return summarise_models(clustering).join(F.broadcast(_overall(score_clusters(clustering, exact))), "model", "left")
 
 
 def mark_best(evaluations: DataFrame, tolerance: float = 1e-9) -> DataFrame:
@@ -79,52 +86,50 @@ def mark_best(evaluations: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     return evaluations.withColumn("contends", F.expr(contends)).withColumn("best", F.expr(best)).drop("contends")
 
 
-def coarsen(clustering: Clustering, resolution: int = 16) -> Clustering:
-    """The clustering with nearby sites of a cluster merged at their centroid, for scoring in linear time.
-
-    Every point keeps its weight. Sites merge within cells of ``1 / resolution`` of their cluster's spread, which no
-    mean distance to that cluster falls below half of, and a centroid's error is second order in the cell size. Only a
-    cell holding much of its cluster could matter more, so such a cell is divided further.
-    """
-    centres = _clouds(clustering.members)
-    centres_of = centres.rows.selectExpr(*_CLUSTER, "points", *(f"{axis} AS centre_{axis}" for axis in AXES))
-    offset = "sqrt(" + " + ".join(f"pow({axis} - centre_{axis}, 2)" for axis in AXES) + ")"
-    spreads = (
-        lookup(clustering.members, centres_of, _CLUSTER, "inner", centres.size)
-        .groupBy(*_CLUSTER, "points")
-        .agg(F.expr(f"greatest(sum(weight * {offset}) / points / {resolution}, 1e-12) AS side"))
-    )
-    sums = [F.sum("weight").alias("weight"), *(F.expr(f"sum(weight * {axis}) / sum(weight) AS {axis}") for axis in AXES)]
-    fine = [F.expr(f"floor(8 * {axis} / side) AS fine_{axis}") for axis in AXES]
-    cell = [*_CLUSTER, *(f"cell_{axis}" for axis in AXES)]
-    is_heavy = F.sum("weight").over(Window.partitionBy(*cell)) * 64 > F.col("points")
-    merged = settle(
-        lookup(clustering.members, spreads, _CLUSTER, "inner", centres.size)
-        .groupBy(*_CLUSTER, "points", "core", *fine)
-        .agg(F.min("site").alias("site"), *sums)
-        .selectExpr("*", *(f"shiftright(fine_{axis}, 3) AS cell_{axis}" for axis in AXES))
-        .withColumn("part", F.when(is_heavy, F.col("site")))
-        .groupBy(*cell, "core", "part")
-        .agg(F.min("site").alias("site"), *sums)
-        .select(*_CLUSTER, "site", *AXES, "weight", "core")
-    )
-    return replace(clustering, members=merged.rows, size=merged.size)
-
-
 def _overall(scores: DataFrame) -> DataFrame:
+    """One row per model."""
     mean = "IF(count(*) < sum(points), sum(points * silhouette) / sum(points), NULL)"
     return scores.groupBy("model").agg(F.expr(f"{mean} AS silhouette"))
 
 
+def _centroid() -> list[Column]:
+    return [F.expr(f"sum(weight * {axis}) / sum(weight) AS {axis}") for axis in AXES]
+
+
 def _clouds(members: DataFrame) -> Settled:
-    """Each cluster's points, centroid and number of blocks."""
-    return settle(
-        members.groupBy(*_CLUSTER).agg(
-            F.sum("weight").alias("points"),
-            F.expr(f"ceil(count(*) / {BLOCK_SITES}) AS blocks"),
-            *(F.expr(f"sum(weight * {axis}) / sum(weight) AS {axis}") for axis in AXES),
-        )
+    """Each cluster's points, centroid and number of blocks. The fact ``large`` counts those with several blocks."""
+    blocks = F.ceil(F.count("*") / BLOCK_SITES).alias("blocks")
+    clouds = members.groupBy(*_CLUSTER).agg(F.sum("weight").alias("points"), blocks, *_centroid())
+    return settle(clouds, large=F.expr("count_if(blocks > 1)"))
+
+
+def _thin(members: DataFrame, clouds: Settled) -> DataFrame:
+    """The members with nearby sites of a cluster merged at their centroid. Every point keeps its weight.
+
+    No mean distance to a cluster is below half its mean radius, so cells are sized by that radius, and the error of a
+    centroid is second order in the size of its cell. Only a cell that holds much of its cluster could matter more, so
+    such a cell is divided further.
+    """
+    centres = clouds.rows.selectExpr(*_CLUSTER, "points", *(f"{axis} AS centre_{axis}" for axis in AXES))
+    mean_radius = F.sum(F.col("weight") * F.sqrt(squared_chord("centre_"))) / F.col("points")
+    fine_sides = (
+        lookup(members, centres, _CLUSTER, "inner", clouds.size)
+        .groupBy(*_CLUSTER, "points")
+        .agg(F.greatest(mean_radius / (_CELLS_PER_RADIUS << _FINE_BITS), F.lit(1e-13)).alias("side"))
     )
+    merge = [F.min("site").alias("site"), F.sum("weight").alias("weight"), *_centroid()]
+    cell = [*_CLUSTER, *(f"cell_{axis}" for axis in AXES)]
+    is_heavy = F.sum("weight").over(Window.partitionBy(*cell)) * _HEAVY_CELL > F.col("points")
+    return settle(
+        lookup(members, fine_sides, _CLUSTER, "inner", clouds.size)
+        .groupBy(*_CLUSTER, "points", *(F.expr(f"floor({axis} / side) AS fine_{axis}") for axis in AXES))
+        .agg(*merge)
+        .withColumns({f"cell_{axis}": F.shiftright(f"fine_{axis}", _FINE_BITS) for axis in AXES})
+        .withColumn("part", F.when(is_heavy, F.col("site")))
+        .groupBy(*cell, "part")
+        .agg(*merge)
+        .select(*_CLUSTER, "site", *AXES, "weight")
+    ).rows
 
 
 def _requests(sites: DataFrame, clouds: Settled) -> DataFrame:
@@ -144,8 +149,8 @@ def _requests(sites: DataFrame, clouds: Settled) -> DataFrame:
 def _pair_blocks(requests: DataFrame, sites: Settled) -> DataFrame:
     """Each request beside every ``block`` of its target, whose places carry their ``share`` of that cluster."""
     key = ["model", "target", "target_block"]
-    blocks = sites.rows.groupBy(*_CLUSTER, "block_no").agg(F.expr("collect_list(struct(x, y, z, weight / points AS share))"))
-    blocks = blocks.toDF(*key, "block")
+    places = F.collect_list(F.struct(*AXES, F.expr("weight / points AS share")))
+    blocks = sites.rows.groupBy(*_CLUSTER, "block_no").agg(places).toDF(*key, "block")
     wanted = requests.withColumn("target_block", F.expr("explode(sequence(0, blocks - 1))"))
     if is_small(sites.size):
         pairs = spread(wanted, *key, "cluster", "block_no").join(F.broadcast(blocks), key)

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargegrid.functions.sphere import AXES
-from chargegrid.operators.scaling import settle, sized, spread
+from chargegrid.operators.scaling import settle, sized, sort_across_tasks, spread
 
-BLOCK_ENTRIES = 128
-ROOT_ENTRIES = 256
-_ROWS_PER_SORT_TASK = 100_000
+# The entries in one block, and the most that are left unpacked at the top.
+BLOCK_ENTRIES = 32
+ROOT_ENTRIES = 192
 
 # An entry stands for one target or for the block ``child``. It has their box and total weight and one sample target.
 _SAMPLE = ("target", "variance", *(f"sample_{axis}" for axis in AXES))
@@ -29,17 +29,20 @@ _ENTRY = ("child", "target_weight", *_SAMPLE, *_BOX)
 
 
 def _squared(length: str) -> str:
-    return " + ".join(f"{length} * {length}".format(a=axis) for axis in AXES)
+    """SQL for the squared length of a vector, given SQL for its component along the axis ``{a}``."""
+    return " + ".join(f"pow({length.format(a=axis)}, 2)" for axis in AXES)
 
 
 # Squared chords from a probe to the nearest and the farthest spot of an entry's box, and to its sample.
 _NEAR = _squared("greatest(min_{a} - {a}, {a} - max_{a}, 0D)")
 _FAR = _squared("greatest({a} - min_{a}, max_{a} - {a})")
-_TO_SAMPLE = _squared("({a} - sample_{a})")
+_TO_SAMPLE = _squared("{a} - sample_{a}")
 
 # The mean great-circle distance to a cloud is at least the distance to its centroid. By Jensen's inequality it is at
 # most the root-mean-square distance, up to about 45 degrees; beyond that the triangle inequality takes over.
-_AT_MOST = "IF(to_sample + variance <= 0.5 OR variance = 0, to_sample + variance, pow(sqrt(to_sample) + 4 * sqrt(variance), 2))"
+_AT_MOST = """CASE
+    WHEN to_sample + variance <= 0.5 OR variance = 0 THEN to_sample + variance
+    ELSE pow(sqrt(to_sample) + 4 * sqrt(variance), 2) END"""
 
 
 def _z_order() -> str:
@@ -75,7 +78,7 @@ class BoxTree:
             "weight AS target_weight",
             "variance",
             *(f"{axis} AS {role}_{axis}" for role in ("sample", "min", "max") for axis in AXES),
-        )
+        ).withColumn("curve", F.expr(_z_order()))
         # From the top down, each level's blocks, ready to join.
         self._levels: list[DataFrame] = []
         while widest > ROOT_ENTRIES:
@@ -116,15 +119,12 @@ class BoxTree:
 
     def _pack(self, entries: DataFrame, size: int) -> DataFrame:
         """Runs of entries along the curve as blocks, each described as an entry of the level above."""
-        order = [*self._scope, "curve", "sample_x", "child"]
-        in_order = (
-            entries.selectExpr(*self._scope, *_ENTRY, f"{_z_order()} AS curve")
-            .repartitionByRange(math.ceil(size / _ROWS_PER_SORT_TASK), *order)
-            .sortWithinPartitions(*order)
-            .withColumn("slot", F.monotonically_increasing_id())
+        in_order = sort_across_tasks(
+            entries.select(*self._scope, *_ENTRY, "curve"), [*self._scope, "curve", "sample_x", "child"], size
         )
         summary = [
             "min(slot) AS child",
+            "min(curve) AS curve",
             "sum(target_weight) AS target_weight",
             *(f"min_by({name}, slot) AS {name}" for name in _SAMPLE),
             *(f"{name[:3]}({name}) AS {name}" for name in _BOX),
@@ -142,10 +142,8 @@ class BoxTree:
             opened = frontier.join(sized(self._roots, self._root_entries), known)
         else:
             opened = frontier.withColumn("entries", self._roots.scalar())
-        columns = [name for name in opened.columns if name != "entries"]
-        return opened.selectExpr(*columns, "inline_outer(entries)").withColumn("near", F.expr(_NEAR)).where(
-            "near <= bound AND child IS NOT NULL"
-        )
+        entries = opened.select("*", F.inline_outer("entries")).drop("entries")
+        return entries.withColumn("near", F.expr(_NEAR)).where("near <= bound AND child IS NOT NULL")
 
     def _tighten(self, frontier: DataFrame, depth: int, key: Sequence[str], eligible: str) -> DataFrame:
         """Lower each probe's bound to its best sample at this depth, and drop the blocks that it then excludes."""

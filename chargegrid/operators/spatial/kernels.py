@@ -9,6 +9,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
+# Blocks of up to this many places are too many and too small to be worth a matrix product each.
+_SHORT_BLOCK = 32
+# Distances are taken this many at a time, so that the working arrays stay in the processor's cache.
+_DISTANCES_AT_ONCE = 65_536
+
 
 def merge_linked_nodes(links: pa.Table) -> pa.Table:
     """For one tile's ``node, other_node`` links, every node with the least node it is connected to as its ``root``.
@@ -48,10 +53,6 @@ def choose_in_turn(conflicts: pa.Table) -> pa.Table:
     )
 
 
-# Distances are taken this many at a time, so that the working arrays stay in the processor's cache.
-_DISTANCES_AT_ONCE = 32_768
-
-
 def sum_block_distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each site of a row's ``sites``, the weighted sum of its angles to the places of the row's ``block``.
 
@@ -59,24 +60,50 @@ def sum_block_distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     """
     for batch in batches:
         sites, places = batch["sites"].flatten(), batch["block"].flatten()
-        site_ends, place_ends = (np.cumsum([0, *batch[name].value_lengths().to_numpy()]) for name in ("sites", "block"))
-        origins, targets = (np.array([side.field(axis).to_numpy() / 2 for axis in "xyz"]) for side in (sites, places))
+        site_counts, place_counts = (batch[name].value_lengths().to_numpy() for name in ("sites", "block"))
+        first_site, first_place = (np.cumsum(counts) - counts for counts in (site_counts, place_counts))
+        origins, targets = (np.column_stack([side.field(axis) for axis in "xyz"]) for side in (sites, places))
         shares = places.field("share").to_numpy()
-        angles = np.empty(len(sites))
-        for row in range(batch.num_rows):
-            block = slice(place_ends[row], place_ends[row + 1])
-            stride = max(1, _DISTANCES_AT_ONCE // (block.stop - block.start))
-            for start in range(site_ends[row], site_ends[row + 1], stride):
-                some = slice(start, min(start + stride, site_ends[row + 1]))
-                offsets = origins[:, some, None] - targets[:, None, block]
-                half_chords = np.sqrt(np.einsum("aij,aij->ij", offsets, offsets))
-                angles[some] = 2 * np.einsum("ij,j->i", np.arcsin(np.minimum(half_chords, 1.0)), shares[block])
-        rows = batch.drop_columns(["sites", "block"]).take(np.repeat(np.arange(batch.num_rows), np.diff(site_ends)))
+        row_of_site = np.repeat(np.arange(batch.num_rows), site_counts)
+
+        angles = np.zeros(len(sites))
+        # All short blocks are walked together, one position at a time.
+        walking = np.flatnonzero(place_counts[row_of_site] <= _SHORT_BLOCK)
+        for position in range(_SHORT_BLOCK):
+            walking = walking[place_counts[row_of_site[walking]] > position]
+            place = first_place[row_of_site[walking]] + position
+            chords = np.linalg.norm(origins[walking] - targets[place], axis=1)
+            angles[walking] += 2 * np.arcsin(np.minimum(chords / 2, 1)) * shares[place]
+        for row in np.flatnonzero(place_counts > _SHORT_BLOCK):
+            asking = slice(first_site[row], first_site[row] + site_counts[row])
+            block = slice(first_place[row], first_place[row] + place_counts[row])
+            angles[asking] = _weighted_angles(origins[asking], targets[block], shares[block])
+
+        rows = batch.drop_columns(["sites", "block"]).take(row_of_site)
         yield pa.RecordBatch.from_arrays(
             [*rows.columns, sites.field("site"), sites.field("weight"), pa.array(angles)],
             names=[*rows.schema.names, "site", "weight", "angle"],
         )
 
 
+def _weighted_angles(origins: np.ndarray, targets: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Each origin's weighted sum of angles to all targets, with |a - b|^2 = |a|^2 + |b|^2 - 2 a.b as a matrix product.
+
+    Measuring from the targets' centre keeps that subtraction accurate, and shaving the last bits off the squares
+    makes a place's distance to itself exactly 0.
+    """
+    centre = np.average(targets, axis=0, weights=shares)
+    a, b = (origins - centre) / 2, (targets - centre) / 2
+    a_squared, b_squared = ((side * side).sum(axis=1) * (1 - 1e-15) for side in (a, b))
+    left = np.column_stack([a, a_squared, np.ones(len(a))])
+    right = np.vstack([-2 * b.T, np.ones(len(b)), b_squared])
+    sums, stride = np.empty(len(a)), max(1, _DISTANCES_AT_ONCE // len(b))
+    for start in range(0, len(a), stride):
+        work = left[start : start + stride] @ right
+        np.arcsin(np.sqrt(np.clip(work, 0, 1, out=work), out=work), out=work)
+        sums[start : start + stride] = 2 * (work @ shares)
+    return sums
+
+
 # The functions travel with their tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,4 +1,8 @@
-"""The distance from lattice nodes to their nearest charge point."""
+"""The distance from lattice nodes to their nearest charge point.
+
+Most nodes have a point close by, and are found by *stamping*: every point computes the numbers of the nodes around
+it. Only the nodes that no stamp reaches search a tree over all points.
+"""
 
 from __future__ import annotations
 
@@ -8,62 +12,67 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargegrid.config import EARTH_RADIUS_M, Lattice
-from chargegrid.functions.sphere import is_located, metres_of, squared_chord_between, unit_vector
+from chargegrid.functions.sphere import chord_of, is_located, metres_of, squared_chord_between, unit_vector
 from chargegrid.operators.scaling import settle
 from chargegrid.operators.spatial.boxtree import BoxTree
 from chargegrid.operators.spatial.lattice import columns_over, node_latitude, node_longitude, rows_over
 
 _NODE = ["row_no", "col_no"]
 
-# Up to this many lattice steps, naming the nodes around every point is cheaper than searching from every node.
-_MAX_STAMPED_STEPS = 6
+# The reach of a stamp in lattice steps: ahead of a search, and at most where it can replace the search.
+_FIRST_REACH_STEPS, _MAX_REACH_STEPS = 2, 6
 
 
 def nearest_distances(
     nodes: DataFrame, points: DataFrame, within_m: float | None = None, lattice: Lattice = Lattice()
 ) -> DataFrame:
-    """The nodes with ``distance_m``, in whole metres, to the nearest located point that has a district.
+    """The lattice's nodes with ``distance_m``, in whole metres, to the nearest located point that has a district.
 
     The distance is null if there is no such point. Given ``within_m``, it may also be null from that distance on,
-    which allows a much cheaper plan.
+    which allows a cheaper plan.
     """
     spots = points.where(is_located() & F.col("district").isNotNull()).select("latitude", "longitude").distinct()
-    if within_m is not None and math.degrees(within_m / EARTH_RADIUS_M) <= _MAX_STAMPED_STEPS * lattice.step:
-        # Both sides are generated, so their sizes are unknown and neither may be broadcast.
-        measured = nodes.join(_stamp(spots, within_m, lattice).hint("merge"), _NODE, "left")
+    step_m = math.radians(lattice.step) * EARTH_RADIUS_M
+    if within_m is not None and within_m <= _MAX_REACH_STEPS * step_m:
+        measured = _stamp(nodes, spots, within_m + 1, lattice)
     else:
-        measured = _search(nodes, spots)
+        measured = _stamp_then_search(nodes, spots, _FIRST_REACH_STEPS * step_m, lattice)
     return measured.select(*nodes.columns, F.rint(metres_of(F.col("squared_chord"))).alias("distance_m"))
 
 
-def _stamp(spots: DataFrame, within_m: float, lattice: Lattice) -> DataFrame:
-    """The least ``squared_chord`` of each node near a spot.
+def _stamp(nodes: DataFrame, spots: DataFrame, reach_m: float, lattice: Lattice) -> DataFrame:
+    """The nodes with the ``squared_chord`` to their nearest spot, or null if none is in reach.
 
-    A spot computes the numbers of the nodes around it, so there is no spatial join, and the minimum is taken before
-    the shuffle however many spots crowd around a node.
+    There is no spatial join, and the minimum is taken before the shuffle however many spots crowd around a node.
     """
-    angle = (within_m + 1) / EARTH_RADIUS_M
-    rise = f"{math.degrees(angle)!r}D"
-    run = f"IF(abs(spot_latitude) + {rise} < 90, degrees(asin({math.sin(angle)!r}D / cos(radians(spot_latitude)))), 180D)"
+    angle = reach_m / EARTH_RADIUS_M
+    # The degrees of latitude and of longitude that the reach spans. Over a pole it spans every longitude.
+    rise = math.degrees(angle)
+    run = F.degrees(F.asin(math.sin(angle) / F.cos(F.radians("spot_latitude"))))
     # A spot near the date line also acts from the other side of it.
-    centres = "IF(abs(spot_longitude) + run < 180, array(0D), array(0D, -360 * signum(spot_longitude)))"
+    turns = "IF(abs(spot_longitude) + run < 180, array(0D), array(0D, -360 * signum(spot_longitude)))"
     around = (
-        spots.toDF("spot_latitude", "spot_longitude")
-        .withColumn("run", F.expr(run))
-        .withColumn("turn", F.expr(f"explode({centres})"))
-        .withColumn("row_no", rows_over(lattice, f"spot_latitude - {rise}", f"spot_latitude + {rise}"))
+        spots.selectExpr("latitude AS spot_latitude", "longitude AS spot_longitude")
+        .withColumns({"rise": F.lit(rise), "run": F.when(F.abs("spot_latitude") + rise < 90, run).otherwise(180.0)})
+        .withColumn("turn", F.explode(F.expr(turns)))
+        .withColumn("row_no", rows_over(lattice, "spot_latitude - rise", "spot_latitude + rise"))
         .withColumn("col_no", columns_over(lattice, "spot_longitude + turn - run", "spot_longitude + turn + run"))
         .withColumns({"latitude": node_latitude(lattice), "longitude": node_longitude(lattice)})
     )
     apart = squared_chord_between("latitude", "longitude", "spot_latitude", "spot_longitude")
     nearest = around.groupBy(*_NODE).agg(F.min(apart).alias("squared_chord"))
     # In the corners of a spot's box, a nearer spot may not have named the node.
-    return nearest.where(F.col("squared_chord") <= (2 * math.sin(angle / 2)) ** 2)
+    certain = nearest.where(F.col("squared_chord") <= chord_of(reach_m) ** 2)
+    # Both sides are generated, so their sizes are unknown and neither may be broadcast.
+    return nodes.join(certain.hint("merge"), _NODE, "left")
 
 
-def _search(nodes: DataFrame, spots: DataFrame) -> DataFrame:
+def _stamp_then_search(nodes: DataFrame, spots: DataFrame, reach_m: float, lattice: Lattice) -> DataFrame:
     targets = settle(spots.withColumns({"target": F.monotonically_increasing_id(), **unit_vector()}))
-    if not targets.size:
-        return nodes.withColumn("squared_chord", F.lit(None).cast("double"))
+    stamped = settle(_stamp(nodes, targets.rows, reach_m, lattice), reached=F.count("squared_chord"))
+    if not targets.size or stamped.facts["reached"] == stamped.size:
+        return stamped.rows
+    remote = stamped.rows.where("squared_chord IS NULL").drop("squared_chord").withColumns(unit_vector())
     tree = BoxTree(targets.rows.selectExpr("*", "1L AS weight", "0D AS variance"), targets.size)
-    return tree.nearest(nodes.withColumns(unit_vector()), _NODE)
+    searched = tree.nearest(remote, _NODE).select(stamped.rows.columns)
+    return stamped.rows.where("squared_chord IS NOT NULL").union(searched)

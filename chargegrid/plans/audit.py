@@ -31,8 +31,7 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registry row accounted for: outside the territory, duplicate, overridden or kept."""
     feeds = Feeds(spark, data_dir)
     registries = {provider.source: feeds.read(provider.registry_table) for provider in PROVIDERS}
-    municipal, national = (provider_points(feeds, provider) for provider in PROVIDERS)
-    return audit.account_for_rows(registries, municipal.unionByName(national))
+    return audit.account_for_rows(registries, fresh_inventory(feeds))
 
 
 def source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +51,7 @@ def status_feed_coverage(spark: SparkSession, data_dir: str, stale_hours: int =
     """Which points never report, have gone stale, or report without being listed."""
     feeds = Feeds(spark, data_dir)
     municipal, national = (
-        audit.feed_coverage(feeds.read(provider.registry_table), feeds.read(provider.status_table), provider, stale_hours)
-        for provider in PROVIDERS
+        audit.feed_coverage(feeds.read(one.registry_table), feeds.read(one.status_table), one, stale_hours)
+        for one in PROVIDERS
     )
     return municipal.unionByName(national)

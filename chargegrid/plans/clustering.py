@@ -60,10 +60,8 @@ def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silhouette_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main clustering's silhouette to within 0.02, in time linear in the size of its largest cluster."""
-    coarse = silhouette.coarsen(fit_clusters(Tables(spark, data_dir).points(), [MAIN_MODEL]))
-    return silhouette.evaluate_models(coarse).selectExpr(
-        "clusters", "points - noise_points AS clustered_points", "silhouette"
-    )
+    scored = silhouette.evaluate_models(fit_clusters(Tables(spark, data_dir).points(), [MAIN_MODEL]), exact=False)
+    return scored.selectExpr("clusters", "points - noise_points AS clustered_points", "silhouette")
 
 
 def tune_clustering(

@@ -20,7 +20,7 @@ Districts = Collection[int] | None
 def district_pressure(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """EVs per charge point in each district for the latest quarter, stored as the pressure table."""
     tables = Tables(spark, data_dir)
-    return refresh.load_pressure(tables.points(), tables.fleet(), Store(spark, store_dir))
+    return refresh.load_pressure(tables.points(), tables.fleet(), Store(spark, store_dir), export=False)
 
 
 def pressure_ranking(spark: SparkSession, data_dir: str, districts: Districts = None) -> DataFrame:

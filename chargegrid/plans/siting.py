@@ -27,7 +27,7 @@ def locate_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_point(spark: SparkSession, data_dir: str, lattice: Lattice = Lattice()) -> DataFrame:
     """The distance from every lattice node to its nearest charge point, however far."""
     nodes = district_lattice(spark, data_dir, lattice).drop("feature_no")
-    return nearest_distances(nodes, Tables(spark, data_dir).points())
+    return nearest_distances(nodes, Tables(spark, data_dir).points(), lattice=lattice)
 
 
 def distance_quantiles(spark: SparkSession, data_dir: str, lattice: Lattice = Lattice()) -> DataFrame:

@@ -13,7 +13,8 @@ FROM (SELECT *, unnest(range(1, len(ring))) AS vertex FROM (
         FROM ({OUTLINES}))))"""
 
 _BOXES = f"""
-SELECT feature_no, min(x1) AS west, max(x1) AS east, min(y1) AS south, max(y1) AS north FROM ({_EDGES}) GROUP BY ALL"""
+SELECT feature_no, polygon_no, min(x1) AS west, max(x1) AS east, min(y1) AS south, max(y1) AS north
+FROM ({_EDGES}) GROUP BY ALL"""
 
 
 def _first_outline_of(places: str) -> str:
@@ -28,20 +29,24 @@ def _first_outline_of(places: str) -> str:
                - (y1 > latitude AND y2 <= latitude AND side < 0)::INT AS turns
         FROM ({places}) AS places
         JOIN ({_BOXES}) ON latitude BETWEEN south AND north AND longitude BETWEEN west AND east
-        JOIN ({_EDGES}) USING (feature_no)),
+        JOIN ({_EDGES}) USING (feature_no, polygon_no)),
     rings AS (
-        SELECT places, feature_no, district, polygon_no, NOT bool_or(on_edge) AND (sum(turns) % 2 <> 0) = (ring_no = 1) AS fits
+        SELECT places, feature_no, district, polygon_no,
+               NOT bool_or(on_edge) AND (sum(turns) % 2 <> 0) = (ring_no = 1) AS fits
         FROM sides GROUP BY places, feature_no, district, polygon_no, ring_no),
-    hits AS (SELECT places, feature_no, district FROM rings GROUP BY places, feature_no, district, polygon_no HAVING bool_and(fits))
-    SELECT places.*, district, feature_no FROM hits QUALIFY row_number() OVER (PARTITION BY places ORDER BY feature_no) = 1"""
+    hits AS (
+        SELECT places, feature_no, district FROM rings
+        GROUP BY places, feature_no, district, polygon_no HAVING bool_and(fits))
+    SELECT places.*, district, feature_no FROM hits
+    QUALIFY row_number() OVER (PARTITION BY places ORDER BY feature_no) = 1"""
 
 
 LATTICE_NODES = _first_outline_of(f"""
 SELECT DISTINCT row_no::INT AS row_no, col_no::INT AS col_no,
        48.815e0 + 0.003e0 * row_no AS latitude, 2.22e0 + 0.003e0 * col_no AS longitude
 FROM ({_BOXES}),
-     generate_series(floor((south - 48.815) / 0.003)::BIGINT, ceil((north - 48.815) / 0.003)::BIGINT) AS lines(row_no),
-     generate_series(floor((west - 2.22) / 0.003)::BIGINT, ceil((east - 2.22) / 0.003)::BIGINT) AS files(col_no)
+     generate_series(floor((south - 48.815) / 0.003)::BIGINT, ceil((north - 48.815) / 0.003)::BIGINT) AS r(row_no),
+     generate_series(floor((west - 2.22) / 0.003)::BIGINT, ceil((east - 2.22) / 0.003)::BIGINT) AS c(col_no)
 WHERE {IS_LOCATED}""")
 
 LOCATED_POINTS = f"""
@@ -81,7 +86,8 @@ SELECT *, {_priority("0.9e0")} AS priority FROM (
     FROM ({COVERAGE_GAPS}) AS gaps LEFT JOIN ({DISTRICT_PRESSURE}) USING (district))"""
 
 RECOMMENDED_SITES = f"""
-SELECT row_number() OVER ({_BEST_FIRST})::INT AS rank, {LABEL} AS label, * FROM ({SCORED_SITES}) ORDER BY rank LIMIT 100"""
+SELECT row_number() OVER ({_BEST_FIRST})::INT AS rank, {LABEL} AS label, *
+FROM ({SCORED_SITES}) ORDER BY rank LIMIT 100"""
 
 CANDIDATES_BY_DISTRICT = f"""
 SELECT row_number() OVER (ORDER BY count(priority), district)::INT AS rank, district, {LABEL} AS label,

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargegrid.config import PLANNING_HORIZON, PLANNING_SCENARIO, Outlook
 from chargegrid.operators import demand
+from chargegrid.operators.scaling import widen
 from chargegrid.operators.status import both_feeds
 from chargegrid.operators.territory import clean_fleet, clean_population, energy_records
 from chargegrid.sources.boundaries import parse_outlines
@@ -64,7 +65,7 @@ class Tables:
         return demand.scenario_totals(self.projections(outlook))
 
     def outlines(self) -> DataFrame:
-        return parse_outlines(self.feeds.read("district_boundaries"))
+        return parse_outlines(widen(self.feeds.read("district_boundaries"), "feature_no"))
 
     def reports(self) -> DataFrame:
         return both_feeds(self.feeds.read("municipal_status"), self.feeds.read("national_status"))

@@ -16,7 +16,7 @@ def divided(numerator: str, denominator: str) -> str:
 
 
 def without_nan(value: str) -> str:
-    return f"nullif({value}, 'NaN'::DOUBLE)"
+    return f"IF(isnan({value}), NULL, {value})"
 
 
 def counted(condition: str) -> str:

@@ -11,17 +11,22 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Settings that suit these jobs. No result depends on them.
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Spark drops a checkpoint once nothing refers to it, which keeps a long-running stream's disk use level.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.checkpoint.compress": "true",
+    # The spatial jobs and the streams run many short stages, so the cost of planning and compiling them shows.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(name: str = "chargegrid") -> SparkSession:
     """A session for the command line. Master, memory and partitioning are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.checkpoint.compress", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargegrid.sources.landed import parse_json_document
+from chargegrid.functions.columns import computed_once
+from chargegrid.functions.parsing import parse_json_document
 
-_POLYGONS = "array<array<array<array<double>>>>"
+_RINGS = "array<array<array<double>>>"
+# Only text with four opening brackets in a row can be a MultiPolygon, so nearly every geometry is parsed just once.
+_FOUR_DEEP = r"\[\s*\[\s*\[\s*\["
 
 # A polygon has a ring; a ring is closed and has four positions or more; a position starts with two finite numbers.
 _WELL_FORMED = """
@@ -17,17 +20,21 @@ _WELL_FORMED = """
 """
 
 
+def _coordinates_if(kind: str, nesting: str) -> Column:
+    """An array that holds the geometry's coordinates if it is of this kind; else null or empty."""
+    geometry = parse_json_document("geojson", f"struct<type: string, coordinates: {nesting}>")
+    return F.filter(F.array(geometry), lambda parsed: parsed["type"] == kind)["coordinates"]
+
+
 def parse_outlines(boundaries: DataFrame) -> DataFrame:
     """``feature_no, district, polygons`` for each well-formed Polygon or MultiPolygon; other features are skipped.
 
     ``polygons`` nests as polygon, ring, position, number. A polygon's first ring is its shell and the others are
     holes; a position gives longitude first.
     """
-    geometry = parse_json_document("geojson", "struct<type: string, coordinates: string>")
-    features = boundaries.select("feature_no", F.col("c_ar").alias("district"), F.inline(F.array(geometry)))
-    nested = F.expr("CASE type WHEN 'Polygon' THEN concat('[', coordinates, ']') WHEN 'MultiPolygon' THEN coordinates END")
-    # Generating the parsed value stops the filter below from being pushed down with one parse per mention.
-    parsed = features.select("feature_no", "district", F.explode(F.array(F.from_json(nested, _POLYGONS))).alias("polygons"))
+    several = F.when(F.col("geojson").rlike(_FOUR_DEEP), F.get(_coordinates_if("MultiPolygon", f"array<{_RINGS}>"), 0))
+    polygons = computed_once(F.coalesce(several, _coordinates_if("Polygon", _RINGS)))
+    parsed = boundaries.select("feature_no", F.col("c_ar").alias("district"), polygons.alias("polygons"))
     return parsed.where(_WELL_FORMED)
 
 

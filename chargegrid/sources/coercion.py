@@ -18,7 +18,8 @@ def coerce_table(rows: DataFrame, schema: T.StructType, required: Sequence[str]
     A missing column, a value that does not fit its type and NaN all become null.
     """
     present = {field.name.lower(): field for field in rows.schema}
-    typed = rows.select([_coerce(present.get(field.name.lower()), field.dataType).alias(field.name) for field in schema])
+    columns = [_coerce(present.get(field.name.lower()), field.dataType).alias(field.name) for field in schema]
+    typed = rows.select(columns)
     return typed.dropna(subset=list(required)) if required else typed
 
 

@@ -1,7 +1,7 @@
 """Deliveries kept as raw file text, one file to a row.
 
 Every file has its own header, which Spark's CSV reader cannot follow, so records and fields are cut with built-in
-patterns and columns are looked up by their position in that header. Nothing is shuffled.
+patterns and columns are looked up by their position in that header. Files never have to meet, so no step shuffles.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chargegrid.functions.columns import computed_once
+from chargegrid.functions.parsing import parse_json_document
 from chargegrid.schemas import DATE, DOUBLE, ENERGY_RESULT, LONG, STRING, TIMESTAMP, record
 from chargegrid.sources.coercion import coerce_table
 
@@ -160,12 +162,10 @@ def read_csv_files(
     laid_out = _split_files(files, feeds).select(
         "file_id", "feed", "records", F.size("header").alias("width"), positions.alias("positions")
     )
-    records = laid_out.select("file_id", "feed", "width", "positions", F.explode("records").alias("record"))
-    # Generating the fields keeps the filters above from being pushed down with their own copy of the split.
-    whole = records.withColumn("fields", F.explode(F.array(_split_fields(F.col("record"), feeds)))).where(
-        "size(fields) = width"
-    )
-    text = whole.selectExpr(
+    # For an inner explode the optimiser adds a test for emptiness, which would split each file several times over.
+    records = laid_out.select("file_id", "feed", "width", "positions", F.explode_outer("records").alias("record"))
+    split = records.withColumn("fields", computed_once(_split_fields(F.col("record"), feeds)))
+    text = split.where("size(fields) = width").selectExpr(
         "file_id",
         "feed",
         *(f"{_unquoted(f'get(fields, positions[{at}] - 1)')} AS `{name}`" for at, name in enumerate(schema.names)),
@@ -205,19 +205,6 @@ def inspect_csv_files(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_json_document(text: str, schema: str) -> Column:
-    """The text as one strict JSON value of the given type; null if it is cut off or anything follows it.
-
-    ``from_json`` alone would return what it had read before an error and ignore trailing text. Wrapped in an object,
-    both faults break the wrapper and show in the corrupt-record field.
-    """
-    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
-    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"closed":true}'))
-    parsed = F.from_json(wrapped, f"document {schema}, closed boolean, fault string", options)
-    sound = F.filter(F.array(parsed), lambda item: item["closed"] & item["fault"].isNull())
-    return F.get(sound, 0)["document"]
-
-
 def read_energy_files(files: DataFrame) -> DataFrame:
     """One typed row per record of each readable page of the electricity service."""
     # Fields are taken as text so that one value of the wrong type costs that value, not the page.

@@ -142,7 +142,8 @@ class Store:
         return [_Commit(*name.split(".")) for name in self.folder.folders_holding(place, _MARKER)]
 
     def _write_table(self, name: str, rows: DataFrame, kind: str, tag: str, allow_empty: bool) -> int:
-        declared = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in TABLES[name]))
+        casts = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in TABLES[name]]
+        declared = rows.selectExpr(*casts)
         # Counting during the write decides on emptiness without computing the rows twice.
         written = Observation()
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chargegrid.config import NATIONAL, UNKNOWN, Provider, Territory
-from chargegrid.operators.inventory import merge_sources, normalize_status, registry_points, upsert_points
+from chargegrid.config import NATIONAL, Territory
+from chargegrid.operators.inventory import merge_with_national, registry_points, upsert_points
 from chargegrid.operators.scaling import settle, sized
 from chargegrid.operators.status import as_reports, newest_reports
 from chargegrid.sources.store import Store
@@ -21,24 +21,21 @@ def merge_registry_rows(
     status_feed: DataFrame,
     store: Store,
     run_at: datetime | None = None,
-    provider: Provider = NATIONAL,
     territory: Territory = Territory(),
     every: str | None = None,
 ) -> StreamingQuery:
-    """Merge each batch of a streamed registry into the point table, all or nothing.
+    """Merge each batch of the streamed national registry into the point table, all or nothing.
 
     Statuses come from ``status_feed``, which is read whole, once. Rows are stamped with ``run_at``, or else with the
     time of their batch.
     """
-    statuses = settle(newest_reports(as_reports(status_feed, provider)).select("point_key", "status"))
+    statuses = settle(newest_reports(as_reports(status_feed, NATIONAL)).select("point_key", "status"))
 
     def apply(batch: DataFrame, tag: str) -> None:
         if store.holds("points", tag):
             return
-        # Each id is cut to one row before the join, so a placeholder id cannot skew it.
-        distinct = merge_sources(batch.withColumn("status", F.lit(UNKNOWN))).drop("status")
-        incoming = distinct.join(sized(statuses.rows, statuses.size), "point_key", "left").fillna({"status": UNKNOWN})
-        merged = upsert_points(store.load("points", optional=True), normalize_status(incoming), run_at or datetime.now(UTC))
+        incoming = merge_with_national(batch, sized(statuses.rows, statuses.size))
+        merged = upsert_points(store.load("points", optional=True), incoming, run_at or datetime.now(UTC))
         store.replace("points", merged, tag)
 
-    return start_job(registry_points(registry, provider, territory), store, f"{provider.feed}_registry", apply, every)
+    return start_job(registry_points(registry, NATIONAL, territory), store, "registry", apply, every)

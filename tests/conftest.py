@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from chargegrid.operators import dbscan, scaling, silhouette, siting
-from chargegrid.operators.spatial import boxtree, components
+from chargegrid.session import SESSION_SETTINGS
+from chargegrid.sources.store import Store
+from tests.helpers import as_if_huge, write_feeds
 from tests.odd_feeds import write_odd_feeds
 
 
@@ -16,13 +17,15 @@ def spark(tmp_path_factory):
     """A local session in an awkward time zone, to show that no result depends on it."""
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "6g")
+        .config(map=SESSION_SETTINGS)
+        .config("spark.driver.memory", "8g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -51,23 +54,24 @@ def odd_data(tmp_path_factory):
     return write_odd_feeds(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    return write_feeds(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    return Store(spark, str(tmp_path / "store"))
+
+
 @pytest.fixture
-def as_if_huge(monkeypatch):
-    """Shrink every size threshold, so that small inputs take the paths meant for very large ones."""
-    monkeypatch.setattr(scaling, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(scaling, "ROWS_PER_KEY", 5)
-    monkeypatch.setattr(scaling, "MAX_HOT_KEYS", 7)
-    monkeypatch.setattr(dbscan, "CROWD_SITES", 3)
-    monkeypatch.setattr(boxtree, "BLOCK_ENTRIES", 6)
-    monkeypatch.setattr(boxtree, "ROOT_ENTRIES", 6)
-    monkeypatch.setattr(components, "FIRST_TILE_BITS", 2)
-    monkeypatch.setattr(silhouette, "BLOCK_SITES", 7)
-    monkeypatch.setattr(siting, "TILE_ROW_BITS", 3)
-    monkeypatch.setattr(siting, "TILE_COLUMN_BITS", 4)
+def huge_paths():
+    with as_if_huge():
+        yield
 
 
 @pytest.fixture(params=["as it is", "as if huge"])
 def any_size(request):
     """Run a test on both the small-input and the large-input paths."""
     if request.param == "as if huge":
-        request.getfixturevalue("as_if_huge")
+        request.getfixturevalue("huge_paths")

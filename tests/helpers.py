@@ -1,17 +1,39 @@
 """Building small inputs and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from chargegrid.operators import dbscan, scaling, silhouette, siting
+from chargegrid.operators.spatial import boxtree, components
 from chargegrid.schemas import FEEDS
 
 
+@contextmanager
+def as_if_huge():
+    """Shrink every size threshold, so that small inputs take the paths meant for very large ones."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(scaling, "BROADCAST_ROWS", 0)
+        patch.setattr(scaling, "ROWS_PER_KEY", 5)
+        patch.setattr(scaling, "MAX_HOT_KEYS", 7)
+        patch.setattr(scaling, "ROWS_PER_SORT_TASK", 40)
+        patch.setattr(dbscan, "CROWD_SITES", 3)
+        patch.setattr(boxtree, "BLOCK_ENTRIES", 6)
+        patch.setattr(boxtree, "ROOT_ENTRIES", 6)
+        patch.setattr(components, "FIRST_TILE_BITS", 2)
+        patch.setattr(silhouette, "BLOCK_SITES", 7)
+        patch.setattr(siting, "TILE_ROW_BITS", 3)
+        patch.setattr(siting, "TILE_COLUMN_BITS", 4)
+        yield
+
+
 def at(day, hour=0, minute=0, second=0, microsecond=0):
     """An instant in March 2026."""
     return datetime(2026, 3, day, hour, minute, second, microsecond, tzinfo=UTC)
@@ -55,7 +77,7 @@ def in_order(rows):
 
 def run_sql(statement, data_dir):
     """The result of a DuckDB statement over a data folder's feeds, as an Arrow table."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"threads": 2, "memory_limit": "2GB", "temp_directory": ""}) as database:
         for feed in FEEDS:
             database.read_parquet(f"{data_dir}/{feed}.parquet").create_view(feed)
         return database.sql(statement).to_arrow_table()
