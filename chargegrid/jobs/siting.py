@@ -66,10 +66,11 @@ def siting_overview(
     """One row: clusters, isolated points, gaps and the district with most gaps, at the production model's radius."""
     version, model = production_model(runs, replace(MAIN_MODEL, min_samples=min_samples))
     coverage = Coverage(radius_m=float(round(model.eps_m)))
+    gaps = siting.coverage_gaps(lattice_nodes(outlines, lattice), points, coverage, lattice)
     clustering, kpis = run_together(
         points.sparkSession,
         lambda: fit_clusters(filter_districts(points, None), [model]),
-        lambda: siting.siting_kpis(siting.coverage_gaps(lattice_nodes(outlines, lattice), points, coverage, lattice)).first(),
+        lambda: siting.siting_kpis(gaps).first(),
     )
     return summarise_models(clustering).select(
         F.lit(version).cast("bigint").alias("model_version"),

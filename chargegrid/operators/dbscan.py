@@ -149,8 +149,8 @@ def _neighbours(placed: DataFrame, size: int) -> DataFrame:
 
 def _contacts(placed: DataFrame, size: int) -> DataFrame:
     """:func:`_neighbours`, reduced to the densest neighbour in each cell."""
-    reached = _neighbours(placed, size).groupBy("chord", "site", *CELL, "cell", "density", "other_cell", "other_crowded")
-    return reached.agg(F.max("other_density").alias("other_density"))
+    contact = ["chord", "site", *CELL, "cell", "density", "other_cell", "other_crowded"]
+    return _neighbours(placed, size).groupBy(contact).agg(F.max("other_density").alias("other_density"))
 
 
 def _cell_links(contacts: DataFrame) -> DataFrame:

@@ -63,8 +63,8 @@ def district_pressure(points: DataFrame, fleet: DataFrame) -> DataFrame:
 
     Without points the pressure is null, and the district is ``unserved`` if it has EVs.
     """
-    supplied = latest_stock(fleet).join(F.broadcast(points_by_district(points)), "district", "left").fillna({"points": 0})
-    return supplied.select(
+    supplied = latest_stock(fleet).join(F.broadcast(points_by_district(points)), "district", "left")
+    return supplied.fillna({"points": 0}).select(
         "district",
         "period",
         "evs",

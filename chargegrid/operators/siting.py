@@ -38,8 +38,8 @@ def coverage_gaps(
     nodes: DataFrame, points: DataFrame, coverage: Coverage = Coverage(), lattice: Lattice = Lattice()
 ) -> DataFrame:
     """The nodes whose rounded distance to a point is beyond the coverage radius but short of the cut-off."""
-    measured = nearest_distances(nodes, points, coverage.cutoff_m, lattice)
-    return measured.where(_is_gap(coverage)).select("row_no", "col_no", "latitude", "longitude", "district", "distance_m")
+    gaps = nearest_distances(nodes, points, coverage.cutoff_m, lattice).where(_is_gap(coverage))
+    return gaps.select("row_no", "col_no", "latitude", "longitude", "district", "distance_m")
 
 
 def coverage_by_district(
@@ -59,7 +59,9 @@ def coverage_by_district(
     )
 
 
-def distance_quantiles(measured: DataFrame, percentiles: Sequence[int] = (50, 90, 99), accuracy: int = 2000) -> DataFrame:
+def distance_quantiles(
+    measured: DataFrame, percentiles: Sequence[int] = (50, 90, 99), accuracy: int = 2000
+) -> DataFrame:
     """Percentiles of ``distance_m`` per district from a mergeable sketch, right to ``1 / accuracy`` in rank."""
     sketch = F.percentile_approx("distance_m", [percentile / 100 for percentile in percentiles], accuracy)
     districts = measured.groupBy("district").agg(F.count("*").alias("nodes"), sketch.alias("found"))
@@ -134,11 +136,11 @@ def space_sites(sites: DataFrame, spacing_m: float = Coverage().radius_m) -> Dat
     ``gaps_covered`` counts the gaps for which a chosen one is the best in reach. Tiles of the lattice are walked in
     parallel; a gap that waits on another tile is decided in a later pass, so the plan equals the sequential one.
     """
-    # The id sorts by row and then column, and a lower turn goes first.
+    # A lower turn goes first, and then a lower id.
     keys = {
-        "gap": F.expr("shiftleft(bigint(row_no), 32) + col_no"),
+        "gap": _grid_id(F.col("row_no"), F.col("col_no")),
         "turn": F.expr("coalesce(-priority, double('inf'))"),
-        "tile": F.expr(f"shiftleft(bigint(shiftright(row_no, {TILE_ROW_BITS})), 32) + shiftright(col_no, {TILE_COLUMN_BITS})"),
+        "tile": _grid_id(F.shiftright("row_no", TILE_ROW_BITS), F.shiftright("col_no", TILE_COLUMN_BITS)),
     }
     kept = ["row_no", "col_no", "latitude", "longitude", "district", "priority"]
     gaps = settle(sites.select(kept).withColumns({**keys, **unit_vector(), "chord": F.lit(chord_of(spacing_m))}))
@@ -161,6 +163,11 @@ def space_sites(sites: DataFrame, spacing_m: float = Coverage().radius_m) -> Dat
     return gaps.rows.join(sized(chosen, gaps.size), "gap").select(*kept, F.col("count").alias("gaps_covered"))
 
 
+def _grid_id(row_no: Column, col_no: Column) -> Column:
+    """One number that sorts by row and then by column."""
+    return F.shiftleft(row_no.cast("bigint"), 32) + col_no
+
+
 def _still_open(conflicts: DataFrame, decided: DataFrame, size: int) -> DataFrame:
     """The conflicts of undecided gaps, less rivals that were passed over and with chosen rivals marked."""
     waiting = conflicts.join(sized(decided, size), "gap", "left_anti")

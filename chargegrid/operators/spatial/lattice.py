@@ -11,20 +11,13 @@ from chargegrid.config import Lattice
 _SLACK = 1e-6
 
 
-def node_latitude(lattice: Lattice) -> Column:
-    return F.expr(f"{lattice.latitude!r}D + {lattice.step!r}D * row_no")
-
-
-def node_longitude(lattice: Lattice) -> Column:
-    return F.expr(f"{lattice.longitude!r}D + {lattice.step!r}D * col_no")
-
-
-def with_coordinates(nodes: DataFrame, lattice: Lattice) -> DataFrame:
-    """``row_no, col_no, latitude, longitude``, then the other columns."""
-    others = [name for name in nodes.columns if name not in ("row_no", "col_no")]
-    return nodes.select(
-        "row_no", "col_no", node_latitude(lattice).alias("latitude"), node_longitude(lattice).alias("longitude"), *others
-    )
+def node_coordinates(lattice: Lattice) -> dict[str, Column]:
+    """The columns ``latitude, longitude`` of ``row_no, col_no``."""
+    step = float(lattice.step)
+    return {
+        "latitude": lattice.latitude + step * F.col("row_no"),
+        "longitude": lattice.longitude + step * F.col("col_no"),
+    }
 
 
 def rows_over(lattice: Lattice, south: str, north: str) -> Column:

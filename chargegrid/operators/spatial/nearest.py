@@ -15,7 +15,7 @@ from chargegrid.config import EARTH_RADIUS_M, Lattice
 from chargegrid.functions.sphere import chord_of, is_located, metres_of, squared_chord_between, unit_vector
 from chargegrid.operators.scaling import settle
 from chargegrid.operators.spatial.boxtree import BoxTree
-from chargegrid.operators.spatial.lattice import columns_over, node_latitude, node_longitude, rows_over
+from chargegrid.operators.spatial.lattice import columns_over, node_coordinates, rows_over
 
 _NODE = ["row_no", "col_no"]
 
@@ -57,7 +57,7 @@ def _stamp(nodes: DataFrame, spots: DataFrame, reach_m: float, lattice: Lattice)
         .withColumn("turn", F.explode(F.expr(turns)))
         .withColumn("row_no", rows_over(lattice, "spot_latitude - rise", "spot_latitude + rise"))
         .withColumn("col_no", columns_over(lattice, "spot_longitude + turn - run", "spot_longitude + turn + run"))
-        .withColumns({"latitude": node_latitude(lattice), "longitude": node_longitude(lattice)})
+        .withColumns(node_coordinates(lattice))
     )
     apart = squared_chord_between("latitude", "longitude", "spot_latitude", "spot_longitude")
     nearest = around.groupBy(*_NODE).agg(F.min(apart).alias("squared_chord"))

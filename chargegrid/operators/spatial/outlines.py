@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chargegrid.config import Lattice
 from chargegrid.functions.sphere import is_located
 from chargegrid.operators.scaling import lookup, settle
-from chargegrid.operators.spatial.lattice import columns_over, node_latitude, node_longitude, rows_over, with_coordinates
+from chargegrid.operators.spatial.lattice import columns_over, node_coordinates, rows_over
 
 _POLYGON = ("feature_no", "district", "polygon_no")
 
@@ -63,20 +63,22 @@ def lattice_nodes(outlines: DataFrame, lattice: Lattice = Lattice()) -> DataFram
 
     Each polygon generates its own nodes row by row, so nothing is joined and no empty land is visited.
     """
+    coordinates = node_coordinates(lattice)
     lines = (
         _edges(_polygons(outlines))
         .withColumn("row_no", rows_over(lattice, "least(edge.y1, edge.y2)", "greatest(edge.y1, edge.y2)"))
-        .withColumn("latitude", node_latitude(lattice))
+        .withColumn("latitude", coordinates["latitude"])
         .where(_MEETS_PARALLEL)
         .groupBy(*_POLYGON, "row_no")
         .agg(F.expr(f"collect_list({_CUT}) AS cuts"))
     )
     inside = (
         lines.withColumn("col_no", columns_over(lattice, "array_min(cuts.west)", "array_max(cuts.east)"))
-        .withColumns({"latitude": node_latitude(lattice), "longitude": node_longitude(lattice)})
+        .withColumns(coordinates)
         .where(is_located() & F.expr(_IS_INSIDE))
     )
-    return with_coordinates(_first_outline(inside, "row_no", "col_no"), lattice)
+    nodes = _first_outline(inside, "row_no", "col_no").withColumns(coordinates)
+    return nodes.select("row_no", "col_no", "latitude", "longitude", "district", "feature_no")
 
 
 def locate_places(places: DataFrame, outlines: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def attach_status(registry: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def refresh_statuses(points: DataFrame, reports: DataFrame) -> DataFrame:
-    """The points with their newest reported status, plus ``previous_status`` and ``reported_at``.
+    """The points with their newest reported status, plus ``previous_status, reported_status, reported_at``.
 
     A point keeps its status if it has no report or its newest report has none.
     """
@@ -74,5 +74,4 @@ def refresh_statuses(points: DataFrame, reports: DataFrame) -> DataFrame:
         points.withColumnRenamed("status", "previous_status")
         .join(newest, "point_id", "left")
         .withColumn("status", F.coalesce("reported_status", "previous_status"))
-        .drop("reported_status")
     )

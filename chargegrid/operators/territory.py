@@ -80,8 +80,8 @@ def clean_energy(records: DataFrame, territory: Territory = Territory()) -> Data
 
     Only an extract that has no block column at all is placed by its commune codes.
     """
-    has_blocks = "code_iris" in records.columns
-    district = (
-        district_from_block("iris_code", territory) if has_blocks else district_from_loose_code("commune_code", territory)
-    )
+    if "code_iris" in records.columns:
+        district = district_from_block("iris_code", territory)
+    else:
+        district = district_from_loose_code("commune_code", territory)
     return coerce_table(records, ENERGY_RESULT).withColumnsRenamed(ENERGY_NAMES).withColumn("district", district)

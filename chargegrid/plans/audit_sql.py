@@ -60,7 +60,8 @@ FROM kept JOIN lost USING (point_id) GROUP BY point_id"""
 INVENTORY_CHANGES = f"""
 WITH fresh AS (SELECT * FROM ({INVENTORY}) WHERE point_id IS NOT NULL),
 fates AS (
-    SELECT known.district AS was, fresh.district AS becomes, known.point_id IS NULL AS is_new, fresh.point_id IS NULL AS is_gone
+    SELECT known.district AS was, fresh.district AS becomes,
+           known.point_id IS NULL AS is_new, fresh.point_id IS NULL AS is_gone
     FROM stored_points AS known FULL JOIN fresh ON known.point_id = fresh.point_id),
 changes AS (
     SELECT district, {counted("was = district")} AS points_before, {counted("becomes = district")} AS points_after,
@@ -75,7 +76,8 @@ FROM changes LEFT JOIN ({DISTRICT_PRESSURE}) USING (district)"""
 
 FEED_COVERAGE = f"""
 WITH listed AS (
-    SELECT 'municipal' AS feed, id_pdc_local AS point_key, count(*) AS registry_rows FROM municipal_registry GROUP BY ALL
+    SELECT 'municipal' AS feed, id_pdc_local AS point_key, count(*) AS registry_rows
+    FROM municipal_registry GROUP BY ALL
     UNION ALL SELECT 'national', id_pdc_itinerance, count(*) FROM national_registry GROUP BY ALL),
 heard AS (
     SELECT feed, point_key, count(*) AS reports, max(snapshot_at) AS last_report_at,

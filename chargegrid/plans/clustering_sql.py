@@ -7,10 +7,12 @@ from chargegrid.plans.tables_sql import IS_LOCATED, counted, metres, without_nan
 def clustered(points: str, eps_m: float | str, min_samples: int) -> str:
     """The located rows of a table with their DBSCAN ``cluster_no`` and ``role``."""
     return f"""
-    WITH RECURSIVE used AS (SELECT *, row_number() OVER (ORDER BY point_id NULLS LAST) AS turn FROM {points} WHERE {IS_LOCATED}),
+    WITH RECURSIVE used AS (
+        SELECT *, row_number() OVER (ORDER BY point_id NULLS LAST) AS turn FROM {points} WHERE {IS_LOCATED}),
     spots AS (SELECT latitude, longitude, min(turn) AS spot, count(*) AS held FROM used GROUP BY ALL),
     near AS MATERIALIZED (
-        SELECT one.spot, two.spot AS other, two.held FROM spots AS one JOIN spots AS two ON {metres("one", "two")} <= {eps_m}),
+        SELECT one.spot, two.spot AS other, two.held
+        FROM spots AS one JOIN spots AS two ON {metres("one", "two")} <= {eps_m}),
     cores AS (SELECT spot FROM near GROUP BY spot HAVING sum(held) >= {min_samples}),
     reached(spot, seed) AS (
         SELECT spot, spot FROM cores
@@ -25,7 +27,8 @@ def clustered(points: str, eps_m: float | str, min_samples: int) -> str:
 _POINT_SCORES = f"""
 SELECT point_id, cluster_no, CASE WHEN a IS NULL AND b IS NOT NULL THEN 0 ELSE (b - a) / greatest(a, b) END AS score
 FROM (
-    SELECT point_id, cluster_no, min(mean) FILTER (towards = cluster_no) AS a, min(mean) FILTER (towards <> cluster_no) AS b
+    SELECT point_id, cluster_no, min(mean) FILTER (towards = cluster_no) AS a,
+           min(mean) FILTER (towards <> cluster_no) AS b
     FROM (
         SELECT one.point_id, one.cluster_no, two.cluster_no AS towards,
                avg({metres("one", "two")}) FILTER (one.turn <> two.turn) AS mean
@@ -81,7 +84,9 @@ SELECT fresh.point_id, coalesce(min(cluster_no), -1) AS cluster_no, count(cluste
 FROM fresh LEFT JOIN ({_MAIN}) AS known ON cluster_no >= 0 AND {metres("fresh", "known")} <= 300
 GROUP BY fresh.point_id"""
 
-_TRIALS = " UNION ALL ".join(_evaluation("stored_points", eps_m, size) for eps_m in (300, 955.65) for size in (2, 3, 4, 5))
+_TRIALS = " UNION ALL ".join(
+    _evaluation("stored_points", eps_m, size) for eps_m in (300, 955.65) for size in (2, 3, 4, 5)
+)
 
 TUNING_RESULTS = f"""
 WITH trials AS MATERIALIZED ({_TRIALS}),
@@ -110,7 +115,8 @@ def _training(points: str) -> str:
         SELECT 'coverage_main' AS model, * FROM {_evaluation("fitted", 300, 2)}
         UNION ALL SELECT 'coverage_coarse', * FROM {_evaluation("fitted", 955.65, 5)}),
     past AS (
-        SELECT model, max(version) AS latest, max(silhouette) AS record, max(version) FILTER (stage = 'production') AS reigning
+        SELECT model, max(version) AS latest, max(silhouette) AS record,
+               max(version) FILTER (stage = 'production') AS reigning
         FROM ({CHAMPION_HISTORY}) GROUP BY model)
     SELECT model, coalesce(latest, 0) + 1 AS version, eps_m, min_samples, points, clusters, noise_points, silhouette,
            latest IS NULL OR (silhouette IS NOT NULL AND (record IS NULL OR silhouette > record)) AS promoted,

@@ -105,7 +105,11 @@ def grid_impact(
 
 
 def top_energy_districts(
-    spark: SparkSession, data_dir: str, scenario: str = PLANNING_SCENARIO, horizon: int = PLANNING_HORIZON, count: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    scenario: str = PLANNING_SCENARIO,
+    horizon: int = PLANNING_HORIZON,
+    count: int = 10,
 ) -> DataFrame:
     """The districts whose new charge points would draw the most extra electricity."""
     return energy.top_energy_districts(grid_impact(spark, data_dir, scenario, horizon), count)

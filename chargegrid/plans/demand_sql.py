@@ -70,7 +70,8 @@ SCENARIO_TOTALS = totals_of(PROJECTIONS)
 
 SCENARIO_PIVOT = f"""
 SELECT horizon, max(deficit_total) FILTER (scenario = 'bas') AS bas,
-       max(deficit_total) FILTER (scenario = 'central') AS central, max(deficit_total) FILTER (scenario = 'haut') AS haut
+       max(deficit_total) FILTER (scenario = 'central') AS central,
+       max(deficit_total) FILTER (scenario = 'haut') AS haut
 FROM ({SCENARIO_TOTALS}) GROUP BY horizon"""
 
 STRESS_SUMMARY = f"""
@@ -106,7 +107,8 @@ FROM ({ENERGY_BY_DISTRICT}) {_CONTEXT}"""
 
 GRID_IMPACT = f"""
 SELECT district, projected_pressure,
-       CASE WHEN projected_pressure < 15 THEN 'VERT' WHEN projected_pressure < 35 THEN 'AMBRE' ELSE 'ROUGE' END AS stress,
+       CASE WHEN projected_pressure < 15 THEN 'VERT' WHEN projected_pressure < 35 THEN 'AMBRE'
+            ELSE 'ROUGE' END AS stress,
        deficit, added_mwh, mwh, CASE WHEN mwh > 0 THEN added_mwh / mwh * 100 END AS added_pct
 FROM ({_PLANNING_SLICE}) LEFT JOIN ({ENERGY_BY_DISTRICT}) USING (district)"""
 

@@ -51,7 +51,8 @@ EXACT_REPORTING_POINTS = f"""
 WITH dated AS (
     SELECT feed, point_key, timezone('UTC', snapshot_at)::DATE AS report_date FROM ({REPORTS})
     WHERE point_key IS NOT NULL AND snapshot_at IS NOT NULL),
-days AS (SELECT feed, report_date, count(*) AS reports, count(DISTINCT point_key) AS points_that_day FROM dated GROUP BY ALL)
+days AS (
+    SELECT feed, report_date, count(*) AS reports, count(DISTINCT point_key) AS points_that_day FROM dated GROUP BY ALL)
 SELECT *, (
     SELECT count(DISTINCT point_key) FROM dated WHERE dated.feed = days.feed AND dated.report_date <= days.report_date
 ) AS points_to_date

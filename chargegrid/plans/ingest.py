@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +43,9 @@ def ingest_population(spark: SparkSession, data_dir: str, store_dir: str | None
     return refresh.load_population(Feeds(spark, data_dir), Store(spark, store_dir))
 
 
-def ingest_energy(spark: SparkSession, data_dir: str, store_dir: str | None = None, year: int = ENERGY_YEAR) -> DataFrame:
+def ingest_energy(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, year: int = ENERGY_YEAR
+) -> DataFrame:
     """Store and export one year's electricity use by census block and sector."""
     return refresh.load_energy(Feeds(spark, data_dir), Store(spark, store_dir), year=year)
 
@@ -72,11 +73,8 @@ def bootstrap_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def rehearse(start_state: str, *seeded: str) -> DataFrame:
         store = tables.open_store(None, *seeded)
-        attempts = [
-            _check_store(tables.feeds, store).selectExpr(f"'{start_state}' AS start_state", f"{attempt} AS attempt", "*")
-            for attempt in (1, 2)
-        ]
-        return reduce(DataFrame.union, attempts)
+        first, second = (_check_store(tables.feeds, store).selectExpr(f"{turn} AS attempt", "*") for turn in (1, 2))
+        return first.union(second).select(F.lit(start_state).alias("start_state"), "*")
 
     return DataFrame.union(*run_together(spark, lambda: rehearse("empty"), lambda: rehearse("points_only", "points")))
 

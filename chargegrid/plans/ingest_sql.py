@@ -67,7 +67,8 @@ WITH sizes AS (
     SELECT (SELECT count(*) FROM ({INVENTORY})) AS fresh, (SELECT count(*) FROM stored_points) AS kept,
            (SELECT count(*) FROM ({POPULATION})) AS population_rows, unnest([1, 2]) AS attempt)
 SELECT 'empty' AS start_state, attempt,
-       CASE WHEN attempt = 1 OR fresh = 0 THEN 'refresh' WHEN population_rows = 0 THEN 'backfill' ELSE 'none' END AS action,
+       CASE WHEN attempt = 1 OR fresh = 0 THEN 'refresh' WHEN population_rows = 0 THEN 'backfill'
+            ELSE 'none' END AS action,
        fresh AS point_rows, population_rows
 FROM sizes
 UNION ALL

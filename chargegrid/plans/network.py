@@ -51,7 +51,9 @@ def filter_points(
 ) -> DataFrame:
     """The map's points for a selection of districts, statuses and power; by default, working normal-speed points."""
     chosen = network.filter_points(Tables(spark, data_dir).points(), districts, statuses, power_kw)
-    return chosen.select("point_id", "station_name", "latitude", "longitude", "district", "status", "power_kw", "source")
+    return chosen.select(
+        "point_id", "station_name", "latitude", "longitude", "district", "status", "power_kw", "source"
+    )
 
 
 def classify_power(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,8 @@ SELECT 'district' AS field, row_number() OVER (ORDER BY district)::INT AS sort_n
        district::DOUBLE AS number_value
 FROM placed GROUP BY district
 UNION ALL
-SELECT 'status', row_number() OVER (ORDER BY status)::INT, status, NULL FROM placed WHERE status IS NOT NULL GROUP BY status
+SELECT 'status', row_number() OVER (ORDER BY status)::INT, status, NULL
+FROM placed WHERE status IS NOT NULL GROUP BY status
 UNION ALL SELECT 'max_power_kw', 1, NULL, max(power_kw) FROM placed"""
 
 NETWORK_KPIS = f"SELECT {_HEADLINES} FROM ({_PLACED_POINTS})"

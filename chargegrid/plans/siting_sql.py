@@ -111,7 +111,8 @@ WITH production AS (
 gaps AS (
     SELECT district, count(*) AS found FROM ({NEAREST_DISTANCES})
     WHERE distance_m > (SELECT radius_m FROM production) AND distance_m < 500 GROUP BY district)
-SELECT model_version, radius_m, clusters, noise_points, (SELECT coalesce(sum(found), 0)::BIGINT FROM gaps) AS candidates,
+SELECT model_version, radius_m, clusters, noise_points,
+       (SELECT coalesce(sum(found), 0)::BIGINT FROM gaps) AS candidates,
        (SELECT district FROM gaps ORDER BY found DESC, district LIMIT 1) AS top_district
 FROM production, (
     SELECT count(DISTINCT nullif(cluster_no, -1)) AS clusters, {counted("cluster_no = -1")} AS noise_points

@@ -1,12 +1,13 @@
-"""Queries that run a streaming job over a feed's history until it has caught up, and return the table it keeps.
+"""Queries that run a streaming job over a feed until it has caught up, and return the table it keeps.
 
-Called again with the same ``store_dir``, they resume where they stopped.
+Called again with the same ``store_dir``, they resume where they stopped. Given an interval ``every``, such as
+``"5 minutes"``, they instead keep watching the feed's Parquet folder until the job is stopped.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,57 +17,74 @@ from chargegrid.plans.tables import DEFAULT_RUN_AT, Tables
 from chargegrid.session import run_together
 from chargegrid.sources.store import Store
 from chargegrid.streaming.archive import ReportArchive, archive_reports, count_hourly
-from chargegrid.streaming.batches import replay_feed
+from chargegrid.streaming.batches import replay_feed, watch_folder
 from chargegrid.streaming.inventory import merge_registry_rows
 from chargegrid.streaming.status import track_availability, track_statuses
 
 
-def _reports(tables: Tables, store: Store, provider: Provider) -> DataFrame:
-    return as_reports(replay_feed(tables.feeds, store, provider.status_table), provider)
+def _stream(tables: Tables, store: Store, every: str | None, feed: str) -> DataFrame:
+    if every:
+        return watch_folder(tables.spark, tables.feeds.locate(feed).path, feed)
+    return replay_feed(tables.feeds, store, feed)
 
 
-def _all_reports(tables: Tables, store: Store) -> DataFrame:
-    municipal, national = run_together(tables.spark, *(partial(_reports, tables, store, one) for one in PROVIDERS))
-    return municipal.unionByName(national)
+def _reports(tables: Tables, store: Store, every: str | None, *providers: Provider) -> DataFrame:
+    openers = [partial(_stream, tables, store, every, provider.status_table) for provider in providers]
+    return reduce(DataFrame.union, map(as_reports, run_together(tables.spark, *openers), providers))
 
 
-def stream_current_status(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def stream_current_status(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Every stored point's status, kept current as municipal reports arrive."""
     tables, store = Tables(spark, data_dir), Store(spark, store_dir)
-    track_statuses(_reports(tables, store, MUNICIPAL), tables.points(), store).awaitTermination()
+    track_statuses(_reports(tables, store, every, MUNICIPAL), tables.points(), store, every).awaitTermination()
     return store.load("current_status").select("point_id", "status", "reported_at")
 
 
-def stream_district_availability(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def stream_district_availability(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Each district's live availability, from both status feeds at once."""
     tables, store = Tables(spark, data_dir), Store(spark, store_dir)
-    track_availability(_all_reports(tables, store), tables.points(), store).awaitTermination()
+    track_availability(_reports(tables, store, every, *PROVIDERS), tables.points(), store, every).awaitTermination()
     return store.load("district_availability")
 
 
-def stream_status_archive(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def stream_status_archive(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """The polled snapshots as a lasting history, with each report stored once however often it is fetched."""
-    store = Store(spark, store_dir)
-    archive_reports(_all_reports(Tables(spark, data_dir), store), store).awaitTermination()
+    tables, store = Tables(spark, data_dir), Store(spark, store_dir)
+    archive_reports(_reports(tables, store, every, *PROVIDERS), store, every).awaitTermination()
     return ReportArchive(store).read()
 
 
-def stream_hourly_availability(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def stream_hourly_availability(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Hourly counts of free and occupied reports for each district, kept current from the national feed."""
     tables, store = Tables(spark, data_dir), Store(spark, store_dir)
-    count_hourly(_reports(tables, store, NATIONAL), tables.points(), store).awaitTermination()
+    count_hourly(_reports(tables, store, every, NATIONAL), tables.points(), store, every).awaitTermination()
     return store.load("hourly_availability")
 
 
 def stream_upsert_points(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, run_at: datetime = DEFAULT_RUN_AT
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    every: str | None = None,
+    run_at: datetime | None = DEFAULT_RUN_AT,
 ) -> DataFrame:
-    """The stored inventory after national registry rows have been merged into it as they arrive."""
+    """The stored inventory after national registry rows have been merged into it as they arrive.
+
+    Without a ``run_at``, rows are stamped with the time of their batch.
+    """
     tables = Tables(spark, data_dir)
     known = tables.points().selectExpr("point_id", "false AS inserted")
     store = tables.open_store(store_dir, "points")
-    registry = replay_feed(tables.feeds, store, NATIONAL.registry_table)
+    registry = _stream(tables, store, every, NATIONAL.registry_table)
     status_feed = tables.feeds.read(NATIONAL.status_table, optional=True)
-    merge_registry_rows(registry, status_feed, store, run_at).awaitTermination()
+    merge_registry_rows(registry, status_feed, store, run_at, every=every).awaitTermination()
     merged = store.load("points").join(known, "point_id", "left").fillna({"inserted": True})
     return merged.select("point_id", "inserted", "source", "status", "updated_at", "station_id", "power_kw", "district")

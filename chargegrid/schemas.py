@@ -66,9 +66,7 @@ MODEL_RUN = record(
     silhouette=DOUBLE,
 )
 
-TRACKED_STATUS = record(
-    point_id=STRING, district=INT, status=STRING, reported_at=TIMESTAMP, reported_status=STRING, stored_status=STRING
-)
+TRACKED_STATUS = record(point_id=STRING, district=INT, status=STRING, reported_at=TIMESTAMP, reported_status=STRING)
 
 ARCHIVED_REPORT = record(feed=STRING, point_key=STRING, status=STRING, snapshot_at=TIMESTAMP, report_date=DATE)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,21 @@ class MissingInput(LookupError):
     """A feed or table that a job cannot do without is absent or empty."""
 
 
+class FeedCopy(NamedTuple):
+    """The file or folder that holds a feed."""
+
+    folder: Folder
+    name: str
+
+    @property
+    def path(self) -> str:
+        return self.folder.path(self.name)
+
+    @property
+    def fingerprint(self) -> str:
+        return self.folder.fingerprint(self.name)
+
+
 class Feeds:
     """The feeds in a folder, each named ``<feed>.parquet``, ``.csv``, ``.json`` or ``.geojson``.
 
@@ -37,21 +53,23 @@ class Feeds:
         self.spark = spark
         self._folders = [Folder(spark, place) for place in ([root] if force or not cache else [cache, root])]
 
-    def locate(self, name: str) -> str | None:
-        """The path of the copy to read, if there is any."""
+    def locate(self, name: str) -> FeedCopy:
+        """The copy to read."""
         for folder in self._folders:
             for extension in _extensions(name):
                 if folder.exists(f"{name}.{extension}"):
-                    return literal_path(folder.path(f"{name}.{extension}"))
-        return None
+                    return FeedCopy(folder, f"{name}.{extension}")
+        raise MissingInput(f"feed {name} is not in {' or '.join(folder.root for folder in self._folders)}")
 
     def read(self, name: str, optional: bool = False) -> DataFrame:
         """A feed in its declared schema. An absent feed is an error, or has no rows if it is ``optional``."""
-        schema, path = schemas.FEEDS[name], self.locate(name)
-        if path is None:
+        schema = schemas.FEEDS[name]
+        try:
+            path = literal_path(self.locate(name).path)
+        except MissingInput:
             if optional:
                 return empty_table(self.spark, schema)
-            raise MissingInput(f"feed {name} is not in {' or '.join(folder.root for folder in self._folders)}")
+            raise
         if path.endswith(".csv"):
             return read_csv_feed(self.spark, path, name)
         if path.endswith(".json"):

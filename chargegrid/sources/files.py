@@ -26,10 +26,17 @@ class Folder:
     def exists(self, child: str) -> bool:
         return self._system.exists(self._path_class(self.path(child)))
 
-    def folders_holding(self, child: str, file_name: str) -> list[str]:
-        """The sorted names of the folders directly inside ``child`` that contain the named file."""
-        found = self._system.globStatus(self._path_class(f"{literal_path(self.path(child))}/*/{file_name}"))
-        return sorted(status.getPath().getParent().getName() for status in found or ())
+    def matching(self, child: str, pattern: str) -> list[str]:
+        """The sorted paths, relative to the folder ``child``, that match a glob pattern."""
+        found = self._system.globStatus(self._path_class(f"{literal_path(self.path(child))}/{pattern}"))
+        depth = pattern.count("/") + 1
+        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found or ())
+
+    def fingerprint(self, child: str) -> str:
+        """Text that changes when the file is written again, or the folder gains files."""
+        path = self._path_class(self.path(child))
+        size = self._system.getContentSummary(path).getLength()
+        return f"{size}-{self._system.getFileStatus(path).getModificationTime()}"
 
     def touch(self, child: str) -> None:
         """Create an empty file, unless there is one."""

@@ -30,7 +30,7 @@ from chargegrid.sources.files import Claim, Folder, literal_path
 _MARKER = "_COMMITTED"
 
 # RFC 4180 text that keeps spaces, line breaks and microseconds.
-_CSV_OPTIONS = {
+CSV_OPTIONS = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
@@ -106,7 +106,7 @@ class Store:
         ]
 
         def write(path: str) -> bool:
-            rows.select(columns).write.options(maxRecordsPerFile=_CSV_ROWS_PER_FILE, **_CSV_OPTIONS).csv(path)
+            rows.select(columns).write.options(maxRecordsPerFile=_CSV_ROWS_PER_FILE, **CSV_OPTIONS).csv(path)
             return True
 
         self._commit(f"exports/{name}", "full", "", write)
@@ -121,7 +121,7 @@ class Store:
 
     def load_export(self, name: str) -> DataFrame:
         """The current CSV export in the table's types. Empty text comes back as null."""
-        reader = self.spark.read.schema(TABLES[name]).options(multiLine=True, mode="FAILFAST", **_CSV_OPTIONS)
+        reader = self.spark.read.schema(TABLES[name]).options(multiLine=True, mode="FAILFAST", **CSV_OPTIONS)
         return reader.csv(literal_path(self.export_path(name)))
 
     def superseded(self, name: str) -> list[str]:
@@ -139,7 +139,8 @@ class Store:
         return self.folder.exists(f"steps/{step}")
 
     def _commits(self, place: str) -> list[_Commit]:
-        return [_Commit(*name.split(".")) for name in self.folder.folders_holding(place, _MARKER)]
+        markers = self.folder.matching(place, f"*/{_MARKER}")
+        return [_Commit(*marker.removesuffix(f"/{_MARKER}").split(".")) for marker in markers]
 
     def _write_table(self, name: str, rows: DataFrame, kind: str, tag: str, allow_empty: bool) -> int:
         casts = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in TABLES[name]]

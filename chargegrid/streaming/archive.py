@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chargegrid.config import NATIONAL_AVAILABLE, NATIONAL_OCCUPIED
 from chargegrid.functions.clock import HOUR, period_no, period_start, utc_date
-from chargegrid.operators.scaling import settle
+from chargegrid.operators.scaling import is_small, settle
 from chargegrid.schemas import ARCHIVED_REPORT
 from chargegrid.sources.coercion import empty_table
 from chargegrid.sources.files import literal_path
@@ -22,15 +23,13 @@ class ReportArchive:
     """Distinct reports as plain Parquet under ``<store>/history/<name>``, partitioned by their UTC date."""
 
     def __init__(self, store: Store, name: str = "reports"):
-        self._store = store
+        self._spark = store.spark
+        self._folder = store.folder
         self._child = f"history/{name}"
 
     def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
         """The reports of a range of dates, both ends included. Other dates' files are not opened."""
-        spark, folder = self._store.spark, self._store.folder
-        if not folder.exists(self._child):
-            return empty_table(spark, ARCHIVED_REPORT)
-        reports = spark.read.schema(ARCHIVED_REPORT).parquet(literal_path(folder.path(self._child)))
+        reports = self._read_partitions(self._partitions())
         if first:
             reports = reports.where(F.col("report_date") >= first)
         return reports.where(F.col("report_date") <= last) if last else reports
@@ -43,14 +42,31 @@ class ReportArchive:
             .select(ARCHIVED_REPORT.names)
         )
         # Only the dates that the batch touches are compared, so the cost does not grow with the archive's age.
-        days = [row[0] for row in arrived.select(F.unix_date("report_date")).distinct().collect()]
-        archived = self.read().where(F.unix_date("report_date").isin(days))
+        counts = arrived.groupBy("report_date").count().selectExpr("concat('report_date=', report_date)", "count")
+        rows_by_partition = dict(counts.collect())
+        archived = self._read_partitions(self._partitions() & rows_by_partition.keys())
+        if is_small(sum(rows_by_partition.values())):
+            # A small batch picks its possible twins out of those dates, which then need not be shuffled.
+            moment = ["point_key", "snapshot_at"]
+            archived = archived.join(F.broadcast(arrived.select(moment)), moment, "left_semi")
+        # An aggregate, unlike an anti join, merges a report's many copies before they are shuffled.
         both = arrived.withColumn("is_new", F.lit(True)).unionByName(archived.withColumn("is_new", F.lit(False)))
-        return both.groupBy(ARCHIVED_REPORT.names).agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
+        distinct = both.groupBy(ARCHIVED_REPORT.names).agg(F.bool_and("is_new").alias("is_new"))
+        return distinct.where("is_new").drop("is_new")
 
     def add(self, unseen: DataFrame) -> None:
         """Append the result of :meth:`unseen`. After a stop, repeating both steps adds just what is still missing."""
-        unseen.write.partitionBy("report_date").parquet(self._store.folder.path(self._child), mode="append")
+        unseen.write.partitionBy("report_date").parquet(self._folder.path(self._child), mode="append")
+
+    def _partitions(self) -> set[str]:
+        return set(self._folder.matching(self._child, "report_date=*"))
+
+    def _read_partitions(self, names: Iterable[str]) -> DataFrame:
+        root = self._folder.path(self._child)
+        paths = [literal_path(f"{root}/{name}") for name in sorted(names)]
+        if not paths:
+            return empty_table(self._spark, ARCHIVED_REPORT)
+        return self._spark.read.schema(ARCHIVED_REPORT).option("basePath", root).parquet(*paths)
 
 
 def archive_reports(reports: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -65,27 +81,30 @@ def count_hourly(reports: DataFrame, points: DataFrame, store: Store, every: str
     A late report corrects its own hour.
     """
     counted = ReportArchive(store, "counted_reports")
-    districts = points.where(F.col("district").isNotNull()).selectExpr("point_id AS point_key", "district")
-    counts = ["reports", "available", "occupied"]
 
     def apply(batch: DataFrame, tag: str) -> None:
         unseen = settle(counted.unseen(batch)).rows
         # The counts are committed before the reports are noted as counted. A replay in between is stopped by the tag.
         if not store.holds("hourly_availability", tag):
-            # Counting per point first leaves a talkative point one row per hour in the join.
-            hour_start = period_start(period_no("snapshot_at", HOUR), HOUR).alias("hour_start")
-            gains = unseen.groupBy("point_key", hour_start).agg(
-                F.count("*").alias("reports"),
-                F.count_if(F.col("status") == NATIONAL_AVAILABLE).alias("available"),
-                F.count_if(F.col("status") == NATIONAL_OCCUPIED).alias("occupied"),
-            )
-            hours = (
-                store.load("hourly_availability", optional=True)
-                .unionByName(gains.join(districts, "point_key").drop("point_key"))
-                .groupBy("hour_start", "district")
-                .agg(*(F.sum(name).alias(name) for name in counts))
-            )
+            hours = _add_to_hours(store.load("hourly_availability", optional=True), unseen, points)
             store.replace("hourly_availability", hours, tag, allow_empty=True)
         counted.add(unseen)
 
     return start_job(reports, store, "hourly", apply, every)
+
+
+def _add_to_hours(hours: DataFrame, reports: DataFrame, points: DataFrame) -> DataFrame:
+    """The hourly counts with further reports counted in."""
+    districts = points.where(F.col("district").isNotNull()).selectExpr("point_id AS point_key", "district")
+    hour_start = period_start(period_no("snapshot_at", HOUR), HOUR).alias("hour_start")
+    # Counting per point first leaves a talkative point one row per hour in the join.
+    gains = reports.groupBy("point_key", hour_start).agg(
+        F.count("*").alias("reports"),
+        F.count_if(F.col("status") == NATIONAL_AVAILABLE).alias("available"),
+        F.count_if(F.col("status") == NATIONAL_OCCUPIED).alias("occupied"),
+    )
+    return (
+        hours.unionByName(gains.join(districts, "point_key").drop("point_key"))
+        .groupBy("hour_start", "district")
+        .agg(*(F.sum(name).alias(name) for name in ("reports", "available", "occupied")))
+    )

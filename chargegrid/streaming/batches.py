@@ -10,28 +10,33 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chargegrid.schemas import FEEDS
 from chargegrid.sources.feeds import Feeds
+from chargegrid.sources.files import literal_path
 from chargegrid.sources.store import Store
 
 
 def watch_folder(spark: SparkSession, path: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
     """The stream of a feed whose Parquet files land in a folder."""
     reader = spark.readStream.schema(FEEDS[feed])
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(literal_path(path))
 
 
 def replay_feed(feeds: Feeds, store: Store, feed: str, batches: int = 3) -> DataFrame:
     """A feed's history as a stream of about this many batches, for a backfill.
 
-    A Parquet folder with enough files is read in place. Anything else is first cut into files inside the store, once.
+    A Parquet folder with enough files is read in place. Anything else is first cut into files inside the store, and
+    again whenever the feed has changed. That may deliver a row twice, which none of the jobs minds.
     """
-    history = feeds.read(feed)
-    path = feeds.locate(feed)
-    if not path.endswith(".parquet") or len(history.inputFiles()) < batches or store.marked(f"landed-{feed}"):
-        path = store.folder.path(f"landing/{feed}")
-        if not store.marked(f"landed-{feed}"):
-            history.write.option("maxRecordsPerFile", math.ceil(history.count() / batches)).parquet(path, mode="append")
-            store.mark(f"landed-{feed}")
-        history = feeds.spark.read.schema(FEEDS[feed]).parquet(path)
+    history, copy = feeds.read(feed), feeds.locate(feed)
+    path, landing = copy.path, f"landing/{feed}"
+    if not path.endswith(".parquet") or store.folder.exists(landing) or len(history.inputFiles()) < batches:
+        path, step = store.folder.path(landing), f"landed-{feed}-{copy.fingerprint}"
+        if not store.marked(step):
+            rows_per_file = math.ceil(history.count() / batches)
+            history.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="append")
+            store.mark(step)
+        history = feeds.spark.read.schema(FEEDS[feed]).parquet(literal_path(path))
     return watch_folder(feeds.spark, path, feed, math.ceil(len(history.inputFiles()) / batches))
 
 
@@ -42,6 +47,12 @@ def start_job(
 
     The query polls at the interval ``every``, such as ``"5 minutes"``; without one it stops once it has caught up.
     """
-    writer = stream.writeStream.foreachBatch(lambda batch, number: apply(batch, f"{name}-{number}"))
+
+    def apply_tagged(batch: DataFrame, number: int) -> None:
+        # The query's id lasts as long as its progress does, so a job begun afresh cannot mistake old tags for its own.
+        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        apply(batch, f"{name}-{query_id}-{number}")
+
+    writer = stream.writeStream.foreachBatch(apply_tagged)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", store.folder.path(f"streams/{name}")).start()

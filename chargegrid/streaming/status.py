@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chargegrid.operators.network import count_availability
-from chargegrid.operators.status import newest_reports, pooled, with_roaming_ids
+from chargegrid.operators.status import pooled, refresh_statuses
 from chargegrid.sources.store import Store
 from chargegrid.streaming.batches import start_job
 
@@ -15,26 +14,15 @@ from chargegrid.streaming.batches import start_job
 def _advance(store: Store, table: str, points: DataFrame, reports: DataFrame, tag: str) -> None:
     """Fold a batch of reports into a table that remembers each point's newest report.
 
-    Taking a maximum makes the order of batches and repeats irrelevant. The point's own status is kept beside the
-    report, to fall back on when a newer report has none.
+    The remembered reports compete with the new ones, so the order of batches and any repeats are irrelevant.
     """
     if store.holds(table, tag):
         return
-    if store.has(table):
-        tracked = store.load(table).drop("status")
-    else:
-        unreported = ["timestamp(NULL) AS reported_at", "string(NULL) AS reported_status"]
-        tracked = points.selectExpr("point_id", "district", "status AS stored_status", *unreported)
-    arrived = newest_reports(reports).selectExpr(
-        "point_key AS point_id", "struct(snapshot_at AS reported_at, status AS reported_status) AS arrived"
+    remembered = store.load(table, optional=True).selectExpr(
+        "point_id AS point_key", "reported_status AS status", "reported_at AS snapshot_at"
     )
-    merged = (
-        tracked.join(arrived, "point_id", "left")
-        .withColumn("report", F.expr("greatest(arrived, struct(reported_at, reported_status))"))
-        .select("point_id", "district", "stored_status", "report.*")
-        .withColumn("status", F.coalesce("reported_status", "stored_status"))
-    )
-    store.replace(table, merged, tag, allow_empty=True)
+    refreshed = refresh_statuses(points, reports.select(remembered.columns).union(remembered))
+    store.replace(table, refreshed, tag, allow_empty=True)
 
 
 def track_statuses(reports: DataFrame, points: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -43,7 +31,7 @@ def track_statuses(reports: DataFrame, points: DataFrame, store: Store, every: s
     def apply(batch: DataFrame, tag: str) -> None:
         _advance(store, "current_status", points, batch, tag)
 
-    return start_job(with_roaming_ids(reports), store, "statuses", apply, every)
+    return start_job(reports, store, "statuses", apply, every)
 
 
 def track_availability(reports: DataFrame, points: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

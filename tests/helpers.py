@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import itertools
 import math
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -13,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from chargegrid.operators import dbscan, scaling, silhouette, siting
 from chargegrid.operators.spatial import boxtree, components
-from chargegrid.schemas import FEEDS
+from chargegrid.schemas import FEEDS, STORED_POINT
 
 
 @contextmanager
@@ -44,6 +45,31 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
+def points_at(spark, places):
+    """Points of district 1 at ``(latitude, longitude)`` pairs, with ids that sort in the order given."""
+    rows = (
+        {"point_id": point_id(number), "district": 1, "latitude": latitude, "longitude": longitude}
+        for number, (latitude, longitude) in enumerate(places)
+    )
+    return frame(spark, STORED_POINT, rows)
+
+
+def point_id(number):
+    return f"P{number:06d}"
+
+
+def stop_at_call(monkeypatch, owner, name, call, matching=lambda *arguments: True):
+    """Make one call of a method fail, as if the job had been stopped there. Only matching calls are counted."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def stopping(*arguments, **options):
+        if matching(*arguments) and next(calls) == call:
+            raise InterruptedError("stopped by the test")
+        return original(*arguments, **options)
+
+    monkeypatch.setattr(owner, name, stopping)
+
+
 def write_feed(path, feed, rows):
     Path(path).parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(FEEDS[feed])), path)

@@ -26,11 +26,19 @@ ADDRESSES = [
     "",
     None,
 ]
-CODES = ["75101", "75102", "75103", "75105", "75107", "75116", "75120", "75101.0", " 75102", "75056", "75121", "751AB", "", None]
+CODES = [
+    *(f"751{number:02d}" for number in (1, 2, 3, 5, 7, 16, 20)),
+    *("75101.0", " 75102", "75056", "75121", "751AB", "", None),
+]
 STATUSES = ["Disponible", "libre", "Occupé (en charge)", "occupe", "inconnu", "Inconnu", "libre ", "Réservé", "", None]
 NAMES = ["A", "a", "É", "\N{ELECTRIC PLUG}", "\N{HALFWIDTH KATAKANA LETTER A}", ' x, "y"\r\nz\\ ', "#", "", None]
 POWERS = [0.0, -1.0, 3.7, 7.0, 7.4, 22.0, 22.08, 999.0, 22000.0, NAN, None]
-DATES = ["2021-05-01T00:00:00+00:00", "2024-12-31", "2025-01-01", "2023-02-30", "04/11/2025", "0000-00-00", "2022", None]
+DATES = [
+    *("2021-05-01T00:00:00+00:00", "2024-12-31", "2025-01-01"),
+    *("2023-02-30", "04/11/2025", "0000-00-00", "2022", None),
+]
+COORDINATES = ["48.8", "48,8, 2,3", "x,y", " +4.88e1 , .23E1", "NaN,7d", "", None]
+PLACES = [(0.0, 0.0), (-0.0, 0.0), (48.82, 2.23), (2.3, 48.8), (91.0, 2.0), (10.0, 180.0), (10.0, -180.0)]
 
 
 def square(west, south, east, north):
@@ -54,7 +62,7 @@ def write_odd_feeds(folder, seed=7):
 
     def place():
         near = [(round(48.81 + chance.random() * 0.05, 3), round(2.21 + chance.random() * 0.14, 3)) for _ in range(16)]
-        return pick([*near, (0.0, 0.0), (-0.0, 0.0), (48.82, 2.23), (2.3, 48.8), (91.0, 2.0), (10.0, 180.0), (10.0, -180.0)])
+        return pick(near + PLACES)
 
     def registry(coordinates):
         return {
@@ -65,7 +73,7 @@ def write_odd_feeds(folder, seed=7):
             "nom_operateur": pick(NAMES),
             "adresse_station": pick(ADDRESSES),
             "code_insee_commune": pick(CODES),
-            "coordonneesxy": pick([*[coordinates] * 12, "48.8", "48,8, 2,3", "x,y", " +4.88e1 , .23E1", "NaN,7d", "", None]),
+            "coordonneesxy": pick([coordinates] * 12 + COORDINATES),
             "date_mise_en_service": pick(DATES),
             "puissance_nominale": pick(POWERS),
         }
@@ -121,19 +129,22 @@ def write_odd_feeds(folder, seed=7):
         {"codgeo": "75110", "date_arrete": quarters[2]},
         {"codgeo": "92012", "date_arrete": date(2025, 3, 31), "nb_vp_rechargeables_el": 5},
     ]
+    concave = [[2.28, 48.81], [2.3301, 48.8102], [2.3002, 48.8301], [2.3303, 48.8604], [2.28, 48.86], [2.28, 48.81]]
+    far_apart = [[square(2.25, 48.84, 2.27, 48.87)], [square(-3, -5, -2.99, -4.99)]]
     outlines = [
         (1, polygon(square(2.22, 48.815, 2.25, 48.845), square(2.229, 48.824, 2.238, 48.833))),
         (2, polygon(square(2.24, 48.80, 2.28, 48.83)[::-1])),
-        (7, polygon([[2.28, 48.81], [2.3301, 48.8102], [2.3002, 48.8301], [2.3303, 48.8604], [2.28, 48.86], [2.28, 48.81]])),
-        (9, json.dumps({"coordinates": [[square(2.25, 48.84, 2.27, 48.87)], [square(-3, -5, -2.99, -4.99)]], "type": "MultiPolygon"})),
+        (7, polygon(concave)),
+        (9, json.dumps({"coordinates": far_apart, "type": "MultiPolygon"})),
         (3, polygon(square(179.98, 9.99, 180, 10.01))),
         (4, '{"type": "Point", "coordinates": [2.3, 48.85]}'),
         (4, '{"type": "Polygon", "coordinates": []}'),
         (4, polygon(square(2, 48, 2.1, 48.1))[:-3]),
         (4, None),
     ]
+    scores = [None, NAN, -0.5, 0.1, 0.4, 0.4]
     runs = [
-        {"model": model, "version": version, "silhouette": pick([None, NAN, -0.5, 0.1, 0.4, 0.4]), "eps_m": pick([250.5, 350.0])}
+        {"model": model, "version": version, "silhouette": pick(scores), "eps_m": pick([250.5, 350.0])}
         for model in ("coverage_main", "Coverage_main", "trial")
         for version in (1, 2, 5, 70_000, 70_001, 2**40)
     ]
@@ -171,10 +182,13 @@ def write_odd_feeds(folder, seed=7):
             for _ in range(30)
         ],
         district_boundaries=[
-            {"feature_no": number, "c_ar": district, "geojson": text} for number, (district, text) in enumerate(outlines)
+            {"feature_no": number, "c_ar": district, "geojson": text}
+            for number, (district, text) in enumerate(outlines)
         ],
         stored_points=[stored(number) for number in range(50, 190)],
-        model_runs=[{**run, "run_id": number, "started_at": at(1), "min_samples": 2} for number, run in enumerate(runs)],
+        model_runs=[
+            {**run, "run_id": number, "started_at": at(1), "min_samples": 2} for number, run in enumerate(runs)
+        ],
         landed_files=[
             {
                 "file_id": number,
