@@ -16,6 +16,8 @@ STATUS_RECODING = {NATIONAL_AVAILABLE: AVAILABLE, NATIONAL_OCCUPIED: OCCUPIED, N
 
 # Power bands as (highest kW included, label), starting above 0 kW.
 POWER_BANDS = ((7.0, "Lente (≤7 kW)"), (22.0, "Normale (7-22 kW)"), (999.0, "Rapide (>22 kW)"))
+# The power range that the map's filter starts with.
+ANY_POWER_KW = (0.0, math.inf)
 
 # Stress levels from calm to critical, and the EVs per charge point at which the second and third begin.
 GREEN, AMBER, RED = "VERT", "AMBRE", "ROUGE"

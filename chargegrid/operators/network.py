@@ -7,7 +7,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargegrid.config import POWER_BANDS
+from chargegrid.config import ANY_POWER_KW, POWER_BANDS
 from chargegrid.functions.districts import district_label
 from chargegrid.functions.numeric import nan_to_null, percent, ratio
 from chargegrid.functions.status import availability_pct, common_status, is_available, is_occupied
@@ -35,9 +35,13 @@ def filter_points(
     ``None`` accepts any district or status, though not a missing one.
     """
     chosen = normalize_status(filter_districts(points, districts)).withColumn("power_kw", nan_to_null("power_kw"))
-    status, power = F.col("status"), F.col("power_kw")
-    chosen = chosen.where(status.isNotNull() if statuses is None else status.isin(list(statuses)))
-    return chosen if power_kw is None else chosen.where(power.isNull() | power.between(*power_kw))
+    return chosen.where(_is_selected(statuses, power_kw))
+
+
+def _is_selected(statuses: Collection[str] | None, power_kw: tuple[float, float] | None) -> Column:
+    status, power = F.col("status"), nan_to_null("power_kw")
+    has_status = status.isNotNull() if statuses is None else status.isin(list(statuses))
+    return has_status if power_kw is None else has_status & (power.isNull() | power.between(*power_kw))
 
 
 def classify_power(points: DataFrame, bands: Sequence[tuple[float, str]] = POWER_BANDS) -> DataFrame:
@@ -74,11 +78,6 @@ def _headline_figures() -> list[Column]:
     ]
 
 
-def _is_shown() -> Column:
-    """Whether a point passes the map's default filters: any status, and any power from 0 up or none."""
-    return F.expr("status IS NOT NULL AND (power_kw IS NULL OR power_kw >= 0 OR isnan(power_kw))")
-
-
 def network_kpis(points: DataFrame) -> DataFrame:
     """One row: stations, points, free points and mean power."""
     return points.agg(*_headline_figures())
@@ -98,19 +97,15 @@ def count_availability(points: DataFrame) -> DataFrame:
     return counts.withColumn("availability_pct", availability_pct())
 
 
-def availability_by_district(points: DataFrame) -> DataFrame:
-    """Availability of the points that the map shows by default."""
-    return count_availability(points.where(_is_shown())).withColumnRenamed("points", "total")
-
-
 def district_dashboard(
     points: DataFrame, pressure: DataFrame, projection: DataFrame, population: DataFrame, energy: DataFrame
 ) -> DataFrame:
     """Network, demand, population, energy and one projection slice side by side for each district that has points."""
+    is_shown = _is_selected(None, ANY_POWER_KW)
     network = points.groupBy("district").agg(
         *_headline_figures(),
-        F.count_if(_is_shown() & is_available()).alias("shown_free"),
-        F.count_if(_is_shown() & (is_available() | is_occupied())).alias("shown_working"),
+        F.count_if(is_shown & is_available()).alias("shown_free"),
+        F.count_if(is_shown & (is_available() | is_occupied())).alias("shown_working"),
     )
     for figures in (
         pressure.select("district", "evs", "pressure"),

@@ -21,8 +21,10 @@ from chargegrid.schemas import ENERGY_RESULT
 from chargegrid.sources.coercion import coerce_table
 from chargegrid.sources.landed import ENERGY_NAMES
 
+Districts = Collection[int] | None
 
-def filter_districts(rows: DataFrame, districts: Collection[int] | DataFrame | None) -> DataFrame:
+
+def filter_districts(rows: DataFrame, districts: Districts | DataFrame) -> DataFrame:
     """The rows of the chosen districts. ``None`` chooses every district, an empty collection none."""
     if districts is None:
         return rows.where(F.col("district").isNotNull())

@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 
 from chargegrid.config import PLANNING_HORIZON, PLANNING_SCENARIO, Outlook
 from chargegrid.jobs import refresh
 from chargegrid.operators import demand, energy
 from chargegrid.operators.forecast import fit_fleet_growth
-from chargegrid.operators.territory import filter_districts
+from chargegrid.operators.territory import Districts, filter_districts
 from chargegrid.plans.tables import Tables
 from chargegrid.sources.store import Store
 
-Districts = Collection[int] | None
-
 
 def district_pressure(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """EVs per charge point in each district for the latest quarter, stored as the pressure table."""
@@ -79,9 +75,9 @@ def top_priority_districts(
     return demand.top_priority_districts(projection, count)
 
 
-def energy_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+def energy_by_district(spark: SparkSession, data_dir: str, districts: Districts = None) -> DataFrame:
     """Each district's yearly electricity use and metered sites."""
-    return energy.energy_by_district(Tables(spark, data_dir).energy())
+    return filter_districts(energy.energy_by_district(Tables(spark, data_dir).energy()), districts)
 
 
 def energy_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,10 +86,11 @@ def energy_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return energy.energy_context(tables.energy(), tables.population(), tables.pressure())
 
 
-def energy_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
+def energy_per_capita(spark: SparkSession, data_dir: str, districts: Districts = None) -> DataFrame:
     """Districts ranked by total and per-resident electricity use, beside their charging pressure."""
     tables = Tables(spark, data_dir)
-    return energy.energy_per_capita(tables.energy(), tables.population(), tables.pressure())
+    records = filter_districts(tables.energy(), districts)
+    return energy.energy_per_capita(records, tables.population(), tables.pressure())
 
 
 def grid_impact(

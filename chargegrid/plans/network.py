@@ -6,13 +6,11 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargegrid.config import AVAILABLE, OCCUPIED, PLANNING_HORIZON, PLANNING_SCENARIO
+from chargegrid.config import ANY_POWER_KW, AVAILABLE, OCCUPIED, PLANNING_HORIZON, PLANNING_SCENARIO
 from chargegrid.operators import network
-from chargegrid.operators.territory import filter_districts, rank_by_population
+from chargegrid.operators.territory import Districts, filter_districts, rank_by_population
 from chargegrid.plans.tables import Tables
 
-Districts = Collection[int] | None
-
 OPERATOR_FOOTPRINT = """
 WITH footprint AS (
     SELECT district, operator, count(*) AS points, count(DISTINCT station_id) AS stations
@@ -71,9 +69,16 @@ def network_kpis(spark: SparkSession, data_dir: str, districts: Districts = None
     return network.network_kpis(filter_districts(Tables(spark, data_dir).points(), districts))
 
 
-def availability_by_district(spark: SparkSession, data_dir: str, districts: Districts = None) -> DataFrame:
-    """The share of each district's working points that are free."""
-    return network.availability_by_district(filter_districts(Tables(spark, data_dir).points(), districts))
+def availability_by_district(
+    spark: SparkSession,
+    data_dir: str,
+    districts: Districts = None,
+    statuses: Collection[str] | None = None,
+    power_kw: tuple[float, float] | None = ANY_POWER_KW,
+) -> DataFrame:
+    """The share of each district's working points that are free, among those that the map's filters pass."""
+    shown = network.filter_points(Tables(spark, data_dir).points(), districts, statuses, power_kw)
+    return network.count_availability(shown).withColumnRenamed("points", "total")
 
 
 def population_ranking(spark: SparkSession, data_dir: str, districts: Districts = None) -> DataFrame:

@@ -1,7 +1,15 @@
 """DuckDB SQL for the tables that the streaming jobs hold once they have caught up."""
 
-from chargegrid.plans.ingest_sql import REFRESHED_STATUSES
-from chargegrid.plans.tables_sql import AVAILABILITY_PCT, NEWEST_FIRST, POOLED_REPORTS, REPORTS, counted, recoded
+from chargegrid.plans.ingest_sql import NATIONAL_POINTS, REFRESHED_STATUSES
+from chargegrid.plans.tables_sql import (
+    AVAILABILITY_PCT,
+    NEWEST_FIRST,
+    POOLED_REPORTS,
+    REPORTS,
+    RUN_AT,
+    counted,
+    recoded,
+)
 
 CURRENT_STATUSES = f"SELECT point_id, status, reported_at FROM ({REFRESHED_STATUSES})"
 
@@ -24,3 +32,14 @@ SELECT to_timestamp(floor(epoch(horodatage) / 3600) * 3600) AS hour_start, distr
        {counted("occupation_pdc = 'libre'")} AS available, {counted("occupation_pdc = 'occupe'")} AS occupied
 FROM (SELECT DISTINCT id_pdc_itinerance AS point_id, horodatage, occupation_pdc FROM national_status)
 JOIN stored_points USING (point_id) WHERE horodatage IS NOT NULL AND district IS NOT NULL GROUP BY ALL"""
+
+# Every row that the streamed merge may hold: a new point takes its values from any one of its registry rows.
+POSSIBLE_MERGED_POINTS = f"""
+WITH incoming AS (
+    SELECT * REPLACE ({recoded("status")} AS status) FROM ({NATIONAL_POINTS}) WHERE point_id IS NOT NULL)
+SELECT point_id, true AS inserted, source, status, {RUN_AT} AS updated_at, station_id, power_kw, district
+FROM incoming ANTI JOIN stored_points USING (point_id)
+UNION
+SELECT point_id, false, known.source, coalesce(incoming.status, known.status),
+       IF(incoming.status IS NULL, updated_at, {RUN_AT}), known.station_id, known.power_kw, known.district
+FROM stored_points AS known LEFT JOIN incoming USING (point_id)"""

@@ -8,13 +8,13 @@ from pyspark.errors import StreamingQueryException
 
 from chargegrid.config import MUNICIPAL
 from chargegrid.operators.status import as_reports
-from chargegrid.plans import streams
+from chargegrid.plans import streams, streams_sql
 from chargegrid.schemas import ARCHIVED_REPORT, STORED_POINT
 from chargegrid.sources.files import Folder
 from chargegrid.streaming.archive import ReportArchive
 from chargegrid.streaming.batches import watch_folder
 from chargegrid.streaming.status import track_statuses
-from tests.helpers import assert_matches_sql, at, frame, stop_at_call, tuples, write_feed, write_feeds
+from tests.helpers import assert_matches_sql, at, frame, run_sql, stop_at_call, tuples, write_feed, write_feeds
 from tests.statements import STATEMENTS
 
 
@@ -22,12 +22,13 @@ def report(key, status, time):
     return {"id_pdc": key, "statut_pdc": status, "last_updated": time}
 
 
-def assert_resumes(spark, query, data, store):
-    """The query stops once, and then completes its result in several batches."""
+def resumed(spark, query, data, store):
+    """The result of a query that stops once, and then completes in several batches."""
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         query(spark, data, store.folder.root)
-    assert_matches_sql(query(spark, data, store.folder.root), STATEMENTS[query], data)
+    result = query(spark, data, store.folder.root)
     assert len(list(Path(store.folder.root).glob("streams/*/commits/[0-9]*"))) == 3
+    return result
 
 
 @pytest.mark.parametrize(
@@ -36,12 +37,11 @@ def assert_resumes(spark, query, data, store):
         (streams.stream_current_status, "current_status"),
         (streams.stream_district_availability, "district_availability"),
         (streams.stream_hourly_availability, "hourly_availability"),
-        (streams.stream_upsert_points, "points"),
     ],
 )
 def test_a_stop_before_a_table_is_committed_loses_nothing(spark, small_data, store, monkeypatch, query, table):
     stop_at_call(monkeypatch, Folder, "touch", 2, lambda _, child: child.startswith(f"tables/{table}/"))
-    assert_resumes(spark, query, small_data, store)
+    assert_matches_sql(resumed(spark, query, small_data, store), STATEMENTS[query], small_data)
 
 
 @pytest.mark.parametrize("query", [streams.stream_status_archive, streams.stream_hourly_availability])
@@ -56,7 +56,17 @@ def test_a_stop_halfway_through_archiving_doubles_nothing(spark, small_data, sto
     monkeypatch.setattr(ReportArchive, "add_half", add, raising=False)
     monkeypatch.setattr(ReportArchive, "add", add_in_halves)
     stop_at_call(monkeypatch, ReportArchive, "add_half", 4)
-    assert_resumes(spark, query, small_data, store)
+    assert_matches_sql(resumed(spark, query, small_data, store), STATEMENTS[query], small_data)
+
+
+@pytest.mark.parametrize("folder", ["medium_data", "odd_data"])
+def test_a_stopped_merge_ends_with_one_possible_row_per_point(spark, request, store, monkeypatch, folder):
+    data = request.getfixturevalue(folder)
+    stop_at_call(monkeypatch, Folder, "touch", 3, lambda _, child: child.startswith("tables/points/"))
+    merged = tuples(resumed(spark, streams.stream_upsert_points, data, store))
+    possible = {tuple(row.values()) for row in run_sql(streams_sql.POSSIBLE_MERGED_POINTS, data).to_pylist()}
+    assert set(merged) <= possible
+    assert [row[0] for row in merged] == sorted({row[0] for row in possible})
 
 
 def test_a_new_download_and_a_new_point_are_picked_up(spark, tmp_path, store):
