@@ -14,10 +14,12 @@ from chargegrid.functions.clock import instant
 from chargegrid.functions.numeric import total
 from chargegrid.operators import demand
 from chargegrid.operators.inventory import harmonise, merge_with_national, registry_points
+from chargegrid.operators.scaling import widen
 from chargegrid.operators.status import as_reports, newest_reports
 from chargegrid.operators.territory import clean_fleet, clean_population, energy_records
 from chargegrid.schemas import TABLES
 from chargegrid.session import run_together
+from chargegrid.sources.boundaries import parse_outlines
 from chargegrid.sources.coercion import empty_table
 from chargegrid.sources.feeds import Feeds
 from chargegrid.sources.store import Store
@@ -49,6 +51,11 @@ def fresh_inventory(feeds: Feeds, territory: Territory = Territory()) -> DataFra
     return merge_with_national(national, newest, provider_points(feeds, MUNICIPAL, territory))
 
 
+def fresh_outlines(feeds: Feeds) -> DataFrame:
+    """The usable district outlines as typed geometry."""
+    return parse_outlines(widen(feeds.read("district_boundaries"), "feature_no"))
+
+
 def publish(store: Store, name: str, rows: DataFrame, export: bool = True, allow_empty: bool = False) -> DataFrame:
     """Replace a table and its CSV export, and return the new rows as stored. No rows leave both as they were."""
     count = store.replace(name, rows, allow_empty=allow_empty)
@@ -91,6 +98,11 @@ def load_energy(feeds: Feeds, store: Store, territory: Territory = Territory(),
     return publish(store, "energy", energy_records(feeds.read("energy_pages"), year, territory))
 
 
+def load_outlines(feeds: Feeds, store: Store) -> DataFrame:
+    """Store the parsed outlines. They seldom change, so the full refresh leaves them alone."""
+    return publish(store, "outlines", fresh_outlines(feeds), export=False)
+
+
 def load_pressure(points: DataFrame, fleet: DataFrame, store: Store, export: bool = True) -> DataFrame:
     """Publish the pressure table."""
     return publish(store, "pressure", demand.district_pressure(points, fleet), export)

@@ -33,6 +33,7 @@ def train(
     run_at: datetime,
     models: Sequence[ClusterModel] = PRESET_MODELS,
     must_score: Collection[str] = (),
+    exact: bool = True,
 ) -> DataFrame:
     """Fit and score the models, add the runs to the register and update each model's stages.
 
@@ -44,7 +45,7 @@ def train(
     tag = _run_tag(run_at)
     if not store.holds("model_runs", tag):
         evaluations = settle(
-            evaluate_models(fit_clusters(points, models)).withColumn("model", F.col("name")),
+            evaluate_models(fit_clusters(points, models), exact).withColumn("model", F.col("name")),
             unscored=F.expr("collect_list(IF(silhouette IS NULL, name, NULL))"),
         )
         if failed := sorted(set(evaluations.facts["unscored"]) & set(must_score)):
@@ -69,10 +70,12 @@ def train(
     )
 
 
-def collect_and_train(feeds: Feeds, store: Store, run_at: datetime, must_score: Collection[str] = ()) -> DataFrame:
+def collect_and_train(
+    feeds: Feeds, store: Store, run_at: datetime, must_score: Collection[str] = (), exact: bool = True
+) -> DataFrame:
     """The scheduled job: refresh the store, then train on its points. A restart skips a refresh that had finished."""
     step = f"refresh-{_run_tag(run_at)}"
     if not store.marked(step):
         refresh_all(feeds, store, run_at=run_at)
         store.mark(step)
-    return train(store.load("points", optional=True), store, run_at, must_score=must_score)
+    return train(store.load("points", optional=True), store, run_at, must_score=must_score, exact=exact)

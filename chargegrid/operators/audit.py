@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargegrid.config import UNKNOWN, Provider, Territory
-from chargegrid.functions.clock import HOUR
+from chargegrid.functions.clock import DAY, HOUR, MINUTE, SECOND, utc_date
 from chargegrid.functions.districts import district_from_address, district_from_loose_code
 from chargegrid.functions.numeric import ratio, total
 from chargegrid.functions.sphere import is_located, metres_of, squared_chord_between
@@ -154,3 +154,43 @@ def feed_coverage(registry: DataFrame, status_feed: DataFrame, provider: Provide
         .otherwise("stale")
     )
     return seen.select(F.lit(provider.feed).alias("feed"), *seen.columns, verdict.alias("verdict"))
+
+
+def feed_latency(reports: DataFrame, prompt_minutes: int = 15) -> DataFrame:
+    """Per feed and UTC day of polling, its reports by how long after their own time they were fetched.
+
+    A report is ``untimed``, ``ahead`` of the poll's clock, ``prompt`` or ``late``; ``over_a_day`` counts the latest.
+    """
+    delay, prompt = F.unix_micros("polled_at") - F.unix_micros("snapshot_at"), prompt_minutes * MINUTE
+    return reports.groupBy("feed", utc_date("polled_at").alias("poll_date")).agg(
+        F.count("*").alias("reports"),
+        F.count_if(delay.isNull()).alias("untimed"),
+        F.count_if(delay < 0).alias("ahead"),
+        F.count_if(delay.between(0, prompt)).alias("prompt"),
+        F.count_if(delay > prompt).alias("late"),
+        F.count_if(delay > DAY).alias("over_a_day"),
+        (F.max(delay) / SECOND).alias("max_delay_s"),
+    )
+
+
+def page_completeness(pages: DataFrame) -> DataFrame:
+    """Per department and year, whether the fetched pages hold as many records as their requests announced.
+
+    A request announces its size on its first page. Further copies of a page are counted apart, as they would be summed
+    twice in the energy table.
+    """
+    content = F.sha2(F.to_json("results"), 256)
+    distinct = pages.groupBy("code_departement", "annee", "page_no", "total", content).agg(
+        F.count("*").alias("copies"), F.zeroifnull(F.max(F.array_size("results"))).alias("held")
+    )
+    verdict = "CASE WHEN records < announced THEN 'short' WHEN records > announced THEN 'surplus' ELSE 'complete' END"
+    return (
+        distinct.groupBy(F.col("code_departement").alias("department"), F.col("annee").alias("year"))
+        .agg(
+            F.count("*").alias("pages"),
+            total(F.expr("IF(page_no = 1, total, 0)")).alias("announced"),
+            total("held").alias("records"),
+            total(F.expr("(copies - 1) * held")).alias("repeated_records"),
+        )
+        .withColumn("verdict", F.expr(verdict))
+    )

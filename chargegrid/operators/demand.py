@@ -7,6 +7,7 @@ The large inputs are reduced to one row per district first. Everything after tha
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -142,6 +143,13 @@ def slice_projection(
     return projections.where((F.col("scenario") == scenario) & (F.col("horizon") == horizon))
 
 
+def project_scenario(pressure: DataFrame, scenario: str, horizon: int, outlook: Outlook = Outlook()) -> DataFrame:
+    """The projection of one scenario at any horizon."""
+    if scenario not in outlook.scenarios:
+        raise ValueError(f"unknown scenario {scenario!r}; choose from {', '.join(outlook.scenarios)}")
+    return slice_projection(project_deficit(pressure, replace(outlook, horizons=(horizon,))), scenario, horizon)
+
+
 def stress_level(thresholds: tuple[float, float] = STRESS_THRESHOLDS) -> Column:
     """The stress level of ``projected_pressure``. An unknown pressure is treated as critical."""
     watched, critical = thresholds

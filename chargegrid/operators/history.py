@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chargegrid.config import AVAILABLE, COLLECTION_HOURS, OCCUPIED, PROVIDERS
 from chargegrid.functions.clock import DAY, HOUR, MINUTE, SECOND, as_utc, instant, period_no, period_start, utc_date
-from chargegrid.functions.numeric import total
+from chargegrid.functions.numeric import percent, total
 from chargegrid.functions.status import availability_pct
 from chargegrid.operators.scaling import hot_keys
 from chargegrid.operators.status import newest_reports
@@ -157,6 +157,22 @@ def _step_measures() -> dict[str, Column]:
     }
 
 
+def district_utilisation(points: DataFrame, durations: DataFrame, pressure: DataFrame) -> DataFrame:
+    """The share of their working time that each district's reporting points were occupied, beside its pressure.
+
+    Time rather than reports is counted, so a talkative point weighs no more than any other.
+    """
+    placed = points.where(F.col("district").isNotNull()).selectExpr("point_id AS point_key", "district")
+    hours = [(F.sum(f"{name}_s") / (HOUR // SECOND)).alias(f"{name}_hours") for name in ("available", "occupied")]
+    return (
+        durations.join(placed, "point_key")
+        .groupBy("district")
+        .agg(F.count("*").alias("reporting_points"), *hours)
+        .withColumn("utilisation_pct", percent("occupied_hours", F.expr("available_hours + occupied_hours"), 1))
+        .join(F.broadcast(pressure.select("district", "pressure")), "district", "left")
+    )
+
+
 def reporting_points(reports: DataFrame, precision: int = 14) -> DataFrame:
     """Per feed and UTC day, the reports and estimates of the distinct points seen that day and so far.
 

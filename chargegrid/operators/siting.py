@@ -175,3 +175,13 @@ def _still_open(conflicts: DataFrame, decided: DataFrame, size: int) -> DataFram
     unknown = waiting.join(sized(rivals, size), "rival", "left_anti")
     chosen = waiting.join(sized(rivals.where("rival = covered_by"), size), "rival", "left_semi")
     return unknown.unionByName(chosen.withColumn("is_chosen", F.lit(True)))
+
+
+def plan_by_district(plan: DataFrame, projection: DataFrame) -> DataFrame:
+    """Each projected district's planned sites, and the points each would need for them to close its deficit.
+
+    That figure is null where there is no site, so that the deficit can only be met at existing stations.
+    """
+    sites = plan.groupBy("district").agg(F.count("*").alias("sites"), F.sum("gaps_covered").alias("gaps_covered"))
+    needs = projection.select("district", "deficit").join(sites, "district", "left").fillna(0)
+    return needs.withColumn("points_per_site", F.ceil(F.try_divide("deficit", "sites")))

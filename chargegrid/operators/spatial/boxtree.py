@@ -30,11 +30,11 @@ _ENTRY = ("child", "target_weight", *_SAMPLE, *_BOX)
 
 def _squared(length: str) -> str:
     """SQL for the squared length of a vector, given SQL for its component along the axis ``{a}``."""
-    return " + ".join(f"pow({length.format(a=axis)}, 2)" for axis in AXES)
+    return " + ".join(f"({length}) * ({length})".format(a=axis) for axis in AXES)
 
 
 # Squared chords from a probe to the nearest and the farthest spot of an entry's box, and to its sample.
-_NEAR = _squared("greatest(min_{a} - {a}, {a} - max_{a}, 0D)")
+_NEAR = _squared("IF({a} < min_{a}, min_{a} - {a}, IF({a} > max_{a}, {a} - max_{a}, 0D))")
 _FAR = _squared("greatest({a} - min_{a}, max_{a} - {a})")
 _TO_SAMPLE = _squared("{a} - sample_{a}")
 

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargegrid.config import Lattice
+from chargegrid.functions.columns import computed_once
 from chargegrid.functions.sphere import is_located
-from chargegrid.operators.scaling import lookup, settle
+from chargegrid.operators.scaling import lookup, settle, spread
 from chargegrid.operators.spatial.lattice import columns_over, node_coordinates, rows_over
 
 _POLYGON = ("feature_no", "district", "polygon_no")
@@ -61,21 +62,30 @@ def _first_outline(hits: DataFrame, *place: str) -> DataFrame:
 def lattice_nodes(outlines: DataFrame, lattice: Lattice = Lattice()) -> DataFrame:
     """The nodes strictly inside an outline: ``row_no, col_no, latitude, longitude, district, feature_no``.
 
-    Each polygon generates its own nodes row by row, so nothing is joined and no empty land is visited.
+    Each polygon generates its own nodes row by row, so nothing is joined, no empty land is visited, and the rows of
+    one huge polygon go to many tasks.
     """
     coordinates = node_coordinates(lattice)
-    lines = (
+    cuts = (
         _edges(_polygons(outlines))
         .withColumn("row_no", rows_over(lattice, "least(edge.y1, edge.y2)", "greatest(edge.y1, edge.y2)"))
         .withColumn("latitude", coordinates["latitude"])
         .where(_MEETS_PARALLEL)
-        .groupBy(*_POLYGON, "row_no")
-        .agg(F.expr(f"collect_list({_CUT}) AS cuts"))
+        .selectExpr(*_POLYGON, "row_no", f"{_CUT} AS cut")
+    )
+    lines = spread(cuts, "feature_no", "row_no").groupBy(*_POLYGON, "row_no").agg(F.collect_list("cut").alias("cuts"))
+    # Between two neighbouring ends of cuts a row is wholly inside or outside, so its middle decides for all its nodes.
+    spans = (
+        lines.withColumn("ends", F.expr("sort_array(array_union(cuts.west, cuts.east))"))
+        .selectExpr("*", "posexplode_outer(ends) AS (position, west)")
+        .withColumn("east", F.expr("get(ends, position + 1)"))
+        .withColumn("longitude", F.expr("west / 2 + east / 2"))
+        .where(f"east IS NOT NULL AND {_IS_INSIDE}")
     )
     inside = (
-        lines.withColumn("col_no", columns_over(lattice, "array_min(cuts.west)", "array_max(cuts.east)"))
+        spans.withColumn("col_no", columns_over(lattice, "west", "east"))
         .withColumns(coordinates)
-        .where(is_located() & F.expr(_IS_INSIDE))
+        .where(is_located() & F.expr("longitude > west AND longitude < east"))
     )
     nodes = _first_outline(inside, "row_no", "col_no").withColumns(coordinates)
     return nodes.select("row_no", "col_no", "latitude", "longitude", "district", "feature_no")
@@ -87,24 +97,9 @@ def locate_places(places: DataFrame, outlines: DataFrame) -> DataFrame:
     Each polygon is indexed on a grid that suits its own size and detail, and a cell holds only the edges of its band
     of latitude. Places look themselves up once in every grid that is in use.
     """
-
-    def extent(axis: int) -> str:
-        values = f"transform(flatten(rings), position -> position[{axis}])"
-        return f"array_max({values}) - array_min({values})"
-
-    ideal_side = f"greatest({extent(0)}, {extent(1)}, 1e-6) / sqrt(size(flatten(rings)) / 8)"
-    bands = (
-        _edges(_polygons(outlines).withColumn("side", F.expr(f"pow(4, rint(log(4, least({ideal_side}, 64))))")))
-        .withColumn("band", _cells_over("least(edge.y1, edge.y2)", "greatest(edge.y1, edge.y2)"))
-        .groupBy(*_POLYGON, "side", "band")
-        .agg(
-            F.collect_list("edge").alias("edges"),
-            F.expr("min(least(edge.x1, edge.x2)) AS west"),
-            F.expr("max(greatest(edge.x1, edge.x2)) AS east"),
-        )
-    )
+    strip = _cells_over("west", "east").alias("strip")
     index = settle(
-        bands.select("feature_no", "district", "edges", "side", "band", _cells_over("west", "east").alias("strip")),
+        _bands(outlines).select("feature_no", "district", "edges", "west", "east", "side", "band", strip),
         sides=F.collect_set("side"),
         edges=F.expr("coalesce(sum(size(edges)), 0)"),
     )
@@ -115,15 +110,39 @@ def locate_places(places: DataFrame, outlines: DataFrame) -> DataFrame:
         .withColumn("side", F.explode(F.lit(sorted(index.facts["sides"])).cast("array<double>")))
         .selectExpr("*", "floor(latitude / side) AS band", "floor(longitude / side) AS strip")
     )
-    cuts = f"transform(filter(edges, edge -> {_MEETS_PARALLEL}), edge -> {_CUT})"
+    cuts = F.expr(f"transform(filter(edges, edge -> {_MEETS_PARALLEL}), edge -> {_CUT})")
     inside = (
         lookup(probes, index.rows, ["side", "band", "strip"], "inner", index.facts["edges"])
-        .withColumn("cuts", F.expr(f"explode(array({cuts}))"))
+        .where("longitude > west AND longitude < east")
+        .withColumn("cuts", computed_once(cuts))
         .where(_IS_INSIDE)
     )
     return _first_outline(inside, "latitude", "longitude")
 
 
+def _bands(outlines: DataFrame) -> DataFrame:
+    """Each polygon's ``edges`` by ``band`` of its grid, whose ``side`` in degrees is one of a dozen powers of 4."""
+    # Of the copies of a polygon only the first can win, so a place never has to meet the others.
+    distinct = _polygons(outlines).groupBy("rings").agg(F.min(F.struct(*_POLYGON)).alias("first"))
+
+    def extent(axis: int) -> str:
+        values = f"transform(flatten(rings), position -> position[{axis}])"
+        return f"array_max({values}) - array_min({values})"
+
+    ideal_side = f"greatest({extent(0)}, {extent(1)}, 1e-6) / sqrt(size(flatten(rings)) / 8)"
+    gridded = distinct.selectExpr("first.*", "rings", f"pow(4, rint(log(4, least({ideal_side}, 64)))) AS side")
+    return (
+        _edges(gridded)
+        .withColumn("band", _cells_over("least(edge.y1, edge.y2)", "greatest(edge.y1, edge.y2)"))
+        .groupBy(*_POLYGON, "side", "band")
+        .agg(
+            F.collect_list("edge").alias("edges"),
+            F.expr("min(least(edge.x1, edge.x2)) AS west"),
+            F.expr("max(greatest(edge.x1, edge.x2)) AS east"),
+        )
+    )
+
+
 def _cells_over(low: str, high: str) -> Column:
     """A generator of the grid cells of size ``side`` that a range of degrees touches on the globe."""
     first, last = (f"floor(greatest(-181D, least(181D, {bound})) / side)" for bound in (low, high))

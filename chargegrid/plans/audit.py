@@ -55,3 +55,13 @@ def status_feed_coverage(spark: SparkSession, data_dir: str, stale_hours: int =
         for one in PROVIDERS
     )
     return municipal.unionByName(national)
+
+
+def status_feed_latency(spark: SparkSession, data_dir: str, prompt_minutes: int = 15) -> DataFrame:
+    """How late each feed's reports arrive, day by day, and so how current a "current" status is."""
+    return audit.feed_latency(Tables(spark, data_dir).reports(), prompt_minutes)
+
+
+def energy_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether paging through the electricity service fetched every announced record, and which came twice."""
+    return audit.page_completeness(Feeds(spark, data_dir).read("energy_pages"))

@@ -88,3 +88,21 @@ SELECT feed, point_key, coalesce(registry_rows, 0) AS registry_rows, coalesce(re
             WHEN last_report_at IS NULL OR last_report_at < last_poll - INTERVAL 24 HOURS THEN 'stale'
             ELSE 'live' END AS verdict
 FROM listed FULL JOIN heard USING (feed, point_key) WHERE point_key IS NOT NULL"""
+
+FEED_LATENCY = f"""
+SELECT feed, timezone('UTC', polled_at)::DATE AS poll_date, count(*) AS reports, {counted("delay IS NULL")} AS untimed,
+       {counted("delay < 0")} AS ahead, {counted("delay BETWEEN 0 AND 900")} AS prompt,
+       {counted("delay > 900")} AS late, {counted("delay > 86400")} AS over_a_day, max(delay) AS max_delay_s
+FROM (SELECT *, (epoch_us(polled_at) - epoch_us(snapshot_at)) / 1e6 AS delay FROM ({REPORTS}))
+GROUP BY feed, poll_date"""
+
+PAGE_COMPLETENESS = """
+SELECT code_departement AS department, annee AS year, count(*) FILTER (copy_no = 1) AS pages,
+       coalesce(sum(total) FILTER (copy_no = 1 AND page_no = 1), 0)::BIGINT AS announced,
+       coalesce(sum(len(results)) FILTER (copy_no = 1), 0)::BIGINT AS records,
+       coalesce(sum(len(results)) FILTER (copy_no > 1), 0)::BIGINT AS repeated_records,
+       CASE sign(records - announced) WHEN -1 THEN 'short' WHEN 0 THEN 'complete' ELSE 'surplus' END AS verdict
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY code_departement, annee, page_no, total, results) AS copy_no
+    FROM energy_pages)
+GROUP BY code_departement, annee"""

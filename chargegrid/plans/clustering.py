@@ -69,10 +69,12 @@ def tune_clustering(
     data_dir: str,
     radii_m: Sequence[float] = (MAIN_MODEL.eps_m, COARSE_MODEL.eps_m),
     sizes: Sequence[int] = MIN_SAMPLES_CHOICES,
+    exact: bool = True,
 ) -> DataFrame:
     """Every combination of radius and minimum size fitted and scored, with the best one flagged."""
     grid = [ClusterModel("trial", eps_m, size) for eps_m in radii_m for size in sizes]
-    scored = silhouette.mark_best(silhouette.evaluate_models(fit_clusters(Tables(spark, data_dir).points(), grid)))
+    fitted = fit_clusters(Tables(spark, data_dir).points(), grid)
+    scored = silhouette.mark_best(silhouette.evaluate_models(fitted, exact))
     return scored.select("eps_m", "min_samples", "clusters", "noise_points", "silhouette", "best")
 
 
@@ -87,15 +89,17 @@ def evaluate_clustering(
     store_dir: str | None = None,
     run_at: datetime | None = None,
     require_score: bool = False,
+    exact: bool = True,
 ) -> DataFrame:
     """Cluster the stored points with both presets, score them, record the runs and promote better models.
 
     A retry must pass the same ``run_at``. With ``require_score`` the job fails if the coarse model has no score.
+    Unless ``exact``, giant clusters are scored as in :func:`silhouette_estimate`.
     """
-    tables = Tables(spark, data_dir)
-    store = tables.open_store(store_dir, "model_runs")
+    tables = Tables(spark, data_dir, store_dir)
+    store = tables.open_store("model_runs")
     must_score = [COARSE_MODEL.name] if require_score else []
-    return training.train(tables.points(), store, run_at or datetime.now(UTC), must_score=must_score)
+    return training.train(tables.points(), store, run_at or datetime.now(UTC), must_score=must_score, exact=exact)
 
 
 def collect_and_train(
@@ -104,9 +108,10 @@ def collect_and_train(
     store_dir: str | None = None,
     run_at: datetime | None = None,
     require_score: bool = False,
+    exact: bool = True,
 ) -> DataFrame:
     """The scheduled job: refresh every table, then train on the fresh inventory as :func:`evaluate_clustering` does."""
-    tables = Tables(spark, data_dir)
-    store = tables.open_store(store_dir, "model_runs")
+    tables = Tables(spark, data_dir, store_dir)
+    store = tables.open_store("model_runs")
     must_score = [COARSE_MODEL.name] if require_score else []
-    return training.collect_and_train(tables.feeds, store, run_at or datetime.now(UTC), must_score)
+    return training.collect_and_train(tables.feeds, store, run_at or datetime.now(UTC), must_score, exact)

@@ -10,13 +10,12 @@ from chargegrid.operators import demand, energy
 from chargegrid.operators.forecast import fit_fleet_growth
 from chargegrid.operators.territory import Districts, filter_districts
 from chargegrid.plans.tables import Tables
-from chargegrid.sources.store import Store
 
 
 def district_pressure(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """EVs per charge point in each district for the latest quarter, stored as the pressure table."""
-    tables = Tables(spark, data_dir)
-    return refresh.load_pressure(tables.points(), tables.fleet(), Store(spark, store_dir), export=False)
+    tables = Tables(spark, data_dir, store_dir)
+    return refresh.load_pressure(tables.points(), tables.fleet(), tables.open_store(), export=False)
 
 
 def pressure_ranking(spark: SparkSession, data_dir: str, districts: Districts = None) -> DataFrame:
@@ -44,7 +43,8 @@ def project_deficit(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, outlook: Outlook = Outlook()
 ) -> DataFrame:
     """Each district's missing points and added energy per scenario and horizon, stored and exported with totals."""
-    return refresh.load_projections(Tables(spark, data_dir).pressure(), Store(spark, store_dir), outlook)
+    tables = Tables(spark, data_dir, store_dir)
+    return refresh.load_projections(tables.pressure(), tables.open_store(), outlook)
 
 
 def scenario_totals(spark: SparkSession, data_dir: str, districts: Districts = None) -> DataFrame:

@@ -33,6 +33,12 @@ def status_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.status_durations(pooled(Tables(spark, data_dir).reports()))
 
 
+def district_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How busy each district's points really were, beside the pressure that its vehicle registrations suggest."""
+    tables = Tables(spark, data_dir)
+    return history.district_utilisation(tables.points(), status_durations(spark, data_dir), tables.pressure())
+
+
 def reporting_points_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct points report each day and have reported so far, to watch the feeds' reach."""
     return history.reporting_points(Tables(spark, data_dir).reports())

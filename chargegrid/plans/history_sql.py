@@ -1,6 +1,15 @@
 """DuckDB SQL for the queries on the history of status reports."""
 
-from chargegrid.plans.tables_sql import AVAILABILITY_PCT, NEWEST_FIRST, POOLED_REPORTS, REPORTS, counted
+from chargegrid.plans.demand_sql import DISTRICT_PRESSURE
+from chargegrid.plans.tables_sql import (
+    AVAILABILITY_PCT,
+    NEWEST_FIRST,
+    POOLED_REPORTS,
+    REPORTS,
+    counted,
+    divided,
+    rounded,
+)
 
 LATEST_STATUS = f"""
 SELECT feed, point_key, status, snapshot_at FROM ({REPORTS}) WHERE point_key IS NOT NULL
@@ -46,6 +55,14 @@ SELECT point_key, count(*) AS reports, {counted("changed")} AS changes,
        coalesce(sum(lasted) FILTER (status NOT IN ('Disponible', 'Occupé (en charge)')), 0) / 1e6 AS other_s
 FROM spells GROUP BY point_key"""
 
+DISTRICT_UTILISATION = f"""
+SELECT district, count(*) AS reporting_points, sum(available_s) / 3600 AS available_hours,
+       sum(occupied_s) / 3600 AS occupied_hours,
+       {rounded(divided("occupied_hours", "available_hours + occupied_hours") + " * 100", 1)} AS utilisation_pct,
+       pressure
+FROM ({STATUS_DURATIONS}) JOIN stored_points ON point_key = point_id LEFT JOIN ({DISTRICT_PRESSURE}) USING (district)
+WHERE district IS NOT NULL GROUP BY district, pressure"""
+
 # What the sketches estimate.
 EXACT_REPORTING_POINTS = f"""
 WITH dated AS (

@@ -7,13 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargegrid.config import ENERGY_YEAR, MUNICIPAL, NATIONAL
+from chargegrid.config import ENERGY_YEAR, MUNICIPAL, NATIONAL, Outlook, Territory
 from chargegrid.jobs import refresh, updates
 from chargegrid.operators.inventory import normalize_status
 from chargegrid.operators.status import as_reports
 from chargegrid.operators.territory import filter_districts
 from chargegrid.plans.tables import DEFAULT_RUN_AT, Tables
 from chargegrid.session import run_together
+from chargegrid.sources.boundaries import district_extents
 from chargegrid.sources.feeds import Feeds
 from chargegrid.sources.store import Store
 
@@ -50,15 +51,27 @@ def ingest_energy(
     return refresh.load_energy(Feeds(spark, data_dir), Store(spark, store_dir), year=year)
 
 
+def ingest_boundaries(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store the parsed district outlines, so that siting can run on the store, and return each district's extent."""
+    return district_extents(refresh.load_outlines(Feeds(spark, data_dir), Store(spark, store_dir)))
+
+
 def refresh_all(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, cache_dir: str | None = None, force: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    cache_dir: str | None = None,
+    force: bool = False,
+    territory: Territory = Territory(),
+    outlook: Outlook = Outlook(),
+    year: int = ENERGY_YEAR,
 ) -> DataFrame:
     """Rebuild and export all stored tables from the feeds, and return control totals read back from the store.
 
     Feeds found in ``cache_dir`` are used in place of the data folder's, unless ``force`` is set.
     """
     store = Store(spark, store_dir)
-    refresh.refresh_all(Feeds(spark, data_dir, cache_dir, force), store)
+    refresh.refresh_all(Feeds(spark, data_dir, cache_dir, force), store, territory, outlook, year)
     return refresh.summarise_store(store)
 
 
@@ -72,7 +85,7 @@ def bootstrap_store(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
 
     def rehearse(start_state: str, *seeded: str) -> DataFrame:
-        store = tables.open_store(None, *seeded)
+        store = tables.open_store(*seeded)
         first, second = (_check_store(tables.feeds, store).selectExpr(f"{turn} AS attempt", "*") for turn in (1, 2))
         return first.union(second).select(F.lit(start_state).alias("start_state"), "*")
 
@@ -93,7 +106,7 @@ def _check_store(feeds: Feeds, store: Store) -> DataFrame:
 def publish_inventory_csv(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Export the stored inventory as CSV that loses nothing, and return it as read back."""
     store = Store(spark, store_dir)
-    store.export("points", Tables(spark, data_dir).points())
+    store.export("points", Tables(spark, data_dir, store_dir).points())
     return store.load_export("points")
 
 
@@ -101,22 +114,21 @@ def upsert_points(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_at: datetime = DEFAULT_RUN_AT
 ) -> DataFrame:
     """Merge today's inventory into the stored one: insert new points and update only the status of known ones."""
-    tables = Tables(spark, data_dir)
-    store = tables.open_store(store_dir, "points")
-    return updates.merge_inventory(store, refresh.fresh_inventory(tables.feeds), run_at).rows
+    tables = Tables(spark, data_dir, store_dir)
+    return updates.merge_inventory(tables.open_store("points"), refresh.fresh_inventory(tables.feeds), run_at).rows
 
 
 def refresh_status(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Update the stored statuses from the municipal feed, without reloading the registries."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, store_dir)
     reports = as_reports(tables.feeds.read(MUNICIPAL.status_table, optional=True), MUNICIPAL)
-    refreshed = updates.update_statuses(tables.open_store(store_dir, "points"), reports)
+    refreshed = updates.update_statuses(tables.open_store("points"), reports)
     return refreshed.select("point_id", "previous_status", "status", "reported_at")
 
 
 def replace_stored_table(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rewrite the point table from itself as the dashboard sees it, then show that an empty load cannot erase it."""
-    store = Tables(spark, data_dir).open_store(store_dir, "points")
+    store = Tables(spark, data_dir, store_dir).open_store("points")
     for districts in (None, []):
         store.replace("points", normalize_status(filter_districts(store.load("points"), districts)))
     return store.load("points")

@@ -1,5 +1,6 @@
 """DuckDB SQL for the queries that load a store and keep its point table up to date."""
 
+from chargegrid.plans.deliveries_sql import OUTLINE_EXTENTS
 from chargegrid.plans.demand_sql import pressure_of, projections_of, totals_of
 from chargegrid.plans.history_sql import LATEST_STATUS
 from chargegrid.plans.tables_sql import (
@@ -47,6 +48,12 @@ QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY
     source, station_id, station_name, owner, operator, power_kw, latitude, longitude, commune_code, commissioned, status
 ) = 1"""
 
+DISTRICT_EXTENTS = f"""
+SELECT district, count(*) AS outlines, sum(vertices)::BIGINT AS vertices,
+       min(min_latitude) AS min_latitude, max(max_latitude) AS max_latitude,
+       min(min_longitude) AS min_longitude, max(max_longitude) AS max_longitude
+FROM ({OUTLINE_EXTENTS}) GROUP BY district"""
+
 REFRESH_TOTALS = f"""
 WITH inventory AS ({INVENTORY}),
 pressures AS ({pressure_of("inventory")}),

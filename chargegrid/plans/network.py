@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargegrid.config import ANY_POWER_KW, AVAILABLE, OCCUPIED, PLANNING_HORIZON, PLANNING_SCENARIO
 from chargegrid.operators import network
+from chargegrid.operators.demand import project_scenario
 from chargegrid.operators.territory import Districts, filter_districts, rank_by_population
 from chargegrid.plans.tables import Tables
 
@@ -98,10 +99,11 @@ def district_dashboard(
     Only the points are needed: a missing fleet, population or energy table leaves its columns null.
     """
     tables = Tables(spark, data_dir)
+    pressure = tables.pressure(optional=True)
     return network.district_dashboard(
         filter_districts(tables.points(), districts),
-        tables.pressure(optional=True),
-        tables.projection(scenario, horizon, optional=True),
+        pressure,
+        project_scenario(pressure, scenario, horizon),
         tables.population(optional=True),
         tables.energy(optional=True),
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargegrid.config import DEMAND_WEIGHT, MAIN_MODEL, Coverage, Lattice
+from chargegrid.config import DEMAND_WEIGHT, MAIN_MODEL, PLANNING_HORIZON, PLANNING_SCENARIO, Coverage, Lattice
 from chargegrid.jobs import siting as siting_job
 from chargegrid.operators import siting
 from chargegrid.operators.spatial import outlines
@@ -75,6 +75,14 @@ def spaced_site_plan(
     return siting.space_sites(score_sites(spark, data_dir, weight, coverage), coverage.radius_m)
 
 
+def site_plan_by_district(
+    spark: SparkSession, data_dir: str, scenario: str = PLANNING_SCENARIO, horizon: int = PLANNING_HORIZON
+) -> DataFrame:
+    """The building plan against each district's projected deficit: how large its new sites would have to be."""
+    projection = Tables(spark, data_dir).projection(scenario, horizon)
+    return siting.plan_by_district(spaced_site_plan(spark, data_dir), projection)
+
+
 def recommend_sites(
     spark: SparkSession, data_dir: str, weight: float = DEMAND_WEIGHT, coverage: Coverage = Coverage(), count: int = 100
 ) -> DataFrame:

@@ -37,7 +37,8 @@ def stream_current_status(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Every stored point's status, kept current as municipal reports arrive."""
-    tables, store = Tables(spark, data_dir), Store(spark, store_dir)
+    tables = Tables(spark, data_dir, store_dir)
+    store = tables.open_store()
     track_statuses(_reports(tables, store, every, MUNICIPAL), tables.points(), store, every).awaitTermination()
     return store.load("current_status").select("point_id", "status", "reported_at")
 
@@ -46,7 +47,8 @@ def stream_district_availability(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Each district's live availability, from both status feeds at once."""
-    tables, store = Tables(spark, data_dir), Store(spark, store_dir)
+    tables = Tables(spark, data_dir, store_dir)
+    store = tables.open_store()
     track_availability(_reports(tables, store, every, *PROVIDERS), tables.points(), store, every).awaitTermination()
     return store.load("district_availability")
 
@@ -55,7 +57,8 @@ def stream_status_archive(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """The polled snapshots as a lasting history, with each report stored once however often it is fetched."""
-    tables, store = Tables(spark, data_dir), Store(spark, store_dir)
+    tables = Tables(spark, data_dir, store_dir)
+    store = tables.open_store()
     archive_reports(_reports(tables, store, every, *PROVIDERS), store, every).awaitTermination()
     return ReportArchive(store).read()
 
@@ -64,7 +67,8 @@ def stream_hourly_availability(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Hourly counts of free and occupied reports for each district, kept current from the national feed."""
-    tables, store = Tables(spark, data_dir), Store(spark, store_dir)
+    tables = Tables(spark, data_dir, store_dir)
+    store = tables.open_store()
     count_hourly(_reports(tables, store, every, NATIONAL), tables.points(), store, every).awaitTermination()
     return store.load("hourly_availability")
 
@@ -78,13 +82,16 @@ def stream_upsert_points(
 ) -> DataFrame:
     """The stored inventory after national registry rows have been merged into it as they arrive.
 
-    Without a ``run_at``, rows are stamped with the time of their batch.
+    ``inserted`` marks the points added since the job was first started. Without a ``run_at``, rows are stamped with
+    the time of their batch.
     """
-    tables = Tables(spark, data_dir)
-    known = tables.points().selectExpr("point_id", "false AS inserted")
-    store = tables.open_store(store_dir, "points")
+    tables = Tables(spark, data_dir, store_dir)
+    store = tables.open_store("points")
+    if not store.has("initial_ids"):
+        store.replace("initial_ids", store.load("points"), allow_empty=True)
     registry = _stream(tables, store, every, NATIONAL.registry_table)
     status_feed = tables.feeds.read(NATIONAL.status_table, optional=True)
     merge_registry_rows(registry, status_feed, store, run_at, every=every).awaitTermination()
+    known = store.load("initial_ids").selectExpr("point_id", "false AS inserted")
     merged = store.load("points").join(known, "point_id", "left").fillna({"inserted": True})
     return merged.select("point_id", "inserted", "source", "status", "updated_at", "station_id", "power_kw", "district")

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from contextlib import suppress
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chargegrid.config import PLANNING_HORIZON, PLANNING_SCENARIO, Outlook
+from chargegrid.jobs.refresh import fresh_outlines
 from chargegrid.operators import demand
-from chargegrid.operators.scaling import widen
 from chargegrid.operators.status import both_feeds
 from chargegrid.operators.territory import clean_fleet, clean_population, energy_records
-from chargegrid.sources.boundaries import parse_outlines
-from chargegrid.sources.feeds import Feeds
+from chargegrid.sources.feeds import Feeds, MissingInput
 from chargegrid.sources.store import Store
 
 # The time that queries stamp on changed rows unless given another, fixed so that their results can be reproduced.
@@ -24,15 +24,20 @@ SQL_TABLES = ("points", "fleet", "population", "energy", "pressure", "projection
 
 
 class Tables:
-    """The clean tables of a data folder: as stored if the folder is a store, else derived from the feeds in it."""
+    """The clean tables that a query reads.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    Each is taken from the store in ``store_dir``, else from a store in ``data_dir``, else derived from the feeds there.
+    Pressure and projections are worked out afresh, so that they follow the latest points.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, store_dir: str | None = None):
         self.spark = spark
         self.feeds = Feeds(spark, data_dir)
-        self._store = Store(spark, data_dir)
+        self._store_dir = store_dir
+        self._stores = [Store(spark, root) for root in (store_dir, data_dir) if root]
 
-    def points(self) -> DataFrame:
-        return self._stored_or("points", lambda: self.feeds.read("stored_points"))
+    def points(self, optional: bool = False) -> DataFrame:
+        return self._stored_or("points", lambda: self.feeds.read("stored_points", optional))
 
     def fleet(self, optional: bool = False) -> DataFrame:
         return self._stored_or("fleet", lambda: clean_fleet(self.feeds.read("vehicle_fleet", optional)))
@@ -43,6 +48,9 @@ class Tables:
     def energy(self, optional: bool = False) -> DataFrame:
         return self._stored_or("energy", lambda: energy_records(self.feeds.read("energy_pages", optional)))
 
+    def outlines(self) -> DataFrame:
+        return self._stored_or("outlines", lambda: fresh_outlines(self.feeds))
+
     def model_runs(self) -> DataFrame:
         return self._stored_or("model_runs", lambda: self.feeds.read("model_runs", optional=True))
 
@@ -52,45 +60,43 @@ class Tables:
     def projections(self, outlook: Outlook = Outlook()) -> DataFrame:
         return demand.project_deficit(self.pressure(), outlook)
 
-    def projection(
-        self, scenario: str = PLANNING_SCENARIO, horizon: int = PLANNING_HORIZON, optional: bool = False
-    ) -> DataFrame:
-        """One scenario at any horizon."""
-        outlook = Outlook(horizons=(horizon,))
-        if scenario not in outlook.scenarios:
-            raise ValueError(f"unknown scenario {scenario!r}; choose from {', '.join(outlook.scenarios)}")
-        return demand.slice_projection(demand.project_deficit(self.pressure(optional), outlook), scenario, horizon)
+    def projection(self, scenario: str = PLANNING_SCENARIO, horizon: int = PLANNING_HORIZON) -> DataFrame:
+        return demand.project_scenario(self.pressure(), scenario, horizon)
 
     def scenario_totals(self, outlook: Outlook = Outlook()) -> DataFrame:
         return demand.scenario_totals(self.projections(outlook))
 
-    def outlines(self) -> DataFrame:
-        return parse_outlines(widen(self.feeds.read("district_boundaries"), "feature_no"))
-
     def reports(self) -> DataFrame:
         return both_feeds(self.feeds.read("municipal_status"), self.feeds.read("national_status"))
 
     def select(self, statement: str) -> DataFrame:
-        """Run a Spark SQL query over ``SQL_TABLES``.
+        """Run a Spark SQL query over ``SQL_TABLES``, each as stored if it is.
 
         The tables are bound as common table expressions around the statement, so the session's own views are left
         alone and anything but a query is a syntax error.
         """
-        words = set(re.findall(r"\w+", statement.lower()))
-        tables = {name: getattr(self, name)() for name in SQL_TABLES if name in words}
+        tables = {}
+        for name in sorted(set(SQL_TABLES) & set(re.findall(r"\w+", statement.lower()))):
+            # The word may only name a column. If it does name a missing table, Spark will say so.
+            with suppress(MissingInput):
+                tables[name] = self._stored_or(name, getattr(self, name))
         query = "(\n" + statement.strip().rstrip(";") + "\n)"
         if not tables:
             return self.spark.sql(query)
         bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
         return self.spark.sql(f"WITH {bindings} " + query.replace("{", "{{").replace("}", "}}"), **tables)
 
-    def open_store(self, store_dir: str | None, *seeded: str) -> Store:
-        """A store to write to, given a copy of each named table that it does not have yet."""
-        store = Store(self.spark, store_dir)
+    def open_store(self, *seeded: str) -> Store:
+        """The store to write to, given a copy of each named table that it does not have yet.
+
+        Without a ``store_dir``, every call makes a new store inside the session's shared folder.
+        """
+        store = Store(self.spark, self._store_dir)
         for name in seeded:
             if not store.has(name):
                 store.replace(name, getattr(self, name)(), allow_empty=True)
         return store
 
     def _stored_or(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
-        return self._store.load(name) if self._store.has(name) else derive()
+        holder = next((store for store in self._stores if store.has(name)), None)
+        return holder.load(name) if holder else derive()

@@ -53,6 +53,9 @@ ENERGY_RESULT = record(
     nb_sites=LONG,
 )
 
+# Rings of positions, each longitude and then latitude.
+POLYGON = T.ArrayType(T.ArrayType(T.ArrayType(DOUBLE)))
+
 MODEL_RUN = record(
     run_id=LONG,
     model=STRING,
@@ -66,7 +69,9 @@ MODEL_RUN = record(
     silhouette=DOUBLE,
 )
 
-TRACKED_STATUS = record(point_id=STRING, district=INT, status=STRING, reported_at=TIMESTAMP, reported_status=STRING)
+TRACKED_STATUS = record(
+    point_id=STRING, district=INT, status=STRING, stored_status=STRING, reported_status=STRING, reported_at=TIMESTAMP
+)
 
 ARCHIVED_REPORT = record(feed=STRING, point_key=STRING, status=STRING, snapshot_at=TIMESTAMP, report_date=DATE)
 
@@ -79,7 +84,9 @@ FEEDS = {
     ),
     "vehicle_fleet": record(codgeo=STRING, code_zone=STRING, date_arrete=DATE, nb_vp_rechargeables_el=LONG, nb_vp=LONG),
     "district_population": record(codgeo=STRING, pop_total=LONG, pop_majeurs_18plus=LONG, pop_mineurs_0_17=LONG),
-    "energy_pages": record(code_departement=STRING, annee=INT, results=T.ArrayType(ENERGY_RESULT)),
+    "energy_pages": record(
+        code_departement=STRING, annee=INT, page_no=INT, total=LONG, results=T.ArrayType(ENERGY_RESULT)
+    ),
     "district_boundaries": record(feature_no=LONG, c_ar=INT, geojson=STRING),
     "stored_points": STORED_POINT,
     "model_runs": MODEL_RUN,
@@ -114,8 +121,10 @@ TABLES = {
     ),
     "scenario_totals": record(scenario=STRING, horizon=INT, deficit_total=LONG),
     "model_runs": MODEL_RUN,
+    "outlines": record(feature_no=LONG, district=INT, polygons=T.ArrayType(POLYGON)),
     "model_stages": record(model=STRING, production_version=LONG, challenger_version=LONG),
     "quarantine": record(file_id=LONG, feed=STRING, record_no=INT, record=STRING),
+    "initial_ids": record(point_id=STRING),
     "current_status": TRACKED_STATUS,
     "pooled_status": TRACKED_STATUS,
     "district_availability": record(district=INT, points=LONG, available=LONG, occupied=LONG, availability_pct=DOUBLE),

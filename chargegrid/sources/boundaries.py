@@ -59,3 +59,10 @@ def describe_outlines(outlines: DataFrame) -> DataFrame:
         "array_min(longitudes) AS min_longitude",
         "array_max(longitudes) AS max_longitude",
     )
+
+
+def district_extents(outlines: DataFrame) -> DataFrame:
+    """Each district's outlines, their vertices and the box around them all."""
+    bounds = [f"{end}({end}_{axis}) AS {end}_{axis}" for axis in ("latitude", "longitude") for end in ("min", "max")]
+    by_district = describe_outlines(outlines).groupBy("district")
+    return by_district.agg(F.count("*").alias("outlines"), F.sum("vertices").alias("vertices"), *map(F.expr, bounds))

@@ -1,44 +1,58 @@
-"""Live statuses of the stored points, and live availability of their districts."""
+"""Live statuses of the stored points, and live availability of their districts.
+
+A tracking table holds each point's own status beside its newest report. A batch can only raise that report to a newer
+one, so the order of batches, repeats and replays are all irrelevant.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chargegrid.operators.network import count_availability
-from chargegrid.operators.status import pooled, refresh_statuses
+from chargegrid.operators.status import newest_reports, pooled, with_roaming_ids
 from chargegrid.sources.store import Store
 from chargegrid.streaming.batches import start_job
 
 
-def _advance(store: Store, table: str, points: DataFrame, reports: DataFrame, tag: str) -> None:
-    """Fold a batch of reports into a table that remembers each point's newest report.
-
-    The remembered reports compete with the new ones, so the order of batches and any repeats are irrelevant.
-    """
-    if store.holds(table, tag):
-        return
-    remembered = store.load(table, optional=True).selectExpr(
-        "point_id AS point_key", "reported_status AS status", "reported_at AS snapshot_at"
-    )
-    refreshed = refresh_statuses(points, reports.select(remembered.columns).union(remembered))
-    store.replace(table, refreshed, tag, allow_empty=True)
-
-
 def track_statuses(reports: DataFrame, points: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the table ``current_status`` at each point's newest report. A late, older report changes nothing."""
 
-    def apply(batch: DataFrame, tag: str) -> None:
-        _advance(store, "current_status", points, batch, tag)
+    def apply(batch: DataFrame, _: str) -> None:
+        _advance(store, "current_status", batch)
 
-    return start_job(reports, store, "statuses", apply, every)
+    _enrol(store, "current_status", points)
+    return start_job(with_roaming_ids(reports), store, "statuses", apply, every)
 
 
 def track_availability(reports: DataFrame, points: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the table ``district_availability`` current from the reports of any number of feeds."""
 
-    def apply(batch: DataFrame, tag: str) -> None:
-        _advance(store, "pooled_status", points, batch, tag)
-        store.replace("district_availability", count_availability(store.load("pooled_status")), tag, allow_empty=True)
+    def apply(batch: DataFrame, _: str) -> None:
+        _advance(store, "pooled_status", batch)
+        store.replace("district_availability", count_availability(store.load("pooled_status")), allow_empty=True)
 
+    _enrol(store, "pooled_status", points)
     return start_job(pooled(reports), store, "availability", apply, every)
+
+
+def _enrol(store: Store, table: str, points: DataFrame) -> None:
+    """Make the table track today's points, keeping the reports that it has seen for them."""
+    remembered = store.load(table, optional=True).select("point_id", "reported_at", "reported_status")
+    listed = points.selectExpr("point_id", "district", "status AS stored_status")
+    _save(store, table, listed.join(remembered, "point_id", "left"))
+
+
+def _advance(store: Store, table: str, reports: DataFrame) -> None:
+    """Fold a batch of reports into the table. The batch is cut to one row per point before it meets the table."""
+    arrived = newest_reports(reports).selectExpr(
+        "point_key AS point_id", "struct(snapshot_at AS reported_at, status AS reported_status) AS arrived"
+    )
+    newest = F.greatest("arrived", F.struct("reported_at", "reported_status"))
+    merged = store.load(table).join(arrived, "point_id", "left").withColumn("report", newest)
+    _save(store, table, merged.select("point_id", "district", "stored_status", "report.*"))
+
+
+def _save(store: Store, table: str, tracked: DataFrame) -> None:
+    store.replace(table, tracked.withColumn("status", F.coalesce("reported_status", "stored_status")), allow_empty=True)

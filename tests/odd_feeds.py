@@ -177,10 +177,13 @@ def write_odd_feeds(folder, seed=7):
             {
                 "code_departement": pick(["75", "75", "92"]),
                 "annee": pick([2022, 2022, 2021]),
+                "page_no": pick([1, 1, 2]),
+                "total": pick([12, 24, None]),
                 "results": pick([None, [], *[[energy_result() for _ in range(12)]] * 4]),
             }
             for _ in range(30)
-        ],
+        ]
+        * 2,
         district_boundaries=[
             {"feature_no": number, "c_ar": district, "geojson": text}
             for number, (district, text) in enumerate(outlines)

@@ -80,7 +80,8 @@ class TestSeveralModelsAtOnce:
     def test_new_points_are_placed_without_refitting(self, spark, clustering):
         new = [*scattered(random.Random(5), moved(CITY, -400, -400), 80, 2000), (0.001, 0.0), (10.0, 180.0), (1.0, 1.0)]
         labels, _ = brute_force.dbscan(PLACES, MAIN_MODEL.eps_m, MAIN_MODEL.min_samples)
-        reached = [labels[(row <= MAIN_MODEL.eps_m) & (labels >= 0)].tolist() for row in brute_force.metres(new, PLACES)]
+        in_reach = (brute_force.metres(new, PLACES) <= MAIN_MODEL.eps_m) & (labels >= 0)
+        reached = [labels[row].tolist() for row in in_reach]
         expected = [(point_id(at), min(near, default=-1), len(near), len(set(near))) for at, near in enumerate(reached)]
         assert tuples(clusters.assign_points(points_at(spark, new), clustering)) == expected
 

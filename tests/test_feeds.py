@@ -115,7 +115,8 @@ def test_the_cached_copy_is_preferred_unless_absent_or_forced(spark, tmp_path):
 
 
 def test_typed_columns_are_coerced_too(spark):
-    loose = spark.createDataFrame([(12.0, "48.8"), (float("nan"), "1"), (3.0, "x"), (1e99, "2")], "district double, y string")
+    rows = [(12.0, "48.8"), (float("nan"), "1"), (3.0, "x"), (1e99, "2")]
+    loose = spark.createDataFrame(rows, "district double, y string")
     assert tuples(coerce_table(loose, record(district=INT, y=DOUBLE), ["district"])) == [(3, None), (12, 48.8)]
 
 

@@ -23,7 +23,7 @@ def reports_of(spark, rows):
 
 def split_examples(data):
     """The national feed's labelled examples: those to train on and those of the last day."""
-    feed = pd.read_parquet(f"{data}/national_status.parquet", columns=["id_pdc_itinerance", "horodatage", "occupation_pdc"])
+    feed = pd.read_parquet(f"{data}/national_status.parquet")[["id_pdc_itinerance", "horodatage", "occupation_pdc"]]
     examples = feed[feed.occupation_pdc.isin(["libre", "occupe"])].dropna().drop_duplicates()
     examples = examples.assign(label=examples.occupation_pdc == "occupe", hour=examples.horodatage.dt.hour)
     days = examples.horodatage.dt.floor("D")

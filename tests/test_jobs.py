@@ -20,7 +20,7 @@ from tests.statements import STATEMENTS
 def points_only(tmp_path):
     """A data folder with two points on one spot and no other feed."""
     point = {"district": 1, "status": "libre", "latitude": 48.0, "longitude": 2.0}
-    write_feed(tmp_path / "data" / "stored_points.parquet", "stored_points", [{**point, "point_id": key} for key in "AB"])
+    write_feed(tmp_path / "data/stored_points.parquet", "stored_points", [{**point, "point_id": key} for key in "AB"])
     return str(tmp_path / "data")
 
 
@@ -57,6 +57,13 @@ def test_reports_and_questions_read_a_store(spark, refreshed):
         network.query_stored_tables(spark, root, "DROP TABLE points")
 
 
+def test_siting_runs_on_a_store_that_holds_the_outlines(spark, refreshed, small_data):
+    ingest.ingest_boundaries(spark, small_data, refreshed.folder.root)
+    nodes = siting.district_lattice(spark, refreshed.folder.root)
+    assert_matches_sql(nodes, STATEMENTS[siting.district_lattice], small_data)
+    assert siting.recommend_sites(spark, refreshed.folder.root, count=3).count() == 3
+
+
 def test_the_start_up_check_leaves_a_complete_store_alone(spark, refreshed, tmp_path):
     assert ingest.prepare_store(spark, str(tmp_path), refreshed.folder.root).first().action == "none"
 

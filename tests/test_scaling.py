@@ -13,7 +13,7 @@ from tests.helpers import plan_of, tuples
 @pytest.fixture
 def skewed(spark):
     """A third of the rows have key 0, and a sixth have none."""
-    return spark.range(600, numPartitions=6).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 6 > 1 THEN id END k")
+    return spark.range(600, numPartitions=6).selectExpr("id", "IF(id % 3 = 0, 0, IF(id % 6 = 1, NULL, id)) AS k")
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])

@@ -11,12 +11,12 @@ from chargegrid.config import Coverage, Lattice
 from chargegrid.operators import siting
 from chargegrid.operators.spatial import outlines
 from chargegrid.operators.spatial.nearest import nearest_distances
+from chargegrid.plans import demand_sql, siting_sql
 from chargegrid.plans import siting as siting_queries
-from chargegrid.plans import siting_sql
 from chargegrid.schemas import DOUBLE, FEEDS, INT, record
 from chargegrid.sources.boundaries import parse_outlines
 from tests import brute_force
-from tests.brute_force import moved
+from tests.brute_force import is_inside, moved
 from tests.helpers import frame, points_at, records, run_sql, tuples
 from tests.odd_feeds import polygon, square
 
@@ -49,12 +49,12 @@ def star(chance, vertices):
 def test_places_and_nodes_get_the_first_outline_that_strictly_holds_them(spark):
     diamond = [[0, -3], [3, 0], [0, 3], [-3, 0], [0, -3]]
     steps = [[-6, -6], [-2, -6], [-2, -5], [-4, -5], [-4, -2], [-4, -2], [-6, -2], [-6, -6]]
-    shapes = [[diamond, square(-1, -1, 1, 1)], [steps[::-1]], [star(random.Random(2), 200)], [square(4, 4, 6, 6)]]
+    shapes = [[diamond, square(-1, -1, 1, 1)], [steps[::-1]], [star(random.Random(2), 200)], [square(4, 4, 6, 6)]] * 2
     features = [{"feature_no": at, "c_ar": 9 - at, "geojson": polygon(*rings)} for at, rings in enumerate(shapes)]
     parsed = parse_outlines(frame(spark, FEEDS["district_boundaries"], features))
     lattice = Lattice(latitude=0, longitude=0, step=0.5)
     places = places_of(nodes_of(lattice, range(-14, 15), range(-14, 15)))
-    holders = {place: [at for at, rings in enumerate(shapes) if brute_force.is_inside(place, rings)] for place in places}
+    holders = {place: [at for at, rings in enumerate(shapes) if is_inside(place, rings)] for place in places}
     expected = [(*place, 9 - found[0], found[0]) for place, found in holders.items() if found]
     assert tuples(outlines.lattice_nodes(parsed, lattice).drop("row_no", "col_no")) == expected
     assert tuples(outlines.locate_places(points_at(spark, places), parsed)) == expected
@@ -110,6 +110,17 @@ def test_the_spaced_plan_of_the_tables(spark, request, folder):
     assert tuples(siting_queries.spaced_site_plan(spark, data), "row_no", "col_no", "gaps_covered") == expected
 
 
+def test_the_plan_is_set_against_each_deficit(spark, odd_data):
+    sites = run_sql(siting_sql.SCORED_SITES, odd_data).to_pylist()
+    district_of = {(site["row_no"], site["col_no"]): site["district"] for site in sites}
+    plan, expected = greedy_plan(sites, 300), []
+    for need in run_sql(demand_sql.GRID_IMPACT, odd_data).to_pylist():
+        covered = [count for row, column, count in plan if district_of[row, column] == need["district"]]
+        per_site = math.ceil(need["deficit"] / len(covered)) if covered else None
+        expected.append((need["district"], need["deficit"], len(covered), sum(covered), per_site))
+    assert tuples(siting_queries.site_plan_by_district(spark, odd_data)) == sorted(expected)
+
+
 @pytest.mark.parametrize("folder", ["medium_data", "odd_data"])
 def test_distance_quantiles_are_close_in_rank(spark, request, folder):
     data = request.getfixturevalue(folder)
@@ -121,4 +132,5 @@ def test_distance_quantiles_are_close_in_rank(spark, request, folder):
         assert row["nodes"] == len(distances)
         for percentile in (50, 90, 99):
             rank, slack = percentile / 100 * len(distances), 0.005 * len(distances) + 1
-            assert row[f"p{percentile}_m"] in [value for at, value in enumerate(distances, 1) if abs(at - rank) <= slack]
+            close = [distance for at, distance in enumerate(distances, start=1) if abs(at - rank) <= slack]
+            assert row[f"p{percentile}_m"] in close

@@ -1,6 +1,8 @@
 """Stored tables and their exports."""
 
 import csv
+import math
+from itertools import cycle, product
 from pathlib import Path
 
 import pytest
@@ -90,6 +92,16 @@ def test_an_export_replaces_the_last_and_is_plain_csv(spark, store):
     assert tuples(store.load_export(TABLE)) == [(' a,"b"\nc', 2, None)]
 
 
+def test_any_short_text_survives_an_export(spark, store):
+    characters = ['"', "'", ",", "\\", "\r", "\n", " ", "\t", "#", "\0", "\ufeff", "é", "\N{ELECTRIC PLUG}"]
+    texts = ["".join(letters) for length in (1, 2, 3) for letters in product(characters, repeat=length)]
+    numbers = cycle([0.1 + 0.2, -math.inf, 5e-324, None])
+    rows = [{"point_id": text, "status": text, "power_kw": number} for text, number in zip(texts, numbers)]
+    points = frame(spark, TABLES["points"], rows)
+    store.export("points", points)
+    assert tuples(store.load_export("points")) == tuples(points)
+
+
 def test_a_root_with_glob_characters(spark, tmp_path):
     store = Store(spark, str(tmp_path / "plan [v2] {a,b}"))
     store.replace(TABLE, totals(spark, 1))
