@@ -17,43 +17,65 @@ from pyspark.sql.types import StructType
 
 from chargegrid.jobs.training import DegenerateClustering
 from chargegrid.plans.catalog import QUERIES
+from chargegrid.schemas import TABLES
 from chargegrid.session import build_session
 from chargegrid.sources.feeds import MissingInput
-from chargegrid.sources.store import CSV_OPTIONS
+from chargegrid.sources.store import CSV_OPTIONS, Store
+
+
+class UsageError(ValueError):
+    """A mistake on the command line."""
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
-    parser = _parser()
-    options = parser.parse_args(arguments)
-    if options.command == "list":
-        for name, query in QUERIES.items():
-            print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
-        return 0
-    if options.query not in QUERIES:
-        parser.error(f"there is no query {options.query!r}; see 'chargegrid list'")
-    query = QUERIES[options.query]
-    if options.command == "describe":
-        print(_description(query))
-        return 0
-
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("chargegrid").setLevel(logging.INFO)
-    spark = build_session(f"chargegrid {options.query}")
+    parser = _parser()
+    options = parser.parse_args(arguments)
     try:
-        settings = parse_settings(query, options.settings)
-    except (TypeError, ValueError) as fault:
+        options.command(options)
+    except UsageError as fault:
         parser.error(str(fault))
-    try:
-        rows = query(spark, options.data_dir, **settings)
     except (MissingInput, DegenerateClustering) as fault:
         print(f"chargegrid: {fault}", file=sys.stderr)
         return 1
+    return 0
+
+
+def _list(_: argparse.Namespace) -> None:
+    for name, query in QUERIES.items():
+        print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+
+
+def _describe(options: argparse.Namespace) -> None:
+    query = _query(options.query)
+    print(inspect.getdoc(query), end="\n\n")
+    for name, parameter in _parameters(query).items():
+        is_required = parameter.default is parameter.empty
+        print(f"  {name} (required)" if is_required else f"  {name}={_as_text(parameter.default)}")
+
+
+def _run(options: argparse.Namespace) -> None:
+    query, spark = _query(options.query), build_session(f"chargegrid {options.query}")
+    rows = query(spark, options.data_dir, **parse_settings(query, options.settings))
     if options.out:
         rows.write.options(**(CSV_OPTIONS if options.format == "csv" else {})).save(options.out, options.format)
     else:
         rows.show(options.rows, truncate=60)
-    return 0
+
+
+def _superseded(options: argparse.Namespace) -> None:
+    store = Store(build_session("chargegrid superseded"), options.store_dir)
+    for table in TABLES:
+        for path in store.superseded(table):
+            print(path)
+
+
+def _query(name: str) -> Callable[..., Any]:
+    if name not in QUERIES:
+        raise UsageError(f"there is no query {name!r}; see 'chargegrid list'")
+    return QUERIES[name]
 
 
 def parse_settings(query: Callable[..., Any], assignments: Sequence[str]) -> dict[str, Any]:
@@ -63,12 +85,14 @@ def parse_settings(query: Callable[..., Any], assignments: Sequence[str]) -> dic
     for assignment in assignments:
         name, equals, text = assignment.partition("=")
         if not equals or name not in parameters:
-            raise ValueError(f"cannot set {assignment!r}; the parameters are: {', '.join(parameters) or 'none'}")
+            raise UsageError(f"cannot set {assignment!r}; the parameters are: {', '.join(parameters) or 'none'}")
         try:
             settings[name] = _parse_value(text, hints[name])
         except (TypeError, ValueError) as fault:
-            raise ValueError(f"cannot set {assignment!r}: {fault}") from fault
-    inspect.Signature(list(parameters.values())).bind(**settings)
+            raise UsageError(f"cannot set {assignment!r}: {fault}") from fault
+    for name, parameter in parameters.items():
+        if parameter.default is parameter.empty and name not in settings:
+            raise UsageError(f"{query.__name__} needs {name}=...")
     return settings
 
 
@@ -92,26 +116,30 @@ def _parameters(query: Callable[..., Any]) -> dict[str, inspect.Parameter]:
     return dict(list(inspect.signature(query).parameters.items())[2:])
 
 
-def _description(query: Callable[..., Any]) -> str:
-    lines = [inspect.getdoc(query), ""]
-    for name, parameter in _parameters(query).items():
-        default = parameter.default
-        if default is parameter.empty:
-            lines.append(f"  {name} (required)")
-        elif isinstance(default, StructType):
-            lines.append(f"  {name}={default.simpleString()}")
-        else:
-            shown = dataclasses.asdict(default) if dataclasses.is_dataclass(default) else default
-            lines.append(f"  {name}={json.dumps(shown, default=str, ensure_ascii=False)}")
-    return "\n".join(lines).rstrip()
+def _as_text(value: Any) -> str:
+    """A value as :func:`_parse_value` would read it."""
+    if isinstance(value, str):
+        return value
+    if isinstance(value, datetime):
+        return value.isoformat()
+    if isinstance(value, StructType):
+        return value.simpleString()
+    return json.dumps(dataclasses.asdict(value) if dataclasses.is_dataclass(value) else value, ensure_ascii=False)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chargegrid", description="Spark jobs for planning EV charging networks.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name every query")
-    commands.add_parser("describe", help="show a query's purpose and parameters").add_argument("query")
-    run = commands.add_parser("run", help="run a query")
+    commands = parser.add_subparsers(required=True)
+
+    def add_command(name: str, command: Callable[[argparse.Namespace], None], purpose: str) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=purpose)
+        subparser.set_defaults(command=command)
+        return subparser
+
+    add_command("list", _list, "name every query")
+    add_command("describe", _describe, "show a query's purpose and parameters").add_argument("query")
+    add_command("superseded", _superseded, "list the folders of a store's replaced versions").add_argument("store_dir")
+    run = add_command("run", _run, "run a query")
     run.add_argument("query")
     run.add_argument("data_dir", help="a folder of feeds, or a store")
     run.add_argument("settings", nargs="*", metavar="name=value", help="the query's parameters")

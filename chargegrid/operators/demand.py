@@ -44,10 +44,9 @@ def fleet_evolution(fleet: DataFrame) -> DataFrame:
 
 def latest_stock(fleet: DataFrame) -> DataFrame:
     """The stock on the latest date of the whole fleet. A district that has not delivered for it is absent."""
-    # One date has at most MAX_DISTRICTS rows, so this top-k holds all of the latest and saves a second scan.
-    recent = fleet_stock(fleet).orderBy(F.desc("period")).limit(MAX_DISTRICTS)
-    is_latest = F.col("period") == F.max("period").over(Window.orderBy(F.desc("period")))
-    return recent.withColumn("is_latest", is_latest).where("is_latest").drop("is_latest")
+    # Ranking the totals, one row per date and district, saves a second scan of the fleet for its latest date.
+    recency = F.rank().over(Window.orderBy(F.desc("period")))
+    return fleet_stock(fleet).withColumn("recency", recency).where("recency = 1").drop("recency")
 
 
 def points_by_district(points: DataFrame) -> DataFrame:

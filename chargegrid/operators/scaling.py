@@ -17,6 +17,8 @@ BROADCAST_ROWS = 250_000
 ROWS_PER_KEY = 100_000
 # At most this many keys are split. Any other key holds under 1 in so many rows, and is joined in the ordinary way.
 MAX_HOT_KEYS = 10_000
+# A sieve has at most this many words of 64 bits, which is 16 MB to broadcast.
+MAX_SIEVE_WORDS = 2**21
 # A distributed sort gives each task about this many rows.
 ROWS_PER_SORT_TASK = 100_000
 
@@ -90,6 +92,23 @@ def lookup(
     return dealt.join(copied.hint("merge"), [*on, "lane"], how).drop("lane")
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_size: int) -> DataFrame:
+    """Every row whose keys occur among the ``wanted`` rows, and a few others, found without shuffling ``rows``.
+
+    The wanted keys set bits in a Bloom filter of bounded size, which is broadcast. If they are too many for it to be
+    of use, all rows pass.
+    """
+    words = min(wanted_size // 4 + 1, MAX_SIEVE_WORDS)
+    if wanted_size > 64 * words:
+        return rows
+    fingerprint = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod(shiftright({fingerprint}, 6), {words})")
+    bit = F.expr(f"shiftleft(1L, int({fingerprint} & 63))")
+    marks = wanted.groupBy(word.alias("sieve_word")).agg(F.bit_or(bit).alias("sieve_bits"))
+    is_marked = (word == F.col("sieve_word")) & (bit.bitwiseAND(F.col("sieve_bits")) != 0)
+    return rows.join(F.broadcast(marks), is_marked, "left_semi")
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash the rows over all shuffle partitions, for steps whose work is far greater than their input's size."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -78,12 +78,12 @@ def stream_upsert_points(
     data_dir: str,
     store_dir: str | None = None,
     every: str | None = None,
-    run_at: datetime | None = DEFAULT_RUN_AT,
+    run_at: datetime = DEFAULT_RUN_AT,
 ) -> DataFrame:
     """The stored inventory after national registry rows have been merged into it as they arrive.
 
-    ``inserted`` marks the points added since the job was first started. Without a ``run_at``, rows are stamped with
-    the time of their batch.
+    ``inserted`` marks the points added since the job was first started. A backfill stamps rows with ``run_at``, and
+    a watching job with the time of their batch.
     """
     tables = Tables(spark, data_dir, store_dir)
     store = tables.open_store("points")
@@ -91,7 +91,7 @@ def stream_upsert_points(
         store.replace("initial_ids", store.load("points"), allow_empty=True)
     registry = _stream(tables, store, every, NATIONAL.registry_table)
     status_feed = tables.feeds.read(NATIONAL.status_table, optional=True)
-    merge_registry_rows(registry, status_feed, store, run_at, every=every).awaitTermination()
+    merge_registry_rows(registry, status_feed, store, None if every else run_at, every=every).awaitTermination()
     known = store.load("initial_ids").selectExpr("point_id", "false AS inserted")
     merged = store.load("points").join(known, "point_id", "left").fillna({"inserted": True})
     return merged.select("point_id", "inserted", "source", "status", "updated_at", "station_id", "power_kw", "district")

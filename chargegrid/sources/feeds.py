@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +22,14 @@ CSV_DELIMITERS = {
     "district_population": ",",
 }
 
+# The extension of each feed that may come in another form than Parquet.
+_OTHER_FORMS = {
+    **dict.fromkeys(CSV_DELIMITERS, "csv"),
+    "energy_pages": "json",
+    "district_boundaries": "geojson",
+    "landed_files": "raw",
+}
+
 
 class MissingInput(LookupError):
     """A feed or table that a job cannot do without is absent or empty."""
@@ -44,7 +51,7 @@ class FeedCopy(NamedTuple):
 
 
 class Feeds:
-    """The feeds in a folder, each named ``<feed>.parquet``, ``.csv``, ``.json`` or ``.geojson``.
+    """The feeds in a folder, each named ``<feed>.parquet``, ``.csv``, ``.json``, ``.geojson`` or ``.raw``.
 
     With a ``cache`` folder, a feed's cached copy is preferred unless it is absent or ``force`` asks for the fresh one.
     """
@@ -56,7 +63,7 @@ class Feeds:
     def locate(self, name: str) -> FeedCopy:
         """The copy to read."""
         for folder in self._folders:
-            for extension in _extensions(name):
+            for extension in filter(None, ["parquet", _OTHER_FORMS.get(name)]):
                 if folder.exists(f"{name}.{extension}"):
                     return FeedCopy(folder, f"{name}.{extension}")
         raise MissingInput(f"feed {name} is not in {' or '.join(folder.root for folder in self._folders)}")
@@ -76,14 +83,11 @@ class Feeds:
             return read_json_pages(self.spark, path)
         if path.endswith(".geojson"):
             return read_feature_collection(self.spark, path)
+        if path.endswith(".raw"):
+            return read_raw_deliveries(self.spark, path)
         return self.spark.read.schema(schema).parquet(path)
 
 
-def _extensions(name: str) -> Sequence[str]:
-    published = {"energy_pages": "json", "district_boundaries": "geojson", **dict.fromkeys(CSV_DELIMITERS, "csv")}
-    return ("parquet", published[name]) if name in published else ("parquet",)
-
-
 def read_csv_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A CSV download, or a folder of parts with the same header, with its columns found by name.
 
@@ -125,3 +129,16 @@ def read_feature_collection(spark: SparkSession, path: str, district_property: s
         F.col("feature.geometry").alias("geojson"),
     )
     return coerce_table(features, schemas.FEEDS["district_boundaries"], required=["c_ar"]).repartition("feature_no")
+
+
+def read_raw_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """Small files kept as ``feed=<feed>/origin=<cache or web>/<name>``, one to a row. Copies share their name."""
+    files = spark.read.schema("value string, feed string, origin string").text(path, wholetext=True)
+    return files.select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.xxhash64("_metadata.file_name").alias("delivery_id"),
+        "feed",
+        "origin",
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("value").alias("body"),
+    )

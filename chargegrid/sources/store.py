@@ -164,7 +164,12 @@ class Store:
         number = int(earlier[-1].number) + 1 if earlier else 1
         child = f"{place}/{_Commit(f'{number:08d}', kind, uuid.uuid4().hex[:8], tag).folder}"
         claim = self.folder.claim(child)
-        if not write(self.folder.path(child)):
+        try:
+            keep = write(self.folder.path(child))
+        except Exception:
+            claim.discard()
+            raise
+        if not keep:
             claim.discard()
             return
         self.folder.touch(f"{child}/{_MARKER}")

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chargegrid.config import NATIONAL_AVAILABLE, NATIONAL_OCCUPIED
 from chargegrid.functions.clock import HOUR, period_no, period_start, utc_date
-from chargegrid.operators.scaling import is_small, settle
+from chargegrid.operators.scaling import settle, sieve
 from chargegrid.schemas import ARCHIVED_REPORT
 from chargegrid.sources.coercion import empty_table
 from chargegrid.sources.files import literal_path
@@ -44,11 +44,8 @@ class ReportArchive:
         # Only the dates that the batch touches are compared, so the cost does not grow with the archive's age.
         counts = arrived.groupBy("report_date").count().selectExpr("concat('report_date=', report_date)", "count")
         rows_by_partition = dict(counts.collect())
-        archived = self._read_partitions(self._partitions() & rows_by_partition.keys())
-        if is_small(sum(rows_by_partition.values())):
-            # A small batch picks its possible twins out of those dates, which then need not be shuffled.
-            moment = ["point_key", "snapshot_at"]
-            archived = archived.join(F.broadcast(arrived.select(moment)), moment, "left_semi")
+        same_dates = self._read_partitions(self._partitions() & rows_by_partition.keys())
+        archived = sieve(same_dates, arrived, ["point_key", "snapshot_at"], sum(rows_by_partition.values()))
         # An aggregate, unlike an anti join, merges a report's many copies before they are shuffled.
         both = arrived.withColumn("is_new", F.lit(True)).unionByName(archived.withColumn("is_new", F.lit(False)))
         distinct = both.groupBy(ARCHIVED_REPORT.names).agg(F.bool_and("is_new").alias("is_new"))

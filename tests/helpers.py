@@ -115,11 +115,15 @@ def _same(one, other):
     return one == other and type(one) is type(other)
 
 
+def is_same_row(one, other):
+    return len(one) == len(other) and all(map(_same, one, other))
+
+
 def assert_same_rows(actual, expected):
     """Two collections of tuples hold the same rows, in any order, with doubles equal to nine digits."""
     actual, expected = in_order(actual), in_order(expected)
     for found, wanted in zip(actual, expected):
-        assert len(found) == len(wanted) and all(map(_same, found, wanted)), f"{found} != {wanted}"
+        assert is_same_row(found, wanted), f"{found} != {wanted}"
     assert len(actual) == len(expected)
 
 

@@ -55,3 +55,11 @@ def test_a_result_is_shown_or_written(spark, small_data, tmp_path, capsys):
     assert "projected_pressure" in capsys.readouterr().out
     assert cli.main([*command, "--out", str(tmp_path / "top"), "--format", "csv"]) == 0
     assert tuples(spark.read.csv(str(tmp_path / "top"), header=True), "rank") == [("1",), ("2",)]
+
+
+def test_replaced_versions_are_listed(spark, store, capsys):
+    for _ in range(2):
+        store.replace("initial_ids", spark.range(1).toDF("point_id"))
+    assert cli.main(["superseded", store.folder.root]) == 0
+    [path] = capsys.readouterr().out.splitlines()
+    assert "initial_ids/00000001." in path

@@ -101,6 +101,16 @@ def test_outlines_from_a_feature_collection(spark, tmp_path):
     ]
 
 
+def test_deliveries_from_a_folder_of_raw_files(spark, tmp_path):
+    files = {
+        "landed_files.raw/feed=fleet/origin=cache/spring.csv": "codgeo;date_arrete\nold;2025-03-31\n",
+        "landed_files.raw/feed=fleet/origin=web/spring.csv": "\ufeffdate_arrete;codgeo\r\n2025-03-31;new\r\n",
+    }
+    folder = folder_with(tmp_path, files)
+    chosen = deliveries.choose_feed_copy(spark, folder).join(deliveries.read_fleet_files(spark, folder), "file_id")
+    assert tuples(chosen, "forced", "commune_code") == [(False, "old"), (True, "new")]
+
+
 def test_the_cached_copy_is_preferred_unless_absent_or_forced(spark, tmp_path):
     fresh = folder_with(tmp_path / "web", {"vehicle_fleet.csv": "codgeo\nfresh\n"})
     cache = folder_with(tmp_path / "cache", {"vehicle_fleet.csv": "codgeo\ncached\n"})

@@ -14,7 +14,17 @@ from chargegrid.sources.files import Folder
 from chargegrid.streaming.archive import ReportArchive
 from chargegrid.streaming.batches import watch_folder
 from chargegrid.streaming.status import track_statuses
-from tests.helpers import assert_matches_sql, at, frame, run_sql, stop_at_call, tuples, write_feed, write_feeds
+from tests.helpers import (
+    assert_matches_sql,
+    at,
+    frame,
+    is_same_row,
+    run_sql,
+    stop_at_call,
+    tuples,
+    write_feed,
+    write_feeds,
+)
 from tests.statements import STATEMENTS
 
 
@@ -65,7 +75,7 @@ def test_a_stopped_merge_ends_with_one_possible_row_per_point(spark, request, st
     stop_at_call(monkeypatch, Folder, "touch", 3, lambda _, child: child.startswith("tables/points/"))
     merged = tuples(resumed(spark, streams.stream_upsert_points, data, store))
     possible = {tuple(row.values()) for row in run_sql(streams_sql.POSSIBLE_MERGED_POINTS, data).to_pylist()}
-    assert set(merged) <= possible
+    assert all(any(is_same_row(row, other) for other in possible) for row in merged)
     assert [row[0] for row in merged] == sorted({row[0] for row in possible})
 
 
