@@ -134,8 +134,8 @@ def _cells(gridded: DataFrame, strictest: int) -> Settled:
 
 
 def _with_density(placed: DataFrame, size: int, strictest: int) -> DataFrame:
-    """Add the number of points within reach of each site. For a crowded site it is enough to know that it is core."""
-    probes = placed.where("NOT crowded").select("chord", "site", *AXES)
+    """Add the number of points within reach of each site. A site that its own cell makes core need not count."""
+    probes = placed.where(F.col("cell_weight") < strictest).select("chord", "site", *AXES)
     counts = near_pairs(probes, as_other(placed, "weight"), size).groupBy("chord", "site")
     densities = counts.agg(F.sum("other_weight").alias("density"))
     return placed.join(sized(densities, size), ["chord", "site"], "left").fillna({"density": strictest})
