@@ -45,9 +45,14 @@ def metres_of(squared_chord: Column) -> Column:
     return F.asin(F.when(half > 1, 1.0).otherwise(half)) * (2 * EARTH_RADIUS_M)
 
 
+def squared_length(component: str) -> str:
+    """SQL for the squared length of a vector, given SQL for its component along the axis ``{a}``."""
+    return " + ".join(f"({component}) * ({component})".format(a=axis) for axis in AXES)
+
+
 def squared_chord(prefix: str) -> Column:
     """From ``x, y, z`` to the vector whose columns carry the prefix."""
-    return F.expr(" + ".join(f"({axis} - {prefix}{axis}) * ({axis} - {prefix}{axis})" for axis in AXES))
+    return F.expr(squared_length("{a} - " + prefix + "{a}"))
 
 
 def squared_chord_between(latitude: str, longitude: str, other_latitude: str, other_longitude: str) -> Column:

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from chargegrid.config import ClusterModel
 from chargegrid.functions.numeric import total
-from chargegrid.functions.sphere import AXES, chord_of, is_located, unit_vector
-from chargegrid.operators.scaling import Settled, lookup, settle, sized
+from chargegrid.functions.sphere import AXES, chord_of, is_located, squared_length, unit_vector
+from chargegrid.operators.scaling import Settled, lookup, settle, sized, spread
 from chargegrid.operators.spatial.boxtree import BoxTree
 from chargegrid.operators.spatial.components import CELL, connected_components
 from chargegrid.operators.spatial.grid import as_other, near_pairs
@@ -33,6 +33,7 @@ _CELLS_PER_RADIUS = 1.75
 _SHORTEST_CHORD = 1e-12
 
 _SITE = ("site", "latitude", "longitude", *AXES, "weight", "first_id")
+_LINK = ["chord", *CELL, "cell", "other_cell"]
 
 
 @dataclass(frozen=True)
@@ -157,7 +158,7 @@ def _cell_links(contacts: DataFrame) -> DataFrame:
     """Pairs of cells in touch, once each, with the highest ``density`` that both ends of one contact have."""
     return (
         contacts.where("cell < other_cell OR other_crowded")
-        .groupBy("chord", *CELL, "cell", "other_cell")
+        .groupBy(_LINK)
         .agg(F.expr("max(least(density, other_density)) AS density"))
     )
 
@@ -167,33 +168,38 @@ def _crowd_links(crowded: DataFrame, cells: Settled) -> DataFrame:
 
     The outermost sites of two cells nearly always decide. Otherwise the sites of one search a tree over the other.
     """
-    outermost = [f"{end}_by(struct(x, y, z), {axis})" for end in ("min", "max") for axis in AXES]
-    crowds = (
-        crowded.groupBy("chord", *CELL, "cell")
-        .agg(F.expr(f"array({', '.join(outermost)}) AS rim"))
-        .selectExpr("*", *(f"rim[0].{axis} AS {axis}" for axis in AXES))
-    )
-    gap = "greatest(array_min(rim.{a}) - array_max(other_rim.{a}), array_min(other_rim.{a}) - array_max(rim.{a}), 0D)"
-    box_gap = " + ".join(f"pow({gap.format(a=axis)}, 2)" for axis in AXES)
-    rim_gap = " + ".join(f"pow(one.{axis} - two.{axis}, 2)" for axis in AXES)
-    link = ["chord", *CELL, "cell", "other_cell"]
-    # Any two sites of cells that touch are at most three radii apart.
-    pairs = settle(
-        near_pairs(crowds, as_other(crowds, "cell", "rim"), cells.facts["crowds"], radius="3 * chord")
-        .where(f"cell < other_cell AND {box_gap} <= chord * chord")
-        .selectExpr(*link, f"exists(rim, one -> exists(other_rim, two -> {rim_gap} <= chord * chord)) AS certain"),
-        doubtful=F.expr("count_if(NOT certain)"),
-    )
-    links = pairs.rows.where("certain").select(link)
+    pairs = settle(_nearby_crowds(crowded, cells.facts["crowds"]), doubtful=F.expr("count_if(NOT certain)"))
+    links = pairs.rows.where("certain").select(_LINK)
     if not pairs.facts["doubtful"]:
         return links
 
-    doubtful = pairs.rows.where("NOT certain").select(link)
+    site_count, search = cells.facts["crowded_sites"], ["chord", "other_cell", "site"]
+    doubtful = pairs.rows.where("NOT certain").select(_LINK)
     probes = lookup(crowded.select("chord", "cell", "site", *AXES), doubtful, ["chord", "cell"], "inner", pairs.size)
     targets = crowded.selectExpr("chord", "cell AS other_cell", "site AS target", *AXES, "weight", "0D AS variance")
-    tree = BoxTree(targets, cells.facts["crowded_sites"], ["chord", "other_cell"], cells.facts["fullest"])
-    touching = tree.nearest(probes, ["chord", "other_cell", "site"]).where("squared_chord <= chord * chord")
-    return links.union(touching.select(link).distinct())
+    tree = BoxTree(targets, site_count, ["chord", "other_cell"], cells.facts["fullest"])
+    touching = tree.nearest(spread(probes, search, site_count), search).where("squared_chord <= chord * chord")
+    return links.union(touching.select(_LINK).distinct())
+
+
+def _nearby_crowds(crowded: DataFrame, crowd_count: int) -> DataFrame:
+    """Pairs of crowded cells whose bounding boxes are in reach, ``certain`` to touch if their rims are too.
+
+    A cell's *rim* is its six sites that lie farthest out along the axes.
+    """
+    rim = F.array(*(F.expr(f"{end}_by(struct(x, y, z), {axis})") for end in ("min", "max") for axis in AXES))
+    crowds = crowded.groupBy("chord", *CELL, "cell").agg(rim.alias("rim"))
+    anchored = crowds.withColumns({axis: F.col("rim")[0][axis] for axis in AXES})
+    box_gap = squared_length(
+        "greatest(array_min(rim.{a}) - array_max(other_rim.{a}), array_min(other_rim.{a}) - array_max(rim.{a}), 0D)"
+    )
+    in_reach = squared_length("one.{a} - two.{a}") + " <= chord * chord"
+    # Any two sites of cells that touch are at most three radii apart.
+    return (
+        near_pairs(anchored, as_other(anchored, "cell", "rim"), crowd_count, radius="3 * chord")
+        .where(f"cell < other_cell AND {box_gap} <= chord * chord")
+        .selectExpr(*_LINK, f"exists(rim, one -> exists(other_rim, two -> {in_reach})) AS certain")
+    )
 
 
 def _cores(

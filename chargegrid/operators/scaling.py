@@ -19,8 +19,8 @@ ROWS_PER_KEY = 100_000
 MAX_HOT_KEYS = 10_000
 # A sieve has at most this many words of 64 bits, which is 16 MB to broadcast.
 MAX_SIEVE_WORDS = 2**21
-# A distributed sort gives each task about this many rows.
-ROWS_PER_SORT_TASK = 100_000
+# Where a step's tasks are counted from its rows, each gets up to about this many, and none is worth starting for few.
+ROWS_PER_TASK, FEWEST_ROWS_PER_TASK = 100_000, 2_000
 
 # The rows by which a key on the verge of being hot is expected to show in the estimate of key sizes.
 _WITNESSES = 100
@@ -109,9 +109,17 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_size:
     return rows.join(F.broadcast(marks), is_marked, "left_semi")
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash the rows over all shuffle partitions, for steps whose work is far greater than their input's size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+def spread(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Hash about ``size`` rows over many tasks, for a step that is far more work than its input's bytes suggest.
+
+    Adaptive execution goes by bytes, so left to itself it would give such a step too few.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(min(cores, size // FEWEST_ROWS_PER_TASK), _tasks_for(size)), *keys)
+
+
+def _tasks_for(size: int) -> int:
+    return max(1, math.ceil(size / ROWS_PER_TASK))
 
 
 def widen(scan: DataFrame, key: str) -> DataFrame:
@@ -128,7 +136,7 @@ def sort_across_tasks(rows: DataFrame, order: Sequence[Column | str], size: int
 
     Given a bound on their ``size``, the number of partitions follows the data instead of the session's setting.
     """
-    tasks = [] if size is None else [max(1, math.ceil(size / ROWS_PER_SORT_TASK))]
+    tasks = [] if size is None else [_tasks_for(size)]
     in_order = rows.repartitionByRange(*tasks, *order).sortWithinPartitions(*order)
     return in_order.withColumn("slot", F.monotonically_increasing_id())
 

@@ -48,7 +48,7 @@ def score_clusters(clustering: Clustering, exact: bool = True) -> DataFrame:
     sizes = clouds.rows.select(*_CLUSTER, "points", "blocks")
     dealt = lookup(members.select(*_CLUSTER, "site", *AXES, "weight"), sizes, _CLUSTER, "inner", clouds.size)
     sites = settle(dealt.withColumn("block_no", F.pmod(F.xxhash64(*AXES), "blocks")))
-    angles = _pair_blocks(_requests(sites.rows, clouds), sites).mapInArrow(sum_block_distances, _ANGLES)
+    angles = _pair_blocks(_requests(sites, clouds), sites).mapInArrow(sum_block_distances, _ANGLES)
     site = [*_CLUSTER, "points", "site", "weight"]
     # The mean to a site's own cluster includes the point itself, at distance 0, and is corrected for that.
     distances = (
@@ -132,13 +132,14 @@ def _thin(members: DataFrame, clouds: Settled) -> DataFrame:
     ).rows
 
 
-def _requests(sites: DataFrame, clouds: Settled) -> DataFrame:
+def _requests(sites: Settled, clouds: Settled) -> DataFrame:
     """For each block and ``target`` cluster, the block's ``sites`` that need their mean distance to that cluster."""
     variance = f"greatest(1 - x * x - y * y - z * z, 0D) + {_VARIANCE_MARGIN}D AS variance"
     targets = clouds.rows.selectExpr("model", "cluster AS target", *AXES, "blocks AS weight", variance)
     tree = BoxTree(targets, clouds.size, ["model"], widest=clouds.size)
-    rivals = tree.contenders(sites.drop("blocks"), ["model", "site"], excluding="cluster")
-    own = sites.withColumn("target", F.col("cluster"))
+    key = ["model", "site"]
+    rivals = tree.contenders(spread(sites.rows.drop("blocks"), key, sites.size), key, excluding="cluster")
+    own = sites.rows.withColumn("target", F.col("cluster"))
     return (
         own.unionByName(rivals.withColumnRenamed("target_weight", "blocks"))
         .groupBy(*_CLUSTER, "points", "block_no", "target", "blocks")
@@ -153,7 +154,7 @@ def _pair_blocks(requests: DataFrame, sites: Settled) -> DataFrame:
     blocks = sites.rows.groupBy(*_CLUSTER, "block_no").agg(places).toDF(*key, "block")
     wanted = requests.withColumn("target_block", F.expr("explode(sequence(0, blocks - 1))"))
     if is_small(sites.size):
-        pairs = spread(wanted, *key, "cluster", "block_no").join(F.broadcast(blocks), key)
+        pairs = spread(wanted, [*key, "cluster", "block_no"], sites.size).join(F.broadcast(blocks), key)
     else:
         # Checkpointed, the blocks are shuffled afresh, which lets adaptive execution split a much-wanted one.
         pairs = wanted.join(sized(settle(blocks).rows, sites.size), key)

@@ -1,9 +1,11 @@
 """Searches that a fixed grid cannot bound: nearest neighbours at any distance, and counts in packed places.
 
-Targets are sorted along a Z-order curve and packed into blocks, and the blocks' bounding boxes are packed again until
-few are left: a packed R-tree (Kamel and Faloutsos, 1993) with one DataFrame per level. A search joins its probes to
-one level after the other and keeps only the boxes that can matter. Blocks hold equal numbers of targets, so dense
-places get small boxes rather than large groups.
+*Targets* are sorted along a Z-order curve and packed into blocks, and the blocks' bounding boxes are packed again until
+few are left: a packed R-tree (Kamel and Faloutsos, 1993) with one DataFrame per level. Blocks hold equal numbers of
+targets, so dense places get small boxes rather than large groups.
+
+A search joins its *probes* to one level after the other. Each probe carries a ``bound``, the squared chord beyond which
+nothing can matter to it, and goes on only into the boxes within that bound.
 """
 
 from __future__ import annotations
@@ -11,12 +13,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargegrid.functions.sphere import AXES
-from chargegrid.operators.scaling import settle, sized, sort_across_tasks, spread
+from chargegrid.functions.sphere import AXES, squared_length
+from chargegrid.operators.scaling import is_small, lookup, settle, sort_across_tasks
 
 # The entries in one block, and the most that are left unpacked at the top.
 BLOCK_ENTRIES = 32
@@ -27,16 +30,10 @@ _SAMPLE = ("target", "variance", *(f"sample_{axis}" for axis in AXES))
 _BOX = tuple(f"{side}_{axis}" for side in ("min", "max") for axis in AXES)
 _ENTRY = ("child", "target_weight", *_SAMPLE, *_BOX)
 
-
-def _squared(length: str) -> str:
-    """SQL for the squared length of a vector, given SQL for its component along the axis ``{a}``."""
-    return " + ".join(f"({length}) * ({length})".format(a=axis) for axis in AXES)
-
-
 # Squared chords from a probe to the nearest and the farthest spot of an entry's box, and to its sample.
-_NEAR = _squared("IF({a} < min_{a}, min_{a} - {a}, IF({a} > max_{a}, {a} - max_{a}, 0D))")
-_FAR = _squared("greatest({a} - min_{a}, max_{a} - {a})")
-_TO_SAMPLE = _squared("{a} - sample_{a}")
+_NEAR = squared_length("IF({a} < min_{a}, min_{a} - {a}, IF({a} > max_{a}, {a} - max_{a}, 0D))")
+_FAR = squared_length("greatest({a} - min_{a}, max_{a} - {a})")
+_TO_SAMPLE = squared_length("{a} - sample_{a}")
 
 # The mean great-circle distance to a cloud is at least the distance to its centroid. By Jensen's inequality it is at
 # most the root-mean-square distance, up to about 45 degrees; beyond that the triangle inequality takes over.
@@ -44,18 +41,22 @@ _AT_MOST = """CASE
     WHEN to_sample + variance <= 0.5 OR variance = 0 THEN to_sample + variance
     ELSE pow(sqrt(to_sample) + 4 * sqrt(variance), 2) END"""
 
+# The shifts and masks that move the bits of a 32-bit number to every other place of a 64-bit one.
+_SPACING_STEPS = {
+    16: 0x0000FFFF0000FFFF,
+    8: 0x00FF00FF00FF00FF,
+    4: 0x0F0F0F0F0F0F0F0F,
+    2: 0x3333333333333333,
+    1: 0x5555555555555555,
+}
 
-def _z_order() -> str:
-    """SQL for the sample's place on a curve through latitude and longitude, at 31 bits each."""
-    masks = {shift: sum(1 << bit for bit in range(63) if not bit // shift % 2) for shift in (16, 8, 4, 2, 1)}
-    steps = "array(" + ", ".join(f"struct({shift} AS shift, {mask}L AS mask)" for shift, mask in masks.items()) + ")"
 
-    def every_other_bit(angle: str) -> str:
-        position = f"bigint(({angle} / pi() + 1) * {2**30 - 1})"
-        return f"aggregate({steps}, {position}, (bits, step) -> (bits | shiftleft(bits, step.shift)) & step.mask)"
+class _Level(NamedTuple):
+    """Blocks of ``entries`` under their ``keys``, and a bound on the number of entries in all of them."""
 
-    north, east = "atan2(sample_z, hypot(sample_x, sample_y))", "atan2(sample_y, sample_x)"
-    return f"shiftleft({every_other_bit(north)}, 1) | {every_other_bit(east)}"
+    blocks: DataFrame
+    keys: Sequence[str]
+    size: int
 
 
 class BoxTree:
@@ -64,7 +65,8 @@ class BoxTree:
     A target is a spot, with variance 0, or a cloud of spots given by its centroid. With ``scope`` columns there is a
     separate tree for each of their values; ``widest`` bounds the targets of one scope if the caller knows it.
 
-    Both sides of every join here are freshly shuffled, so adaptive execution splits a block that many probes want.
+    Probes have ``x, y, z`` too. If they come partitioned by their key, a tree small enough to broadcast is searched
+    without any further shuffle.
     """
 
     def __init__(self, targets: DataFrame, size: int, scope: Sequence[str] = (), widest: int | None = None):
@@ -77,31 +79,31 @@ class BoxTree:
             "target AS child",
             "weight AS target_weight",
             "variance",
+            f"{_z_order()} AS curve",
             *(f"{axis} AS {role}_{axis}" for role in ("sample", "min", "max") for axis in AXES),
-        ).withColumn("curve", F.expr(_z_order()))
-        # From the top down, each level's blocks, ready to join.
-        self._levels: list[DataFrame] = []
+        )
+        levels = []
         while widest > ROOT_ENTRIES:
             blocks = settle(self._pack(entries, size))
-            self._levels.insert(0, sized(blocks.rows.selectExpr("child AS block", "entries"), size))
+            levels.append(_Level(blocks.rows.selectExpr("child AS block", "entries"), ["block"], size))
             entries, size, widest = blocks.rows, blocks.size, math.ceil(widest / BLOCK_ENTRIES)
-        self._roots = entries.groupBy(*scope).agg(F.collect_list(F.struct(*_ENTRY)).alias("entries"))
-        self._root_entries = size
+        roots = entries.groupBy(*scope).agg(F.collect_list(F.struct(*_ENTRY)).alias("entries"))
+        self._levels = [_Level(roots, scope, size), *reversed(levels)]
 
     def nearest(self, probes: DataFrame, key: Sequence[str]) -> DataFrame:
         """Each probe, identified by ``key``, with the ``squared_chord`` to the nearest spot of its scope, if any."""
         carried = [F.first(name).alias(name) for name in probes.columns if name not in key]
-        leaves = self._open(self._descend(probes, key, "true"), len(self._levels))
-        return leaves.groupBy(*key).agg(*carried, F.min("near").alias("squared_chord"))
+        spots = _open(self._descend(probes, key, "true"), self._levels[-1])
+        return spots.groupBy(*key).agg(*carried, F.min("near").alias("squared_chord"))
 
     def contenders(self, probes: DataFrame, key: Sequence[str], excluding: str) -> DataFrame:
         """Each probe with every ``target`` (and ``target_weight``) that may be nearest to it on average.
 
         The target named in the probe's column ``excluding`` is left out.
         """
-        eligible, depth = f"target != {excluding}", len(self._levels)
-        frontier = self._tighten(self._descend(probes, key, eligible), depth, key, eligible)
-        return self._open(frontier, depth).where(eligible).select(*probes.columns, "target", "target_weight")
+        eligible, leaves = f"target != {excluding}", self._levels[-1]
+        frontier = _tighten(self._descend(probes, key, eligible), leaves, key, eligible)
+        return _open(frontier, leaves).where(eligible).select(*probes.columns, "target", "target_weight")
 
     def weights_within(self, probes: DataFrame, chord: float) -> DataFrame:
         """Rows of probe, scope and ``target_weight`` that add up to the weight within the chord of each probe.
@@ -111,55 +113,68 @@ class BoxTree:
         """
         carried = [*probes.columns, *(name for name in self._scope if name not in probes.columns)]
         frontier, found = probes.withColumn("bound", F.lit(chord * chord)), []
-        for depth in range(len(self._levels) + 1):
-            entries = self._open(frontier, depth)
+        for level in self._levels:
+            entries = _open(frontier, level)
             found.append(entries.where(f"{_FAR} <= bound").select(*carried, "target_weight"))
             frontier = entries.where(f"{_FAR} > bound").selectExpr(*carried, "bound", "child AS block")
         return reduce(DataFrame.union, found)
 
     def _pack(self, entries: DataFrame, size: int) -> DataFrame:
         """Runs of entries along the curve as blocks, each described as an entry of the level above."""
-        in_order = sort_across_tasks(
-            entries.select(*self._scope, *_ENTRY, "curve"), [*self._scope, "curve", "sample_x", "child"], size
-        )
+        order = [*self._scope, "curve", "sample_x", "child"]
+        in_order = sort_across_tasks(entries.select(*self._scope, *_ENTRY, "curve"), order, size)
         summary = [
             "min(slot) AS child",
             "min(curve) AS curve",
             "sum(target_weight) AS target_weight",
             *(f"min_by({name}, slot) AS {name}" for name in _SAMPLE),
-            *(f"{name[:3]}({name}) AS {name}" for name in _BOX),
+            *(f"{side}({side}_{axis}) AS {side}_{axis}" for side in ("min", "max") for axis in AXES),
             f"collect_list(struct({', '.join(_ENTRY)})) AS entries",
         ]
         run = F.expr(f"slot DIV {BLOCK_ENTRIES}").alias("run")
         return in_order.groupBy(*self._scope, run).agg(*map(F.expr, summary)).drop("run")
 
-    def _open(self, frontier: DataFrame, depth: int) -> DataFrame:
-        """Each probe with those entries of its ``block`` (at depth 0, of its root) that lie within its ``bound``."""
-        if depth:
-            opened = frontier.join(self._levels[depth - 1], "block")
-        elif self._scope:
-            known = [name for name in self._scope if name in frontier.columns]
-            opened = frontier.join(sized(self._roots, self._root_entries), known)
-        else:
-            opened = frontier.withColumn("entries", self._roots.scalar())
-        entries = opened.select("*", F.inline_outer("entries")).drop("entries")
-        return entries.withColumn("near", F.expr(_NEAR)).where("near <= bound AND child IS NOT NULL")
-
-    def _tighten(self, frontier: DataFrame, depth: int, key: Sequence[str], eligible: str) -> DataFrame:
-        """Lower each probe's bound to its best sample at this depth, and drop the blocks that it then excludes."""
-        by = [*key, "block"] if depth else list(key)
-        carried = [f"first({name}) AS {name}" for name in frontier.columns if name not in (*by, "bound")]
-        measures = [f"min(least(bound, IF({eligible}, {_AT_MOST}, NULL))) AS bound", "min(near) AS near"]
-        entries = self._open(frontier, depth).withColumn("to_sample", F.expr(_TO_SAMPLE))
-        blocks = entries.groupBy(*by).agg(*map(F.expr, carried + measures))
-        if depth:
-            blocks = blocks.withColumn("bound", F.min("bound").over(Window.partitionBy(*key))).where("near <= bound")
-        return blocks.drop("near")
-
     def _descend(self, probes: DataFrame, key: Sequence[str], eligible: str) -> DataFrame:
         """Each probe with the lowest-level blocks that may hold its answer."""
-        frontier = spread(probes, *key).withColumn("bound", F.lit(math.inf))
-        for depth in range(len(self._levels)):
-            entries = self._open(self._tighten(frontier, depth, key, eligible), depth)
+        frontier = probes.withColumn("bound", F.lit(math.inf))
+        for level in self._levels[:-1]:
+            entries = _open(_tighten(frontier, level, key, eligible), level)
             frontier = entries.selectExpr(*probes.columns, "bound", "child AS block")
         return frontier
+
+
+def _open(frontier: DataFrame, level: _Level) -> DataFrame:
+    """Each probe with those entries of its block that lie within its ``bound``, and how ``near`` they are."""
+    keys = [name for name in level.keys if name in frontier.columns]
+    if not keys:
+        opened = frontier.withColumn("entries", level.blocks.scalar())
+    else:
+        # Finding the blocks that many probes want reads the frontier a second time, which must not repeat the search.
+        probes = frontier if is_small(level.size) else settle(frontier).rows
+        opened = lookup(probes, level.blocks, keys, "inner", level.size)
+    entries = opened.select("*", F.inline_outer("entries")).drop("entries")
+    return entries.withColumn("near", F.expr(_NEAR)).where("near <= bound AND child IS NOT NULL")
+
+
+def _tighten(frontier: DataFrame, level: _Level, key: Sequence[str], eligible: str) -> DataFrame:
+    """Lower each probe's bound to its best eligible sample on this level, and drop the blocks that it then excludes."""
+    has_blocks = "block" in level.keys
+    by = [*key, "block"] if has_blocks else list(key)
+    carried = [f"first({name}) AS {name}" for name in frontier.columns if name not in (*by, "bound")]
+    measures = [f"min(least(bound, IF({eligible}, {_AT_MOST}, NULL))) AS bound", "min(near) AS near"]
+    entries = _open(frontier, level).withColumn("to_sample", F.expr(_TO_SAMPLE))
+    blocks = entries.groupBy(*by).agg(*map(F.expr, carried + measures))
+    if has_blocks:
+        blocks = blocks.withColumn("bound", F.min("bound").over(Window.partitionBy(*key))).where("near <= bound")
+    return blocks.drop("near")
+
+
+def _z_order() -> str:
+    """SQL for the place of ``x, y, z`` on a curve that interleaves latitude and longitude, at 31 bits each."""
+    steps = ", ".join(f"struct({shift} AS shift, {mask}L AS mask)" for shift, mask in _SPACING_STEPS.items())
+
+    def every_other_bit(angle: str) -> str:
+        start = f"bigint(({angle} / pi() + 1) * {2**30 - 1})"
+        return f"aggregate(array({steps}), {start}, (bits, step) -> (bits | shiftleft(bits, step.shift)) & step.mask)"
+
+    return f"shiftleft({every_other_bit('atan2(z, hypot(x, y))')}, 1) | {every_other_bit('atan2(y, x)')}"

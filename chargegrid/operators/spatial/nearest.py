@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chargegrid.config import EARTH_RADIUS_M, Lattice
 from chargegrid.functions.sphere import chord_of, is_located, metres_of, squared_chord_between, unit_vector
-from chargegrid.operators.scaling import settle
+from chargegrid.operators.scaling import settle, spread
 from chargegrid.operators.spatial.boxtree import BoxTree
 from chargegrid.operators.spatial.lattice import columns_over, node_coordinates, rows_over
 
@@ -70,9 +70,10 @@ def _stamp(nodes: DataFrame, spots: DataFrame, reach_m: float, lattice: Lattice)
 def _stamp_then_search(nodes: DataFrame, spots: DataFrame, reach_m: float, lattice: Lattice) -> DataFrame:
     targets = settle(spots.withColumns({"target": F.monotonically_increasing_id(), **unit_vector()}))
     stamped = settle(_stamp(nodes, targets.rows, reach_m, lattice), reached=F.count("squared_chord"))
-    if not targets.size or stamped.facts["reached"] == stamped.size:
+    unreached = stamped.size - stamped.facts["reached"]
+    if not (targets.size and unreached):
         return stamped.rows
     remote = stamped.rows.where("squared_chord IS NULL").drop("squared_chord").withColumns(unit_vector())
     tree = BoxTree(targets.rows.selectExpr("*", "1L AS weight", "0D AS variance"), targets.size)
-    searched = tree.nearest(remote, _NODE).select(stamped.rows.columns)
+    searched = tree.nearest(spread(remote, _NODE, unreached), _NODE).select(stamped.rows.columns)
     return stamped.rows.where("squared_chord IS NOT NULL").union(searched)

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from chargegrid.config import Lattice
 from chargegrid.functions.columns import computed_once
 from chargegrid.functions.sphere import is_located
-from chargegrid.operators.scaling import lookup, settle, spread
+from chargegrid.operators.scaling import lookup, settle
 from chargegrid.operators.spatial.lattice import columns_over, node_coordinates, rows_over
 
 _POLYGON = ("feature_no", "district", "polygon_no")
+_NODES_PER_PIECE = 64
 
 _MEETS_PARALLEL = "latitude >= least(edge.y1, edge.y2) AND latitude <= greatest(edge.y1, edge.y2)"
 _MEETING_POINT = (
@@ -62,33 +63,45 @@ def _first_outline(hits: DataFrame, *place: str) -> DataFrame:
 def lattice_nodes(outlines: DataFrame, lattice: Lattice = Lattice()) -> DataFrame:
     """The nodes strictly inside an outline: ``row_no, col_no, latitude, longitude, district, feature_no``.
 
-    Each polygon generates its own nodes row by row, so nothing is joined, no empty land is visited, and the rows of
-    one huge polygon go to many tasks.
+    Each polygon generates its own nodes row by row, so nothing is joined and no empty land is visited. The rows are
+    dealt out in short pieces first, so that one huge polygon is filled by many tasks.
     """
     coordinates = node_coordinates(lattice)
-    cuts = (
+    pieces = (
+        _inner_spans(outlines, lattice)
+        .withColumn("side", F.lit(float(_NODES_PER_PIECE * lattice.step)))
+        .withColumn("piece", _cells_over("west", "east"))
+        .repartition("feature_no", "row_no", "piece")
+    )
+    columns = columns_over(lattice, "greatest(west, piece * side)", "least(east, (piece + 1) * side)")
+    inside = (
+        pieces.withColumn("col_no", columns)
+        .withColumns(coordinates)
+        .where(is_located() & F.expr("longitude > west AND longitude < east"))
+    )
+    nodes = _first_outline(inside, "row_no", "col_no").withColumns(coordinates)
+    return nodes.select("row_no", "col_no", "latitude", "longitude", "district", "feature_no")
+
+
+def _inner_spans(outlines: DataFrame, lattice: Lattice) -> DataFrame:
+    """The open stretches, from ``west`` to ``east``, of each lattice row that lie inside each polygon."""
+    lines = (
         _edges(_polygons(outlines))
         .withColumn("row_no", rows_over(lattice, "least(edge.y1, edge.y2)", "greatest(edge.y1, edge.y2)"))
-        .withColumn("latitude", coordinates["latitude"])
+        .withColumn("latitude", node_coordinates(lattice)["latitude"])
         .where(_MEETS_PARALLEL)
-        .selectExpr(*_POLYGON, "row_no", f"{_CUT} AS cut")
+        .groupBy(*_POLYGON, "row_no")
+        .agg(F.expr(f"collect_list({_CUT}) AS cuts"))
     )
-    lines = spread(cuts, "feature_no", "row_no").groupBy(*_POLYGON, "row_no").agg(F.collect_list("cut").alias("cuts"))
     # Between two neighbouring ends of cuts a row is wholly inside or outside, so its middle decides for all its nodes.
-    spans = (
+    return (
         lines.withColumn("ends", F.expr("sort_array(array_union(cuts.west, cuts.east))"))
         .selectExpr("*", "posexplode_outer(ends) AS (position, west)")
         .withColumn("east", F.expr("get(ends, position + 1)"))
         .withColumn("longitude", F.expr("west / 2 + east / 2"))
         .where(f"east IS NOT NULL AND {_IS_INSIDE}")
+        .select("feature_no", "district", "row_no", "west", "east")
     )
-    inside = (
-        spans.withColumn("col_no", columns_over(lattice, "west", "east"))
-        .withColumns(coordinates)
-        .where(is_located() & F.expr("longitude > west AND longitude < east"))
-    )
-    nodes = _first_outline(inside, "row_no", "col_no").withColumns(coordinates)
-    return nodes.select("row_no", "col_no", "latitude", "longitude", "district", "feature_no")
 
 
 def locate_places(places: DataFrame, outlines: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def as_if_huge():
         patch.setattr(scaling, "BROADCAST_ROWS", 0)
         patch.setattr(scaling, "ROWS_PER_KEY", 5)
         patch.setattr(scaling, "MAX_HOT_KEYS", 7)
-        patch.setattr(scaling, "ROWS_PER_SORT_TASK", 40)
+        patch.setattr(scaling, "ROWS_PER_TASK", 40)
         patch.setattr(dbscan, "CROWD_SITES", 3)
         patch.setattr(boxtree, "BLOCK_ENTRIES", 6)
         patch.setattr(boxtree, "ROOT_ENTRIES", 6)
