@@ -9,22 +9,39 @@ from chargegrid.operators import demand
 from chargegrid.schemas import TABLES
 from tests.helpers import frame, tuples
 
-# The EVs and charge points of districts 1 to 20.
-EVS = [
-    *(2206, 2192, 870, 755, 1282, 1419, 13644, 15338, 6617, 1623),
-    *(4133, 4078, 5317, 2912, 9122, 10520, 9349, 1682, 2179, 1692),
-]
-POINTS = [200, 212, 66, 342, 179, 93, 207, 2223, 438, 540, 141, 463, 253, 423, 343, 893, 756, 230, 258, 152]
-
-
-def project(spark, evs, points, outlook=Outlook()):
-    rows = ({"district": at + 1, "evs": evs[at], "points": points[at]} for at in range(len(evs)))
+# Each district's EVs and charge points.
+CITY = {
+    1: (2206, 200),
+    2: (2192, 212),
+    3: (870, 66),
+    4: (755, 342),
+    5: (1282, 179),
+    6: (1419, 93),
+    7: (13644, 207),
+    8: (15338, 2223),
+    9: (6617, 438),
+    10: (1623, 540),
+    11: (4133, 141),
+    12: (4078, 463),
+    13: (5317, 253),
+    14: (2912, 423),
+    15: (9122, 343),
+    16: (10520, 893),
+    17: (9349, 756),
+    18: (1682, 230),
+    19: (2179, 258),
+    20: (1692, 152),
+}
+
+
+def project(spark, districts, outlook=Outlook()):
+    rows = ({"district": district, "evs": evs, "points": points} for district, (evs, points) in districts.items())
     return demand.project_deficit(frame(spark, TABLES["pressure"], rows), outlook)
 
 
 @pytest.fixture(scope="module")
 def projections(spark):
-    return project(spark, EVS, POINTS)
+    return project(spark, CITY)
 
 
 def test_total_deficits(projections):
@@ -60,13 +77,14 @@ def test_districts_to_equip_first(projections):
 
 
 def test_growth_is_truncated_in_doubles_and_no_points_give_the_sentinel(spark):
-    projection = demand.slice_projection(project(spark, [100], [0]), "central", 2)
+    projection = demand.slice_projection(project(spark, {1: (100, 0)}), "central", 2)
     assert tuples(projection, "projected_evs", "projected_pressure") == [(195, 999.0)]
 
 
 def test_another_outlook(spark):
     outlook = Outlook(growth_rates=(("double", 1),), horizons=(7,), target_pressure=20, mwh_per_point=4)
-    rows = tuples(project(spark, [10], [4], outlook), "scenario", "horizon", "projected_evs", "deficit", "added_mwh")
+    projections = project(spark, {1: (10, 4)}, outlook)
+    rows = tuples(projections, "scenario", "horizon", "projected_evs", "deficit", "added_mwh")
     assert rows == [("double", 7, 1280, 60, 240.0)]
 
 
