@@ -15,6 +15,15 @@ from chargegrid.config import EARTH_RADIUS_M
 
 AXES = ("x", "y", "z")
 
+# The shifts and masks that move the bits of a 32-bit number to every other place of a 64-bit one.
+_SPACING_STEPS = {
+    16: 0x0000FFFF0000FFFF,
+    8: 0x00FF00FF00FF00FF,
+    4: 0x0F0F0F0F0F0F0F0F,
+    2: 0x3333333333333333,
+    1: 0x5555555555555555,
+}
+
 
 def is_located(latitude: str = "latitude", longitude: str = "longitude") -> Column:
     """Whether the coordinates are a place on the globe; false for nulls and NaN."""
@@ -61,3 +70,20 @@ def squared_chord_between(latitude: str, longitude: str, other_latitude: str, ot
     east = f"sin(radians({other_longitude} - {longitude}) / 2)"
     narrowing = f"cos(radians({latitude})) * cos(radians({other_latitude}))"
     return F.expr(f"4 * ({north} * {north} + {narrowing} * {east} * {east})")
+
+
+def z_order() -> Column:
+    """The place of ``x, y, z`` on a curve that keeps neighbours together, to about a centimetre.
+
+    The longest coordinate picks one of six faces, on which the other two are interleaved. Unlike a curve through
+    latitude and longitude, this one is not stretched near the poles.
+    """
+    steps = ", ".join(f"struct({shift} AS shift, {mask}L AS mask)" for shift, mask in _SPACING_STEPS.items())
+
+    def every_other_bit(coordinate: str) -> str:
+        start = f"bigint(({coordinate} + 1) * {2**29})"
+        return f"aggregate(array({steps}), {start}, (bits, step) -> (bits | shiftleft(bits, step.shift)) & step.mask)"
+
+    face = "array_position(array(x, -x, y, -y, z, -z), greatest(abs(x), abs(y), abs(z)))"
+    first, second = every_other_bit(f"IF({face} <= 2, y, x)"), every_other_bit(f"IF({face} >= 5, y, z)")
+    return F.expr(f"shiftleft({face}, 60) | shiftleft({first}, 1) | {second}")

@@ -4,9 +4,9 @@ A clustered point scores ``(b - a) / max(a, b)``, where ``a`` is its mean distan
 its least mean distance to another cluster. A cluster's only point scores 0, and noise plays no part.
 
 Bounds from the clusters' centroids and variances leave about one other cluster that can be a site's nearest. Distances
-to that one and to its own are summed block against block, so no row is ever made for a pair of sites and a giant
-cluster is spread over many tasks. The exact score still costs the square of a cluster's sites in arithmetic. With
-``exact=False`` large clusters are first thinned, which makes the cost linear at a loss well under 0.02.
+to that one and to its own are summed block against block, so no row is ever made for a pair of sites. The far parts of
+a giant cluster are summed through stand-ins, which changes nothing above rounding and keeps the cost near-linear. With
+``exact=False`` large clusters are first thinned, which is far cheaper still at a loss well under 0.02.
 """
 
 from __future__ import annotations
@@ -14,15 +14,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chargegrid.functions.numeric import total
 from chargegrid.functions.sphere import AXES, squared_chord
 from chargegrid.operators.clusters import summarise_models
 from chargegrid.operators.dbscan import Clustering, cluster_names
 from chargegrid.operators.scaling import Settled, is_small, lookup, settle, sized, spread
 from chargegrid.operators.spatial.boxtree import BoxTree
+from chargegrid.operators.spatial.farfield import in_compact_blocks, pair_with_stand_ins
 from chargegrid.operators.spatial.kernels import sum_block_distances
 
 # A cluster is dealt into blocks of about this many sites.
 BLOCK_SITES = 2048
+# A cluster with more blocks than this is a giant, for which stand-ins are quicker than visiting every site.
+MAX_BLOCKS = 32
 
 # Thinning merges the sites within cells of which this many span a cluster's mean radius.
 _CELLS_PER_RADIUS = 32
@@ -32,6 +36,7 @@ _HEAVY_CELL, _FINE_BITS = 64, 3
 # More than rounding can take from a variance computed as 1 - |centroid|^2; about 6 m of spread.
 _VARIANCE_MARGIN = 1e-12
 _CLUSTER = ["model", "cluster"]
+_BLOCK = ["model", "target", "target_block"]
 _ANGLES = "model int, cluster bigint, points bigint, target bigint, site bigint, weight bigint, angle double"
 _SCORE = """CASE
     WHEN b IS NULL THEN NULL
@@ -45,10 +50,9 @@ def score_clusters(clustering: Clustering, exact: bool = True) -> DataFrame:
     if not exact and clouds.facts["large"]:
         members = _thin(members, clouds)
         clouds = _clouds(members)
-    sizes = clouds.rows.select(*_CLUSTER, "points", "blocks")
-    dealt = lookup(members.select(*_CLUSTER, "site", *AXES, "weight"), sizes, _CLUSTER, "inner", clouds.size)
-    sites = settle(dealt.withColumn("block_no", F.pmod(F.xxhash64(*AXES), "blocks")))
-    angles = _pair_blocks(_requests(sites, clouds), sites).mapInArrow(sum_block_distances, _ANGLES)
+    sites = _in_blocks(members, clouds)
+    pairs = _pair_blocks(_requests(sites, clouds), sites, clouds.facts["giant_sites"])
+    angles = pairs.select(*_CLUSTER, "points", "target", "sites", "block").mapInArrow(sum_block_distances, _ANGLES)
     site = [*_CLUSTER, "points", "site", "weight"]
     # The mean to a site's own cluster includes the point itself, at distance 0, and is corrected for that.
     distances = (
@@ -96,11 +100,28 @@ def _centroid() -> list[Column]:
     return [F.expr(f"sum(weight * {axis}) / sum(weight) AS {axis}") for axis in AXES]
 
 
+def _is_giant() -> Column:
+    return F.col("blocks") > MAX_BLOCKS
+
+
 def _clouds(members: DataFrame) -> Settled:
-    """Each cluster's points, centroid and number of blocks. The fact ``large`` counts those with several blocks."""
-    blocks = F.ceil(F.count("*") / BLOCK_SITES).alias("blocks")
-    clouds = members.groupBy(*_CLUSTER).agg(F.sum("weight").alias("points"), blocks, *_centroid())
-    return settle(clouds, large=F.expr("count_if(blocks > 1)"))
+    """Each cluster's points, centroid and number of blocks. A ``large`` cluster is one with several blocks."""
+    clouds = members.groupBy(*_CLUSTER).agg(F.sum("weight").alias("points"), F.count("*").alias("sites"), *_centroid())
+    return settle(
+        clouds.withColumn("blocks", F.ceil(F.col("sites") / BLOCK_SITES)),
+        large=F.expr("count_if(blocks > 1)"),
+        giant_sites=total(F.when(_is_giant(), F.col("sites"))),
+    )
+
+
+def _in_blocks(members: DataFrame, clouds: Settled) -> Settled:
+    """The members with their ``block_no`` and their cluster's ``points`` and ``blocks``."""
+    sizes = clouds.rows.select(*_CLUSTER, "points", "blocks")
+    sites = lookup(members.select(*_CLUSTER, "site", *AXES, "weight"), sizes, _CLUSTER, "inner", clouds.size)
+    dealt = sites.where(~_is_giant()).withColumn("block_no", F.pmod(F.xxhash64(*AXES), "blocks"))
+    if giant_sites := clouds.facts["giant_sites"]:
+        dealt = dealt.unionByName(in_compact_blocks(sites.where(_is_giant()), giant_sites))
+    return settle(dealt)
 
 
 def _thin(members: DataFrame, clouds: Settled) -> DataFrame:
@@ -147,15 +168,29 @@ def _requests(sites: Settled, clouds: Settled) -> DataFrame:
     )
 
 
-def _pair_blocks(requests: DataFrame, sites: Settled) -> DataFrame:
-    """Each request beside every ``block`` of its target, whose places carry their ``share`` of that cluster."""
-    key = ["model", "target", "target_block"]
-    places = F.collect_list(F.struct(*AXES, F.expr("weight / points AS share")))
-    blocks = sites.rows.groupBy(*_CLUSTER, "block_no").agg(places).toDF(*key, "block")
+def _pair_blocks(requests: DataFrame, sites: Settled, giant_sites: int) -> DataFrame:
+    """Each request beside every ``block`` that it takes to make up its target."""
+    if not giant_sites:
+        return _pair_with_every_block(requests, sites)
+    requests = settle(requests).rows
+    giants, key = _blocks(sites.rows.where(_is_giant())), [*_CLUSTER, "block_no", "target"]
+    return _pair_with_every_block(requests.where(~_is_giant()), sites).unionByName(
+        pair_with_stand_ins(requests.where(_is_giant()), key, giants, giant_sites)
+    )
+
+
+def _pair_with_every_block(requests: DataFrame, sites: Settled) -> DataFrame:
+    blocks = _blocks(sites.rows.where(~_is_giant()))
     wanted = requests.withColumn("target_block", F.expr("explode(sequence(0, blocks - 1))"))
     if is_small(sites.size):
-        pairs = spread(wanted, [*key, "cluster", "block_no"], sites.size).join(F.broadcast(blocks), key)
+        wanted = spread(wanted, [*_BLOCK, "cluster", "block_no"], sites.size)
     else:
         # Checkpointed, the blocks are shuffled afresh, which lets adaptive execution split a much-wanted one.
-        pairs = wanted.join(sized(settle(blocks).rows, sites.size), key)
-    return pairs.select(*_CLUSTER, "points", "target", "sites", "block")
+        blocks = settle(blocks).rows
+    return wanted.join(sized(blocks, sites.size), _BLOCK).drop("target_block")
+
+
+def _blocks(sites: DataFrame) -> DataFrame:
+    """The sites of each block as its places, which carry their ``share`` of the cluster."""
+    places = F.collect_list(F.struct(*AXES, F.expr("weight / points AS share")))
+    return sites.groupBy(*_CLUSTER, "block_no").agg(places).toDF(*_BLOCK, "block")

@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargegrid.functions.sphere import AXES, squared_length
+from chargegrid.functions.sphere import AXES, squared_length, z_order
 from chargegrid.operators.scaling import is_small, lookup, settle, sort_across_tasks
 
 # The entries in one block, and the most that are left unpacked at the top.
@@ -41,15 +41,6 @@ _AT_MOST = """CASE
     WHEN to_sample + variance <= 0.5 OR variance = 0 THEN to_sample + variance
     ELSE pow(sqrt(to_sample) + 4 * sqrt(variance), 2) END"""
 
-# The shifts and masks that move the bits of a 32-bit number to every other place of a 64-bit one.
-_SPACING_STEPS = {
-    16: 0x0000FFFF0000FFFF,
-    8: 0x00FF00FF00FF00FF,
-    4: 0x0F0F0F0F0F0F0F0F,
-    2: 0x3333333333333333,
-    1: 0x5555555555555555,
-}
-
 
 class _Level(NamedTuple):
     """Blocks of ``entries`` under their ``keys``, and a bound on the number of entries in all of them."""
@@ -73,13 +64,13 @@ class BoxTree:
         self._scope = list(scope)
         if widest is None:
             widest = targets.groupBy(*scope).count().agg(F.max("count")).first()[0] if scope and size else size
-        entries = targets.selectExpr(
+        entries = targets.withColumn("curve", z_order()).selectExpr(
             *scope,
             "target",
             "target AS child",
             "weight AS target_weight",
             "variance",
-            f"{_z_order()} AS curve",
+            "curve",
             *(f"{axis} AS {role}_{axis}" for role in ("sample", "min", "max") for axis in AXES),
         )
         levels = []
@@ -167,14 +158,3 @@ def _tighten(frontier: DataFrame, level: _Level, key: Sequence[str], eligible: s
     if has_blocks:
         blocks = blocks.withColumn("bound", F.min("bound").over(Window.partitionBy(*key))).where("near <= bound")
     return blocks.drop("near")
-
-
-def _z_order() -> str:
-    """SQL for the place of ``x, y, z`` on a curve that interleaves latitude and longitude, at 31 bits each."""
-    steps = ", ".join(f"struct({shift} AS shift, {mask}L AS mask)" for shift, mask in _SPACING_STEPS.items())
-
-    def every_other_bit(angle: str) -> str:
-        start = f"bigint(({angle} / pi() + 1) * {2**30 - 1})"
-        return f"aggregate(array({steps}), {start}, (bits, step) -> (bits | shiftleft(bits, step.shift)) & step.mask)"
-
-    return f"shiftleft({every_other_bit('atan2(z, hypot(x, y))')}, 1) | {every_other_bit('atan2(y, x)')}"

@@ -1,0 +1,94 @@
+"""Sums of distances to clusters too large to visit place by place: the interpolating treecode of Wang et al. (2020).
+
+Seen from afar, distance is a smooth function over a block of places, so a small grid of weighted *stand-ins* gives the
+same sum to ten digits or more, however many places the block has. Neighbouring blocks' stand-ins are condensed again,
+level by level. A request takes the coarsest stand-ins that are far enough from it, and only the blocks next to it in
+full, so its cost grows with the logarithm of the cluster.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chargegrid.functions.sphere import AXES, squared_length, z_order
+from chargegrid.operators.scaling import Settled, lookup, number_rows, settle, spread
+from chargegrid.operators.spatial.kernels import condense_blocks
+
+# The sites in a block, and the blocks that are condensed into one of the next level.
+BLOCK_SITES = 512
+BRANCHING = 8
+# Up to this many of a request's blocks are handed over together.
+_BUNDLE_BLOCKS = 64
+
+_CLUSTER = ["model", "target"]
+# Distance has a kink at a site and another at its antipode. A far block is clear of both by three times its radius, and
+# is small enough (about 600 km) to be drawn on a plane.
+_TO_SITES, _TO_ANTIPODES = squared_length("block_{a} - sites_{a}"), squared_length("block_{a} + sites_{a}")
+_IS_FAR = f"block_radius < 0.1 AND 3 * block_radius + sites_radius < sqrt(least({_TO_SITES}, {_TO_ANTIPODES}))"
+
+
+def in_compact_blocks(sites: DataFrame, size: int) -> DataFrame:
+    """Add a ``block_no`` such that the sites of a block, and blocks with close numbers, lie together."""
+    order = ["model", "cluster", "curve", "site"]
+    numbered = number_rows(sites.withColumn("curve", z_order()), order, "position", size)
+    return numbered.withColumn("block_no", F.expr(f"position DIV {BLOCK_SITES}")).drop("curve", "position")
+
+
+def pair_with_stand_ins(requests: DataFrame, key: Sequence[str], blocks: DataFrame, size: int) -> DataFrame:
+    """Each request beside every ``block`` of places or stand-ins that it takes to make up its target cluster once.
+
+    A request is identified by ``key``, which includes ``model, target``, and has ``sites``. The ``blocks`` of the
+    targets' ``size`` sites, from :func:`in_compact_blocks`, have ``model, target, target_block, block``.
+    """
+    levels = _levels(blocks)
+    offered = reduce(DataFrame.union, (level.rows.withColumn("height", F.lit(at)) for at, level in enumerate(levels)))
+    chosen = _choose(requests, key, levels).withColumn("bundle", F.expr(f"target_block DIV {_BUNDLE_BLOCKS}"))
+    # The stand-ins of all levels are fewer than the sites.
+    filled = lookup(chosen, offered, [*_CLUSTER, "height", "target_block"], "inner", 2 * size)
+    # Work is dealt out by bundle, since a request with scattered sites may be near to much of the cluster.
+    bundle = [*key, "height", "bundle"]
+    places = spread(filled, bundle, size).groupBy(bundle).agg(F.flatten(F.collect_list("block")).alias("block"))
+    asking = chosen.select(bundle).distinct().join(requests.hint("merge"), list(key))
+    return places.join(spread(asking, bundle, size).hint("merge"), bundle).drop("height", "bundle")
+
+
+def _choose(requests: DataFrame, key: Sequence[str], levels: Sequence[Settled]) -> DataFrame:
+    """The ``height, target_block`` pairs of each request: from the top down, take far blocks and open the others."""
+    frontier = _with_ball(requests.select(*key, "sites"), "sites")
+    carried, on, chosen = frontier.columns, _CLUSTER, []
+    for height in range(len(levels) - 1, 0, -1):
+        balls = _with_ball(levels[height].rows, "block").withColumn("parent", F.expr(f"target_block DIV {BRANCHING}"))
+        met = settle(lookup(frontier, balls, on, "inner", levels[height].size).withColumn("far", F.expr(_IS_FAR))).rows
+        chosen.append(met.where("far").selectExpr(*key, f"{height} AS height", "target_block"))
+        frontier, on = met.where("NOT far").selectExpr(*carried, "target_block AS parent"), [*_CLUSTER, "parent"]
+    return reduce(DataFrame.union, chosen, frontier.selectExpr(*key, "0 AS height", "parent AS target_block"))
+
+
+def _levels(blocks: DataFrame) -> list[Settled]:
+    """The blocks themselves, then the stand-ins of each, then those of ever longer runs of them."""
+
+    def condensed(rows: DataFrame) -> Settled:
+        return settle(rows.mapInArrow(condense_blocks, blocks.schema.simpleString()))
+
+    levels = [settle(blocks)]
+    levels.append(condensed(levels[0].rows))
+    widest = levels[0].size
+    while widest > 4 * BRANCHING:
+        runs = levels[-1].rows.groupBy(*_CLUSTER, F.expr(f"target_block DIV {BRANCHING} AS target_block"))
+        levels.append(condensed(runs.agg(F.flatten(F.collect_list("block")).alias("block"))))
+        widest = math.ceil(widest / BRANCHING)
+    return levels
+
+
+def _with_ball(rows: DataFrame, places: str) -> DataFrame:
+    """Replace an array of places by the centre and radius of a ball around them, under its name as a prefix."""
+    values = {axis: F.col(places)[axis] for axis in AXES}
+    centre = {f"{places}_{axis}": (F.array_min(values[axis]) + F.array_max(values[axis])) / 2 for axis in AXES}
+    offset = squared_length("place.{a} - " + places + "_{a}")
+    radius = F.sqrt(F.array_max(F.expr(f"transform({places}, place -> {offset})")))
+    return rows.withColumns(centre).withColumn(f"{places}_radius", radius).drop(places)

@@ -59,7 +59,7 @@ def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silhouette_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main clustering's silhouette to within 0.02, in time linear in the size of its largest cluster."""
+    """The main clustering's silhouette to within 0.02, at a small part of the exact cost if clusters are large."""
     scored = silhouette.evaluate_models(fit_clusters(Tables(spark, data_dir).points(), [MAIN_MODEL]), exact=False)
     return scored.selectExpr("clusters", "points - noise_points AS clustered_points", "silhouette")
 

@@ -10,6 +10,7 @@ import pytest
 from chargegrid.config import COARSE_MODEL, MAIN_MODEL, ClusterModel
 from chargegrid.operators import clusters, silhouette
 from chargegrid.operators.dbscan import fit_clusters
+from chargegrid.operators.spatial import farfield
 from tests import brute_force
 from tests.brute_force import moved
 from tests.helpers import as_if_huge, assert_same_rows, point_id, points_at, tuples
@@ -108,3 +109,16 @@ def test_the_estimate_is_close_when_a_giant_cluster_is_thinned(spark):
     clustering = fit_clusters(points_at(spark, places), [MAIN_MODEL])
     estimate = silhouette.evaluate_models(clustering, exact=False).first().silhouette
     assert 1e-9 < abs(estimate - exact) < 0.005
+
+
+def test_giant_clusters_keep_their_score_through_stand_ins(spark, any_size, monkeypatch):
+    monkeypatch.setattr(silhouette, "BLOCK_SITES", 50)
+    monkeypatch.setattr(silhouette, "MAX_BLOCKS", 4)
+    monkeypatch.setattr(farfield, "BLOCK_SITES", 12)
+    chance = random.Random(13)
+    road = [moved(CITY, 1500, 40 * step) for step in range(300)]
+    villages = [place for east in (-900, 2000) for place in scattered(chance, moved(CITY, 0, east), 9, 90)]
+    places = scattered(chance, CITY, 900, 700) + scattered(chance, CITY, 200, 2) + [CITY] * 300 + road + villages
+    exact = brute_force.silhouette(places, brute_force.dbscan(places, 300, 2)[0])
+    scored = silhouette.evaluate_models(fit_clusters(points_at(spark, places), [MAIN_MODEL]))
+    assert scored.first().silhouette == pytest.approx(exact, abs=1e-11)

@@ -6,10 +6,13 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from chargegrid.config import Coverage, Lattice
+from chargegrid.config import EARTH_RADIUS_M, Coverage, Lattice
+from chargegrid.functions.sphere import unit_vector
 from chargegrid.operators import siting
-from chargegrid.operators.spatial import outlines
+from chargegrid.operators.spatial import farfield, outlines
+from chargegrid.operators.spatial.kernels import sum_block_distances
 from chargegrid.operators.spatial.nearest import nearest_distances
 from chargegrid.plans import demand_sql, siting_sql
 from chargegrid.plans import siting as siting_queries
@@ -134,3 +137,36 @@ def test_distance_quantiles_are_close_in_rank(spark, request, folder):
             rank, slack = percentile / 100 * len(distances), 0.005 * len(distances) + 1
             close = [distance for at, distance in enumerate(distances, start=1) if abs(at - rank) <= slack]
             assert row[f"p{percentile}_m"] in close
+
+
+def around_both_poles(degrees):
+    chance = random.Random(8)
+    cap = [(90 - chance.uniform(0, degrees), chance.uniform(-180, 180)) for _ in range(700)]
+    return cap + [(-latitude, longitude) for latitude, longitude in cap]
+
+
+def checked_visits(spark, monkeypatch, places):
+    """The blocks that a site visits on average, as a share of all, once its mean distance has been found right."""
+    monkeypatch.setattr(farfield, "BLOCK_SITES", 6)
+    sites = points_at(spark, places).withColumns(unit_vector())
+    sites = sites.selectExpr("0 AS model", "0L AS cluster", "bigint(substr(point_id, 2)) AS site", "x", "y", "z")
+    blocks = farfield.in_compact_blocks(sites, len(places)).groupBy("model", F.expr("cluster AS target"), "block_no")
+    requests = blocks.agg(F.expr("collect_list(struct(site, 1L AS weight, x, y, z)) AS sites"))
+    offered = blocks.agg(F.expr(f"collect_list(struct(x, y, z, 1 / {len(places)} AS share)) AS block"))
+    pairs = farfield.pair_with_stand_ins(
+        requests, ["model", "target", "block_no"], offered.withColumnRenamed("block_no", "target_block"), len(places)
+    )
+    angles = pairs.select("sites", "block").mapInArrow(sum_block_distances, "site bigint, weight bigint, angle double")
+    found = tuples(angles.groupBy("site").agg(F.sum("angle") * EARTH_RADIUS_M, F.count("*")))
+    assert [mean for _, mean, _ in found] == pytest.approx(brute_force.metres(places, places).mean(axis=1), rel=1e-10)
+    return np.mean([visited for _, _, visited in found]) / math.ceil(len(places) / farfield.BLOCK_SITES)
+
+
+@pytest.mark.parametrize("degrees", [0.01, 8, 180], ids=["two antipodal towns", "two countries", "the whole globe"])
+def test_stand_ins_give_each_site_its_mean_distance(spark, monkeypatch, degrees):
+    assert checked_visits(spark, monkeypatch, around_both_poles(degrees)) <= 1
+
+
+def test_stand_ins_spare_most_of_a_long_road(spark, monkeypatch):
+    road = [moved((48.85, 2.35), 30 * step, 70 * step) for step in range(1400)]
+    assert checked_visits(spark, monkeypatch, road) < 0.5
