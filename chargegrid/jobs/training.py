@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Sequence
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargegrid.config import PRESET_MODELS, ClusterModel
+from chargegrid.config import COLLECTION_HOURS, PRESET_MODELS, ClusterModel
 from chargegrid.functions.clock import as_utc
 from chargegrid.jobs.refresh import refresh_all
 from chargegrid.operators.dbscan import fit_clusters
@@ -18,11 +19,20 @@ from chargegrid.operators.silhouette import evaluate_models
 from chargegrid.sources.feeds import Feeds
 from chargegrid.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 
 class DegenerateClustering(ValueError):
     """A model that had to be scored found too few clusters for that."""
 
 
+def last_scheduled(now: datetime | None = None, hours: Sequence[int] = COLLECTION_HOURS) -> datetime:
+    """The latest collection time that has come. It identifies a run, so that a bare retry is the same run."""
+    now = as_utc(now or datetime.now(UTC))
+    today = [now.replace(hour=hour, minute=0, second=0, microsecond=0) for hour in hours]
+    return max(time if time <= now else time - timedelta(days=1) for time in today)
+
+
 def _run_tag(run_at: datetime) -> str:
     return f"run-{as_utc(run_at):%Y%m%dT%H%M%S%f}"
 
@@ -43,7 +53,9 @@ def train(
     if len({model.name for model in models}) < len(models):
         raise ValueError("the models of one run need different names")
     tag = _run_tag(run_at)
-    if not store.holds("model_runs", tag):
+    if store.holds("model_runs", tag):
+        log.info("the run of %s is already recorded; give another run_at to train again", run_at)
+    else:
         evaluations = settle(
             evaluate_models(fit_clusters(points, models), exact).withColumn("model", F.col("name")),
             unscored=F.expr("collect_list(IF(silhouette IS NULL, name, NULL))"),

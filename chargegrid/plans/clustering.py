@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chargegrid.config import COARSE_MODEL, MAIN_MODEL, MIN_SAMPLES_CHOICES, ClusterModel
 from chargegrid.jobs import training
 from chargegrid.jobs.refresh import fresh_inventory
+from chargegrid.jobs.training import last_scheduled
 from chargegrid.operators import clusters, runs, silhouette
 from chargegrid.operators.dbscan import fit_clusters
 from chargegrid.operators.territory import filter_districts
@@ -93,13 +94,14 @@ def evaluate_clustering(
 ) -> DataFrame:
     """Cluster the stored points with both presets, score them, record the runs and promote better models.
 
-    A retry must pass the same ``run_at``. With ``require_score`` the job fails if the coarse model has no score.
-    Unless ``exact``, giant clusters are scored as in :func:`silhouette_estimate`.
+    ``run_at``, by default the latest collection time, identifies the run: a retry with the same one is recorded once.
+    With ``require_score`` the job fails if the coarse model has no score. Unless ``exact``, large clusters are scored
+    as in :func:`silhouette_estimate`.
     """
     tables = Tables(spark, data_dir, store_dir)
     store = tables.open_store("model_runs")
     must_score = [COARSE_MODEL.name] if require_score else []
-    return training.train(tables.points(), store, run_at or datetime.now(UTC), must_score=must_score, exact=exact)
+    return training.train(tables.points(), store, run_at or last_scheduled(), must_score=must_score, exact=exact)
 
 
 def collect_and_train(
@@ -114,4 +116,4 @@ def collect_and_train(
     tables = Tables(spark, data_dir, store_dir)
     store = tables.open_store("model_runs")
     must_score = [COARSE_MODEL.name] if require_score else []
-    return training.collect_and_train(tables.feeds, store, run_at or datetime.now(UTC), must_score, exact)
+    return training.collect_and_train(tables.feeds, store, run_at or last_scheduled(), must_score, exact)

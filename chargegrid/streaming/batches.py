@@ -16,7 +16,8 @@ from chargegrid.sources.store import Store
 
 def watch_folder(spark: SparkSession, path: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
     """The stream of a feed whose Parquet files land in a folder."""
-    reader = spark.readStream.schema(FEEDS[feed])
+    # By default Spark would ignore a file whose time is a week behind the newest one's.
+    reader = spark.readStream.schema(FEEDS[feed]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(literal_path(path))

@@ -29,11 +29,15 @@ def track_statuses(reports: DataFrame, points: DataFrame, store: Store, every: s
 def track_availability(reports: DataFrame, points: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the table ``district_availability`` current from the reports of any number of feeds."""
 
+    def recount() -> None:
+        store.replace("district_availability", count_availability(store.load("pooled_status")), allow_empty=True)
+
     def apply(batch: DataFrame, _: str) -> None:
         _advance(store, "pooled_status", batch)
-        store.replace("district_availability", count_availability(store.load("pooled_status")), allow_empty=True)
+        recount()
 
     _enrol(store, "pooled_status", points)
+    recount()
     return start_job(pooled(reports), store, "availability", apply, every)
 
 

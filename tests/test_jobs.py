@@ -112,6 +112,11 @@ def test_the_scheduled_job_resumes_after_its_refresh_and_records_a_run_once(spar
     assert set(stages) <= set(tuples(store.load("model_stages")))
 
 
+@pytest.mark.parametrize("now, run_at", [(at(9, 4, 59), at(8, 14)), (at(9, 5), at(9, 5)), (at(9, 23, 1), at(9, 14))])
+def test_a_run_belongs_to_the_latest_collection_time(now, run_at):
+    assert training.last_scheduled(now) == run_at
+
+
 def test_training_fails_on_request_without_a_score(spark, points_only, store):
     with pytest.raises(training.DegenerateClustering, match="coverage_coarse"):
         clustering.evaluate_clustering(spark, points_only, store.folder.root, require_score=True)

@@ -1,5 +1,6 @@
 """Streaming jobs across stops, restarts and late reports."""
 
+import os
 from datetime import date
 from pathlib import Path
 
@@ -101,6 +102,8 @@ def test_a_live_job_keeps_the_newest_report_whenever_it_came(spark, tmp_path, st
     try:
         for number, (rows, expected) in enumerate(deliveries):
             write_feed(tmp_path / "download.parquet", "municipal_status", rows)
+            # Each file claims to be a month older than the one before.
+            os.utime(tmp_path / "download.parquet", (0, at(1).timestamp() - number * 30 * 86_400))
             (tmp_path / "download.parquet").rename(tmp_path / "landing" / f"{number}.parquet")
             job.processAllAvailable()
             assert tuples(store.load("current_status"), "point_id", "status") == expected
