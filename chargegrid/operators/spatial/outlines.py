@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargegrid.config import Lattice
-from chargegrid.functions.columns import computed_once
+from chargegrid.functions.numeric import total
 from chargegrid.functions.sphere import is_located
-from chargegrid.operators.scaling import lookup, settle
+from chargegrid.operators.scaling import Settled, lookup, settle
 from chargegrid.operators.spatial.lattice import columns_over, node_coordinates, rows_over
 
 _POLYGON = ("feature_no", "district", "polygon_no")
 _NODES_PER_PIECE = 64
+# A band is as tall as this many of its polygon's edges are on average.
+_EDGES_PER_BAND = 4
 
 _MEETS_PARALLEL = "latitude >= least(edge.y1, edge.y2) AND latitude <= greatest(edge.y1, edge.y2)"
 _MEETING_POINT = (
@@ -107,58 +109,66 @@ def _inner_spans(outlines: DataFrame, lattice: Lattice) -> DataFrame:
 def locate_places(places: DataFrame, outlines: DataFrame) -> DataFrame:
     """``district`` and ``feature_no`` for each distinct ``latitude, longitude`` strictly inside an outline.
 
-    Each polygon is indexed on a grid that suits its own size and detail, and a cell holds only the edges of its band
-    of latitude. Places look themselves up once in every grid that is in use.
+    A place first finds the polygons whose box holds it. It then meets only their few edges in its own thin band of
+    latitude, so its cost does not depend on how detailed they are.
     """
-    strip = _cells_over("west", "east").alias("strip")
-    index = settle(
-        _bands(outlines).select("feature_no", "district", "edges", "west", "east", "side", "band", strip),
-        sides=F.collect_set("side"),
-        edges=F.expr("coalesce(sum(size(edges)), 0)"),
+    polygons = settle(_measured_polygons(outlines), sides=F.collect_set("side"), vertices=total("vertices"))
+    candidates = settle(_in_boxes(places.where(is_located()).select("latitude", "longitude").distinct(), polygons))
+    edges = _edges(polygons.rows.select(*_POLYGON, "height", "rings")).withColumn(
+        "band", _cells_over("least(edge.y1, edge.y2)", "greatest(edge.y1, edge.y2)", "height")
     )
-    probes = (
-        places.where(is_located())
-        .select("latitude", "longitude")
-        .distinct()
-        .withColumn("side", F.explode(F.lit(sorted(index.facts["sides"])).cast("array<double>")))
-        .selectExpr("*", "floor(latitude / side) AS band", "floor(longitude / side) AS strip")
-    )
-    cuts = F.expr(f"transform(filter(edges, edge -> {_MEETS_PARALLEL}), edge -> {_CUT})")
+    # Bands are taller than the average edge, so on average an edge lies in fewer than three.
     inside = (
-        lookup(probes, index.rows, ["side", "band", "strip"], "inner", index.facts["edges"])
-        .where("longitude > west AND longitude < east")
-        .withColumn("cuts", computed_once(cuts))
+        lookup(candidates.rows, edges, [*_POLYGON, "band"], "inner", 3 * polygons.facts["vertices"])
+        .where(_MEETS_PARALLEL)
+        .groupBy("latitude", "longitude", *_POLYGON)
+        .agg(F.expr(f"collect_list({_CUT}) AS cuts"))
         .where(_IS_INSIDE)
     )
     return _first_outline(inside, "latitude", "longitude")
 
 
-def _bands(outlines: DataFrame) -> DataFrame:
-    """Each polygon's ``edges`` by ``band`` of its grid, whose ``side`` in degrees is one of a dozen powers of 4."""
+def _measured_polygons(outlines: DataFrame) -> DataFrame:
+    """Each polygon with its box, the ``side`` of a grid that suits the box, and the ``height`` of its bands."""
     # Of the copies of a polygon only the first can win, so a place never has to meet the others.
     distinct = _polygons(outlines).groupBy("rings").agg(F.min(F.struct(*_POLYGON)).alias("first"))
-
-    def extent(axis: int) -> str:
-        values = f"transform(flatten(rings), position -> position[{axis}])"
-        return f"array_max({values}) - array_min({values})"
-
-    ideal_side = f"greatest({extent(0)}, {extent(1)}, 1e-6) / sqrt(size(flatten(rings)) / 8)"
-    gridded = distinct.selectExpr("first.*", "rings", f"pow(4, rint(log(4, least({ideal_side}, 64)))) AS side")
+    boxed = distinct.selectExpr(
+        "first.*",
+        "rings",
+        "transform(flatten(rings), position -> position[0]) AS xs",
+        "transform(flatten(rings), position -> position[1]) AS ys",
+    ).selectExpr(
+        "*",
+        "array_min(xs) AS west",
+        "array_max(xs) AS east",
+        "array_min(ys) AS south",
+        "array_max(ys) AS north",
+        "size(ys) AS vertices",
+    )
+    # The sides are powers of 4 degrees, so that there are only about a dozen grids.
+    side = "pow(4, rint(log(4, least(greatest(east - west, north - south, 1e-6), 256))))"
+    climb = "aggregate(zip_with(ys, slice(ys, 2, vertices), (a, b) -> nvl(abs(a - b), 0)), 0D, (sum, up) -> sum + up)"
+    height = f"greatest({_EDGES_PER_BAND} * {climb} / vertices, 1e-9)"
+    return boxed.withColumns({"side": F.expr(side), "height": F.expr(height)}).drop("xs", "ys")
+
+
+def _in_boxes(places: DataFrame, polygons: Settled) -> DataFrame:
+    """Each place with every polygon whose box holds it, and its ``band`` there. It looks once in every grid in use."""
+    # A box is at most two cells wide, so it touches at most nine.
+    cells = polygons.rows.drop("rings").withColumn("cell_y", _cells_over("south", "north"))
+    cells = cells.withColumn("cell_x", _cells_over("west", "east"))
+    probes = places.withColumn("side", F.explode(F.lit(sorted(polygons.facts["sides"])).cast("array<double>")))
+    probes = probes.selectExpr("*", "floor(latitude / side) AS cell_y", "floor(longitude / side) AS cell_x")
     return (
-        _edges(gridded)
-        .withColumn("band", _cells_over("least(edge.y1, edge.y2)", "greatest(edge.y1, edge.y2)"))
-        .groupBy(*_POLYGON, "side", "band")
-        .agg(
-            F.collect_list("edge").alias("edges"),
-            F.expr("min(least(edge.x1, edge.x2)) AS west"),
-            F.expr("max(greatest(edge.x1, edge.x2)) AS east"),
-        )
+        lookup(probes, cells, ["side", "cell_y", "cell_x"], "inner", 9 * polygons.size)
+        .where("latitude > south AND latitude < north AND longitude > west AND longitude < east")
+        .selectExpr("latitude", "longitude", *_POLYGON, "floor(latitude / height) AS band")
     )
 
 
-def _cells_over(low: str, high: str) -> Column:
-    """A generator of the grid cells of size ``side`` that a range of degrees touches on the globe."""
-    first, last = (f"floor(greatest(-181D, least(181D, {bound})) / side)" for bound in (low, high))
+def _cells_over(low: str, high: str, size: str = "side") -> Column:
+    """A generator of the grid cells of the given size that a range of degrees touches on the globe."""
+    first, last = (f"floor(greatest(-181D, least(181D, {bound})) / {size})" for bound in (low, high))
     return F.expr(f"explode(sequence({first}, {last}))")
 
 
