@@ -4,9 +4,9 @@ A clustered point scores ``(b - a) / max(a, b)``, where ``a`` is its mean distan
 its least mean distance to another cluster. A cluster's only point scores 0, and noise plays no part.
 
 Bounds from the clusters' centroids and variances leave about one other cluster that can be a site's nearest. Distances
-to that one and to its own are summed block against block, so no row is ever made for a pair of sites. The far parts of
-a giant cluster are summed through stand-ins, which changes nothing above rounding and keeps the cost near-linear. With
-``exact=False`` large clusters are first thinned, which is far cheaper still at a loss well under 0.02.
+to that one and to its own are summed block against block, so no row is ever made for a pair of sites. That is
+exact at every size, and quadratic in a cluster's distinct spots. With ``exact=False`` every cluster is first thinned to
+a few thousand sites at most, which makes the cost linear at a loss well under 0.02.
 """
 
 from __future__ import annotations
@@ -20,13 +20,12 @@ from chargegrid.operators.clusters import summarise_models
 from chargegrid.operators.dbscan import Clustering, cluster_names
 from chargegrid.operators.scaling import Settled, is_small, lookup, settle, sized, spread
 from chargegrid.operators.spatial.boxtree import BoxTree
-from chargegrid.operators.spatial.farfield import in_compact_blocks, pair_with_stand_ins
 from chargegrid.operators.spatial.kernels import sum_block_distances
 
 # A cluster is dealt into blocks of about this many sites.
 BLOCK_SITES = 2048
-# A cluster with more blocks than this is a giant, for which stand-ins are quicker than visiting every site.
-MAX_BLOCKS = 32
+# This many distances take about as long as one row of an ordinary step.
+_DISTANCES_PER_ROW = 2000
 
 # Thinning merges the sites within cells of which this many span a cluster's mean radius.
 _CELLS_PER_RADIUS = 32
@@ -47,11 +46,11 @@ _SCORE = """CASE
 def score_clusters(clustering: Clustering, exact: bool = True) -> DataFrame:
     """``model, cluster, points, silhouette``: each cluster's mean score, null if its model has no other cluster."""
     members, clouds = clustering.members, _clouds(clustering.members)
-    if not exact and clouds.facts["large"]:
+    if not exact:
         members = _thin(members, clouds)
         clouds = _clouds(members)
     sites = _in_blocks(members, clouds)
-    pairs = _pair_blocks(_requests(sites, clouds), sites, clouds.facts["giant_sites"])
+    pairs = _pair_blocks(_requests(sites, clouds), sites, int(clouds.facts["site_pairs"]))
     angles = pairs.select(*_CLUSTER, "points", "target", "sites", "block").mapInArrow(sum_block_distances, _ANGLES)
     site = [*_CLUSTER, "points", "site", "weight"]
     # The mean to a site's own cluster includes the point itself, at distance 0, and is corrected for that.
@@ -100,28 +99,18 @@ def _centroid() -> list[Column]:
     return [F.expr(f"sum(weight * {axis}) / sum(weight) AS {axis}") for axis in AXES]
 
 
-def _is_giant() -> Column:
-    return F.col("blocks") > MAX_BLOCKS
-
-
 def _clouds(members: DataFrame) -> Settled:
-    """Each cluster's points, centroid and number of blocks. A ``large`` cluster is one with several blocks."""
+    """Each cluster's points, centroid and number of blocks, and the pairs of sites within all clusters."""
     clouds = members.groupBy(*_CLUSTER).agg(F.sum("weight").alias("points"), F.count("*").alias("sites"), *_centroid())
-    return settle(
-        clouds.withColumn("blocks", F.ceil(F.col("sites") / BLOCK_SITES)),
-        large=F.expr("count_if(blocks > 1)"),
-        giant_sites=total(F.when(_is_giant(), F.col("sites"))),
-    )
+    site_pairs = total(F.pow("sites", 2))
+    return settle(clouds.withColumn("blocks", F.ceil(F.col("sites") / BLOCK_SITES)), site_pairs=site_pairs)
 
 
 def _in_blocks(members: DataFrame, clouds: Settled) -> Settled:
     """The members with their ``block_no`` and their cluster's ``points`` and ``blocks``."""
     sizes = clouds.rows.select(*_CLUSTER, "points", "blocks")
     sites = lookup(members.select(*_CLUSTER, "site", *AXES, "weight"), sizes, _CLUSTER, "inner", clouds.size)
-    dealt = sites.where(~_is_giant()).withColumn("block_no", F.pmod(F.xxhash64(*AXES), "blocks"))
-    if giant_sites := clouds.facts["giant_sites"]:
-        dealt = dealt.unionByName(in_compact_blocks(sites.where(_is_giant()), giant_sites))
-    return settle(dealt)
+    return settle(sites.withColumn("block_no", F.pmod(F.xxhash64(*AXES), "blocks")))
 
 
 def _thin(members: DataFrame, clouds: Settled) -> DataFrame:
@@ -168,26 +157,14 @@ def _requests(sites: Settled, clouds: Settled) -> DataFrame:
     )
 
 
-def _pair_blocks(requests: DataFrame, sites: Settled, giant_sites: int) -> DataFrame:
-    """Each request beside every ``block`` that it takes to make up its target."""
-    if not giant_sites:
-        return _pair_with_every_block(requests, sites)
-    requests = settle(requests).rows
-    giants, key = _blocks(sites.rows.where(_is_giant())), [*_CLUSTER, "block_no", "target"]
-    return _pair_with_every_block(requests.where(~_is_giant()), sites).unionByName(
-        pair_with_stand_ins(requests.where(_is_giant()), key, giants, giant_sites)
-    )
-
-
-def _pair_with_every_block(requests: DataFrame, sites: Settled) -> DataFrame:
-    blocks = _blocks(sites.rows.where(~_is_giant()))
+def _pair_blocks(requests: DataFrame, sites: Settled, site_pairs: int) -> DataFrame:
+    """Each request beside every ``block`` of its target, over as many tasks as the distances call for."""
     wanted = requests.withColumn("target_block", F.expr("explode(sequence(0, blocks - 1))"))
+    pair, work = [*_BLOCK, "cluster", "block_no"], sites.size + site_pairs // _DISTANCES_PER_ROW
     if is_small(sites.size):
-        wanted = spread(wanted, [*_BLOCK, "cluster", "block_no"], sites.size)
-    else:
-        # Checkpointed, the blocks are shuffled afresh, which lets adaptive execution split a much-wanted one.
-        blocks = settle(blocks).rows
-    return wanted.join(sized(blocks, sites.size), _BLOCK).drop("target_block")
+        return spread(wanted, pair, work).join(F.broadcast(_blocks(sites.rows)), _BLOCK)
+    # Checkpointed, the blocks are shuffled afresh, which lets adaptive execution split a much-wanted one.
+    return spread(wanted.join(settle(_blocks(sites.rows)).rows.hint("merge"), _BLOCK), pair, work)
 
 
 def _blocks(sites: DataFrame) -> DataFrame:

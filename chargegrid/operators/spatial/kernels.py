@@ -7,15 +7,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from numpy.polynomial import chebyshev
 from pyspark import cloudpickle
 
 # Blocks of up to this many places are too many and too small to be worth a matrix product each.
 _SHORT_BLOCK = 32
 # Distances are taken this many at a time, so that the working arrays stay in the processor's cache.
 _DISTANCES_AT_ONCE = 65_536
-# A block's stand-ins form a square grid with this many on a side.
-_STAND_INS = 12
 
 
 def merge_linked_nodes(links: pa.Table) -> pa.Table:
@@ -108,37 +105,5 @@ def _weighted_angles(origins: np.ndarray, targets: np.ndarray, shares: np.ndarra
     return sums
 
 
-def condense_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the places ``x, y, z, share`` of each row's ``block``, its last column, by their stand-ins."""
-    fields = ("x", "y", "z", "share")
-    for batch in batches:
-        places = np.column_stack([batch["block"].flatten().field(name) for name in fields])
-        blocks = np.split(places, np.cumsum(batch["block"].value_lengths())[:-1])
-        stand_ins = np.vstack([_stand_ins(block[:, :3], block[:, 3]) for block in blocks])
-        offsets = np.arange(0, len(stand_ins) + 1, _STAND_INS**2, dtype=np.int32)
-        condensed = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(stand_ins.T), fields))
-        yield batch.drop_columns(["block"]).append_column("block", condensed)
-
-
-def _stand_ins(places: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """A Chebyshev grid over the places, in the plane that touches the globe among them, with their shares spread on it.
-
-    Each place hands its share to the grid by Lagrange interpolation, which keeps the sum of any smooth function.
-    """
-    up = places[0] / np.linalg.norm(places[0])
-    across = np.linalg.svd(up[None])[2][1:]
-    flat = (places - up) @ across.T
-    middle, half_side = (flat.max(axis=0) + flat.min(axis=0)) / 2, np.maximum(np.ptp(flat, axis=0) / 2, 1e-15)
-    if (places @ up).min() < 0.5:
-        # The plane cannot tell the two sides of the globe apart. A grid this wide is never far enough to be used.
-        half_side = np.ones(2)
-    nodes = chebyshev.chebpts1(_STAND_INS)
-    to_lagrange = np.linalg.inv(chebyshev.chebvander(nodes, _STAND_INS - 1))
-    first, second = chebyshev.chebvander(((flat - middle) / half_side).T, _STAND_INS - 1) @ to_lagrange
-    grid = middle + half_side * np.dstack(np.meshgrid(nodes, nodes, indexing="ij")).reshape(-1, 2)
-    heights = np.sqrt(np.maximum(1 - (grid * grid).sum(axis=1), 0))
-    return np.column_stack([grid @ across + np.outer(heights, up), ((first.T * shares) @ second).ravel()])
-
-
 # The functions travel with their tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

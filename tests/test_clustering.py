@@ -10,7 +10,7 @@ import pytest
 from chargegrid.config import COARSE_MODEL, MAIN_MODEL, ClusterModel
 from chargegrid.operators import clusters, silhouette
 from chargegrid.operators.dbscan import fit_clusters
-from chargegrid.operators.spatial import farfield
+from chargegrid.plans import clustering as clustering_queries
 from tests import brute_force
 from tests.brute_force import moved
 from tests.helpers import as_if_huge, assert_same_rows, point_id, points_at, tuples
@@ -111,10 +111,15 @@ def test_the_estimate_is_close_when_a_giant_cluster_is_thinned(spark):
     assert 1e-9 < abs(estimate - exact) < 0.005
 
 
-def test_giant_clusters_keep_their_score_through_stand_ins(spark, any_size, monkeypatch):
-    monkeypatch.setattr(silhouette, "BLOCK_SITES", 50)
-    monkeypatch.setattr(silhouette, "MAX_BLOCKS", 4)
-    monkeypatch.setattr(farfield, "BLOCK_SITES", 12)
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_the_estimate_thins_small_clusters_too_and_stays_close(spark, data_root, scale):
+    data = str(data_root / scale)
+    exact = clustering_queries.cluster_silhouette(spark, data).first().overall_silhouette
+    assert 1e-12 < abs(clustering_queries.silhouette_estimate(spark, data).first().silhouette - exact) < 0.005
+
+
+def test_a_cluster_of_over_fifty_blocks_is_scored_exactly(spark, any_size, monkeypatch):
+    monkeypatch.setattr(silhouette, "BLOCK_SITES", 20)
     chance = random.Random(13)
     road = [moved(CITY, 1500, 40 * step) for step in range(300)]
     villages = [place for east in (-900, 2000) for place in scattered(chance, moved(CITY, 0, east), 9, 90)]

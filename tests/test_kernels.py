@@ -17,8 +17,8 @@ nodes = st.integers(-20, 40)
 offsets = st.lists(st.tuples(st.integers(-500, 500), st.integers(-500, 500)), min_size=1, max_size=70)
 
 
-def places_at(metres, centre=(48.85, 2.35)):
-    return [brute_force.moved(centre, north, east) for north, east in metres]
+def places_at(metres):
+    return [brute_force.moved((48.85, 2.35), north, east) for north, east in metres]
 
 
 def vectors(places):
@@ -61,12 +61,3 @@ def test_short_and_long_blocks_give_mean_distances(layouts):
     pairs = [(places_at(sites), places_at(places) * copies) for sites, places, copies in layouts]
     expected = np.concatenate([brute_force.metres(sites, places).mean(axis=1) for sites, places in pairs])
     assert mean_metres([batch_of(pairs)]) == pytest.approx(expected, rel=1e-10, abs=1e-8)
-
-
-@repeatably
-@given(offsets, st.sampled_from([(0.0, 0.0), (48.85, 2.35), (-80.0, 179.999)]))
-def test_stand_ins_are_as_good_as_their_places_from_three_radii_away(metres, centre):
-    places = places_at(metres, centre)
-    sites = places_at([(2200, 0), (0, -2200), (1550, 1550), (-900_000, 0)], centre)
-    found = mean_metres(kernels.condense_blocks([batch_of([(sites, places)])]))
-    assert found == pytest.approx(brute_force.metres(sites, places).mean(axis=1), rel=1e-10)

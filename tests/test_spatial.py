@@ -6,13 +6,10 @@ from itertools import product
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from chargegrid.config import EARTH_RADIUS_M, Coverage, Lattice
-from chargegrid.functions.sphere import unit_vector
+from chargegrid.config import Coverage, Lattice
 from chargegrid.operators import siting
-from chargegrid.operators.spatial import farfield, outlines
-from chargegrid.operators.spatial.kernels import sum_block_distances
+from chargegrid.operators.spatial import outlines
 from chargegrid.operators.spatial.nearest import nearest_distances
 from chargegrid.plans import demand_sql, siting_sql
 from chargegrid.plans import siting as siting_queries
@@ -20,7 +17,7 @@ from chargegrid.schemas import DOUBLE, FEEDS, INT, record
 from chargegrid.sources.boundaries import parse_outlines
 from tests import brute_force
 from tests.brute_force import is_inside, moved
-from tests.helpers import frame, points_at, records, run_sql, tuples
+from tests.helpers import assert_same_rows, frame, points_at, records, run_sql, tuples
 from tests.odd_feeds import polygon, square
 
 NODE = record(row_no=INT, col_no=INT, latitude=DOUBLE, longitude=DOUBLE, district=INT, priority=DOUBLE)
@@ -113,15 +110,38 @@ def test_the_spaced_plan_of_the_tables(spark, request, folder):
     assert tuples(siting_queries.spaced_site_plan(spark, data), "row_no", "col_no", "gaps_covered") == expected
 
 
-def test_the_plan_is_set_against_each_deficit(spark, odd_data):
-    sites = run_sql(siting_sql.SCORED_SITES, odd_data).to_pylist()
+@pytest.mark.parametrize("folder", ["medium_data", "odd_data"])
+def test_the_whole_plan_is_set_against_the_deficits(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    sites = run_sql(siting_sql.SCORED_SITES, data).to_pylist()
     district_of = {(site["row_no"], site["col_no"]): site["district"] for site in sites}
+    deficits = {need["district"]: need["deficit"] for need in run_sql(demand_sql.GRID_IMPACT, data).to_pylist()}
     plan, expected = greedy_plan(sites, 300), []
-    for need in run_sql(demand_sql.GRID_IMPACT, odd_data).to_pylist():
-        covered = [count for row, column, count in plan if district_of[row, column] == need["district"]]
-        per_site = math.ceil(need["deficit"] / len(covered)) if covered else None
-        expected.append((need["district"], need["deficit"], len(covered), sum(covered), per_site))
-    assert tuples(siting_queries.site_plan_by_district(spark, odd_data)) == sorted(expected)
+    for district in sorted({*deficits, *(district_of[row, column] for row, column, _ in plan)}):
+        covered = [count for row, column, count in plan if district_of[row, column] == district]
+        per_site = math.ceil(deficits[district] / len(covered)) if covered and district in deficits else None
+        expected.append((district, deficits.get(district), len(covered), sum(covered), per_site))
+    assert tuples(siting_queries.site_plan_by_district(spark, data)) == expected
+    assert sum(row[2] for row in expected) == len(plan)
+
+
+@pytest.mark.parametrize("folder", ["medium_data", "odd_data", "empty_data"])
+def test_the_coverage_gained_by_the_plan(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    nodes = run_sql(siting_sql.NEAREST_DISTANCES, data).to_pylist()
+    built = {site[:2] for site in greedy_plan(run_sql(siting_sql.SCORED_SITES, data).to_pylist(), 300)} if nodes else ()
+    sites, expected = [node for node in nodes if (node["row_no"], node["col_no"]) in built], []
+    for district in {node["district"] for node in nodes}:
+        own = [node for node in nodes if node["district"] == district]
+        distances = np.array([node["distance_m"] for node in own])
+        to_site = np.rint(brute_force.metres(places_of(own), places_of(sites))).min(axis=1)
+        gained = distances[(distances > 300) & (to_site <= 300)]
+        before, added, closed = int(sum(distances <= 300)), len(gained), int(sum(gained < 500))
+        counts = len(own), sum(site["district"] == district for site in sites), before, before + added
+        shares = (count / len(own) * 100 for count in (before, before + added, added))
+        expected.append((district, *counts, closed, added - closed, *shares))
+        assert closed == sum((distances > 300) & (distances < 500))
+    assert_same_rows(tuples(siting_queries.plan_coverage_gain(spark, data)), expected)
 
 
 @pytest.mark.parametrize("folder", ["medium_data", "odd_data"])
@@ -137,36 +157,3 @@ def test_distance_quantiles_are_close_in_rank(spark, request, folder):
             rank, slack = percentile / 100 * len(distances), 0.005 * len(distances) + 1
             close = [distance for at, distance in enumerate(distances, start=1) if abs(at - rank) <= slack]
             assert row[f"p{percentile}_m"] in close
-
-
-def around_both_poles(degrees):
-    chance = random.Random(8)
-    cap = [(90 - chance.uniform(0, degrees), chance.uniform(-180, 180)) for _ in range(700)]
-    return cap + [(-latitude, longitude) for latitude, longitude in cap]
-
-
-def checked_visits(spark, monkeypatch, places):
-    """The blocks that a site visits on average, as a share of all, once its mean distance has been found right."""
-    monkeypatch.setattr(farfield, "BLOCK_SITES", 6)
-    sites = points_at(spark, places).withColumns(unit_vector())
-    sites = sites.selectExpr("0 AS model", "0L AS cluster", "bigint(substr(point_id, 2)) AS site", "x", "y", "z")
-    blocks = farfield.in_compact_blocks(sites, len(places)).groupBy("model", F.expr("cluster AS target"), "block_no")
-    requests = blocks.agg(F.expr("collect_list(struct(site, 1L AS weight, x, y, z)) AS sites"))
-    offered = blocks.agg(F.expr(f"collect_list(struct(x, y, z, 1 / {len(places)} AS share)) AS block"))
-    pairs = farfield.pair_with_stand_ins(
-        requests, ["model", "target", "block_no"], offered.withColumnRenamed("block_no", "target_block"), len(places)
-    )
-    angles = pairs.select("sites", "block").mapInArrow(sum_block_distances, "site bigint, weight bigint, angle double")
-    found = tuples(angles.groupBy("site").agg(F.sum("angle") * EARTH_RADIUS_M, F.count("*")))
-    assert [mean for _, mean, _ in found] == pytest.approx(brute_force.metres(places, places).mean(axis=1), rel=1e-10)
-    return np.mean([visited for _, _, visited in found]) / math.ceil(len(places) / farfield.BLOCK_SITES)
-
-
-@pytest.mark.parametrize("degrees", [0.01, 8, 180], ids=["two antipodal towns", "two countries", "the whole globe"])
-def test_stand_ins_give_each_site_its_mean_distance(spark, monkeypatch, degrees):
-    assert checked_visits(spark, monkeypatch, around_both_poles(degrees)) <= 1
-
-
-def test_stand_ins_spare_most_of_a_long_road(spark, monkeypatch):
-    road = [moved((48.85, 2.35), 30 * step, 70 * step) for step in range(1400)]
-    assert checked_visits(spark, monkeypatch, road) < 0.5
