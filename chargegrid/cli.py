@@ -15,12 +15,13 @@ from typing import Any, get_args, get_type_hints
 
 from pyspark.sql.types import StructType
 
-from chargegrid.jobs.training import DegenerateClustering
+from chargegrid.jobs.training import TrainingFailed
 from chargegrid.plans.catalog import QUERIES
 from chargegrid.schemas import TABLES
 from chargegrid.session import build_session
+from chargegrid.sources.exports import CSV_OPTIONS
 from chargegrid.sources.feeds import MissingInput
-from chargegrid.sources.store import CSV_OPTIONS, Store
+from chargegrid.sources.store import Store
 
 
 class UsageError(ValueError):
@@ -37,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         options.command(options)
     except UsageError as fault:
         parser.error(str(fault))
-    except (MissingInput, DegenerateClustering) as fault:
+    except (MissingInput, TrainingFailed) as fault:
         print(f"chargegrid: {fault}", file=sys.stderr)
         return 1
     return 0

@@ -21,7 +21,7 @@ from chargegrid.schemas import TABLES
 from chargegrid.session import run_together
 from chargegrid.sources.boundaries import parse_outlines
 from chargegrid.sources.coercion import empty_table
-from chargegrid.sources.feeds import Feeds
+from chargegrid.sources.feeds import FeedReader
 from chargegrid.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -38,20 +38,20 @@ CONTROL_FIGURES = {
 }
 
 
-def provider_points(feeds: Feeds, provider: Provider, territory: Territory = Territory()) -> DataFrame:
+def provider_points(feeds: FeedReader, provider: Provider, territory: Territory = Territory()) -> DataFrame:
     """One provider's harmonised points. Without its status feed every status is unknown."""
     status_feed = feeds.read(provider.status_table, optional=True)
     return harmonise(feeds.read(provider.registry_table), status_feed, provider, territory)
 
 
-def fresh_inventory(feeds: Feeds, territory: Territory = Territory()) -> DataFrame:
+def fresh_inventory(feeds: FeedReader, territory: Territory = Territory()) -> DataFrame:
     """The inventory that today's feeds describe."""
     national = registry_points(feeds.read(NATIONAL.registry_table), NATIONAL, territory)
     newest = newest_reports(as_reports(feeds.read(NATIONAL.status_table, optional=True), NATIONAL))
     return merge_with_national(national, newest, provider_points(feeds, MUNICIPAL, territory))
 
 
-def fresh_outlines(feeds: Feeds) -> DataFrame:
+def fresh_outlines(feeds: FeedReader) -> DataFrame:
     """The usable district outlines as typed geometry."""
     return parse_outlines(widen(feeds.read("district_boundaries"), "feature_no"))
 
@@ -69,36 +69,38 @@ def publish(store: Store, name: str, rows: DataFrame, export: bool = True, allow
     return stored
 
 
-def load_provider(feeds: Feeds, store: Store, provider: Provider, territory: Territory = Territory()) -> DataFrame:
+def load_provider(feeds: FeedReader, store: Store, provider: Provider, territory: Territory = Territory()) -> DataFrame:
     """Publish one provider's points before any merging."""
     return publish(store, f"{provider.feed}_points", provider_points(feeds, provider, territory), allow_empty=True)
 
 
 def load_inventory(
-    feeds: Feeds, store: Store, territory: Territory = Territory(), run_at: datetime | None = None
+    feeds: FeedReader, store: Store, territory: Territory = Territory(), run_at: datetime | None = None
 ) -> DataFrame:
     """Publish the point table, stamped with the run's time."""
     stamped = fresh_inventory(feeds, territory).withColumn("updated_at", instant(run_at or datetime.now(UTC)))
     return publish(store, "points", stamped)
 
 
-def load_fleet(feeds: Feeds, store: Store, territory: Territory = Territory()) -> DataFrame:
+def load_fleet(feeds: FeedReader, store: Store, territory: Territory = Territory()) -> DataFrame:
     """Publish the fleet table."""
     return publish(store, "fleet", clean_fleet(feeds.read("vehicle_fleet"), territory))
 
 
-def load_population(feeds: Feeds, store: Store, territory: Territory = Territory()) -> DataFrame:
+def load_population(feeds: FeedReader, store: Store, territory: Territory = Territory()) -> DataFrame:
     """Store the population table. The census is delivered rarely, so it may be absent."""
     census = feeds.read("district_population", optional=True)
     return publish(store, "population", clean_population(census, territory), export=False)
 
 
-def load_energy(feeds: Feeds, store: Store, territory: Territory = Territory(), year: int = ENERGY_YEAR) -> DataFrame:
+def load_energy(
+    feeds: FeedReader, store: Store, territory: Territory = Territory(), year: int = ENERGY_YEAR
+) -> DataFrame:
     """Publish one year's energy table."""
     return publish(store, "energy", energy_records(feeds.read("energy_pages"), year, territory))
 
 
-def load_outlines(feeds: Feeds, store: Store) -> DataFrame:
+def load_outlines(feeds: FeedReader, store: Store) -> DataFrame:
     """Store the parsed outlines. They seldom change, so the full refresh leaves them alone."""
     return publish(store, "outlines", fresh_outlines(feeds), export=False)
 
@@ -116,7 +118,7 @@ def load_projections(pressure: DataFrame, store: Store, outlook: Outlook = Outlo
 
 
 def refresh_all(
-    feeds: Feeds,
+    feeds: FeedReader,
     store: Store,
     territory: Territory = Territory(),
     outlook: Outlook = Outlook(),
@@ -156,7 +158,7 @@ def summarise_store(store: Store) -> DataFrame:
     )
 
 
-def ensure_store(feeds: Feeds, store: Store, territory: Territory = Territory()) -> str:
+def ensure_store(feeds: FeedReader, store: Store, territory: Territory = Territory()) -> str:
     """Make the store fit to report from, and say what that took: ``refresh``, ``backfill`` or ``none``.
 
     An existing point table is never touched, so any report may call this first.

@@ -14,7 +14,9 @@ from chargegrid.functions.numeric import nan_to_null
 from chargegrid.operators import siting
 from chargegrid.operators.clusters import summarise_models
 from chargegrid.operators.dbscan import fit_clusters
+from chargegrid.operators.runs import promotions
 from chargegrid.operators.scaling import settle
+from chargegrid.operators.spatial.nearest import nearest_distances
 from chargegrid.operators.spatial.outlines import lattice_nodes
 from chargegrid.operators.territory import filter_districts
 from chargegrid.session import run_together
@@ -56,6 +58,26 @@ def production_model(runs: DataFrame, default: ClusterModel = MAIN_MODEL) -> tup
     return best.version, replace(default, eps_m=best.eps_m)
 
 
+def production_coverage(runs: DataFrame, coverage: Coverage = Coverage()) -> Coverage:
+    """The coverage with the production model's radius, in whole metres."""
+    return replace(coverage, radius_m=float(round(production_model(runs)[1].eps_m)))
+
+
+def review_promotions(
+    points: DataFrame,
+    pressure: DataFrame,
+    outlines: DataFrame,
+    runs: DataFrame,
+    weight: float = DEMAND_WEIGHT,
+    lattice: Lattice = Lattice(),
+) -> DataFrame:
+    """The candidate places that each promotion of the main model added, dropped or moved in the ranking."""
+    coverage = production_coverage(runs)
+    log.info("the production model covers %g m", coverage.radius_m)
+    measured = nearest_distances(lattice_nodes(outlines, lattice), points, coverage.cutoff_m, lattice)
+    return siting.changes_by_promotion(measured, pressure, promotions(runs, MAIN_MODEL), weight, coverage.cutoff_m)
+
+
 def siting_overview(
     points: DataFrame,
     outlines: DataFrame,

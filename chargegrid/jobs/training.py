@@ -3,27 +3,38 @@
 from __future__ import annotations
 
 import logging
+import zlib
 from collections.abc import Collection, Sequence
 from datetime import UTC, datetime, timedelta
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargegrid.config import COLLECTION_HOURS, PRESET_MODELS, ClusterModel
-from chargegrid.functions.clock import as_utc
+from chargegrid.config import COARSE_MODEL, COLLECTION_HOURS, PRESET_MODELS, ClusterModel
+from chargegrid.functions.clock import as_utc, instant
 from chargegrid.jobs.refresh import refresh_all
 from chargegrid.operators.dbscan import fit_clusters
 from chargegrid.operators.runs import model_stages, new_runs
 from chargegrid.operators.scaling import settle
 from chargegrid.operators.silhouette import evaluate_models
-from chargegrid.sources.feeds import Feeds
+from chargegrid.schemas import STORED_POINT, TABLES
+from chargegrid.sources.coercion import coerce_table
+from chargegrid.sources.exports import read_export
+from chargegrid.sources.feeds import Feeds, MissingInput
 from chargegrid.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+FINISHED, FAILED = "FINISHED", "FAILED"
 
-class DegenerateClustering(ValueError):
-    """A model that had to be scored found too few clusters for that."""
+# Spark's errors end in long stack traces, which are no use in a table.
+_REASON_CHARACTERS = 500
+
+
+class TrainingFailed(ValueError):
+    """A model could not be trained or scored. The table ``training_attempts`` holds the reason."""
 
 
 def last_scheduled(now: datetime | None = None, hours: Sequence[int] = COLLECTION_HOURS) -> datetime:
@@ -33,8 +44,10 @@ def last_scheduled(now: datetime | None = None, hours: Sequence[int] = COLLECTIO
     return max(time if time <= now else time - timedelta(days=1) for time in today)
 
 
-def _run_tag(run_at: datetime) -> str:
-    return f"run-{as_utc(run_at):%Y%m%dT%H%M%S%f}"
+def _run_tag(run_at: datetime, models: Sequence[ClusterModel] = PRESET_MODELS) -> str:
+    """Jobs that train different models at one time are different runs."""
+    names = " ".join(sorted(model.name for model in models))
+    return f"run-{as_utc(run_at):%Y%m%dT%H%M%S%f}-{zlib.crc32(names.encode()):08x}"
 
 
 def train(
@@ -48,11 +61,11 @@ def train(
     """Fit and score the models, add the runs to the register and update each model's stages.
 
     ``run_at`` identifies the run: a retry with the same time finds its rows in the register and does not fit again.
-    If a model named in ``must_score`` gets no score, nothing is recorded and the job fails.
+    If a model named in ``must_score`` gets no score, only the failed attempt is recorded and the job fails.
     """
     if len({model.name for model in models}) < len(models):
         raise ValueError("the models of one run need different names")
-    tag = _run_tag(run_at)
+    tag = _run_tag(run_at, models)
     if store.holds("model_runs", tag):
         log.info("the run of %s is already recorded; give another run_at to train again", run_at)
     else:
@@ -61,7 +74,10 @@ def train(
             unscored=F.expr("collect_list(IF(silhouette IS NULL, name, NULL))"),
         )
         if failed := sorted(set(evaluations.facts["unscored"]) & set(must_score)):
-            raise DegenerateClustering(f"no silhouette for {', '.join(failed)}: fewer than two usable clusters")
+            reason = f"no silhouette for {', '.join(failed)}: fewer than two usable clusters"
+            outcomes = evaluations.rows.where(F.col("model").isin(failed)).select("model", "points", "clusters")
+            _record_failure(store, outcomes.withColumn("rows_read", F.lit(points.count())), run_at, reason)
+            raise TrainingFailed(reason)
         store.append("model_runs", new_runs(evaluations.rows, store.load("model_runs", optional=True), run_at), tag)
     store.replace("model_stages", model_stages(store.load("model_runs")))
     return (
@@ -82,6 +98,34 @@ def train(
     )
 
 
+def train_on_export(export: str, store: Store, run_at: datetime, model: ClusterModel = COARSE_MODEL) -> DataFrame:
+    """Train one model on the points published at an address, and record the attempt whatever becomes of it."""
+    try:
+        points = settle(read_export(store.spark, export, STORED_POINT).select("point_id", "latitude", "longitude"))
+    except (MissingInput, PySparkException, Py4JJavaError) as fault:
+        reason = f"the export could not be read: {str(fault)[:_REASON_CHARACTERS]}"
+        nothing = {"model": F.lit(model.name), **dict.fromkeys(("rows_read", "points", "clusters"), F.lit(0))}
+        _record_failure(store, store.spark.range(1).withColumns(nothing), run_at, reason)
+        raise TrainingFailed(reason) from fault
+    run, tag = train(points.rows, store, run_at, [model], must_score=[model.name]), _run_tag(run_at, [model])
+    if not store.holds("training_attempts", tag):
+        _record(store, run.withColumns({"status": F.lit(FINISHED), "rows_read": F.lit(points.size)}), run_at, tag)
+    return store.load("training_attempts", tag=tag)
+
+
+def _record_failure(store: Store, outcomes: DataFrame, run_at: datetime, reason: str) -> None:
+    stages = model_stages(store.load("model_runs", optional=True))
+    verdict = {"status": F.lit(FAILED), "failure_reason": F.lit(reason), "promoted": F.lit(False)}
+    _record(store, outcomes.join(stages, "model", "left").withColumns(verdict), run_at)
+
+
+def _record(store: Store, outcomes: DataFrame, run_at: datetime, tag: str = "") -> None:
+    """Add one attempt's outcomes, a row per model, to ``training_attempts``. Figures that they lack are null."""
+    previous = store.load("training_attempts", optional=True).select(F.zeroifnull(F.max("attempt"))).scalar()
+    numbered = outcomes.withColumns({"attempt": previous + 1, "run_at": instant(run_at)})
+    store.append("training_attempts", coerce_table(numbered, TABLES["training_attempts"]), tag)
+
+
 def collect_and_train(
     feeds: Feeds, store: Store, run_at: datetime, must_score: Collection[str] = (), exact: bool = True
 ) -> DataFrame:

@@ -9,7 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargegrid.operators.inventory import INSERT, UPDATE, upsert_points
+from chargegrid.operators import history
+from chargegrid.operators.inventory import INSERT, UPDATE, normalize_status, upsert_points
 from chargegrid.operators.scaling import settle
 from chargegrid.operators.status import refresh_statuses
 from chargegrid.sources.landed import inspect_csv_files
@@ -53,6 +54,20 @@ def update_statuses(store: Store, reports: DataFrame) -> DataFrame:
     return refreshed.rows
 
 
+def catch_up_statuses(store: Store, reports: DataFrame) -> DataFrame:
+    """Apply every scheduled run's slice of the reports to the stored points in turn, and say what each run changed.
+
+    All runs are worked out together, so the table is written once however many there are.
+    """
+    points, runs = store.load("points"), settle(history.scheduled_runs(reports)).rows
+    steps = settle(history.replay_steps(points, reports, runs)).rows
+    summary = settle(history.summarise_replay(points, steps, runs)).rows
+    last = steps.groupBy(F.col("point_key").alias("point_id")).agg(F.max_by("after", "run_at").alias("after"))
+    updated = normalize_status(points).join(last, "point_id", "left")
+    store.replace("points", updated.withColumn("status", F.coalesce("after", "status")))
+    return summary
+
+
 def screen_deliveries(store: Store, files: DataFrame) -> DataFrame:
     """Give each landed CSV file its verdict, and put its malformed records in the ``quarantine`` table."""
     inspected = settle(inspect_csv_files(files)).rows

@@ -70,10 +70,11 @@ def address_code_agreement(registry: DataFrame, territory: Territory = Territory
     ).withColumn("verdict", F.expr(verdict))
 
 
-def source_conflicts(municipal: DataFrame, national: DataFrame) -> DataFrame:
+def source_conflicts(municipal: DataFrame, national: DataFrame, raw_ids: DataFrame | None = None) -> DataFrame:
     """For points in both harmonised sources, where the discarded national rows contradict the kept municipal one.
 
-    A missing value or an unknown status contradicts nothing.
+    A missing value or an unknown status contradicts nothing. ``raw_ids`` is the national ``point_id`` before any
+    parsing.
     """
     compared = ["district", "power_kw", "status", "latitude", "longitude"]
 
@@ -87,7 +88,7 @@ def source_conflicts(municipal: DataFrame, national: DataFrame) -> DataFrame:
         squared_chord_between("latitude", "longitude", "kept_latitude", "kept_longitude"),
     )
     return (
-        lookup(facts(normalize_status(national)), kept, ["point_id"], "inner")
+        lookup(facts(normalize_status(national)), kept, ["point_id"], "inner", raw_keys=raw_ids)
         .groupBy("point_id")
         .agg(
             F.count("*").alias("national_rows"),
@@ -174,23 +175,41 @@ def feed_latency(reports: DataFrame, prompt_minutes: int = 15) -> DataFrame:
 
 
 def page_completeness(pages: DataFrame) -> DataFrame:
-    """Per department and year, whether the fetched pages hold as many records as their requests announced.
+    """Per department and year, whether the fetched pages hold every record that their requests announced.
 
-    A request announces its size on its first page. Further copies of a page are counted apart, as they would be summed
-    twice in the energy table.
+    Pages do not name their request, so those that announce the same ``total`` are judged together. They stand for as
+    many requests as any one page number has different contents; an empty page is a failed fetch or the end of the
+    paging. The worst verdict of a department and year is reported:
+
+    - ``short``: records or a page number are missing.
+    - ``surplus``: there are more records than announced.
+    - ``unclear``: the counts add up, but the pages of several requests cannot be told apart; or no total is known.
+    - ``complete``.
+
+    Further copies of a page are counted apart, as they would be summed twice in the energy table.
     """
-    content = F.sha2(F.to_json("results"), 256)
-    distinct = pages.groupBy("code_departement", "annee", "page_no", "total", content).agg(
-        F.count("*").alias("copies"), F.zeroifnull(F.max(F.array_size("results"))).alias("held")
+    request = ["code_departement", "annee", "total"]
+    sums = [F.sum(name).alias(name) for name in ("pages", "records", "repeated_records")]
+    distinct = pages.groupBy(*request, "page_no", F.sha2(F.to_json("results"), 256)).agg(
+        F.count("*").alias("copies"), F.zeroifnull(F.max(F.array_size("results"))).alias("records")
     )
-    verdict = "CASE WHEN records < announced THEN 'short' WHEN records > announced THEN 'surplus' ELSE 'complete' END"
-    return (
-        distinct.groupBy(F.col("code_departement").alias("department"), F.col("annee").alias("year"))
-        .agg(
-            F.count("*").alias("pages"),
-            total(F.expr("IF(page_no = 1, total, 0)")).alias("announced"),
-            total("held").alias("records"),
-            total(F.expr("(copies - 1) * held")).alias("repeated_records"),
-        )
-        .withColumn("verdict", F.expr(verdict))
+    by_number = (
+        distinct.withColumns({"pages": F.lit(1), "repeated_records": F.expr("(copies - 1) * records")})
+        .groupBy(*request, "page_no")
+        .agg(*sums, F.expr("count_if(records > 0) AS contents"))
+    )
+    by_total = by_number.groupBy(request).agg(
+        *sums,
+        F.expr("greatest(max(contents), 1) AS requests"),
+        F.expr("sum(contents) AS filled_pages"),
+        F.expr("max(IF(contents > 0, page_no, NULL)) AS last_page"),
+    )
+    gravity = """CASE
+        WHEN total IS NULL THEN IF(records > 0, 1, NULL)
+        WHEN records < requests * total OR filled_pages < requests * last_page THEN 3
+        WHEN records > requests * total THEN 2
+        ELSE int(requests > 1 AND last_page > 1) END"""
+    verdict = F.get(F.lit(["complete", "unclear", "surplus", "short"]), F.expr(f"coalesce(max({gravity}), 1)"))
+    return by_total.groupBy(F.col("code_departement").alias("department"), F.col("annee").alias("year")).agg(
+        sums[0], total(F.expr("requests * total")).alias("announced"), *sums[1:], verdict.alias("verdict")
     )

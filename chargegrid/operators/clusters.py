@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargegrid.functions.numeric import nan_to_null, total
-from chargegrid.functions.sphere import AXES, chord_of, is_located, unit_vector
+from chargegrid.functions.sphere import AXES, chord_of, is_located, squared_chord_between, unit_vector
 from chargegrid.functions.status import is_available
 from chargegrid.operators.dbscan import Clustering, cluster_names
 from chargegrid.operators.scaling import lookup, number_rows, settle
@@ -98,3 +98,58 @@ def assign_points(points: DataFrame, clustering: Clustering, model: int = 0) ->
     )
     assigned = lookup(located.rows, found, _SPOT, "left", located.size).drop(*_SPOT)
     return assigned.fillna({"cluster_no": NOISE, "neighbours": 0, "clusters_touched": 0})
+
+
+def compare_zones(before: DataFrame, after: DataFrame, reach_m: float) -> DataFrame:
+    """What became of each cluster between two results of :func:`zoned_points`, one row per ``side`` and cluster.
+
+    A point that is clustered on both sides, and has moved by at most ``reach_m``, links its two clusters. A cluster
+    without links ``vanished`` or ``appeared``. Linked groups are ``kept`` (one to one), ``merged`` (several to one),
+    ``split`` (one to several) or ``regrouped``. Only a star has a single cluster on one side, so the partners of a
+    cluster's partners decide that, and no components are needed.
+    """
+    moved = squared_chord_between("old.latitude", "old.longitude", "new.latitude", "new.longitude")
+    shared = before.alias("old").join(after.alias("new"), "point_id").where(moved <= chord_of(reach_m) ** 2)
+    links = shared.groupBy(F.col("old.zone").alias("old"), F.col("new.zone").alias("new")).count()
+    both_ways = "stack(2, 'before', old, 'after', new, 'after', new, 'before', old)"
+    ends = settle(links.selectExpr(f"{both_ways} AS (side, zone, other_side, partner)", "count AS shared"))
+
+    def with_partners(rows: DataFrame, facts: DataFrame) -> DataFrame:
+        theirs = facts.withColumnsRenamed({"side": "other_side", "zone": "partner"})
+        return lookup(rows, theirs, ["other_side", "partner"], "inner", ends.size)
+
+    degrees = ends.rows.groupBy("side", "zone").agg(F.count("*").alias("their_partners"))
+    linked = with_partners(ends.rows, degrees).groupBy("side", "zone", "other_side")
+    linked = settle(
+        linked.agg(
+            F.sum("shared").alias("shared_points"),
+            F.count("*").alias("partners"),
+            F.expr("min_by(partner, struct(-shared, partner)) AS partner"),
+            F.expr("max(their_partners) = 1 AS is_centre"),
+        )
+    ).rows
+    judged = with_partners(linked, linked.selectExpr("side", "zone", "is_centre AS partner_is_centre"))
+    change = """CASE
+        WHEN partners IS NULL THEN IF(side = 'before', 'vanished', 'appeared')
+        WHEN is_centre AND partner_is_centre THEN 'kept'
+        WHEN is_centre OR partner_is_centre THEN IF(is_centre = (side = 'after'), 'merged', 'split')
+        ELSE 'regrouped' END AS change"""
+    sides = before.selectExpr("'before' AS side", "zone").union(after.selectExpr("'after'", "zone"))
+    zones = sides.groupBy("side", "zone").agg(F.count("*").alias("points"))
+    return zones.join(judged, ["side", "zone"], "left").selectExpr(
+        "side",
+        "zone AS first_point_id",
+        "points",
+        "coalesce(shared_points, 0) AS shared_points",
+        "coalesce(partners, 0) AS partners",
+        "partner AS main_partner",
+        change,
+    )
+
+
+def zoned_points(points: DataFrame, clustering: Clustering, model: int = 0) -> DataFrame:
+    """The clustered points' ids and coordinates, each with its ``zone``: the least core point id of its cluster."""
+    members = clustering.members.where(F.col("model") == model)
+    named = lookup(members, cluster_names(members), ["model", "cluster"], "inner", clustering.size)
+    located = points.where(is_located()).select("point_id", *_SPOT)
+    return lookup(located, named.selectExpr(*_SPOT, "first_point_id AS zone"), _SPOT, "inner", clustering.size)

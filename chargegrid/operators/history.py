@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from chargegrid.config import AVAILABLE, COLLECTION_HOURS, OCCUPIED, PROVIDERS
 from chargegrid.functions.clock import DAY, HOUR, MINUTE, SECOND, as_utc, instant, period_no, period_start, utc_date
 from chargegrid.functions.numeric import percent, total
-from chargegrid.functions.status import availability_pct
-from chargegrid.operators.scaling import hot_keys
-from chargegrid.operators.status import newest_reports
+from chargegrid.functions.status import availability_pct, common_status
+from chargegrid.operators.status import newest_reports, pooled
+from chargegrid.operators.timeline import with_following
 
 
 def _slice_delay(hour: int) -> int:
@@ -99,62 +99,66 @@ def _changes_by_run(arrivals: DataFrame, placed: DataFrame) -> DataFrame:
     )
 
 
+def timed_statuses(reports: DataFrame) -> DataFrame:
+    """``point_key, at, status`` of the reports that have all three, with the time in microseconds."""
+    return reports.where("point_key IS NOT NULL AND snapshot_at IS NOT NULL AND status IS NOT NULL").selectExpr(
+        "point_key", "unix_micros(snapshot_at) AS at", "status"
+    )
+
+
 def status_durations(reports: DataFrame) -> DataFrame:
     """Per point, its reports, its changes of status and the seconds it spent free, occupied or otherwise.
 
-    A report holds until the point's next one. A hot point is measured in stretches, so no task sorts all its history.
+    A report holds until the point's next one. Of the reports of one instant, the greatest status counts.
     """
-    usable = reports.where("point_key IS NOT NULL AND snapshot_at IS NOT NULL AND status IS NOT NULL").selectExpr(
-        "point_key", "unix_micros(snapshot_at) AS at", "status"
+    is_free, is_busy, length = F.col("status") == AVAILABLE, F.col("status") == OCCUPIED, F.expr("next_at - at")
+    states = {"available": is_free, "occupied": is_busy, "other": ~(is_free | is_busy)}
+    seconds = [(total(F.when(held, length)) / SECOND).alias(f"{name}_s") for name, held in states.items()]
+    spells = with_following(timed_statuses(reports), "point_key", "status").groupBy("point_key")
+    return spells.agg(F.count("*").alias("reports"), F.expr("count_if(next_status != status) AS changes"), *seconds)
+
+
+def replay_steps(points: DataFrame, reports: DataFrame, runs: DataFrame) -> DataFrame:
+    """What each of the ``run_at`` does with its own slice of the reports, one row per run and id.
+
+    A row has the id's number of ``reports``, whether it is ``listed`` among the points, and its status ``before`` and
+    ``after`` the run. ``runs`` is bounded by the calendar.
+    """
+    slices = pooled(slices_for_every_hour(reports)).withColumnRenamed("as_of", "run_at")
+    arrivals = (
+        slices.join(F.broadcast(runs), "run_at", "left_semi")
+        .groupBy("run_at", "point_key")
+        .agg(F.count("*").alias("reports"), F.max(F.struct("snapshot_at", "status"))["status"].alias("status"))
     )
-    hot = hot_keys(usable, ["point_key"])
-    if hot is None:
-        totals = _measure_spells(usable, ["point_key"])
-    else:
-        ordinary = _measure_spells(usable.join(hot, "point_key", "left_anti"), ["point_key"])
-        totals = ordinary.unionByName(_measure_in_stretches(usable.join(hot, "point_key", "left_semi")))
-    seconds = [(F.col(name) / SECOND).alias(f"{name}_s") for name in ("available", "occupied", "other")]
-    return totals.select("point_key", "reports", "changes", *seconds)
-
-
-def _measure_spells(reports: DataFrame, group: Sequence[str], *extras: Column) -> DataFrame:
-    """Each group's number of ``reports`` and its totals over the steps between them, beside any further aggregates."""
-    # Of the reports of one instant, the last in this order is kept.
-    in_time = Window.partitionBy(*group).orderBy("at", "status")
-    kept = (
-        reports.withColumn("next_at", F.lead("at").over(in_time))
-        .where("next_at IS DISTINCT FROM at")
-        .withColumn("next_status", F.lead("status").over(in_time))
+    listed = points.select(F.expr("point_id AS point_key"), common_status().alias("stored"), F.expr("true AS listed"))
+    earlier = Window.partitionBy("point_key").orderBy("run_at").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        arrivals.join(listed, "point_key", "left")
+        .withColumn("before", F.coalesce(F.last("status", ignorenulls=True).over(earlier), "stored"))
+        .select("run_at", "point_key", "reports", "listed", "before", F.coalesce("status", "before").alias("after"))
     )
-    totals = [total(measure).alias(name) for name, measure in _step_measures().items()]
-    return kept.groupBy(*group).agg(F.count("*").alias("reports"), *totals, *extras)
 
 
-def _measure_in_stretches(reports: DataFrame) -> DataFrame:
-    """Measure each minute of a point's history apart, then add the steps from one minute's end to the next's start."""
-    stretches = _measure_spells(
-        reports.distinct().withColumn("stretch", F.expr(f"at DIV {MINUTE}")),
-        ["point_key", "stretch"],
-        F.min(F.struct("at", "status")).alias("opening"),
-        F.max(F.struct("at", "status")).alias("closing"),
+def summarise_replay(points: DataFrame, steps: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run of :func:`replay_steps`: its reports, the points matched and changed, and those free afterwards."""
+    after, before = (F.col(side).eqNullSafe(AVAILABLE).cast("int") for side in ("after", "before"))
+    effects = steps.groupBy("run_at").agg(
+        F.sum("reports").alias("reports"),
+        F.count("listed").alias("matched"),
+        F.expr("count_if(listed IS NULL AND point_key IS NOT NULL) AS unlisted"),
+        F.expr("count_if(listed AND after IS DISTINCT FROM before) AS changed"),
+        F.sum(F.when(F.col("listed"), after - before)).alias("available"),
     )
-    following = F.lead("opening").over(Window.partitionBy("point_key").orderBy("stretch"))
-    seams = stretches.withColumn("following", following).selectExpr(
-        "*", "closing.*", "following.at AS next_at", "following.status AS next_status"
-    )
-    totals = [(total(name) + total(measure)).alias(name) for name, measure in _step_measures().items()]
-    return seams.groupBy("point_key").agg(total("reports").alias("reports"), *totals)
-
-
-def _step_measures() -> dict[str, Column]:
-    """What the step from ``at, status`` to ``next_at, next_status`` adds to each total."""
-    status, length = F.col("status"), F.expr("next_at - at")
-    return {
-        "changes": F.expr("int(next_status != status)"),
-        "available": F.when(status == AVAILABLE, length),
-        "occupied": F.when(status == OCCUPIED, length),
-        "other": F.when(~status.isin(AVAILABLE, OCCUPIED), length),
-    }
+    at_first = points.select(F.count_if(common_status() == AVAILABLE)).scalar()
+    so_far = F.sum("available").over(Window.orderBy("run_at"))
+    return runs.join(effects, "run_at", "left").fillna(0).withColumn("available", at_first + so_far)
+
+
+def scheduled_runs(reports: DataFrame, hours: Sequence[int] = COLLECTION_HOURS) -> DataFrame:
+    """The ``run_at`` of the collections on every UTC day on which the feeds were polled."""
+    days = reports.select(period_no("polled_at", DAY).alias("day")).where("day IS NOT NULL").distinct()
+    timetable = days.withColumn("hour", F.explode(F.lit(sorted(set(hours)))))
+    return timetable.select(period_start(F.expr("24 * day + hour"), HOUR).alias("run_at"))
 
 
 def district_utilisation(points: DataFrame, durations: DataFrame, pressure: DataFrame) -> DataFrame:

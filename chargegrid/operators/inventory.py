@@ -64,7 +64,8 @@ def harmonise(
     registry: DataFrame, status_feed: DataFrame, provider: Provider, territory: Territory = Territory()
 ) -> DataFrame:
     """One provider's points in the territory with their current status, in the provider's own words. Repeats stay."""
-    points = attach_status(registry_points(registry, provider, territory), as_reports(status_feed, provider))
+    raw_keys = registry.select(F.col(provider.registry_key).alias("point_key"))
+    points = attach_status(registry_points(registry, provider, territory), as_reports(status_feed, provider), raw_keys)
     return points.select(HARMONISED_POINT.names)
 
 

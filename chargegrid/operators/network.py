@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chargegrid.config import ANY_POWER_KW, POWER_BANDS
 from chargegrid.functions.districts import district_label
-from chargegrid.functions.numeric import nan_to_null, percent, ratio
+from chargegrid.functions.numeric import nan_to_null, percent, ratio, total
 from chargegrid.functions.status import availability_pct, common_status, is_available, is_occupied
 from chargegrid.operators.demand import stress_level
 from chargegrid.operators.energy import energy_by_district
@@ -53,6 +53,32 @@ def classify_power(points: DataFrame, bands: Sequence[tuple[float, str]] = POWER
     return points.where(power.isNotNull() & ~F.isnan(power)).withColumn("band", band)
 
 
+def power_mix(banded: DataFrame, stock: DataFrame, bands: Sequence[tuple[float, str]] = POWER_BANDS) -> DataFrame:
+    """The supply in each band of :func:`classify_power` per district, against the district's ``evs``.
+
+    A district with any point has a row for every band, also an empty one.
+    """
+    supply = banded.groupBy("district", "band").agg(
+        F.count("*").alias("points"),
+        F.count_distinct("station_id").alias("stations"),
+        F.count_if(is_available()).alias("available"),
+        F.sum("power_kw").alias("total_power_kw"),
+    )
+    # Each of these few rows is repeated under every other band, where it adds nothing.
+    listed = F.explode(F.array_union(F.array("band"), F.lit([label for _, label in bands])))
+    figures = [total(F.expr(f"IF(band <=> listed, {name}, NULL)")).alias(name) for name in supply.columns[2:]]
+    return (
+        supply.withColumn("listed", listed)
+        .groupBy("district", "listed")
+        .agg(*figures)
+        .withColumnRenamed("listed", "band")
+        .withColumn("share_pct", F.expr("points / sum(points) OVER (PARTITION BY district) * 100"))
+        .join(F.broadcast(stock.select("district", "evs")), "district", "left")
+        .withColumn("evs_per_point", F.try_divide("evs", "points"))
+        .drop("evs")
+    )
+
+
 def filter_domains(points: DataFrame) -> DataFrame:
     """The choices that a filter panel offers: every district and status in order, and the highest power."""
     offered = normalize_status(filter_districts(points, None))

@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chargegrid.config import ClusterModel
 from chargegrid.functions.clock import instant
 from chargegrid.functions.numeric import nan_to_null
 from chargegrid.schemas import MODEL_RUN
@@ -67,6 +68,30 @@ def champion_history(runs: DataFrame) -> DataFrame:
     )
 
 
+def promotions(runs: DataFrame, default: ClusterModel) -> DataFrame:
+    """A model's promoted runs: ``model_version, in_production``, and ``radius_m, previous_radius_m`` in whole metres.
+
+    A run without a usable radius has the default one. If there is no run, one row without a version stands in.
+    """
+    own = runs.where(F.col("model") == default.name)
+    promoted = own.join(champion_history(own).where("promoted"), "version", "left_semi").select("version", "eps_m")
+    stand_in = runs.sparkSession.range(1).selectExpr("bigint(NULL) AS version", "double(NULL) AS eps_m")
+    radius = F.expr(f"rint(IF(eps_m > 0 AND eps_m < double('inf'), eps_m, {default.eps_m!r}D))")
+    # Each promotion beats all earlier scores, so there are few.
+    in_turn = Window.orderBy("version")
+    return (
+        promoted.union(stand_in)
+        .withColumn("in_production", F.lead("version").over(in_turn).isNull())
+        .where("version IS NOT NULL OR in_production")
+        .select(
+            F.col("version").alias("model_version"),
+            "in_production",
+            radius.alias("radius_m"),
+            F.lag(radius).over(in_turn).alias("previous_radius_m"),
+        )
+    )
+
+
 def new_runs(evaluations: DataFrame, runs: DataFrame, started_at: datetime) -> DataFrame:
     """Register rows for fresh evaluations, one per model, with the next free versions and run ids."""
     latest = runs.groupBy("model").agg(F.max("version").alias("latest"))

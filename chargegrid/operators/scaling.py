@@ -17,8 +17,6 @@ BROADCAST_ROWS = 250_000
 ROWS_PER_KEY = 100_000
 # At most this many keys are split. Any other key holds under 1 in so many rows, and is joined in the ordinary way.
 MAX_HOT_KEYS = 10_000
-# A sieve has at most this many words of 64 bits, which is 16 MB to broadcast.
-MAX_SIEVE_WORDS = 2**21
 # Where a step's tasks are counted from its rows, each gets up to about this many, and none is worth starting for few.
 ROWS_PER_TASK, FEWEST_ROWS_PER_TASK = 100_000, 2_000
 
@@ -68,18 +66,25 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", table_size: int | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    table_size: int | None = None,
+    raw_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows, among which one key may be very common, to a table with few rows per key.
 
     A table whose ``table_size`` is known to be small is broadcast. Otherwise the rows of each hot key are dealt into
     lanes and only that key's table rows are copied to every lane. Adaptive execution cannot be left to do this: it
     does not split a join whose other side is an aggregate on the same key.
+
+    Finding the hot keys reads the rows once more. If they are costly to compute, give the ``raw_keys`` they come from.
     """
     on = list(on)
     if table_size is not None:
         table = sized(table, table_size)
-    hot = None if is_small(table_size) else hot_keys(rows, on)
+    hot = None if is_small(table_size) else hot_keys(rows if raw_keys is None else raw_keys, on)
     if hot is None:
         return rows.join(table, on, how)
     # The input partition is a salt that separates even identical rows and stays the same when a task is retried.
@@ -92,23 +97,6 @@ def lookup(
     return dealt.join(copied.hint("merge"), [*on, "lane"], how).drop("lane")
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_size: int) -> DataFrame:
-    """Every row whose keys occur among the ``wanted`` rows, and a few others, found without shuffling ``rows``.
-
-    The wanted keys set bits in a Bloom filter of bounded size, which is broadcast. If they are too many for it to be
-    of use, all rows pass.
-    """
-    words = min(wanted_size // 4 + 1, MAX_SIEVE_WORDS)
-    if wanted_size > 64 * words:
-        return rows
-    fingerprint = f"xxhash64({', '.join(keys)})"
-    word = F.expr(f"pmod(shiftright({fingerprint}, 6), {words})")
-    bit = F.expr(f"shiftleft(1L, int({fingerprint} & 63))")
-    marks = wanted.groupBy(word.alias("sieve_word")).agg(F.bit_or(bit).alias("sieve_bits"))
-    is_marked = (word == F.col("sieve_word")) & (bit.bitwiseAND(F.col("sieve_bits")) != 0)
-    return rows.join(F.broadcast(marks), is_marked, "left_semi")
-
-
 def spread(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     """Hash about ``size`` rows over many tasks, for a step that is far more work than its input's bytes suggest.
 

@@ -12,7 +12,7 @@ from chargegrid.config import DEMAND_WEIGHT, Coverage, Lattice
 from chargegrid.functions.districts import district_label
 from chargegrid.functions.numeric import ratio, round_even, total
 from chargegrid.functions.sphere import AXES, chord_of, unit_vector
-from chargegrid.operators.scaling import district_rank, settle, sized, top_ranked
+from chargegrid.operators.scaling import district_rank, lookup, number_rows, settle, sized, top_ranked
 from chargegrid.operators.spatial.grid import as_other, near_pairs
 from chargegrid.operators.spatial.kernels import choose_in_turn
 from chargegrid.operators.spatial.nearest import nearest_distances
@@ -26,6 +26,10 @@ def _is_gap(coverage: Coverage) -> Column:
     return uncovered if coverage.cutoff_m is None else uncovered & (F.col("distance_m") < coverage.cutoff_m)
 
 
+def _farthest_of_interest(coverage: Coverage) -> float | None:
+    return None if coverage.cutoff_m is None else max(coverage.cutoff_m, coverage.radius_m)
+
+
 def _best_first() -> list[Column | str]:
     return [F.desc_nulls_last("priority"), "row_no", "col_no"]
 
@@ -46,9 +50,8 @@ def coverage_by_district(
     nodes: DataFrame, points: DataFrame, coverage: Coverage = Coverage(), lattice: Lattice = Lattice()
 ) -> DataFrame:
     """Each district's nodes as covered, gaps or remote, and its covered share."""
-    within_m = None if coverage.cutoff_m is None else max(coverage.cutoff_m, coverage.radius_m)
     return (
-        nearest_distances(nodes, points, within_m, lattice)
+        nearest_distances(nodes, points, _farthest_of_interest(coverage), lattice)
         .groupBy("district")
         .agg(
             F.count("*").alias("nodes"),
@@ -75,19 +78,65 @@ def score_sites(gaps: DataFrame, pressure: DataFrame, weight: float = DEMAND_WEI
     Both are scaled by their greatest value among the gaps. An unserved district has the full demand score, and a
     district without a pressure has no priority.
     """
+    joined = settle(_with_demand(gaps, pressure), distance=F.max("distance_m"), pressure=F.max("pressure"))
+    longest, highest = (F.lit(joined.facts[name]).cast("double") for name in ("distance", "pressure"))
+    return _with_priority(joined.rows, longest, highest, weight)
+
+
+def _with_demand(gaps: DataFrame, pressure: DataFrame) -> DataFrame:
+    figures = ["pressure", "evs", "points", "unserved"]
+    demand = F.broadcast(pressure.select("district", *figures))
+    return gaps.join(demand, "district", "left").select(*gaps.columns, *figures)
+
+
+def _with_priority(gaps: DataFrame, longest: Column, highest: Column, weight: float) -> DataFrame:
     if not 0 <= weight <= 1:
         raise ValueError("the demand weight lies between 0 and 1")
-    demand = F.broadcast(pressure.select("district", "pressure", "evs", "points", "unserved"))
-    joined = settle(gaps.join(demand, "district", "left"), distance=F.max("distance_m"), pressure=F.max("pressure"))
-    longest, highest = (F.lit(joined.facts[name]).cast("double") for name in ("distance", "pressure"))
-    return joined.rows.select(
-        *gaps.columns,
-        "pressure",
-        "evs",
-        "points",
-        ratio("distance_m", longest, 3).alias("coverage_score"),
-        F.when(F.col("unserved"), 1.0).otherwise(ratio("pressure", highest, 3)).alias("pressure_score"),
-    ).withColumn("priority", _priority(F.lit(float(weight))))
+    scores = {
+        "coverage_score": ratio("distance_m", longest, 3),
+        "pressure_score": F.when(F.col("unserved"), 1.0).otherwise(ratio("pressure", highest, 3)),
+    }
+    return gaps.withColumns(scores).withColumn("priority", _priority(F.lit(float(weight)))).drop("unserved")
+
+
+def changes_by_promotion(
+    measured: DataFrame,
+    pressure: DataFrame,
+    promotions: DataFrame,
+    weight: float = DEMAND_WEIGHT,
+    cutoff_m: float = Coverage().cutoff_m,
+) -> DataFrame:
+    """For each promotion, the gaps under its ``radius_m`` or its ``previous_radius_m``, with their rank under either.
+
+    ``measured`` holds nodes with their ``distance_m``. Radii are whole metres, so the cut-off bounds how many have
+    gaps, and each is ranked once however many promotions share it.
+    """
+    runs = settle(promotions, radii=F.collect_set(F.when(F.col("radius_m") < cutoff_m, F.col("radius_m"))))
+    node = ["row_no", "col_no", "district", "distance_m"]
+    gaps = settle(
+        _with_demand(measured.where(F.col("distance_m") < cutoff_m).select(node), pressure)
+        .withColumn("radius", F.explode(F.lit(runs.facts["radii"]).cast("array<double>")))
+        .where("distance_m > radius")
+    )
+    by_radius = gaps.rows.groupBy("radius").agg(
+        F.max("distance_m").alias("longest"),
+        F.max("pressure").alias("highest"),
+        (F.sum(F.count("*")).over(Window.orderBy("radius")) - F.count("*")).alias("ahead"),
+    )
+    scaled = gaps.rows.join(F.broadcast(by_radius), "radius")
+    scored = _with_priority(scaled, F.col("longest"), F.col("highest"), weight)
+    ranked = number_rows(scored, ["radius", *_best_first()], "position", gaps.size)
+
+    uses = runs.rows.selectExpr("*", "stack(2, radius_m, true, previous_radius_m, false) AS (radius, is_own)")
+    return (
+        lookup(ranked, uses, ["radius"], "inner", 2 * runs.size)
+        .groupBy("model_version", "in_production", "radius_m", *node)
+        .agg(
+            F.expr("max(IF(is_own, priority, NULL)) AS priority"),
+            F.expr("max(IF(is_own, position - ahead + 1, NULL)) AS rank"),
+            F.expr("max(IF(is_own, NULL, position - ahead + 1)) AS previous_rank"),
+        )
+    )
 
 
 def top_sites(sites: DataFrame, count: int = 100) -> DataFrame:
@@ -178,10 +227,48 @@ def _still_open(conflicts: DataFrame, decided: DataFrame, size: int) -> DataFram
 
 
 def plan_by_district(plan: DataFrame, projection: DataFrame) -> DataFrame:
-    """Each projected district's planned sites, and the points each would need for them to close its deficit.
+    """Each district's planned sites, and the points each would need for them to close its deficit.
 
-    That figure is null where there is no site, so that the deficit can only be met at existing stations.
+    That figure is null where there is no site, so that the deficit can only be met at existing stations. A district
+    without a projection keeps its sites, with a null deficit.
     """
     sites = plan.groupBy("district").agg(F.count("*").alias("sites"), F.sum("gaps_covered").alias("gaps_covered"))
-    needs = projection.select("district", "deficit").join(sites, "district", "left").fillna(0)
+    needs = projection.select("district", "deficit").join(sites, "district", "full").fillna(0, sites.columns[1:])
     return needs.withColumn("points_per_site", F.ceil(F.try_divide("deficit", "sites")))
+
+
+def plan_coverage_gain(
+    nodes: DataFrame,
+    points: DataFrame,
+    pressure: DataFrame,
+    weight: float = DEMAND_WEIGHT,
+    coverage: Coverage = Coverage(),
+    lattice: Lattice = Lattice(),
+) -> DataFrame:
+    """Each district's covered nodes before and after the spaced plan is built. A site covers across district lines."""
+    measured = settle(nearest_distances(nodes, points, _farthest_of_interest(coverage), lattice)).rows
+    plan = settle(space_sites(score_sites(measured.where(_is_gap(coverage)), pressure, weight), coverage.radius_m)).rows
+    is_covered = F.coalesce(F.col("distance_m") <= coverage.radius_m, F.lit(False))
+    before = measured.withColumns({"was_covered": is_covered, "was_gap": _is_gap(coverage)}).drop("distance_m")
+    districts = (
+        nearest_distances(before, plan, coverage.radius_m, lattice)
+        .groupBy("district")
+        .agg(
+            F.count("*").alias("nodes"),
+            F.count_if("was_covered").alias("covered_before"),
+            F.count_if(F.col("was_covered") | is_covered).alias("covered_after"),
+            F.count_if(F.col("was_gap") & is_covered).alias("gaps_closed"),
+        )
+    )
+    return districts.join(plan.groupBy("district").count(), "district", "left").selectExpr(
+        "district",
+        "nodes",
+        "coalesce(count, 0) AS sites",
+        "covered_before",
+        "covered_after",
+        "gaps_closed",
+        "covered_after - covered_before - gaps_closed AS remote_reached",
+        "covered_before / nodes * 100 AS covered_pct_before",
+        "covered_after / nodes * 100 AS covered_pct_after",
+        "(covered_after - covered_before) / nodes * 100 AS gain_pct",
+    )

@@ -26,9 +26,10 @@ BLOCK_ENTRIES = 32
 ROOT_ENTRIES = 192
 
 # An entry stands for one target or for the block ``child``. It has their box and total weight and one sample target.
+# It is ``mixed`` unless they all have the sample's id.
 _SAMPLE = ("target", "variance", *(f"sample_{axis}" for axis in AXES))
 _BOX = tuple(f"{side}_{axis}" for side in ("min", "max") for axis in AXES)
-_ENTRY = ("child", "target_weight", *_SAMPLE, *_BOX)
+_ENTRY = ("child", "target_weight", "mixed", *_SAMPLE, *_BOX)
 
 # Squared chords from a probe to the nearest and the farthest spot of an entry's box, and to its sample.
 _NEAR = squared_length("IF({a} < min_{a}, min_{a} - {a}, IF({a} > max_{a}, {a} - max_{a}, 0D))")
@@ -69,6 +70,7 @@ class BoxTree:
             "target",
             "target AS child",
             "weight AS target_weight",
+            "false AS mixed",
             "variance",
             "curve",
             *(f"{axis} AS {role}_{axis}" for role in ("sample", "min", "max") for axis in AXES),
@@ -81,10 +83,14 @@ class BoxTree:
         roots = entries.groupBy(*scope).agg(F.collect_list(F.struct(*_ENTRY)).alias("entries"))
         self._levels = [_Level(roots, scope, size), *reversed(levels)]
 
-    def nearest(self, probes: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Each probe, identified by ``key``, with the ``squared_chord`` to the nearest spot of its scope, if any."""
+    def nearest(self, probes: DataFrame, key: Sequence[str], excluding: str | None = None) -> DataFrame:
+        """Each probe, identified by ``key``, with the ``squared_chord`` to the nearest spot of its scope, if any.
+
+        Spots may share a ``target``; those of the one named in the probe's column ``excluding`` are left out.
+        """
+        eligible = f"target != {excluding}" if excluding else "true"
         carried = [F.first(name).alias(name) for name in probes.columns if name not in key]
-        spots = _open(self._descend(probes, key, "true"), self._levels[-1])
+        spots = _open(self._descend(probes, key, eligible), self._levels[-1]).where(eligible)
         return spots.groupBy(*key).agg(*carried, F.min("near").alias("squared_chord"))
 
     def contenders(self, probes: DataFrame, key: Sequence[str], excluding: str) -> DataFrame:
@@ -118,6 +124,7 @@ class BoxTree:
             "min(slot) AS child",
             "min(curve) AS curve",
             "sum(target_weight) AS target_weight",
+            "bool_or(mixed) OR min(target) < max(target) AS mixed",
             *(f"min_by({name}, slot) AS {name}" for name in _SAMPLE),
             *(f"{side}({side}_{axis}) AS {side}_{axis}" for side in ("min", "max") for axis in AXES),
             f"collect_list(struct({', '.join(_ENTRY)})) AS entries",
@@ -129,7 +136,7 @@ class BoxTree:
         """Each probe with the lowest-level blocks that may hold its answer."""
         frontier = probes.withColumn("bound", F.lit(math.inf))
         for level in self._levels[:-1]:
-            entries = _open(_tighten(frontier, level, key, eligible), level)
+            entries = _open(_tighten(frontier, level, key, eligible), level).where(f"{eligible} OR mixed")
             frontier = entries.selectExpr(*probes.columns, "bound", "child AS block")
         return frontier
 

@@ -40,11 +40,8 @@ def nearest_distances(
     return measured.select(*nodes.columns, F.rint(metres_of(F.col("squared_chord"))).alias("distance_m"))
 
 
-def _stamp(nodes: DataFrame, spots: DataFrame, reach_m: float, lattice: Lattice) -> DataFrame:
-    """The nodes with the ``squared_chord`` to their nearest spot, or null if none is in reach.
-
-    There is no spatial join, and the minimum is taken before the shuffle however many spots crowd around a node.
-    """
+def nodes_around(spots: DataFrame, reach_m: float, lattice: Lattice) -> DataFrame:
+    """Each spot with every lattice position in the box of its reach, and the ``squared_chord`` between them."""
     angle = reach_m / EARTH_RADIUS_M
     # The degrees of latitude and of longitude that the reach spans. Over a pole it spans every longitude.
     rise = math.degrees(angle)
@@ -52,7 +49,7 @@ def _stamp(nodes: DataFrame, spots: DataFrame, reach_m: float, lattice: Lattice)
     # A spot near the date line also acts from the other side of it.
     turns = "IF(abs(spot_longitude) + run < 180, array(0D), array(0D, -360 * signum(spot_longitude)))"
     around = (
-        spots.selectExpr("latitude AS spot_latitude", "longitude AS spot_longitude")
+        spots.withColumnsRenamed({"latitude": "spot_latitude", "longitude": "spot_longitude"})
         .withColumns({"rise": F.lit(rise), "run": F.when(F.abs("spot_latitude") + rise < 90, run).otherwise(180.0)})
         .withColumn("turn", F.explode(F.expr(turns)))
         .withColumn("row_no", rows_over(lattice, "spot_latitude - rise", "spot_latitude + rise"))
@@ -60,7 +57,15 @@ def _stamp(nodes: DataFrame, spots: DataFrame, reach_m: float, lattice: Lattice)
         .withColumns(node_coordinates(lattice))
     )
     apart = squared_chord_between("latitude", "longitude", "spot_latitude", "spot_longitude")
-    nearest = around.groupBy(*_NODE).agg(F.min(apart).alias("squared_chord"))
+    return around.withColumn("squared_chord", apart)
+
+
+def _stamp(nodes: DataFrame, spots: DataFrame, reach_m: float, lattice: Lattice) -> DataFrame:
+    """The nodes with the ``squared_chord`` to their nearest spot, or null if none is in reach.
+
+    There is no spatial join, and the minimum is taken before the shuffle however many spots crowd around a node.
+    """
+    nearest = nodes_around(spots, reach_m, lattice).groupBy(*_NODE).agg(F.min("squared_chord").alias("squared_chord"))
     # In the corners of a spot's box, a nearer spot may not have named the node.
     certain = nearest.where(F.col("squared_chord") <= chord_of(reach_m) ** 2)
     # Both sides are generated, so their sizes are unknown and neither may be broadcast.

@@ -56,10 +56,10 @@ def newest_reports(reports: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return newest.select(*keys, "report.status", "report.snapshot_at")
 
 
-def attach_status(registry: DataFrame, reports: DataFrame) -> DataFrame:
+def attach_status(registry: DataFrame, reports: DataFrame, raw_keys: DataFrame | None = None) -> DataFrame:
     """Give each registry row the newest status under its ``point_key``, or the unknown status."""
     current = newest_reports(reports).select("point_key", "status")
-    return lookup(registry, current, ["point_key"]).fillna({"status": UNKNOWN})
+    return lookup(registry, current, ["point_key"], raw_keys=raw_keys).fillna({"status": UNKNOWN})
 
 
 def refresh_statuses(points: DataFrame, reports: DataFrame) -> DataFrame:

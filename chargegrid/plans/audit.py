@@ -38,7 +38,8 @@ def source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For points in both registries, where the national rows that the merge discards contradict the kept one."""
     feeds = Feeds(spark, data_dir)
     municipal, national = (provider_points(feeds, provider) for provider in PROVIDERS)
-    return audit.source_conflicts(municipal, national)
+    raw_ids = feeds.read(NATIONAL.registry_table).select(NATIONAL.registry_key).toDF("point_id")
+    return audit.source_conflicts(municipal, national, raw_ids)
 
 
 def inventory_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,12 +97,20 @@ FROM (SELECT *, (epoch_us(polled_at) - epoch_us(snapshot_at)) / 1e6 AS delay FRO
 GROUP BY feed, poll_date"""
 
 PAGE_COMPLETENESS = """
-SELECT code_departement AS department, annee AS year, count(*) FILTER (copy_no = 1) AS pages,
-       coalesce(sum(total) FILTER (copy_no = 1 AND page_no = 1), 0)::BIGINT AS announced,
-       coalesce(sum(len(results)) FILTER (copy_no = 1), 0)::BIGINT AS records,
-       coalesce(sum(len(results)) FILTER (copy_no > 1), 0)::BIGINT AS repeated_records,
-       CASE sign(records - announced) WHEN -1 THEN 'short' WHEN 0 THEN 'complete' ELSE 'surplus' END AS verdict
-FROM (
-    SELECT *, row_number() OVER (PARTITION BY code_departement, annee, page_no, total, results) AS copy_no
-    FROM energy_pages)
-GROUP BY code_departement, annee"""
+WITH fetched AS (
+    SELECT code_departement, annee, total, page_no, coalesce(len(results), 0) AS held, count(*) AS copies,
+           count(*) FILTER (held > 0) OVER (PARTITION BY code_departement, annee, total, page_no) AS rivals
+    FROM energy_pages GROUP BY code_departement, annee, total, page_no, results),
+judged AS (
+    SELECT code_departement, annee, count(*) AS pages, greatest(max(rivals), 1) AS requests,
+           requests * total AS announced, sum(held) AS records, sum((copies - 1) * held) AS repeated,
+           max(page_no) FILTER (held > 0) AS last_page,
+           total IS NOT NULL AND (records < announced OR count(*) FILTER (held > 0) < requests * last_page) AS is_short,
+           IF(total IS NULL, records > 0, requests > 1 AND last_page > 1) AS is_unclear
+    FROM fetched GROUP BY code_departement, annee, total)
+SELECT code_departement AS department, annee AS year, sum(pages)::BIGINT AS pages,
+       coalesce(sum(announced), 0)::BIGINT AS announced, sum(records)::BIGINT AS records,
+       sum(repeated)::BIGINT AS repeated_records,
+       CASE WHEN bool_or(is_short) THEN 'short' WHEN bool_or(records > announced) THEN 'surplus'
+            WHEN bool_or(is_unclear) OR count(announced) = 0 THEN 'unclear' ELSE 'complete' END AS verdict
+FROM judged GROUP BY code_departement, annee"""

@@ -14,8 +14,10 @@ from chargegrid.jobs.refresh import fresh_inventory
 from chargegrid.jobs.training import last_scheduled
 from chargegrid.operators import clusters, runs, silhouette
 from chargegrid.operators.dbscan import fit_clusters
+from chargegrid.operators.scaling import settle
 from chargegrid.operators.territory import filter_districts
 from chargegrid.plans.tables import Tables
+from chargegrid.session import run_together
 
 
 def dbscan_labels(
@@ -54,6 +56,18 @@ def assign_new_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.assign_points(new, fit_clusters(points, [MAIN_MODEL]))
 
 
+def cluster_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which well-covered zones appear, merge, split or vanish between the stored and the fresh inventory."""
+    tables = Tables(spark, data_dir)
+    fresh = fresh_inventory(tables.feeds).where("point_id IS NOT NULL").select("point_id", "latitude", "longitude")
+
+    def zoned(points: DataFrame) -> DataFrame:
+        return settle(clusters.zoned_points(points, fit_clusters(points, [MAIN_MODEL]))).rows
+
+    before, after = run_together(spark, lambda: zoned(tables.points()), lambda: zoned(settle(fresh).rows))
+    return clusters.compare_zones(before, after, MAIN_MODEL.eps_m)
+
+
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact silhouette of the main clustering, for each cluster and overall."""
     return silhouette.silhouette_by_cluster(fit_clusters(Tables(spark, data_dir).points(), [MAIN_MODEL])).drop("model")
@@ -95,8 +109,8 @@ def evaluate_clustering(
     """Cluster the stored points with both presets, score them, record the runs and promote better models.
 
     ``run_at``, by default the latest collection time, identifies the run: a retry with the same one is recorded once.
-    With ``require_score`` the job fails if the coarse model has no score. Unless ``exact``, large clusters are scored
-    as in :func:`silhouette_estimate`.
+    With ``require_score`` the job fails if the coarse model has no score. Unless ``exact``, clusters are scored as in
+    :func:`silhouette_estimate`.
     """
     tables = Tables(spark, data_dir, store_dir)
     store = tables.open_store("model_runs")
@@ -104,6 +118,17 @@ def evaluate_clustering(
     return training.train(tables.points(), store, run_at or last_scheduled(), must_score=must_score, exact=exact)
 
 
+def train_on_export(
+    spark: SparkSession, data_dir: str, export_dir: str, store_dir: str, run_at: datetime | None = None
+) -> DataFrame:
+    """Train the coarse model on the points published as CSV in ``export_dir``, and return the recorded attempt.
+
+    A failed attempt is recorded with its reason before the job fails.
+    """
+    store = Tables(spark, data_dir, store_dir).open_store("model_runs")
+    return training.train_on_export(export_dir, store, run_at or last_scheduled())
+
+
 def collect_and_train(
     spark: SparkSession,
     data_dir: str,

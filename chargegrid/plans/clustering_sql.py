@@ -36,7 +36,8 @@ FROM (
     GROUP BY ALL)"""
 
 
-def _evaluation(points: str, eps_m: float, min_samples: int) -> str:
+def evaluation(points: str, eps_m: float, min_samples: int) -> str:
+    """One row with a model's counts and silhouette on a table."""
     return f"""(
     WITH labelled AS MATERIALIZED ({clustered(points, eps_m, min_samples)})
     SELECT {eps_m}::DOUBLE AS eps_m, {min_samples} AS min_samples, count(*) AS points,
@@ -84,8 +85,29 @@ SELECT fresh.point_id, coalesce(min(cluster_no), -1) AS cluster_no, count(cluste
 FROM fresh LEFT JOIN ({_MAIN}) AS known ON cluster_no >= 0 AND {metres("fresh", "known")} <= 300
 GROUP BY fresh.point_id"""
 
+_ZONED = "SELECT *, min(point_id) OVER (PARTITION BY cluster_no) AS zone FROM ({}) WHERE cluster_no >= 0"
+
+ZONE_CHANGES = f"""
+WITH RECURSIVE one AS MATERIALIZED ({_ZONED.format(_MAIN)}),
+two AS MATERIALIZED ({_ZONED.format(clustered(f"(FROM ({INVENTORY}) WHERE point_id IS NOT NULL)", 300, 2))}),
+pairs AS (
+    SELECT 'b' || one.zone AS a, 'a' || two.zone AS b, count(*) AS shared
+    FROM one JOIN two USING (point_id) WHERE {metres("one", "two")} <= 300 GROUP BY ALL),
+links AS MATERIALIZED (SELECT a AS node, b AS partner, shared FROM pairs UNION ALL SELECT b, a, shared FROM pairs),
+zones AS MATERIALIZED (
+    SELECT side, zone, side[1] || zone AS node, count(*) AS points
+    FROM (SELECT 'before' AS side, zone FROM one UNION ALL SELECT 'after', zone FROM two) GROUP BY ALL),
+reach(node, other) AS (
+    SELECT node, node FROM zones UNION SELECT reach.node, partner FROM reach JOIN links ON other = links.node),
+sizes AS (SELECT node, count_if(other[1] = 'b') AS old, count_if(other[1] = 'a') AS new FROM reach GROUP BY node)
+SELECT side, zone AS first_point_id, points, coalesce(sum(shared), 0)::BIGINT AS shared_points,
+       count(partner) AS partners, first(partner[2:] ORDER BY shared DESC, partner) AS main_partner,
+       CASE WHEN new = 0 THEN 'vanished' WHEN old = 0 THEN 'appeared' WHEN old + new = 2 THEN 'kept'
+            WHEN new = 1 THEN 'merged' WHEN old = 1 THEN 'split' ELSE 'regrouped' END AS change
+FROM zones JOIN sizes USING (node) LEFT JOIN links USING (node) GROUP BY side, zone, points, old, new"""
+
 _TRIALS = " UNION ALL ".join(
-    _evaluation("stored_points", eps_m, size) for eps_m in (300, 955.65) for size in (2, 3, 4, 5)
+    evaluation("stored_points", eps_m, size) for eps_m in (300, 955.65) for size in (2, 3, 4, 5)
 )
 
 TUNING_RESULTS = f"""
@@ -112,8 +134,8 @@ def _training(points: str) -> str:
     return f"""
     WITH fitted AS MATERIALIZED (FROM {points}),
     fresh AS (
-        SELECT 'coverage_main' AS model, * FROM {_evaluation("fitted", 300, 2)}
-        UNION ALL SELECT 'coverage_coarse', * FROM {_evaluation("fitted", 955.65, 5)}),
+        SELECT 'coverage_main' AS model, * FROM {evaluation("fitted", 300, 2)}
+        UNION ALL SELECT 'coverage_coarse', * FROM {evaluation("fitted", 955.65, 5)}),
     past AS (
         SELECT model, max(version) AS latest, max(silhouette) AS record,
                max(version) FILTER (stage = 'production') AS reigning

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from chargegrid.config import NATIONAL
-from chargegrid.operators import history
+from chargegrid.config import NATIONAL, PROVIDERS
+from chargegrid.jobs.updates import catch_up_statuses
+from chargegrid.operators import history, stations
 from chargegrid.operators.forecast import forecast_occupancy
 from chargegrid.operators.status import as_reports, newest_reports, pooled
 from chargegrid.plans.tables import Tables
@@ -22,6 +25,22 @@ def slice_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.slices_for_every_hour(Tables(spark, data_dir).reports())
 
 
+def slice_for_run(spark: SparkSession, data_dir: str, run_at: datetime) -> DataFrame:
+    """The reports that the one collection run started at ``run_at`` asks for. Only that slice of each feed is read."""
+    feeds = Feeds(spark, data_dir)
+    municipal, national = (
+        history.slice_for_run(as_reports(feeds.read(one.status_table), one), run_at, one.slice_minutes)
+        for one in PROVIDERS
+    )
+    return municipal.union(national).drop("polled_at")
+
+
+def replay_status_runs(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Catch up the twice-daily status collection on the stored points, and report what each run changed."""
+    tables = Tables(spark, data_dir, store_dir)
+    return catch_up_statuses(tables.open_store("points"), tables.reports())
+
+
 def availability_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """District availability as each twice-daily run would have seen it."""
     tables = Tables(spark, data_dir)
@@ -39,6 +58,12 @@ def district_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.district_utilisation(tables.points(), status_durations(spark, data_dir), tables.pressure())
 
 
+def station_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long and how often each station had no free point while in use, and so where more points are needed."""
+    tables = Tables(spark, data_dir)
+    return stations.station_saturation(tables.points(), pooled(tables.reports()))
+
+
 def reporting_points_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct points report each day and have reported so far, to watch the feeds' reach."""
     return history.reporting_points(Tables(spark, data_dir).reports())

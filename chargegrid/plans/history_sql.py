@@ -8,6 +8,7 @@ from chargegrid.plans.tables_sql import (
     REPORTS,
     counted,
     divided,
+    recoded,
     rounded,
 )
 
@@ -42,10 +43,52 @@ FROM runs JOIN stored_points ON district IS NOT NULL
 LEFT JOIN seen ON seen.run_at = runs.run_at AND point_key = point_id
 GROUP BY runs.run_at, district"""
 
+REPLAYED_RUNS = f"""
+WITH runs AS (
+    SELECT DISTINCT to_timestamp(floor(epoch(polled_at) / 86400) * 86400 + hour_of_day * 3600) AS run_at
+    FROM ({REPORTS}), (VALUES (5), (14)) AS hours(hour_of_day)),
+sliced AS MATERIALIZED (
+    SELECT run_at, replace(point_key, '*', '') AS point_id, {recoded("status")} AS status, snapshot_at
+    FROM ({STATUS_SLICES}) JOIN runs ON as_of = run_at),
+newest AS (FROM sliced QUALIFY row_number() OVER (PARTITION BY run_at, point_id ORDER BY {NEWEST_FIRST}) = 1),
+states AS (
+    SELECT *, lag(after, 1, stored) OVER (PARTITION BY point_id ORDER BY run_at) AS before FROM (
+        SELECT run_at, point_id, newest.run_at IS NOT NULL AS is_matched, stored,
+               coalesce(last_value(status IGNORE NULLS) OVER (PARTITION BY point_id ORDER BY run_at), stored) AS after
+        FROM (SELECT run_at, point_id, {recoded("status")} AS stored FROM runs, stored_points)
+        LEFT JOIN newest USING (run_at, point_id)))
+SELECT runs.run_at, (SELECT count(*) FROM sliced WHERE sliced.run_at = runs.run_at) AS reports,
+       {counted("is_matched")} AS matched,
+       (SELECT count(DISTINCT point_id) FROM sliced ANTI JOIN stored_points USING (point_id)
+        WHERE sliced.run_at = runs.run_at) AS unlisted,
+       {counted("after IS DISTINCT FROM before")} AS changed, {counted("after = 'Disponible'")} AS available
+FROM runs LEFT JOIN states USING (run_at) GROUP BY runs.run_at"""
+
+_ONE_PER_INSTANT = f"""
+SELECT point_key, epoch_us(snapshot_at) AS micros, max(status) AS status FROM ({POOLED_REPORTS})
+WHERE point_key IS NOT NULL AND snapshot_at IS NOT NULL AND status IS NOT NULL GROUP BY ALL"""
+
+STATION_SATURATION = f"""
+WITH kept AS MATERIALIZED (
+    SELECT station_id, reports.* FROM ({_ONE_PER_INSTANT}) AS reports JOIN stored_points ON point_key = point_id),
+moments AS (
+    SELECT grid.station_id, grid.micros, count(*) AS points, count(kept.status) AS reporting,
+           {counted("kept.status = 'Occupé (en charge)'")} > 0
+           AND {counted("kept.status = 'Disponible'")} = 0 AS is_full
+    FROM (SELECT DISTINCT station_id, micros, point_id FROM kept JOIN stored_points USING (station_id)) AS grid
+    ASOF LEFT JOIN kept ON point_id = point_key AND grid.micros >= kept.micros GROUP BY grid.station_id, grid.micros),
+spans AS (
+    SELECT station_id, points, max(reporting) AS reporting, sum(lasted) AS observed, sum(lasted * is_full::INT) AS busy
+    FROM (
+        SELECT *, coalesce(lead(micros) OVER in_time - micros, 0) AS lasted, count_if(NOT is_full) OVER in_time AS span
+        FROM moments WINDOW in_time AS (PARTITION BY station_id ORDER BY micros))
+    GROUP BY station_id, points, span)
+SELECT station_id, points, max(reporting) AS reporting, sum(observed) / 1e6 AS observed_s, sum(busy) / 1e6 AS full_s,
+       {counted("busy > 0")} AS episodes, max(busy) / 1e6 AS longest_s
+FROM spans GROUP BY station_id, points"""
+
 STATUS_DURATIONS = f"""
-WITH kept AS (
-    SELECT point_key, epoch_us(snapshot_at) AS micros, max(status) AS status FROM ({POOLED_REPORTS})
-    WHERE point_key IS NOT NULL AND snapshot_at IS NOT NULL AND status IS NOT NULL GROUP BY ALL),
+WITH kept AS ({_ONE_PER_INSTANT}),
 spells AS (
     SELECT *, lead(micros) OVER in_time - micros AS lasted, status <> lag(status) OVER in_time AS changed
     FROM kept WINDOW in_time AS (PARTITION BY point_key ORDER BY micros))

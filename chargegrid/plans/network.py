@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargegrid.config import ANY_POWER_KW, AVAILABLE, OCCUPIED, PLANNING_HORIZON, PLANNING_SCENARIO
 from chargegrid.operators import network
-from chargegrid.operators.demand import project_scenario
+from chargegrid.operators.demand import latest_stock, project_scenario
 from chargegrid.operators.territory import Districts, filter_districts, rank_by_population
 from chargegrid.plans.tables import Tables
 
@@ -60,6 +60,32 @@ def classify_power(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.classify_power(Tables(spark, data_dir).points()).select("point_id", "district", "power_kw", "band")
 
 
+def power_map(
+    spark: SparkSession,
+    data_dir: str,
+    districts: Districts = None,
+    statuses: Collection[str] | None = None,
+    power_kw: tuple[float, float] | None = ANY_POWER_KW,
+) -> DataFrame:
+    """The points of known power that the map's filters pass, with their power band and coordinates."""
+    shown = network.filter_points(Tables(spark, data_dir).points(), districts, statuses, power_kw)
+    return network.classify_power(shown).select(
+        "point_id", "station_id", "latitude", "longitude", "district", "status", "power_kw", "band"
+    )
+
+
+def power_mix_by_district(
+    spark: SparkSession,
+    data_dir: str,
+    districts: Districts = None,
+    statuses: Collection[str] | None = None,
+    power_kw: tuple[float, float] | None = ANY_POWER_KW,
+) -> DataFrame:
+    """Each district's slow, normal and fast charging under the map's filters, against its electric vehicles."""
+    banded = power_map(spark, data_dir, districts, statuses, power_kw)
+    return network.power_mix(banded, latest_stock(Tables(spark, data_dir).fleet()))
+
+
 def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The choices that the dashboard's filters offer: districts, statuses and the highest power."""
     return network.filter_domains(Tables(spark, data_dir).points())

@@ -34,6 +34,24 @@ SELECT point_id, district, power_kw, CASE
     WHEN power_kw > 22 AND power_kw <= 999 THEN 'Rapide (>22 kW)' END AS band
 FROM stored_points WHERE NOT isnan(power_kw)"""
 
+POWER_MAP = f"""
+SELECT point_id, station_id, latitude, longitude, district, status, power_kw, band
+FROM ({_PLACED_POINTS}) JOIN ({POWER_BANDS}) USING (point_id, district, power_kw)
+WHERE status IS NOT NULL AND power_kw >= 0"""
+
+POWER_MIX = f"""
+WITH shown AS ({POWER_MAP}),
+cells AS (
+    SELECT district, band FROM shown
+    UNION SELECT district, unnest(['Lente (≤7 kW)', 'Normale (7-22 kW)', 'Rapide (>22 kW)']) FROM shown)
+SELECT cells.district, cells.band, count(point_id) AS points, count(DISTINCT station_id) AS stations,
+       {counted("status = 'Disponible'")} AS available, coalesce(sum(power_kw), 0) AS total_power_kw,
+       count(point_id) / sum(count(point_id)) OVER (PARTITION BY cells.district) * 100 AS share_pct,
+       {divided("evs", "count(point_id)")} AS evs_per_point
+FROM cells LEFT JOIN ({DISTRICT_PRESSURE}) USING (district)
+LEFT JOIN shown ON shown.district = cells.district AND shown.band IS NOT DISTINCT FROM cells.band
+GROUP BY cells.district, cells.band, evs"""
+
 FILTER_DOMAINS = f"""
 WITH placed AS ({_PLACED_POINTS})
 SELECT 'district' AS field, row_number() OVER (ORDER BY district)::INT AS sort_no, NULL::VARCHAR AS text_value,

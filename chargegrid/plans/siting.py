@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargegrid.config import DEMAND_WEIGHT, MAIN_MODEL, PLANNING_HORIZON, PLANNING_SCENARIO, Coverage, Lattice
 from chargegrid.jobs import siting as siting_job
-from chargegrid.operators import siting
+from chargegrid.operators import siting, stations
 from chargegrid.operators.spatial import outlines
 from chargegrid.operators.spatial.nearest import nearest_distances
 from chargegrid.plans.tables import Tables
@@ -83,11 +83,41 @@ def site_plan_by_district(
     return siting.plan_by_district(spaced_site_plan(spark, data_dir), projection)
 
 
+def plan_coverage_gain(
+    spark: SparkSession, data_dir: str, weight: float = DEMAND_WEIGHT, coverage: Coverage = Coverage()
+) -> DataFrame:
+    """Each district's covered share before and after the spaced plan is built."""
+    tables, nodes = Tables(spark, data_dir), district_lattice(spark, data_dir)
+    return siting.plan_coverage_gain(nodes, tables.points(), tables.pressure(), weight, coverage)
+
+
+def station_closure_impact(spark: SparkSession, data_dir: str, radius_m: float = Coverage().radius_m) -> DataFrame:
+    """The ground that would lose its coverage if a station closed, and how far drivers there would have to go."""
+    return stations.closure_impact(Tables(spark, data_dir).points(), district_lattice(spark, data_dir), radius_m)
+
+
+def promotion_site_changes(spark: SparkSession, data_dir: str, weight: float = DEMAND_WEIGHT) -> DataFrame:
+    """Candidate places ranked at each promoted model's radius, beside their rank under the model before."""
+    tables = Tables(spark, data_dir)
+    inputs = tables.points(), tables.pressure(), tables.outlines(), tables.model_runs()
+    return siting_job.review_promotions(*inputs, weight)
+
+
 def recommend_sites(
-    spark: SparkSession, data_dir: str, weight: float = DEMAND_WEIGHT, coverage: Coverage = Coverage(), count: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    weight: float = DEMAND_WEIGHT,
+    coverage: Coverage = Coverage(),
+    count: int = 100,
+    production_radius: bool = False,
 ) -> DataFrame:
-    """The best places for new charge points, from outlines, points and fleet."""
+    """The best places for new charge points, from outlines, points and fleet.
+
+    With ``production_radius``, the coverage radius is that of the production model in the run register.
+    """
     tables = Tables(spark, data_dir)
+    if production_radius:
+        coverage = siting_job.production_coverage(tables.model_runs(), coverage)
     inputs, faults = {}, []
     for name in ("points", "pressure", "outlines"):
         try:

@@ -1,6 +1,6 @@
 """DuckDB SQL for the queries on coverage and on where to build, by exhaustive search."""
 
-from chargegrid.plans.clustering_sql import clustered
+from chargegrid.plans.clustering_sql import CHAMPION_HISTORY, clustered
 from chargegrid.plans.demand_sql import DISTRICT_PRESSURE
 from chargegrid.plans.tables_sql import IS_LOCATED, LABEL, OUTLINES, counted, divided, metres, rounded, without_nan
 
@@ -117,3 +117,39 @@ SELECT model_version, radius_m, clusters, noise_points,
 FROM production, (
     SELECT count(DISTINCT nullif(cluster_no, -1)) AS clusters, {counted("cluster_no = -1")} AS noise_points
     FROM ({clustered(f"({_PLACED_POINTS})", "(SELECT eps FROM production)", 2)}))"""
+
+RANKS_BY_PROMOTION = f"""
+WITH promoted AS (
+    SELECT version, IF(eps_m > 0 AND isfinite(eps_m), round_even(eps_m, 0), 300) AS radius_m
+    FROM model_runs SEMI JOIN (FROM ({CHAMPION_HISTORY}) WHERE promoted) USING (model, version)
+    WHERE model = 'coverage_main'),
+turns AS (
+    SELECT version AS model_version, radius_m, row_number() OVER (ORDER BY version) AS turn,
+           turn = count(*) OVER () AS in_production
+    FROM (FROM promoted UNION ALL SELECT NULL, 300 WHERE NOT EXISTS (FROM promoted))),
+nodes AS MATERIALIZED ({NEAREST_DISTANCES}),
+ranked AS (
+    SELECT turn, row_no, col_no, priority, row_number() OVER (PARTITION BY turn {_BEST_FIRST}) AS rank FROM (
+        SELECT *, {_priority("0.9e0")} AS priority FROM (
+            SELECT turn, row_no, col_no, {rounded("distance_m / max(distance_m) OVER run", 3)} AS coverage_score,
+                   IF(unserved, 1, {rounded(divided("pressure", "max(pressure) OVER run"), 3)}) AS pressure_score
+            FROM turns JOIN nodes ON distance_m > radius_m AND distance_m < 500
+            LEFT JOIN ({DISTRICT_PRESSURE}) USING (district) WINDOW run AS (PARTITION BY turn))))
+SELECT model_version, in_production, radius_m, row_no, col_no, district, distance_m, priority, rank, previous_rank
+FROM ranked FULL JOIN (SELECT turn + 1 AS turn, row_no, col_no, rank AS previous_rank FROM ranked)
+USING (turn, row_no, col_no) JOIN turns USING (turn) JOIN nodes USING (row_no, col_no)"""
+
+CLOSURE_IMPACT = f"""
+WITH spots AS MATERIALIZED ({_PLACED_POINTS}),
+nodes AS MATERIALIZED ({LATTICE_NODES}),
+covers AS (
+    SELECT DISTINCT station_id, nodes.* FROM nodes JOIN spots ON round_even({metres("nodes", "spots")}, 0) <= 300),
+left_with AS (
+    SELECT station_id, round_even((
+        SELECT min({metres("covers", "spots")}) FROM spots WHERE spots.station_id IS DISTINCT FROM covers.station_id
+    ), 0) AS distance_m FROM covers)
+SELECT station_id, points, count(left_with.station_id) AS covered_nodes,
+       count(left_with.station_id) FILTER (coalesce(distance_m > 300, true)) AS lost_nodes,
+       max(distance_m) FILTER (distance_m > 300) AS worst_distance_m
+FROM (SELECT station_id, count(*) AS points FROM spots WHERE station_id IS NOT NULL GROUP BY station_id)
+LEFT JOIN left_with USING (station_id) GROUP BY station_id, points"""

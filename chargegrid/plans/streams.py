@@ -1,7 +1,8 @@
 """Queries that run a streaming job over a feed until it has caught up, and return the table it keeps.
 
 Called again with the same ``store_dir``, they resume where they stopped. Given an interval ``every``, such as
-``"5 minutes"``, they instead keep watching the feed's Parquet folder until the job is stopped.
+``"5 minutes"``, they instead keep watching the feed's Parquet folder until the job is stopped. A batch takes at most
+``batch_bytes`` from each feed.
 """
 
 from __future__ import annotations
@@ -16,61 +17,79 @@ from chargegrid.operators.status import as_reports
 from chargegrid.plans.tables import DEFAULT_RUN_AT, Tables
 from chargegrid.session import run_together
 from chargegrid.sources.store import Store
-from chargegrid.streaming.archive import ReportArchive, archive_reports, count_hourly
-from chargegrid.streaming.batches import replay_feed, watch_folder
+from chargegrid.streaming.archive import ReportArchive, archive_reports, count_hourly, hourly_availability
+from chargegrid.streaming.batches import BATCH_BYTES, replay_feed, watch_folder
 from chargegrid.streaming.inventory import merge_registry_rows
-from chargegrid.streaming.status import track_availability, track_statuses
+from chargegrid.streaming.status import current_statuses, track_availability, track_statuses
 
 
-def _stream(tables: Tables, store: Store, every: str | None, feed: str) -> DataFrame:
+def _stream(tables: Tables, store: Store, every: str | None, batch_bytes: int, feed: str) -> DataFrame:
     if every:
-        return watch_folder(tables.spark, tables.feeds.locate(feed).path, feed)
-    return replay_feed(tables.feeds, store, feed)
+        return watch_folder(tables.spark, tables.feeds.locate(feed).path, feed, batch_bytes)
+    return replay_feed(tables.feeds, store, feed, batch_bytes)
 
 
-def _reports(tables: Tables, store: Store, every: str | None, *providers: Provider) -> DataFrame:
-    openers = [partial(_stream, tables, store, every, provider.status_table) for provider in providers]
+def _reports(tables: Tables, store: Store, every: str | None, batch_bytes: int, *providers: Provider) -> DataFrame:
+    openers = [partial(_stream, tables, store, every, batch_bytes, provider.status_table) for provider in providers]
     return reduce(DataFrame.union, map(as_reports, run_together(tables.spark, *openers), providers))
 
 
 def stream_current_status(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Every stored point's status, kept current as municipal reports arrive."""
     tables = Tables(spark, data_dir, store_dir)
     store = tables.open_store()
-    track_statuses(_reports(tables, store, every, MUNICIPAL), tables.points(), store, every).awaitTermination()
-    return store.load("current_status").select("point_id", "status", "reported_at")
+    track_statuses(_reports(tables, store, every, batch_bytes, MUNICIPAL), store, every).awaitTermination()
+    return current_statuses(tables.points(), store).select("point_id", "status", "reported_at")
 
 
 def stream_district_availability(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Each district's live availability, from both status feeds at once."""
     tables = Tables(spark, data_dir, store_dir)
     store = tables.open_store()
-    track_availability(_reports(tables, store, every, *PROVIDERS), tables.points(), store, every).awaitTermination()
+    reports = _reports(tables, store, every, batch_bytes, *PROVIDERS)
+    track_availability(reports, tables.points(), store, every).awaitTermination()
     return store.load("district_availability")
 
 
 def stream_status_archive(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """The polled snapshots as a lasting history, with each report stored once however often it is fetched."""
     tables = Tables(spark, data_dir, store_dir)
     store = tables.open_store()
-    archive_reports(_reports(tables, store, every, *PROVIDERS), store, every).awaitTermination()
+    archive_reports(_reports(tables, store, every, batch_bytes, *PROVIDERS), store, every).awaitTermination()
     return ReportArchive(store).read()
 
 
 def stream_hourly_availability(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Hourly counts of free and occupied reports for each district, kept current from the national feed."""
     tables = Tables(spark, data_dir, store_dir)
     store = tables.open_store()
-    count_hourly(_reports(tables, store, every, NATIONAL), tables.points(), store, every).awaitTermination()
-    return store.load("hourly_availability")
+    reports = _reports(tables, store, every, batch_bytes, NATIONAL)
+    count_hourly(reports, tables.points(), store, every).awaitTermination()
+    return hourly_availability(store)
 
 
 def stream_upsert_points(
@@ -78,6 +97,7 @@ def stream_upsert_points(
     data_dir: str,
     store_dir: str | None = None,
     every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
     run_at: datetime = DEFAULT_RUN_AT,
 ) -> DataFrame:
     """The stored inventory after national registry rows have been merged into it as they arrive.
@@ -89,7 +109,7 @@ def stream_upsert_points(
     store = tables.open_store("points")
     if not store.has("initial_ids"):
         store.replace("initial_ids", store.load("points"), allow_empty=True)
-    registry = _stream(tables, store, every, NATIONAL.registry_table)
+    registry = _stream(tables, store, every, batch_bytes, NATIONAL.registry_table)
     status_feed = tables.feeds.read(NATIONAL.status_table, optional=True)
     merge_registry_rows(registry, status_feed, store, None if every else run_at, every=every).awaitTermination()
     known = store.load("initial_ids").selectExpr("point_id", "false AS inserted")

@@ -69,12 +69,11 @@ MODEL_RUN = record(
     silhouette=DOUBLE,
 )
 
-TRACKED_STATUS = record(
-    point_id=STRING, district=INT, status=STRING, stored_status=STRING, reported_status=STRING, reported_at=TIMESTAMP
+NEWEST_REPORT = record(point_key=STRING, status=STRING, snapshot_at=TIMESTAMP)
+ARCHIVED_REPORT = record(
+    feed=STRING, point_key=STRING, status=STRING, snapshot_at=TIMESTAMP, report_date=DATE, report_hour=INT
 )
 
-ARCHIVED_REPORT = record(feed=STRING, point_key=STRING, status=STRING, snapshot_at=TIMESTAMP, report_date=DATE)
-
 FEEDS = {
     "municipal_registry": record(**_REGISTRY_COLUMNS, id_pdc_local=STRING),
     "national_registry": record(**_REGISTRY_COLUMNS, code_insee_commune=STRING),
@@ -123,10 +122,27 @@ TABLES = {
     "model_runs": MODEL_RUN,
     "outlines": record(feature_no=LONG, district=INT, polygons=T.ArrayType(POLYGON)),
     "model_stages": record(model=STRING, production_version=LONG, challenger_version=LONG),
+    "training_attempts": record(
+        attempt=INT,
+        model=STRING,
+        run_at=TIMESTAMP,
+        status=STRING,
+        failure_reason=STRING,
+        rows_read=LONG,
+        points=LONG,
+        clusters=LONG,
+        silhouette=DOUBLE,
+        version=LONG,
+        promoted=BOOLEAN,
+        production_version=LONG,
+    ),
+    "skipped_deliveries": record(feed=STRING, delivery_id=LONG, file_id=LONG, reason=STRING),
     "quarantine": record(file_id=LONG, feed=STRING, record_no=INT, record=STRING),
     "initial_ids": record(point_id=STRING),
-    "current_status": TRACKED_STATUS,
-    "pooled_status": TRACKED_STATUS,
+    "municipal_reports": NEWEST_REPORT,
+    "pooled_reports": NEWEST_REPORT,
     "district_availability": record(district=INT, points=LONG, available=LONG, occupied=LONG, availability_pct=DOUBLE),
-    "hourly_availability": record(hour_start=TIMESTAMP, district=INT, reports=LONG, available=LONG, occupied=LONG),
+    "hourly_counts": record(
+        hour_start=TIMESTAMP, district=INT, point_key=STRING, reports=LONG, available=LONG, occupied=LONG
+    ),
 }

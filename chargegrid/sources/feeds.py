@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Iterable
+from functools import reduce
+from typing import NamedTuple, Protocol
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chargegrid import schemas
 from chargegrid.config import ENERGY_YEAR, Territory
+from chargegrid.functions.parsing import parse_as
+from chargegrid.operators.scaling import number_rows, settle
 from chargegrid.sources.coercion import coerce_table, empty_table
 from chargegrid.sources.files import Folder, literal_path
 
@@ -35,6 +41,12 @@ class MissingInput(LookupError):
     """A feed or table that a job cannot do without is absent or empty."""
 
 
+class FeedReader(Protocol):
+    """Anything that gives feeds by name in their declared schemas."""
+
+    def read(self, name: str, optional: bool = False) -> DataFrame: ...
+
+
 class FeedCopy(NamedTuple):
     """The file or folder that holds a feed."""
 
@@ -89,18 +101,34 @@ class Feeds:
 
 
 def read_csv_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A CSV download, or a folder of parts with the same header, with its columns found by name.
+    """A CSV download, or a folder of parts whose headers may differ, with its columns found by name.
 
-    Only registries hold quoted line breaks, so only their files have to be read unsplit.
+    Published status files do not say when they were polled, so the time at which a file was written stands in.
     """
-    text = spark.read.csv(
-        path,
-        sep=CSV_DELIMITERS[name],
-        header=True,
-        escape='"',
-        multiLine=name.endswith("_registry"),
-        enforceSchema=False,
+    layouts = _files_by_header(spark, path)
+    parts = [_read_csv_files(spark, files, name) for files in layouts]
+    return reduce(DataFrame.union, parts) if parts else empty_table(spark, schemas.FEEDS[name])
+
+
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The paths of the files that are not blank, grouped by their first line. Only a file's first split is read."""
+    lines = spark.read.text(path)
+    if len(lines.inputFiles()) == 1:
+        return [[path]]
+    beginnings = lines.where("_metadata.file_block_start = 0 AND trim(value) != ''").selectExpr(
+        "_metadata.file_path", "value", "monotonically_increasing_id() AS line_no"
     )
+    headers = beginnings.groupBy("file_path").agg(F.min_by("value", "line_no").alias("header"))
+    groups = headers.groupBy("header").agg(F.collect_list("file_path")).collect()
+    return [[literal_path(unquote(file)) for file in files] for _, files in groups]
+
+
+def _read_csv_files(spark: SparkSession, paths: list[str], name: str) -> DataFrame:
+    """Files with one header. Only registries hold quoted line breaks, so only theirs have to be read unsplit."""
+    reader = spark.read.options(sep=CSV_DELIMITERS[name], header=True, escape='"')
+    text = reader.schema(reader.csv(paths[0]).schema).csv(paths, multiLine=name.endswith("_registry"))
+    if "polled_at" not in text.columns:
+        text = text.withColumn("polled_at", F.col("_metadata.file_modification_time"))
     if name == "national_status" and "occupation_pdc" not in text.columns:
         text = text.withColumnRenamed("statut_actuel", "occupation_pdc")
     return coerce_table(text, schemas.FEEDS[name])
@@ -112,23 +140,41 @@ def read_json_pages(
     """Answers of the electricity service, one page to a file.
 
     An answer does not repeat the request, so a page counts for ``year`` and the territory's department unless it has
-    fields, or lies in partition folders, named ``annee`` and ``code_departement``.
+    fields, or lies in partition folders, named ``annee`` and ``code_departement``. Values are read as text, so one of
+    the wrong type costs only itself. A file that is cut off is no page.
     """
-    schema = schemas.FEEDS["energy_pages"]
-    pages = spark.read.schema(schema).json(path, multiLine=True, mode="DROPMALFORMED")
-    return pages.fillna({"annee": year, "code_departement": territory.department}).select(schema.names)
+    schema, result = schemas.FEEDS["energy_pages"], schemas.ENERGY_RESULT
+    scalars = [field for field in schema if field.name != "results"]
+    as_text = _as_text(scalars).add("results", T.ArrayType(schemas.STRING))
+
+    def typed(found: Column) -> Column:
+        fields = (parse_as(found[field.name], field.dataType).alias(field.name) for field in result)
+        return F.when(found.isNotNull(), F.struct(*fields))
+
+    records = F.transform("results", lambda text: F.when(text.startswith("{"), F.from_json(text, _as_text(result))))
+    pages = spark.read.schema(as_text).json(path, multiLine=True, mode="DROPMALFORMED")
+    return pages.select(
+        *(parse_as(field.name, field.dataType).alias(field.name) for field in scalars),
+        F.transform(records, typed).alias("results"),
+    ).fillna({"annee": year, "code_departement": territory.department})
+
+
+def _as_text(fields: Iterable[T.StructField]) -> T.StructType:
+    return schemas.record(**{field.name: schemas.STRING for field in fields})
 
 
 def read_feature_collection(spark: SparkSession, path: str, district_property: str = "c_ar") -> DataFrame:
-    """A GeoJSON FeatureCollection file as one row per feature, numbered in file order."""
+    """A GeoJSON FeatureCollection, or a folder of them, as one row per feature, numbered by file name and position."""
     schema = f"features array<struct<properties: struct<`{district_property}`: string>, geometry: string>>"
     collection = spark.read.schema(schema).json(path, multiLine=True)
-    features = collection.select(F.posexplode("features").alias("feature_no", "feature")).select(
-        "feature_no",
+    features = collection.select("_metadata.file_path", F.posexplode("features").alias("position", "feature")).select(
+        "file_path",
+        "position",
         F.col("feature.properties")[district_property].alias("c_ar"),
         F.col("feature.geometry").alias("geojson"),
     )
-    return coerce_table(features, schemas.FEEDS["district_boundaries"], required=["c_ar"]).repartition("feature_no")
+    numbered = number_rows(settle(features).rows, ["file_path", "position"], "feature_no")
+    return coerce_table(numbered, schemas.FEEDS["district_boundaries"], required=["c_ar"])
 
 
 def read_raw_deliveries(spark: SparkSession, path: str) -> DataFrame:

@@ -18,6 +18,7 @@ class Folder:
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root).rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._spark = spark
         self._system = self._path_class(self.path()).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path(self, child: str = "") -> str:
@@ -32,11 +33,32 @@ class Folder:
         depth = pattern.count("/") + 1
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found or ())
 
+    def size(self, child: str = "") -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._system.getContentSummary(self._path_class(self.path(child))).getLength()
+
     def fingerprint(self, child: str) -> str:
         """Text that changes when the file is written again, or the folder gains files."""
-        path = self._path_class(self.path(child))
-        size = self._system.getContentSummary(path).getLength()
-        return f"{size}-{self._system.getFileStatus(path).getModificationTime()}"
+        status = self._system.getFileStatus(self._path_class(self.path(child)))
+        return f"{self.size(child)}-{status.getModificationTime()}"
+
+    def write(self, child: str, text: str) -> None:
+        """Make a short text the whole content of a file."""
+        stream = self._system.create(self._path_class(self.path(child)), True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def put_in_place(self, written: str, child: str) -> None:
+        """Make a newly ``written`` file the content of another in one step, without copying its bytes."""
+        jvm, gateway = self._spark._jvm, self._spark.sparkContext._gateway
+        rename = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        source, target = (self._system.makeQualified(self._path_class(self.path(name))) for name in (written, child))
+        files = getattr(jvm, "org.apache.hadoop.fs.FileContext").getFileContext(source.toUri(), self._system.getConf())
+        files.rename(source, target, options)
 
     def touch(self, child: str) -> None:
         """Create an empty file, unless there is one."""

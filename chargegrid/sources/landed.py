@@ -214,6 +214,13 @@ def read_energy_files(files: DataFrame) -> DataFrame:
     return coerce_table(results, T.StructType([*record(file_id=LONG), *ENERGY_RESULT])).withColumnsRenamed(ENERGY_NAMES)
 
 
+def inspect_energy_files(files: DataFrame) -> DataFrame:
+    """Each electricity page's ``file_id`` and verdict: ``unreadable`` without a list of results, else ``ok``."""
+    page = parse_json_document("body", "struct<results: array<string>>")
+    verdict = F.when(page["results"].isNull(), "unreadable").otherwise("ok")
+    return files.where(F.col("feed") == "energy").select("file_id", verdict.alias("verdict"))
+
+
 def choose_copies(files: DataFrame, modes: Sequence[bool] = (False, True)) -> DataFrame:
     """The copy of each delivery to load, for each given value of ``forced``.
 

@@ -1,12 +1,11 @@
 """Named Parquet tables and their CSV exports under one root.
 
-Every write goes to a new numbered folder, which counts only once a marker file has been put in it::
+Every write of a table goes to a new numbered folder, which counts only once a marker file has been put in it::
 
     <root>/tables/points/00000007.full.1f3a9c2e.<tag>/_COMMITTED
-    <root>/exports/points/00000003.full.77b0d1aa./_COMMITTED
 
 So a stop leaves the old or the new content, a table can be replaced by rows read from itself, and no folder is ever
-renamed, which suits object stores. A table has one writer at a time.
+renamed, which suits object stores. A table has one writer at a time. Its export is ``<root>/exports/<table>``.
 """
 
 from __future__ import annotations
@@ -18,31 +17,19 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from chargegrid.functions.numeric import nan_to_null
 from chargegrid.schemas import TABLES
 from chargegrid.session import scratch_folder
 from chargegrid.sources.coercion import empty_table
+from chargegrid.sources.exports import read_export, write_export
 from chargegrid.sources.feeds import MissingInput
 from chargegrid.sources.files import Claim, Folder, literal_path
+from chargegrid.sources.merging import MERGE_RULES
 
 _MARKER = "_COMMITTED"
 
-# RFC 4180 text that keeps spaces, line breaks and microseconds.
-CSV_OPTIONS = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timeZone": "UTC",
-}
-# Files with quoted line breaks cannot be split, so they are kept small enough for one task each.
-_CSV_ROWS_PER_FILE = 1_000_000
+# A table is rewritten as one once this many additions have been merged into it.
+COMPACT_AFTER = 32
 
 
 class _Commit(NamedTuple):
@@ -83,7 +70,12 @@ class Store:
         chosen = _current(commits) if tag is None else [commit for commit in commits if commit.tag == tag]
         if chosen:
             paths = [literal_path(self.folder.path(f"{place}/{commit.folder}")) for commit in chosen]
-            return self.spark.read.schema(TABLES[name]).parquet(*paths)
+            rows = self.spark.read.schema(TABLES[name]).parquet(*paths)
+            if len(paths) == 1 or name not in MERGE_RULES:
+                return rows
+            # A folder's name starts with its number.
+            written = F.substring_index("_metadata.file_path", "/", -2)
+            return MERGE_RULES[name](rows.withColumn("written", written)).select(rows.columns)
         if optional:
             return empty_table(self.spark, TABLES[name])
         raise MissingInput(f"table {name} is not in {self.folder.root}")
@@ -99,38 +91,32 @@ class Store:
         """Add the rows to the table, and count them."""
         return self._write_table(name, rows, "add", tag, allow_empty=False)
 
-    def export(self, name: str, rows: DataFrame) -> str:
-        """Publish the rows as the table's CSV export in place of the last one, and return its folder."""
-        columns = [
-            nan_to_null(field.name).alias(field.name) if isinstance(field.dataType, T.DoubleType) else field.name
-            for field in TABLES[name]
-        ]
+    def merge(self, name: str, rows: DataFrame, tag: str) -> None:
+        """Add rows, at most one per key, that combine with the table's by its rule in ``MERGE_RULES`` when it is read.
 
-        def write(path: str) -> bool:
-            rows.select(columns).write.options(maxRecordsPerFile=_CSV_ROWS_PER_FILE, **CSV_OPTIONS).csv(path)
-            return True
+        The cost follows the rows, not the table, apart from an occasional compaction. A tag is merged only once.
+        """
+        if not self.holds(name, tag):
+            self.append(name, rows, tag)
+        if len(_current(self._commits(f"tables/{name}"))) > COMPACT_AFTER:
+            self.replace(name, self.load(name))
 
-        self._commit(f"exports/{name}", "full", "", write)
+    def export(self, name: str, rows: DataFrame) -> str:
+        """Publish the rows as the table's CSV export in place of the last one, and return its folder."""
+        write_export(rows, self.export_path(name), TABLES[name])
         return self.export_path(name)
 
     def export_path(self, name: str) -> str:
-        """The folder of the table's current CSV export."""
-        commits = self._commits(f"exports/{name}")
-        if not commits:
-            raise MissingInput(f"table {name} has no export in {self.folder.root}")
-        return self.folder.path(f"exports/{name}/{commits[-1].folder}")
+        """The fixed address of the table's CSV export."""
+        return self.folder.path(f"exports/{name}")
 
     def load_export(self, name: str) -> DataFrame:
-        """The current CSV export in the table's types. Empty text comes back as null."""
-        reader = self.spark.read.schema(TABLES[name]).options(multiLine=True, mode="FAILFAST", **CSV_OPTIONS)
-        return reader.csv(literal_path(self.export_path(name)))
+        return read_export(self.spark, self.export_path(name), TABLES[name])
 
     def superseded(self, name: str) -> list[str]:
         """Folders of replaced versions, for a retention policy: a store deletes only what it has written itself."""
-        found = []
-        for place in (f"tables/{name}", f"exports/{name}"):
-            found += [self.folder.path(f"{place}/{commit.folder}") for commit in _before_current(self._commits(place))]
-        return found
+        place = f"tables/{name}"
+        return [self.folder.path(f"{place}/{commit.folder}") for commit in _before_current(self._commits(place))]
 
     def mark(self, step: str) -> None:
         """Note that a step of a job has finished."""

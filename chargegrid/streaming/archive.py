@@ -10,17 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chargegrid.config import NATIONAL_AVAILABLE, NATIONAL_OCCUPIED
-from chargegrid.functions.clock import HOUR, period_no, period_start, utc_date
-from chargegrid.operators.scaling import settle, sieve
+from chargegrid.functions.clock import HOUR, period_no, period_start, utc_date, utc_hour
+from chargegrid.operators.scaling import settle, sized
 from chargegrid.schemas import ARCHIVED_REPORT
 from chargegrid.sources.coercion import empty_table
 from chargegrid.sources.files import literal_path
+from chargegrid.sources.merging import MERGE_RULES
 from chargegrid.sources.store import Store
 from chargegrid.streaming.batches import start_job
 
+_PARTITION = ["report_date", "report_hour"]
+
 
 class ReportArchive:
-    """Distinct reports as plain Parquet under ``<store>/history/<name>``, partitioned by their UTC date."""
+    """Distinct reports as plain Parquet under ``<store>/history/<name>``, partitioned by their UTC date and hour."""
 
     def __init__(self, store: Store, name: str = "reports"):
         self._spark = store.spark
@@ -29,36 +32,43 @@ class ReportArchive:
 
     def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
         """The reports of a range of dates, both ends included. Other dates' files are not opened."""
-        reports = self._read_partitions(self._partitions())
+        reports = self._read_dates(self._dates()).drop("report_hour")
         if first:
             reports = reports.where(F.col("report_date") >= first)
         return reports.where(F.col("report_date") <= last) if last else reports
 
     def unseen(self, reports: DataFrame) -> DataFrame:
-        """The distinct reports with an id and a time that are not archived yet."""
-        arrived = (
+        """The distinct reports with an id and a time that are not archived yet.
+
+        The batch is read once and compared only with the hours that it touches, however old the archive is.
+        """
+        hour_no = F.expr("24L * unix_date(report_date) + report_hour")
+        arrived = settle(
             reports.where("point_key IS NOT NULL AND snapshot_at IS NOT NULL")
-            .withColumn("report_date", utc_date("snapshot_at"))
+            .withColumns({"report_date": utc_date("snapshot_at"), "report_hour": utc_hour("snapshot_at")})
             .select(ARCHIVED_REPORT.names)
+            .distinct(),
+            dates=F.expr("collect_set(concat('report_date=', report_date))"),
+            hours=F.collect_set(hour_no),
         )
-        # Only the dates that the batch touches are compared, so the cost does not grow with the archive's age.
-        counts = arrived.groupBy("report_date").count().selectExpr("concat('report_date=', report_date)", "count")
-        rows_by_partition = dict(counts.collect())
-        same_dates = self._read_partitions(self._partitions() & rows_by_partition.keys())
-        archived = sieve(same_dates, arrived, ["point_key", "snapshot_at"], sum(rows_by_partition.values()))
-        # An aggregate, unlike an anti join, merges a report's many copies before they are shuffled.
-        both = arrived.withColumn("is_new", F.lit(True)).unionByName(archived.withColumn("is_new", F.lit(False)))
-        distinct = both.groupBy(ARCHIVED_REPORT.names).agg(F.bool_and("is_new").alias("is_new"))
-        return distinct.where("is_new").drop("is_new")
+        dates = self._dates().intersection(arrived.facts["dates"])
+        if not dates:
+            return arrived.rows
+        same_hours = self._read_dates(dates).where(hour_no.isin(arrived.facts["hours"]))
+        # Structs compare null statuses as equal.
+        new, old = (rows.select(F.struct(ARCHIVED_REPORT.names).alias("report")) for rows in (arrived.rows, same_hours))
+        twins = old.join(sized(new, arrived.size), "report", "left_semi")
+        return new.join(sized(twins, arrived.size), "report", "left_anti").select("report.*")
 
     def add(self, unseen: DataFrame) -> None:
         """Append the result of :meth:`unseen`. After a stop, repeating both steps adds just what is still missing."""
-        unseen.write.partitionBy("report_date").parquet(self._folder.path(self._child), mode="append")
+        by_hour = unseen.hint("rebalance", *_PARTITION)
+        by_hour.write.partitionBy(_PARTITION).parquet(self._folder.path(self._child), mode="append")
 
-    def _partitions(self) -> set[str]:
+    def _dates(self) -> set[str]:
         return set(self._folder.matching(self._child, "report_date=*"))
 
-    def _read_partitions(self, names: Iterable[str]) -> DataFrame:
+    def _read_dates(self, names: Iterable[str]) -> DataFrame:
         root = self._folder.path(self._child)
         paths = [literal_path(f"{root}/{name}") for name in sorted(names)]
         if not paths:
@@ -73,35 +83,44 @@ def archive_reports(reports: DataFrame, store: Store, every: str | None = None)
 
 
 def count_hourly(reports: DataFrame, points: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep the table ``hourly_availability``: distinct national reports per district and hour, by status.
+    """Keep the table ``hourly_counts``: distinct national reports per district and hour, by status.
 
-    A late report corrects its own hour.
+    A late report corrects its own hour. The counts of an id without a district wait under its ``point_key``, and go to
+    its district at the first start that finds it among the points.
     """
     counted = ReportArchive(store, "counted_reports")
 
     def apply(batch: DataFrame, tag: str) -> None:
-        unseen = settle(counted.unseen(batch)).rows
+        unseen = settle(counted.unseen(batch))
         # The counts are committed before the reports are noted as counted. A replay in between is stopped by the tag.
-        if not store.holds("hourly_availability", tag):
-            hours = _add_to_hours(store.load("hourly_availability", optional=True), unseen, points)
-            store.replace("hourly_availability", hours, tag, allow_empty=True)
-        counted.add(unseen)
+        store.merge("hourly_counts", _by_district(_by_point(unseen.rows), points, unseen.size), tag)
+        counted.add(unseen.rows)
 
+    if store.has("hourly_counts"):
+        earlier = settle(store.load("hourly_counts"))
+        store.replace("hourly_counts", _by_district(earlier.rows, points, earlier.size))
     return start_job(reports, store, "hourly", apply, every)
 
 
-def _add_to_hours(hours: DataFrame, reports: DataFrame, points: DataFrame) -> DataFrame:
-    """The hourly counts with further reports counted in."""
-    districts = points.where(F.col("district").isNotNull()).selectExpr("point_id AS point_key", "district")
+def hourly_availability(store: Store) -> DataFrame:
+    """The counts of :func:`count_hourly` that have found their district."""
+    return store.load("hourly_counts", optional=True).where("district IS NOT NULL").drop("point_key")
+
+
+def _by_point(reports: DataFrame) -> DataFrame:
+    """Counting per point first leaves a talkative point one row per hour in the join."""
     hour_start = period_start(period_no("snapshot_at", HOUR), HOUR).alias("hour_start")
-    # Counting per point first leaves a talkative point one row per hour in the join.
-    gains = reports.groupBy("point_key", hour_start).agg(
+    return reports.groupBy(hour_start, "point_key").agg(
+        F.lit(None).cast("int").alias("district"),
         F.count("*").alias("reports"),
         F.count_if(F.col("status") == NATIONAL_AVAILABLE).alias("available"),
         F.count_if(F.col("status") == NATIONAL_OCCUPIED).alias("occupied"),
     )
-    return (
-        hours.unionByName(gains.join(districts, "point_key").drop("point_key"))
-        .groupBy("hour_start", "district")
-        .agg(*(F.sum(name).alias(name) for name in ("reports", "available", "occupied")))
-    )
+
+
+def _by_district(counts: DataFrame, points: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` rows of counts, with those of every point that has a district moved to that district."""
+    placed = points.where("district IS NOT NULL").selectExpr("point_id AS point_key", "district AS found")
+    named = placed.join(sized(counts.select("point_key"), size), "point_key", "left_semi")
+    moved = {"district": F.coalesce("district", "found"), "point_key": F.expr("IF(found IS NULL, point_key, NULL)")}
+    return MERGE_RULES["hourly_counts"](counts.join(sized(named, size), "point_key", "left").withColumns(moved))

@@ -10,21 +10,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chargegrid.schemas import FEEDS
 from chargegrid.sources.feeds import Feeds
-from chargegrid.sources.files import literal_path
+from chargegrid.sources.files import Folder, literal_path
 from chargegrid.sources.store import Store
 
+# The most that a batch takes from one feed, unless a single file is larger.
+BATCH_BYTES = 2**32
 
-def watch_folder(spark: SparkSession, path: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
-    """The stream of a feed whose Parquet files land in a folder."""
+
+def watch_folder(spark: SparkSession, path: str, feed: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The stream of a feed whose Parquet files land in a folder. Files beyond ``batch_bytes`` wait their turn."""
     # By default Spark would ignore a file whose time is a week behind the newest one's.
-    reader = spark.readStream.schema(FEEDS[feed]).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(FEEDS[feed]).options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
     return reader.parquet(literal_path(path))
 
 
-def replay_feed(feeds: Feeds, store: Store, feed: str, batches: int = 3) -> DataFrame:
-    """A feed's history as a stream of about this many batches, for a backfill.
+def replay_feed(feeds: Feeds, store: Store, feed: str, batch_bytes: int = BATCH_BYTES, batches: int = 3) -> DataFrame:
+    """A feed's history as a stream for a backfill: about this many batches, or more to stay within ``batch_bytes``.
 
     A Parquet folder with enough files is read in place. Anything else is first cut into files inside the store, and
     again whenever the feed has changed. That may deliver a row twice, which none of the jobs minds.
@@ -37,8 +38,7 @@ def replay_feed(feeds: Feeds, store: Store, feed: str, batches: int = 3) -> Data
             rows_per_file = math.ceil(history.count() / batches)
             history.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="append")
             store.mark(step)
-        history = feeds.spark.read.schema(FEEDS[feed]).parquet(literal_path(path))
-    return watch_folder(feeds.spark, path, feed, math.ceil(len(history.inputFiles()) / batches))
+    return watch_folder(feeds.spark, path, feed, min(batch_bytes, Folder(feeds.spark, path).size() // batches + 1))
 
 
 def start_job(

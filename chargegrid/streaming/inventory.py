@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from chargegrid.config import NATIONAL, Territory
-from chargegrid.operators.inventory import merge_with_national, registry_points, upsert_points
+from chargegrid.functions.clock import instant
+from chargegrid.operators.inventory import merge_with_national, registry_points
 from chargegrid.operators.scaling import settle, sized
 from chargegrid.operators.status import as_reports, newest_reports
 from chargegrid.sources.store import Store
@@ -23,7 +24,7 @@ def merge_registry_rows(
     territory: Territory = Territory(),
     every: str | None = None,
 ) -> StreamingQuery:
-    """Merge each batch of the streamed national registry into the point table, all or nothing.
+    """Merge each batch of the streamed national registry into the point table, all or nothing, without rewriting it.
 
     Statuses come from ``status_feed``, which is read whole, once. Rows are stamped with ``run_at``, or else with the
     time of their batch.
@@ -31,10 +32,7 @@ def merge_registry_rows(
     statuses = settle(newest_reports(as_reports(status_feed, NATIONAL)).select("point_key", "status"))
 
     def apply(batch: DataFrame, tag: str) -> None:
-        if store.holds("points", tag):
-            return
-        incoming = merge_with_national(batch, sized(statuses.rows, statuses.size))
-        merged = upsert_points(store.load("points", optional=True), incoming, run_at or datetime.now(UTC))
-        store.replace("points", merged, tag)
+        incoming = merge_with_national(batch, sized(statuses.rows, statuses.size)).where("point_id IS NOT NULL")
+        store.merge("points", incoming.withColumn("updated_at", instant(run_at or datetime.now(UTC))), tag)
 
     return start_job(registry_points(registry, NATIONAL, territory), store, "registry", apply, every)

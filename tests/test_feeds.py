@@ -1,17 +1,18 @@
 """Feeds in the formats that their publishers use. The files and their flaws are made up for the tests."""
 
 import json
+import os
 from datetime import date
 
 import pytest
 
 from chargegrid.jobs.refresh import fresh_inventory
 from chargegrid.operators.territory import clean_energy, clean_fleet, clean_population, energy_records
-from chargegrid.plans import audit, deliveries, demand
+from chargegrid.plans import audit, deliveries, demand, history, siting
 from chargegrid.schemas import DOUBLE, INT, record
 from chargegrid.sources.coercion import coerce_table
 from chargegrid.sources.feeds import Feeds, MissingInput
-from tests.helpers import plan_of, tuples
+from tests.helpers import at, plan_of, tuples, write_feed
 from tests.odd_feeds import square
 
 
@@ -57,6 +58,35 @@ def test_absent_status_feeds_leave_every_status_unknown(spark, tmp_path):
     assert tuples(points, "point_id", "status") == [("FR1", "Inconnu"), ("FR2", "Inconnu")]
 
 
+def test_parts_with_different_headers_are_one_feed(spark, tmp_path):
+    files = {
+        "national_registry.csv/a b+%20[1].csv": 'id_pdc_itinerance,adresse_station\nA,"two\nlines"\n',
+        "national_registry.csv/2.csv": "\ufeffadresse_station,extra,id_pdc_itinerance\r\nhere,x,B\r\n",
+        "national_registry.csv/3.csv": "id_pdc_itinerance,adresse_station\nC,there\n",
+        "national_registry.csv/4.csv": "id_pdc_itinerance\nD\n",
+        "national_registry.csv/5.csv": "",
+    }
+    registry = Feeds(spark, folder_with(tmp_path, files)).read("national_registry")
+    found = tuples(registry, "id_pdc_itinerance", "adresse_station")
+    assert found == [("A", "two\nlines"), ("B", "here"), ("C", "there"), ("D", None)]
+
+
+def test_status_downloads_count_as_polled_when_they_were_written(spark, tmp_path):
+    files = {
+        "municipal_registry.csv": "id_pdc_local\nA\n",
+        "national_registry.csv": "id_pdc_itinerance\nB\n",
+        "municipal_status.csv": "id_pdc;statut_pdc;last_updated\nA;Disponible;2026-03-02T09:58:00Z\n",
+        "national_status.csv": "id_pdc_itinerance,occupation_pdc,horodatage\nB,occupe,2026-03-01T09:00:00Z\n",
+    }
+    folder = folder_with(tmp_path, files)
+    for name in files:
+        os.utime(tmp_path / name, (0, at(2, 10).timestamp()))
+    write_feed(tmp_path / "stored_points.parquet", "stored_points", [{"point_id": key, "district": 1} for key in "AB"])
+    assert tuples(audit.status_feed_coverage(spark, folder), "point_key", "verdict") == [("A", "live"), ("B", "stale")]
+    seen = tuples(history.availability_history(spark, folder), "run_at", "available", "occupied")
+    assert seen == [(at(2, 5), 0, 0), (at(2, 14), 1, 1)]
+
+
 def test_fleet_and_census_from_csv(spark, tmp_path):
     files = {
         "vehicle_fleet.csv": "codgeo;date_arrete;nb_vp_rechargeables_el;nb_vp\n75101;2025-03-31;12.0;NaN\n01001;;1;1\n",
@@ -80,6 +110,18 @@ def test_energy_from_json_pages(spark, tmp_path):
     assert tuples(energy_records(pages, year=2021), "district", "mwh") == [(3, 9.0)]
 
 
+def test_a_bad_json_value_costs_only_itself(spark, tmp_path):
+    results = [
+        {"code_iris": 751010101, "conso_totale_mwh": "many", "nb_sites": 12.0},
+        {"code_iris": "751020101", "conso_totale_mwh": "2.5", "nb_sites": [3]},
+        None,
+        7,
+    ]
+    folder = folder_with(tmp_path, {"energy_pages.json": json.dumps({"total": "four", "results": results})})
+    records = energy_records(Feeds(spark, folder).read("energy_pages"))
+    assert tuples(records, "district", "mwh", "sites") == [(1, None, 12), (2, 2.5, None)]
+
+
 def test_energy_without_a_block_column_is_placed_by_its_commune(spark):
     extract = spark.createDataFrame([("75104.0",), ("75056",)], "code_commune string")
     assert tuples(clean_energy(extract), "commune_code", "district") == [("75056", None), ("75104.0", 4)]
@@ -93,7 +135,7 @@ def test_outlines_from_a_feature_collection(spark, tmp_path):
         {"type": "Polygon", "coordinates": [square(2, 48, 3, 49)[:-1]]},
         {"type": "MultiLineString", "coordinates": [square(2, 48, 3, 49)]},
     ]
-    features = [{"properties": {"c_ar": 9 - at}, "geometry": geometry} for at, geometry in enumerate(geometries)]
+    features = [{"properties": {"c_ar": 9 - nth}, "geometry": geometry} for nth, geometry in enumerate(geometries)]
     folder = folder_with(tmp_path, {"district_boundaries.geojson": json.dumps({"features": features}, indent=1)})
     assert tuples(deliveries.read_boundaries(spark, folder)) == [
         (0, 9, 1, 1, 10, 48.0, 49.0, 2.0, 3.0),
@@ -101,6 +143,17 @@ def test_outlines_from_a_feature_collection(spark, tmp_path):
     ]
 
 
+def test_a_feature_collection_in_parts_equals_one_file(spark, tmp_path):
+    rings = [square(2.3, 48.8, 2.33, 48.83), square(2.31, 48.81, 2.34, 48.84), square(2.5, 48.8, 2.51, 48.81)]
+    features = [{"properties": {"c_ar": 1}, "geometry": {"type": "Polygon", "coordinates": [ring]}} for ring in rings]
+
+    def nodes(name, parts):
+        files = {f"district_boundaries.geojson{part}": json.dumps({"features": some}) for part, some in parts.items()}
+        return tuples(siting.district_lattice(spark, folder_with(tmp_path / name, files)))
+
+    assert nodes("parts", {"/a.json": features[:1], "/b.json": features[1:]}) == nodes("whole", {"": features}) != []
+
+
 def test_deliveries_from_a_folder_of_raw_files(spark, tmp_path):
     files = {
         "landed_files.raw/feed=fleet/origin=cache/spring.csv": "codgeo;date_arrete\nold;2025-03-31\n",

@@ -7,10 +7,11 @@ import pytest
 
 from chargegrid.operators import history
 from chargegrid.operators.forecast import forecast_occupancy
+from chargegrid.operators.stations import station_saturation
 from chargegrid.plans import history as history_queries
 from chargegrid.plans import history_sql
-from chargegrid.schemas import STRING, TIMESTAMP, record
-from tests.helpers import at, frame, in_order, run_sql, tuples
+from chargegrid.schemas import FEEDS, STORED_POINT, STRING, TIMESTAMP, record
+from tests.helpers import at, frame, in_order, plan_of, run_sql, tuples, write_feeds
 
 REPORT = record(point_key=STRING, status=STRING, snapshot_at=TIMESTAMP)
 
@@ -94,3 +95,33 @@ def test_the_slice_of_one_run(spark, as_of, end):
     start, tick = end - timedelta(minutes=2), timedelta(microseconds=1)
     reports = reports_of(spark, [("A", None, time) for time in (start - tick, start, end, end + tick, None)])
     assert tuples(history.slice_for_run(reports, as_of, minutes=2), "snapshot_at") == [(start,), (end,)]
+
+
+def test_one_runs_slice_is_its_part_of_the_backfill(spark, medium_data):
+    backfill = tuples(history_queries.slice_status_history(spark, medium_data))
+    expected = [row[1:] for row in backfill if row[0] == at(4, 14)]
+    assert tuples(history_queries.slice_for_run(spark, medium_data, at(4, 14))) == expected != []
+
+
+def test_durations_scan_each_feed_once(spark, small_data):
+    assert plan_of(history_queries.status_durations(spark, small_data)).count("FileScan") == 2
+
+
+def test_a_station_is_full_while_a_point_is_occupied_and_none_is_free(spark):
+    free, busy = "Disponible", "Occupé (en charge)"
+    timeline = [("A", busy, 0), ("B", free, 10), ("B", busy, 100), ("A", "En maintenance", 130), ("A", free, 400)]
+    timeline += [("A", busy, 500), ("B", free, 500), ("B", busy, 600), ("X", busy, 0), ("A", None, 900)]
+    reports = reports_of(spark, [(key, status, at(2) + timedelta(seconds=time)) for key, status, time in timeline * 2])
+    points = frame(spark, STORED_POINT, [{"point_id": key, "station_id": "S"} for key in "ABC"])
+    assert tuples(station_saturation(points, reports)) == [("S", 3, 2, 600.0, 310.0, 2, 300.0)]
+
+
+def test_catching_up_leaves_each_point_as_its_last_report_with_a_status_set_it(spark, tmp_path, store):
+    sent = [("A", "occupe", at(2, 3)), ("A", None, at(2, 12)), ("B", "occupe", at(2, 4)), ("X", "libre", at(2, 12))]
+    feed = [dict(zip(FEEDS["national_status"].names, (*report, at(2, 13)))) for report in sent]
+    points = [{"point_id": key, "status": "libre", "updated_at": at(1)} for key in "AB"]
+    data = write_feeds(tmp_path / "data", national_status=feed, stored_points=points)
+    runs = history_queries.replay_status_runs(spark, data, store.folder.root)
+    assert tuples(runs) == [(at(2, 5), 1, 1, 0, 1, 1), (at(2, 14), 2, 1, 1, 0, 1)]
+    stored = tuples(store.load("points"), "point_id", "status", "updated_at")
+    assert stored == [("A", "Occupé (en charge)", at(1)), ("B", "Disponible", at(1))]

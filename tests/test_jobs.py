@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import ParseException
 
-from chargegrid.config import MAIN_MODEL
+from chargegrid.config import MAIN_MODEL, Coverage
 from chargegrid.jobs import refresh, training, updates
 from chargegrid.jobs.siting import production_model
 from chargegrid.operators import runs
@@ -12,7 +12,7 @@ from chargegrid.schemas import MODEL_RUN, STORED_POINT
 from chargegrid.sources.feeds import MissingInput
 from chargegrid.sources.files import Folder
 from chargegrid.sources.store import Store
-from tests.helpers import assert_matches_sql, at, frame, stop_at_call, tuples, write_feed
+from tests.helpers import assert_matches_sql, at, frame, points_at, stop_at_call, tuples, write_feed
 from tests.statements import STATEMENTS
 
 
@@ -45,7 +45,7 @@ def test_a_refresh_exports_all_tables_but_population(refreshed):
     for name in set(refresh.CONTROL_FIGURES) - {"population"}:
         assert tuples(refreshed.load_export(name)) == tuples(refreshed.load(name).replace("", None)), name
     with pytest.raises(MissingInput):
-        refreshed.export_path("population")
+        refreshed.load_export("population")
 
 
 def test_reports_and_questions_read_a_store(spark, refreshed):
@@ -118,9 +118,42 @@ def test_a_run_belongs_to_the_latest_collection_time(now, run_at):
 
 
 def test_training_fails_on_request_without_a_score(spark, points_only, store):
-    with pytest.raises(training.DegenerateClustering, match="coverage_coarse"):
+    with pytest.raises(training.TrainingFailed, match="coverage_coarse"):
         clustering.evaluate_clustering(spark, points_only, store.folder.root, require_score=True)
     assert store.load("model_runs").isEmpty()
+    [attempt] = store.load("training_attempts").collect()
+    assert (attempt.model, attempt.status, attempt.points, attempt.clusters) == ("coverage_coarse", "FAILED", 2, 0)
+    assert "fewer than two usable clusters" in attempt.failure_reason
+
+
+def test_training_on_an_export_records_every_attempt_and_a_retry_once(spark, tmp_path, store):
+    def attempt(day):
+        return training.train_on_export(publisher.export_path("points"), store, at(day))
+
+    publisher = Store(spark, str(tmp_path / "publisher"))
+    with pytest.raises(training.TrainingFailed, match="nothing is published"):
+        attempt(1)
+    publisher.export("points", points_at(spark, [(48.0, 2.0)] * 5 + [(49.0, 2.0)] * 5 + [(None, None)]))
+    assert tuples(attempt(2)) == tuples(attempt(2))
+    # A corrupted export, made up for the test.
+    publisher.folder.write("exports/points/part-00000.csv", "point_id\none,too,few\n")
+    with pytest.raises(training.TrainingFailed, match="could not be read"):
+        attempt(3)
+    assert tuples(store.load("training_attempts").drop("model", "run_at", "failure_reason")) == [
+        (1, "FAILED", 0, 0, 0, None, None, False, None),
+        (2, "FINISHED", 11, 10, 2, 1.0, 1, True, 1),
+        (3, "FAILED", 0, 0, 0, None, None, False, 1),
+    ]
+
+
+def test_a_promotion_with_another_radius_changes_the_recommendation(spark, refreshed, small_data):
+    def recommended(**options):
+        return tuples(siting.recommend_sites(spark, refreshed.folder.root, **options))
+
+    ingest.ingest_boundaries(spark, small_data, refreshed.folder.root)
+    by_default = recommended(production_radius=True)
+    refreshed.append("model_runs", frame(spark, MODEL_RUN, [{"model": MAIN_MODEL.name, "version": 1, "eps_m": 450.5}]))
+    assert recommended(production_radius=True) == recommended(coverage=Coverage(450)) != by_default == recommended()
 
 
 def test_only_a_strictly_better_score_is_promoted(spark):

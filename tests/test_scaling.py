@@ -48,14 +48,6 @@ def test_only_a_side_known_to_be_small_is_broadcast(spark):
     assert "Broadcast" not in plan(scaling.BROADCAST_ROWS + 1)
 
 
-@pytest.mark.parametrize("words, most", [(scaling.MAX_SIEVE_WORDS, 2_500), (1, 20_000)])
-def test_a_sieve_passes_every_wanted_row_and_few_others(spark, monkeypatch, words, most):
-    monkeypatch.setattr(scaling, "MAX_SIEVE_WORDS", words)
-    wanted = spark.range(0, 20_000, 20)
-    passed = tuples(scaling.sieve(spark.range(20_000), wanted, ["id"], 1_000))
-    assert set(tuples(wanted)) <= set(passed) and len(set(passed)) == len(passed) <= most
-
-
 def test_rows_are_numbered_without_gaps(spark, any_size):
     numbered = scaling.number_rows(spark.range(500, numPartitions=3), [F.desc("id")], "position", size=500)
     assert tuples(numbered) == [(value, 499 - value) for value in range(500)]

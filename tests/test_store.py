@@ -92,6 +92,42 @@ def test_an_export_replaces_the_last_and_is_plain_csv(spark, store):
     assert tuples(store.load_export(TABLE)) == [(' a,"b"\nc', 2, None)]
 
 
+def test_separate_publications_leave_each_row_once_at_one_address(spark, store):
+    address = Path(store.folder.root, "exports", TABLE)
+    address.mkdir(parents=True)
+    (address / "_notes.txt").write_text("not ours")
+    for rows in (totals(spark, 1, 2, 3).repartition(3), totals(spark), totals(spark, 4, 5).repartition(2)):
+        Store(spark, store.folder.root).export(TABLE, rows)
+        plain = spark.read.csv(str(address), header=True, multiLine=True, escape='"', inferSchema=True)
+        assert horizons(plain) == horizons(store.load_export(TABLE)) == horizons(rows)
+    assert not [entry for entry in address.iterdir() if entry.is_dir()]
+    assert (address / "_notes.txt").read_text() == "not ours"
+
+
+def test_a_failed_publication_keeps_the_last_and_a_half_done_one_is_refused(spark, store, monkeypatch):
+    store.export(TABLE, totals(spark, 1))
+    with pytest.raises(PySparkException):
+        store.export(TABLE, totals(spark, 2).withColumn("horizon", F.expr("int(raise_error('bad'))")))
+    assert horizons(store.load_export(TABLE)) == [1]
+    stop_at_call(monkeypatch, Folder, "put_in_place", 2)
+    with pytest.raises(InterruptedError):
+        store.export(TABLE, totals(spark, 3, 4).repartition(2))
+    with pytest.raises(MissingInput, match="did not finish"):
+        store.load_export(TABLE)
+
+
+def test_merged_rows_are_folded_on_reading_and_compacted_now_and_then(spark, store, monkeypatch):
+    def point(status, power):
+        return frame(spark, TABLES["points"], [{"point_id": "A", "status": status, "power_kw": power}])
+
+    monkeypatch.setattr("chargegrid.sources.store.COMPACT_AFTER", 3)
+    store.replace("points", point("stored", 7.0))
+    for turn, folders in ((1, 2), (1, 2), (2, 3), (3, 1), (3, 1), (4, 2)):
+        store.merge("points", point(f"status {turn}", 22.0), f"batch-{turn}")
+        assert tuples(store.load("points"), "status", "power_kw") == [(f"status {turn}", 7.0)]
+        assert len({Path(file).parent for file in store.load("points").inputFiles()}) == folders
+
+
 def test_any_short_text_survives_an_export(spark, store):
     characters = ['"', "'", ",", "\\", "\r", "\n", " ", "\t", "#", "\0", "\ufeff", "é", "\N{ELECTRIC PLUG}"]
     texts = ["".join(letters) for length in (1, 2, 3) for letters in product(characters, repeat=length)]
@@ -105,7 +141,8 @@ def test_any_short_text_survives_an_export(spark, store):
 def test_a_root_with_glob_characters(spark, tmp_path):
     store = Store(spark, str(tmp_path / "plan [v2] {a,b}"))
     store.replace(TABLE, totals(spark, 1))
-    assert horizons(store.load(TABLE)) == [1]
+    store.export(TABLE, store.load(TABLE))
+    assert horizons(store.load(TABLE)) == horizons(store.load_export(TABLE)) == [1]
 
 
 def test_a_tag_cannot_leave_its_folder(spark, store):

@@ -1,6 +1,7 @@
 """Streaming jobs across stops, restarts and late reports."""
 
 import os
+import re
 from datetime import date
 from pathlib import Path
 
@@ -14,12 +15,13 @@ from chargegrid.schemas import ARCHIVED_REPORT, STORED_POINT
 from chargegrid.sources.files import Folder
 from chargegrid.streaming.archive import ReportArchive
 from chargegrid.streaming.batches import watch_folder
-from chargegrid.streaming.status import track_statuses
+from chargegrid.streaming.status import current_statuses, track_statuses
 from tests.helpers import (
     assert_matches_sql,
     at,
     frame,
     is_same_row,
+    plan_of,
     run_sql,
     stop_at_call,
     tuples,
@@ -45,9 +47,10 @@ def resumed(spark, query, data, store):
 @pytest.mark.parametrize(
     "query, table",
     [
-        (streams.stream_current_status, "current_status"),
+        (streams.stream_current_status, "municipal_reports"),
+        (streams.stream_district_availability, "pooled_reports"),
         (streams.stream_district_availability, "district_availability"),
-        (streams.stream_hourly_availability, "hourly_availability"),
+        (streams.stream_hourly_availability, "hourly_counts"),
     ],
 )
 def test_a_stop_before_a_table_is_committed_loses_nothing(spark, small_data, store, monkeypatch, query, table):
@@ -90,6 +93,52 @@ def test_a_new_download_and_a_new_point_are_picked_up(spark, tmp_path, store):
     assert statuses("ABC", [report("C", "second", at(2))]) == {"A": "first", "B": "stored", "C": "second"}
 
 
+@pytest.mark.parametrize(
+    "query, expected",
+    [
+        (streams.stream_current_status, ("B", "Disponible", at(3))),
+        (streams.stream_district_availability, (2, 1, 1, 0, 100.0)),
+        (streams.stream_hourly_availability, (at(3), 2, 1, 1, 0)),
+    ],
+)
+def test_a_point_enrolled_after_its_report_gets_that_report(spark, tmp_path, store, query, expected):
+    national = [{"id_pdc_itinerance": "B", "occupation_pdc": "libre", "horodatage": at(3)}]
+    data = write_feeds(tmp_path / "data", municipal_status=[report("B", "Disponible", at(3))], national_status=national)
+    assert tuples(query(spark, data, store.folder.root)) == []
+    write_feed(f"{data}/stored_points.parquet", "stored_points", [{"point_id": "B", "district": 2, "status": "stored"}])
+    assert tuples(query(spark, data, store.folder.root)) == [expected]
+
+
+@pytest.mark.parametrize(
+    "query, table",
+    [
+        (streams.stream_current_status, "municipal_reports"),
+        (streams.stream_district_availability, "pooled_reports"),
+        (streams.stream_upsert_points, "points"),
+    ],
+)
+def test_a_one_row_batch_writes_one_row(spark, tmp_path, store, query, table):
+    def files_after(keys):
+        registry = [{"id_pdc_itinerance": key, "adresse_station": "75001"} for key in keys]
+        reports = [report(key, "Disponible", at(3)) for key in keys]
+        data = write_feeds(tmp_path / "data", municipal_status=reports, national_registry=registry)
+        query(spark, data, store.folder.root)
+        return set(Path(store.folder.root, "tables", table).glob("*/*.parquet"))
+
+    before = files_after([f"P{number}" for number in range(200)])
+    assert spark.read.parquet(*map(str, files_after(["P7"]) - before)).count() == 1
+
+
+def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, tmp_path, store):
+    write_feed(tmp_path / "stored_points.parquet", "stored_points", [{"point_id": "A"}])
+    for day in range(1, 7):
+        poll = tmp_path / "municipal_status.parquet" / f"{day}.parquet"
+        write_feed(poll, "municipal_status", [report("A", "x", at(day))])
+    statuses = streams.stream_current_status(spark, str(tmp_path), store.folder.root, batch_bytes=1)
+    assert tuples(statuses) == [("A", "x", at(6))]
+    assert len(list(Path(store.folder.root).glob("streams/*/commits/[0-9]*"))) == 6
+
+
 def test_a_live_job_keeps_the_newest_report_whenever_it_came(spark, tmp_path, store):
     deliveries = [
         ([report("A", "newer", at(3)), report("B", "set", at(3))], [("A", "newer"), ("B", "set")]),
@@ -98,7 +147,7 @@ def test_a_live_job_keeps_the_newest_report_whenever_it_came(spark, tmp_path, st
     (tmp_path / "landing").mkdir()
     points = frame(spark, STORED_POINT, [{"point_id": point_id, "status": "stored"} for point_id in "AB"])
     reports = as_reports(watch_folder(spark, str(tmp_path / "landing"), "municipal_status"), MUNICIPAL)
-    job = track_statuses(reports, points, store, every="100 milliseconds")
+    job = track_statuses(reports, store, every="100 milliseconds")
     try:
         for number, (rows, expected) in enumerate(deliveries):
             write_feed(tmp_path / "download.parquet", "municipal_status", rows)
@@ -106,12 +155,12 @@ def test_a_live_job_keeps_the_newest_report_whenever_it_came(spark, tmp_path, st
             os.utime(tmp_path / "download.parquet", (0, at(1).timestamp() - number * 30 * 86_400))
             (tmp_path / "download.parquet").rename(tmp_path / "landing" / f"{number}.parquet")
             job.processAllAvailable()
-            assert tuples(store.load("current_status"), "point_id", "status") == expected
+            assert tuples(current_statuses(points, store), "point_id", "status") == expected
     finally:
         job.stop()
 
 
-def test_the_archive_is_read_and_compared_by_date(spark, store, any_size):
+def test_the_archive_is_read_by_date_and_compared_by_hour(spark, store, any_size):
     def reports(*days):
         return frame(spark, ARCHIVED_REPORT, ({"point_key": "A", "snapshot_at": at(day, 23)} for day in days))
 
@@ -120,4 +169,5 @@ def test_the_archive_is_read_and_compared_by_date(spark, store, any_size):
     assert tuples(archive.read(date(2026, 3, 3), date(2026, 3, 3)), "snapshot_at") == [(at(3, 23),)]
     unseen = archive.unseen(reports(4, 5))
     assert tuples(unseen, "snapshot_at") == [(at(5, 23),)]
-    assert {Path(file).parent.name for file in unseen.inputFiles()} == {"report_date=2026-03-04"}
+    assert {Path(file).parent.parent.name for file in unseen.inputFiles()} == {"report_date=2026-03-04"}
+    assert re.search(r"PartitionFilters: \[[^\]]*report_hour", plan_of(unseen))
