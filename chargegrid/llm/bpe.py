@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +14,17 @@ from tokenizers import Tokenizer
 
 from chargegrid.llm.arrays import as_lists, bounds_of, byte_lengths, pack, slices_of, unpack
 from chargegrid.llm.frames import Kernel, text_of, with_fields
-from chargegrid.llm.vocabulary import load_definition, token_table
+from chargegrid.llm.vocabulary import load_definition, spell, token_table
 
 ID_TYPE = np.dtype("<u4")
 
 # An encoder forgets the fragments it has seen once they take about this much memory.
 _REMEMBERED_BYTES, _BYTES_PER_ENTRY = 2**26, 128
 # The library keeps some hundred bytes for each token of a call, so it gets about this much text at a time.
-_CALL_BYTES = 2**13
+_CALL_BYTES = 2**12
+
+# A word of Latin, Greek or Cyrillic letters, which the split pattern leaves in one piece, and a byte unused in UTF-8.
+_ONE_WORD, _SEPARATOR = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΣ-ώЀ-џ]+$", b"\xff"
 
 _LETTER, _SIGN, _SPACE, _BREAK, _OTHER = range(5)
 
@@ -79,7 +83,10 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
-        self._token_sizes = np.array([len(token or b"") for token in token_table(definition)], np.int32)
+        self._merger = Tokenizer(self._tokenizer.model)
+        self._tokens = pa.array(token_table(definition), pa.binary())
+        self._token_sizes = byte_lengths(self._tokens)
+        self._has_separator = np.count_nonzero(unpack(self._tokens)[0] == _SEPARATOR[0]) == 1
         self._seen: dict[bytes, bytes] = {}
         self._seen_bytes = 0
 
@@ -112,14 +119,29 @@ class Encoder:
         return pc.replace_with_mask(seen, seen.is_null(), encoded)
 
     def _encode_anew(self, fragments: pa.Array) -> pa.Array:
-        sizes, texts = byte_lengths(fragments), fragments.cast(pa.string()).to_numpy(zero_copy_only=False)
-        found = [np.empty(0, ID_TYPE)]
-        for part in slices_of(sizes, _CALL_BYTES):
+        """Most new fragments are a single word, which needs neither the split pattern nor a lookup as a whole token."""
+        is_word = pc.match_substring_regex(fragments.cast(pa.string()), _ONE_WORD)
+        is_plain = pc.and_(pc.and_not(is_word, pc.is_in(fragments, self._tokens)), self._has_separator)
+        plain, others = fragments.filter(is_plain), fragments.filter(pc.invert(is_plain))
+        ids = np.concatenate([np.empty(0, ID_TYPE), *self._merge_words(plain), *self._split_and_merge(others)])
+        byte_bounds = bounds_of(byte_lengths(pa.concat_arrays([plain, others])))
+        encoded = pack(ids, np.searchsorted(bounds_of(self._token_sizes[ids]), byte_bounds))
+        return encoded.take(pc.sort_indices(pc.sort_indices(pc.invert(is_plain))))
+
+    def _merge_words(self, words: pa.Array) -> Iterator[np.ndarray]:
+        """Hand the BPE model many words as one, kept apart by a byte that merges with nothing."""
+        texts = words.to_numpy(zero_copy_only=False)
+        for part in slices_of(byte_lengths(words), _CALL_BYTES):
+            (encoding,) = self._merger.encode_batch_fast([spell(_SEPARATOR.join(texts[part]))])
+            ids = np.array(encoding.ids, ID_TYPE)
+            yield ids[ids != self._merger.token_to_id(spell(_SEPARATOR))]
+
+    def _split_and_merge(self, fragments: pa.Array) -> Iterator[np.ndarray]:
+        texts = fragments.cast(pa.string()).to_numpy(zero_copy_only=False)
+        for part in slices_of(byte_lengths(fragments), _CALL_BYTES):
             batch = [texts[part].tolist()]
             (encoding,) = self._tokenizer.encode_batch_fast(batch, is_pretokenized=True, add_special_tokens=False)
-            found.append(np.array(encoding.ids, ID_TYPE))
-        ids = np.concatenate(found)
-        return pack(ids, np.searchsorted(bounds_of(self._token_sizes[ids]), bounds_of(sizes)))
+            yield np.array(encoding.ids, ID_TYPE)
 
 
 def _kind_of(byte: int) -> int:

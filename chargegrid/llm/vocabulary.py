@@ -53,6 +53,8 @@ def load_definition(path: str) -> str:
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
     if not all(token.special for token in tokenizer.get_added_tokens_decoder().values()):
         raise ValueError(f"{path} has added tokens that bypass the split pattern")
+    if any(tokenizer.token_to_id(character) is None for character in spell(bytes(range(256)))):
+        raise ValueError(f"{path} lacks a token for some byte")
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer.to_str()

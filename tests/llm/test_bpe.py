@@ -17,7 +17,7 @@ from tests.helpers import records
 from tests.llm.corpus import ODD_TEXTS, assert_passed_through, documents, prose, with_clashes
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-AWKWARD_PARTS = [*" \n\t\r\x0b\x1c\x85\xa0 'sdltZé7٣.!_\x00🙂語", "  ", "'ll", "<|endoftext|>", "the", "\n\n"]
+AWKWARD_PARTS = [*" \n\t\r\x0b\x1c\x85\xa0 'sdltZé×Жώ7٣.!_\x00🙂語", "  ", "'ll", "<|endoftext|>", "the", "\n\n"]
 AWKWARD_TEXTS = st.lists(st.lists(st.sampled_from(AWKWARD_PARTS), max_size=30).map("".join) | st.text(), max_size=6)
 
 
