@@ -2,7 +2,7 @@
 
 The layers, each using only those before it: ``functions`` (column expressions), ``sources`` (feeds and the table
 store), ``operators`` (DataFrame in, DataFrame out), ``jobs`` and ``streaming`` (operators wired to a store) and
-``plans`` (named queries over a data folder).
+``plans`` (named queries over a data folder). ``session`` and ``operators.scaling`` serve every layer.
 """
 
 __version__ = "0.1.0"
