@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -83,7 +84,8 @@ class MinHash:
     def is_similar(self, shared: np.ndarray, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
         return 100 * shared >= self.percent * (size + other_size - shared)
 
-    def batches(self) -> Iterator[tuple[slice, int]]:
+    @cached_property
+    def batches(self) -> list[tuple[slice, int]]:
         """Each batch of bands, and the matches that a pair needs by its end to stay a candidate.
 
         After m matches in n hashes, a uniform prior gives the similarity the posterior Beta(m + 1, n - m + 1), whose
@@ -92,10 +94,11 @@ class MinHash:
         """
         threshold, firsts = self.percent / 100, range(0, self.bands, _BANDS_PER_BATCH)
         limit = self.miss_probability / 2 * (1 - threshold) / len(firsts)
-        for first in firsts:
-            last = min(first + _BANDS_PER_BATCH, self.bands)
-            posteriors = accumulate(_binomial(last * self.band_rows + 1, threshold))
-            yield slice(first, last), sum(posterior < limit for posterior in posteriors)
+
+        def needed(hashes: int) -> int:
+            return sum(posterior < limit for posterior in accumulate(_binomial(hashes + 1, threshold)))
+
+        return [(slice(first, last), needed(last * self.band_rows)) for first, last in pairwise([*firsts, self.bands])]
 
 
 class CandidateTest:
@@ -104,14 +107,13 @@ class CandidateTest:
     def __init__(self, settings: MinHash, signatures: np.ndarray, sizes: np.ndarray, bands: np.ndarray):
         self._settings, self._sizes, self._bands = settings, sizes, bands
         self._signatures = signatures.reshape(len(sizes), settings.bands, settings.band_rows)
-        self._batches = list(settings.batches())
 
     def survivors(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of row numbers that may be similar. A pair that shares an earlier band is left to that bucket."""
         sizes, other_sizes = self._sizes[left], self._sizes[right]
         alive = self._settings.is_similar(np.minimum(sizes, other_sizes), sizes, other_sizes)
         matches = np.zeros(len(left), np.int64)
-        for bands, needed in self._batches:
+        for bands, needed in self._settings.batches:
             left, right, matches = left[alive], right[alive], matches[alive]
             equal = self._signatures[left, bands] == self._signatures[right, bands]
             by_band = np.einsum("pbr->pb", equal.view(np.uint8))

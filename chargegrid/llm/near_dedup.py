@@ -17,14 +17,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargegrid.llm.arrays import changes, ranges, slices_of, unpack, whole_groups
 from chargegrid.llm.components import least_connected
 from chargegrid.llm.frames import spare_name, text_of, with_fields
 from chargegrid.llm.minhash import CandidateTest, MinHash
-from chargegrid.operators.scaling import Settled, lookup, settle, sized
+from chargegrid.operators.scaling import Settled, hot_keys, lookup, settle, sized
 
 # A block holds about this many documents and this many shingles at most.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 128, 2**19
@@ -74,10 +74,18 @@ def _group(docs: DataFrame, settings: MinHash) -> tuple[DataFrame, Settled]:
     if members.facts["divided"]:
         remaining = settle(_two_block_tiles(members.rows.where("blocks > 1"), roots))
         if remaining.size:
-            roots = least_connected(verify(remaining.rows).union(roots.rows))
+            roots = _merged(roots, least_connected(verify(remaining.rows)))
     return sketches, roots
 
 
+def _merged(roots: Settled, mergers: Settled) -> Settled:
+    """The roots after some of them have been given lesser roots of their own."""
+    if not mergers.size:
+        return roots
+    moved = lookup(roots.rows, mergers.rows.toDF("root", "lesser"), ["root"], "left", mergers.size)
+    return settle(moved.selectExpr("node", "coalesce(lesser, root) AS root").union(mergers.rows))
+
+
 def _blocks_for(documents: Column, shingles: Column) -> Column:
     return F.least(documents, F.ceil(F.greatest(documents / BLOCK_DOCUMENTS, shingles / BLOCK_SHINGLES)))
 
@@ -91,21 +99,24 @@ def _shared_buckets(sketches: DataFrame, settings: MinHash) -> Settled:
         "doc_id",
         "n_shingles",
     )
-    buckets = members.groupBy("bucket").agg(
-        F.count("*").alias("size"),
-        F.min("doc_id").alias("anchor"),
-        _blocks_for(F.count("*"), F.sum("n_shingles")).alias("blocks"),
-    )
-    shared = settle(buckets.where("size > 1").drop("size"))
-    joined = lookup(members, shared.rows, ["bucket"], "inner", shared.size)
-    return settle(joined, divided=F.expr("count_if(blocks > 1)"))
+    facts = {"size": F.count("*"), "anchor": F.min("doc_id"), "shingles": F.sum("n_shingles")}
+    # Ordinary buckets are shuffled once and windowed. The few hot ones are aggregated, and their members stay in place.
+    hot = hot_keys(members, ["bucket"])
+    ordinary = members if hot is None else members.join(hot, "bucket", "left_anti")
+    described = ordinary.withColumns({name: fact.over(Window.partitionBy("bucket")) for name, fact in facts.items()})
+    if hot is not None:
+        crowded = members.join(hot, "bucket", "left_semi")
+        crowds = crowded.groupBy("bucket").agg(*(fact.alias(name) for name, fact in facts.items()))
+        described = described.unionByName(crowded.join(F.broadcast(crowds), "bucket"))
+    shared = described.where("size > 1").withColumn("blocks", _blocks_for(F.col("size"), F.col("shingles")))
+    return settle(shared.drop("size", "shingles"), divided=F.expr("count_if(blocks > 1)"))
 
 
 def _single_block_tiles(members: DataFrame) -> DataFrame:
     """Each block as a tile whose members all meet, with the bucket's anchor in every one."""
     blocks = "IF(doc_id = anchor, sequence(0L, blocks - 1), array(pmod(xxhash64(doc_id, bucket), blocks)))"
     dealt = members.selectExpr("bucket", "doc_id", f"explode({blocks}) AS block")
-    return dealt.selectExpr("bucket", "block", "block AS other_block", "false AS in_other", "doc_id")
+    return dealt.selectExpr("*", "block AS other_block", "false AS in_other", "doc_id AS node")
 
 
 def _two_block_tiles(members: DataFrame, roots: Settled) -> DataFrame:
@@ -130,19 +141,19 @@ def _two_block_tiles(members: DataFrame, roots: Settled) -> DataFrame:
     met = "explode(sequence(0L, stray_blocks + IF(root = main_root, 0, main_blocks) - 1))"
     return (
         lookup(labelled, mixed.rows, ["bucket"], "inner", mixed.size)
-        .selectExpr("bucket", "doc_id", f"{own} AS own", f"{met} AS met")
+        .selectExpr("bucket", "doc_id", "root AS node", f"{own} AS own", f"{met} AS met")
         .selectExpr("*", "least(own, met) AS block", "greatest(own, met) AS other_block", "own > met AS in_other")
         .drop("own", "met")
     )
 
 
 def _verified_links(tiles: DataFrame, sketches: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
-    """Links confirmed on full sets that connect whatever the similar pairs of each tile connect."""
+    """Links between the members' ``node`` values, confirmed on full sets, that connect all a tile's similar pairs."""
     signed = tiles.join(sketches.select("doc_id", "version", "n_shingles", "signature"), "doc_id")
     candidates = settle(_by_tile(signed).mapInArrow(partial(_members_with_candidates, settings), signed.schema))
-    wanted = settle(candidates.rows.select("doc_id", "version").distinct())
-    needed = texts.join(sized(wanted.rows, wanted.size), ["doc_id", "version"], "left_semi")
-    with_texts = candidates.rows.join(needed, ["doc_id", "version"])
+    key = ["doc_id", "version"]
+    needed = texts.join(sized(candidates.rows.select(key), candidates.size), key, "left_semi")
+    with_texts = candidates.rows.join(needed, key)
     return _by_tile(with_texts).mapInArrow(partial(_spanning_links, settings), "node bigint, root bigint")
 
 
@@ -160,9 +171,11 @@ def _surviving_pairs(settings: MinHash, rows: pa.Table, bounds: np.ndarray) -> I
     second_block = np.repeat(np.add.reduceat(in_other, bounds[:-1], dtype=np.int64), sizes)
     is_single = rows["block"].to_numpy() == rows["other_block"].to_numpy()
     partners = np.where(is_single, ends - numbers - 1, np.where(in_other, 0, second_block))
+    nodes = rows["node"].to_numpy()
     for part in slices_of(partners, _PAIRS_AT_ONCE):
-        counts = partners[part]
-        yield test.survivors(np.repeat(numbers[part], counts), ranges(ends[part] - counts, counts))
+        left, right = np.repeat(numbers[part], partners[part]), ranges(ends[part] - partners[part], partners[part])
+        apart = nodes[left] != nodes[right]
+        yield test.survivors(left[apart], right[apart])
 
 
 def _members_with_candidates(settings: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,9 +194,9 @@ def _spanning_links(settings: MinHash, batches: Iterator[pa.RecordBatch]) -> Ite
 
 
 def _link_tiles(settings: MinHash, rows: pa.Table, bounds: np.ndarray) -> pa.RecordBatch:
-    """Compare the full sets of surviving pairs that are not yet connected, and link each document to its least."""
+    """Compare the full sets of surviving pairs that are not yet connected, and link each node to its least."""
     sets, sizes = settings.shingle_sets(rows["text"]), rows["n_shingles"].to_numpy()
-    ids, nodes = np.unique(rows["doc_id"].to_numpy(), return_inverse=True)
+    ids, nodes = np.unique(rows["node"].to_numpy(), return_inverse=True)
     roots = np.arange(len(ids))
     in_set = np.zeros(max(shingles[-1] for shingles in sets) + 1, bool)
     for left, right in _surviving_pairs(settings, rows, bounds):

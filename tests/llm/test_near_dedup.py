@@ -94,7 +94,7 @@ def test_signatures_match_as_independent_trials_of_the_similarity():
 def test_a_pair_at_the_threshold_is_missed_no_more_often_than_asked():
     settings = MinHash(miss_probability=1e-4)
     missed = (1 - 0.8**settings.band_rows) ** settings.bands
-    for bands, needed in settings.batches():
+    for bands, needed in settings.batches:
         trials = bands.stop * settings.band_rows
         missed += sum(math.comb(trials, hits) * 0.8**hits * 0.2 ** (trials - hits) for hits in range(needed))
     assert 1e-5 < missed <= 1e-4
