@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from chargegrid.llm.arrays import as_lists, bounds_of, byte_lengths, pack, slices_of, unpack
+from chargegrid.llm.arrays import as_lists, bounds_of, byte_lengths, pack, ranges, slices_of, unpack
 from chargegrid.llm.frames import Kernel, text_of, with_fields
 from chargegrid.llm.vocabulary import load_definition, spell, token_table
+from chargegrid.llm.words import odd_multipliers
 
 ID_TYPE = np.dtype("<u4")
 
 # An encoder forgets the fragments it has seen once they take about this much memory.
-_REMEMBERED_BYTES, _BYTES_PER_ENTRY = 2**26, 128
+_REMEMBERED_BYTES, _SLOT_BITS = 40_000_000, 22
 # The library keeps some hundred bytes for each token of a call, so it gets about this much text at a time.
 _CALL_BYTES = 2**12
 
@@ -29,12 +30,16 @@ _ONE_WORD, _SEPARATOR = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΣ-ώЀ-џ]+$", b"\xff"
 _LETTER, _SIGN, _SPACE, _BREAK, _OTHER = range(5)
 
 
-def encode(docs: DataFrame, vocabulary: str, column: str = "text", offsets: bool = True) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: str, column: str = "text", offsets: bool = True, round_trip: bool = False
+) -> DataFrame:
     """Add the ``ids`` of each whole text under the vocabulary file, and their ``starts`` and ``ends`` in code points.
 
     Tokens that share the bytes of one character all span that character. The text of a special token is ordinary
     text. A null or empty text has empty arrays. Rows are encoded independently, so repeated rows stay; other columns
     pass through unless they have an output's name.
+
+    ``round_trip`` also adds the ``decoded_bytes`` of :func:`decode`, without a second Python worker for each task.
     """
     definition = load_definition(vocabulary)
 
@@ -43,13 +48,16 @@ def encode(docs: DataFrame, vocabulary: str, column: str = "text", offsets: bool
 
         def kernel(texts: pa.Array) -> list[pa.Array]:
             ids, bounds = encoder.encode(texts)
-            columns = [ids, *(encoder.offsets(texts, ids, bounds) if offsets else ())]
-            return [as_lists(values.astype(np.int32), bounds) for values in columns]
+            numbers = [ids, *(encoder.offsets(texts, ids, bounds) if offsets else ())]
+            lists = [as_lists(values.astype(np.int32), bounds) for values in numbers]
+            return [*lists, _bytes_of(lists[0], encoder.tokens)] if round_trip else lists
 
         return kernel
 
-    names = ("ids", "starts", "ends") if offsets else ("ids",)
-    return with_fields(docs, text_of(column), make_kernel, **dict.fromkeys(names, "array<int>"))
+    fields = dict.fromkeys(("ids", "starts", "ends") if offsets else ("ids",), "array<int>")
+    if round_trip:
+        fields["decoded_bytes"] = "binary"
+    return with_fields(docs, text_of(column), make_kernel, **fields)
 
 
 def decode(rows: DataFrame, vocabulary: str, column: str = "ids") -> DataFrame:
@@ -59,20 +67,25 @@ def decode(rows: DataFrame, vocabulary: str, column: str = "ids") -> DataFrame:
     or ends inside a character, the text has U+FFFD but the bytes still join up with those of its neighbour. A null
     array is empty; a null or unknown id decodes as U+FFFD. Other columns pass through as in :func:`encode`.
     """
-    known = token_table(load_definition(vocabulary))
-    table = pa.array([*known, None], pa.large_binary()).fill_null("�".encode())
+    tokens = pa.array(token_table(load_definition(vocabulary)), pa.binary())
 
     def kernel(lists: pa.Array) -> list[pa.Array]:
-        ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(table) - 1
-        data, token_bounds = unpack(table.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
-        return [pack(data, token_bounds[bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())])]
+        return [_bytes_of(lists, tokens)]
 
     decoded = with_fields(rows, F.col(column), lambda: kernel, decoded_bytes="binary")
     return decoded.withColumn("decoded_text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
 
 
+def _bytes_of(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    """The bytes of each list's ids, end to end."""
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    known = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
+    data, token_bounds = unpack(known.fill_null("\N{REPLACEMENT CHARACTER}".encode()))
+    return pack(data, token_bounds[bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())])
+
+
 class Encoder:
-    """One task's tokenizer.
+    """One worker's tokenizer.
 
     Texts are cut into fragments at places that the split pattern never spans, and the library encodes each distinct
     fragment once. Most words recur, so this is several times faster than handing it whole texts, with the same ids.
@@ -84,11 +97,10 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._merger = Tokenizer(self._tokenizer.model)
-        self._tokens = pa.array(token_table(definition), pa.binary())
-        self._token_sizes = byte_lengths(self._tokens)
-        self._has_separator = np.count_nonzero(unpack(self._tokens)[0] == _SEPARATOR[0]) == 1
-        self._seen: dict[bytes, bytes] = {}
-        self._seen_bytes = 0
+        self.tokens = pa.array(token_table(definition), pa.binary())
+        self._token_sizes = byte_lengths(self.tokens)
+        self._has_separator = np.count_nonzero(unpack(self.tokens)[0] == _SEPARATOR[0]) == 1
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts end to end, and each text's bounds among them."""
@@ -108,20 +120,27 @@ class Encoder:
         return starts - earlier_texts, ends - earlier_texts
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        """The packed ids of each fragment."""
-        if self._seen_bytes > _REMEMBERED_BYTES:
-            self._seen, self._seen_bytes = {}, 0
-        seen = pa.array(list(map(self._seen.get, distinct.to_numpy(zero_copy_only=False))), pa.binary())
-        new = distinct.filter(seen.is_null())
-        encoded = self._encode_anew(new)
-        self._seen.update(zip(new.to_numpy(zero_copy_only=False), encoded.to_numpy(zero_copy_only=False)))
-        self._seen_bytes += new.nbytes + encoded.nbytes + _BYTES_PER_ENTRY * len(new)
-        return pc.replace_with_mask(seen, seen.is_null(), encoded)
+        """The packed ids of each fragment. A slot only suggests a remembered fragment; the bytes are then compared."""
+        if self._fragments.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        slots = _slots_of(distinct)
+        entries = self._entries[slots]
+        is_new = np.array(pc.not_equal(self._fragments.take(entries), distinct), bool)
+        new = distinct.filter(is_new)
+        entries[is_new] = len(self._fragments) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, self._encode_anew(new)])
+        self._fragments = pa.concat_arrays([self._fragments, new])
+        self._entries[slots] = entries
+        return self._ids.take(entries)
+
+    def _forget(self) -> None:
+        self._fragments = self._ids = pa.array([b""])
+        self._entries = np.zeros(2**_SLOT_BITS, np.int32)
 
     def _encode_anew(self, fragments: pa.Array) -> pa.Array:
         """Most new fragments are a single word, which needs neither the split pattern nor a lookup as a whole token."""
         is_word = pc.match_substring_regex(fragments.cast(pa.string()), _ONE_WORD)
-        is_plain = pc.and_(pc.and_not(is_word, pc.is_in(fragments, self._tokens)), self._has_separator)
+        is_plain = pc.and_(pc.and_not(is_word, pc.is_in(fragments, self.tokens)), self._has_separator)
         plain, others = fragments.filter(is_plain), fragments.filter(pc.invert(is_plain))
         ids = np.concatenate([np.empty(0, ID_TYPE), *self._merge_words(plain), *self._split_and_merge(others)])
         byte_bounds = bounds_of(byte_lengths(pa.concat_arrays([plain, others])))
@@ -144,6 +163,13 @@ class Encoder:
             yield np.array(encoding.ids, ID_TYPE)
 
 
+def _slots_of(fragments: pa.Array) -> np.ndarray:
+    data, bounds = unpack(fragments)
+    places = ranges(np.zeros(len(fragments), int), np.diff(bounds))
+    weighted = data * odd_multipliers(64, "fragment")[places % 64]
+    return (np.add.reduceat(weighted, bounds[:-1]) >> 64 - _SLOT_BITS).astype(int)
+
+
 def _kind_of(byte: int) -> int:
     if 0x21 <= byte <= 0x7E:
         return _LETTER if chr(byte).isalpha() else _SIGN

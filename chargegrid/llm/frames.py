@@ -15,6 +15,9 @@ from chargegrid.llm.arrays import byte_lengths, slices_of
 
 # Python sees this many bytes or list items at a time, which bounds its working arrays whatever a batch holds.
 SLICE_SIZE = 2**21
+# Spark's default batches are sized for short rows. Of long texts they hold tens of megabytes, which the JVM and the
+# Python worker each keep several times over, so a session that has not set its own limit is given this one.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 Kernel = Callable[[pa.Array], list[pa.Array]]
 
@@ -42,14 +45,19 @@ def shuffle_width(rows: DataFrame) -> int:
 def with_fields(rows: DataFrame, source: Column, make_kernel: Callable[[], Kernel], **fields: str) -> DataFrame:
     """Add the named, typed ``fields`` that a kernel computes from a text or list column, replacing any namesakes.
 
-    Each task makes its kernel once and calls it on bounded slices. Only ``source`` crosses into Python.
+    Each Python worker makes its kernel once and calls it on bounded slices. Only ``source`` crosses into Python.
     """
-    names, limit = list(fields), SLICE_SIZE
+    names, limit, settings = list(fields), SLICE_SIZE, rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    # A worker keeps a broadcast value from task to task, and with it the kernel and whatever that has remembered.
+    kept = rows.sparkSession.sparkContext.broadcast([])
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kernel = None
         for batch in batches:
-            kernel = kernel or make_kernel()
+            if not kept.value:
+                kept.value.append(make_kernel())
+            (kernel,) = kept.value
             is_list = pa.types.is_list(batch.type)
             sizes = pc.list_value_length(batch).fill_null(0).to_numpy() if is_list else byte_lengths(batch)
             for part in slices_of(sizes, limit):

@@ -103,16 +103,13 @@ def locate_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's token ids and of the bytes that they decode to, and the characters they span."""
     vocabulary = vocabulary_path(MULTILINGUAL_VOCABULARY, tokenizer_dir)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).selectExpr(
+    return bpe.encode(read_table(spark, data_dir, "documents"), vocabulary, round_trip=True).selectExpr(
         "doc_id",
-        "ids",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(decoded_bytes, 256) AS decoded_sha256",
         "coalesce(try_element_at(ends, -1) - try_element_at(starts, 1), 0) AS n_characters",
     )
-    return bpe.decode(encoded, vocabulary).selectExpr(
-        "doc_id", "n_tokens", "ids_sha256", "sha2(decoded_bytes, 256) AS decoded_sha256", "n_characters"
-    )
 
 
 def search_approximately(spark: SparkSession, data_dir: str, k: int = 20, every: int = 20) -> DataFrame:

@@ -33,6 +33,8 @@ from chargegrid.llm.words import odd_multipliers, run_hashes, split_words
 
 # The sketch has this many rows, each with a counter for every two bytes of text or about three for every window.
 _SKETCH_DEPTH, _BYTES_PER_COUNTER = 3, 2
+# Less text than this is not worth a task of its own.
+_FEWEST_BYTES = 2**16
 _LAST_ID = np.iinfo(np.int64).max
 
 # What blocks and shards send each other. The binary columns are packed arrays.
@@ -59,7 +61,8 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("a window must have at least one word")
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
-    blocks, shards = (max(shuffle_width(docs), math.ceil(size / limit)) for limit in (block_bytes, shard_bytes))
+    fewest = min(shuffle_width(docs), size // _FEWEST_BYTES + 1)
+    blocks, shards = (max(fewest, math.ceil(size / limit)) for limit in (block_bytes, shard_bytes))
     steps = _Steps(window, shards, width_bits=(size // shards // _BYTES_PER_COUNTER + 1).bit_length())
 
     others = [name for name in docs.columns if name != "text"]
