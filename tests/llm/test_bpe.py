@@ -66,6 +66,13 @@ def test_an_encoder_that_forgets_gives_the_same_ids(encoders, whole_texts, monke
         assert encoders[0].encode(pa.array([prose(seed, 50)]))[0].tolist() == whole_texts.encode(prose(seed, 50)).ids
 
 
+def test_fragments_that_share_a_slot_keep_their_own_ids(json_vocabulary, whole_texts, monkeypatch):
+    monkeypatch.setattr(bpe, "_SLOT_BITS", 1)
+    encoder = bpe.Encoder(load_definition(json_vocabulary))
+    for text in (prose(0, 200), prose(1, 200), prose(0, 200)):
+        assert encoder.encode(pa.array([text]))[0].tolist() == whole_texts.encode(text).ids
+
+
 def test_odd_long_and_repeated_texts_come_back_exactly(spark, rank_vocabulary, by_ranks, any_corpus_size):
     rows = [*enumerate([*ODD_TEXTS, prose(1, 400_000), "x" * 20_000]), (None, "twice"), (None, "twice")]
     docs = with_clashes(documents(spark, rows), "ids", "starts", "decoded_text", "fields")
@@ -79,6 +86,15 @@ def test_odd_long_and_repeated_texts_come_back_exactly(spark, rank_vocabulary, b
         assert (row["starts"][:1], row["ends"][-1:]) == (([0], [len(text)]) if text else ([], []))
 
 
+def test_a_round_trip_in_one_pass_restores_the_bytes(spark, rank_vocabulary, by_ranks):
+    docs = with_clashes(documents(spark, list(enumerate(ODD_TEXTS))), "decoded_bytes")
+    found = records(bpe.encode(docs, rank_vocabulary, offsets=False, round_trip=True))
+    assert len(found) == len(ODD_TEXTS)
+    for row in found:
+        text = row["text"] or ""
+        assert (row["ids"], row["decoded_bytes"]) == (by_ranks.encode_ordinary(text), text.encode())
+
+
 def test_ids_cut_inside_a_character_still_join_up(spark, json_vocabulary, whole_texts):
     ids = whole_texts.encode("a🦄").ids
     rows = spark.createDataFrame([(ids[:2],), (ids[2:],), (None,), ([-1, None, 10**6],), ([50256],)], "ids array<int>")
