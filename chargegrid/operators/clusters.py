@@ -9,7 +9,7 @@ from chargegrid.functions.numeric import nan_to_null, total
 from chargegrid.functions.sphere import AXES, chord_of, is_located, squared_chord_between, unit_vector
 from chargegrid.functions.status import is_available
 from chargegrid.operators.dbscan import Clustering, cluster_names
-from chargegrid.operators.scaling import lookup, number_rows, settle
+from chargegrid.operators.scaling import compact, lookup, number_rows, settle
 from chargegrid.operators.spatial.boxtree import BoxTree
 from chargegrid.operators.spatial.grid import BUCKET, in_own_bucket, in_reachable_buckets
 
@@ -39,7 +39,8 @@ def label_points(points: DataFrame, clustering: Clustering, model: int = 0) -> D
 
 def summarise_models(clustering: Clustering) -> DataFrame:
     """One row per model, even one without clusters: its settings, its clusters and its points by role."""
-    counts = clustering.members.groupBy("model").agg(
+    members = compact(clustering.members, clustering.size)
+    counts = members.groupBy("model").agg(
         F.count_distinct("cluster").alias("clusters"),
         F.expr("sum(IF(core, weight, 0)) AS core_points"),
         F.expr("sum(IF(core, 0, weight)) AS border_points"),

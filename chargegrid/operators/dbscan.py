@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from chargegrid.config import ClusterModel
 from chargegrid.functions.numeric import total
 from chargegrid.functions.sphere import AXES, chord_of, is_located, squared_length, unit_vector
-from chargegrid.operators.scaling import Settled, lookup, settle, sized, spread
+from chargegrid.operators.scaling import Settled, compact, lookup, settle, sized, spread
 from chargegrid.operators.spatial.boxtree import BoxTree
 from chargegrid.operators.spatial.components import CELL, connected_components
 from chargegrid.operators.spatial.grid import as_other, near_pairs
@@ -65,14 +65,15 @@ def fit_clusters(points: DataFrame, models: Sequence[ClusterModel]) -> Clusterin
     size = sites.size * len(chords)
 
     gridded = _on_grids(sites.rows, chords)
-    cells = _cells(gridded, strictest)
+    cells = _cells(compact(gridded, size), strictest)
     placed = lookup(gridded, cells.rows.drop("sites"), ["chord", *CELL], "inner", cells.size)
 
     # With min_samples up to 2 any neighbour makes a site core, so there are no densities to count and no borders.
     has_borders = strictest > 2
     if has_borders:
         placed = settle(_with_density(placed, size, strictest)).rows
-        contacts = settle(_contacts(placed, size)).rows
+        found = settle(_contacts(placed, size))
+        contacts = compact(found.rows, found.size)
     else:
         placed = settle(placed.withColumn("density", F.lit(strictest))).rows
         contacts = _neighbours(placed, size)
@@ -218,8 +219,9 @@ def _cores(
 
 def _borders(contacts: DataFrame, cores: Settled, sites: Settled) -> DataFrame:
     """Member rows for the sites that are not core but have a core in reach."""
-    core_cells = cores.rows.selectExpr("model", "cell AS other_cell", "cluster").distinct()
-    named_cells = lookup(core_cells, cluster_names(cores.rows), ["model", "cluster"], "inner", cores.size)
+    core_sites = compact(cores.rows, cores.size)
+    core_cells = core_sites.selectExpr("model", "cell AS other_cell", "cluster").distinct()
+    named_cells = lookup(core_cells, cluster_names(core_sites), ["model", "cluster"], "inner", cores.size)
     # Few sites can be near one cell without being core, so no key of this join is hot.
     joined = (
         contacts.where("density < min_samples AND other_density >= min_samples")

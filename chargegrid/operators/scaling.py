@@ -106,6 +106,11 @@ def spread(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     return rows.repartition(max(min(cores, size // FEWEST_ROWS_PER_TASK), _tasks_for(size)), *keys)
 
 
+def compact(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` rows that are about to be grouped. If they are one task's worth, that takes no shuffle."""
+    return rows.coalesce(1) if size <= ROWS_PER_TASK else rows
+
+
 def _tasks_for(size: int) -> int:
     return max(1, math.ceil(size / ROWS_PER_TASK))
 

@@ -7,6 +7,9 @@ Bounds from the clusters' centroids and variances leave about one other cluster
 to that one and to its own are summed block against block, so no row is ever made for a pair of sites. That is
 exact at every size, and quadratic in a cluster's distinct spots. With ``exact=False`` every cluster is first thinned to
 a few thousand sites at most, which makes the cost linear at a loss well under 0.02.
+
+Models with nearby settings have many clusters in common. Clusters of the same sites are one *cloud*, and distances are
+summed between clouds, once for all the models that have them.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from chargegrid.functions.numeric import total
 from chargegrid.functions.sphere import AXES, squared_chord
 from chargegrid.operators.clusters import summarise_models
 from chargegrid.operators.dbscan import Clustering, cluster_names
-from chargegrid.operators.scaling import Settled, is_small, lookup, settle, sized, spread
+from chargegrid.operators.scaling import Settled, compact, is_small, lookup, settle, sized, spread
 from chargegrid.operators.spatial.boxtree import BoxTree
 from chargegrid.operators.spatial.kernels import sum_block_distances
 
@@ -35,8 +38,10 @@ _HEAVY_CELL, _FINE_BITS = 64, 3
 # More than rounding can take from a variance computed as 1 - |centroid|^2; about 6 m of spread.
 _VARIANCE_MARGIN = 1e-12
 _CLUSTER = ["model", "cluster"]
-_BLOCK = ["model", "target", "target_block"]
-_ANGLES = "model int, cluster bigint, points bigint, target bigint, site bigint, weight bigint, angle double"
+_BLOCK = ["target", "target_block"]
+_ANGLES = """
+    askers array<struct<model: int, cluster: bigint>>, cloud bigint, points bigint, target bigint,
+    site bigint, weight bigint, angle double"""
 _SCORE = """CASE
     WHEN b IS NULL THEN NULL
     WHEN points = 1 THEN 0
@@ -45,31 +50,39 @@ _SCORE = """CASE
 
 def score_clusters(clustering: Clustering, exact: bool = True) -> DataFrame:
     """``model, cluster, points, silhouette``: each cluster's mean score, null if its model has no other cluster."""
-    members, clouds = clustering.members, _clouds(clustering.members)
+    by_cluster = _score_sites(clustering, exact).groupBy(*_CLUSTER, "points")
+    return by_cluster.agg(F.expr("sum(weight * silhouette) / points AS silhouette"))
+
+
+def _score_sites(clustering: Clustering, exact: bool) -> DataFrame:
+    """``model, cluster, points, weight, silhouette`` for each member."""
+    members = compact(clustering.members, clustering.size)
+    clouds = _clouds(members)
     if not exact:
         members = _thin(members, clouds)
         clouds = _clouds(members)
     sites = _in_blocks(members, clouds)
     pairs = _pair_blocks(_requests(sites, clouds), sites, int(clouds.facts["site_pairs"]))
-    angles = pairs.select(*_CLUSTER, "points", "target", "sites", "block").mapInArrow(sum_block_distances, _ANGLES)
-    site = [*_CLUSTER, "points", "site", "weight"]
+    request = ["askers", "cloud", "points", "target"]
+    angles = pairs.select(*request, "sites", "block").mapInArrow(sum_block_distances, _ANGLES)
     # The mean to a site's own cluster includes the point itself, at distance 0, and is corrected for that.
-    distances = (
-        angles.groupBy(*site, "target")
+    return (
+        angles.groupBy(*request, "site", "weight")
         .agg(F.sum("angle").alias("mean"))
-        .groupBy(*site)
+        .select("*", F.inline("askers"))
+        .groupBy(*_CLUSTER, "points", "site", "weight")
         .agg(
-            F.expr("max(IF(target = cluster, mean, NULL)) * try_divide(points, points - 1) AS a"),
-            F.expr("min(IF(target != cluster, mean, NULL)) AS b"),
+            F.expr("max(IF(target = cloud, mean, NULL)) * try_divide(points, points - 1) AS a"),
+            F.expr("min(IF(target != cloud, mean, NULL)) AS b"),
         )
+        .selectExpr(*_CLUSTER, "points", "weight", f"{_SCORE} AS silhouette")
     )
-    return distances.groupBy(*_CLUSTER, "points").agg(F.expr(f"sum(weight * {_SCORE}) / points AS silhouette"))
 
 
 def silhouette_by_cluster(clustering: Clustering) -> DataFrame:
     """Each cluster's score under its ``first_point_id``, beside the ``overall_silhouette`` of its model."""
     scores = settle(score_clusters(clustering))
-    overall = _overall(scores.rows).withColumnRenamed("silhouette", "overall_silhouette")
+    overall = _overall(scores.rows.withColumn("weight", F.col("points"))).toDF("model", "overall_silhouette")
     return (
         scores.rows.join(sized(cluster_names(clustering.members), scores.size), _CLUSTER)
         .join(F.broadcast(overall), "model")
@@ -79,7 +92,7 @@ def silhouette_by_cluster(clustering: Clustering) -> DataFrame:
 
 def evaluate_models(clustering: Clustering, exact: bool = True) -> DataFrame:
     """Each model's summary and mean score. The score is null unless 2 <= clusters < clustered points."""
-    return summarise_models(clustering).join(F.broadcast(_overall(score_clusters(clustering, exact))), "model", "left")
+    return summarise_models(clustering).join(F.broadcast(_overall(_score_sites(clustering, exact))), "model", "left")
 
 
 def mark_best(evaluations: DataFrame, tolerance: float = 1e-9) -> DataFrame:
@@ -90,8 +103,8 @@ def mark_best(evaluations: DataFrame, tolerance: float = 1e-9) -> DataFrame:
 
 
 def _overall(scores: DataFrame) -> DataFrame:
-    """One row per model."""
-    mean = "IF(count(*) < sum(points), sum(points * silhouette) / sum(points), NULL)"
+    """One row per model: the mean by ``weight``, or null if none of its clusters has several ``points``."""
+    mean = "IF(max(points) > 1, sum(weight * silhouette) / sum(weight), NULL)"
     return scores.groupBy("model").agg(F.expr(f"{mean} AS silhouette"))
 
 
@@ -100,15 +113,32 @@ def _centroid() -> list[Column]:
 
 
 def _clouds(members: DataFrame) -> Settled:
-    """Each cluster's points, centroid and number of blocks, and the pairs of sites within all clusters."""
-    clouds = members.groupBy(*_CLUSTER).agg(F.sum("weight").alias("points"), F.count("*").alias("sites"), *_centroid())
-    site_pairs = total(F.pow("sites", 2))
+    """Each cluster's ``cloud``, points, centroid and number of blocks, and the pairs of sites within all clouds.
+
+    The clusters of one cloud are numbered from 0 as ``copy``. A checksum only has to tell apart clusters of one size
+    that share their first site, and a model has at most one of those.
+    """
+    clusters = members.groupBy(*_CLUSTER).agg(
+        F.min("site").alias("first_site"),
+        F.count("*").alias("sites"),
+        F.sum("weight").alias("points"),
+        F.bit_xor(F.xxhash64("site", "weight", *AXES)).alias("checksum"),
+        *_centroid(),
+    )
+    clouds = (
+        clusters.groupBy("first_site", "sites", "points", "checksum")
+        .agg(F.sort_array(F.collect_list(F.struct(*_CLUSTER, *AXES))).alias("clusters"))
+        .withColumn("cloud", F.monotonically_increasing_id())
+        .select("cloud", "sites", "points", F.posexplode("clusters").alias("copy", "one"))
+        .select("one.*", "cloud", "copy", "sites", "points")
+    )
+    site_pairs = total(F.when(F.col("copy") == 0, F.pow("sites", 2)))
     return settle(clouds.withColumn("blocks", F.ceil(F.col("sites") / BLOCK_SITES)), site_pairs=site_pairs)
 
 
 def _in_blocks(members: DataFrame, clouds: Settled) -> Settled:
-    """The members with their ``block_no`` and their cluster's ``points`` and ``blocks``."""
-    sizes = clouds.rows.select(*_CLUSTER, "points", "blocks")
+    """The members with their ``block_no`` and their cluster's ``cloud, copy, points, blocks``."""
+    sizes = clouds.rows.select(*_CLUSTER, "cloud", "copy", "points", "blocks")
     sites = lookup(members.select(*_CLUSTER, "site", *AXES, "weight"), sizes, _CLUSTER, "inner", clouds.size)
     return settle(sites.withColumn("block_no", F.pmod(F.xxhash64(*AXES), "blocks")))
 
@@ -143,31 +173,39 @@ def _thin(members: DataFrame, clouds: Settled) -> DataFrame:
 
 
 def _requests(sites: Settled, clouds: Settled) -> DataFrame:
-    """For each block and ``target`` cluster, the block's ``sites`` that need their mean distance to that cluster."""
+    """For each block and ``target`` cloud, the block's ``sites`` that need their mean distance to that cloud.
+
+    The ``askers`` are the clusters that want it. Each gets the answer for all these sites, which does no harm: the
+    target is a cluster of its model too, so one more mean cannot fall below a site's least.
+    """
     variance = f"greatest(1 - x * x - y * y - z * z, 0D) + {_VARIANCE_MARGIN}D AS variance"
-    targets = clouds.rows.selectExpr("model", "cluster AS target", *AXES, "blocks AS weight", variance)
+    targets = clouds.rows.selectExpr("model", "cloud AS target", *AXES, "blocks AS weight", variance)
     tree = BoxTree(targets, clouds.size, ["model"], widest=clouds.size)
     key = ["model", "site"]
-    rivals = tree.contenders(spread(sites.rows.drop("blocks"), key, sites.size), key, excluding="cluster")
-    own = sites.rows.withColumn("target", F.col("cluster"))
+    rivals = tree.contenders(spread(sites.rows.drop("blocks"), key, sites.size), key, excluding="cloud")
+    own = sites.rows.withColumn("target", F.col("cloud"))
     return (
         own.unionByName(rivals.withColumnRenamed("target_weight", "blocks"))
-        .groupBy(*_CLUSTER, "points", "block_no", "target", "blocks")
-        .agg(F.collect_list(F.struct("site", "weight", *AXES)).alias("sites"))
+        .groupBy("cloud", "points", "block_no", "target", "blocks")
+        .agg(
+            F.sort_array(F.collect_set(F.struct(*_CLUSTER))).alias("askers"),
+            F.collect_set(F.struct("site", "weight", *AXES)).alias("sites"),
+        )
     )
 
 
 def _pair_blocks(requests: DataFrame, sites: Settled, site_pairs: int) -> DataFrame:
     """Each request beside every ``block`` of its target, over as many tasks as the distances call for."""
     wanted = requests.withColumn("target_block", F.expr("explode(sequence(0, blocks - 1))"))
-    pair, work = [*_BLOCK, "cluster", "block_no"], sites.size + site_pairs // _DISTANCES_PER_ROW
+    pair, work = [*_BLOCK, "cloud", "block_no"], sites.size + site_pairs // _DISTANCES_PER_ROW
     if is_small(sites.size):
-        return spread(wanted, pair, work).join(F.broadcast(_blocks(sites.rows)), _BLOCK)
+        return spread(wanted, pair, work).join(F.broadcast(_blocks(sites)), _BLOCK)
     # Checkpointed, the blocks are shuffled afresh, which lets adaptive execution split a much-wanted one.
-    return spread(wanted.join(settle(_blocks(sites.rows)).rows.hint("merge"), _BLOCK), pair, work)
+    return spread(wanted.join(settle(_blocks(sites)).rows.hint("merge"), _BLOCK), pair, work)
 
 
-def _blocks(sites: DataFrame) -> DataFrame:
-    """The sites of each block as its places, which carry their ``share`` of the cluster."""
+def _blocks(sites: Settled) -> DataFrame:
+    """The sites of each block as its places, which carry their ``share`` of the cloud."""
     places = F.collect_list(F.struct(*AXES, F.expr("weight / points AS share")))
-    return sites.groupBy(*_CLUSTER, "block_no").agg(places).toDF(*_BLOCK, "block")
+    originals = compact(sites.rows, sites.size).where("copy = 0")
+    return originals.groupBy("cloud", "block_no").agg(places).toDF(*_BLOCK, "block")

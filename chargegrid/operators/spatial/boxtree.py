@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargegrid.functions.sphere import AXES, squared_length, z_order
-from chargegrid.operators.scaling import is_small, lookup, settle, sort_across_tasks
+from chargegrid.operators.scaling import compact, is_small, lookup, settle, sort_across_tasks
 
 # The entries in one block, and the most that are left unpacked at the top.
 BLOCK_ENTRIES = 32
@@ -80,7 +80,7 @@ class BoxTree:
             blocks = settle(self._pack(entries, size))
             levels.append(_Level(blocks.rows.selectExpr("child AS block", "entries"), ["block"], size))
             entries, size, widest = blocks.rows, blocks.size, math.ceil(widest / BLOCK_ENTRIES)
-        roots = entries.groupBy(*scope).agg(F.collect_list(F.struct(*_ENTRY)).alias("entries"))
+        roots = compact(entries, size).groupBy(*scope).agg(F.collect_list(F.struct(*_ENTRY)).alias("entries"))
         self._levels = [_Level(roots, scope, size), *reversed(levels)]
 
     def nearest(self, probes: DataFrame, key: Sequence[str], excluding: str | None = None) -> DataFrame:

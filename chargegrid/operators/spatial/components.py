@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargegrid.functions.sphere import AXES
-from chargegrid.operators.scaling import Settled, lookup, settle
+from chargegrid.operators.scaling import Settled, compact, lookup, settle
 from chargegrid.operators.spatial.kernels import merge_linked_nodes
 
 # A first tile is 2 ** 8 cells wide, and each further tiling is 2 ** 6 times wider.
@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     passes = [_merge_within_tiles(links, FIRST_TILE_BITS)]
     while passes[-1].facts["seams"]:
-        seams = passes[-1].rows.where("root != component")
+        seams = compact(passes[-1].rows, passes[-1].size).where("root != component")
         next_links = seams.selectExpr("model", *CELL, "root AS node", "component AS other_node")
         passes.append(_merge_within_tiles(next_links, NEXT_TILE_BITS))
 

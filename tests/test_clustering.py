@@ -127,3 +127,18 @@ def test_a_cluster_of_over_fifty_blocks_is_scored_exactly(spark, any_size, monke
     exact = brute_force.silhouette(places, brute_force.dbscan(places, 300, 2)[0])
     scored = silhouette.evaluate_models(fit_clusters(points_at(spark, places), [MAIN_MODEL]))
     assert scored.first().silhouette == pytest.approx(exact, abs=1e-11)
+
+
+def test_models_share_the_sums_of_their_common_clusters(spark, any_size, monkeypatch):
+    monkeypatch.setattr(silhouette, "BLOCK_SITES", 8)
+    chance = random.Random(17)
+    # Every model has both towns. Only the first has the hamlet, which is the nearest rival for part of one town.
+    towns = [moved(CITY, east_m=east + 50 * step) for east in (0, 3000) for step in range(30)]
+    places = towns + scattered(chance, moved(CITY, east_m=-2200), 3, 50)
+    models = [ClusterModel(f"at least {size}", 300, size) for size in (2, 4, 5)]
+    clustering = fit_clusters(points_at(spark, places), models)
+
+    labels = {model.name: brute_force.dbscan(places, model.eps_m, model.min_samples)[0] for model in models}
+    expected = [(name, brute_force.silhouette(places, found)) for name, found in labels.items()]
+    assert_same_rows(tuples(silhouette.evaluate_models(clustering), "name", "silhouette"), expected)
+    assert silhouette._clouds(clustering.members).facts["site_pairs"] == 2 * 30**2 + 3**2
