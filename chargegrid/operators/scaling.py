@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chargegrid.session import shared_folder
@@ -150,6 +150,24 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, size:
     )
 
 
+def total_before(rows: DataFrame, per: Sequence[str], order: Sequence[Column | str], amount: Column) -> DataFrame:
+    """Add ``before``: the sum of ``amount`` over the earlier rows of the same ``per``, however many rows share it.
+
+    The rows are cut into ranges and summed within each; only one subtotal for each range and key is windowed over a
+    whole key. Null is a key like any other. Finding the ranges reads the rows once more, so give settled ones.
+    """
+    ranged = settle(rows.repartitionByRange(*per, *order).withColumn("stretch", F.struct(F.spark_partition_id(), *per)))
+    subtotals = ranged.rows.groupBy("stretch", *per).agg(F.sum(amount).alias("subtotal"))
+
+    def earlier(value: Column, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    carried = earlier(F.col("subtotal"), Window.partitionBy(*per).orderBy("stretch"))
+    within = earlier(amount, Window.partitionBy("stretch").orderBy(*order))
+    joined = ranged.rows.join(subtotals.select("stretch", carried.alias("before")).hint("merge"), "stretch")
+    return joined.withColumn("before", F.col("before") + within).drop("stretch")
+
+
 def top_ranked(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows in the order with their ``rank`` from 1. Only those rows meet in one task."""
     first = rows.orderBy(*order).limit(count)

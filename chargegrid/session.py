@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The default batch is sized for short rows; of long texts it holds tens of megabytes, kept several times over.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4000000",
 }
 
 

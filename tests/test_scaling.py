@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from chargegrid.operators import scaling
@@ -72,3 +73,10 @@ def test_concurrent_steps_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: counts.append(spark.range(3).count()))
     assert counts == [3]
+
+
+@pytest.mark.parametrize("per", [["k"], []])
+def test_totals_over_ranges_equal_one_window(skewed, per):
+    whole = F.sum("id").over(Window.partitionBy(*per).orderBy(F.desc("id"))) - F.col("id")
+    summed = scaling.total_before(skewed, per, [F.desc("id")], F.col("id"))
+    assert tuples(summed) == tuples(skewed.withColumn("before", whole))
