@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import operator
+import pickle
 import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,9 +18,6 @@ from chargegrid.llm.arrays import byte_lengths, slices_of
 
 # Python sees this many bytes or list items at a time, which bounds its working arrays whatever a batch holds.
 SLICE_SIZE = 2**21
-# Spark's default batches are sized for short rows. Of long texts they hold tens of megabytes, which the JVM and the
-# Python worker each keep several times over, so a session that has not set its own limit is given this one.
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 Kernel = Callable[[pa.Array], list[pa.Array]]
 
@@ -42,26 +42,32 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+class _Deferred:
+    """A call that is made when it is unpickled."""
+
+    def __init__(self, function: Callable, *arguments: object):
+        self._call = function, arguments
+
+    def __reduce__(self) -> tuple:
+        return self._call
+
+
 def with_fields(rows: DataFrame, source: Column, make_kernel: Callable[[], Kernel], **fields: str) -> DataFrame:
     """Add the named, typed ``fields`` that a kernel computes from a text or list column, replacing any namesakes.
 
     Each Python worker makes its kernel once and calls it on bounded slices. Only ``source`` crosses into Python.
     """
-    names, limit, settings = list(fields), SLICE_SIZE, rows.sparkSession.conf
-    if settings.get(_BATCH_SETTING, None) is None:
-        settings.set(_BATCH_SETTING, _BATCH_BYTES)
-    # A worker keeps a broadcast value from task to task, and with it the kernel and whatever that has remembered.
-    kept = rows.sparkSession.sparkContext.broadcast([])
+    names, limit = list(fields), SLICE_SIZE
+    # A worker keeps just the broadcasts of its latest task, so it never holds more kernels than one stage uses.
+    recipe = _Deferred(pickle.loads, cloudpickle.dumps(make_kernel))
+    kernel = rows.sparkSession.sparkContext.broadcast(_Deferred(operator.call, recipe))
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            if not kept.value:
-                kept.value.append(make_kernel())
-            (kernel,) = kept.value
             is_list = pa.types.is_list(batch.type)
             sizes = pc.list_value_length(batch).fill_null(0).to_numpy() if is_list else byte_lengths(batch)
             for part in slices_of(sizes, limit):
-                yield pa.StructArray.from_arrays(kernel(batch[part]), names)
+                yield pa.StructArray.from_arrays(kernel.value(batch[part]), names)
 
     schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
     # The result is deterministic; saying otherwise keeps the optimiser from computing it again for a later filter.
