@@ -11,12 +11,15 @@ from chargegrid.llm.exact_search import exact_top_k
 from chargegrid.llm.frames import text_of
 from chargegrid.llm.kneser_ney import LanguageModel, train_language_model
 from chargegrid.llm.minhash import MinHash
+from chargegrid.llm.mixing import Recipe, plan_mix, weights_in_turn
 from chargegrid.llm.near_dedup import find_near_duplicates
 from chargegrid.llm.packing import cut_pieces, pack_pieces
 from chargegrid.llm.pii.detector import find_personal_data
 from chargegrid.llm.pii.patterns import KINDS
+from chargegrid.llm.prefix_trie import build_prefix_trie, with_ending_digests
 from chargegrid.llm.quality import classify_quality, trusted_documents
 from chargegrid.llm.sharding import shard_by_bytes, text_size
+from chargegrid.llm.spelling import count_words, group_variants, letter_runs
 from chargegrid.llm.substring_dedup import remove_repeated_passages
 from chargegrid.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from chargegrid.llm.vocabulary import vocabulary_path
@@ -121,3 +124,23 @@ def search_approximately(spark: SparkSession, data_dir: str, k: int = 20, every:
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of the trusted documents, and whether it is kept."""
     return classify_quality(read_table(spark, data_dir, "documents"), trusted_model(spark, data_dir))
+
+
+def mix_documents(
+    spark: SparkSession, data_dir: str, weights: tuple[float, ...] = (5, 2, 1), recipe: Recipe = Recipe(volume=1.5)
+) -> DataFrame:
+    """The words that a mix takes of each document, with the ``weights`` dealt to the sources in turn."""
+    documents = read_table(spark, data_dir, "documents")
+    plan = plan_mix(documents, weights_in_turn(documents, weights), recipe)
+    return plan.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "source", "copies")
+
+
+def group_spellings(spark: SparkSession, data_dir: str, min_length: int = 6, min_count: int = 5) -> DataFrame:
+    """Each word of the documents that is long and frequent enough, with the commoner spelling that it may stand for."""
+    occurrences = letter_runs(read_table(spark, data_dir, "documents"), min_length)
+    return group_variants(count_words(occurrences, min_length, min_count))
+
+
+def share_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct opening of the conversations, with how many share it and what keeping it once would save."""
+    return with_ending_digests(build_prefix_trie(read_table(spark, data_dir, "conversations")))

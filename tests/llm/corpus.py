@@ -1,9 +1,13 @@
 """Small corpora for the tests. All the text is made up."""
 
+from contextlib import contextmanager
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import plan_of
+
 ODD_TEXTS = [None, "", " ", " \t\n\x0b\x0c\r", "one", "é", "a b c\x1cd\x85e", "\x00", "日本語のテキスト 🙂🙂", " x  y\n\nz "]
 
 _SYLLABLES = ["ba", "ne", "ri", "to", "lu", "sha", "ment", "or", "ék", "in", "de", "qua"]
@@ -42,3 +46,21 @@ def with_clashes(rows, *names):
 
 def assert_passed_through(rows, *names):
     assert all(row[name] == name for row in rows for name in (*names, "a.b", "c`d"))
+
+
+@contextmanager
+def plans_run(spark):
+    """Gathers the plan of everything that is checkpointed or fetched inside the block."""
+    frames, plans = type(spark.range(0)), []
+
+    def noting(action):
+        def run(rows):
+            plans.append(plan_of(rows))
+            return action(rows)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "toArrow"):
+            patch.setattr(frames, name, noting(getattr(frames, name)))
+        yield plans
