@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from datetime import UTC, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargegrid.config import AVAILABLE, ENERGY_YEAR, MUNICIPAL, NATIONAL, Outlook, Provider, Territory
@@ -14,7 +15,7 @@ from chargegrid.functions.clock import instant
 from chargegrid.functions.numeric import total
 from chargegrid.operators import demand
 from chargegrid.operators.inventory import harmonise, merge_with_national, registry_points
-from chargegrid.operators.scaling import widen
+from chargegrid.operators.scaling import settle, widen
 from chargegrid.operators.status import as_reports, newest_reports
 from chargegrid.operators.territory import clean_fleet, clean_population, energy_records
 from chargegrid.schemas import TABLES
@@ -137,16 +138,32 @@ def refresh_all(
     load_projections(pressure, store, outlook)
 
 
+def snapshot_tables(
+    feeds: FeedReader, territory: Territory = Territory(), year: int = ENERGY_YEAR, run_at: datetime | None = None
+) -> dict[str, DataFrame]:
+    """The four tables that are published as snapshots, as a full refresh would store them."""
+    stamped = fresh_inventory(feeds, territory).withColumn("updated_at", instant(run_at or datetime.now(UTC)))
+    points, fleet = settle(stamped).rows, clean_fleet(feeds.read("vehicle_fleet"), territory)
+    energy = energy_records(feeds.read("energy_pages"), year, territory)
+    tables = {"points": points, "pressure": demand.district_pressure(points, fleet), "fleet": fleet, "energy": energy}
+    return {name: rows.select(TABLES[name].names) for name, rows in tables.items()}
+
+
 def summarise_store(store: Store) -> DataFrame:
-    """Rows, distinct districts and a control total for each table of the full refresh; zeros for a missing one."""
+    """:func:`summarise_tables` for each table of the full refresh; zeros for a missing one."""
+    return summarise_tables(store.spark, {name: store.load(name, optional=True) for name in CONTROL_FIGURES})
+
+
+def summarise_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, distinct districts and a control total for each of the tables."""
 
-    def figures(name: str, figure: str) -> DataFrame:
+    def figures(name: str, table: DataFrame) -> DataFrame:
         district = "district" if "district" in TABLES[name].names else "int(NULL) AS district"
-        table = store.load(name, optional=True)
-        return table.selectExpr(f"'{name}' AS table_name", "1 AS present", district, f"bigint({figure}) AS figure")
+        figure = f"bigint({CONTROL_FIGURES[name]}) AS figure"
+        return table.selectExpr(f"'{name}' AS table_name", "1 AS present", district, figure)
 
-    names = store.spark.range(1).select(F.explode(F.lit(list(CONTROL_FIGURES))).alias("table_name"))
-    rows = reduce(DataFrame.union, (figures(name, figure) for name, figure in CONTROL_FIGURES.items()))
+    names = spark.range(1).select(F.explode(F.lit(list(tables))).alias("table_name"))
+    rows = reduce(DataFrame.union, (figures(name, table) for name, table in tables.items()))
     return (
         rows.unionByName(names, allowMissingColumns=True)
         .groupBy("table_name")

@@ -13,7 +13,9 @@ from chargegrid.operators.inventory import normalize_status
 from chargegrid.operators.status import as_reports
 from chargegrid.operators.territory import filter_districts
 from chargegrid.plans.tables import DEFAULT_RUN_AT, Tables
+from chargegrid.schemas import TABLES
 from chargegrid.session import run_together
+from chargegrid.sources import snapshots
 from chargegrid.sources.boundaries import district_extents
 from chargegrid.sources.feeds import Feeds
 from chargegrid.sources.store import Store
@@ -110,6 +112,14 @@ def publish_inventory_csv(spark: SparkSession, data_dir: str, store_dir: str | N
     return store.load_export("points")
 
 
+def publish_snapshots(spark: SparkSession, data_dir: str, location: str, run_at: datetime = DEFAULT_RUN_AT) -> DataFrame:
+    """Publish points, pressure, fleet and energy as CSV files that each change in one step, and check them."""
+    tables = refresh.snapshot_tables(Feeds(spark, data_dir), run_at=run_at)
+    addresses = snapshots.publish_snapshots(spark, tables, location)
+    published = {name: snapshots.read_snapshot(spark, address, TABLES[name]) for name, address in addresses.items()}
+    return refresh.summarise_tables(spark, published)
+
+
 def upsert_points(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_at: datetime = DEFAULT_RUN_AT
 ) -> DataFrame:

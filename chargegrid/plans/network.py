@@ -7,6 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from chargegrid.config import ANY_POWER_KW, AVAILABLE, OCCUPIED, PLANNING_HORIZON, PLANNING_SCENARIO
+from chargegrid.jobs.maps import map_layer
 from chargegrid.operators import network
 from chargegrid.operators.demand import latest_stock, project_scenario
 from chargegrid.operators.territory import Districts, filter_districts, rank_by_population
@@ -133,3 +134,16 @@ def district_dashboard(
         tables.population(optional=True),
         tables.energy(optional=True),
     )
+
+
+def district_map_layer(
+    spark: SparkSession,
+    data_dir: str,
+    outlines_path: str,
+    census_path: str,
+    scenario: str = PLANNING_SCENARIO,
+    horizon: int = PLANNING_HORIZON,
+) -> DataFrame:
+    """Every outline of a GeoJSON file with its geometry and the figures by which the district maps colour it."""
+    tables = Tables(spark, data_dir)
+    return map_layer(outlines_path, census_path, tables.points(), tables.fleet(), tables.energy(), scenario, horizon)

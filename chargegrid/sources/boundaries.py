@@ -38,8 +38,8 @@ def parse_outlines(boundaries: DataFrame) -> DataFrame:
     return parsed.where(_WELL_FORMED)
 
 
-def describe_outlines(outlines: DataFrame) -> DataFrame:
-    """The size and bounding box of each outline."""
+def describe_outlines(outlines: DataFrame, *carried: str) -> DataFrame:
+    """The size and bounding box of each outline, followed by the ``carried`` columns."""
     positions = "flatten(flatten(polygons))"
     return outlines.selectExpr(
         "feature_no",
@@ -48,6 +48,7 @@ def describe_outlines(outlines: DataFrame) -> DataFrame:
         f"transform({positions}, position -> position[1]) AS latitudes",
         f"transform({positions}, position -> position[0]) AS longitudes",
         "size(polygons) AS polygons",
+        *carried,
     ).selectExpr(
         "feature_no",
         "district",
@@ -58,6 +59,7 @@ def describe_outlines(outlines: DataFrame) -> DataFrame:
         "array_max(latitudes) AS max_latitude",
         "array_min(longitudes) AS min_longitude",
         "array_max(longitudes) AS max_longitude",
+        *carried,
     )
 
 

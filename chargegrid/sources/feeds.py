@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 from typing import NamedTuple, Protocol
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +13,9 @@ from pyspark.sql import types as T
 from chargegrid import schemas
 from chargegrid.config import ENERGY_YEAR, Territory
 from chargegrid.functions.parsing import parse_as
-from chargegrid.operators.scaling import number_rows, settle
 from chargegrid.sources.coercion import coerce_table, empty_table
+from chargegrid.sources.collection import read_features
+from chargegrid.sources.delimited import Layout, find_layouts, read_lines, read_records
 from chargegrid.sources.files import Folder, literal_path
 
 # The delimiter of each feed that is published as CSV.
@@ -100,38 +100,24 @@ class Feeds:
         return self.spark.read.schema(schema).parquet(path)
 
 
-def read_csv_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_csv_feed(spark: SparkSession, path: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """A CSV download, or a folder of parts whose headers may differ, with its columns found by name.
 
+    Each file is read once, by as many tasks as its size calls for. Only registries may hold quoted line breaks.
     Published status files do not say when they were polled, so the time at which a file was written stands in.
     """
-    layouts = _files_by_header(spark, path)
-    parts = [_read_csv_files(spark, files, name) for files in layouts]
-    return reduce(DataFrame.union, parts) if parts else empty_table(spark, schemas.FEEDS[name])
-
-
-def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The paths of the files that are not blank, grouped by their first line. Only a file's first split is read."""
-    lines = spark.read.text(path)
-    if len(lines.inputFiles()) == 1:
-        return [[path]]
-    beginnings = lines.where("_metadata.file_block_start = 0 AND trim(value) != ''").selectExpr(
-        "_metadata.file_path", "value", "monotonically_increasing_id() AS line_no"
-    )
-    headers = beginnings.groupBy("file_path").agg(F.min_by("value", "line_no").alias("header"))
-    groups = headers.groupBy("header").agg(F.collect_list("file_path")).collect()
-    return [[literal_path(unquote(file)) for file in files] for _, files in groups]
+    schema = schema or schemas.FEEDS[name]
 
+    def as_text(layout: Layout) -> DataFrame:
+        if name.endswith("_registry"):
+            return read_records(spark, layout, schema.names)
+        text = read_lines(spark, layout)
+        if "polled_at" not in text.columns:
+            text = text.withColumn("polled_at", F.col("_metadata.file_modification_time"))
+        return text if "occupation_pdc" in text.columns else text.withColumnRenamed("statut_actuel", "occupation_pdc")
 
-def _read_csv_files(spark: SparkSession, paths: list[str], name: str) -> DataFrame:
-    """Files with one header. Only registries hold quoted line breaks, so only theirs have to be read unsplit."""
-    reader = spark.read.options(sep=CSV_DELIMITERS[name], header=True, escape='"')
-    text = reader.schema(reader.csv(paths[0]).schema).csv(paths, multiLine=name.endswith("_registry"))
-    if "polled_at" not in text.columns:
-        text = text.withColumn("polled_at", F.col("_metadata.file_modification_time"))
-    if name == "national_status" and "occupation_pdc" not in text.columns:
-        text = text.withColumnRenamed("statut_actuel", "occupation_pdc")
-    return coerce_table(text, schemas.FEEDS[name])
+    parts = [coerce_table(as_text(layout), schema) for layout in find_layouts(spark, path, CSV_DELIMITERS[name])]
+    return reduce(DataFrame.union, parts) if parts else empty_table(spark, schema)
 
 
 def read_json_pages(
@@ -165,16 +151,14 @@ def _as_text(fields: Iterable[T.StructField]) -> T.StructType:
 
 def read_feature_collection(spark: SparkSession, path: str, district_property: str = "c_ar") -> DataFrame:
     """A GeoJSON FeatureCollection, or a folder of them, as one row per feature, numbered by file name and position."""
-    schema = f"features array<struct<properties: struct<`{district_property}`: string>, geometry: string>>"
-    collection = spark.read.schema(schema).json(path, multiLine=True)
-    features = collection.select("_metadata.file_path", F.posexplode("features").alias("position", "feature")).select(
-        "file_path",
-        "position",
+    feature = F.from_json("text", f"properties struct<`{district_property}`: string>, geometry string")
+    features = read_features(spark, path).select("feature_no", feature.alias("feature"))
+    described = features.select(
+        "feature_no",
         F.col("feature.properties")[district_property].alias("c_ar"),
         F.col("feature.geometry").alias("geojson"),
     )
-    numbered = number_rows(settle(features).rows, ["file_path", "position"], "feature_no")
-    return coerce_table(numbered, schemas.FEEDS["district_boundaries"], required=["c_ar"])
+    return coerce_table(described, schemas.FEEDS["district_boundaries"], required=["c_ar"])
 
 
 def read_raw_deliveries(spark: SparkSession, path: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,18 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def first_bytes(spark: SparkSession, file: str, count: int) -> bytes:
+    """Up to ``count`` bytes from the start of a file, unpacked if its extension names a codec."""
+    settings, path = spark._jsc.hadoopConfiguration(), getattr(spark._jvm, "org.apache.hadoop.fs.Path")(file)
+    codec = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(settings).getCodec(path)
+    stream = path.getFileSystem(settings).open(path)
+    try:
+        stream = codec.createInputStream(stream) if codec else stream
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
+
+
 class Folder:
     """A location on HDFS, an object store or a local disk."""
 
@@ -60,6 +73,34 @@ class Folder:
         files = getattr(jvm, "org.apache.hadoop.fs.FileContext").getFileContext(source.toUri(), self._system.getConf())
         files.rename(source, target, options)
 
+    def join(self, parts: list[str], child: str) -> None:
+        """Make a new file of newly written parts in its folder, end to end. The parts may be used up."""
+        system, target = self._without_checksums(), self._path_class(self.path(child))
+        sources = [self._path_class(self.path(part)) for part in parts if self.size(part)]
+        is_built_in = system.hasPathCapability(target, "fs.capability.paths.concat")
+        with closing(system.create(target, False)) as joined:
+            for source in [] if is_built_in else sources:
+                with closing(system.open(source)) as part:
+                    part.transferTo(joined)
+        if is_built_in and sources:
+            listed = self._spark.sparkContext._gateway.new_array(self._path_class, len(sources))
+            listed[:] = sources
+            system.concat(target, listed)
+
+    def swap_in(self, joined: str, child: str) -> None:
+        """:meth:`put_in_place` for a file made by :meth:`join`, with no moment at which ``child`` is missing."""
+        if not self._is_local():
+            self.put_in_place(joined, child)
+        elif not self._without_checksums().rename(*(self._path_class(self.path(name)) for name in (joined, child))):
+            raise OSError(f"cannot replace {self.path(child)}")
+
+    def _is_local(self) -> bool:
+        return self._system.getUri().getScheme() == "file"
+
+    def _without_checksums(self):
+        """On a local disk Hadoop keeps a file's checksums in a second file, which could not change in the same step."""
+        return self._system.getRawFileSystem() if self._is_local() else self._system
+
     def touch(self, child: str) -> None:
         """Create an empty file, unless there is one."""
         self._system.createNewFile(self._path_class(self.path(child)))

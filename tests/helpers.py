@@ -1,10 +1,13 @@
 """Building small inputs and comparing results."""
 
 import itertools
+import json
 import math
+import uuid
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -136,3 +139,43 @@ def assert_matches_sql(rows, statement, data_dir):
 def plan_of(rows):
     """The physical plan as text; after an action, the plan that was really run."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def settings(spark, changes):
+    """Change some of the session's ``spark.sql`` settings inside the block."""
+    for name, value in changes.items():
+        spark.conf.set(f"spark.sql.{name}", value)
+    try:
+        yield
+    finally:
+        for name in changes:
+            spark.conf.unset(f"spark.sql.{name}")
+
+
+@contextmanager
+def work_done(spark, scratch):
+    """Gives what the tasks inside the block read and shuffled, once it has ended, from an event log under ``scratch``."""
+    folder, work = Path(scratch, f"_events-{uuid.uuid4().hex}"), SimpleNamespace()
+    folder.mkdir()
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield work
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    with (folder / "log").open(encoding="utf-8") as lines:
+        tasks = [json.loads(line).get("Task Metrics") for line in lines if '"SparkListenerTaskEnd"' in line]
+    scanned = [task["Input Metrics"]["Records Read"] for task in tasks if task]
+    written = [task["Shuffle Write Metrics"] for task in tasks if task]
+    work.rows_scanned, work.most_rows_scanned, work.scanning_tasks = sum(scanned), max(scanned), sum(map(bool, scanned))
+    work.rows_shuffled = sum(task["Shuffle Records Written"] for task in written)
+    work.bytes_shuffled = sum(task["Shuffle Bytes Written"] for task in written)
