@@ -19,13 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chargegrid.functions.numeric import total
 from chargegrid.llm.arrays import byte_lengths, slices_of, unpack
 from chargegrid.llm.blocks import decompress, original_sizes, with_compressed_text
 from chargegrid.llm.frames import SLICE_SIZE, per_cogroup, per_group, text_of
-from chargegrid.operators.scaling import lookup, settle
+from chargegrid.operators.scaling import lookup, settle, total_before
 
-# A block holds about this much text of one language.
-BLOCK_BYTES = 2**25
+# A block holds text of one language: up to about this much, or less to occupy all cores, but not very little.
+BLOCK_BYTES, _FEWEST_BYTES = 2**25, 2**20
 # The blocks that ask for one n-gram are listed together, this many at most.
 _BLOCKS_PER_LIST = 1024
 # The discounts of counts 1, 2 and 3 or more where too few n-grams allow an estimate.
@@ -90,23 +91,34 @@ def score_perplexity(docs: DataFrame, model: LanguageModel, key: Column) -> Data
     """
     grams = _Grams(model.order)
     texts = docs.select(key.alias("key"), language_of().alias("lang"), "text")
-    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)
-    languages = settle(texts.groupBy("lang").agg(F.ceil(size / BLOCK_BYTES).alias("blocks")), blocks=F.sum("blocks"))
-    dealt = lookup(texts, languages.rows, ["lang"], "inner", languages.size).selectExpr(
-        "key", "lang", "int(pmod(xxhash64(key), blocks)) AS block", "text"
-    )
+    dealt, tasks = _in_blocks(texts)
     # Asking and adding up read the same columns, so Spark runs this exchange once and reuses it.
-    by_block = with_compressed_text(dealt).groupBy("lang", "block")
+    by_block = with_compressed_text(dealt).repartitionById(tasks, "block").groupBy("block")
 
     asked = per_group(by_block, grams.distinct, "lang string, block int, gram bigint")
     by_gram = asked.groupBy("lang", "gram", F.expr(f"block DIV {_BLOCKS_PER_LIST}"))
     wanted = by_gram.agg(F.collect_list("block").alias("blocks"))
     answers = _with_probability(wanted, model).selectExpr(
-        "lang", "explode(blocks) AS block", "gram", "float(-ln(probability)) AS cost"
+        "explode(blocks) AS block", "gram", "float(-ln(probability)) AS cost"
     )
     measures = T.StructType.fromDDL("lang string, n_bytes long, perplexity double, own_perplexity double")
     result = T.StructType([texts.schema["key"], *measures])
-    return per_cogroup(by_block, answers.groupBy("lang", "block"), grams.add_up, result)
+    return per_cogroup(by_block, answers.repartitionById(tasks, "block").groupBy("block"), grams.add_up, result)
+
+
+def _in_blocks(texts: DataFrame) -> tuple[DataFrame, int]:
+    """The texts with their ``block``, numbered through all languages, and the tasks that so many blocks call for."""
+    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)
+    languages = settle(texts.groupBy("lang").agg(size.alias("size")), bytes=total("size"))
+    per_core = languages.facts["bytes"] // texts.sparkSession.sparkContext.defaultParallelism
+    block_bytes = min(BLOCK_BYTES, max(_FEWEST_BYTES, per_core))
+    counted = languages.rows.select("lang", F.ceil(F.col("size") / block_bytes).alias("blocks"))
+    numbered = settle(total_before(counted, [], ["lang"], F.col("blocks")), blocks=total("blocks"))
+    dealt = lookup(texts, numbered.rows, ["lang"], "inner", numbered.size).selectExpr(
+        "key", "lang", "int(before + pmod(xxhash64(key), blocks)) AS block", "text"
+    )
+    # The blocks of many tiny languages share tasks.
+    return dealt, max(1, min(numbered.facts["blocks"], 2 * (languages.facts["bytes"] // block_bytes + 1)))
 
 
 def _last_bytes(gram: str, count: str) -> Column:

@@ -7,12 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargegrid.llm.frames import spare_name, text_of
+from chargegrid.llm.bloom import listed_rows, unlisted_rows
+from chargegrid.llm.frames import text_of
 from chargegrid.llm.kneser_ney import LanguageModel, language_of, score_perplexity
-from chargegrid.operators.scaling import lookup, settle, sized
-
-# No language takes more than about three bits a byte. A higher quantile only shows that the model knows little of it.
-_MOST_TYPICAL = 8.0
+from chargegrid.operators.scaling import lookup, settle
 
 
 @dataclass(frozen=True)
@@ -22,40 +20,40 @@ class QualityLimits:
     The margin is what lets a clean corpus lose nothing; with a margin of 1 and no prior, a fixed share is kept. One odd
     word sways a short text, so each is judged as if ``prior_bytes`` of typical text were added to it.
 
-    An n-gram model cannot see that a text goes round in a loop. So a text is also rejected if, given its own beginning,
-    it carries less than ``least_novelty`` of the information per byte that the quantile stands for. Zero turns that
-    off.
+    An n-gram model cannot see that a text goes round in a loop. A text whose perplexity given its own beginning is
+    below ``loop_perplexity`` is therefore marked as ``repetitive``. That has no bearing on whether it is ``kept``.
     """
 
     quantile: float = 0.5
     margin: float = 2.0
     prior_bytes: int = 128
-    least_novelty: float = 0.4
+    loop_perplexity: float = 2.0
 
 
 def classify_quality(docs: DataFrame, model: LanguageModel, limits: QualityLimits = QualityLimits()) -> DataFrame:
-    """For each row of ``doc_id, lang, text``: its size, perplexities and ``threshold``, and whether it is ``kept``.
+    """For each row of ``doc_id, lang, text``: its size, perplexities and ``threshold``, ``kept`` and ``repetitive``.
 
     Quantiles cover all the documents, with copies of a text counted once. A perplexity equal to the threshold is kept,
-    and an empty or null text is rejected. A null language is reported as the empty one. In a language without trusted
-    text, no document is rejected for its perplexity. Repeated rows and null ids are judged like any other row, and
-    other columns are ignored.
+    an empty or null text is rejected, and a very long one is scored whole. A null language is reported as the empty
+    one. In a language without trusted text, no document is rejected for its perplexity. Repeated rows and null ids are
+    judged like any other row, other columns are ignored, and an empty table has no verdicts.
     """
     return _judge(docs, model, limits).select("key.doc_id", "*").drop("key")
 
 
-def keep_good_documents(docs: DataFrame, model: LanguageModel, limits: QualityLimits = QualityLimits()) -> DataFrame:
-    """The rows that :func:`classify_quality` keeps, with all their columns."""
-    key = spare_name("rejected")
-    rejected = settle(_judge(docs, model, limits).where("NOT kept").select(F.col("key").alias(key)))
-    return docs.join(sized(rejected.rows, rejected.size), _row_key() == F.col(key), "left_anti")
+def keep_good_documents(
+    docs: DataFrame, model: LanguageModel, limits: QualityLimits = QualityLimits(), drop_repetitive: bool = False
+) -> DataFrame:
+    """The rows that :func:`classify_quality` keeps, with all their columns; on request, without repetitive ones."""
+    is_rejected = ~F.col("kept") | F.col("repetitive") & F.lit(drop_repetitive)
+    return unlisted_rows(docs, _row_key(), settle(_judge(docs, model, limits).where(is_rejected).select("key")))
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that some label calls good, and that none calls bad or toxic."""
+    """The documents that some label calls good, and that none calls bad or toxic. The others are not shuffled."""
     verdicts = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
     good = settle(verdicts.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id"))
-    return docs.join(sized(good.rows, good.size), "doc_id", "left_semi")
+    return listed_rows(docs, F.col("doc_id"), good)
 
 
 def _row_key() -> Column:
@@ -68,11 +66,13 @@ def _judge(docs: DataFrame, model: LanguageModel, limits: QualityLimits) -> Data
     texts = scores.select("lang", "key.version", "perplexity").distinct()
     typical = settle(texts.groupBy("lang").agg(F.percentile_approx("perplexity", limits.quantile).alias("typical")))
     leeway = F.pow(limits.margin, 1 + F.try_divide(F.lit(limits.prior_bytes), F.col("n_bytes")))
-    is_fluent = F.col("perplexity") <= F.col("threshold")
-    is_novel = F.col("own_perplexity") >= F.pow(F.least("typical", F.lit(_MOST_TYPICAL)), limits.least_novelty)
+    verdicts = {
+        "kept": F.col("perplexity") <= F.col("threshold"),
+        "repetitive": F.col("own_perplexity") < limits.loop_perplexity,
+    }
     return (
         lookup(scores, typical.rows, ["lang"], "inner", typical.size)
         .withColumn("threshold", F.col("typical") * leeway)
-        .withColumn("kept", F.coalesce(is_fluent & is_novel, F.lit(False)))
+        .withColumns({name: F.coalesce(verdict, F.lit(False)) for name, verdict in verdicts.items()})
         .drop("typical")
     )

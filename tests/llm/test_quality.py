@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chargegrid.llm.kneser_ney import score_perplexity, train_language_model
 from chargegrid.llm.quality import QualityLimits, classify_quality, keep_good_documents, trusted_documents
-from tests.helpers import records, tuples
+from tests.helpers import records, tuples, work_done
 from tests.llm.corpus import ODD_TEXTS, assert_passed_through, prose, with_clashes
 
 
@@ -73,8 +73,9 @@ def test_held_out_labels_are_predicted(spark, medium_data):
     docs, labels = (spark.read.parquet(f"{medium_data}/{name}.parquet") for name in ("documents", "labels"))
     verdicts = classify_quality(docs, train_language_model(trusted_documents(docs, labels.where("doc_id % 2 = 0"))))
     held_out = verdicts.join(labels.where("doc_id % 2 = 1"), "doc_id")
-    kept = dict(held_out.groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
-    assert kept[1] > 0.99 and kept[0] < 0.1
+    shares = held_out.groupBy("quality").agg(F.expr("avg(int(kept))"), F.expr("avg(int(kept AND NOT repetitive))"))
+    (_, junk_by_perplexity, junk), (_, _, good) = tuples(shares)
+    assert good > 0.99 and junk < 0.1 and junk_by_perplexity < 0.2
 
 
 def test_junk_goes_and_clean_rows_stay_whatever_their_ids(spark, model, any_corpus_size):
@@ -85,11 +86,27 @@ def test_junk_goes_and_clean_rows_stay_whatever_their_ids(spark, model, any_corp
     junk = [(100, "xx", prose(4, 60).upper()), (None, "xx", prose(5, 60).replace(" ", "### "))]
     junk += [(4, "xx", "bane " * 200), (5, "xx", None), (6, "xx", "")]
     junk += [(number, "xx", "$$$ !!! " * 9) for number in range(200, 260)]
-    kept = records(keep_good_documents(with_clashes(in_languages(spark, clean + junk), "key", "kept", "block"), model))
+    docs = with_clashes(in_languages(spark, clean + junk), "key", "kept", "block")
+    kept = records(keep_good_documents(docs, model, drop_repetitive=True))
     assert Counter((row["doc_id"], row["lang"], row["text"]) for row in kept) == Counter(clean)
     assert_passed_through(kept, "key", "kept", "block")
 
 
+def test_perplexity_alone_decides_and_a_loop_is_only_marked(spark, model):
+    rows = [(0, "xx", "bane " * 200), *((seed, "xx", prose(seed, 60)) for seed in range(100, 110)), (200, "xx", "$!" * 9)]
+    verdicts = tuples(classify_quality(in_languages(spark, rows), model), "doc_id", "kept", "repetitive")
+    assert verdicts == [(0, True, True), *((seed, True, False) for seed in range(100, 110)), (200, False, False)]
+
+
+def test_only_the_trusted_texts_are_shuffled_to_find_them(spark, tmp_path, huge_paths):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "aes_encrypt(repeat('text', 250), repeat('k', 16)) AS text")
+    labels = spark.range(0, 20_000, 20).selectExpr("int(id) AS doc_id", "1 AS quality", "0 AS toxic")
+    with work_done(spark, tmp_path) as work:
+        trusted = records(trusted_documents(docs, labels))
+    assert sorted(row["doc_id"] for row in trusted) == list(range(0, 20_000, 20))
+    assert work.bytes_shuffled < 1.5 * sum(len(row["text"]) for row in trusted)
+
+
 def test_without_a_margin_the_quantile_itself_is_the_threshold(spark, model):
     docs = in_languages(spark, [(seed, "xx", prose(seed, 60)) for seed in range(100, 120)])
     verdicts = classify_quality(docs, model, QualityLimits(quantile=0.75, margin=1, prior_bytes=0))
