@@ -50,14 +50,10 @@ class MinHash:
         A signature keeps one byte of each minimum, so it has false matches but no false mismatches. An empty set has
         neither fingerprint nor signature.
         """
-        words = split_words(pc.ascii_lower(texts))
-        hashes, weights = words.hashes()[0], odd_multipliers(self.shingle_words, "shingle")
         # Multiplying by an odd number permutes the odd 32-bit numbers.
         permutations = odd_multipliers(self.bands * self.band_rows, "permutation").astype(np.uint32)[:, None]
         sizes, fingerprints, signatures = [], [], []
-        for first, last in pairwise(words.bounds.tolist()):
-            shingles = np.sort(run_hashes(hashes[first:last], weights[: last - first]))
-            shingles = shingles[changes(shingles)]
+        for shingles in self.shingle_hashes(texts):
             keys = (shingles >> 32).astype(np.uint32) | 1
             parts = range(0, len(keys), _SHINGLES_AT_ONCE)
             minima = [(permutations * keys[at : at + _SHINGLES_AT_ONCE]).min(axis=1) for at in parts]
@@ -66,6 +62,14 @@ class MinHash:
             signatures.append(_one_byte(np.min(minima, axis=0)).tobytes() if minima else None)
         return [pa.array(sizes, pa.int64()), pa.array(fingerprints, pa.binary()), pa.array(signatures, pa.binary())]
 
+    def shingle_hashes(self, texts: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
+        """Each text's set as sorted 64-bit hashes, which are the same in every task."""
+        words = split_words(pc.ascii_lower(texts))
+        hashes, weights = words.hashes()[0], odd_multipliers(self.shingle_words, "shingle")
+        for first, last in pairwise(words.bounds.tolist()):
+            shingles = np.sort(run_hashes(hashes[first:last], weights[: last - first]))
+            yield shingles[changes(shingles)]
+
     def shingle_sets(self, texts: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
         """Each text's set, as numbers that are equal exactly where the shingles are. No hash is trusted here."""
         words = split_words(pc.ascii_lower(texts))
@@ -82,6 +86,7 @@ class MinHash:
         return [found[changes(found)] for found in in_order]
 
     def is_similar(self, shared: np.ndarray, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
+        """Whether sets of these sizes are linked if they have so many shingles in common. Columns work as well."""
         return 100 * shared >= self.percent * (size + other_size - shared)
 
     @cached_property

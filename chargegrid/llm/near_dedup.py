@@ -1,45 +1,49 @@
 """Near-duplicate groups by MinHash banding, sequential Bayesian pruning and exact verification.
 
-1. Documents with the same shingle set are folded into the one with the least id.
-2. The others fall into one bucket for each band of their signature. A bucket is cut into blocks of bounded size, and a
-   *tile* is one block or two. Pairs exist only inside a task, never as rows.
-3. A first pass over the tiles sees only signatures and keeps the members that have a surviving candidate. A second gets
-   the texts of those, compares full sets, and emits a spanning forest.
-4. Each block is first a tile on its own, together with its bucket's least member. That joins up a crowd of near copies
-   in linear time. Tiles of two blocks are made only for members that are then still in different components.
+Documents with the same shingle set are folded into one, and each set falls into a bucket for every band of its
+signature. The texts of the sets that share a bucket are fetched once, and travel compressed. They are compared in
+*blocks* that do not depend on the band, so a pair that shares forty buckets costs no more than one that shares one:
+
+1. A set's *home* is the least set in any of its buckets. Each home is cut into blocks, and each block is linked within
+   itself. That settles ordinary groups, and leaves a large crowd of near copies as one component for each block.
+2. Two *envoys* of each such component are linked in the same way, which joins the crowd up in linear time.
+3. Pairs that share a bucket and are still apart are found by their signatures. Sets that provably cannot be linked are
+   dropped first, and a text goes to another block only if it has a surviving candidate there.
+
+Pairs exist only inside a task (see ``tiles``), never as rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from chargegrid.llm.arrays import changes, ranges, slices_of, unpack, whole_groups
+from chargegrid.llm import tiles
+from chargegrid.llm.blocks import with_compressed_text
+from chargegrid.llm.bloom import possibly_listed, unlisted_rows
 from chargegrid.llm.components import least_connected
-from chargegrid.llm.frames import spare_name, text_of, with_fields
-from chargegrid.llm.minhash import CandidateTest, MinHash
-from chargegrid.operators.scaling import Settled, hot_keys, lookup, settle, sized
+from chargegrid.llm.frames import text_of, with_fields
+from chargegrid.llm.minhash import MinHash
+from chargegrid.operators.scaling import Settled, hot_keys, lookup, settle, total_before
 
 # A block holds about this many documents and this many shingles at most.
-BLOCK_DOCUMENTS, BLOCK_SHINGLES = 128, 2**19
-
-_PAIRS_AT_ONCE = 2**16
-_TILE = ("bucket", "block", "other_block")
+BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1024, 2**19
+# A bucket with more sets than this is a crowd.
+CROWD = 128
 
 
 def find_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     """For each row of ``doc_id, text``: ``doc_id, n_shingles, component_id, kept``.
 
-    A to Z are lower-cased, and a text with fewer words than a shingle is one shingle. The component is named by the
-    least id that links reach, and that document is kept. A null or blank text has no shingles and no links. A row with
-    a null id has no links either, and is kept with a null component. Rows that share an id are one node, and each gets
-    that node's component. Other columns are ignored.
+    A to Z are lower-cased, a text with fewer words than a shingle is one shingle, and a very long text is compared
+    whole. A pair exactly at the threshold is linked. The component is named by the least id that links reach, and that
+    document is kept. A null or blank text has no shingles and no links. A row with a null id has no links either, and
+    is kept with a null component. Rows that share an id are one node, and each gets that node's component. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     sketches, roots = _group(docs, settings)
     labelled = lookup(sketches, roots.rows.toDF("doc_id", "root"), ["doc_id"], "left", roots.size)
@@ -47,11 +51,9 @@ def find_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
 
 
 def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
-    """The rows that :func:`find_near_duplicates` keeps, with all their columns."""
+    """The rows that :func:`find_near_duplicates` keeps, with all their columns. Those rows are hardly shuffled."""
     _, roots = _group(docs, settings)
-    dropped = spare_name("dropped")
-    copies = sized(roots.rows.select(F.col("node").alias(dropped)), roots.size)
-    return docs.join(copies, F.col("doc_id") == F.col(dropped), "left_anti")
+    return unlisted_rows(docs, F.col("doc_id").cast("long"), roots._replace(rows=roots.rows.select("node")))
 
 
 def _group(docs: DataFrame, settings: MinHash) -> tuple[DataFrame, Settled]:
@@ -64,42 +66,36 @@ def _group(docs: DataFrame, settings: MinHash) -> tuple[DataFrame, Settled]:
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     first = F.min(F.struct("doc_id", "version", "n_shingles", "signature")).alias("first")
     sets = linkable.groupBy("fingerprint").agg(first, F.count("*").alias("copies"))
-    distinct = settle(sets.select("fingerprint", "copies", "first.*"), copied=F.expr("count_if(copies > 1)"))
+    numbered = sets.selectExpr("fingerprint", "copies", "first.*", "monotonically_increasing_id() AS set_no")
+    distinct = settle(numbered, copied=F.expr("count_if(copies > 1)"))
     originals = distinct.rows.where("copies > 1").selectExpr("fingerprint", "doc_id AS root")
-    copy_links = lookup(linkable, originals, ["fingerprint"], "inner", distinct.facts["copied"])
+    copy_links = lookup(linkable, originals, ["fingerprint"], "inner", distinct.facts["copied"]).select("doc_id", "root")
 
     members = _shared_buckets(distinct.rows, settings)
-    verify = partial(_verified_links, sketches=distinct.rows, texts=texts, settings=settings)
-    roots = least_connected(verify(_single_block_tiles(members.rows)).union(copy_links.select("doc_id", "root")))
-    if members.facts["divided"]:
-        remaining = settle(_two_block_tiles(members.rows.where("blocks > 1"), roots))
-        if remaining.size:
-            roots = _merged(roots, least_connected(verify(remaining.rows)))
-    return sketches, roots
+    homes = members.rows.groupBy("set_no").agg(F.min("anchor").alias("home"))
+    sharers = settle(homes.join(distinct.rows.drop("fingerprint", "copies"), "set_no"))
+    linker = _Linker(settings, members.rows, sharers.rows, _fetch_texts(texts, sharers))
 
-
-def _merged(roots: Settled, mergers: Settled) -> Settled:
-    """The roots after some of them have been given lesser roots of their own."""
-    if not mergers.size:
-        return roots
-    moved = lookup(roots.rows, mergers.rows.toDF("root", "lesser"), ["root"], "left", mergers.size)
-    return settle(moved.selectExpr("node", "coalesce(lesser, root) AS root").union(mergers.rows))
-
-
-def _blocks_for(documents: Column, shingles: Column) -> Column:
-    return F.least(documents, F.ceil(F.greatest(documents / BLOCK_DOCUMENTS, shingles / BLOCK_SHINGLES)))
+    blocked = settle(_in_blocks(sharers.rows.selectExpr("set_no", "n_shingles", "home", "doc_id AS node"))).rows
+    roots = least_connected(linker.within_blocks(blocked).union(copy_links))
+    while members.facts["crowded"] and (envoys := linker.envoys(_labelled(blocked, roots))).size:
+        mergers = least_connected(linker.within_blocks(_in_blocks(envoys.rows)))
+        roots = _merged(roots, mergers)
+        # Another pass is worth its cost only while passes halve the components.
+        if 4 * mergers.size < envoys.size:
+            break
+    return sketches, _merged(roots, least_connected(linker.across_blocks(_labelled(blocked, roots))))
 
 
 def _shared_buckets(sketches: DataFrame, settings: MinHash) -> Settled:
-    """The members of buckets that have several, each with its bucket's ``blocks`` and least id, the ``anchor``."""
+    """The members of buckets that have several: ``bucket, set_no``, its least set, the ``anchor``, and ``is_crowd``."""
     band_hash = f"xxhash64(substring(signature, band * {settings.band_rows} + 1, {settings.band_rows}))"
     members = sketches.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(settings.bands - 1)))).selectExpr(
         # The band can be read back from the key, so a clash of hashes never mixes two bands.
         f"pmod({band_hash}, {2**62 // settings.bands}) * {settings.bands} + band AS bucket",
-        "doc_id",
-        "n_shingles",
+        "set_no",
     )
-    facts = {"size": F.count("*"), "anchor": F.min("doc_id"), "shingles": F.sum("n_shingles")}
+    facts = {"size": F.count("*"), "anchor": F.min("set_no")}
     # Ordinary buckets are shuffled once and windowed. The few hot ones are aggregated, and their members stay in place.
     hot = hot_keys(members, ["bucket"])
     ordinary = members if hot is None else members.join(hot, "bucket", "left_anti")
@@ -108,108 +104,135 @@ def _shared_buckets(sketches: DataFrame, settings: MinHash) -> Settled:
         crowded = members.join(hot, "bucket", "left_semi")
         crowds = crowded.groupBy("bucket").agg(*(fact.alias(name) for name, fact in facts.items()))
         described = described.unionByName(crowded.join(F.broadcast(crowds), "bucket"))
-    shared = described.where("size > 1").withColumn("blocks", _blocks_for(F.col("size"), F.col("shingles")))
-    return settle(shared.drop("size", "shingles"), divided=F.expr("count_if(blocks > 1)"))
+    shared = described.where("size > 1").withColumn("is_crowd", F.col("size") > CROWD)
+    return settle(shared.drop("size"), crowded=F.count_if("is_crowd"))
 
 
-def _single_block_tiles(members: DataFrame) -> DataFrame:
-    """Each block as a tile whose members all meet, with the bucket's anchor in every one."""
-    blocks = "IF(doc_id = anchor, sequence(0L, blocks - 1), array(pmod(xxhash64(doc_id, bucket), blocks)))"
-    dealt = members.selectExpr("bucket", "doc_id", f"explode({blocks}) AS block")
-    return dealt.selectExpr("*", "block AS other_block", "false AS in_other", "doc_id AS node")
+def _fetch_texts(texts: DataFrame, sets: Settled) -> DataFrame:
+    """``set_no`` and the compressed ``text`` of each of the sets."""
+    wanted = possibly_listed(texts, F.col("doc_id"), sets._replace(rows=sets.rows.select("doc_id")))
+    named = with_compressed_text(wanted).join(sets.rows.hint("merge"), ["doc_id", "version"])
+    return settle(named.dropDuplicates(["doc_id", "version"]).select("set_no", "text")).rows
 
 
-def _two_block_tiles(members: DataFrame, roots: Settled) -> DataFrame:
-    """Tiles in which each member outside its bucket's largest component meets every other member of the bucket.
+def _weight() -> Column:
+    """What a set takes up of a block's shingles."""
+    return F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS))
 
-    Those strays get the first blocks of a bucket and the largest component gets the rest, which need not meet.
-    """
-    labelled = lookup(members, roots.rows.toDF("doc_id", "root"), ["doc_id"], "left", roots.size).selectExpr(
-        "bucket", "doc_id", "n_shingles", "coalesce(root, doc_id) AS root"
-    )
-    parts = labelled.groupBy("bucket", "root").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("shingles"))
-    main = F.max(F.struct("size", "shingles", "root"))
-    stray_blocks = _blocks_for(F.sum("size") - main["size"], F.sum("shingles") - main["shingles"])
-    layouts = parts.groupBy("bucket").agg(
-        main["root"].alias("main_root"),
-        stray_blocks.alias("stray_blocks"),
-        _blocks_for(main["size"], main["shingles"]).alias("main_blocks"),
-    )
-    mixed = settle(layouts.where("stray_blocks > 0"))
-    lot = "xxhash64(doc_id)"
-    own = f"IF(root = main_root, stray_blocks + pmod({lot}, main_blocks), pmod({lot}, stray_blocks))"
-    met = "explode(sequence(0L, stray_blocks + IF(root = main_root, 0, main_blocks) - 1))"
-    return (
-        lookup(labelled, mixed.rows, ["bucket"], "inner", mixed.size)
-        .selectExpr("bucket", "doc_id", "root AS node", f"{own} AS own", f"{met} AS met")
-        .selectExpr("*", "least(own, met) AS block", "greatest(own, met) AS other_block", "own > met AS in_other")
-        .drop("own", "met")
-    )
+
+def _in_blocks(sets: DataFrame) -> DataFrame:
+    """Cut each ``home`` into blocks. The sets of one ``node`` lie together, so that strays take up few blocks."""
+    in_line = total_before(sets, ["home"], ["node", "set_no"], _weight())
+    return in_line.withColumn("block", F.expr(f"xxhash64(home, before DIV {BLOCK_SHINGLES})")).drop("before")
+
+
+def _labelled(sets: DataFrame, roots: Settled) -> DataFrame:
+    """The sets with their component's root as their ``node``."""
+    found = lookup(sets, roots.rows, ["node"], "left", roots.size)
+    return found.withColumn("node", F.coalesce("root", "node")).drop("root")
+
+
+def _merged(roots: Settled, mergers: Settled) -> Settled:
+    """The roots after some of them have been given lesser roots of their own."""
+    if not mergers.size:
+        return roots
+    moved = lookup(roots.rows, mergers.rows.toDF("root", "lesser"), ["root"], "left", mergers.size)
+    return settle(moved.selectExpr("node", "coalesce(lesser, root) AS root").union(mergers.rows))
 
 
-def _verified_links(tiles: DataFrame, sketches: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
-    """Links between the members' ``node`` values, confirmed on full sets, that connect all a tile's similar pairs."""
-    signed = tiles.join(sketches.select("doc_id", "version", "n_shingles", "signature"), "doc_id")
-    candidates = settle(_by_tile(signed).mapInArrow(partial(_members_with_candidates, settings), signed.schema))
-    key = ["doc_id", "version"]
-    needed = texts.join(sized(candidates.rows.select(key), candidates.size), key, "left_semi")
-    with_texts = candidates.rows.join(needed, key)
-    return _by_tile(with_texts).mapInArrow(partial(_spanning_links, settings), "node bigint, root bigint")
-
-
-def _by_tile(rows: DataFrame) -> DataFrame:
-    return rows.repartition(*_TILE).sortWithinPartitions(*_TILE, "in_other", "doc_id")
-
-
-def _surviving_pairs(settings: MinHash, rows: pa.Table, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of row numbers that meet in a tile and pass the signature test, in order and a bounded number at a time."""
-    bands = rows["bucket"].to_numpy() % settings.bands
-    test = CandidateTest(settings, unpack(rows["signature"])[0], rows["n_shingles"].to_numpy(), bands)
-    numbers, sizes, in_other = np.arange(len(rows)), np.diff(bounds), rows["in_other"].to_numpy()
-    ends = np.repeat(bounds[1:], sizes)
-    # A row meets the last so many of its tile: all after it if there is one block, else all of the second block.
-    second_block = np.repeat(np.add.reduceat(in_other, bounds[:-1], dtype=np.int64), sizes)
-    is_single = rows["block"].to_numpy() == rows["other_block"].to_numpy()
-    partners = np.where(is_single, ends - numbers - 1, np.where(in_other, 0, second_block))
-    nodes = rows["node"].to_numpy()
-    for part in slices_of(partners, _PAIRS_AT_ONCE):
-        left, right = np.repeat(numbers[part], partners[part]), ranges(ends[part] - partners[part], partners[part])
-        apart = nodes[left] != nodes[right]
-        yield test.survivors(left[apart], right[apart])
-
-
-def _members_with_candidates(settings: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, bounds in whole_groups(batches, _TILE):
-        wanted = np.zeros(len(rows), bool)
-        for left, right in _surviving_pairs(settings, rows, bounds):
-            wanted[left] = wanted[right] = True
-        yield from rows.filter(wanted).to_batches()
-
-
-def _spanning_links(settings: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tiles, tile_bounds in whole_groups(batches, _TILE):
-        for part in slices_of(np.add.reduceat(tiles["n_shingles"].to_numpy(), tile_bounds[:-1]), BLOCK_SHINGLES):
-            bounds = tile_bounds[part.start : part.stop + 1]
-            yield _link_tiles(settings, tiles[bounds[0] : bounds[-1]], bounds - bounds[0])
-
-
-def _link_tiles(settings: MinHash, rows: pa.Table, bounds: np.ndarray) -> pa.RecordBatch:
-    """Compare the full sets of surviving pairs that are not yet connected, and link each node to its least."""
-    sets, sizes = settings.shingle_sets(rows["text"]), rows["n_shingles"].to_numpy()
-    ids, nodes = np.unique(rows["node"].to_numpy(), return_inverse=True)
-    roots = np.arange(len(ids))
-    in_set = np.zeros(max(shingles[-1] for shingles in sets) + 1, bool)
-    for left, right in _surviving_pairs(settings, rows, bounds):
-        for first, last in pairwise([*np.flatnonzero(changes(left)), len(left)]):
-            one, others = left[first], right[first:last]
-            others = others[roots[nodes[others]] != roots[nodes[one]]]
-            if not len(others):
-                continue
-            in_set[sets[one]] = True
-            shared = np.array([np.count_nonzero(in_set[sets[other]]) for other in others])
-            in_set[sets[one]] = False
-            joined = roots[nodes[[one, *others[settings.is_similar(shared, sizes[one], sizes[others])]]]]
-            if len(joined) > 1:
-                roots[np.isin(roots, joined)] = joined.min()
-    linked = roots != np.arange(len(ids))
-    return pa.record_batch({"node": ids[linked], "root": ids[roots[linked]]})
+@dataclass(frozen=True)
+class _Linker:
+    """Finds links, confirmed on full sets, between the ``node`` values of sets that share a bucket."""
+
+    settings: MinHash
+    members: DataFrame
+    sketches: DataFrame
+    texts: DataFrame
+
+    def within_blocks(self, sets: DataFrame) -> DataFrame:
+        """Links that connect all similar pairs of each block."""
+        alone = sets.selectExpr("set_no", "n_shingles", "node", "block AS tile", f"{tiles.ALONE} AS side")
+        signed = self._signed(alone)
+        return self._verified(self._by_tile(signed, tiles.with_candidates, signed.schema))
+
+    def envoys(self, sets: DataFrame) -> Settled:
+        """Two sets of each component that has company in a crowd where another has too, with a home of their own."""
+        in_crowds = self.members.where("is_crowd").join(sets, "set_no").groupBy("bucket", "anchor", "node")
+        parts = in_crowds.agg(F.min("set_no").alias("first"), F.max("set_no").alias("last")).where("first < last")
+        divided = parts.groupBy("bucket").count().where("count > 1")
+        chosen = parts.join(divided, "bucket", "left_semi").groupBy("node")
+        ends = chosen.agg(F.min("anchor").alias("home"), F.array(F.min("first"), F.max("last")).alias("ends"))
+        named = ends.select("node", "home", F.explode("ends").alias("set_no"))
+        return settle(named.join(self.sketches.select("set_no", "n_shingles"), "set_no"))
+
+    def across_blocks(self, sets: DataFrame) -> DataFrame:
+        """Links that connect all similar pairs which share a bucket but neither their ``node`` nor their ``block``."""
+        sets = settle(_in_blocks(sets.withColumnRenamed("block", "old_block"))).rows
+        members = self.members.join(sets, "set_no")
+        is_open = F.expr("min(node) < max(node) AND min(old_block) < max(old_block) AS is_open")
+        buckets = members.groupBy("bucket").agg(is_open, F.min("n_shingles").alias("smallest"))
+        buckets = settle(buckets.where("is_open").drop("is_open"))
+        if not buckets.size:
+            return sets.select("node", F.col("node").alias("root")).limit(0)
+
+        contested = settle(lookup(members, buckets.rows, ["bucket"], "inner", buckets.size)).rows
+        signed = self._signed(_bucket_tiles(self._prefix_filtered(contested)))
+        meetings = self._by_tile(signed, tiles.meetings, "set_no bigint, met bigint").distinct().join(sets, "set_no")
+        return self._verified(self._signed(meetings.select("set_no", "n_shingles", "node", *_tile_of("block", "met"))))
+
+    def _prefix_filtered(self, members: DataFrame) -> DataFrame:
+        """The members that may yet be linked in their bucket, with their ``common`` shingles and their ``camp``.
+
+        A set in a crowd cannot share the shingles that no other set in any crowd has. If those fill its indexing prefix
+        (Xiao et al., 2008), it is similar to no such set of its own size or more. So no two of these can be linked, and
+        they form one camp, like the sets of one component. This is what keeps pages from one template linear.
+        """
+        counted = members.where("is_crowd").select("set_no").distinct()
+        texts = self.texts.join(counted, "set_no")
+        sighted = texts.mapInArrow(partial(tiles.sightings, self.settings), "shingle bigint, set_no bigint")
+        owners = sighted.groupBy("shingle").agg(F.expr("IF(count(*) = 1, min(set_no), NULL) AS set_no")).dropna()
+        private = owners.unionByName(counted, allowMissingColumns=True).groupBy("set_no")
+        size, common = F.col("n_shingles"), F.col("common")
+        bounded = (
+            members.join(private.agg(F.count("shingle").alias("private")), "set_no", "left")
+            .withColumn("common", size - F.col("private"))
+            .where(~F.col("is_crowd") | self.settings.is_similar(common, size, F.col("smallest")))
+            .withColumn("camp", F.when(common.isNull() | self.settings.is_similar(common, size, size), F.col("node")))
+        )
+        return settle(bounded.drop("anchor", "is_crowd", "home", "smallest", "private")).rows
+
+    def _signed(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.sketches.select("set_no", "signature"), "set_no")
+
+    def _verified(self, rows: DataFrame) -> DataFrame:
+        return self._by_tile(rows.join(self.texts, "set_no"), tiles.spanning_links, "node bigint, root bigint")
+
+    def _by_tile(self, rows: DataFrame, step: tiles.Step, schema: StructType | str) -> DataFrame:
+        in_order = rows.repartition("tile").sortWithinPartitions("tile", "side", "set_no")
+        return in_order.mapInArrow(partial(step, self.settings), schema)
+
+
+def _tile_of(own: str, met: str, *scope: str) -> list[Column]:
+    """The ``tile`` in which two blocks meet, or one meets itself, and the ``side`` of the first in it."""
+    side = F.when(F.col(own) < F.col(met), tiles.FIRST).when(F.col(own) > F.col(met), tiles.SECOND)
+    tile = F.xxhash64(*scope, F.least(own, met), F.greatest(own, met))
+    return [tile.alias("tile"), side.otherwise(tiles.ALONE).alias("side")]
+
+
+def _bucket_tiles(members: DataFrame) -> DataFrame:
+    """Tiles in which each member outside its bucket's largest camp meets every other member of the bucket.
+
+    Those strays get the first parts of a bucket and the largest camp gets the rest, which need not meet.
+    """
+    camps = members.groupBy("bucket", "camp").agg(F.sum(_weight()).alias("weight"))
+    layouts = camps.groupBy("bucket").agg(
+        F.max(F.struct("weight", "camp"))["camp"].alias("main_camp"),
+        F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_SHINGLES).alias("stray_parts"),
+        F.ceil(F.max("weight") / BLOCK_SHINGLES).alias("main_parts"),
+    )
+    mixed = settle(layouts.where("stray_parts > 0"))
+    is_main, lot = "camp <=> main_camp", "xxhash64(set_no)"
+    own = f"IF({is_main}, stray_parts + pmod({lot}, main_parts), pmod({lot}, stray_parts)) AS own"
+    met = f"explode(sequence(0L, stray_parts + IF({is_main}, 0, main_parts) - 1)) AS met"
+    dealt = lookup(members, mixed.rows, ["bucket"], "inner", mixed.size).selectExpr("*", own, met)
+    return dealt.select(*members.drop("camp").columns, *_tile_of("own", "met", "bucket"))

@@ -9,10 +9,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from chargegrid.llm import near_dedup
 from chargegrid.llm.components import least_connected
 from chargegrid.llm.minhash import CandidateTest, MinHash
 from chargegrid.llm.near_dedup import drop_near_duplicates, find_near_duplicates
-from tests.helpers import records, tuples
+from chargegrid.operators import scaling
+from tests.helpers import records, tuples, work_done
 from tests.llm.corpus import ODD_TEXTS, assert_passed_through, documents, edited, prose, with_clashes
 
 
@@ -59,6 +61,33 @@ def test_groups_are_those_of_comparing_all_pairs(spark, width, any_corpus_size):
     assert tuples(find_near_duplicates(docs, MinHash(width))) == expected
 
 
+def from_template(number, own_words):
+    return numbered_words(0, 184) + "".join(f" own{number}-{nth}" for nth in range(own_words))
+
+
+def test_alike_but_unlinked_texts_cost_the_same_each_however_many_there_are(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCUMENTS", 128)
+    monkeypatch.setattr(scaling, "BROADCAST_ROWS", 0)
+
+    def bytes_each(count):
+        docs = documents(spark, ((number, from_template(number, 30)) for number in range(count)))
+        with work_done(spark, tmp_path) as work:
+            assert find_near_duplicates(docs).where("kept").count() == count
+        return work.bytes_shuffled / count
+
+    assert bytes_each(2000) < 1.2 * bytes_each(500)
+
+
+def test_the_one_text_that_links_a_templates_pages_finds_them_all(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCUMENTS", 16)
+    monkeypatch.setattr(near_dedup, "CROWD", 8)
+    # The bare template has 180 shingles, and so is linked to pages of up to 225.
+    own_words = [45 + number % 2 for number in range(150)] + [0]
+    docs = documents(spark, ((number, from_template(number, own)) for number, own in enumerate(own_words)))
+    expected = [(number, number if own == 46 else 0) for number, own in enumerate(own_words)]
+    assert tuples(find_near_duplicates(docs), "doc_id", "component_id") == expected
+
+
 def test_null_and_shared_ids(spark):
     one, other = prose(1, 100), prose(2, 100)
     rows = [(None, one), (1, one), (1, one), (5, edited(one, 0, 1)), (5, other), (7, edited(other, 0, 1)), (9, None)]
