@@ -1,17 +1,16 @@
 """Removing repeated passages, with a count-min sketch (Cormode and Muthukrishnan, 2005) as a prefilter.
 
 A sketch that can tell repeated windows from single ones needs a few counters for each window, so it grows with the
-corpus and is never broadcast. It is cut into *shards* by window hash, and documents are dealt into *blocks*:
+corpus and is never broadcast. Documents are dealt into *blocks*, which put two questions through a ``relay`` network:
 
-1. Each block sends every shard its part of the block's sketch, in sparse form at four bytes a window.
-2. A shard adds them into dense counters and answers with one bit a window: whether its estimate exceeds one. An
+1. *May this window occur twice?* Each block sends its sketch in sparse form, at two or three bytes a window. The
+   sketches of neighbouring blocks are merged, and those again into dense counters for one shard of the hashes each. An
    estimate is never too low, so no repeat is lost.
-3. Each block groups its suspects exactly, and sends only the first occurrence of each to its shard.
-4. A shard groups those exactly, and tells each block which of them started earlier elsewhere.
-5. Each block removes the covered words.
+2. *Does this suspect start earlier elsewhere?* Suspects are grouped exactly, first in their block and then at every
+   hop, and only the earliest of each group travels on.
 
-A block sends any window at most twice, so a passage in a third of all documents is no hot key. Blocks and shards both
-have a bounded size, and the texts are shuffled once.
+A node passes any window on at most twice, so a passage in a third of all documents is no hot key. Every node has about
+one block's worth of windows, and the texts are shuffled once.
 """
 
 from __future__ import annotations
@@ -29,60 +28,56 @@ from pyspark.sql import types as T
 from chargegrid.llm.arrays import bounds_of, changes, pack, ranges, unpack
 from chargegrid.llm.blocks import decompress, with_compressed_text
 from chargegrid.llm.frames import column_named, per_cogroup, per_group, shuffle_width
-from chargegrid.llm.words import odd_multipliers, run_hashes, split_words
+from chargegrid.llm.relay import MESSAGE, Merger, Network, Question, read_answers, squeeze, unsqueeze
+from chargegrid.llm.words import Words, odd_multipliers, run_hashes, split_words
 
-# The sketch has this many rows, each with a counter for every two bytes of text or about three for every window.
-_SKETCH_DEPTH, _BYTES_PER_COUNTER = 3, 2
+# The sketch has this many rows, each with at least this many counters for every window.
+_SKETCH_DEPTH, _COUNTERS_PER_WINDOW = 3, 3
+# A window's key in the sketch has this many bits more than it takes to number the corpus's bytes.
+_SPARE_KEY_BITS = 3
 # Less text than this is not worth a task of its own.
 _FEWEST_BYTES = 2**16
 _LAST_ID = np.iinfo(np.int64).max
 
-# What blocks and shards send each other. The binary columns are packed arrays.
-_SKETCH = "block int, shard int, keys binary"
-_SUSPECTS = "block int, shard int, fingerprints binary, doc_ids binary, places binary, settled binary"
-_ANSWER = "block int, shard int, answer binary"
 _CLEANED = "text string, n_words bigint, n_removed bigint"
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 20, counts: bool = True, block_bytes: int = 2**22, shard_bytes: int = 2**24
+    docs: DataFrame, window: int = 20, counts: bool = True, block_bytes: int = 2**22
 ) -> DataFrame:
     """Remove from ``text`` each word covered by ``window`` consecutive words that also start earlier in the corpus.
 
     Earlier means at a lesser ``doc_id``, or sooner in the same text; windows are judged on the input. A removed word
     takes the white space after it along, and all else stays as it was. With ``counts``, ``n_words`` and ``n_removed``
-    are added. A null text stays null and has no words. A null id comes after all others, and rows that share an id are
-    ordered by their content, so only one of two repeated rows keeps its passages. Other columns pass through unless
-    they have an output's name.
+    are added. A null text stays null and has no words, and a very long one is searched whole. A null id comes after all
+    others, and rows that share an id are ordered by a hash of their text, so only one of two repeated rows keeps its
+    passages. Other columns pass through unless they have an output's name. An empty table stays empty.
 
-    A task holds ``block_bytes`` of text or the windows of ``shard_bytes``. Raise both as far as memory allows on a very
-    large corpus: each block sends one row to each shard.
+    A task holds about ``block_bytes`` of text at a time, whatever the size of the corpus.
     """
     if window < 1:
         raise ValueError("a window must have at least one word")
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
-    fewest = min(shuffle_width(docs), size // _FEWEST_BYTES + 1)
-    blocks, shards = (max(fewest, math.ceil(size / limit)) for limit in (block_bytes, shard_bytes))
-    steps = _Steps(window, shards, width_bits=(size // shards // _BYTES_PER_COUNTER + 1).bit_length())
+    tasks = min(shuffle_width(docs), size // _FEWEST_BYTES + 1)
+    network = Network.of_at_least(max(tasks, math.ceil(size / block_bytes)), tasks)
+    steps = _Steps(network, window, key_bits=min(size.bit_length() + _SPARE_KEY_BITS, 64))
 
     others = [name for name in docs.columns if name != "text"]
     carried = F.struct(*(column_named(name).alias(f"column_{at}") for at, name in enumerate(others)))
     ordered = docs.select(
-        F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc_id"),
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**32)).alias("lot"),
         F.isnotnull("text").alias("has_text"),
         carried.alias("carried"),
         "text",
     )
-    # Steps 1, 3 and 5 read the same columns, so Spark runs this exchange once and reuses it.
-    by_block = with_compressed_text(ordered).repartitionById(blocks, "block").groupBy("block")
+    # Blocks are ranges of lots, so rows that share an id come in the same order however many blocks there are.
+    dealt = ordered.withColumn("node", F.shiftright(F.col("lot") * network.nodes, 32).cast("int"))
+    # All three steps read the same columns, so Spark runs this exchange once and reuses it.
+    by_block = network.by_node(with_compressed_text(dealt))
 
-    def ask_shards(questions: DataFrame, answer) -> DataFrame:
-        answers = per_group(questions.repartitionById(shards, "shard").groupBy("shard"), answer, _ANSWER)
-        return answers.repartitionById(blocks, "block").groupBy("block")
-
-    estimates = ask_shards(per_group(by_block, steps.sketch_block, _SKETCH), steps.merge_sketches)
-    repeats = ask_shards(per_cogroup(by_block, estimates, steps.send_suspects, _SUSPECTS), steps.group_suspects)
+    estimates = network.ask(per_group(by_block, steps.send_sketch, MESSAGE), MAY_OCCUR_TWICE)
+    repeats = network.ask(per_cogroup(by_block, estimates, steps.send_suspects, MESSAGE), STARTS_EARLIER)
     result = T.StructType([ordered.schema["carried"], *T.StructType.fromDDL(_CLEANED)])
     cleaned = per_cogroup(by_block, repeats, steps.remove_words, result)
 
@@ -91,84 +86,79 @@ def remove_repeated_passages(
     return cleaned.select(*(restored[name].alias(name) for name in docs.columns if name.lower() not in added), *added)
 
 
-@dataclass(frozen=True)
-class _Windows:
-    """A block's windows in corpus order.
+def _merge_sketches(keys: np.ndarray) -> Merger:
+    """A sparse sketch lists its keys in order, and twice where the count is two or more."""
+    order = np.argsort(keys[0])
+    is_listed = _first_two(keys[0, order])
+    proxies = np.empty_like(order)
+    proxies[order] = np.cumsum(is_listed) - 1
+    return Merger(order[is_listed], proxies, np.zeros(len(order), bool))
 
-    An address is a shard and a 32-bit key there. With the 64-bit check, a window is known by 96 bits within its shard.
-    """
 
-    places: np.ndarray  # the number of the window's first word within the block
-    addresses: np.ndarray
-    checks: np.ndarray
-    word_bounds: np.ndarray
+def _exceeds_one(keys: np.ndarray) -> np.ndarray:
+    """Add the keys into dense counters, and tell for each whether all its counters exceed one."""
+    width_bits, exceeds = (_COUNTERS_PER_WINDOW * keys.shape[1]).bit_length(), True
+    for multiplier in odd_multipliers(_SKETCH_DEPTH, "sketch"):
+        cells = (keys[0] * multiplier >> np.uint64(64 - width_bits)).view(np.int64)
+        counters = np.zeros(2**width_bits, np.uint32)
+        np.add.at(counters, cells, np.uint32(1))
+        exceeds &= counters[cells] > 1
+    return exceeds
+
+
+def _group_suspects(suspects: np.ndarray) -> Merger:
+    """Of the suspects with one 96-bit fingerprint, all but the first with the least document id are repeats."""
+    order = np.argsort(suspects[2].view(np.int64), kind="stable")
+    fingerprints = pack(suspects[:2].T[order].ravel(), 2 * np.arange(len(order) + 1))
+    # Groups are numbered as they first appear.
+    groups = fingerprints.dictionary_encode().indices.to_numpy()
+    firsts = order[changes(np.maximum.accumulate(groups))]
+    proxies, is_repeat = np.empty_like(order), np.ones(len(order), bool)
+    proxies[order], is_repeat[firsts] = groups, False
+    return Merger(firsts, proxies, is_repeat)
+
+
+MAY_OCCUR_TWICE = Question(_merge_sketches, _exceeds_one)
+STARTS_EARLIER = Question(_group_suspects, lambda suspects: _group_suspects(suspects).settled)
 
 
 @dataclass(frozen=True)
 class _Steps:
-    """The five steps, each on one block or one shard."""
+    """What a block does before, between and after the two questions."""
 
+    network: Network
     window: int
-    shards: int
-    width_bits: int
-
-    def sketch_block(self, docs: pa.Table) -> pa.Table:
-        """The block's sketch: its sorted keys, a key that occurs more than once being listed twice."""
-        addresses = np.sort(self._windows(_in_order(docs)).addresses)
-        listed = addresses[_first_two(addresses)]
-        shards, bounds = _runs(listed >> 32)
-        return _messages(docs["block"][0].as_py(), shards, keys=pack(listed.astype(np.uint32), bounds))
-
-    def merge_sketches(self, sketches: pa.Table) -> pa.Table:
-        """For each block, a bit for each key that it listed: whether all the key's counters exceed one."""
-        keys, bounds = unpack(sketches["keys"], np.uint32)
-        repeated = np.ones(len(keys), bool)
-        for multiplier in odd_multipliers(_SKETCH_DEPTH, "sketch"):
-            cells = (keys * multiplier >> np.uint64(64 - self.width_bits)).astype(np.int64)
-            counters = np.zeros(2**self.width_bits, np.uint32)
-            np.add.at(counters, cells, np.uint32(1))
-            repeated &= counters[cells] > 1
-        bits = pa.array([np.packbits(part).tobytes() for part in np.split(repeated, bounds[1:-1])], pa.binary())
-        return sketches.select(["block", "shard"]).append_column("answer", bits)
+    key_bits: int
+
+    def send_sketch(self, docs: pa.Table) -> pa.Table:
+        words = split_words(decompress(docs["text"]))
+        keys = np.sort(self._keys(self._window_hashes(words.hashes()[0], "route")[self._places(words)]))
+        return self.network.send(docs["node"][0].as_py(), keys[:, _first_two(keys[0])])
 
     def send_suspects(self, docs: pa.Table, estimates: pa.Table) -> pa.Table:
-        """The first occurrence in the block of each suspect. Later ones are ``settled`` as repeats already."""
+        """The block's first occurrence of each suspect. A note keeps all suspects' places, and the ways they went."""
         docs = _in_order(docs)
-        windows, block = self._windows(docs), docs["block"][0].as_py()
-        suspects = np.flatnonzero(_estimated_repeated(windows.addresses, estimates))
-        halves = (windows.addresses[suspects], windows.checks[suspects], windows.checks[suspects] >> 32)
-        fingerprints = np.stack(halves, axis=1, dtype=np.uint32, casting="unsafe")
-        is_first = ~_has_earlier(fingerprints, suspects)
-        settled = windows.places[suspects[~is_first]]
-
-        by_shard = np.flatnonzero(is_first)[np.argsort(halves[0][is_first] >> 32, kind="stable")]
-        shards, bounds = _runs(halves[0][by_shard] >> 32)
-        places = windows.places[suspects[by_shard]]
-        doc_ids = docs["doc_id"].to_numpy()[np.searchsorted(windows.word_bounds, places, side="right") - 1]
-        # The settled places go along in one more row, which a shard just hands back.
-        shards, bounds = np.append(shards, block % self.shards), np.append(bounds, bounds[-1])
-        return _messages(
-            block,
-            shards,
-            fingerprints=pack(fingerprints[by_shard].ravel(), 3 * bounds),
-            doc_ids=pack(doc_ids, bounds),
-            places=pack(places, bounds),
-            settled=pack(settled, np.append(np.zeros(len(shards), int), len(settled))),
-        )
-
-    def group_suspects(self, suspects: pa.Table) -> pa.Table:
-        """For each block, the places of its windows that also start earlier."""
-        doc_ids, bounds = unpack(suspects["doc_ids"], np.int64)
-        is_repeat = _has_earlier(unpack(suspects["fingerprints"], np.uint32)[0].reshape(-1, 3), doc_ids)
-        repeats = pack(unpack(suspects["places"], np.uint32)[0][is_repeat], bounds_of(is_repeat)[bounds])
-        answers = pc.binary_join_element_wise(repeats, suspects["settled"].cast(pa.binary()), b"")
-        return suspects.select(["block", "shard"]).append_column("answer", answers).filter(pc.not_equal(answers, b""))
+        words = split_words(decompress(docs["text"]))
+        places, (route_hashes, check_hashes) = self._places(words), words.hashes()
+        routes = self._window_hashes(route_hashes, "route")[places]
+        keys = self._keys(routes)
+        sketch = _merge_sketches(keys)
+        is_suspect = read_answers(estimates, self.network.digits(keys[:, sketch.passed]))[sketch.proxies]
+
+        places = places[is_suspect]
+        checks = self._window_hashes(check_hashes, "check")[places] >> 32
+        doc_ids = docs["doc_id"].to_numpy()[np.searchsorted(words.bounds, places, side="right") - 1]
+        suspects = np.stack([routes[is_suspect], checks, doc_ids.view(np.uint64)])
+        is_first = ~_group_suspects(suspects).settled
+        note = np.stack([places, is_first, self.network.digits(suspects) * is_first]).astype(np.uint64)
+        firsts = suspects.compress(is_first, axis=1)
+        return self.network.send(docs["node"][0].as_py(), firsts, note=squeeze(note) if len(places) else None)
 
     def remove_words(self, docs: pa.Table, repeats: pa.Table) -> pa.Table:
         docs = _in_order(docs)
         texts = decompress(docs["text"])
         words, (data, text_bounds) = split_words(texts), unpack(texts)
-        places = unpack(repeats["answer"], np.uint32)[0].astype(np.int64)
+        places = _repeated_places(repeats)
         removed = _covered(places, places + self.window, len(words.starts))
 
         text_ends = np.repeat(text_bounds[1:], np.diff(words.bounds))
@@ -184,20 +174,20 @@ class _Steps:
             }
         )
 
-    def _windows(self, docs: pa.Table) -> _Windows:
-        words = split_words(decompress(docs["text"]))
-        places = ranges(words.bounds[:-1], np.maximum(np.diff(words.bounds) - self.window + 1, 0))
-        routes, checks = (
-            run_hashes(hashes, odd_multipliers(self.window, purpose))[places]
-            for hashes, purpose in zip(words.hashes(), ("route", "check"))
-        )
-        addresses = (routes >> 32) * np.uint64(self.shards) >> 32 << 32 | routes & 0xFFFFFFFF
-        return _Windows(places.astype(np.uint32), addresses, checks, words.bounds)
+    def _places(self, words: Words) -> np.ndarray:
+        """The number, within the block, of each window's first word."""
+        return ranges(words.bounds[:-1], np.maximum(np.diff(words.bounds) - self.window + 1, 0))
+
+    def _window_hashes(self, word_hashes: np.ndarray, purpose: str) -> np.ndarray:
+        return run_hashes(word_hashes, odd_multipliers(self.window, purpose))
+
+    def _keys(self, routes: np.ndarray) -> np.ndarray:
+        return routes[None] & np.uint64(2**64 - 2 ** (64 - self.key_bits))
 
 
 def _in_order(docs: pa.Table) -> pa.Table:
     """The block in an order that does not depend on how its rows arrived."""
-    return docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    return docs.sort_by([(name, "ascending") for name in ("doc_id", "lot", "text")])
 
 
 def _first_two(sorted_values: np.ndarray) -> np.ndarray:
@@ -206,34 +196,13 @@ def _first_two(sorted_values: np.ndarray) -> np.ndarray:
     return chosen
 
 
-def _runs(sorted_values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values and the bounds of their runs."""
-    starts = np.flatnonzero(changes(sorted_values))
-    return sorted_values[starts].astype(np.int32), np.append(starts, len(sorted_values))
-
-
-def _messages(block: int, shards: np.ndarray, **contents: pa.Array) -> pa.Table:
-    return pa.table({"block": np.full(len(shards), block, np.int32), "shard": shards.astype(np.int32), **contents})
-
-
-def _estimated_repeated(addresses: np.ndarray, estimates: pa.Table) -> np.ndarray:
-    """Spread the shards' bits, which follow the keys as the block listed them, over the block's windows."""
-    order = np.argsort(addresses)
-    is_listed = _first_two(addresses[order])
-    _, listed_bounds = _runs(addresses[order[is_listed]] >> 32)
-    packed, byte_bounds = unpack(estimates.sort_by("shard")["answer"])
-    bits = np.unpackbits(packed)[ranges(8 * byte_bounds[:-1], np.diff(listed_bounds))]
-    repeated = np.empty(len(addresses), bool)
-    repeated[order] = bits[np.cumsum(is_listed) - 1]
-    return repeated
-
-
-def _has_earlier(fingerprints: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """Whether the same fingerprint also occurs with a lesser rank."""
-    groups = pack(fingerprints.ravel(), 3 * np.arange(len(ranks) + 1)).dictionary_encode().indices.to_numpy()
-    least = np.full(len(ranks), _LAST_ID)
-    np.minimum.at(least, groups, ranks)
-    return ranks > least[groups]
+def _repeated_places(answers: pa.Table) -> np.ndarray:
+    if not len(answers):
+        return np.empty(0, np.int64)
+    places, is_first, digits = unsqueeze(answers["note"].drop_null()[0].as_py())
+    is_repeat = is_first == 0
+    is_repeat[~is_repeat] = read_answers(answers, digits[~is_repeat].astype(np.uint16))
+    return places[is_repeat].astype(np.int64)
 
 
 def _covered(starts: np.ndarray, ends: np.ndarray, size: int, depth: np.dtype = np.int32) -> np.ndarray:

@@ -4,12 +4,12 @@ import re
 from random import Random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from chargegrid.llm.substring_dedup import _Steps, remove_repeated_passages
-from tests.helpers import plan_of, records, tuples
+from chargegrid.llm import relay
+from chargegrid.llm.substring_dedup import MAY_OCCUR_TWICE, remove_repeated_passages
+from tests.helpers import plan_of, records, tuples, work_done
 from tests.llm.corpus import ODD_TEXTS, assert_passed_through, documents, prose, with_clashes
 
 
@@ -28,8 +28,9 @@ def kept_words(texts, window):
         yield [word for at, word in enumerate(words) if at not in covered]
 
 
-@pytest.mark.parametrize("window, sizes", [(20, {}), (3, {"block_bytes": 30_000, "shard_bytes": 40_000}), (1, {})])
-def test_exactly_the_later_occurrences_go(spark, window, sizes):
+@pytest.mark.parametrize("window, sizes", [(20, {}), (3, {"block_bytes": 30_000}), (1, {}), (5, {"block_bytes": 5000})])
+def test_exactly_the_later_occurrences_go(spark, monkeypatch, window, sizes):
+    monkeypatch.setattr(relay, "FAN_OUT", 4)
     common, long = prose(1, 60), prose(2, 50_000)
     texts = [
         *ODD_TEXTS * 2,
@@ -71,9 +72,35 @@ def test_the_texts_are_shuffled_once(spark, small_data):
     assert plan_of(cleaned).partition("== Initial Plan ==")[0].count("FileScan") == 1
 
 
+def test_rows_without_an_id_spread_over_the_blocks_and_keep_one_order(spark):
+    docs = documents(spark, [(None, f"{prose(seed, 30)} {prose(0, 25)}") for seed in range(1, 200)])
+    one, many = (remove_repeated_passages(docs, block_bytes=size) for size in (2**22, 2000))
+    assert tuples(one) == tuples(many) and many.where("n_removed = 0").count() == 1
+    assert many.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 60
+
+
+def test_twice_the_corpus_exchanges_about_twice_the_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(relay, "FAN_OUT", 4)
+
+    def exchanged(count):
+        docs = documents(spark, ((seed, f"{prose(seed, 100)} {prose(seed // 2, 60)}") for seed in range(count)))
+        with work_done(spark, tmp_path) as work:
+            records(remove_repeated_passages(docs, block_bytes=8000))
+        return work.rows_shuffled - count
+
+    assert exchanged(800) < 2.5 * exchanged(400)
+
+
+@pytest.mark.parametrize("terabytes", [0.001, 1, 100])
+def test_a_block_sends_a_bounded_number_of_rows_at_any_size(terabytes):
+    blocks = int(terabytes * 10**12) // 2**22
+    network = relay.Network.of_at_least(blocks, tasks=200)
+    assert blocks <= network.nodes < 1.1 * blocks and sum(network.radices) <= 2 * relay.FAN_OUT
+
+
 def test_the_merged_sketch_passes_every_repeat_and_few_others():
-    keys = np.random.default_rng(0).choice(2**32, 20_000, replace=False).astype(np.uint32)
-    sketches = pa.table({"block": [0, 1], "shard": [0, 0], "keys": [keys.tobytes(), keys[:1000].tobytes()]})
-    answer = _Steps(window=20, shards=1, width_bits=16).merge_sketches(sketches)["answer"][0].as_py()
-    passed = np.unpackbits(np.frombuffer(answer, np.uint8))
-    assert passed[:1000].all() and passed[1000:].mean() < 0.04
+    keys = np.random.default_rng(0).choice(2**32, 20_000, replace=False).astype(np.uint64) << 32
+    items = np.concatenate([keys, keys[:1000], keys[:500]])[None]
+    merger = MAY_OCCUR_TWICE.merge(items)
+    passed = MAY_OCCUR_TWICE.decide(relay.unsqueeze(relay.squeeze(items[:, merger.passed])))[merger.proxies]
+    assert len(merger.passed) == 21_000 and passed[:1000].all() and passed[1000:20_000].mean() < 0.04
