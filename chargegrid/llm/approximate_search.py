@@ -1,65 +1,38 @@
 """Approximate nearest neighbours through a k-means tree whose search width is calibrated to a recall.
 
-The tree is fitted on a bounded sample and travels with the tasks; every vector is filed under a leaf. The leaves are
-laid end to end and cut into cells of equal size, so a leaf with a third of all vectors just spans many cells. A query
-goes only to the cells that hold its leaves, and is scored only against those leaves.
+Every vector is filed in a ``vector_index``. A query goes best bin first through the subtrees on its way, reaches only
+the cells within its width, and is scored only against the leaves that it visits there.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargegrid.llm.arrays import as_lists, bounds_of, changes, ranges, whole
-from chargegrid.llm.frames import with_fields
-from chargegrid.llm.kmeans_tree import KMeansTree
-from chargegrid.llm.vectors import as_matrix, best_hits, inner_products, ranked, usable_vectors, width_of
-from chargegrid.operators.scaling import lookup, settle
+from chargegrid.llm.vector_index import Cell, TreeShape, VectorIndex, build_index, leaves_within, route, visit
+from chargegrid.llm.vectors import as_matrix, best_hits, inner_products, ranked, usable_vectors
+from chargegrid.operators.scaling import settle
 
-# A task scores about this many queries against a cell of about this many vectors, a few hundred queries at a time.
-TEAM_QUERIES, CELL_VECTORS = 4096, 8192
 _QUERIES_AT_ONCE = 256
-# A leaf's centre is the mean of up to this many sampled vectors at least, however large the table.
-_SAMPLED_PER_LEAF = 16
-# Each step of the calibration visits this many times more leaves.
-_WIDENING = 1.05
-
-_STOPS = "id bigint, vector array<double>, cell bigint, leaves array<int>"
-_HITS = "query_id bigint, vec_id bigint, score double"
+_HITS = "query_id bigint, vec_id bigint, score double, effort double"
 
 
 @dataclass(frozen=True)
-class TreeSearch:
-    """The tree is fitted on at most ``fit_sample`` vectors, aiming at leaves of up to ``leaf_vectors``.
-
-    The search is widened until the recall measured on at most ``calibration_sample`` queries, less two standard errors,
-    reaches ``recall``.
+class TreeSearch(TreeShape):
+    """The search is widened until the recall measured on at most ``calibration_sample`` queries, less two standard
+    errors, reaches ``recall``.
     """
 
     recall: float = 0.95
-    branching: int = 32
-    leaf_vectors: int = 128
-    fit_sample: int = 32_768
     calibration_sample: int = 256
 
 
-class TreeIndex(NamedTuple):
-    """A tree, its leaves' bounds when they are laid end to end, and all vectors as ``id, vector, leaf, cell``."""
-
-    tree: KMeansTree
-    leaf_bounds: np.ndarray
-    vectors: DataFrame
-
-
 def nearest_neighbours(
     queries: DataFrame, candidates: DataFrame, k: int, settings: TreeSearch = TreeSearch()
 ) -> DataFrame:
@@ -75,125 +48,52 @@ def nearest_neighbours(
     is_not_zero = F.exists("vector", lambda component: component != 0)
     index = build_index(usable_vectors(candidates, is_not_zero), settings)
     asked = settle(usable_vectors(queries, is_not_zero)).rows
-    return search(index, asked, k, calibrate(index, asked, k, settings))
-
-
-def build_index(vectors: DataFrame, settings: TreeSearch = TreeSearch()) -> TreeIndex:
-    """Fit a tree and file every ``id, vector`` under one of its leaves."""
-    stored = settle(vectors)
-    sample = _sample(stored.rows, settings.fit_sample).toArrow()["vector"]
-    points = as_matrix(sample, width_of(sample)) if stored.size else np.zeros((1, 1))
-    leaf_size = max(_SAMPLED_PER_LEAF, settings.leaf_vectors * len(sample) / max(stored.size, 1))
-    tree = KMeansTree(points, leaf_size, settings.branching)
-
-    def kernel(batch: pa.Array) -> list[pa.Array]:
-        return [pa.array(tree.assign(as_matrix(batch, tree.width)))]
-
-    filed = settle(with_fields(stored.rows, F.col("vector"), lambda: kernel, leaf="int")).rows
-    # There are no more leaves than sampled vectors, which bounds what is collected and broadcast here.
-    counts = dict(filed.groupBy("leaf").count().collect())
-    sizes = np.array([counts.get(leaf, 0) for leaf in range(tree.leaves)])
-    layout = pa.table({"leaf": np.arange(tree.leaves, dtype=np.int32), "first": bounds_of(sizes)[:-1], "size": sizes})
-    placed = filed.join(F.broadcast(vectors.sparkSession.createDataFrame(layout)), "leaf").selectExpr(
-        "id", "vector", "leaf", f"(first + pmod(xxhash64(id, leaf), size)) DIV {CELL_VECTORS} AS cell"
-    )
-    return TreeIndex(tree, bounds_of(sizes), placed)
-
-
-def calibrate(index: TreeIndex, queries: DataFrame, k: int, settings: TreeSearch = TreeSearch()) -> int:
-    """The number of leaves to visit, judged against the true neighbours of a sample of the queries."""
-    sample = _sample(queries, settings.calibration_sample).toArrow()
-    truth = search(index, queries.sparkSession.createDataFrame(sample), k, index.tree.leaves)
-    found_in = index.vectors.selectExpr("id AS vec_id", "leaf").join(F.broadcast(truth), "vec_id").toArrow()
-    query_ids, leaves = found_in["query_id"].to_numpy(), found_in["leaf"].to_numpy()
-
-    turns = []
-    for query_id, query in zip(sample["id"].to_numpy(), as_matrix(sample["vector"], index.tree.width)):
-        if query_id in query_ids:
-            turns.append(np.argsort(list(index.tree.best_bins(query)))[leaves[query_ids == query_id]])
-
-    visits = 1
-    while turns and visits < index.tree.leaves:
-        recalls = np.array([np.mean(turn < visits) for turn in turns])
-        if recalls.mean() - 2 * recalls.std() / math.sqrt(len(recalls)) >= settings.recall:
-            break
-        visits = math.ceil(visits * _WIDENING)
-    return min(visits, index.tree.leaves)
+    return search(index, asked, k, calibrate(index, asked, k, settings)).drop("effort")
 
 
-def search(index: TreeIndex, queries: DataFrame, k: int, visits: int) -> DataFrame:
-    """Search the first ``visits`` leaves of each ``id, vector``, and more for as long as they hold too few vectors."""
-    router = _Router(index.tree, index.leaf_bounds, CELL_VECTORS, k, visits)
-    stops = settle(queries.select("id", "vector").mapInArrow(router.stops, _STOPS)).rows
-    teams = settle(stops.groupBy("cell").agg(F.ceil(F.count("*") / TEAM_QUERIES).alias("teams")))
-    asking, answering = (lookup(rows, teams.rows, ["cell"], "inner", teams.size) for rows in (stops, index.vectors))
-    asking = asking.withColumn("team", F.expr("pmod(xxhash64(id), teams)"))
-    answering = answering.withColumn("team", F.expr("explode(sequence(0L, teams - 1))"))
-    tiles = asking.groupBy("cell", "team").cogroup(answering.groupBy("cell", "team"))
-    return ranked(tiles.applyInArrow(lambda asked, held: _search_cell(asked, held, k), _HITS), k)
+def calibrate(index: VectorIndex, queries: DataFrame, k: int, settings: TreeSearch = TreeSearch()) -> float:
+    """The least width that finds enough of the true neighbours of a sample of the queries."""
+    sample = queries.orderBy(F.xxhash64("id"), "id").limit(settings.calibration_sample)
+    truth = search(index, sample, k, math.inf).select("query_id", "effort").toArrow()
+    efforts, (_, askers) = truth["effort"].to_numpy(), np.unique(truth["query_id"].to_numpy(), return_inverse=True)
+    for width in np.unique(efforts).tolist():
+        recalls = np.bincount(askers, efforts <= width) / np.bincount(askers)
+        if recalls.mean() - 2 * recalls.std() / math.sqrt(len(recalls)) >= settings.recall:
+            return width
+    return math.inf
 
 
-def _sample(vectors: DataFrame, size: int) -> DataFrame:
-    return vectors.orderBy(F.xxhash64("id"), "id").limit(size)
+def search(index: VectorIndex, queries: DataFrame, k: int, width: float) -> DataFrame:
+    """The best ``k`` in the leaves that each ``id, vector`` reaches within ``width``, with the ``effort`` of each."""
+    return ranked(visit(index.cells.rows, route(index, queries, k, width), partial(_search_cell, k, width), _HITS), k)
 
 
-@dataclass(frozen=True)
-class _Router:
-    tree: KMeansTree
-    leaf_bounds: np.ndarray
-    cell_vectors: int
-    k: int
-    visits: int
-
-    def stops(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each cell that a query must go to, with the leaves that it visits there."""
-        sizes = np.diff(self.leaf_bounds).tolist()
-        for queries in batches:
-            for number, query in enumerate(as_matrix(queries["vector"], self.tree.width)):
-                leaves = self._leaves_for(query, sizes)
-                first_cells = self.leaf_bounds[leaves] // self.cell_vectors
-                spans = (self.leaf_bounds[leaves + 1] - 1) // self.cell_vectors - first_cells + 1
-                cells = ranges(first_cells, spans)
-                starts = np.flatnonzero(changes(cells))
-                rows = queries.take(np.full(len(starts), number)).append_column("cell", pa.array(cells[starts]))
-                yield rows.append_column("leaves", as_lists(np.repeat(leaves, spans), np.append(starts, len(cells))))
-
-    def _leaves_for(self, query: np.ndarray, sizes: list[int]) -> np.ndarray:
-        chosen, held = [], 0
-        for turn, leaf in enumerate(self.tree.best_bins(query)):
-            if turn >= self.visits and held > self.k:
-                break
-            if sizes[leaf]:
-                chosen.append(leaf)
-                held += sizes[leaf]
-        return np.array(sorted(chosen), np.int32)
-
-
-def _search_cell(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
+def _search_cell(k: int, width: float, queries: pa.Table, held: pa.Table) -> pa.Table:
     """Each query's best ``k`` among the cell's vectors in the leaves that it visits."""
-    found = [best_hits(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), k)]
-    vectors, width = vectors.sort_by("leaf"), width_of(queries["vector"], vectors["vector"])
-    right, vec_ids = as_matrix(vectors["vector"], width), vectors["id"].to_numpy()
-    for first in range(0, len(queries) if len(vectors) else 0, _QUERIES_AT_ONCE):
-        some = queries[first : first + _QUERIES_AT_ONCE]
-        left, query_ids = as_matrix(some["vector"], width), some["id"].to_numpy()
-        scores = _leaf_scores(left, whole(some["leaves"]), right, vectors["leaf"].to_numpy())
-        scores[query_ids[:, None] == vec_ids] = -np.inf
-        # Matrix products round differently from place to place, so whatever is that close to the k-th is scored again.
-        rounding = 4 * width * np.finfo(float).eps * np.abs(left).sum(axis=1) * np.abs(right).max()
-        kth = np.partition(scores, -min(k, len(right)))[:, -min(k, len(right))]
-        query, vector = np.nonzero(~(scores < (kth - rounding)[:, None]) & (scores != -np.inf))
-        found.append(best_hits(query_ids[query], vec_ids[vector], inner_products(left, right, query, vector), k))
+    found = [best_hits(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), k, effort=np.empty(0))]
+    for payload in held["payload"]:
+        cell = Cell.unpacked(payload, k)
+        firsts = range(0, len(queries), _QUERIES_AT_ONCE)
+        found += [_search_leaves(k, width, queries[first : first + _QUERIES_AT_ONCE], cell) for first in firsts]
     return pa.concat_tables(found)
 
 
-def _leaf_scores(queries: np.ndarray, visits: pa.Array, vectors: np.ndarray, sorted_leaves: np.ndarray) -> np.ndarray:
-    """Scores by query and vector, with one matrix product for each leaf; minus infinity where a leaf is not visited."""
-    scores = np.full((len(queries), len(vectors)), -np.inf)
-    leaves = visits.flatten().to_numpy()
-    order = np.argsort(leaves, kind="stable")
-    visitors = np.repeat(np.arange(len(queries)), pc.list_value_length(visits).to_numpy())[order]
-    for start, stop in pairwise([*np.flatnonzero(changes(leaves[order])), len(order)]):
-        held = slice(*np.searchsorted(sorted_leaves, leaves[order[start]] + np.arange(2)))
-        scores[visitors[start:stop], held] = queries[visitors[start:stop]] @ vectors[held].T
-    return scores
+def _search_leaves(k: int, width: float, queries: pa.Table, cell: Cell) -> pa.Table:
+    left, right = as_matrix(queries["vector"], cell.tree.width), cell.vectors
+    query_ids, efforts = queries["id"].to_numpy(), queries["effort"].to_numpy()
+    turns = np.zeros((len(left), len(cell.tree.sizes)), np.int32)
+    for row, leaves in zip(turns, leaves_within(k, width, cell.tree, left, efforts)):
+        row[leaves] = np.arange(1, len(leaves) + 1)
+
+    scores = np.full((len(left), len(right)), -np.inf)
+    for leaf in np.flatnonzero(turns.any(axis=0)):
+        visitors, held = np.flatnonzero(turns[:, leaf]), slice(*np.searchsorted(cell.leaves, [leaf, leaf + 1]))
+        scores[visitors, held] = left[visitors] @ right[held].T
+    scores[query_ids[:, None] == cell.ids] = -np.inf
+
+    # Matrix products round differently from place to place, so whatever is that close to the k-th is scored again.
+    rounding = 4 * cell.tree.width * np.finfo(float).eps * np.abs(left).sum(axis=1) * np.abs(right).max()
+    kth = np.partition(scores, -min(k, len(right)))[:, -min(k, len(right))]
+    query, vector = np.nonzero(~(scores < (kth - rounding)[:, None]) & (scores != -np.inf))
+    exact, effort = inner_products(left, right, query, vector), efforts[query] * turns[query, cell.leaves[vector]]
+    return best_hits(query_ids[query], cell.ids[vector], exact, k, effort=effort)

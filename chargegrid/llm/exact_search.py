@@ -1,134 +1,207 @@
-"""Exact top-k inner-product search by the three-phase uniform threshold method (Cao and Wang, 2004).
+"""Exact top-k inner-product search by a three-phase uniform threshold (after Cao and Wang, 2004).
 
-A score is the sum of partial scores over slices of the dimensions, each slice giving one score list per query. The
-work is cut into tiles, each a block of queries against a block of candidates.
+The candidates are clustered into the cells of a ``vector_index``. Each cell is held by its own task and stands for one
+score list per query, of which as little as possible is ever computed:
 
-1. Every tile resolves the heads of its lists. The k-th best of those over all tiles is a safe cutoff.
-2. The cutoffs go back to every tile. A vector that reaches the cutoff has an equal share of it in some list, so only
-   the entries at or above that share are collected.
-3. An entry that was not collected is below the share, which bounds each score. Vectors whose bound reaches the cutoff
-   are resolved exactly, and only those that really reach it leave the task.
+1. Each query gathers the heads of the lists of its most promising cells. The k-th best of those is a safe cutoff.
+2. The same cutoff goes to every other list that could reach it. A ball around each leaf bounds its scores, so a query
+   is not even sent to most cells, and skips most leaves of the rest. In the leaves that remain, the leading dimensions
+   give a partial score, and the entries are collected that the length of the other dimensions could lift to the cutoff.
+3. Only those entries are resolved, by adding the other dimensions. The ones that reach the cutoff leave the task.
+
+No list is read in two phases, and no product is computed twice.
 """
 
 from __future__ import annotations
 
-import math
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark import Accumulator
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargegrid.llm.frames import per_cogroup
-from chargegrid.llm.vectors import as_matrix, best_hits, inner_products, ranked, usable_vectors, width_of
+from chargegrid.llm.arrays import as_lists, bounds_of, changes
+from chargegrid.llm.vector_index import Cell, TreeShape, VectorIndex, build_index, route, visit
+from chargegrid.llm.vectors import as_matrix, best_hits, ranked, usable_vectors
 from chargegrid.operators.scaling import settle
 
-# A tile has about this many queries and candidates. Its lists are made for a few queries at a time.
-TILE_QUERIES, TILE_CANDIDATES = 4096, 8192
-_QUERIES_AT_ONCE = 64
+# The balls of about this many cells make one page of the directory that the queries consult.
+PAGE_CELLS = 128
+# One dimension in so many, those in which a cell's vectors are shortest, is left for the third phase.
+_TAIL_SHARE = 8
+_QUERIES_AT_ONCE = 256
 
 _HITS = "query_id bigint, vec_id bigint, score bigint"
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 
 
-def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int, scale: int = 256, lists: int = 2) -> DataFrame:
+def exact_top_k(
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    scale: int = 256,
+    shape: TreeShape = TreeShape(),
+    products: Accumulator | None = None,
+) -> DataFrame:
     """``query_id, rank, vec_id, score`` for each query's ``k`` best candidates, or all if there are fewer.
 
     Both inputs have ``vec_id, embedding``; other columns are ignored. Each component x counts as floor(scale * x), and
     the score is the integer inner product, saturating at the limits of a 64-bit integer. Ties go to the lesser id, and
     a query never finds its own id. A shorter vector is padded with zeros. See :func:`usable_vectors` for null,
     non-finite and repeated rows. Without queries or candidates the result is empty.
-    """
-    if min(k, lists) < 1:
-        raise ValueError("k and the number of lists must be positive")
-    asked, stored = settle(usable_vectors(queries)), settle(usable_vectors(candidates))
-    counts = {
-        "query_block": max(1, math.ceil(asked.size / TILE_QUERIES)),
-        "candidate_block": max(1, math.ceil(stored.size / TILE_CANDIDATES)),
-    }
-
-    def tiled(vectors: DataFrame, own: str, every: str) -> GroupedData:
-        return (
-            vectors.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(counts[own])).cast("int"))
-            .withColumn(every, F.explode(F.sequence(F.lit(0), F.lit(counts[every] - 1))))
-            .groupBy(*counts)
-        )
-
-    phases, tiles = _Phases(k, scale, lists), tiled(stored.rows, "candidate_block", "query_block")
-    heads = per_cogroup(tiled(asked.rows, *counts), tiles, phases.list_heads, _HITS)
-    cutoffs = ranked(heads, k).where(F.col("rank") == k).selectExpr("query_id AS id", "score AS cutoff")
-    bounded = tiled(asked.rows.join(cutoffs, "id", "left"), *counts)
-    return ranked(per_cogroup(bounded, tiles, phases.resolve_above_cutoff, _HITS), k)
 
-
-@dataclass(frozen=True)
-class _Lists:
-    """Some queries of a tile, its candidates, and their ``partial`` scores by list, query and candidate."""
-
-    queries: pa.Table
-    candidate_ids: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-    partial: np.ndarray
-
-    def resolve(self, query: np.ndarray, candidate: np.ndarray, cutoffs: np.ndarray, k: int) -> pa.Table:
-        scores = inner_products(self.left, self.right, query, candidate)
-        scores = (scores.clip(_LOWEST, _HIGHEST) if scores.dtype == object else scores).astype(np.int64)
-        query_ids, vec_ids = self.queries["id"].to_numpy()[query], self.candidate_ids[candidate]
-        counts = (scores >= cutoffs[query]) & (query_ids != vec_ids)
-        return best_hits(query_ids[counts], vec_ids[counts], scores[counts], k)
+    The ``shape`` decides only how much is skipped. To see how much, give an accumulator for the ``products`` of two
+    components that scoring takes.
+    """
+    if k < 1:
+        raise ValueError("k must be positive")
+    phases, index = _Phases(k, scale, products), build_index(usable_vectors(candidates), shape)
+    asked = settle(usable_vectors(queries)).rows
+    homes = settle(route(index, asked, k, width=1)).rows
+    heads = settle(ranked(visit(index.cells.rows, homes, phases.list_heads, _HITS), k)).rows
+
+    cutoffs = heads.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS cutoff")
+    gathered = homes.groupBy("id").agg(F.collect_list("node").alias("gathered"))
+    stops = _lists_in_reach(index, asked.join(gathered, "id").join(cutoffs, "id", "left"), phases)
+    return ranked(heads.drop("rank").union(visit(index.cells.rows, stops, phases.collect_and_resolve, _HITS)), k)
+
+
+def _lists_in_reach(index: VectorIndex, queries: DataFrame, phases: _Phases) -> DataFrame:
+    """``id, vector, cutoff, node`` for each cell, not yet gathered, in which some leaf's bound reaches the cutoff."""
+    pages = index.cells.size // PAGE_CELLS + 1
+    balls = index.cells.rows.mapInArrow(phases.enclose_leaves, "cell string, balls binary")
+    directory = balls.withColumn("node", F.pmod(F.hash("cell"), F.lit(pages)))
+    readers = queries.withColumn("node", F.explode(F.sequence(F.lit(0), F.lit(pages - 1))))
+    schema = "id bigint, vector array<double>, cutoff bigint, gathered array<string>, reached array<string>"
+    looked_up = visit(directory, readers, phases.look_up, schema)
+    return looked_up.selectExpr("id", "vector", "cutoff", "explode(array_except(reached, gathered)) AS node")
 
 
 @dataclass(frozen=True)
 class _Phases:
+    """The per-task steps."""
+
     k: int
     scale: int
-    lists: int
+    products: Accumulator | None
 
-    def list_heads(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
+    def list_heads(self, queries: pa.Table, held: pa.Table) -> pa.Table:
         found = []
-        for lists in self._score_lists(queries, candidates):
+        for cell, left, right in self._operands(queries, held):
             # One more than k, since the query itself may be among them.
-            depth = min(self.k + 1, len(candidates))
-            is_head = np.zeros(lists.partial.shape, bool)
-            np.put_along_axis(is_head, np.argpartition(lists.partial, -depth)[..., -depth:], True, axis=2)
-            found.append(lists.resolve(*np.nonzero(is_head.any(axis=0)), np.full(len(lists.queries), _LOWEST), self.k))
+            depth = min(self.k + 1, len(right))
+            for first in range(0, len(left), _QUERIES_AT_ONCE):
+                scores = _saturated(left[first : first + _QUERIES_AT_ONCE] @ right.T)
+                query, entry = np.nonzero(scores >= np.partition(scores, -depth)[:, [-depth]])
+                found.append(self._best(queries["id"].to_numpy()[first + query], cell.ids[entry], scores[query, entry]))
+            self._count(len(left) * right.size)
         return _joined(found)
 
-    def resolve_above_cutoff(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        found = []
-        for lists in self._score_lists(queries, candidates):
-            cutoffs = lists.queries["cutoff"].fill_null(_LOWEST).to_numpy()
-            is_open = cutoffs == _LOWEST
-            shares = (cutoffs // self.lists + (cutoffs % self.lists > 0)).astype(lists.partial.dtype)
-            query, candidate = np.nonzero((lists.partial >= shares[:, None]).any(axis=0) | is_open[:, None])
-            bounds = np.maximum(lists.partial[:, query, candidate], shares[query] - 1).sum(axis=0)
-            hopeful = (bounds >= cutoffs[query]) | is_open[query]
-            found.append(lists.resolve(query[hopeful], candidate[hopeful], cutoffs, self.k))
+    def enclose_leaves(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            cells = (Cell.unpacked(payload, self.k) for payload in rows["payload"])
+            balls = [pickle.dumps(_balls(self._quantised(cell.vectors), cell)) for cell in cells]
+            yield pa.record_batch({"cell": rows["node"], "balls": pa.array(balls, pa.binary())})
+
+    def look_up(self, queries: pa.Table, page: pa.Table) -> pa.Table:
+        balls = [pickle.loads(payload) for payload in page["balls"].to_pylist()]
+        width = max((centres.shape[1] for centres, _ in balls), default=1)
+        left, cutoffs = self._quantised(as_matrix(queries["vector"], width)), _cutoffs(queries)
+        is_reached = np.zeros((len(queries), len(page)), bool)
+        for number, (centres, radii) in enumerate(balls):
+            is_reached[:, number] = _in_reach(left[:, : centres.shape[1]], cutoffs, centres, radii).any(axis=1)
+        names = page["cell"].take(np.nonzero(is_reached)[1]).combine_chunks()
+        reached = as_lists(names, bounds_of(is_reached.sum(axis=1)))
+        carried = queries.select(["id", "vector", "cutoff"])
+        return carried.append_column("gathered", queries["gathered"].cast(reached.type)).append_column("reached", reached)
+
+    def collect_and_resolve(self, queries: pa.Table, held: pa.Table) -> pa.Table:
+        found, query_ids, cutoffs = [], queries["id"].to_numpy(), _cutoffs(queries)
+        for cell, left, right in self._operands(queries, held):
+            is_needed = _in_reach(left.astype(float), cutoffs, *_balls(right.astype(float), cell))
+            (left_lead, left_tail), (right_lead, right_tail) = _split_dimensions(left, right)
+            for askers, (start, stop) in zip(map(np.flatnonzero, is_needed.T), pairwise(_leaf_bounds(cell))):
+                bounds = left_lead[askers] @ right_lead[start:stop].T
+                asker, entry = np.nonzero(bounds >= cutoffs[askers, None])
+                query, vector = askers[asker], start + entry
+                partial = bounds[asker, entry] - left_lead[query, -1] * right_lead[vector, -1]
+                scores = partial + (left_tail[query] * right_tail[vector]).sum(axis=1)
+                if (wins := scores >= cutoffs[query]).any():
+                    found.append(self._best(query_ids[query[wins]], cell.ids[vector[wins]], _saturated(scores[wins])))
+                self._count(bounds.size * (left_lead.shape[1] - 1) + len(query) * left_tail.shape[1])
         return _joined(found)
 
-    def _score_lists(self, queries: pa.Table, candidates: pa.Table) -> Iterator[_Lists]:
-        if not len(queries) or not len(candidates):
-            return
-        width = width_of(queries["vector"], candidates["vector"])
-        left, right = self._quantise(as_matrix(queries["vector"], width), as_matrix(candidates["vector"], width))
-        slices = np.array_split(right, self.lists, axis=1)
-        for first in range(0, len(left), _QUERIES_AT_ONCE):
-            some = slice(first, first + _QUERIES_AT_ONCE)
-            partial = [one @ other.T for one, other in zip(np.array_split(left[some], self.lists, axis=1), slices)]
-            yield _Lists(queries[some], candidates["id"].to_numpy(), left[some], right, np.stack(partial))
-
-    def _quantise(self, *matrices: np.ndarray) -> list[np.ndarray]:
-        """Whole numbers as doubles while every sum of products is exact in them, else as unbounded integers."""
+    def _operands(self, queries: pa.Table, held: pa.Table) -> Iterator[tuple[Cell, np.ndarray, np.ndarray]]:
+        """The cell, if there is one and a query. Both sides are doubles while sums stay exact, else unbounded integers."""
+        if len(queries) and len(held):
+            cell = Cell.unpacked(held["payload"][0], self.k)
+            left, right = map(self._quantised, (as_matrix(queries["vector"], cell.tree.width), cell.vectors))
+            if int(np.abs(left).max() + 1) * int(np.abs(right).max() + 1) * left.shape[1] >= 2**48:
+                left, right = map(np.frompyfunc(int, 1, 1), (left, right))
+            yield cell, left, right
+
+    def _quantised(self, matrix: np.ndarray) -> np.ndarray:
         limit = np.finfo(float).max / self.scale
-        left, right = (np.floor(self.scale * matrix.clip(-limit, limit)) for matrix in matrices)
-        if int(np.abs(left).max()) * int(np.abs(right).max()) * left.shape[1] < 2**50:
-            return [left, right]
-        return [np.frompyfunc(int, 1, 1)(matrix) for matrix in (left, right)]
+        return np.floor(self.scale * matrix.clip(-limit, limit))
+
+    def _best(self, query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray) -> pa.Table:
+        counts = query_ids != vec_ids
+        return best_hits(query_ids[counts], vec_ids[counts], scores[counts], self.k)
+
+    def _count(self, products: int) -> None:
+        if self.products is not None:
+            self.products.add(products)
+
+
+def _lengths(matrix: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
+
+
+def _leaf_bounds(cell: Cell) -> np.ndarray:
+    return np.append(np.flatnonzero(changes(cell.leaves)), len(cell.leaves))
+
+
+def _balls(vectors: np.ndarray, cell: Cell) -> tuple[np.ndarray, np.ndarray]:
+    """The centre and radius of a ball around each leaf's vectors, with a margin that covers all rounding in a bound."""
+    leaves = np.split(vectors, _leaf_bounds(cell)[1:-1])
+    centres = np.array([leaf.mean(axis=0) for leaf in leaves])
+    radii = np.array([_lengths(leaf - centre).max() for leaf, centre in zip(leaves, centres)])
+    return centres, radii + 1e-9 * (radii + _lengths(centres))
+
+
+def _in_reach(queries: np.ndarray, cutoffs: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """By query and ball: whether a vector inside may reach the cutoff. A bound that overflows rules nothing out."""
+    bounds = queries @ centres.T + np.outer(_lengths(queries), radii)
+    return (bounds >= cutoffs[:, None]) | ~np.isfinite(bounds)
+
+
+def _cutoffs(queries: pa.Table) -> np.ndarray:
+    """The cutoffs as doubles that are not above them. A missing one, or one that any score saturates to, stops nothing."""
+    exact = queries["cutoff"].fill_null(_LOWEST).to_numpy()
+    return np.where(exact == _LOWEST, -np.inf, np.nextafter(exact.astype(float), -np.inf))
+
+
+def _split_dimensions(*sides: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each side's leading dimensions followed by the length of the others, rounded up; and those others.
+
+    The product of two such leads is the partial score plus the most that the other dimensions can add. Unbounded
+    integers are rare, and all their dimensions lead.
+    """
+    if sides[0].dtype == object:
+        return [(np.column_stack([side, np.zeros(len(side), object)]), side[:, :0]) for side in sides]
+    tail, lead = np.split(np.argsort(_lengths(sides[-1].T)), [sides[-1].shape[1] // _TAIL_SHARE])
+    return [(np.column_stack([side[:, lead], np.ceil(_lengths(side[:, tail]))]), side[:, tail]) for side in sides]
+
+
+def _saturated(scores: np.ndarray) -> np.ndarray:
+    return (scores.clip(_LOWEST, _HIGHEST) if scores.dtype == object else scores).astype(np.int64)
 
 
 def _joined(found: list[pa.Table]) -> pa.Table:
     nothing = np.empty(0, np.int64)
-    return pa.concat_tables(found) if found else best_hits(nothing, nothing, nothing, 0)
+    return pa.concat_tables(found).combine_chunks() if found else best_hits(nothing, nothing, nothing, 0)

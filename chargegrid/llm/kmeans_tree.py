@@ -5,69 +5,79 @@ from __future__ import annotations
 import heapq
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 _LLOYD_ROUNDS = 8
-# A branch is expected to hold a leaf that scores this many standard deviations above its centre.
+# A node is expected to hold a vector that scores this many standard deviations above its centre.
 _OPTIMISM = 1.5
 
 
-@dataclass(frozen=True)
-class _Branch:
-    centres: np.ndarray
-    spreads: np.ndarray  # by child: the deviation per dimension of the leaf centres beneath it
-    children: list[_Branch | int]  # a leaf is its number
-
-
-class KMeansTree:
-    """A tree fitted on a sample. Leaves are numbered depth first, so those of one branch are consecutive."""
+class KMeansTree(NamedTuple):
+    """One task's tree. Nodes are numbered level by level from the root, 0, and each array has a row for each."""
 
-    def __init__(self, sample: np.ndarray, leaf_size: float, branching: int):
-        self.width = sample.shape[1]
-        self.leaves = 0
-        self._root, _ = self._grow(sample, leaf_size, branching, np.random.default_rng(0))
+    centres: np.ndarray
+    spreads: np.ndarray  # the deviation per dimension of the fitted points beneath
+    sizes: np.ndarray  # the number of those points
+    child_bounds: np.ndarray  # node i has the children child_bounds[i] to child_bounds[i + 1]; a leaf has none
+
+    @classmethod
+    def fit(cls, points: np.ndarray, leaf_size: float, branching: int) -> KMeansTree:
+        """Split until no leaf has more than ``leaf_size`` points, unless they cannot be told apart."""
+        random, groups, child_bounds = np.random.default_rng(0), [np.arange(len(points))], [1]
+        centres = [points.mean(axis=0)]
+        for rows in groups:
+            if len(rows) > leaf_size:
+                found = _k_means(points[rows], min(branching, math.ceil(len(rows) / leaf_size)), random)
+                nearest = _nearest(points[rows], found)
+                if len(used := np.unique(nearest)) > 1:
+                    groups += [rows[nearest == at] for at in used]
+                    centres += list(found[used])
+            child_bounds.append(len(groups))
+        spreads = np.sqrt([points[rows].var(axis=0).mean() for rows in groups])
+        return cls(np.array(centres), spreads, np.array(list(map(len, groups))), np.array(child_bounds))
+
+    @property
+    def width(self) -> int:
+        return self.centres.shape[1]
 
     def assign(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by taking the nearest centre at every level."""
         leaves = np.empty(len(vectors), np.int32)
-        waiting = [(self._root, np.arange(len(vectors)))]
+        waiting = [(0, np.arange(len(vectors)))]
         while waiting:
             node, rows = waiting.pop()
-            if isinstance(node, int):
+            first, last = self.child_bounds[node : node + 2]
+            if first == last:
                 leaves[rows] = node
-            elif len(rows):
-                nearest = _nearest(vectors[rows], node.centres)
-                waiting += [(child, rows[nearest == at]) for at, child in enumerate(node.children)]
+            else:
+                nearest = first + _nearest(vectors[rows], self.centres[first:last])
+                waiting += [(child, rows[nearest == child]) for child in np.unique(nearest)]
         return leaves
 
     def best_bins(self, query: np.ndarray) -> Iterator[int]:
         """Every leaf, the most promising first. Branches are opened only when they come up in the priority queue."""
-        optimism = _OPTIMISM * np.linalg.norm(query)
-        queue, queued = [(0.0, 0, self._root)], 1
+        optimism, queue = _OPTIMISM * math.sqrt(query @ query), [(0.0, 0)]
         while queue:
-            _, _, node = heapq.heappop(queue)
-            if isinstance(node, int):
+            _, node = heapq.heappop(queue)
+            first, last = self.child_bounds.item(node), self.child_bounds.item(node + 1)
+            if first == last:
                 yield node
                 continue
-            for promise, child in zip((node.centres @ query + optimism * node.spreads).tolist(), node.children):
-                heapq.heappush(queue, (-promise, queued, child))
-                queued += 1
-
-    def _grow(
-        self, points: np.ndarray, leaf_size: float, branching: int, random: np.random.Generator
-    ) -> tuple[_Branch | int, np.ndarray]:
-        """A subtree, and the centres of its leaves."""
-        centres = _k_means(points, min(branching, math.ceil(len(points) / leaf_size)), random)
-        nearest = _nearest(points, centres)
-        used = np.unique(nearest)
-        if len(used) == 1:
-            self.leaves += 1
-            return self.leaves - 1, points.mean(axis=0, keepdims=True)
-        children, beneath = zip(*(self._grow(points[nearest == at], leaf_size, branching, random) for at in used))
-        spreads = np.sqrt([leaves.var(axis=0).mean() for leaves in beneath])
-        return _Branch(centres[used], spreads, list(children)), np.concatenate(beneath)
+            promises = self.centres[first:last] @ query + optimism * self.spreads[first:last]
+            for entry in zip((-promises).tolist(), range(first, last)):
+                heapq.heappush(queue, entry)
+
+    def first_bins(self, query: np.ndarray, count: float, fewest_points: int) -> np.ndarray:
+        """The first ``count`` of :meth:`best_bins`, and more for as long as they hold too few points."""
+        chosen = []
+        for leaf in self.best_bins(query):
+            chosen.append(leaf)
+            fewest_points -= self.sizes.item(leaf)
+            if len(chosen) + 1 > count and fewest_points <= 0:
+                break
+        return np.array(chosen, np.int32)
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -76,7 +86,7 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def _k_means(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
     centres = points[random.choice(len(points), count, replace=False)]
-    for _ in range(_LLOYD_ROUNDS if count > 1 else 0):
+    for _ in range(_LLOYD_ROUNDS):
         nearest = _nearest(points, centres)
         centres = np.array([points[nearest == at].mean(axis=0) for at in np.unique(nearest)])
     return centres

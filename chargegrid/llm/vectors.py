@@ -43,15 +43,15 @@ def inner_products(left: np.ndarray, right: np.ndarray, left_rows: np.ndarray, r
     return total
 
 
-def best_hits(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, k: int) -> pa.Table:
+def best_hits(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, k: int, **others: np.ndarray) -> pa.Table:
     """Each query's ``k`` best of one task's hits."""
-    hits = pa.table({"query_id": query_ids, "vec_id": vec_ids, "score": scores})
+    hits = pa.table({"query_id": query_ids, "vec_id": vec_ids, "score": scores, **others})
     hits = hits.sort_by([("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")])
     counts = np.diff(np.flatnonzero(changes(hits["query_id"].to_numpy())), append=len(hits))
     return hits.filter(ranges(np.zeros_like(counts), counts) < k)
 
 
 def ranked(hits: DataFrame, k: int) -> DataFrame:
-    """``query_id, rank, vec_id, score`` of each query's ``k`` best hits. Spark cuts to ``k`` before it shuffles."""
+    """Each query's ``k`` best hits, with their ``rank`` after the ``query_id``. Spark cuts to ``k`` before it shuffles."""
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return hits.select("query_id", rank.alias("rank"), *hits.columns[1:]).where(F.col("rank") <= k)

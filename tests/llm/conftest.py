@@ -2,7 +2,7 @@
 
 import pytest
 
-from chargegrid.llm import approximate_search, exact_search, frames, kneser_ney, near_dedup, packing, sharding
+from chargegrid.llm import bloom, exact_search, frames, kneser_ney, near_dedup, packing, sharding, vector_index
 from chargegrid.llm.queries import MULTILINGUAL_VOCABULARY, PACKING_VOCABULARY
 from chargegrid.llm.vocabulary import vocabulary_path
 
@@ -18,10 +18,12 @@ def any_corpus_size(request, monkeypatch):
         monkeypatch.setattr(packing, "FEWEST_LANES", 3)
         monkeypatch.setattr(sharding, "RANGE_BYTES", 3000)
         monkeypatch.setattr(sharding, "FEWEST_PROBES", 1)
-        monkeypatch.setattr(exact_search, "TILE_QUERIES", 7)
-        monkeypatch.setattr(exact_search, "TILE_CANDIDATES", 16)
-        monkeypatch.setattr(approximate_search, "TEAM_QUERIES", 30)
-        monkeypatch.setattr(approximate_search, "CELL_VECTORS", 150)
+        monkeypatch.setattr(near_dedup, "CROWD", 4)
+        monkeypatch.setattr(bloom, "PAGE_WORDS", 1)
+        monkeypatch.setattr(bloom, "MOST_PAGES", 2)
+        monkeypatch.setattr(exact_search, "PAGE_CELLS", 4)
+        monkeypatch.setattr(vector_index, "TEAM_ROWS", 150)
+        monkeypatch.setattr(vector_index, "CELL_VECTORS", 40)
 
 
 @pytest.fixture(scope="session")

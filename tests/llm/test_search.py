@@ -6,9 +6,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from chargegrid.llm.approximate_search import TreeSearch, build_index, calibrate, nearest_neighbours
+from chargegrid.llm import vector_index
+from chargegrid.llm.approximate_search import TreeSearch, calibrate, nearest_neighbours, search
 from chargegrid.llm.exact_search import exact_top_k
 from chargegrid.llm.kmeans_tree import KMeansTree
+from chargegrid.llm.vector_index import Cell, TreeShape, build_index
 from chargegrid.llm.vectors import usable_vectors
 from tests.helpers import tuples
 from tests.llm.corpus import vectors, with_clashes
@@ -45,16 +47,28 @@ def clustered(count):
     return random.normal(size=(20, 16))[random.integers(20, size=count)] + 0.3 * random.normal(size=(count, 16))
 
 
-@pytest.mark.parametrize("lists", [2, 3])
-def test_exact_search_with_ties_copies_and_negative_scores(spark, lists, any_corpus_size):
-    coarse = (np.random.default_rng(0).integers(-3, 3, (100, 5)) / 200).tolist()
+@pytest.mark.parametrize("width", [5, 17])
+def test_exact_search_with_ties_copies_and_negative_scores(spark, width, any_corpus_size):
+    coarse = (np.random.default_rng(0).integers(-3, 3, (100, width)) / 200).tolist()
     rows = list(enumerate([[0.0] * 5, [], [0.5], *coarse, *[coarse[0]] * 50]))
     queries = rows[:4] + rows[5::9]
-    found = exact_top_k(*tables(spark, queries, rows), 5, lists=lists)
+    found = exact_top_k(*tables(spark, queries, rows), 5, shape=TreeShape(leaf_vectors=4))
     assert tuples(found) == all_pairs(queries, rows, 5, quantised_product)
 
 
-def test_exact_search_stays_exact_beyond_double_precision_and_then_saturates(spark):
+@pytest.mark.parametrize("shape, share", [("clustered", 0.15), ("uniform", 0.95)])
+def test_the_cutoff_spares_most_products_on_clusters_and_none_is_computed_twice(spark, shape, share):
+    points = clustered(3000) if shape == "clustered" else np.random.default_rng(2).normal(size=(3000, 16))
+    rows, products = list(enumerate(points.tolist())), spark.sparkContext.accumulator(0)
+    found = exact_top_k(*tables(spark, rows[::60], rows), 5, shape=TreeShape(leaf_vectors=30), products=products)
+    assert tuples(found) == all_pairs(rows[::60], rows, 5, quantised_product)
+    assert 0 < products.value < share * len(rows[::60]) * points.size
+
+
+@pytest.mark.parametrize("cell_vectors", [2, 100])
+def test_exact_search_stays_exact_beyond_double_precision_and_then_saturates(spark, monkeypatch, cell_vectors):
+    monkeypatch.setattr(vector_index, "CELL_VECTORS", cell_vectors)
+    monkeypatch.setattr(vector_index, "_SAMPLED_PER_LEAF", 1)
     rows = list(enumerate([[1e7, 0.004], [1e7, 0.008], [1e7, 0.012], [-1e7, 0.0], [3e38, 0.0], [-3e38, 1.0]]))
     assert tuples(exact_top_k(*tables(spark, rows, rows), 3)) == all_pairs(rows, rows, 3, quantised_product)
 
@@ -83,18 +97,37 @@ def test_clustered_vectors_need_few_leaves_and_a_higher_recall_needs_more(spark)
     points = usable_vectors(vectors(spark, enumerate(clustered(3000).tolist())))
     index = build_index(points, TreeSearch(leaf_vectors=30, branching=6))
     loose, tight = (calibrate(index, points, 10, TreeSearch(recall=recall)) for recall in (0.5, 0.95))
-    assert loose < tight < index.tree.leaves / 4
+    assert loose < tight < len(leaf_sizes(index)) / 4
+
+
+def leaf_sizes(index):
+    cells = [Cell.unpacked(payload, k=10**6) for payload in index.cells.rows.toArrow()["payload"]]
+    return [size for cell in cells for size in Counter(cell.leaves).values()]
+
+
+def test_leaves_keep_their_size_on_a_table_far_larger_than_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(vector_index, "CELL_VECTORS", 256)
+    points, settings = clustered(20_000), TreeSearch(leaf_vectors=32, fit_sample=200)
+    rows = usable_vectors(vectors(spark, enumerate(points.tolist())))
+    index, asked = build_index(rows, settings), rows.where("id % 40 = 0")
+    sizes = leaf_sizes(index)
+    assert len(index.levels) > 1 and sum(sizes) == len(points) and max(sizes) <= 32 and np.mean(sizes) > 12
+
+    found = tuples(search(index, asked, 10, calibrate(index, asked, 10, settings)), "query_id", "vec_id")
+    scores = points[::40] @ points.T
+    scores[np.arange(500), np.arange(500) * 40] = -np.inf
+    expected = {(40 * query, other) for query, others in enumerate(np.argsort(-scores)[:, :10]) for other in others}
+    assert len(found) == len(expected) and len(expected.intersection(found)) >= 0.9 * len(expected)
 
 
 def test_a_traversal_meets_every_leaf_once():
-    tree = KMeansTree(clustered(500), leaf_size=10, branching=4)
-    assert Counter(tree.best_bins(np.ones(16))) == Counter(range(tree.leaves))
-    assert set(tree.assign(clustered(500))) == set(range(tree.leaves))
+    tree = KMeansTree.fit(clustered(500), leaf_size=10, branching=4)
+    assert sorted(tree.best_bins(np.ones(16))) == sorted(set(tree.assign(clustered(500))))
 
 
-@pytest.mark.parametrize("search, measure", [(exact_top_k, quantised_product), (nearest_neighbours, product)])
-def test_few_repeated_or_no_vectors(spark, search, measure):
+@pytest.mark.parametrize("find, measure", [(exact_top_k, quantised_product), (nearest_neighbours, product)])
+def test_few_repeated_or_no_vectors(spark, find, measure):
     rows = [(1, [1.0, 0.0]), (2, [-1.0, 0.5, 4.0]), (3, [-0.5])]
-    assert tuples(search(*tables(spark, rows * 2, [*rows * 2, (3, [7.0])]), 5)) == all_pairs(rows, rows, 5, measure)
-    assert tuples(search(vectors(spark, rows), vectors(spark, []), 5)) == []
-    assert tuples(search(vectors(spark, []), vectors(spark, rows), 5)) == []
+    assert tuples(find(*tables(spark, rows * 2, [*rows * 2, (3, [7.0])]), 5)) == all_pairs(rows, rows, 5, measure)
+    assert tuples(find(vectors(spark, rows), vectors(spark, []), 5)) == []
+    assert tuples(find(vectors(spark, []), vectors(spark, rows), 5)) == []
