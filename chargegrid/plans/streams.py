@@ -17,10 +17,11 @@ from chargegrid.operators.status import as_reports
 from chargegrid.plans.tables import DEFAULT_RUN_AT, Tables
 from chargegrid.session import run_together
 from chargegrid.sources.store import Store
-from chargegrid.streaming.archive import ReportArchive, archive_reports, count_hourly, hourly_availability
+from chargegrid.streaming.archive import ReportArchive, archive_reports
+from chargegrid.streaming.availability import count_hourly, track_availability
 from chargegrid.streaming.batches import BATCH_BYTES, replay_feed, watch_folder
 from chargegrid.streaming.inventory import merge_registry_rows
-from chargegrid.streaming.status import current_statuses, track_availability, track_statuses
+from chargegrid.streaming.status import current_statuses, track_statuses
 
 
 def _stream(tables: Tables, store: Store, every: str | None, batch_bytes: int, feed: str) -> DataFrame:
@@ -89,7 +90,7 @@ def stream_hourly_availability(
     store = tables.open_store()
     reports = _reports(tables, store, every, batch_bytes, NATIONAL)
     count_hourly(reports, tables.points(), store, every).awaitTermination()
-    return hourly_availability(store)
+    return store.load("hourly_counts")
 
 
 def stream_upsert_points(

@@ -140,9 +140,6 @@ TABLES = {
     "quarantine": record(file_id=LONG, feed=STRING, record_no=INT, record=STRING),
     "initial_ids": record(point_id=STRING),
     "municipal_reports": NEWEST_REPORT,
-    "pooled_reports": NEWEST_REPORT,
     "district_availability": record(district=INT, points=LONG, available=LONG, occupied=LONG, availability_pct=DOUBLE),
-    "hourly_counts": record(
-        hour_start=TIMESTAMP, district=INT, point_key=STRING, reports=LONG, available=LONG, occupied=LONG
-    ),
+    "hourly_counts": record(hour_start=TIMESTAMP, district=INT, reports=LONG, available=LONG, occupied=LONG),
 }

@@ -21,6 +21,11 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream's state stays on disk, and a batch saves only what it has changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The default batch is sized for short rows; of long texts it holds tens of megabytes, kept several times over.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4000000",
 }

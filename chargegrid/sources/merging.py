@@ -30,12 +30,11 @@ def _reports(rows: DataFrame) -> DataFrame:
 
 def _hourly_counts(rows: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("reports", "available", "occupied"))
-    return rows.groupBy("hour_start", "district", "point_key").agg(*sums)
+    return rows.groupBy("hour_start", "district").agg(*sums)
 
 
 MERGE_RULES = {
     "points": _points,
     "municipal_reports": _reports,
-    "pooled_reports": _reports,
     "hourly_counts": _hourly_counts,
 }

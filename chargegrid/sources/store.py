@@ -60,7 +60,7 @@ class Store:
         return bool(self._commits(f"tables/{name}"))
 
     def holds(self, name: str, tag: str) -> bool:
-        """Whether a write with this tag was committed to the table and is still on disk."""
+        """Whether a write with this tag was committed to the table and is on disk. The last tagged write always is."""
         return any(commit.tag == tag for commit in self._commits(f"tables/{name}"))
 
     def load(self, name: str, optional: bool = False, tag: str | None = None) -> DataFrame:
@@ -116,7 +116,7 @@ class Store:
     def superseded(self, name: str) -> list[str]:
         """Folders of replaced versions, for a retention policy: a store deletes only what it has written itself."""
         place = f"tables/{name}"
-        return [self.folder.path(f"{place}/{commit.folder}") for commit in _before_current(self._commits(place))]
+        return [self.folder.path(f"{place}/{commit.folder}") for commit in _expendable(self._commits(place))]
 
     def mark(self, step: str) -> None:
         """Note that a step of a job has finished."""
@@ -162,7 +162,7 @@ class Store:
         self._claims[child] = claim
         if kind == "full":
             # The version just replaced stays for readers that are still on it.
-            for commit in _before_current(earlier):
+            for commit in _expendable(earlier):
                 if stale := self._claims.pop(f"{place}/{commit.folder}", None):
                     stale.discard()
 
@@ -174,3 +174,9 @@ def _current(commits: list[_Commit]) -> list[_Commit]:
 
 def _before_current(commits: list[_Commit]) -> list[_Commit]:
     return commits[: max((at for at, commit in enumerate(commits) if commit.kind == "full"), default=0)]
+
+
+def _expendable(commits: list[_Commit]) -> list[_Commit]:
+    """The replaced commits, but for the last with a tag: that is what tells a restarted job not to repeat its write."""
+    last_tagged = next((commit for commit in reversed(commits) if commit.tag), None)
+    return [commit for commit in _before_current(commits) if commit != last_tagged]

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Reports come days late and none may be dropped, so no watermark could ever release operator state. The stored tables
-are the state instead: each micro-batch is merged into them in a way that a replayed batch cannot double.
+Reports come days late and none may be dropped, so no job has a watermark. Each micro-batch is merged into its table in
+a way that a replayed batch cannot double. Jobs that must know a point's past keep it in Spark's state store.
 """

@@ -1,4 +1,4 @@
-"""A lasting history of reports, each stored once however often it is polled, and hourly counts built on it."""
+"""A lasting history of reports, each stored once however often it is polled."""
 
 from __future__ import annotations
 
@@ -9,13 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chargegrid.config import NATIONAL_AVAILABLE, NATIONAL_OCCUPIED
-from chargegrid.functions.clock import HOUR, period_no, period_start, utc_date, utc_hour
+from chargegrid.functions.clock import utc_date, utc_hour
 from chargegrid.operators.scaling import settle, sized
 from chargegrid.schemas import ARCHIVED_REPORT
 from chargegrid.sources.coercion import empty_table
 from chargegrid.sources.files import literal_path
-from chargegrid.sources.merging import MERGE_RULES
 from chargegrid.sources.store import Store
 from chargegrid.streaming.batches import start_job
 
@@ -80,47 +78,3 @@ def archive_reports(reports: DataFrame, store: Store, every: str | None = None)
     """Keep every report in the store's :class:`ReportArchive`, however late it comes."""
     archive = ReportArchive(store)
     return start_job(reports, store, "archive", lambda batch, _: archive.add(archive.unseen(batch)), every)
-
-
-def count_hourly(reports: DataFrame, points: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep the table ``hourly_counts``: distinct national reports per district and hour, by status.
-
-    A late report corrects its own hour. The counts of an id without a district wait under its ``point_key``, and go to
-    its district at the first start that finds it among the points.
-    """
-    counted = ReportArchive(store, "counted_reports")
-
-    def apply(batch: DataFrame, tag: str) -> None:
-        unseen = settle(counted.unseen(batch))
-        # The counts are committed before the reports are noted as counted. A replay in between is stopped by the tag.
-        store.merge("hourly_counts", _by_district(_by_point(unseen.rows), points, unseen.size), tag)
-        counted.add(unseen.rows)
-
-    if store.has("hourly_counts"):
-        earlier = settle(store.load("hourly_counts"))
-        store.replace("hourly_counts", _by_district(earlier.rows, points, earlier.size))
-    return start_job(reports, store, "hourly", apply, every)
-
-
-def hourly_availability(store: Store) -> DataFrame:
-    """The counts of :func:`count_hourly` that have found their district."""
-    return store.load("hourly_counts", optional=True).where("district IS NOT NULL").drop("point_key")
-
-
-def _by_point(reports: DataFrame) -> DataFrame:
-    """Counting per point first leaves a talkative point one row per hour in the join."""
-    hour_start = period_start(period_no("snapshot_at", HOUR), HOUR).alias("hour_start")
-    return reports.groupBy(hour_start, "point_key").agg(
-        F.lit(None).cast("int").alias("district"),
-        F.count("*").alias("reports"),
-        F.count_if(F.col("status") == NATIONAL_AVAILABLE).alias("available"),
-        F.count_if(F.col("status") == NATIONAL_OCCUPIED).alias("occupied"),
-    )
-
-
-def _by_district(counts: DataFrame, points: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` rows of counts, with those of every point that has a district moved to that district."""
-    placed = points.where("district IS NOT NULL").selectExpr("point_id AS point_key", "district AS found")
-    named = placed.join(sized(counts.select("point_key"), size), "point_key", "left_semi")
-    moved = {"district": F.coalesce("district", "found"), "point_key": F.expr("IF(found IS NULL, point_key, NULL)")}
-    return MERGE_RULES["hourly_counts"](counts.join(sized(named, size), "point_key", "left").withColumns(moved))

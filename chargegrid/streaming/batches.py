@@ -7,8 +7,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from chargegrid.schemas import FEEDS
+from chargegrid.schemas import FEEDS, TABLES
+from chargegrid.sources.coercion import empty_table
 from chargegrid.sources.feeds import Feeds
 from chargegrid.sources.files import Folder, literal_path
 from chargegrid.sources.store import Store
@@ -17,13 +19,18 @@ from chargegrid.sources.store import Store
 BATCH_BYTES = 2**32
 
 
-def watch_folder(spark: SparkSession, path: str, feed: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The stream of a feed whose Parquet files land in a folder. Files beyond ``batch_bytes`` wait their turn."""
+def watch_files(spark: SparkSession, path: str, schema: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The stream of the Parquet files that land in a folder. Files beyond ``batch_bytes`` wait their turn."""
     # By default Spark would ignore a file whose time is a week behind the newest one's.
-    reader = spark.readStream.schema(FEEDS[feed]).options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
+    reader = spark.readStream.schema(schema).options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
     return reader.parquet(literal_path(path))
 
 
+def watch_folder(spark: SparkSession, path: str, feed: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """:func:`watch_files` for a feed in its declared schema."""
+    return watch_files(spark, path, FEEDS[feed], batch_bytes)
+
+
 def replay_feed(feeds: Feeds, store: Store, feed: str, batch_bytes: int = BATCH_BYTES, batches: int = 3) -> DataFrame:
     """A feed's history as a stream for a backfill: about this many batches, or more to stay within ``batch_bytes``.
 
@@ -41,6 +48,12 @@ def replay_feed(feeds: Feeds, store: Store, feed: str, batch_bytes: int = BATCH_
     return watch_folder(feeds.spark, path, feed, min(batch_bytes, Folder(feeds.spark, path).size() // batches + 1))
 
 
+def clear_unless_resuming(store: Store, job: str, table: str) -> None:
+    """Empty a table of running counts if its job has no progress, and so is about to count everything again."""
+    if not store.folder.exists(f"streams/{job}"):
+        store.replace(table, empty_table(store.spark, TABLES[table]), allow_empty=True)
+
+
 def start_job(
     stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, str], None], every: str | None = None
 ) -> StreamingQuery:

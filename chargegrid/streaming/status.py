@@ -1,4 +1,4 @@
-"""Live statuses of the stored points, and live availability of their districts.
+"""Live statuses of the stored points.
 
 A stored table holds the newest report under every id, listed or not, and points are joined to it only when statuses are
 read. So a point enrolled after its report still gets that report. A batch can only raise a report to a newer one, which
@@ -7,15 +7,10 @@ makes the order of batches, repeats and replays irrelevant.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from chargegrid.config import AVAILABLE, OCCUPIED
-from chargegrid.functions.status import availability_pct, common_status
-from chargegrid.operators.network import count_availability
-from chargegrid.operators.scaling import Settled, settle, sized
-from chargegrid.operators.status import newest_reports, pooled, refresh_statuses, with_roaming_ids
+from chargegrid.operators.status import newest_reports, refresh_statuses, with_roaming_ids
 from chargegrid.sources.store import Store
 from chargegrid.streaming.batches import start_job
 
@@ -29,41 +24,6 @@ def track_statuses(reports: DataFrame, store: Store, every: str | None = None) -
     return start_job(with_roaming_ids(reports), store, "statuses", apply, every)
 
 
-def current_statuses(points: DataFrame, store: Store, table: str = "municipal_reports") -> DataFrame:
+def current_statuses(points: DataFrame, store: Store) -> DataFrame:
     """The points with the status of their newest tracked report, and its time as ``reported_at``."""
-    return refresh_statuses(points, store.load(table, optional=True))
-
-
-def track_availability(reports: DataFrame, points: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep the table ``district_availability`` current from the reports of any number of feeds.
-
-    Every start counts all points afresh, which takes in new points and mends a stop between the two writes of a batch.
-    After that, a batch moves the counts by what it changes for the points that it names.
-    """
-
-    def apply(batch: DataFrame, tag: str) -> None:
-        arrived = settle(newest_reports(batch))
-        changes = _count_changes(arrived, store.load("pooled_reports", optional=True), points)
-        counts = store.load("district_availability").unionByName(changes, allowMissingColumns=True).groupBy("district")
-        totals = counts.agg(*(F.sum(name).alias(name) for name in ("points", "available", "occupied")))
-        store.replace("district_availability", totals.withColumn("availability_pct", availability_pct()))
-        store.merge("pooled_reports", arrived.rows, tag)
-
-    statuses = current_statuses(points, store, "pooled_reports")
-    store.replace("district_availability", count_availability(statuses), allow_empty=True)
-    return start_job(pooled(reports), store, "availability", apply, every)
-
-
-def _count_changes(arrived: Settled, known: DataFrame, points: DataFrame) -> DataFrame:
-    """For each point with a district that the batch names, by how much it moves ``available`` and ``occupied``."""
-    report = "struct(snapshot_at, status)"
-    named = sized(arrived.rows.selectExpr("point_key", f"{report} AS new"), arrived.size)
-    earlier = known.join(named, "point_key", "left_semi").selectExpr("point_key", f"{report} AS old")
-    placed = points.where("district IS NOT NULL").selectExpr("point_id AS point_key", "district", "status")
-    touched = placed.join(named, "point_key").join(sized(earlier, arrived.size), "point_key", "left")
-    before, after = (F.coalesce(last["status"], common_status()) for last in (F.col("old"), F.greatest("old", "new")))
-
-    def gain(status: str) -> Column:
-        return after.eqNullSafe(status).cast("bigint") - before.eqNullSafe(status).cast("bigint")
-
-    return touched.select("district", gain(AVAILABLE).alias("available"), gain(OCCUPIED).alias("occupied"))
+    return refresh_statuses(points, store.load("municipal_reports", optional=True))

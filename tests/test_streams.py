@@ -8,12 +8,14 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from chargegrid.config import MUNICIPAL
+from chargegrid.config import MUNICIPAL, NATIONAL
 from chargegrid.operators.status import as_reports
 from chargegrid.plans import streams, streams_sql
 from chargegrid.schemas import ARCHIVED_REPORT, STORED_POINT
 from chargegrid.sources.files import Folder
+from chargegrid.sources.store import Store
 from chargegrid.streaming.archive import ReportArchive
+from chargegrid.streaming.availability import count_hourly, track_availability
 from chargegrid.streaming.batches import watch_folder
 from chargegrid.streaming.status import current_statuses, track_statuses
 from tests.helpers import (
@@ -25,16 +27,25 @@ from tests.helpers import (
     run_sql,
     stop_at_call,
     tuples,
+    work_done,
     write_feed,
     write_feeds,
 )
 from tests.statements import STATEMENTS
 
+counting_queries = pytest.mark.parametrize(
+    "query", [streams.stream_district_availability, streams.stream_hourly_availability]
+)
+
 
 def report(key, status, time):
     return {"id_pdc": key, "statut_pdc": status, "last_updated": time}
 
 
+def national(key, status, time):
+    return {"id_pdc_itinerance": key, "occupation_pdc": status, "horodatage": time}
+
+
 def resumed(spark, query, data, store):
     """The result of a query that stops once, and then completes in several batches."""
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
@@ -48,7 +59,6 @@ def resumed(spark, query, data, store):
     "query, table",
     [
         (streams.stream_current_status, "municipal_reports"),
-        (streams.stream_district_availability, "pooled_reports"),
         (streams.stream_district_availability, "district_availability"),
         (streams.stream_hourly_availability, "hourly_counts"),
     ],
@@ -58,9 +68,72 @@ def test_a_stop_before_a_table_is_committed_loses_nothing(spark, small_data, sto
     assert_matches_sql(resumed(spark, query, small_data, store), STATEMENTS[query], small_data)
 
 
-@pytest.mark.parametrize("query", [streams.stream_status_archive, streams.stream_hourly_availability])
-def test_a_stop_halfway_through_archiving_doubles_nothing(spark, small_data, store, monkeypatch, query):
-    add = ReportArchive.add
+@counting_queries
+def test_a_batch_that_is_replayed_after_it_was_stored_doubles_nothing(spark, small_data, store, monkeypatch, query):
+    touch = Folder.touch
+    monkeypatch.setattr(Folder, "touched", lambda *_: None, raising=False)
+    monkeypatch.setattr(Folder, "touch", lambda folder, child: (touch(folder, child), folder.touched(child)))
+    stop_at_call(monkeypatch, Folder, "touched", 1, lambda _, child: child.endswith("-1/_COMMITTED"))
+    assert_matches_sql(resumed(spark, query, small_data, store), STATEMENTS[query], small_data)
+
+
+def test_a_stop_just_after_a_compaction_doubles_nothing_on_the_same_store(spark, tmp_path, store, monkeypatch):
+    monkeypatch.setattr("chargegrid.sources.store.COMPACT_AFTER", 1)
+    for hour in range(3):
+        write_feed(tmp_path / "polls" / f"{hour}.parquet", "national_status", [national("A", "libre", at(3, hour))])
+    reports = as_reports(watch_folder(spark, str(tmp_path / "polls"), "national_status", batch_bytes=1), NATIONAL)
+    points, merge = frame(spark, STORED_POINT, [{"point_id": "A", "district": 1}]), Store.merge
+    monkeypatch.setattr(Store, "merged", lambda _: None, raising=False)
+    monkeypatch.setattr(Store, "merge", lambda *arguments: (merge(*arguments), store.merged()))
+    stop_at_call(monkeypatch, Store, "merged", 2)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        count_hourly(reports, points, store).awaitTermination()
+    store.replace("hourly_counts", store.load("hourly_counts"))
+    count_hourly(reports, points, store).awaitTermination()
+    assert tuples(store.load("hourly_counts")) == [(at(3, hour), 1, 1, 1, 0) for hour in range(3)]
+
+
+@pytest.mark.parametrize("job, table", [(track_availability, "district_availability"), (count_hourly, "hourly_counts")])
+def test_a_one_row_batch_costs_the_same_however_many_points_there_are(spark, tmp_path, job, table):
+    def cost(count):
+        folder, keys = tmp_path / str(count), [f"P{number}" for number in range(count)]
+        write_feed(folder / "polls" / "1.parquet", "national_status", [national(key, "libre", at(3)) for key in keys])
+        write_feed(folder / "2.parquet", "national_status", [national("P7", "occupe", at(3, 0, 5))])
+        reports = as_reports(watch_folder(spark, str(folder / "polls"), "national_status"), NATIONAL)
+        write_feed(folder / "points.parquet", "stored_points", [{"point_id": key, "district": 1} for key in keys])
+        store = Store(spark, str(folder / "store"))
+        running = job(reports, spark.read.parquet(str(folder / "points.parquet")), store, "100 milliseconds")
+        try:
+            running.processAllAvailable()
+            with work_done(spark, folder) as work:
+                (folder / "2.parquet").rename(folder / "polls" / "2.parquet")
+                running.processAllAvailable()
+        finally:
+            running.stop()
+        assert tuples(store.load(table), "occupied") == [(1,)]
+        (batch,) = (progress for progress in running.recentProgress if progress.numInputRows == 1)
+        return work.rows_scanned, work.rows_shuffled, {state.numRowsUpdated for state in batch.stateOperators}
+
+    few, many = cost(10), cost(2000)
+    assert few == many and many[0] <= 2 and many[2] == {1}
+
+
+def test_points_that_move_or_retire_between_starts_take_their_status_along(spark, tmp_path, store):
+    reports = [national("A", "occupe", at(3)), national("B", None, at(3)), national("B", "occupe", None)]
+    data = write_feeds(tmp_path / "data", national_status=reports)
+
+    def counts(**districts):
+        points = [{"point_id": key, "district": district, "status": "libre"} for key, district in districts.items()]
+        write_feed(f"{data}/stored_points.parquet", "stored_points", points)
+        return tuples(streams.stream_district_availability(spark, data, store.folder.root))
+
+    assert counts(A=1, B=1) == [(1, 2, 1, 1, 50.0)]
+    assert counts(A=2) == [(2, 1, 0, 1, 0.0)]
+    assert counts(A=None, B=3) == [(3, 1, 1, 0, 100.0)]
+
+
+def test_a_stop_halfway_through_archiving_doubles_nothing(spark, small_data, store, monkeypatch):
+    query, add = streams.stream_status_archive, ReportArchive.add
 
     def add_in_halves(archive, unseen):
         rows = unseen.checkpoint()
@@ -102,8 +175,8 @@ def test_a_new_download_and_a_new_point_are_picked_up(spark, tmp_path, store):
     ],
 )
 def test_a_point_enrolled_after_its_report_gets_that_report(spark, tmp_path, store, query, expected):
-    national = [{"id_pdc_itinerance": "B", "occupation_pdc": "libre", "horodatage": at(3)}]
-    data = write_feeds(tmp_path / "data", municipal_status=[report("B", "Disponible", at(3))], national_status=national)
+    feeds = {"municipal_status": [report("B", "Disponible", at(3))], "national_status": [national("B", "libre", at(3))]}
+    data = write_feeds(tmp_path / "data", **feeds)
     assert tuples(query(spark, data, store.folder.root)) == []
     write_feed(f"{data}/stored_points.parquet", "stored_points", [{"point_id": "B", "district": 2, "status": "stored"}])
     assert tuples(query(spark, data, store.folder.root)) == [expected]
@@ -113,7 +186,6 @@ def test_a_point_enrolled_after_its_report_gets_that_report(spark, tmp_path, sto
     "query, table",
     [
         (streams.stream_current_status, "municipal_reports"),
-        (streams.stream_district_availability, "pooled_reports"),
         (streams.stream_upsert_points, "points"),
     ],
 )
