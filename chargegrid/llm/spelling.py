@@ -5,8 +5,9 @@ A node is named by the prefix that leads to it. A *state* ``word, position, node
 time, and a state that has used up its word and its one edit on another word's node makes the two neighbours.
 
 Runs of nodes without a branch are one edge, so the number of levels follows the branchings and not the words' length.
-Two words part at a branching, which is where the edit is made; so each pair is found once, and no more rows arise from
-a state than its node has edges.
+Two words part at a branching, which is where the edit is made. Near the root nodes have many edges, so the trie holds
+every word both forwards and backwards and edits are tried only in the second half (Mihov and Schulz, 2004). No more rows
+arise from a state than its node has edges.
 """
 
 from __future__ import annotations
@@ -71,15 +72,20 @@ def group_variants(vocabulary: DataFrame, dominance: float = 5) -> DataFrame:
 
 def near_words(words: DataFrame) -> DataFrame:
     """``word, near`` for all distinct, non-empty words that are one edit apart, each pair in both directions."""
-    frontier = words.selectExpr("word", "0 AS position", "'' AS node", "0 AS edits")
+    marked = words.selectExpr("explode(array('>' || word, '<' || reverse(word))) AS word")
+    frontier = marked.selectExpr("word", "1 AS position", "left(word, 1) AS node", "0 AS edits")
     found = [frontier.select("word", "node").limit(0)]
-    while (edges := settle(_edges_below(frontier))).size:
+    while (edges := settle(_edges_below(frontier), bytes=F.expr("sum(octet_length(node || label))"))).size:
         states = settle(_advance(frontier, edges)).rows
         # A state without an edit may still spend it on deleting its last letter.
         found.append(states.where("is_word AND edits + length(word) - position = 1").select("word", "node"))
         frontier = states.where("position < length(word)").drop("is_word")
-    both_ways = "inline(array(struct(word, node AS near), struct(node AS word, word AS near)))"
-    return reduce(DataFrame.union, found).selectExpr(both_ways)
+
+    def unmarked(name: str) -> str:
+        return f"IF(left({name}, 1) = '>', substr({name}, 2), reverse(substr({name}, 2))) AS {name}"
+
+    pairs = reduce(DataFrame.union, found).selectExpr(unmarked("word"), unmarked("node")).distinct()
+    return pairs.selectExpr("inline(array(struct(word, node AS near), struct(node AS word, word AS near)))")
 
 
 def _edges_below(frontier: DataFrame) -> DataFrame:
@@ -108,19 +114,22 @@ def _common_prefix(one: Column, other: Column) -> Column:
 
 
 def _advance(frontier: DataFrame, edges: Settled) -> DataFrame:
-    """The states one level down. A state that has made its edit asks for one edge, and any other for all its node's.
+    """The states one level down. A state that may make its edit asks for all its node's edges, any other for one.
 
     Only deletions, and replacements by a greater letter, are tried: the opposite edits find the same pairs.
     """
-    asking = frontier.selectExpr("*", "substr(word, position + 1, 1) AS own", "IF(edits = 0, '', own) AS wanted")
+    wanted = "IF(edits = 0 AND 2 * position >= length(word), '', own) AS wanted"
+    asking = frontier.selectExpr("*", "substr(word, position + 1, 1) AS own", wanted)
     offered = edges.rows.withColumn("wanted", F.expr("explode(array('', letter))"))
+    # For the limit on broadcasts, an edge with its texts counts as so many rows of two numbers.
+    narrow_rows = 2 * (5 * edges.size + edges.facts["bytes"] // 16)
     moves = """stack(3,
         0, length(label), substr(word, position + 1, length(label)) = label,
         1, length(label), letter > own AND substr(word, position + 2, length(label) - 1) = substr(label, 2),
         1, length(label) + 1, letter != own AND substr(word, position + 2, length(label)) = label
     ) AS (cost, letters_used, fits)"""
     return (
-        lookup(asking, offered, ["node", "wanted"], "inner", 2 * edges.size)
+        lookup(asking, offered, ["node", "wanted"], "inner", narrow_rows)
         .selectExpr("word", "position", "edits", "concat(node, label) AS node", "shortest", "longest", moves)
         .withColumns({"position": F.expr("position + letters_used"), "edits": F.expr("edits + cost")})
         .where("fits AND length(node) + length(word) - position BETWEEN shortest AND longest")
