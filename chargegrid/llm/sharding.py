@@ -36,6 +36,13 @@ class _Cell(NamedTuple):
     size: int
     rows: int
 
+    @property
+    def has_several_keys(self) -> bool:
+        return self.lowest >> _TIE_BITS < self.highest >> _TIE_BITS
+
+    def may_part(self, largest_whole: float) -> bool:
+        return self.has_several_keys or (self.lowest < self.highest and self.size > largest_whole)
+
 
 def text_size(column: str = "text") -> Column:
     """A text's UTF-8 bytes and one for its separator. Null has only the separator."""
@@ -49,14 +56,16 @@ def shard_by_bytes(
     tie_breaker: str = "doc_id",
     size: Column | None = None,
     tolerance: float = 0.001,
+    whole_share: float = 0.05,
 ) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, gapless from 0 in the order of an integer ``key``.
 
     The key defaults to a hash of the text, which mixes the sources and keeps equal texts side by side; a null key is 0.
-    Every shard boundary is within ``tolerance`` of a shard's bytes of its ideal place, or else as near as whole rows
-    allow. Rows with equal keys are parted only if the tolerance requires it, by a hash of ``tie_breaker``; repeated
-    rows stay together and get a slot each. With few rows, some shards are empty. Other columns pass through unless they
-    have an output's name. ``docs`` is read twice, and must give the same rows both times.
+    Rows with equal keys stay in one shard unless they exceed ``whole_share`` of a shard's bytes, or a task's; a larger
+    group may be parted by a hash of ``tie_breaker``. Every shard boundary is within ``tolerance`` of a shard's bytes of
+    its ideal place, or else as near as whole groups and rows allow, since even a very long text is never cut. Repeated
+    rows stay together and get a slot each. With few rows some shards are empty, and an empty table stays so. Other
+    columns pass through unless they have an output's name. ``docs`` is read twice, and must give the same rows both times.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -74,7 +83,7 @@ def shard_by_bytes(
         (total * at / count, total / count / 4 if at % per_shard else tolerance * total / shards)
         for at in range(1, count)
     ]
-    while probes := _finer_probes(cells, goals):
+    while probes := _finer_probes(cells, goals, min(whole_share * total / shards, RANGE_BYTES)):
         cells = _histogram(keys, probes)
 
     below, rows_below = ([0, *accumulate(getattr(cell, name) for cell in cells)] for name in ("size", "rows"))
@@ -101,7 +110,7 @@ def _histogram(keys: DataFrame, probes: list[int]) -> list[_Cell]:
     return sorted(_Cell(*map(int, row[1:])) for row in cells.collect())
 
 
-def _finer_probes(cells: list[_Cell], goals: list[tuple[float, float]]) -> list[int]:
+def _finer_probes(cells: list[_Cell], goals: list[tuple[float, float]], largest_whole: float) -> list[int]:
     """The next round's probes; none once every goal of (bytes below, slack) is met or cannot be bettered."""
     if not cells:
         return []
@@ -110,7 +119,7 @@ def _finer_probes(cells: list[_Cell], goals: list[tuple[float, float]]) -> list[
     unmet = Counter(
         cell
         for cell, (wanted, slack) in zip(holders, goals)
-        if abs(below[_nearest(below, wanted)] - wanted) > slack and cell.lowest < cell.highest
+        if abs(below[_nearest(below, wanted)] - wanted) > slack and cell.may_part(largest_whole)
     )
     if not unmet:
         return []
@@ -118,7 +127,7 @@ def _finer_probes(cells: list[_Cell], goals: list[tuple[float, float]]) -> list[
     each = max(PROBES_PER_SPLITTER, FEWEST_PROBES // unmet.total())
     for cell, splitters in unmet.items():
         # Probes fall between keys for as long as the cell holds more than one.
-        bits = _TIE_BITS if cell.lowest >> _TIE_BITS < cell.highest >> _TIE_BITS else 0
+        bits = _TIE_BITS if cell.has_several_keys else 0
         low, high, parts = cell.lowest >> bits, cell.highest >> bits, each * splitters
         probes.update((low + (high - low) * at // parts + 1) << bits for at in range(1, parts))
     return sorted(probes)

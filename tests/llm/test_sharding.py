@@ -42,7 +42,7 @@ def test_without_tolerance_the_result_is_that_of_a_full_sort(spark, any_corpus_s
 
 
 def test_small_groups_of_equal_texts_stay_in_one_shard(spark):
-    rows = records(shard_by_bytes(documents(spark, [(at, prose(at // 3, 8)) for at in range(1500)]), 4, tolerance=0.02))
+    rows = records(shard_by_bytes(documents(spark, [(at, prose(at // 3, 8)) for at in range(1500)]), 8))
     assert len({(row["text"], row["shard"]) for row in rows}) == 500
 
 
