@@ -1,5 +1,6 @@
 """The results of some corpus queries, stated by brute force in DuckDB SQL."""
 
+# For URLs that are in their canonical form.
 URL_VERDICTS = r"""
 WITH rules(verdict, host, path) AS (
     VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'),

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Iterable
 from typing import NamedTuple
+from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +20,8 @@ from chargegrid.llm.wildcards import GlobSet
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+# Whatever can make a host and path differ from their canonical form.
+_UNUSUAL = r"[@:%\\]|\./|/\.|//|^[^/]*$"
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -31,14 +37,35 @@ class UrlRule(NamedTuple):
         return self.host + self.path
 
 
+def canonical(host_and_path: str) -> str:
+    """The place that a server would be asked for, in the one spelling that rules are written for (RFC 3986, section 6).
+
+    The host loses its user, port and final dots. Escapes are decoded, a backslash counts as a slash, and the path loses
+    its empty, ``.`` and ``..`` segments.
+    """
+    authority, _, path = host_and_path.replace("\\", "/").partition("/")
+    host = re.sub(r":[0-9]*\Z", "", authority.rpartition("@")[2])
+    *folders, last = unquote(path).split("/")
+    if last in (".", ".."):
+        folders, last = [*folders, last], ""
+    kept = []
+    for folder in folders:
+        if folder == "..":
+            del kept[-1:]
+        elif folder not in ("", "."):
+            kept.append(folder)
+    return "/".join([unquote(host).translate(_LOWER_CASE).rstrip("."), *kept, last])
+
+
 def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], default: str = ALLOW, column: str = "url") -> DataFrame:
     """Add each URL's ``host`` and ``path``, the name of the ``rule`` that decides it, and the ``verdict``.
 
     The host runs from the first ``://`` to ``/``, ``?``, ``#`` or the end, with A to Z in lower case; the path runs
     from there to ``?``, ``#`` or the end. Both are empty for a null URL or one without ``://``. The longest rule that
-    fits wins; among equally long ones a block wins, then the first by name. If none fits, the rule is null and the
-    verdict is ``default``. Rows are judged independently, so repeated rows stay; other columns pass through unless they
-    have an output's name.
+    fits wins; among equally long ones a block wins, then the first by name. If none fits, the rule is null and the URL
+    is judged in its :func:`canonical` form, so that another spelling evades no rule; failing that, the verdict is
+    ``default``. A URL of any length is matched whole. Rows are judged independently, so repeated rows stay and an empty
+    table stays empty; other columns pass through unless they have an output's name.
     """
     ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
     for rule in ranked:
@@ -50,8 +77,12 @@ def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], default: str = ALLOW,
     verdicts = pa.array([default, *(rule.verdict for rule in ranked)])
 
     def kernel(urls: pa.Array) -> list[pa.Array]:
-        winners = automaton.first_match(urls.to_numpy(zero_copy_only=False)) + 1
-        return [names.take(winners), verdicts.take(winners)]
+        written = urls.to_numpy(zero_copy_only=False)
+        winners = automaton.first_match(written) + 1
+        deciders, is_unusual = winners.copy(), pc.match_substring_regex(urls, _UNUSUAL).to_numpy(zero_copy_only=False)
+        if len(retried := np.flatnonzero(is_unusual & (winners == 0))):
+            deciders[retried] = automaton.first_match(["." + canonical(url[1:]) for url in written[retried]]) + 1
+        return [names.take(winners), verdicts.take(deciders)]
 
     host, path = (F.regexp_extract(text_of(column), _HOST_AND_PATH, group) for group in (1, 2))
     split = pages.withColumns({"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path})

@@ -50,8 +50,8 @@ def test_the_longest_rule_for_a_host_or_its_parents_decides(spark, any_corpus_si
         ("https://example.net/EN/", ("example.net", "/EN/", "net/", BLOCK)),
         ("https://notexample.net/en/", ("notexample.net", "/en/", "net/", BLOCK)),
         ("https://example.net" + long_path, ("example.net", long_path, "example.net/en/", ALLOW)),
-        ("http://a.net?to=/", ("a.net", "", None, ALLOW)),
-        ("http://a.net:80/", ("a.net:80", "/", None, ALLOW)),
+        ("http://a.net?to=/", ("a.net", "", None, BLOCK)),
+        ("http://a.net:80/", ("a.net:80", "/", None, BLOCK)),
         ("http://planet/", ("planet", "/", None, ALLOW)),
         ("http://a.com/b.net/x://c.net/", ("a.com", "/b.net/x://c.net/", None, ALLOW)),
         ("://É.example.com/de/\n", ("É.example.com", "/de/\n", "example.com/de/", BLOCK)),
@@ -60,6 +60,14 @@ def test_the_longest_rule_for_a_host_or_its_parents_decides(spark, any_corpus_si
     assert judged(spark, [url for url, _ in cases]) == [verdict for _, verdict in cases]
 
 
+def test_another_spelling_of_a_place_gets_its_verdict(spark):
+    blocked = ["a.net", "a.net:80/x", "a.net./x", "me@a.n%45t/", "a.net\\@b.com/", "example.com/%64e/x"]
+    blocked += ["example.com/en/../de/x", "example.com//./de/x", "example.com/../de/x/.."]
+    allowed = ["example.net:443/en/", "a.net@b.com/", "example.com/%64e", "example.com:80/de/../en/", "[::1]:80"]
+    verdicts = [row[2:] for row in judged(spark, [f"http://{url}" for url in blocked + allowed])]
+    assert verdicts == [(None, BLOCK)] * len(blocked) + [(None, ALLOW)] * len(allowed)
+
+
 def test_rules_may_have_wildcards_and_a_block_wins_a_tie(spark):
     rules = [UrlRule(ALLOW, "*-win.org"), UrlRule(BLOCK, "Bet-*.org"), UrlRule(ALLOW, "com", "/??/**.pdf")]
     urls = ["x://m.bet-win.org/", "x://we-win.org/", "x://a.com/en/b/c.pdf", "x://a.com/e/b/c.pdf"]
