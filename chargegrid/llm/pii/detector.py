@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import cache
 from itertools import islice
 from typing import NamedTuple
@@ -36,13 +36,17 @@ class SpanModel(NamedTuple):
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         return sigmoid(self.slope * self.trees.scores(features) + self.intercept)
 
+    def only(self, kinds: Collection[str]) -> SpanModel:
+        """The model that accepts no candidates of other kinds."""
+        return self._replace(thresholds={kind: self.thresholds[kind] if kind in kinds else np.inf for kind in KINDS})
+
 
 def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
     """Add the ``strict_spans`` of each whole text, and its ``spans``: those and the model's, by kind and then by start.
 
-    A null or empty text has none. Of overlapping candidates the more probable wins, then the longer, then the first.
-    Rows are searched independently, so repeated rows stay; other columns pass through unless they have an output's
-    name.
+    A null or empty text has none, and a very long one is searched to its end. Of overlapping candidates the more
+    probable wins, then the longer, then the first. Rows are searched independently, so repeated rows stay and an empty
+    table stays empty; other columns pass through unless they have an output's name.
     """
     model = model or default_model()
 

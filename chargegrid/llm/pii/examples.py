@@ -6,14 +6,14 @@ Each mixes made-up personal data in many formats with look-alikes that must stay
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from random import Random
 
 from chargegrid.llm.pii.features import CUES, OTHER_CUES
-from chargegrid.llm.pii.patterns import CARD, EMAIL, IP, KINDS, PHONE, Span, digits_of, passes_luhn
+from chargegrid.llm.pii.patterns import CARD, EMAIL, IP, PHONE, SECRET, Span, digits_of, passes_luhn
 
-# In a format, # is a digit, N a digit from 2, H a hexadecimal digit, O a number up to 255, W a word and T a
-# top-level domain.
+# In a format, # is a digit, N a digit from 2, H a hexadecimal digit, O a number up to 255, R any letter or
+# digit, W a word and T a top-level domain.
 _PERSONAL = {
     EMAIL: (
         *("W@W.T", "W.##@W#.W.T", "WéW.W@W.T", "W@WüW.T", "W @ W.T", "W.W [at] W.T", "W [at] W [dot] T"),
@@ -29,7 +29,14 @@ _PERSONAL = {
         *("+1 (N##) N##-####", "+1 (N##) N##-####", "(N##) N##-####", "N##-N##-####", "N##.N##.####", "1-N##-N##-####"),
         *("0N ## ## ## ##", "0N.##.##.##.##", "+33 N ## ## ## ##", "0N# ########", "0N##/#######", "+49 (0)N# #######"),
         *("+34 6## ### ###", "(+34) 9## ## ## ##", "0N# #### ####", "+44 N# #### ####", "+N##########"),
+        *("01## #### ####", "0N### ######", "0N## ### ###", "+N# N#### #####"),
     ),
+    SECRET: ("R" * 19 + "#", "#" + "R" * 31, "R" * 39 + "#", "R" * 64, "W_#" + "R" * 35, "W-#" + "R" * 23),
+}
+# Formats that are personal data only after a telling word.
+_ANNOUNCED = {
+    PHONE: ("N#### #####", "N#########", "N## ### ####", "N## ### ###", "1## #### ####"),
+    SECRET: ("H" * 32, "H" * 40),
 }
 _LOOK_ALIKES = (
     *("20##-0N-1#", "20##-0N-2# 1#:3#:2#", "1#.0N.20## 1#.3#", "0N/1#/19## - 0N/2#/20##", "19## 19## 20##"),
@@ -41,26 +48,32 @@ _LOOK_ALIKES = (
     *("HHHHHHHH-HHHH-4HHH-HHHH-############", "HHHHa##########bHHHHHHH", "W=##########cHHHHHHH", "Wd##############"),
     *("HH:HH:HH:HH:HH:HH", "1#:3#:4#", "#:#:#", "https://W.T/W/##########"),
     *("W at W.T", "W at W.W", "W@#.#.#", "# @ #.##"),
+    *("H" * 32, "H" * 40, "H" * 64, "W-W-W-20##", "W_W_v#_W", "WBuilderFactory#", "IMG_20######_######"),
 )
 _DOMAINS = ("com", "com", "org", "net", "edu", "fr", "de", "es", "io", "nl", "ch")
 
 
-def invented_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
-    """Texts and the personal data in them."""
-    random = Random(seed)
+def invented_examples(
+    count: int, seed: int = 0, personal: Mapping[str, Sequence[str]] | None = None, look_alikes: Sequence[str] = ()
+) -> Iterator[tuple[str, list[Span]]]:
+    """Texts and the personal data in them. Give other formats than those above to measure how a model generalises."""
+    random, announced = Random(seed), {} if personal else _ANNOUNCED
+    personal, look_alikes = personal or _PERSONAL, look_alikes or _LOOK_ALIKES
     for _ in range(count):
         text, spans = "", []
         for _ in range(random.randint(1, 3)):
-            kind = random.choice(KINDS) if random.random() < 0.5 else None
+            kind = random.choice(list(personal)) if random.random() < 0.5 else None
             text += "".join(f"{_word(random)} " for _ in range(random.choice((0, 0, 1, 3, 6))))
+            forms = personal[kind] if kind else look_alikes
             if random.random() < 0.35:
-                text += random.choice(CUES.get(kind, OTHER_CUES)) + random.choice((" ", ": ", " is ", " me on "))
-            value = _fill(random.choice(_PERSONAL[kind] if kind else _LOOK_ALIKES), random)
+                text += random.choice(CUES.get(kind, OTHER_CUES)) + random.choice((" ", ": ", " is ", " me on ", ' = "'))
+                forms = [*forms, *announced.get(kind, ())]
+            value = _fill(random.choice(forms), random)
             if kind == CARD:
                 value = next(valid for last in string.digits if passes_luhn(digits_of(valid := value[:-1] + last)))
             if kind:
                 spans.append(Span(kind, len(text), len(text) + len(value)))
-            text += value + random.choice((" ", " ", " ", ", ", ". ", "\n"))
+            text += value + '"' * text.endswith('"') + random.choice((" ", " ", " ", ", ", ". ", "\n"))
         yield text + (_word(random) if random.random() < 0.8 else ""), spans
 
 
@@ -70,4 +83,5 @@ def _word(random: Random) -> str:
 
 def _fill(form: str, random: Random) -> str:
     choices = {"#": string.digits, "N": "23456789", "H": "0123456789abcdef", "O": range(256), "T": _DOMAINS}
+    choices["R"] = string.ascii_letters + string.digits
     return "".join(_word(random) if mark == "W" else str(random.choice(choices.get(mark, mark))) for mark in form)

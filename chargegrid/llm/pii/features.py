@@ -5,14 +5,15 @@ from __future__ import annotations
 import ipaddress
 import re
 
-from chargegrid.llm.pii.patterns import CARD, EMAIL, IP, KINDS, PHONE, Span, passes_luhn
+from chargegrid.llm.pii.patterns import CARD, EMAIL, IP, KINDS, PHONE, SECRET, Span, passes_luhn
 
 # Words that announce each kind of personal data, in English, French, German and Spanish.
 CUES = {
     EMAIL: ("email", "mail", "contact", "write", "courriel", "kontakt", "correo"),
     IP: ("ip", "host", "client", "server", "address", "adresse", "servidor"),
     CARD: ("card", "visa", "mastercard", "amex", "payment", "carte", "kreditkarte", "tarjeta"),
-    PHONE: ("phone", "call", "tel", "mobile", "fax", "téléphone", "tél", "telefon", "teléfono", "móvil"),
+    PHONE: ("phone", "call", "tel", "mobile", "fax", "téléphone", "tél", "telefon", "teléfono", "móvil", "handy", "portable"),
+    SECRET: ("token", "secret", "key", "password", "bearer", "auth", "jeton", "passwort", "clave"),
 }
 # Words that announce other numbers.
 OTHER_CUES = (
@@ -22,7 +23,8 @@ OTHER_CUES = (
 
 _CONTEXT_CHARACTERS, _CONTEXT_WORDS = 48, 4
 _SIGNS = " -.:/()+@"
-_WORD, _NUMBER = re.compile(r"[^\W\d]+"), re.compile("[0-9]+")
+_WORD, _NUMBER = re.compile(r"[^\W\d_]+"), re.compile("[0-9]+")
+_ONE_CLASS = re.compile("[0-9]+|[a-z]+|[A-Z]+")
 _FORMATS = [
     re.compile(pattern, re.IGNORECASE)
     for pattern in (
@@ -32,6 +34,7 @@ _FORMATS = [
         r"^\d{4}([ .-])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})$",
         r"[\[({]at[\])}]",
         r" at ",
+        r"^[0-9a-f-]+$",
         r"\Wdot\W",
         r"\W[a-z]{2,6}$",
         r"\W(?:com|org|net|edu|gov|info|io|fr|de|es|uk)$",
@@ -58,6 +61,8 @@ def _format(found: str, kind: str) -> list[float]:
         kind == CARD and passes_luhn(digits),
         kind == CARD and bool(_ISSUED.fullmatch(digits)),
         kind == IP and _is_address(found),
+        len(_ONE_CLASS.findall(found)) / len(found),
+        sum(map(str.isupper, found)) / len(found),
         *(bool(pattern.search(found)) for pattern in _FORMATS),
     ]
 

@@ -11,7 +11,9 @@ from collections.abc import Iterator
 from itertools import chain
 from typing import NamedTuple
 
-KINDS = EMAIL, IP, CARD, PHONE = "email", "ip", "card", "phone"
+KINDS = EMAIL, IP, CARD, PHONE, SECRET = "email", "ip", "card", "phone", "secret"
+# The kinds that have a strict pattern. An access token or key is known only by its looks and its context.
+STRICT_KINDS = EMAIL, IP, CARD, PHONE
 
 
 class Span(NamedTuple):
@@ -93,11 +95,13 @@ _NUMBER_RUN = re.compile(r"[0-9]++(?:[ ()./ -]{1,3}[0-9]++)*+")
 # The fewest and the most digits of a candidate of each numeric kind.
 _DIGIT_LIMITS = {PHONE: (9, 15), CARD: (13, 19), IP: (4, 12)}
 _MOST_GROUPS = 7
+_LONG_TOKEN = re.compile(r"(?<![\w+-])(?=[A-Za-z_+-]{0,255}+[0-9])[A-Za-z0-9_+-]{16,256}+(?![\w+-])")
 
 
 def candidate_spans(text: str) -> Iterator[Span]:
     """Whatever might be personal data. Candidates overlap: each way of delimiting a match is one of its own."""
-    return chain(_email_candidates(text), _number_candidates(text), _colon_candidates(text))
+    tokens = (Span(SECRET, *match.span()) for match in _LONG_TOKEN.finditer(text) if any(map(str.isalpha, match[0])))
+    return chain(_email_candidates(text), _number_candidates(text), _colon_candidates(text), tokens)
 
 
 def _email_candidates(text: str) -> Iterator[Span]:

@@ -14,8 +14,8 @@ from chargegrid.llm.minhash import MinHash
 from chargegrid.llm.mixing import Recipe, plan_mix, weights_in_turn
 from chargegrid.llm.near_dedup import find_near_duplicates
 from chargegrid.llm.packing import cut_pieces, pack_pieces
-from chargegrid.llm.pii.detector import find_personal_data
-from chargegrid.llm.pii.patterns import KINDS
+from chargegrid.llm.pii.detector import default_model, find_personal_data
+from chargegrid.llm.pii.patterns import STRICT_KINDS
 from chargegrid.llm.prefix_trie import build_prefix_trie, with_ending_digests
 from chargegrid.llm.quality import classify_quality, trusted_documents
 from chargegrid.llm.sharding import shard_by_bytes, text_size
@@ -90,14 +90,17 @@ def remove_repeats(spark: SparkSession, data_dir: str, window: int = 20) -> Data
 
 
 def locate_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's strict matches, counted and digested, and all its spans of personal data."""
+    """Each document's strict matches, counted and digested, and all its spans of the same four kinds."""
 
     def listed(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+    def counted(kind: str) -> Column:
+        return F.expr(f"bigint(size(filter(strict_spans, span -> span.kind = '{kind}'))) AS n_{kind}")
+
+    return find_personal_data(read_table(spark, data_dir, "documents"), default_model().only(STRICT_KINDS)).select(
         "doc_id",
-        *(F.expr(f"bigint(size(filter(strict_spans, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in KINDS),
+        *map(counted, STRICT_KINDS),
         F.sha2(listed("strict_spans"), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
     )

@@ -1,4 +1,4 @@
-"""Personal data. Every address and number here is made up for the test."""
+"""Personal data. Every address, number and token here is made up for the test."""
 
 import re
 import time
@@ -67,6 +67,25 @@ def test_the_model_is_accurate_on_examples_it_has_not_seen():
     assert precision > 0.97 and recall > 0.95
 
 
+# Formats that the default model has never been shown.
+UNSEEN_FORMATS = {
+    "email": ("W_W @ W-W.T", "W+W [AT] W [DOT] T", "W(at)W.T", "W.W.W {at} W.W.T", "W## at W dot W dot T"),
+    "ip": ("fdHH:HHHH::H", "2HHH:H:H:HH::HHH", "2HHH:HHHH:HHHH:HHHH::#"),
+    "card": ("4###-####-####-####", "55## #### #### ####", "37##-######-#####", "52##.####.####.####", "30############"),
+    "phone": ("0N-####-####", "(0N) #### ####", "0N## ### ## ##", "+81 N#-####-####", "(N#) 9####-####", "0N# ### ####"),
+    "secret": ("#" + "R" * 27, "W_W_#" + "R" * 23, "R" * 12 + "#-" + "R" * 30),
+}
+UNSEEN_LOOK_ALIKES = (
+    *("20##/0N/1# 0#:3#", "##-#######-#", "N.###.###.###,##", "v#.##.#-W.####", "979-#-#####-###-#", "####/####/##"),
+    *("W-######-W-######", "##:3#:4#.###", "N#.###### -N#.######", "H" * 56),
+)
+
+
+def test_the_model_carries_over_to_formats_it_has_not_seen():
+    precision, recall = accuracy(default_model(), invented_examples(2000, 1, UNSEEN_FORMATS, UNSEEN_LOOK_ALIKES))
+    assert precision > 0.85 and recall > 0.75
+
+
 def test_a_model_can_be_fitted_on_annotated_rows(spark):
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
     annotated = spark.createDataFrame([*invented_examples(2500, seed=2), (None, None), ("plain", None)], schema)
@@ -83,6 +102,8 @@ def test_redaction_takes_what_strict_patterns_miss_and_leaves_look_alikes(spark,
         "write to ann [at] example [dot] org today": "write to [EMAIL] today",
         "ask josé.ruiz@example.org now": "ask [EMAIL] now",
         "call (202) 555-0143 or 01 99 00 12 34.": "call [PHONE] or [PHONE].",
+        "Mobile: 98765 43210, Handy: 0151 2345 6789": "Mobile: [PHONE], Handy: [PHONE]",
+        'set api_token = "xK3mQ9vLp2RtY7wZn4BcF8hJd6Gs1AeU" here': 'set api_token = "[SECRET]" here',
         "paid by 3782 822463 10005 from 2001:db8::17": "paid by [CARD] from [IP]",
         prose(0, 200_000) + " bo@example.com": prose(0, 200_000) + " [EMAIL]",
     }
@@ -90,6 +111,7 @@ def test_redaction_takes_what_strict_patterns_miss_and_leaves_look_alikes(spark,
         *ODD_TEXTS,
         "Apache License, Version 2.0, released 2004-01-15 12:30:45",
         "order 1234567890123456 costs 1 250 000 000, see ISBN 978-0-306-40615-7",
+        "fixed in 3f2a9c1e7b4d8a6f0c5e2b9d1a7f4c8e6b3d0a5f, see release-notes-2024-spring",
         "we met at noon. Then at example.org",
     ]
     rows = [*enumerate([*changed, *clean]), *[(None, "bo@example.com")] * 2]
