@@ -36,8 +36,8 @@ def encode(
     """Add the ``ids`` of each whole text under the vocabulary file, and their ``starts`` and ``ends`` in code points.
 
     Tokens that share the bytes of one character all span that character. The text of a special token is ordinary
-    text. A null or empty text has empty arrays. Rows are encoded independently, so repeated rows stay; other columns
-    pass through unless they have an output's name.
+    text. A null or empty text has empty arrays, and a very long one is never truncated. Rows are encoded independently,
+    so repeated rows stay and an empty table stays empty; other columns pass through unless they have an output's name.
 
     ``round_trip`` also adds the ``decoded_bytes`` of :func:`decode`, without a second Python worker for each task.
     """

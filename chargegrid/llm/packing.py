@@ -31,7 +31,7 @@ def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id: i
 
     Returns ``doc_id, piece, start, length`` and the piece's ``ids`` as little-endian 32-bit integers. Only a document's
     first piece may be short. A null or empty text is one piece holding ``end_id``. Repeated rows and null ids give
-    pieces like any other row, and other columns are ignored.
+    pieces like any other row, other columns are ignored, and an empty table has no pieces.
     """
     definition = load_definition(vocabulary)
 
@@ -59,7 +59,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add a ``sequence_id`` and an ``offset``, both gapless from 0, to rows of ``doc_id, piece, length``.
 
     Pieces of equal length take their places in an order fixed by their ids; repeated rows get a place each. Other
-    columns pass through unless they have an output's name. A length outside 1 to ``capacity`` is an error.
+    columns pass through unless they have an output's name. A length outside 1 to ``capacity`` is an error. An empty
+    table stays empty.
     """
     saved = settle(pieces)
     lane, rank, place = map(spare_name, ("lane", "rank", "place"))

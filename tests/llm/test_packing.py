@@ -58,7 +58,7 @@ def test_the_plan_stays_small_for_a_trillion_pieces():
 
 def test_sequences_hold_exactly_the_documents(spark, json_vocabulary, any_corpus_size):
     texts = [*ODD_TEXTS, *(prose(seed, seed) for seed in range(40)), *["the same"] * 30]
-    texts += [prose(0, 3000), " a" * 63, " a" * 64]
+    texts += [prose(0, 100_000), " a" * 63, " a" * 64]
     docs = with_clashes(documents(spark, enumerate(texts)), "pieces", "piece", "length", "cut")
     packed = pack_pieces(cut_pieces(docs, json_vocabulary, capacity=64), capacity=64)
     pieces = sorted(records(packed), key=lambda row: row["piece"])

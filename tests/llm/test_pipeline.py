@@ -20,7 +20,7 @@ def write_corpus(spark, folder, texts):
 
 
 def test_every_stage_takes_effect(spark, tmp_path, json_vocabulary):
-    clean = {number: prose(number, 150) for number in range(20)} | {20: prose(20, 3000)}
+    clean = {number: prose(number, 150) for number in range(20)} | {20: prose(20, 200_000)}
     planted = {
         30: prose(30, 150).upper(),
         31: clean[1],
