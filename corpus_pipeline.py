@@ -21,27 +21,47 @@ from chargegrid.session import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop empty documents, and those that a model of the folder's trusted documents rejects."""
-    return keep_good_documents(docs, trusted_model(spark, data_dir))
+    """Drop the documents that a model of the folder's trusted documents rejects, and those that only repeat themselves.
+
+    Null and empty texts go, a very long one is scored whole, and a tie with the threshold stays. Repeated rows share
+    their fate, whatever else is null. Extra columns pass through, and an empty table stays empty.
+    """
+    return keep_good_documents(docs, trusted_model(spark, data_dir), drop_repetitive=True)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the least id of each group of near copies. Blank texts, null ids and rows that share a kept id all stay."""
+    """Keep the least id of each group of near copies.
+
+    Texts are compared whole at any length, and a tie with the threshold links. Null and blank texts, null ids and rows
+    that repeat a kept id all stay. Extra columns pass through, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep only the first occurrence of any 20 words. Every row stays, even with a null text or nothing left."""
+    """Keep only the first occurrence of any 20 words, in texts of any length.
+
+    Every row stays, even with a null text or nothing left. Null ids come last, and of rows with one id, such as repeated
+    rows, only one keeps a shared passage. Extra columns pass through, and an empty table stays empty.
+    """
     return _remeasured(remove_repeated_passages(docs, counts=False), docs.columns)
 
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by marks. Every row stays, and a null text stays null."""
+    """Replace personal data and access tokens by marks, in texts of any length. Overlapping finds get one mark.
+
+    Every row stays, also a repeated one, and a null or empty text stays so. Extra columns pass through, and an empty
+    table stays empty.
+    """
     return _remeasured(redact_personal_data(docs), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document's pieces with their token ids and places. A null or empty text is one end-of-document token."""
+    """Each document's pieces with their token ids and places.
+
+    A null or empty text is one end-of-document token, and a very long one many pieces. Pieces of equal length are placed
+    by id; repeated rows and null ids get places of their own. Extra columns are dropped, and an empty table has no pieces.
+    """
     pieces = cut_pieces(docs, vocabulary_path(PACKING_VOCABULARY))
     return pack_pieces(pieces).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids"
