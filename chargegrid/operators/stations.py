@@ -1,4 +1,4 @@
-"""What single stations mean to the network: how often they are full, and what their closure would cost."""
+"""What single stations mean to the network: how often they are full, which should grow, what a closure costs."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from chargegrid.config import AVAILABLE, OCCUPIED, Coverage, Lattice
 from chargegrid.functions.clock import SECOND
 from chargegrid.functions.sphere import is_located, metres_of, unit_vector
 from chargegrid.operators.history import timed_statuses
-from chargegrid.operators.scaling import Settled, lookup, settle, spread
+from chargegrid.operators.scaling import Settled, lookup, settle, spread, total_before
 from chargegrid.operators.spatial.boxtree import BoxTree
 from chargegrid.operators.spatial.nearest import nodes_around
 from chargegrid.operators.timeline import with_following, with_running_sums
@@ -24,6 +24,44 @@ def station_saturation(points: DataFrame, reports: DataFrame) -> DataFrame:
     Reports become changes in a station's numbers of free and occupied points, and only those are followed over time.
     A station is observed from its first report to its last.
     """
+    return _saturation(points, reports).drop("full_time")
+
+
+def expansion_plan(points: DataFrame, reports: DataFrame, projection: DataFrame) -> DataFrame:
+    """Share each district's ``deficit`` among its stations by the time that they were full, by largest remainders.
+
+    A station belongs to the district of most of its points, the lowest on a tie. Quotas are exact, and equal remainders
+    favour the least station id. Where no station was ever full, the deficit goes to a row without a station.
+    """
+    parts = points.where("station_id IS NOT NULL").groupBy("station_id", "district").count()
+    home = F.expr("min_by(district, struct(-count, district)) FILTER (WHERE district IS NOT NULL) AS district")
+    sizes = parts.groupBy("station_id").agg(home, F.sum("count").alias("points"))
+    times = _saturation(points, reports).select("station_id", "full_time")
+    deficits = settle(projection.select("district", "deficit")).rows
+    listed = sizes.join(F.broadcast(deficits), "district").join(times, "station_id", "left")
+    stand_ins = deficits.where("deficit > 0")
+    stations = settle(listed.unionByName(stand_ins, allowMissingColumns=True).fillna(0, ["points", "full_time"])).rows
+
+    def with_district_sum(rows: DataFrame, figure: str, name: str) -> DataFrame:
+        return rows.join(F.broadcast(rows.groupBy("district").agg(F.expr(f"sum({figure}) AS {name}"))), "district")
+
+    claims = (
+        with_district_sum(stations, "CAST(full_time AS decimal(19, 0))", "all_time")
+        .where("station_id IS NOT NULL OR all_time = 0")
+        .withColumn("claim", F.expr("CAST(deficit AS decimal(19, 0)) * IF(station_id IS NULL, 1, full_time)"))
+        .selectExpr("*", "claim DIV greatest(all_time, 1) AS quota", "claim % greatest(all_time, 1) AS remainder")
+    )
+    shared = settle(with_district_sum(claims, "quota", "given")).rows
+    return (
+        total_before(shared, ["district"], [F.desc("remainder"), "station_id"], F.lit(1))
+        .withColumn("added_points", F.expr("quota + int(given + before < deficit)"))
+        .selectExpr("district", "station_id", "points", f"full_time / {SECOND} AS full_s", "deficit", "added_points")
+        .withColumn("planned_points", F.expr("points + added_points"))
+    )
+
+
+def _saturation(points: DataFrame, reports: DataFrame) -> DataFrame:
+    """:func:`station_saturation`, and the exact ``full_time`` in microseconds."""
     members = points.where("station_id IS NOT NULL").selectExpr("point_id AS point_key", "station_id")
     statuses = timed_statuses(reports)
     periods = statuses.groupBy("point_key").agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"))
@@ -55,12 +93,14 @@ def station_saturation(points: DataFrame, reports: DataFrame) -> DataFrame:
     return (
         stations.join(ended, "station_id", "left")
         .withColumn("ongoing", F.expr("coalesce(last_at - full_since, 0)"))
+        .withColumn("full_time", F.expr("coalesce(ended_total, 0) + ongoing"))
         .selectExpr(
             "station_id",
             "points",
             "reporting",
             "observed_s",
-            f"(coalesce(ended_total, 0) + ongoing) / {SECOND} AS full_s",
+            "full_time",
+            f"full_time / {SECOND} AS full_s",
             "coalesce(ended, 0) + int(ongoing > 0) AS episodes",
             f"greatest(ended_longest, ongoing) / {SECOND} AS longest_s",
         )

@@ -6,9 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargegrid.config import NATIONAL, PROVIDERS
+from chargegrid.config import NATIONAL, PLANNING_HORIZON, PLANNING_SCENARIO, PROVIDERS
 from chargegrid.jobs.updates import catch_up_statuses
-from chargegrid.operators import history, stations
+from chargegrid.operators import history, stations, usage
 from chargegrid.operators.forecast import forecast_occupancy
 from chargegrid.operators.status import as_reports, newest_reports, pooled
 from chargegrid.plans.tables import Tables
@@ -64,6 +64,20 @@ def station_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.station_saturation(tables.points(), pooled(tables.reports()))
 
 
+def station_expansion_plan(
+    spark: SparkSession, data_dir: str, scenario: str = PLANNING_SCENARIO, horizon: int = PLANNING_HORIZON
+) -> DataFrame:
+    """Each district's projected deficit of points, shared among its stations by how long they were full."""
+    tables = Tables(spark, data_dir)
+    return stations.expansion_plan(tables.points(), pooled(tables.reports()), tables.projection(scenario, horizon))
+
+
+def district_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load that charging puts on each district's grid: each day's peak of rated power in use, and its energy."""
+    tables = Tables(spark, data_dir)
+    return usage.daily_peak_load(tables.points(), pooled(tables.reports()))
+
+
 def reporting_points_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct points report each day and have reported so far, to watch the feeds' reach."""
     return history.reporting_points(Tables(spark, data_dir).reports())

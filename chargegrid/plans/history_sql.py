@@ -1,6 +1,6 @@
 """DuckDB SQL for the queries on the history of status reports."""
 
-from chargegrid.plans.demand_sql import DISTRICT_PRESSURE
+from chargegrid.plans.demand_sql import DISTRICT_PRESSURE, PROJECTIONS
 from chargegrid.plans.tables_sql import (
     AVAILABILITY_PCT,
     NEWEST_FIRST,
@@ -87,6 +87,55 @@ SELECT station_id, points, max(reporting) AS reporting, sum(observed) / 1e6 AS o
        {counted("busy > 0")} AS episodes, max(busy) / 1e6 AS longest_s
 FROM spans GROUP BY station_id, points"""
 
+EXPANSION_PLAN = f"""
+WITH deficits AS (SELECT district, deficit FROM ({PROJECTIONS}) WHERE scenario = 'central' AND horizon = 3),
+homes AS (
+    SELECT station_id, district, sum(count(*)) OVER (PARTITION BY station_id)::BIGINT AS points
+    FROM stored_points WHERE station_id IS NOT NULL GROUP BY station_id, district
+    QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY district IS NULL, count(*) DESC, district) = 1),
+stations AS MATERIALIZED (
+    SELECT *, sum(micros) OVER (PARTITION BY district) AS all_micros FROM (
+        SELECT district, station_id, homes.points, deficit, round(coalesce(full_s, 0) * 1e6)::HUGEINT AS micros
+        FROM homes JOIN deficits USING (district) LEFT JOIN ({STATION_SATURATION}) USING (station_id))),
+quotas AS (
+    SELECT *, IF(micros > 0, deficit * micros // all_micros, 0) AS quota, deficit * micros - quota * all_micros AS rest
+    FROM stations)
+SELECT *, points + added_points AS planned_points FROM (
+    SELECT district, station_id, points, micros / 1e6 AS full_s, deficit, (quota + (
+        micros > 0 AND row_number() OVER (PARTITION BY district ORDER BY rest DESC, station_id)
+                       <= deficit - sum(quota) OVER (PARTITION BY district))::INT)::BIGINT AS added_points
+    FROM quotas
+    UNION ALL SELECT district, NULL, 0, 0, deficit, deficit
+    FROM deficits ANTI JOIN (FROM stations WHERE micros > 0) USING (district) WHERE deficit > 0)"""
+
+LASTING_REPORTS = f"""
+SELECT point_key AS point_id, status, micros AS since, lead(micros) OVER (PARTITION BY point_key ORDER BY micros) AS until
+FROM ({_ONE_PER_INSTANT}) QUALIFY until IS NOT NULL"""
+
+PEAK_LOADS = f"""
+WITH rated AS (
+    SELECT point_id, district, round_even(power_kw * 1000, 0)::BIGINT AS watts FROM stored_points
+    WHERE district IS NOT NULL AND power_kw > 0 AND power_kw <= 999),
+days AS (
+    SELECT district, midnight, midnight + 86400000000 AS next_midnight
+    FROM (SELECT DISTINCT district FROM rated),
+         (SELECT DISTINCT floor(epoch(polled_at) / 86400)::BIGINT * 86400000000 AS midnight FROM ({REPORTS}))),
+pieces AS MATERIALIZED (
+    SELECT district, midnight, watts, greatest(since, midnight) AS since, least(until, next_midnight) AS until
+    FROM ({LASTING_REPORTS}) JOIN rated USING (point_id) JOIN days USING (district)
+    WHERE status = 'Occupé (en charge)' AND since < next_midnight AND until > midnight),
+loads AS (
+    SELECT moments.*, coalesce(sum(watts), 0)::BIGINT AS peak_w, count(watts) AS peak_points
+    FROM (SELECT district, midnight, midnight AS moment FROM days UNION SELECT district, midnight, since FROM pieces) moments
+    LEFT JOIN pieces
+      ON pieces.district = moments.district AND pieces.midnight = moments.midnight AND since <= moment AND moment < until
+    GROUP BY ALL)
+SELECT district, make_timestamp(midnight)::DATE AS day, peak_w, make_timestamptz(moment) AS peak_at, peak_points,
+       coalesce(energy, 0) / 3.6e15 AS rated_mwh
+FROM loads LEFT JOIN (
+    SELECT district, midnight, sum(watts * (until - since)) AS energy FROM pieces GROUP BY ALL) USING (district, midnight)
+QUALIFY row_number() OVER (PARTITION BY district, midnight ORDER BY peak_w DESC, moment) = 1"""
+
 STATUS_DURATIONS = f"""
 WITH kept AS ({_ONE_PER_INSTANT}),
 spells AS (

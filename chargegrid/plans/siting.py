@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargegrid.config import DEMAND_WEIGHT, MAIN_MODEL, PLANNING_HORIZON, PLANNING_SCENARIO, Coverage, Lattice
 from chargegrid.jobs import siting as siting_job
-from chargegrid.operators import siting, stations
+from chargegrid.operators import siting, stations, usage
 from chargegrid.operators.spatial import outlines
 from chargegrid.operators.spatial.nearest import nearest_distances
+from chargegrid.operators.status import pooled
 from chargegrid.plans.tables import Tables
 from chargegrid.sources.feeds import MissingInput
 
@@ -96,6 +97,13 @@ def station_closure_impact(spark: SparkSession, data_dir: str, radius_m: float =
     return stations.closure_impact(Tables(spark, data_dir).points(), district_lattice(spark, data_dir), radius_m)
 
 
+def free_point_access(spark: SparkSession, data_dir: str, radius_m: float = Coverage().radius_m) -> DataFrame:
+    """For each covered place, how much of the time a point in reach was really free, and the longest wait for one."""
+    tables = Tables(spark, data_dir)
+    nodes = district_lattice(spark, data_dir)
+    return usage.free_point_access(tables.points(), pooled(tables.reports()), nodes, radius_m)
+
+
 def promotion_site_changes(spark: SparkSession, data_dir: str, weight: float = DEMAND_WEIGHT) -> DataFrame:
     """Candidate places ranked at each promoted model's radius, beside their rank under the model before."""
     tables = Tables(spark, data_dir)

@@ -2,6 +2,7 @@
 
 from chargegrid.plans.clustering_sql import CHAMPION_HISTORY, clustered
 from chargegrid.plans.demand_sql import DISTRICT_PRESSURE
+from chargegrid.plans.history_sql import LASTING_REPORTS
 from chargegrid.plans.tables_sql import IS_LOCATED, LABEL, OUTLINES, counted, divided, metres, rounded, without_nan
 
 _EDGES = f"""
@@ -153,3 +154,28 @@ SELECT station_id, points, count(left_with.station_id) AS covered_nodes,
        max(distance_m) FILTER (distance_m > 300) AS worst_distance_m
 FROM (SELECT station_id, count(*) AS points FROM spots WHERE station_id IS NOT NULL GROUP BY station_id)
 LEFT JOIN left_with USING (station_id) GROUP BY station_id, points"""
+
+FREE_POINT_TIMES = f"""
+WITH reach AS MATERIALIZED (
+    SELECT row_no, col_no, nodes.district, point_id
+    FROM ({LATTICE_NODES}) AS nodes JOIN (FROM stored_points WHERE district IS NOT NULL AND {IS_LOCATED}) AS spots
+      ON spots.latitude BETWEEN nodes.latitude - 0.003 AND nodes.latitude + 0.003
+    WHERE round_even({metres("nodes", "spots")}, 0) <= 300),
+held AS MATERIALIZED (FROM reach JOIN ({LASTING_REPORTS}) USING (point_id)),
+pieces AS (
+    SELECT row_no, col_no, moment, lead(moment) OVER in_time - moment AS lasted,
+           max(max(until)) OVER in_time > moment AS is_observed,
+           coalesce(max(max(until) FILTER (status = 'Disponible')) OVER in_time > moment, false) AS is_free
+    FROM (SELECT *, unnest([since, until]) AS moment FROM held) GROUP BY row_no, col_no, moment
+    WINDOW in_time AS (PARTITION BY row_no, col_no ORDER BY moment)),
+spans AS (
+    SELECT row_no, col_no, sum(lasted) FILTER (is_observed) AS observed, sum(lasted) FILTER (is_free) AS free,
+           sum(lasted) FILTER (is_observed AND NOT is_free) AS waited
+    FROM (SELECT *, count_if(is_free OR NOT is_observed) OVER (PARTITION BY row_no, col_no ORDER BY moment) AS span
+          FROM pieces)
+    GROUP BY row_no, col_no, span)
+SELECT row_no, col_no, district, points, coalesce(sum(observed), 0) / 1e6 AS observed_s,
+       coalesce(sum(free), 0) / 1e6 AS free_s, coalesce(max(waited), 0) / 1e6 AS longest_wait_s,
+       {divided("free_s", "observed_s")} * 100 AS free_pct
+FROM (SELECT row_no, col_no, district, count(*) AS points FROM reach GROUP BY ALL) LEFT JOIN spans USING (row_no, col_no)
+GROUP BY row_no, col_no, district, points"""

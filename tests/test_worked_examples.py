@@ -1,16 +1,18 @@
 """Small cases worked out by hand, each with a tie, a null and a value on a boundary. All rows are made up."""
 
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 
-from chargegrid.config import AVAILABLE, MAIN_MODEL, OCCUPIED
+from chargegrid.config import AVAILABLE, MAIN_MODEL, OCCUPIED, POWER_BANDS
 from chargegrid.operators import siting
 from chargegrid.operators.clusters import compare_zones
 from chargegrid.operators.runs import promotions
 from chargegrid.operators.stations import closure_impact
-from chargegrid.plans import audit, clustering, demand, history
-from chargegrid.schemas import FEEDS, MODEL_RUN, STORED_POINT
+from chargegrid.operators.usage import free_point_access
+from chargegrid.plans import audit, clustering, demand, history, network
+from chargegrid.schemas import FEEDS, MODEL_RUN, NEWEST_REPORT, STORED_POINT
 from tests.brute_force import moved
 from tests.helpers import assert_same_rows, at, frame, tuples, write_feeds
 
@@ -255,3 +257,61 @@ def test_a_closure_leaves_a_node_with_the_nearest_point_of_any_other_owner(spark
     node = spark.createDataFrame([(0, 0, *CITY)], "row_no int, col_no int, latitude double, longitude double")
     impact = closure_impact(frame(spark, STORED_POINT, own + others), node)
     assert tuples(impact) == [("S", 60, 1, 1, 500.0), ("T", 1, 0, 0, None)]
+
+
+def test_a_deficit_is_shared_by_largest_remainders(ask, any_size):
+    minutes_full = {"A": 10, "B": 10, "C": 20, "D": 0}
+    points = [point(key, station_id=key) for key in minutes_full] + [point("C2", 2, station_id="C")]
+    points += [point("C3", None, station_id="C"), point("E", 3, station_id="E")]
+    rows = [(key, OCCUPIED, at(2), at(3)) for key in minutes_full]
+    rows += [(key, AVAILABLE, at(2, 0, minutes), at(3)) for key, minutes in minutes_full.items()]
+    # With a fifth more vehicles, the districts need 10, 3 and no points, and have 4, 1 and 1.
+    feeds = {"vehicle_fleet": [stock(1, 85), stock(2, 26), stock(3, 1)], **reports("municipal_status", *rows)}
+    assert ask(partial(history.station_expansion_plan, scenario="bas", horizon=1), stored_points=points, **feeds) == [
+        (1, "A", 1, 600.0, 6, 2, 3),
+        (1, "B", 1, 600.0, 6, 1, 2),
+        (1, "C", 3, 1200.0, 6, 3, 6),
+        (1, "D", 1, 0.0, 6, 0, 1),
+        (2, None, 0, 0.0, 2, 2, 2),
+        (3, "E", 1, 0.0, 0, 0, 1),
+    ]
+
+
+def test_load_carries_over_midnight_and_a_handover_is_no_peak(ask):
+    points = [point("A", power_kw=100.0), point("B", power_kw=100.0), point("C", power_kw=1000.0)]
+    rows = [("A", OCCUPIED, at(2, 23), at(2)), ("A", AVAILABLE, at(3, 1), at(3)), ("A", OCCUPIED, at(4, 9), at(4))]
+    rows += [(key, status, at(3, hour), at(3)) for key in "BC" for status, hour in ((OCCUPIED, 1), ("other", 5))]
+    assert ask(history.district_peak_load, stored_points=points, **reports("municipal_status", *rows)) == [
+        (1, date(2026, 3, 2), 100_000, at(2, 23), 1, 0.1),
+        (1, date(2026, 3, 3), 100_000, at(3), 1, 0.5),
+        (1, date(2026, 3, 4), 0, at(4), 0, 0.0),
+    ]
+
+
+def test_waits_that_touch_are_one_and_unobserved_time_ends_them(spark, any_size):
+    places = {"A": 0, "B": 300.4, "silent": 0, "far": 300.6}
+    points = (point(key, latitude=moved(CITY, north)[0], longitude=CITY[1]) for key, north in places.items())
+    spells = [("A", AVAILABLE, 0), ("A", OCCUPIED, 10), ("A", AVAILABLE, 20), ("far", AVAILABLE, 0), ("far", "x", 59)]
+    spells += [("B", "other", 20), ("B", AVAILABLE, 35), ("B", OCCUPIED, 40), ("B", OCCUPIED, 50)]
+    rows = ({"point_key": key, "status": status, "snapshot_at": at(2, 0, 0, second)} for key, status, second in spells)
+    nodes = spark.createDataFrame([(0, 0, 5), (9, 9, 5)], "row_no int, col_no int, district int")
+    found = free_point_access(frame(spark, STORED_POINT, points), frame(spark, NEWEST_REPORT, rows), nodes)
+    assert tuples(found) == [(0, 0, 5, 3, 50.0, 15.0, 25.0, 30.0)]
+
+
+def test_the_power_views_follow_the_maps_filters(ask):
+    powers = {"edge": 7.0, "fast": 50.0, "weak": 6.9, "strong": 50.1, "unknown": None}
+    points = [point(key, power_kw=power, status="libre", station_id="S") for key, power in powers.items()]
+    points += [point("busy", power_kw=22.0, status=OCCUPIED), point("away", 2, power_kw=22.0, status=AVAILABLE)]
+    filters = {"districts": [1], "statuses": [AVAILABLE], "power_kw": (7, 50)}
+    (_, slow), (_, normal), (_, fast) = POWER_BANDS
+    assert ask(partial(network.power_map, **filters), stored_points=points) == [
+        ("edge", "S", None, None, 1, AVAILABLE, 7.0, slow),
+        ("fast", "S", None, None, 1, AVAILABLE, 50.0, fast),
+    ]
+    mix = ask(partial(network.power_mix_by_district, **filters), stored_points=points, vehicle_fleet=[stock(1, 30)])
+    assert set(mix) == {
+        (1, slow, 1, 1, 1, 7.0, 50.0, 30.0),
+        (1, normal, 0, 0, 0, 0.0, 0.0, None),
+        (1, fast, 1, 1, 1, 50.0, 50.0, 30.0),
+    }
