@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargegrid.llm.frames import spare_name
-from chargegrid.operators.scaling import Settled, settle
+from chargegrid.operators.scaling import Settled
 
 # With four keys to a 64-bit word, one unlisted row in 200 gets through. The filter stops growing at 128 MB, that is at
 # 67 million keys; with four times as many it lets one in six through.
@@ -57,7 +57,8 @@ def _screened(rows: DataFrame, key: Column, keys: Settled) -> tuple[DataFrame, s
     marks = keys.rows.select(word.alias("id"), mask.alias("bits"))
     blank = rows.sparkSession.range(words).selectExpr("id", "0L AS bits")
     filled = marks.union(blank).groupBy("id").agg(F.bit_or("bits").alias("bits"))
-    pages = filled.groupBy(F.expr(f"id DIV {PAGE_WORDS}")).agg(F.expr("sort_array(collect_list(struct(id, bits))).bits"))
+    in_order = F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"]
+    pages = filled.groupBy(F.expr(f"id DIV {PAGE_WORDS}")).agg(in_order)
 
     page, content, is_possible = map(spare_name, ("page", "content", "is_possible"))
     word, mask = place_of(key)

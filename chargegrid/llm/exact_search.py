@@ -117,8 +117,8 @@ class _Phases:
             is_reached[:, number] = _in_reach(left[:, : centres.shape[1]], cutoffs, centres, radii).any(axis=1)
         names = page["cell"].take(np.nonzero(is_reached)[1]).combine_chunks()
         reached = as_lists(names, bounds_of(is_reached.sum(axis=1)))
-        carried = queries.select(["id", "vector", "cutoff"])
-        return carried.append_column("gathered", queries["gathered"].cast(reached.type)).append_column("reached", reached)
+        carried = {name: queries[name] for name in ("id", "vector", "cutoff")}
+        return pa.table({**carried, "gathered": queries["gathered"].cast(reached.type), "reached": reached})
 
     def collect_and_resolve(self, queries: pa.Table, held: pa.Table) -> pa.Table:
         found, query_ids, cutoffs = [], queries["id"].to_numpy(), _cutoffs(queries)
@@ -137,7 +137,7 @@ class _Phases:
         return _joined(found)
 
     def _operands(self, queries: pa.Table, held: pa.Table) -> Iterator[tuple[Cell, np.ndarray, np.ndarray]]:
-        """The cell, if there is one and a query. Both sides are doubles while sums stay exact, else unbounded integers."""
+        """The visited cell, if any, and both sides: as doubles while sums stay exact, else as unbounded integers."""
         if len(queries) and len(held):
             cell = Cell.unpacked(held["payload"][0], self.k)
             left, right = map(self._quantised, (as_matrix(queries["vector"], cell.tree.width), cell.vectors))
@@ -181,7 +181,7 @@ def _in_reach(queries: np.ndarray, cutoffs: np.ndarray, centres: np.ndarray, rad
 
 
 def _cutoffs(queries: pa.Table) -> np.ndarray:
-    """The cutoffs as doubles that are not above them. A missing one, or one that any score saturates to, stops nothing."""
+    """The cutoffs as doubles just below them. One that is missing, or saturated downwards, stops nothing."""
     exact = queries["cutoff"].fill_null(_LOWEST).to_numpy()
     return np.where(exact == _LOWEST, -np.inf, np.nextafter(exact.astype(float), -np.inf))
 

@@ -95,7 +95,8 @@ def _plan(docs: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _targets(measured: DataFrame, weights: DataFrame, recipe: Recipe) -> Settled:
     """``origin, source_size, target``. The words given per unit of weight rise until no further source is full."""
-    given = weights.where("weight > 0").groupBy(_origin()).agg(F.expr("sum(try_cast(weight AS decimal(28, 15))) weight"))
+    exact = F.col("weight").try_cast("decimal(28, 15)")
+    given = weights.where(exact > 0).groupBy(_origin()).agg(F.sum(exact).alias("weight"))
     sizes = measured.groupBy("origin").agg(F.sum("size").alias("source_size"))
     sources = settle(sizes.join(given, "origin", "left"), words=total("source_size"))
     weight, ceiling = F.zeroifnull("weight").cast("double"), F.col("source_size") * float(recipe.most_epochs)

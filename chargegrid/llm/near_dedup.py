@@ -69,7 +69,7 @@ def _group(docs: DataFrame, settings: MinHash) -> tuple[DataFrame, Settled]:
     numbered = sets.selectExpr("fingerprint", "copies", "first.*", "monotonically_increasing_id() AS set_no")
     distinct = settle(numbered, copied=F.expr("count_if(copies > 1)"))
     originals = distinct.rows.where("copies > 1").selectExpr("fingerprint", "doc_id AS root")
-    copy_links = lookup(linkable, originals, ["fingerprint"], "inner", distinct.facts["copied"]).select("doc_id", "root")
+    copy_links = lookup(linkable, originals, ["fingerprint"], "inner", distinct.facts["copied"])
 
     members = _shared_buckets(distinct.rows, settings)
     homes = members.rows.groupBy("set_no").agg(F.min("anchor").alias("home"))
@@ -77,7 +77,7 @@ def _group(docs: DataFrame, settings: MinHash) -> tuple[DataFrame, Settled]:
     linker = _Linker(settings, members.rows, sharers.rows, _fetch_texts(texts, sharers))
 
     blocked = settle(_in_blocks(sharers.rows.selectExpr("set_no", "n_shingles", "home", "doc_id AS node"))).rows
-    roots = least_connected(linker.within_blocks(blocked).union(copy_links))
+    roots = least_connected(linker.within_blocks(blocked).union(copy_links.select("doc_id", "root")))
     while members.facts["crowded"] and (envoys := linker.envoys(_labelled(blocked, roots))).size:
         mergers = least_connected(linker.within_blocks(_in_blocks(envoys.rows)))
         roots = _merged(roots, mergers)

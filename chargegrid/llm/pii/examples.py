@@ -50,6 +50,8 @@ _LOOK_ALIKES = (
     *("W at W.T", "W at W.W", "W@#.#.#", "# @ #.##"),
     *("H" * 32, "H" * 40, "H" * 64, "W-W-W-20##", "W_W_v#_W", "WBuilderFactory#", "IMG_20######_######"),
 )
+# What may stand between a telling word and its value.
+_LINKS = (" ", ": ", " is ", " me on ", ' = "')
 _DOMAINS = ("com", "com", "org", "net", "edu", "fr", "de", "es", "io", "nl", "ch")
 
 
@@ -66,7 +68,7 @@ def invented_examples(
             text += "".join(f"{_word(random)} " for _ in range(random.choice((0, 0, 1, 3, 6))))
             forms = personal[kind] if kind else look_alikes
             if random.random() < 0.35:
-                text += random.choice(CUES.get(kind, OTHER_CUES)) + random.choice((" ", ": ", " is ", " me on ", ' = "'))
+                text += random.choice(CUES.get(kind, OTHER_CUES)) + random.choice(_LINKS)
                 forms = [*forms, *announced.get(kind, ())]
             value = _fill(random.choice(forms), random)
             if kind == CARD:

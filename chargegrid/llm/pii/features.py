@@ -12,7 +12,10 @@ CUES = {
     EMAIL: ("email", "mail", "contact", "write", "courriel", "kontakt", "correo"),
     IP: ("ip", "host", "client", "server", "address", "adresse", "servidor"),
     CARD: ("card", "visa", "mastercard", "amex", "payment", "carte", "kreditkarte", "tarjeta"),
-    PHONE: ("phone", "call", "tel", "mobile", "fax", "téléphone", "tél", "telefon", "teléfono", "móvil", "handy", "portable"),
+    PHONE: (
+        *("phone", "call", "tel", "mobile", "fax", "téléphone", "tél", "telefon", "teléfono", "móvil"),
+        *("handy", "portable"),
+    ),
     SECRET: ("token", "secret", "key", "password", "bearer", "auth", "jeton", "passwort", "clave"),
 }
 # Words that announce other numbers.

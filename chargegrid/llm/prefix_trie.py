@@ -32,7 +32,8 @@ from chargegrid.operators.scaling import Settled, lookup, settle, sized, total_b
 SHARD_TURNS = 2**18
 
 _SUMS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
-# A shard's share of a node. ``prefix`` is a digest of the node's turns, and is null unless other shards may have it too.
+# A shard's share of a node. ``prefix`` is a digest of the node's turns, and is null unless other shards may have it
+# too.
 _PART = pa.schema(
     {
         **dict.fromkeys(("shard", "conv_id", "depth", "parent_conv_id", *_SUMS), pa.int64()),
@@ -60,9 +61,9 @@ def build_prefix_trie(turns: DataFrame, conversations: DataFrame | None = None)
     """The trie of ``conv_id, turn, role, text``. A table of ``conv_id`` may name further conversations without turns.
 
     Turns are ordered by number, null first, and on a tie by a digest of their content; a repeated row is a further
-    turn. A null role or text is empty, and rows without a ``conv_id`` belong to no conversation. Texts of any length are
-    compared whole, by SHA-256, and are never shuffled. Other columns are ignored. Without conversations there are no
-    nodes, not even a root.
+    turn. A null role or text is empty, and rows without a ``conv_id`` belong to no conversation. Texts of any length
+    are compared whole, by SHA-256, and are never shuffled. Other columns are ignored. Without conversations there are
+    no nodes, not even a root.
     """
     parts = settle(_shard_parts(_encode(turns, conversations)), boundary=F.count("prefix"))
     named = _with_common_names(parts)

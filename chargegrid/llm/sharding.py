@@ -65,7 +65,8 @@ def shard_by_bytes(
     group may be parted by a hash of ``tie_breaker``. Every shard boundary is within ``tolerance`` of a shard's bytes of
     its ideal place, or else as near as whole groups and rows allow, since even a very long text is never cut. Repeated
     rows stay together and get a slot each. With few rows some shards are empty, and an empty table stays so. Other
-    columns pass through unless they have an output's name. ``docs`` is read twice, and must give the same rows both times.
+    columns pass through unless they have an output's name. ``docs`` is read twice, and must give the same rows both
+    times.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -6,8 +6,8 @@ time, and a state that has used up its word and its one edit on another word's n
 
 Runs of nodes without a branch are one edge, so the number of levels follows the branchings and not the words' length.
 Two words part at a branching, which is where the edit is made. Near the root nodes have many edges, so the trie holds
-every word both forwards and backwards and edits are tried only in the second half (Mihov and Schulz, 2004). No more rows
-arise from a state than its node has edges.
+every word both forwards and backwards and edits are tried only in the second half (Mihov and Schulz, 2004). No more
+rows arise from a state than its node has edges.
 """
 
 from __future__ import annotations
@@ -46,10 +46,10 @@ def group_variants(vocabulary: DataFrame, dominance: float = 5) -> DataFrame:
     """For each ``word, n``: its ``form`` and ``root``, its ``n``, its ``n_near`` neighbours and the ``form_n``.
 
     Words are neighbours if they differ by exactly one inserted, deleted or replaced code point. A word's form is its
-    most frequent neighbour, the least in code-point order on a tie, if that is at least ``dominance`` times as frequent;
-    else null. Following forms to the last gives the root. Repeated words have their counts added. A null or empty word,
-    or one without a positive count, takes no part; a very long one is compared whole. Other columns are ignored, and an
-    empty table gives an empty result.
+    most frequent neighbour, the least in code-point order on a tie, if that is at least ``dominance`` times as
+    frequent; else null. Following forms to the last gives the root. Repeated words have their counts added. A null or
+    empty word, or one without a positive count, takes no part; a very long one is compared whole. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     if dominance <= 1:
         raise ValueError("a form must be more frequent than its variants")

@@ -58,7 +58,8 @@ def sightings(settings: MinHash, batches: Batches) -> Batches:
             sets = list(settings.shingle_hashes(_texts(batch[part])))
             owners = np.repeat(batch["set_no"][part].to_numpy(), list(map(len, sets)))
             shingles, firsts, counts = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
-            yield pa.record_batch({"shingle": shingles.view(np.int64), "set_no": pa.array(owners[firsts], mask=counts > 1)})
+            sole_owners = pa.array(owners[firsts], mask=counts > 1)
+            yield pa.record_batch({"shingle": shingles.view(np.int64), "set_no": sole_owners})
 
 
 def spanning_links(settings: MinHash, batches: Batches) -> Batches:

@@ -31,8 +31,8 @@ from chargegrid.operators.scaling import Settled, lookup, settle
 CELL_VECTORS, _FEWEST_LEAVES = 8192, 8
 # The rows that visit one node are dealt into teams, each a task's work, of between so few and so many.
 _FEWEST_IN_TEAM, TEAM_ROWS = 64, 16_384
-# A subtree's sample has this many vectors for each cell that it should yield, if the bound on samples allows, and a leaf
-# is the mean of up to this many at least.
+# A subtree's sample has this many vectors for each cell that it should yield, if the bound on samples allows, and a
+# leaf is the mean of up to this many at least.
 _SAMPLED_PER_CELL, _SAMPLED_PER_LEAF = 256, 16
 
 _CELL_NAME = "concat(node, '#', part) AS node"
@@ -92,7 +92,8 @@ def build_index(vectors: DataFrame, shape: TreeShape = TreeShape()) -> VectorInd
             break
         wanted = f"least({shape.fit_sample}, size * {_SAMPLED_PER_CELL} / {limit})"
         sample = measured.where(f"splits AND pmod(xxhash64(id, node), size) < {wanted}").groupBy("node")
-        levels.append(settle(per_group(sample, partial(_fit_subtree, shape, limit), "node string, payload binary")).rows)
+        subtrees = per_group(sample, partial(_fit_subtree, shape, limit), "node string, payload binary")
+        levels.append(settle(subtrees).rows)
         filed = settle(_descend(levels[-1], measured.where("splits"), lambda tree, rows, _: tree.assign(rows)[:, None]))
 
     dealt = reduce(DataFrame.union, finished).withColumn("parts", F.ceil(F.col("size") / limit))
@@ -160,7 +161,8 @@ def _descend(subtrees: DataFrame, rows: DataFrame, choose: Chooser) -> DataFrame
 
     columns = ["id", "vector", "node", "effort"]
     schema = "id bigint, vector array<double>, node string, effort double, leaves array<int>"
-    moved = visit(subtrees, rows.select(columns), step, schema).selectExpr("*", "posexplode_outer(leaves) AS (turn, leaf)")
+    directed = visit(subtrees, rows.select(columns), step, schema)
+    moved = directed.selectExpr("*", "posexplode_outer(leaves) AS (turn, leaf)")
     return moved.selectExpr("id", "vector", "concat_ws('/', node, leaf) node", "effort * coalesce(turn + 1, 1) effort")
 
 

@@ -52,6 +52,6 @@ def best_hits(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, k:
 
 
 def ranked(hits: DataFrame, k: int) -> DataFrame:
-    """Each query's ``k`` best hits, with their ``rank`` after the ``query_id``. Spark cuts to ``k`` before it shuffles."""
+    """Each query's ``k`` best hits, with their ``rank``. Spark cuts to ``k`` before it shuffles."""
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), *hits.columns[1:]).where(F.col("rank") <= k)

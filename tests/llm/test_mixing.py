@@ -41,7 +41,8 @@ def assert_systematic(plan, weights, recipe):
     sizes = {source: sum(row["size"] for row in rows) for source, rows in by_source.items()}
     targets = filled_targets(sizes, weights, recipe)
     for source, rows in by_source.items():
-        assert all((row["source_size"], row["target"]) == (sizes[source], pytest.approx(targets[source])) for row in rows)
+        ((source_size, target),) = {(row["source_size"], row["target"]) for row in rows}
+        assert source_size == sizes[source] and target == pytest.approx(targets[source])
         assert not any(row["copies"] for row in rows if not row["size"])
         epochs, worded = targets[source] / max(sizes[source], 1), [row for row in rows if row["size"]]
         assert all(math.floor(epochs) <= row["copies"] <= math.ceil(epochs) for row in worded)

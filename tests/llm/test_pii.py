@@ -71,8 +71,14 @@ def test_the_model_is_accurate_on_examples_it_has_not_seen():
 UNSEEN_FORMATS = {
     "email": ("W_W @ W-W.T", "W+W [AT] W [DOT] T", "W(at)W.T", "W.W.W {at} W.W.T", "W## at W dot W dot T"),
     "ip": ("fdHH:HHHH::H", "2HHH:H:H:HH::HHH", "2HHH:HHHH:HHHH:HHHH::#"),
-    "card": ("4###-####-####-####", "55## #### #### ####", "37##-######-#####", "52##.####.####.####", "30############"),
-    "phone": ("0N-####-####", "(0N) #### ####", "0N## ### ## ##", "+81 N#-####-####", "(N#) 9####-####", "0N# ### ####"),
+    "card": (
+        *("4###-####-####-####", "55## #### #### ####", "37##-######-#####"),
+        *("52##.####.####.####", "30############"),
+    ),
+    "phone": (
+        *("0N-####-####", "(0N) #### ####", "0N## ### ## ##"),
+        *("+81 N#-####-####", "(N#) 9####-####", "0N# ### ####"),
+    ),
     "secret": ("#" + "R" * 27, "W_W_#" + "R" * 23, "R" * 12 + "#-" + "R" * 30),
 }
 UNSEEN_LOOK_ALIKES = (

@@ -93,7 +93,8 @@ def test_junk_goes_and_clean_rows_stay_whatever_their_ids(spark, model, any_corp
 
 
 def test_perplexity_alone_decides_and_a_loop_is_only_marked(spark, model):
-    rows = [(0, "xx", "bane " * 200), *((seed, "xx", prose(seed, 60)) for seed in range(100, 110)), (200, "xx", "$!" * 9)]
+    rows = [(seed, "xx", prose(seed, 60)) for seed in range(100, 110)]
+    rows += [(0, "xx", "bane " * 200), (200, "xx", "$!" * 9)]
     verdicts = tuples(classify_quality(in_languages(spark, rows), model), "doc_id", "kept", "repetitive")
     assert verdicts == [(0, True, True), *((seed, True, False) for seed in range(100, 110)), (200, False, False)]
 
