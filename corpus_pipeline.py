@@ -41,8 +41,8 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep only the first occurrence of any 20 words, in texts of any length.
 
-    Every row stays, even with a null text or nothing left. Null ids come last, and of rows with one id, such as repeated
-    rows, only one keeps a shared passage. Extra columns pass through, and an empty table stays empty.
+    Every row stays, even with a null text or nothing left. Null ids come last, and of rows with one id, such as
+    repeated rows, only one keeps a shared passage. Extra columns pass through, and an empty table stays empty.
     """
     return _remeasured(remove_repeated_passages(docs, counts=False), docs.columns)
 
@@ -59,8 +59,9 @@ def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document's pieces with their token ids and places.
 
-    A null or empty text is one end-of-document token, and a very long one many pieces. Pieces of equal length are placed
-    by id; repeated rows and null ids get places of their own. Extra columns are dropped, and an empty table has no pieces.
+    A null or empty text is one end-of-document token, and a very long one many pieces. Pieces of equal length are
+    placed by id; repeated rows and null ids get places of their own. Extra columns are dropped, and an empty table has
+    no pieces.
     """
     pieces = cut_pieces(docs, vocabulary_path(PACKING_VOCABULARY))
     return pack_pieces(pieces).select(
