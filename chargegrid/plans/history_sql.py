@@ -109,7 +109,8 @@ SELECT *, points + added_points AS planned_points FROM (
     FROM deficits ANTI JOIN (FROM stations WHERE micros > 0) USING (district) WHERE deficit > 0)"""
 
 LASTING_REPORTS = f"""
-SELECT point_key AS point_id, status, micros AS since, lead(micros) OVER (PARTITION BY point_key ORDER BY micros) AS until
+SELECT point_key AS point_id, status, micros AS since,
+       lead(micros) OVER (PARTITION BY point_key ORDER BY micros) AS until
 FROM ({_ONE_PER_INSTANT}) QUALIFY until IS NOT NULL"""
 
 PEAK_LOADS = f"""
@@ -126,14 +127,17 @@ pieces AS MATERIALIZED (
     WHERE status = 'Occupé (en charge)' AND since < next_midnight AND until > midnight),
 loads AS (
     SELECT moments.*, coalesce(sum(watts), 0)::BIGINT AS peak_w, count(watts) AS peak_points
-    FROM (SELECT district, midnight, midnight AS moment FROM days UNION SELECT district, midnight, since FROM pieces) moments
+    FROM (SELECT district, midnight, midnight AS moment FROM days
+          UNION SELECT district, midnight, since FROM pieces) AS moments
     LEFT JOIN pieces
-      ON pieces.district = moments.district AND pieces.midnight = moments.midnight AND since <= moment AND moment < until
+      ON pieces.district = moments.district AND pieces.midnight = moments.midnight
+     AND since <= moment AND moment < until
     GROUP BY ALL)
 SELECT district, make_timestamp(midnight)::DATE AS day, peak_w, make_timestamptz(moment) AS peak_at, peak_points,
        coalesce(energy, 0) / 3.6e15 AS rated_mwh
 FROM loads LEFT JOIN (
-    SELECT district, midnight, sum(watts * (until - since)) AS energy FROM pieces GROUP BY ALL) USING (district, midnight)
+    SELECT district, midnight, sum(watts * (until - since)) AS energy FROM pieces GROUP BY ALL
+) USING (district, midnight)
 QUALIFY row_number() OVER (PARTITION BY district, midnight ORDER BY peak_w DESC, moment) = 1"""
 
 STATUS_DURATIONS = f"""

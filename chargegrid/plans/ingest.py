@@ -112,7 +112,9 @@ def publish_inventory_csv(spark: SparkSession, data_dir: str, store_dir: str | N
     return store.load_export("points")
 
 
-def publish_snapshots(spark: SparkSession, data_dir: str, location: str, run_at: datetime = DEFAULT_RUN_AT) -> DataFrame:
+def publish_snapshots(
+    spark: SparkSession, data_dir: str, location: str, run_at: datetime = DEFAULT_RUN_AT
+) -> DataFrame:
     """Publish points, pressure, fleet and energy as CSV files that each change in one step, and check them."""
     tables = refresh.snapshot_tables(Feeds(spark, data_dir), run_at=run_at)
     addresses = snapshots.publish_snapshots(spark, tables, location)

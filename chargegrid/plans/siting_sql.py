@@ -177,5 +177,5 @@ spans AS (
 SELECT row_no, col_no, district, points, coalesce(sum(observed), 0) / 1e6 AS observed_s,
        coalesce(sum(free), 0) / 1e6 AS free_s, coalesce(max(waited), 0) / 1e6 AS longest_wait_s,
        {divided("free_s", "observed_s")} * 100 AS free_pct
-FROM (SELECT row_no, col_no, district, count(*) AS points FROM reach GROUP BY ALL) LEFT JOIN spans USING (row_no, col_no)
-GROUP BY row_no, col_no, district, points"""
+FROM (SELECT row_no, col_no, district, count(*) AS points FROM reach GROUP BY ALL)
+LEFT JOIN spans USING (row_no, col_no) GROUP BY row_no, col_no, district, points"""

@@ -133,11 +133,11 @@ def _loose_records(loose: DataFrame) -> DataFrame:
         .withColumn("ended", F.expr("sum(IF(starts_inside, ends_if_inside, ends_if_outside))").over(earlier))
         .select("file", "start", "starts_inside", "ended")
     )
-    ended_in_split = F.count_if(~F.col("inside")).over(preceding(Window.partitionBy("file", "start").orderBy("line_no")))
+    in_split = preceding(Window.partitionBy("file", "start").orderBy("line_no"))
     return (
         loose.join(starts, ["file", "start"])
         .withColumn("inside", F.expr("IF(starts_inside, if_inside, if_outside)"))
-        .withColumn("record_no", F.zeroifnull("ended") + ended_in_split)
+        .withColumn("record_no", F.zeroifnull("ended") + F.count_if(~F.col("inside")).over(in_split))
         .groupBy("file", "record_no")
         .agg(stitched("line", "start", "line_no").alias("text"), F.bool_and("inside").alias("is_cut_off"))
         .selectExpr("""IF(is_cut_off, concat(left(text, length(text) - 1), '"\\n'), text) AS text""")

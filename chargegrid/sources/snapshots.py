@@ -70,7 +70,8 @@ def publish_snapshots(
     """Publish each table as ``<location>/<name>.csv``, and return these addresses. One without rows is its header.
 
     All are written before the first takes effect. ``approve`` is then given their paths by name, and may raise to call
-    the publication off. Whenever it stops, each address holds its whole old or whole new file, and a rerun completes it.
+    the publication off. Whenever it stops, each address holds its whole old or whole new file, and a rerun completes
+    it.
     """
     folder = Folder(spark, location)
     with ExitStack() as open_drafts:
@@ -88,4 +89,5 @@ def read_snapshot(spark: SparkSession, address: str, schema: T.StructType) -> Da
     if not Folder(spark, address).exists(""):
         raise MissingInput(f"nothing is published at {address}")
     (layout,) = find_layouts(spark, literal_path(address), ",")
-    return read_records(spark, layout, schema.names).select([F.col(field.name).cast(field.dataType) for field in schema])
+    text = read_records(spark, layout, schema.names)
+    return text.select([F.col(field.name).cast(field.dataType) for field in schema])

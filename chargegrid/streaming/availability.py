@@ -1,7 +1,7 @@
 """Live and hourly availability of the districts, counted from the state that ``keyed`` holds for each point.
 
-The state turns a batch into changes of a few counts, which are added to a stored table under the batch's tag. A replayed
-batch starts from the same state, and is not added again.
+The state turns a batch into changes of a few counts, which are added to a stored table under the batch's tag. A
+replayed batch starts from the same state, and is not added again.
 """
 
 from __future__ import annotations

@@ -37,8 +37,8 @@ def enrol(points: DataFrame, store: Store, job: str) -> DataFrame:
     A point that is gone is logged with null facts. Calling this again while the job runs brings it up to date too.
     """
     child = f"enrolments/{job}"
-    path, schema = store.folder.path(child), record(point_key=STRING, version=LONG, facts=points.schema["facts"].dataType)
-    is_new = not store.folder.exists(child)
+    path, is_new = store.folder.path(child), not store.folder.exists(child)
+    schema = record(point_key=STRING, version=LONG, facts=points.schema["facts"].dataType)
     log = empty_table(store.spark, schema) if is_new else store.spark.read.schema(schema).parquet(literal_path(path))
     told = log.groupBy("point_key").agg(F.max("version").alias("version"), F.max_by("facts", "version").alias("told"))
     news = points.join(told, "point_key", "full").where("facts IS DISTINCT FROM told")
@@ -89,6 +89,6 @@ def follow_points(events: DataFrame, enrolments: DataFrame, step: Step, emitted:
         if rows:
             yield pd.DataFrame({"rows": [json.dumps([dict(zip(names, row)) for row in rows])]})
 
-    by_point = messages.toDF("point_key", "message").groupBy("point_key")
-    results = by_point.applyInPandasWithState(follow, "rows string", "state string", "append", GroupStateTimeout.NoTimeout)
+    by_point, never = messages.toDF("point_key", "message").groupBy("point_key"), GroupStateTimeout.NoTimeout
+    results = by_point.applyInPandasWithState(follow, "rows string", "state string", "append", never)
     return results.select(F.inline(F.from_json("rows", T.ArrayType(emitted))))

@@ -155,7 +155,7 @@ def settings(spark, changes):
 
 @contextmanager
 def work_done(spark, scratch):
-    """Gives what the tasks inside the block read and shuffled, once it has ended, from an event log under ``scratch``."""
+    """What the tasks inside the block read and shuffled, taken at its end from an event log under ``scratch``."""
     folder, work = Path(scratch, f"_events-{uuid.uuid4().hex}"), SimpleNamespace()
     folder.mkdir()
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
