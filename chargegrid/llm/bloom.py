@@ -19,14 +19,14 @@ KEYS_PER_WORD, PAGE_WORDS, MOST_PAGES = 4, 2**8, 2**16
 
 def listed_rows(rows: DataFrame, key: Column, keys: Settled) -> DataFrame:
     """The rows whose ``key`` is in the one column of ``keys``."""
-    return _exactly(possibly_listed(rows, key, keys), key, keys, "left_semi")
+    return _exactly(possibly_listed(rows, key, keys), key, keys, is_listed=True)
 
 
 def unlisted_rows(rows: DataFrame, key: Column, keys: Settled) -> DataFrame:
     """All other rows, also those with a null key. The rows are read twice, and must be the same both times."""
     screened, is_possible = _screened(rows, key, keys)
     doubtful, certain = (screened.where(F.col(is_possible) == side).drop(is_possible) for side in (True, False))
-    return certain.union(_exactly(doubtful, key, keys, "left_anti"))
+    return certain.union(_exactly(doubtful, key, keys, is_listed=False))
 
 
 def possibly_listed(rows: DataFrame, key: Column, keys: Settled) -> DataFrame:
@@ -35,9 +35,11 @@ def possibly_listed(rows: DataFrame, key: Column, keys: Settled) -> DataFrame:
     return screened.where(is_possible).drop(is_possible)
 
 
-def _exactly(rows: DataFrame, key: Column, keys: Settled, how: str) -> DataFrame:
+def _exactly(rows: DataFrame, key: Column, keys: Settled, is_listed: bool) -> DataFrame:
+    # The optimiser would move a semi-join or an anti-join ahead of the filter, and shuffle every row after all.
     listed = spare_name("listed")
-    return rows.join(keys.rows.toDF(listed).hint("merge"), key == F.col(listed), how)
+    joined = rows.join(keys.rows.toDF(listed).distinct().hint("merge"), key == F.col(listed), "left")
+    return joined.where(F.col(listed).isNotNull() == is_listed).drop(listed)
 
 
 def _screened(rows: DataFrame, key: Column, keys: Settled) -> tuple[DataFrame, str]:
