@@ -65,7 +65,8 @@ def calibrate(index: VectorIndex, queries: DataFrame, k: int, settings: TreeSear
 
 def search(index: VectorIndex, queries: DataFrame, k: int, width: float) -> DataFrame:
     """The best ``k`` in the leaves that each ``id, vector`` reaches within ``width``, with the ``effort`` of each."""
-    return ranked(visit(index.cells.rows, route(index, queries, k, width), partial(_search_cell, k, width), _HITS), k)
+    stops = route(index, queries, k, width)
+    return ranked(visit(index.cells_for(k), stops, partial(_search_cell, k, width), _HITS), k)
 
 
 def _search_cell(k: int, width: float, queries: pa.Table, held: pa.Table) -> pa.Table:

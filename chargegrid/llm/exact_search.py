@@ -63,18 +63,18 @@ def exact_top_k(
     phases, index = _Phases(k, scale, products), build_index(usable_vectors(candidates), shape)
     asked = settle(usable_vectors(queries)).rows
     homes = settle(route(index, asked, k, width=1)).rows
-    heads = settle(ranked(visit(index.cells.rows, homes, phases.list_heads, _HITS), k)).rows
+    heads = settle(ranked(visit(index.cells_for(k), homes, phases.list_heads, _HITS), k)).rows
 
     cutoffs = heads.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS cutoff")
     gathered = homes.groupBy("id").agg(F.collect_list("node").alias("gathered"))
     stops = _lists_in_reach(index, asked.join(gathered, "id").join(cutoffs, "id", "left"), phases)
-    return ranked(heads.drop("rank").union(visit(index.cells.rows, stops, phases.collect_and_resolve, _HITS)), k)
+    return ranked(heads.drop("rank").union(visit(index.cells_for(k), stops, phases.collect_and_resolve, _HITS)), k)
 
 
 def _lists_in_reach(index: VectorIndex, queries: DataFrame, phases: _Phases) -> DataFrame:
     """``id, vector, cutoff, node`` for each cell, not yet gathered, in which some leaf's bound reaches the cutoff."""
     pages = index.cells.size // PAGE_CELLS + 1
-    balls = index.cells.rows.mapInArrow(phases.enclose_leaves, "cell string, balls binary")
+    balls = index.cells_for(phases.k).mapInArrow(phases.enclose_leaves, "cell string, balls binary")
     directory = balls.withColumn("node", F.pmod(F.hash("cell"), F.lit(pages)))
     readers = queries.withColumn("node", F.explode(F.sequence(F.lit(0), F.lit(pages - 1))))
     schema = "id bigint, vector array<double>, cutoff bigint, gathered array<string>, reached array<string>"

@@ -25,7 +25,7 @@ from chargegrid.llm.arrays import as_lists, bounds_of, pack, ranges
 from chargegrid.llm.frames import per_cogroup, per_group, shuffle_width
 from chargegrid.llm.kmeans_tree import KMeansTree
 from chargegrid.llm.vectors import as_matrix, width_of
-from chargegrid.operators.scaling import Settled, lookup, settle
+from chargegrid.operators.scaling import Settled, lookup, settle, total_before
 
 # A cell holds at most this many vectors. It is made smaller to occupy the cluster, but not below this many leaves.
 CELL_VECTORS, _FEWEST_LEAVES = 8192, 8
@@ -35,6 +35,7 @@ _FEWEST_IN_TEAM, TEAM_ROWS = 64, 16_384
 # leaf is the mean of up to this many at least.
 _SAMPLED_PER_CELL, _SAMPLED_PER_LEAF = 256, 16
 
+_CELL = "node string, part bigint, first_copy bigint, payload binary"
 _CELL_NAME = "concat(node, '#', part) AS node"
 _TEAM = ("node", "team")
 
@@ -69,25 +70,33 @@ class Cell(NamedTuple):
 
 
 class VectorIndex(NamedTuple):
-    """``node, payload`` tables of each level's subtrees and of the cells, and the nodes that are cut into ``parts``.
+    """``node, payload`` tables of each level's subtrees and of the cells, which are named ``<node>#<part>``.
 
-    Vectors that no subtree can separate, such as copies, are dealt by id into the cells ``<node>#<part>``.
+    Vectors that no subtree can separate, such as copies, fill several parts: first one of each kind, then the second
+    copies, and so on. A cell's ``first_copy`` is the fewest equal vectors with lesser ids that any of its own has.
+    ``overflow`` lists ``node, part, first_copy`` for all parts but the first ones, if there are any.
     """
 
     levels: list[DataFrame]
     cells: Settled
-    parts: Settled
+    overflow: Settled | None
+
+    def cells_for(self, k: int) -> DataFrame:
+        """The cells with a vector that could win the tie for one of ``k`` places."""
+        return self.cells.rows.where(F.col("first_copy") <= k).selectExpr(_CELL_NAME, "payload")
 
 
 def build_index(vectors: DataFrame, shape: TreeShape = TreeShape()) -> VectorIndex:
     """File every ``id, vector`` under a leaf."""
     filed = settle(_at_root(vectors))
     limit = min(CELL_VECTORS, max(_FEWEST_LEAVES * shape.leaf_vectors, filed.size // shuffle_width(vectors)))
-    levels, finished, sizes = [], [], None
+    levels, small, inseparable, sizes = [], [], [], None
     while True:
         sizes = _node_sizes(filed.rows, sizes, limit)
         measured = lookup(filed.rows, sizes.rows, ["node"], "inner", sizes.size)
-        finished.append(measured.where("NOT splits"))
+        small.append(measured.where(F.col("size") <= limit).selectExpr("id", "vector", "node", "0L copy_no", "0L part"))
+        if sizes.facts["oversized"] > sizes.facts["splits"]:
+            inseparable.append(_in_parts(measured.where(f"size > {limit} AND NOT splits"), limit))
         if not sizes.facts["splits"]:
             break
         wanted = f"least({shape.fit_sample}, size * {_SAMPLED_PER_CELL} / {limit})"
@@ -96,11 +105,10 @@ def build_index(vectors: DataFrame, shape: TreeShape = TreeShape()) -> VectorInd
         levels.append(settle(subtrees).rows)
         filed = settle(_descend(levels[-1], measured.where("splits"), lambda tree, rows, _: tree.assign(rows)[:, None]))
 
-    dealt = reduce(DataFrame.union, finished).withColumn("parts", F.ceil(F.col("size") / limit))
-    by_cell = dealt.withColumn("part", F.expr("pmod(xxhash64(id), parts)")).groupBy("node", "part")
-    cells = settle(per_group(by_cell, partial(_build_cell, shape), "node string, part long, payload binary"))
-    parts = settle(cells.rows.groupBy("node").agg(F.expr("max(part) + 1 AS parts")).where("parts > 1"))
-    return VectorIndex(levels, cells._replace(rows=cells.rows.selectExpr(_CELL_NAME, "payload")), parts)
+    by_cell = reduce(DataFrame.union, small + inseparable).groupBy("node", "part")
+    cells = settle(per_group(by_cell, partial(_build_cell, shape), _CELL))
+    overflow = settle(cells.rows.where("part > 0").drop("payload")) if inseparable else None
+    return VectorIndex(levels, cells, overflow)
 
 
 def route(index: VectorIndex, queries: DataFrame, k: int, width: float) -> DataFrame:
@@ -112,9 +120,11 @@ def route(index: VectorIndex, queries: DataFrame, k: int, width: float) -> DataF
     stops = _at_root(queries)
     for subtrees in index.levels:
         stops = _descend(subtrees, stops, partial(leaves_within, k, width))
-    parted = lookup(stops, index.parts.rows, ["node"], "left", index.parts.size)
-    every_part = parted.withColumn("part", F.expr("explode(sequence(0L, coalesce(parts, 1) - 1))"))
-    return every_part.selectExpr("id", "vector", _CELL_NAME, "effort")
+    if index.overflow:
+        needed = index.overflow.rows.where(F.col("first_copy") <= k).groupBy("node").agg(F.max("part").alias("last"))
+        stops = lookup(stops, needed, ["node"], "left", index.overflow.size)
+    parts = "explode(sequence(0L, coalesce(last, 0)))" if index.overflow else "0"
+    return stops.withColumn("part", F.expr(parts)).selectExpr("id", "vector", _CELL_NAME, "effort")
 
 
 def leaves_within(k: int, width: float, tree: KMeansTree, queries: np.ndarray, efforts: np.ndarray) -> list[np.ndarray]:
@@ -145,7 +155,15 @@ def _node_sizes(filed: DataFrame, parents: Settled | None, limit: int) -> Settle
         above = parents.rows.selectExpr("node AS parent", "size AS parent_size")
         joined = sizes.join(above, F.regexp_replace("node", "/[0-9]+$", "") == F.col("parent"), "left")
         sizes = joined.selectExpr("node", "size", "splits AND coalesce(2 * size <= parent_size, false) AS splits")
-    return settle(sizes, splits=F.count_if("splits"))
+    return settle(sizes, splits=F.count_if("splits"), oversized=F.count_if(F.col("size") > limit))
+
+
+def _in_parts(vectors: DataFrame, limit: int) -> DataFrame:
+    """Cut nodes into parts of ``limit`` vectors, in order of each vector's ``copy_no`` among its equals."""
+    counted = total_before(vectors.select("id", "vector", "node"), ["vector"], ["id"], F.lit(1))
+    copies = settle(counted.withColumnRenamed("before", "copy_no")).rows
+    in_line = total_before(copies, ["node"], ["copy_no", "id"], F.lit(1))
+    return in_line.selectExpr("id", "vector", "node", "copy_no", f"before DIV {limit} AS part")
 
 
 def _descend(subtrees: DataFrame, rows: DataFrame, choose: Chooser) -> DataFrame:
@@ -186,4 +204,5 @@ def _build_cell(shape: TreeShape, rows: pa.Table) -> pa.Table:
     order = np.argsort(leaves, kind="stable")
     tree = tree._replace(sizes=np.bincount(leaves, minlength=len(tree.sizes)))
     payload = (tuple(tree), *(array[order] for array in (rows["id"].to_numpy(), vectors, leaves, copies_before)))
-    return rows.select(["node", "part"])[:1].append_column("payload", pa.array([pickle.dumps(payload)]))
+    name = {column: rows[column][:1] for column in ("node", "part")}
+    return pa.table({**name, "first_copy": [rows["copy_no"].to_numpy().min()], "payload": [pickle.dumps(payload)]})

@@ -10,7 +10,7 @@ from chargegrid.llm import vector_index
 from chargegrid.llm.approximate_search import TreeSearch, calibrate, nearest_neighbours, search
 from chargegrid.llm.exact_search import exact_top_k
 from chargegrid.llm.kmeans_tree import KMeansTree
-from chargegrid.llm.vector_index import Cell, TreeShape, build_index
+from chargegrid.llm.vector_index import Cell, TreeShape, build_index, route
 from chargegrid.llm.vectors import usable_vectors
 from tests.helpers import tuples
 from tests.llm.corpus import vectors, with_clashes
@@ -120,6 +120,15 @@ def test_leaves_keep_their_size_on_a_table_far_larger_than_the_sample(spark, mon
     assert len(found) == len(expected) and len(expected.intersection(found)) >= 0.9 * len(expected)
 
 
+def test_a_crowd_of_copies_is_indexed_whole_but_visited_only_at_its_head(spark, monkeypatch):
+    monkeypatch.setattr(vector_index, "CELL_VECTORS", 50)
+    rows = usable_vectors(vectors(spark, enumerate([[1.0, 2.0]] * 1000)))
+    index = build_index(rows)
+    assert leaf_sizes(index) == [50] * 20
+    assert [route(index, rows.limit(1), k, math.inf).count() for k in (49, 50)] == [1, 2]
+    assert tuples(search(index, rows.where("id = 7"), 50, 1), "vec_id") == [(n,) for n in range(51) if n != 7]
+
+
 def test_a_traversal_meets_every_leaf_once():
     tree = KMeansTree.fit(clustered(500), leaf_size=10, branching=4)
     assert sorted(tree.best_bins(np.ones(16))) == sorted(set(tree.assign(clustered(500))))
