@@ -27,6 +27,8 @@ STRESS_THRESHOLDS = (15.0, 35.0)
 COLLECTION_HOURS = (5, 14)
 
 ENERGY_YEAR = 2022
+# The records on a full page of the electricity service.
+ENERGY_PAGE_SIZE = 993
 PLANNING_SCENARIO = "central"
 PLANNING_HORIZON = 3
 EARTH_RADIUS_M = 6_371_000.0

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargegrid.config import UNKNOWN, Provider, Territory
+from chargegrid.config import ENERGY_PAGE_SIZE, UNKNOWN, Provider, Territory
 from chargegrid.functions.clock import DAY, HOUR, MINUTE, SECOND, utc_date
 from chargegrid.functions.districts import district_from_address, district_from_loose_code
 from chargegrid.functions.numeric import ratio, total
@@ -213,3 +213,40 @@ def page_completeness(pages: DataFrame) -> DataFrame:
     return by_total.groupBy(F.col("code_departement").alias("department"), F.col("annee").alias("year")).agg(
         sums[0], total(F.expr("requests * total")).alias("announced"), *sums[1:], verdict.alias("verdict")
     )
+
+
+def request_completeness(pages: DataFrame, page_size: int = ENERGY_PAGE_SIZE) -> DataFrame:
+    """For pages that name their request: whether each request got what it ``announced``, and where to resume if not.
+
+    The greatest total that a request gave counts. Equal records count once, for the lowest page that holds them, so a
+    page that only repeats an earlier one is lacking just like one that was lost, failed or cut short. The verdict is
+    ``short``, ``surplus``, ``complete``, or ``unclear`` without any total; such a request resumes at its first page.
+    """
+    requests = pages.groupBy("request_id").agg(
+        F.count("*").alias("fetches"),
+        F.expr("count_if(results IS NULL) AS failed_fetches"),
+        F.max("total").alias("announced"),
+        F.expr("coalesce(min(total) < max(total), false) AS total_changed"),
+    )
+    records = pages.select("request_id", "page_no", F.explode("results").alias("record")).where("record IS NOT NULL")
+    distinct = records.groupBy("request_id", "record").agg(F.expr("min(page_no) page_no"), F.expr("count(*) seen"))
+    by_page = distinct.groupBy("request_id", "page_no").agg(F.count("*").alias("records"), F.sum("seen").alias("seen"))
+
+    due = F.least(F.lit(page_size), F.zeroifnull("announced") - (F.col("page_no").cast("bigint") - 1) * page_size)
+    whole_so_far = F.count_if("is_whole").over(Window.partitionBy("request_id").orderBy("page_no"))
+    found = (
+        requests.join(by_page, "request_id", "left")
+        .withColumn("is_whole", (F.col("page_no") > 0) & due.between(1, F.col("records")))
+        .withColumn("is_unbroken", F.col("is_whole") & (whole_so_far == F.col("page_no")))
+        .groupBy(requests.columns)
+        .agg(
+            total("records").alias("records"),
+            total(F.expr("seen - records")).alias("repeated_records"),
+            F.expr(f"ceil(greatest(announced, 0) / {page_size}) - count_if(is_whole) AS lacking_pages"),
+            F.expr("count_if(is_unbroken) + 1 AS resume_at_page"),
+        )
+    )
+    verdict = """CASE WHEN announced IS NULL THEN 'unclear' WHEN records < announced THEN 'short'
+        WHEN records > announced THEN 'surplus' ELSE 'complete' END"""
+    resume = F.expr("IF(verdict IN ('unclear', 'short'), resume_at_page, NULL)")
+    return found.withColumn("verdict", F.expr(verdict)).withColumn("resume_at_page", resume)

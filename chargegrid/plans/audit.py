@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargegrid.config import NATIONAL, PROVIDERS
+from chargegrid.config import ENERGY_PAGE_SIZE, NATIONAL, PROVIDERS
 from chargegrid.jobs.refresh import fresh_inventory, provider_points
 from chargegrid.operators import audit, inventory
 from chargegrid.plans.tables import Tables
@@ -66,3 +66,8 @@ def status_feed_latency(spark: SparkSession, data_dir: str, prompt_minutes: int
 def energy_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether paging through the electricity service fetched every announced record, and which came twice."""
     return audit.page_completeness(Feeds(spark, data_dir).read("energy_pages"))
+
+
+def energy_request_audit(spark: SparkSession, data_dir: str, page_size: int = ENERGY_PAGE_SIZE) -> DataFrame:
+    """Whether each logged request to the electricity service got all its records, and from which page to resume."""
+    return audit.request_completeness(Feeds(spark, data_dir).read("energy_request_pages"), page_size)

@@ -114,3 +114,23 @@ SELECT code_departement AS department, annee AS year, sum(pages)::BIGINT AS page
        CASE WHEN bool_or(is_short) THEN 'short' WHEN bool_or(records > announced) THEN 'surplus'
             WHEN bool_or(is_unclear) OR count(announced) = 0 THEN 'unclear' ELSE 'complete' END AS verdict
 FROM judged GROUP BY code_departement, annee"""
+
+REQUEST_COMPLETENESS = f"""
+WITH requests AS (
+    SELECT request_id, count(*) AS fetches, {counted("results IS NULL")} AS failed_fetches, max(total) AS announced,
+           count(DISTINCT total) > 1 AS total_changed
+    FROM energy_request_pages GROUP BY request_id),
+items AS (
+    SELECT request_id, min(page_no) AS page_no, count(*) - 1 AS repeats
+    FROM (SELECT request_id, page_no, unnest(results) AS item FROM energy_request_pages)
+    WHERE item IS NOT NULL GROUP BY request_id, item),
+lacking AS (
+    SELECT request_id, count(*) AS pages, min(page_no) AS first_page
+    FROM (SELECT request_id, announced, unnest(range(1, (announced + 992) // 993 + 1)) AS page_no FROM requests)
+    LEFT JOIN (SELECT request_id, page_no, count(*) AS held FROM items GROUP BY ALL) USING (request_id, page_no)
+    WHERE coalesce(held, 0) < least(993, announced - 993 * (page_no - 1)) GROUP BY request_id)
+SELECT requests.*, coalesce(held, 0) AS records, coalesce(repeats, 0)::BIGINT AS repeated_records,
+       coalesce(pages, 0) AS lacking_pages, IF(records >= announced, NULL, coalesce(first_page, 1)) AS resume_at_page,
+       coalesce(['short', 'complete', 'surplus'][2 + sign(records - announced)], 'unclear') AS verdict
+FROM requests LEFT JOIN lacking USING (request_id)
+LEFT JOIN (SELECT request_id, count(*) AS held, sum(repeats) AS repeats FROM items GROUP BY ALL) USING (request_id)"""

@@ -86,6 +86,7 @@ FEEDS = {
     "energy_pages": record(
         code_departement=STRING, annee=INT, page_no=INT, total=LONG, results=T.ArrayType(ENERGY_RESULT)
     ),
+    "energy_request_pages": record(request_id=LONG, page_no=INT, total=LONG, results=T.ArrayType(ENERGY_RESULT)),
     "district_boundaries": record(feature_no=LONG, c_ar=INT, geojson=STRING),
     "stored_points": STORED_POINT,
     "model_runs": MODEL_RUN,

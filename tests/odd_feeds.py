@@ -203,4 +203,14 @@ def write_odd_feeds(folder, seed=7):
             }
             for number, body in enumerate(pages * 3)
         ],
+        energy_request_pages=[
+            {
+                "request_id": chance.randrange(25),
+                "page_no": pick([1, 1, 1, 2, 0]),
+                "total": pick([3, 3, 0, -1, 1000, None]),
+                "results": pick([None, [], [None], *[[energy_result() for _ in range(3)]] * 4]),
+            }
+            for _ in range(40)
+        ]
+        * 2,
     )

@@ -123,6 +123,26 @@ def test_the_verdict_on_paging(ask, pages, verdict):
     assert [row[-1] for row in ask(audit.energy_page_audit, energy_pages=rows)] == [verdict]
 
 
+def test_a_request_resumes_at_its_first_page_without_its_own_records(ask):
+    requests = [
+        [(1, 3, "ab"), (2, None, None), (2, 3, "c"), (2, 3, "c"), (3, 3, "")],
+        [(1, 6, "ab"), (2, 7, "ab"), (3, 7, "ef")],
+        [(1, 1, "ab")],
+        [(1, None, None)],
+    ]
+    rows = [
+        {"request_id": nth, "page_no": number, "total": total, "results": held and [{"code_iris": key} for key in held]}
+        for nth, pages in enumerate(requests)
+        for number, total, held in ((*page, None if keys is None else list(keys)) for *page, keys in pages)
+    ]
+    assert ask(partial(audit.energy_request_audit, page_size=2), energy_request_pages=rows) == [
+        (0, 5, 1, 3, False, 3, 1, 0, None, "complete"),
+        (1, 3, 0, 7, True, 4, 2, 2, 2, "short"),
+        (2, 1, 0, 1, False, 2, 0, 0, None, "surplus"),
+        (3, 1, 1, None, False, 0, 0, 0, 1, "unclear"),
+    ]
+
+
 def test_each_run_sees_what_was_polled_by_then(ask):
     assert ask(
         history.availability_history,
