@@ -6,11 +6,11 @@ cannot know whether it is inside quotes. Here each task follows the quotes from
 1. The two readings nearly always fall into step at the first quoted field. From there on the records are certain, and
    the task parses them.
 2. The *loose* lines before that, and those of a record that the split's end cuts, are set aside with both readings.
-3. Chaining the splits' final states tells which reading of each was the true one. Only the loose lines are shuffled,
-   and put together into the remaining records.
+3. Chaining the splits' final states tells which reading of each was the true one. A loose line that is then a whole
+   record is parsed where it lies. Only the others are shuffled, and put together into the remaining records.
 
-Nothing is guessed, and the files are read once. A split without any quote never falls into step, so all its lines take
-the longer way.
+Nothing is guessed, and the files are read once. A split without any quote never falls into step, so all its lines wait
+for the third step.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from chargegrid.operators.scaling import settle
+from chargegrid.operators.scaling import settle, sized
 from chargegrid.schemas import STRING, record
 from chargegrid.sources.files import first_bytes, literal_path
 from chargegrid.sources.splits import by_split, joined_up_to, preceding, read_pieces, stitched
@@ -46,15 +46,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _HEADER_BYTES, _FILES_AT_ONCE = (2**12, 2**16, 2**20), 16
 _HEADER = re.compile(r'\s*+((?:[^"\n]++|"[^"]*+")*+)')
 
-# A loose line, and whether it ends inside quotes if its split starts outside them, and if it starts inside.
+# A loose line, whether it ends inside quotes if its split starts outside them and if it starts inside, and whether it
+# is a whole record in either case.
 _LOOSE = pa.struct(
     {
         "file": pa.string(),
         "start": pa.int64(),
         "line_no": pa.int64(),
         "line": pa.string(),
-        "if_outside": pa.bool_(),
-        "if_inside": pa.bool_(),
+        **dict.fromkeys(("if_outside", "if_inside", "whole_if_outside", "whole_if_inside"), pa.bool_()),
     }
 )
 
@@ -122,26 +122,29 @@ def _loose_records(loose: DataFrame) -> DataFrame:
     readings = ("if_outside", "if_inside")
     splits = loose.groupBy("file", "start").agg(
         *(F.max_by(reading, "line_no").alias(reading) for reading in readings),
-        *(F.count_if(~F.col(reading)).alias(f"ends_{reading}") for reading in readings),
+        *(F.expr(f"count_if(NOT {reading} AND NOT whole_{reading}) AS ends_{reading}") for reading in readings),
     )
     # A split either ends in one state from both starts, or keeps the state, or flips it.
     earlier = preceding(Window.partitionBy("file").orderBy("start"))
     last_certain = F.last(F.expr("IF(if_outside = if_inside, int(if_outside) + flips, NULL)"), ignorenulls=True)
-    starts = (
+    starts = settle(
         splits.withColumn("flips", F.expr("count_if(if_outside AND NOT if_inside)").over(earlier))
         .withColumn("starts_inside", (F.zeroifnull(last_certain.over(earlier)) + F.col("flips")) % 2 == 1)
         .withColumn("ended", F.expr("sum(IF(starts_inside, ends_if_inside, ends_if_outside))").over(earlier))
         .select("file", "start", "starts_inside", "ended")
     )
+    placed = loose.join(sized(starts.rows, starts.size), ["file", "start"])
+    is_whole = F.expr("IF(starts_inside, whole_if_inside, whole_if_outside)")
     in_split = preceding(Window.partitionBy("file", "start").orderBy("line_no"))
-    return (
-        loose.join(starts, ["file", "start"])
+    mended = (
+        placed.where(~is_whole)
         .withColumn("inside", F.expr("IF(starts_inside, if_inside, if_outside)"))
         .withColumn("record_no", F.zeroifnull("ended") + F.count_if(~F.col("inside")).over(in_split))
         .groupBy("file", "record_no")
         .agg(stitched("line", "start", "line_no").alias("text"), F.bool_and("inside").alias("is_cut_off"))
         .selectExpr("""IF(is_cut_off, concat(left(text, length(text) - 1), '"\\n'), text) AS text""")
     )
+    return mended.union(placed.where(is_whole).select("line"))
 
 
 @dataclass(frozen=True)
@@ -169,18 +172,18 @@ class _Reader:
         unfinished = pa.array([], pa.string())
         for lines in runs:
             inside = self._inside_after(lines, states)
-            ends = np.flatnonzero(~inside.any(axis=0)) + 1
+            ends, at_breaks = np.flatnonzero(~inside.any(axis=0)) + 1, np.hstack([states, inside])
             states, first_no, lines_seen = inside[:, -1:], lines_seen, lines_seen + len(lines)
             if not in_step:
                 in_step = len(ends) > 0
                 doubtful = ends[0] if in_step else len(lines)
-                yield self._set_aside(file, start, first_no, lines[:doubtful], inside[:, :doubtful])
+                yield self._set_aside(file, start, first_no, lines[:doubtful], at_breaks[:, : doubtful + 1])
                 lines, ends = lines[doubtful:], ends[1:] - doubtful
             unfinished, ends = pa.concat_arrays([unfinished, lines]), ends + len(unfinished)
             if len(ends):
                 yield self._parsed(joined_up_to(unfinished, ends))
                 unfinished = unfinished[ends[-1] :]
-        yield self._set_aside(file, start, lines_seen, unfinished, np.ones((2, len(unfinished)), bool))
+        yield self._set_aside(file, start, lines_seen, unfinished, np.ones((2, len(unfinished) + 1), bool))
 
     def _inside_after(self, lines: pa.Array, states: np.ndarray) -> np.ndarray:
         """Whether each line ends inside quotes, as one row for each of the states in which the first may start."""
@@ -196,8 +199,9 @@ class _Reader:
         return np.where(last_certain < 0, states, (from_outside ^ flipped)[last_certain]) ^ flipped
 
     def _set_aside(self, file: str, start: int, first_no: int, lines: pa.Array, inside: np.ndarray) -> pa.Table:
-        count = len(lines)
-        facts = [pa.repeat(file, count), pa.repeat(start, count), first_no + np.arange(count), lines, *inside]
+        """Loose lines, given both readings' states before the first and after each."""
+        count, after, whole = len(lines), inside[:, 1:], ~(inside[:, :-1] | inside[:, 1:])
+        facts = [pa.repeat(file, count), pa.repeat(start, count), first_no + np.arange(count), lines, *after, *whole]
         loose = pa.StructArray.from_arrays(facts, fields=list(_LOOSE))
         return pa.table([*(pa.nulls(count, pa.string()) for _ in self.columns), loose], self.schema)
 

@@ -79,6 +79,21 @@ def test_one_registry_file_is_read_once_by_many_tasks_and_hardly_shuffled(spark,
     assert work.rows_scanned == 2 * len(rows) + 101 and work.scanning_tasks > 15 and work.rows_shuffled < 200
 
 
+def test_a_file_with_hardly_any_quotes_is_hardly_shuffled_either(spark, tmp_path):
+    rows = [(f"{n}", "two\nlines\n" if n % 7000 == 0 else "one line", "x" * 30) for n in range(20_000)]
+    with in_splits_of(spark, 2**16), work_done(spark, tmp_path) as work:
+        found = read(spark, tmp_path / "file.csv", as_csv([COLUMNS, *rows]))
+    assert found == sorted(rows)
+    assert work.scanning_tasks > 10 and work.rows_shuffled < 100
+
+
+def test_lines_without_quotes_are_no_records_while_a_field_spans_their_splits(spark, tmp_path, any_size):
+    plain = [(f"{n}", "b", "c") for n in range(100)]
+    rows = [*plain, ("long", "1,b,c\n" * 200, "c"), *plain, ("short", "\n", "c"), *plain]
+    with in_splits_of(spark, 150, batch=7):
+        assert read(spark, tmp_path / "file.csv", as_csv([COLUMNS, *rows])) == sorted(rows)
+
+
 def test_a_folder_of_status_files_is_scanned_once(spark, tmp_path):
     folder = tmp_path / "polls"
     folder.mkdir()
