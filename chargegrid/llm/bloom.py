@@ -1,7 +1,7 @@
 """Semi-joins and anti-joins of long texts with a table of keys, shuffling only the rows that the keys may name.
 
 The keys are summarised in a blocked Bloom filter (Putze, Sanders and Singler, 2007), which is a small table that Spark
-builds and broadcasts. It never denies a listed key, and the rows that it lets through are joined exactly.
+builds and broadcasts. It never denies a listed key, and the rows that it leaves in doubt are joined exactly.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargegrid.llm.frames import spare_name
-from chargegrid.operators.scaling import Settled
+from chargegrid.operators.scaling import Settled, settle
 
 # With four keys to a 64-bit word, one unlisted row in 200 gets through. The filter stops growing at 128 MB, that is at
 # 67 million keys; with four times as many it lets one in six through.
@@ -18,21 +18,27 @@ KEYS_PER_WORD, PAGE_WORDS, MOST_PAGES = 4, 2**8, 2**16
 
 
 def listed_rows(rows: DataFrame, key: Column, keys: Settled) -> DataFrame:
-    """The rows whose ``key`` is in the one column of ``keys``."""
-    return _exactly(possibly_listed(rows, key, keys), key, keys, is_listed=True)
+    """The rows whose ``key`` is in the one column of ``keys``. The rows must be the same each time they are read.
+
+    A pass over the keys alone finds those that the filter lets through by mistake. A row that a second filter of those
+    denies is certainly listed (Larisch et al., 2017), so hardly any row is shuffled even if most are listed.
+    """
+    possible = possibly_listed(rows, key, keys)
+    mistaken = settle(_exactly(possible.select(key.alias("key")).distinct(), F.col("key"), keys, is_listed=False))
+    doubtful, certain = _passed_and_denied(possible, key, mistaken)
+    return certain.union(_exactly(doubtful, key, keys, is_listed=True))
 
 
 def unlisted_rows(rows: DataFrame, key: Column, keys: Settled) -> DataFrame:
     """All other rows, also those with a null key. The rows are read twice, and must be the same both times."""
-    screened, is_possible = _screened(rows, key, keys)
-    doubtful, certain = (screened.where(F.col(is_possible) == side).drop(is_possible) for side in (True, False))
+    doubtful, certain = _passed_and_denied(rows, key, keys)
     return certain.union(_exactly(doubtful, key, keys, is_listed=False))
 
 
 def possibly_listed(rows: DataFrame, key: Column, keys: Settled) -> DataFrame:
     """The listed rows and a few others, without any shuffle of the rows."""
-    screened, is_possible = _screened(rows, key, keys)
-    return screened.where(is_possible).drop(is_possible)
+    passed, _ = _passed_and_denied(rows, key, keys)
+    return passed
 
 
 def _exactly(rows: DataFrame, key: Column, keys: Settled, is_listed: bool) -> DataFrame:
@@ -42,8 +48,8 @@ def _exactly(rows: DataFrame, key: Column, keys: Settled, is_listed: bool) -> Da
     return joined.where(F.col(listed).isNotNull() == is_listed).drop(listed)
 
 
-def _screened(rows: DataFrame, key: Column, keys: Settled) -> tuple[DataFrame, str]:
-    """The rows with the filter's answer, and the name of that column."""
+def _passed_and_denied(rows: DataFrame, key: Column, keys: Settled) -> tuple[DataFrame, DataFrame]:
+    """The rows that a filter of the keys lets through, and the others."""
     words = PAGE_WORDS * min(keys.size // (KEYS_PER_WORD * PAGE_WORDS) + 1, MOST_PAGES)
 
     def place_of(value: Column) -> tuple[Column, Column]:
@@ -66,4 +72,6 @@ def _screened(rows: DataFrame, key: Column, keys: Settled) -> tuple[DataFrame, s
     word, mask = place_of(key)
     paged = rows.join(F.broadcast(pages.toDF(page, content)), F.floor(word / PAGE_WORDS) == F.col(page), "left")
     answer = F.get(content, (word % PAGE_WORDS).cast("int")).bitwiseAND(mask) == mask
-    return paged.withColumn(is_possible, answer).drop(page, content), is_possible
+    screened = paged.withColumn(is_possible, answer).drop(page, content)
+    passed, denied = (screened.where(F.col(is_possible) == side).drop(is_possible) for side in (True, False))
+    return passed, denied

@@ -28,3 +28,13 @@ def test_only_the_listed_texts_are_shuffled(spark, tmp_path, huge_paths, is_list
         found = records(trusted_documents(docs, labels) if is_listed else unlisted_rows(docs, F.col("doc_id"), keys))
     assert sorted(row["doc_id"] for row in found) == [n for n in range(20_000) if (n % 20 == 0) == is_listed]
     assert work.bytes_shuffled < 1.5 * keys.size * len(found[0]["text"])
+
+
+def test_hardly_any_text_is_shuffled_even_if_half_are_listed_and_one_key_is_hot(spark, tmp_path, huge_paths):
+    noise = "aes_encrypt(repeat('text', 500), repeat('k', 16)) AS text"
+    spark.range(15_000).selectExpr("IF(id < 5000, 0, id) AS doc_id", noise).write.parquet(str(tmp_path / "docs"))
+    docs, keys = spark.read.parquet(str(tmp_path / "docs")), settle(spark.range(0, 15_000, 2))
+    with work_done(spark, tmp_path) as work:
+        found = records(listed_rows(docs, F.col("doc_id"), keys))
+    assert sorted(row["doc_id"] for row in found) == [0] * 5000 + list(range(5000, 15_000, 2))
+    assert work.bytes_shuffled < 0.05 * len(found) * len(found[0]["text"])
