@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+import os
 import re
+import shutil
+import sys
 from contextlib import closing
+from itertools import accumulate
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+# The per-task function travels with its tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_COPY_BYTES = 2**23
+
 
 def literal_path(path: str) -> str:
     """The path with glob characters escaped, for readers that would expand them."""
@@ -25,6 +35,14 @@ def first_bytes(spark: SparkSession, file: str, count: int) -> bytes:
         stream.close()
 
 
+def _copy_into(whole: str, part: str, offset: int) -> None:
+    """Write a part at its place in a file. A repeated or late attempt writes the same bytes again."""
+    # Synchronous writes keep an NFS client from sending back whole pages, which a neighbouring part may share.
+    with open(part, "rb") as source, open(os.open(whole, os.O_WRONLY | os.O_DSYNC), "wb") as target:
+        target.seek(offset)
+        shutil.copyfileobj(source, target, _COPY_BYTES)
+
+
 class Folder:
     """A location on HDFS, an object store or a local disk."""
 
@@ -74,16 +92,28 @@ class Folder:
         files.rename(source, target, options)
 
     def join(self, parts: list[str], child: str) -> None:
-        """Make a new file of newly written parts in its folder, end to end. The parts may be used up."""
+        """Make a new file of newly written parts in its folder, end to end. The parts may be used up.
+
+        On a mounted file system each part is copied to its place by a task of its own, and HDFS joins parts without
+        moving a byte. Only a file system that offers neither has them streamed through this process.
+        """
         system, target = self._without_checksums(), self._path_class(self.path(child))
-        sources = [self._path_class(self.path(part)) for part in parts if self.size(part)]
-        is_built_in = system.hasPathCapability(target, "fs.capability.paths.concat")
+        sizes = {part: size for part in parts if (size := self.size(part))}
+        sources = [self._path_class(self.path(part)) for part in sizes]
+        is_streamed = not (self._is_local() or system.hasPathCapability(target, "fs.capability.paths.concat"))
         with closing(system.create(target, False)) as joined:
-            for source in [] if is_built_in else sources:
+            for source in sources if is_streamed else []:
                 with closing(system.open(source)) as part:
                     part.transferTo(joined)
-        if is_built_in and sources:
-            listed = self._spark.sparkContext._gateway.new_array(self._path_class, len(sources))
+        if is_streamed or not sources:
+            return
+        context = self._spark.sparkContext
+        if self._is_local():
+            whole, *files = (system.makeQualified(path).toUri().getPath() for path in (target, *sources))
+            places = list(zip(files, accumulate(sizes.values(), initial=0)))
+            context.parallelize(places, len(places)).foreach(lambda place: _copy_into(whole, *place))
+        else:
+            listed = context._gateway.new_array(self._path_class, len(sources))
             listed[:] = sources
             system.concat(target, listed)
 

@@ -1,8 +1,8 @@
 """Snapshots: single files at fixed addresses, for readers that must never see a publication half done.
 
 Only a single file can be exchanged in one step. Its parts are written side by side in a hidden folder, joined, and
-renamed over the address. HDFS joins parts without moving a byte, while other file systems stream them through one
-writer. The rename is one step on HDFS and on POSIX file systems.
+renamed over the address. On HDFS and on POSIX file systems the rename is one step, and no single process handles all the
+bytes; see ``Folder.join``.
 """
 
 from __future__ import annotations
@@ -70,8 +70,7 @@ def publish_snapshots(
     """Publish each table as ``<location>/<name>.csv``, and return these addresses. One without rows is its header.
 
     All are written before the first takes effect. ``approve`` is then given their paths by name, and may raise to call
-    the publication off. Whenever it stops, each address holds its whole old or whole new file, and a rerun completes
-    it.
+    the publication off. After a stop, each address holds its whole old or whole new file, and a rerun completes it.
     """
     folder = Folder(spark, location)
     with ExitStack() as open_drafts:

@@ -4,6 +4,7 @@ import csv
 import math
 from concurrent.futures import ThreadPoolExecutor
 from itertools import cycle, product
+from random import Random
 
 import pytest
 
@@ -12,7 +13,7 @@ from chargegrid.schemas import TABLES
 from chargegrid.sources.feeds import MissingInput
 from chargegrid.sources.files import Folder
 from chargegrid.sources.snapshots import publish_snapshots, read_snapshot
-from tests.helpers import assert_matches_sql, at, frame, stop_at_call, tuples
+from tests.helpers import assert_matches_sql, at, frame, stop_at_call, tuples, work_done
 
 
 def edition(spark, number, rows=6):
@@ -62,6 +63,20 @@ def test_a_reader_that_keeps_looking_sees_only_whole_editions(spark, tmp_path):
     assert seen(tmp_path / "a.csv") == as_published(3)
 
 
+def test_each_part_is_copied_to_its_place_by_its_own_task(spark, tmp_path):
+    place = tmp_path / "100% [é]"
+    place.mkdir()
+    parts = {str(nth): Random(nth).randbytes(size) for nth, size in enumerate([1, 0, 4095, 9_000_001, 0, 7])}
+    for name, content in parts.items():
+        (place / name).write_bytes(content)
+    folder = Folder(spark, str(place))
+    with work_done(spark, tmp_path) as work:
+        folder.join(list(parts), "whole")
+    assert (place / "whole").read_bytes() == b"".join(parts.values()) and work.tasks == 4
+    folder.join(["1", "4"], "nothing")
+    assert (place / "nothing").read_bytes() == b""
+
+
 def test_any_short_text_and_number_survives(spark, tmp_path):
     characters = ['"', ",", "\\", "\r", "\n", " ", "#", "\0", "﻿", "é"]
     texts = ["".join(letters) for length in (1, 2, 3) for letters in product(characters, repeat=length)]
