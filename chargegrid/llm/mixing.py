@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargegrid.functions.numeric import total
+from chargegrid.llm.bloom import possibly_listed
 from chargegrid.operators.scaling import Settled, lookup, number_rows, settle, total_before
 
 # Lengths on the line are whole multiples of one over this, so their sums are exact in any order of adding.
@@ -37,12 +38,15 @@ class Recipe:
 def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The mix of :func:`plan_mix`: a row of ``docs`` for each copy, with its ``draw``, numbered from 0 in its source.
 
-    Of rows equal in id, source and text, one stands for all. Other columns pass through unless they are named ``draw``.
+    Of rows equal in id, source and text, one stands for all, and a crowd of them is drawn by many tasks. Hardly any
+    text is shuffled unless it is taken. Other columns pass through unless they are named ``draw``.
     """
-    taken = _plan(docs, weights, recipe).where("copies > 0").groupBy("key")
-    draws = taken.agg(F.min("first_draw").alias("first_draw"), F.sum("copies").alias("copies"))
-    originals = docs.select(_row_key().alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    drawn = originals.join(draws, "key").selectExpr("row", "explode(sequence(first_draw, first_draw + copies - 1))")
+    plan = _plan(docs, weights, recipe).where("copies > 0").select("key", "first_draw", "copies")
+    taken = settle(plan.repartition("first_draw"))
+    wanted = possibly_listed(docs, _row_key(), taken._replace(rows=taken.rows.select("key")))
+    originals = wanted.select(_row_key().alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
+    paired = lookup(taken.rows, originals.hint("merge"), ["key"], "inner")
+    drawn = paired.selectExpr("row", "explode(sequence(first_draw, first_draw + copies - 1))")
     return drawn.select(F.col("row").withField("draw", F.col("col")).alias("row")).select("row.*")
 
 

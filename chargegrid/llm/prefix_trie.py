@@ -32,8 +32,7 @@ from chargegrid.operators.scaling import Settled, lookup, settle, sized, total_b
 SHARD_TURNS = 2**18
 
 _SUMS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
-# A shard's share of a node. ``prefix`` is a digest of the node's turns, and is null unless other shards may have it
-# too.
+# A shard's share of a node. ``prefix`` is a digest of the node's turns if other shards may have it too, else null.
 _PART = pa.schema(
     {
         **dict.fromkeys(("shard", "conv_id", "depth", "parent_conv_id", *_SUMS), pa.int64()),

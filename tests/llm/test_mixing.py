@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chargegrid.llm import queries
 from chargegrid.llm.mixing import Recipe, mix_sources, plan_mix, weights_in_turn
-from tests.helpers import records, tuples
+from tests.helpers import records, settings, tuples, work_done
 from tests.llm.corpus import ODD_TEXTS, assert_passed_through, plans_run, with_clashes
 from tests.llm.test_substring_dedup import words_of
 
@@ -93,6 +93,26 @@ def test_the_mix_holds_each_planned_copy_and_depends_only_on_the_seed(spark):
     assert Counter(row["doc_id"] for row in records(mix_sources(docs, weights, Recipe(seed=1)))) != +planned
 
 
+def test_a_small_mix_shuffles_hardly_any_text_that_it_leaves_out(spark, tmp_path):
+    noise = "hex(aes_encrypt(repeat('text', 500), repeat('k', 16))) AS text"
+    spark.range(5000).selectExpr("id AS doc_id", "'a' AS source", noise).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    with work_done(spark, tmp_path) as work:
+        mixed = records(mix_sources(docs, weighted(spark, [("a", 1.0)]), Recipe(volume=0.1)))
+    assert len({row["doc_id"] for row in mixed}) == len(mixed) == 500
+    assert work.bytes_shuffled < 2 * sum(len(row["text"]) for row in mixed)
+
+
+def test_a_crowd_of_equal_rows_is_drawn_by_several_tasks(spark, huge_paths):
+    docs = sourced(spark, [(None, "a", "the same")] * 300 + [(number, "a", "another one") for number in range(100)])
+    with settings(spark, {"adaptive.coalescePartitions.enabled": "false"}):
+        mixed = mix_sources(docs, weighted(spark, [("a", 1.0)]), Recipe(volume=2))
+        drawn = tuples(mixed, "draw", "text", F.spark_partition_id())
+    assert [draw for draw, *_ in drawn] == list(range(800))
+    by_task = Counter(task for _, text, task in drawn if text == "the same")
+    assert by_task.total() == 600 and len(by_task) > 2
+
+
 def test_weights_are_dealt_by_code_point_with_null_last(spark, any_corpus_size):
     docs = sourced(spark, [(0, source, "") for source in ("b", None, "é", "B", "", "b")])
     assert dict(tuples(weights_in_turn(docs, (5, 2, 1)))) == {"": 5, "B": 2, "b": 1, "é": 5, None: 2}
