@@ -41,8 +41,7 @@ _BLOCK = pa.schema(
     {"place": _PLACE, "text": pa.binary(), **dict.fromkeys(("quotes", "rise_if_outside", "rise_if_inside"), pa.int64())}
 )
 # The text between two cuts. ``in_features`` is null while the block has not seen a member open or close.
-# ``begun_before`` counts the elements begun so far in that first stretch, and ``begun_after`` the features begun after
-# it.
+# ``begun_before`` counts the elements begun so far in that first stretch, and ``begun_after`` the features since.
 _SEGMENT = pa.schema(
     {
         "place": _PLACE,
