@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import operator
 import pickle
 import uuid
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -42,6 +45,20 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and both allocators would keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
+def _start_kernel(make_kernel: Callable[[], Kernel]) -> Kernel:
+    """Make a kernel once the worker is rid of what earlier stages have left."""
+    gc.collect()
+    release_memory()
+    return make_kernel()
+
+
 class _Deferred:
     """A call that is made when it is unpickled."""
 
@@ -59,7 +76,7 @@ def with_fields(rows: DataFrame, source: Column, make_kernel: Callable[[], Kerne
     """
     names, limit = list(fields), SLICE_SIZE
     # A worker keeps just the broadcasts of its latest task, so it never holds more kernels than one stage uses.
-    recipe = _Deferred(pickle.loads, cloudpickle.dumps(make_kernel))
+    recipe = _Deferred(pickle.loads, cloudpickle.dumps(partial(_start_kernel, make_kernel)))
     kernel = rows.sparkSession.sparkContext.broadcast(_Deferred(operator.call, recipe))
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -68,6 +85,7 @@ def with_fields(rows: DataFrame, source: Column, make_kernel: Callable[[], Kerne
             sizes = pc.list_value_length(batch).fill_null(0).to_numpy() if is_list else byte_lengths(batch)
             for part in slices_of(sizes, limit):
                 yield pa.StructArray.from_arrays(kernel.value(batch[part]), names)
+        release_memory()
 
     schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
     # The result is deterministic; saying otherwise keeps the optimiser from computing it again for a later filter.
@@ -79,11 +97,17 @@ def with_fields(rows: DataFrame, source: Column, make_kernel: Callable[[], Kerne
 
 def per_group(groups: GroupedData, step: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
     """``applyInArrow`` for a step that may be a bound method, whose ``self`` Spark would take for a key parameter."""
-    return groups.applyInArrow(lambda rows: step(rows), schema)
+    return groups.applyInArrow(lambda rows: _tidily(step, rows), schema)
 
 
 def per_cogroup(
     groups: GroupedData, others: GroupedData, step: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
 ) -> DataFrame:
     """:func:`per_group` for the groups of two tables that have the same key."""
-    return groups.cogroup(others).applyInArrow(lambda rows, other_rows: step(rows, other_rows), schema)
+    return groups.cogroup(others).applyInArrow(lambda rows, other_rows: _tidily(step, rows, other_rows), schema)
+
+
+def _tidily(step: Callable[..., pa.Table], *groups: pa.Table) -> pa.Table:
+    result = step(*groups)
+    release_memory()
+    return result
