@@ -8,7 +8,7 @@ import operator
 import pickle
 import uuid
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, wraps
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chargegrid.llm.arrays import byte_lengths, slices_of
+from chargegrid.session import SESSION_SETTINGS
 
 # Python sees this many bytes or list items at a time, which bounds its working arrays whatever a batch holds.
 SLICE_SIZE = 2**21
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Kernel = Callable[[pa.Array], list[pa.Array]]
 
 
@@ -45,6 +48,27 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_small_batches(step: Callable) -> Callable:
+    """Bound the Arrow batches of the jobs that a function of a DataFrame runs, unless the session has its own limit.
+
+    By default a batch of texts holds tens of megabytes, and both sides keep it several times over, outside the heap.
+    The session is as it was once the function returns.
+    """
+
+    @wraps(step)
+    def bounded(*arguments: object, **options: object) -> object:
+        conf = next(rows for rows in (*arguments, *options.values()) if isinstance(rows, DataFrame)).sparkSession.conf
+        if conf.get(_BATCH_LIMIT, None) is not None:
+            return step(*arguments, **options)
+        conf.set(_BATCH_LIMIT, SESSION_SETTINGS[_BATCH_LIMIT])
+        try:
+            return step(*arguments, **options)
+        finally:
+            conf.unset(_BATCH_LIMIT)
+
+    return bounded
+
+
 def release_memory() -> None:
     """Hand freed memory back to the system. A worker outlives its task, and both allocators would keep their peak."""
     pa.default_memory_pool().release_unused()

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from chargegrid.functions.numeric import total
 from chargegrid.llm.arrays import byte_lengths, slices_of, unpack
 from chargegrid.llm.blocks import decompress, original_sizes, with_compressed_text
-from chargegrid.llm.frames import SLICE_SIZE, per_cogroup, per_group, text_of
+from chargegrid.llm.frames import SLICE_SIZE, in_small_batches, per_cogroup, per_group, text_of
 from chargegrid.operators.scaling import lookup, settle, total_before
 
 # A block holds text of one language: up to about this much, or less to occupy all cores, but not very little.
@@ -48,6 +48,7 @@ def language_of() -> Column:
     return text_of("lang")
 
 
+@in_small_batches
 def train_language_model(trusted: DataFrame, order: int = 5) -> LanguageModel:
     """Count every n-gram of every ``lang, text`` and turn the counts into interpolation weights."""
     if not 2 <= order <= 7:

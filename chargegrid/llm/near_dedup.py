@@ -26,7 +26,7 @@ from chargegrid.llm import tiles
 from chargegrid.llm.blocks import with_compressed_text
 from chargegrid.llm.bloom import possibly_listed, unlisted_rows
 from chargegrid.llm.components import least_connected
-from chargegrid.llm.frames import text_of, with_fields
+from chargegrid.llm.frames import in_small_batches, text_of, with_fields
 from chargegrid.llm.minhash import MinHash
 from chargegrid.operators.scaling import Settled, hot_keys, lookup, settle, total_before
 
@@ -56,6 +56,7 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
     return unlisted_rows(docs, F.col("doc_id").cast("long"), roots._replace(rows=roots.rows.select("node")))
 
 
+@in_small_batches
 def _group(docs: DataFrame, settings: MinHash) -> tuple[DataFrame, Settled]:
     """Every row's sketch, and the ``node, root`` of each document that is not the least of its component."""
     # The text's hash tells apart rows that share an id.

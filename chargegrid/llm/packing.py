@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from chargegrid.llm.arrays import as_lists, bounds_of, pack, ranges
 from chargegrid.llm.bpe import ID_TYPE, Encoder
-from chargegrid.llm.frames import Kernel, column_named, spare_name, text_of, with_fields
+from chargegrid.llm.frames import Kernel, column_named, in_small_batches, spare_name, text_of, with_fields
 from chargegrid.llm.vocabulary import load_definition
 from chargegrid.operators.scaling import settle
 
@@ -55,6 +55,7 @@ def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id: i
     )
 
 
+@in_small_batches
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add a ``sequence_id`` and an ``offset``, both gapless from 0, to rows of ``doc_id, piece, length``.
 

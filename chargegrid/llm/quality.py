@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargegrid.llm.bloom import listed_rows, unlisted_rows
-from chargegrid.llm.frames import text_of
+from chargegrid.llm.frames import in_small_batches, text_of
 from chargegrid.llm.kneser_ney import LanguageModel, language_of, score_perplexity
 from chargegrid.operators.scaling import lookup, settle
 
@@ -61,6 +61,7 @@ def _row_key() -> Column:
     return F.struct("doc_id", F.xxhash64(language_of(), text_of()).alias("version"))
 
 
+@in_small_batches
 def _judge(docs: DataFrame, model: LanguageModel, limits: QualityLimits) -> DataFrame:
     scores = settle(score_perplexity(docs, model, _row_key())).rows
     texts = scores.select("lang", "key.version", "perplexity").distinct()
