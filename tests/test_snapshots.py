@@ -77,6 +77,16 @@ def test_each_part_is_copied_to_its_place_by_its_own_task(spark, tmp_path):
     assert (place / "nothing").read_bytes() == b""
 
 
+def test_a_file_system_that_cannot_join_parts_has_them_streamed(spark, tmp_path):
+    # Hadoop's view of a local folder is such a file system.
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.snapshots.link./public", tmp_path.as_uri())
+    for number in (1, 2):
+        publish_snapshots(spark, {"a": edition(spark, number)}, "viewfs://snapshots/public")
+        assert seen(tmp_path / "a.csv") == as_published(number)
+    published = read_snapshot(spark, "viewfs://snapshots/public/a.csv", edition(spark, 2).schema)
+    assert tuples(published) == tuples(edition(spark, 2))
+
+
 def test_any_short_text_and_number_survives(spark, tmp_path):
     characters = ['"', ",", "\\", "\r", "\n", " ", "#", "\0", "﻿", "é"]
     texts = ["".join(letters) for length in (1, 2, 3) for letters in product(characters, repeat=length)]
