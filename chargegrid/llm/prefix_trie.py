@@ -1,6 +1,7 @@
 """The trie of conversations' opening turns, which shows what a prefix cache or a deduplication of openings would save.
 
-1. A dictionary gives each distinct role and text a number, and a conversation becomes a list of those.
+1. A dictionary gives each distinct role and text a number, and a conversation becomes a list of those. Of a very long
+   one, the list holds little more than what others share; see ``lone_tails``.
 2. The lists are sorted and cut into *shards* of about equally many turns, also in the middle of a run of copies.
 3. Each shard builds a ternary search tree and adds up its nodes' figures.
 4. Only the nodes along a shard's first and last conversation can reach into other shards, and only these are merged.
@@ -25,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from chargegrid.functions.numeric import total
 from chargegrid.llm.frames import shuffle_width, text_of
+from chargegrid.llm.lone_tails import cut_off_tails
 from chargegrid.llm.ternary_tree import ROOT, TernaryTree
 from chargegrid.operators.scaling import Settled, lookup, settle, sized, total_before
 
@@ -61,17 +63,17 @@ def build_prefix_trie(turns: DataFrame, conversations: DataFrame | None = None)
 
     Turns are ordered by number, null first, and on a tie by a digest of their content; a repeated row is a further
     turn. A null role or text is empty, and rows without a ``conv_id`` belong to no conversation. Texts of any length
-    are compared whole, by SHA-256, and are never shuffled. Other columns are ignored. Without conversations there are
-    no nodes, not even a root.
+    are compared whole, by SHA-256, and are never shuffled. One id may hold any share of the rows. Other columns are
+    ignored. Without conversations there are no nodes, not even a root.
     """
-    parts = settle(_shard_parts(_encode(turns, conversations)), boundary=F.count("prefix"))
+    heads, tails = cut_off_tails(_digested(turns))
+    parts = settle(_shard_parts(_encode(heads, conversations)), boundary=F.count("prefix"))
     named = _with_common_names(parts)
     name = ["conv_id", "depth", "parent_conv_id"]
     merged = named.where("prefix IS NOT NULL").groupBy(name).agg(*(F.sum(figure).alias(figure) for figure in _SUMS))
-    return PrefixTrie(
-        nodes=named.where("prefix IS NULL").select(*name, *_SUMS).union(merged),
-        endings=named.where("size(ended) > 0").select("conv_id", "depth", "ended"),
-    )
+    nodes = named.where("prefix IS NULL").select(*name, *_SUMS).union(merged)
+    endings = named.where("size(ended) > 0").select("conv_id", "depth", "ended")
+    return PrefixTrie(tails.under(nodes), tails.moved(endings)) if tails else PrefixTrie(nodes, endings)
 
 
 def with_ending_digests(trie: PrefixTrie) -> DataFrame:
@@ -85,17 +87,21 @@ def with_ending_digests(trie: PrefixTrie) -> DataFrame:
     return trie.nodes.join(digests, ["conv_id", "depth"], "left").fillna({"ends_sha256": hashlib.sha256().hexdigest()})
 
 
-def _encode(turns: DataFrame, conversations: DataFrame | None) -> Settled:
-    """``conv_id``, its ``turn_ids``, the ``lengths`` of their texts, and its ``weight`` in a shard."""
+def _digested(turns: DataFrame) -> DataFrame:
+    """``conv_id, turn``, a digest of the turn's ``content`` and the ``length`` of its text."""
     role, text = text_of("role"), text_of("text")
     content = F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).alias("content")
-    conv_id = F.col("conv_id").cast("long")
-    digested = settle(turns.select(conv_id, "turn", content, F.length(text).alias("length"))).rows
+    owned = turns.where("conv_id IS NOT NULL")
+    return settle(owned.select(F.col("conv_id").cast("long"), "turn", content, F.length(text).alias("length"))).rows
+
+
+def _encode(digested: DataFrame, conversations: DataFrame | None) -> Settled:
+    """``conv_id``, its ``turn_ids``, the ``lengths`` of their texts, and its ``weight`` in a shard."""
     dictionary = settle(digested.select("content").distinct().withColumn("turn_id", F.monotonically_increasing_id()))
     encoded = lookup(digested, dictionary.rows, ["content"], "inner", dictionary.size)
     steps = encoded.select("conv_id", F.struct("turn", "content", "turn_id", "length").alias("step"))
     if conversations is not None:
-        steps = steps.unionByName(conversations.select(conv_id), allowMissingColumns=True)
+        steps = steps.unionByName(conversations.select(F.col("conv_id").cast("long")), allowMissingColumns=True)
     gathered = steps.where("conv_id IS NOT NULL").groupBy("conv_id").agg(F.expr("sort_array(collect_list(step)) steps"))
     lists = gathered.selectExpr("conv_id", "steps.turn_id turn_ids", "steps.length lengths", "size(steps) + 1 weight")
     return settle(lists, weight=total("weight"))

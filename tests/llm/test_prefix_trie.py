@@ -6,8 +6,10 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from chargegrid.llm import prefix_trie, queries
+from chargegrid.llm import lone_tails, prefix_trie, queries
+from chargegrid.llm.lone_tails import cut_off_tails
 from chargegrid.llm.prefix_trie import build_prefix_trie, with_ending_digests
 from chargegrid.llm.ternary_tree import ROOT, TernaryTree
 from tests.helpers import in_order, records, tuples
@@ -71,6 +73,26 @@ def test_a_conversation_may_be_far_deeper_than_the_call_stack(spark):
     assert tuples(nodes.where("depth IN (0, 4000)")) == [(1, 0, None, 2, 1, 2, 8000), (1, 4000, 1, 2, 2, 2, 2)]
 
 
+@pytest.mark.parametrize("stretch", [1, 3])
+def test_nodes_are_the_same_wherever_tails_are_cut_off(spark, monkeypatch, stretch, any_size):
+    monkeypatch.setattr(lone_tails, "STRETCH_TURNS", stretch)
+    random, stock = Random(stretch), [("user", "x" * length) for length in range(6)]
+    trunk = random.choices(stock, k=12)
+    chats = [trunk[:depth] + random.choices(stock, k=more) for depth in range(13) for more in (0, random.randrange(12))]
+    chats += [trunk, [("user", "again")] * 40, *([("user", "own")] * count for count in (stretch, stretch + 2))]
+    conversations = dict(zip(random.sample(range(1000), len(chats)), chats))
+    assert tuples(with_ending_digests(trie_of(spark, conversations))) == by_every_prefix(conversations)
+
+
+@pytest.mark.parametrize("turn", ["id", "0L"])
+def test_an_id_with_a_third_of_the_rows_is_not_gathered(spark, turn):
+    rows = spark.range(150_000, numPartitions=12).selectExpr("IF(id % 3 = 0, -1, id DIV 9) AS conv_id", f"{turn} turn")
+    heads, tails = cut_off_tails(rows.withColumn("content", F.col("turn")))
+    assert heads.where("conv_id = -1").count() == lone_tails.STRETCH_TURNS + 1
+    assert heads.where("conv_id >= 0").count() == 100_000
+    assert tuples(tails.chains, "depth") == list(zip(range(lone_tails.STRETCH_TURNS + 2, 50_001)))
+
+
 def test_nulls_ties_and_repeated_rows(spark):
     rows = [(1, 0, "a", "x"), (1, None, None, None), (2, 5, "", ""), (2, 9, "a", "x"), (2, 9, "a", "x")]
     rows += [(None, 0, "a", "x"), *((10 + number, 0, "odd", text) for number, text in enumerate(ODD_TEXTS))]
