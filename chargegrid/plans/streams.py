@@ -1,40 +1,26 @@
 """Queries that run a streaming job over a feed until it has caught up, and return the table it keeps.
 
 Called again with the same ``store_dir``, they resume where they stopped. Given an interval ``every``, such as
-``"5 minutes"``, they instead keep watching the feed's Parquet folder until the job is stopped. A batch takes at most
-``batch_bytes`` from each feed.
+``"5 minutes"``, they instead keep watching the feed's folder of Parquet files or CSV downloads until the job is
+stopped. A batch takes at most ``batch_bytes`` from each feed.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargegrid.config import MUNICIPAL, NATIONAL, PROVIDERS, Provider
-from chargegrid.operators.status import as_reports
+from chargegrid.config import MUNICIPAL, NATIONAL, PROVIDERS
 from chargegrid.plans.tables import DEFAULT_RUN_AT, Tables
-from chargegrid.session import run_together
-from chargegrid.sources.store import Store
 from chargegrid.streaming.archive import ReportArchive, archive_reports
 from chargegrid.streaming.availability import count_hourly, track_availability
-from chargegrid.streaming.batches import BATCH_BYTES, replay_feed, watch_folder
+from chargegrid.streaming.batches import BATCH_BYTES
+from chargegrid.streaming.intake import Intake
 from chargegrid.streaming.inventory import merge_registry_rows
 from chargegrid.streaming.status import current_statuses, track_statuses
 
 
-def _stream(tables: Tables, store: Store, every: str | None, batch_bytes: int, feed: str) -> DataFrame:
-    if every:
-        return watch_folder(tables.spark, tables.feeds.locate(feed).path, feed, batch_bytes)
-    return replay_feed(tables.feeds, store, feed, batch_bytes)
-
-
-def _reports(tables: Tables, store: Store, every: str | None, batch_bytes: int, *providers: Provider) -> DataFrame:
-    openers = [partial(_stream, tables, store, every, batch_bytes, provider.status_table) for provider in providers]
-    return reduce(DataFrame.union, map(as_reports, run_together(tables.spark, *openers), providers))
-
-
 def stream_current_status(
     spark: SparkSession,
     data_dir: str,
@@ -45,7 +31,8 @@ def stream_current_status(
     """Every stored point's status, kept current as municipal reports arrive."""
     tables = Tables(spark, data_dir, store_dir)
     store = tables.open_store()
-    track_statuses(_reports(tables, store, every, batch_bytes, MUNICIPAL), store, every).awaitTermination()
+    with Intake(tables.feeds, store, "statuses", every, batch_bytes) as intake:
+        intake.wait_for(track_statuses(intake.reports(MUNICIPAL), store, every))
     return current_statuses(tables.points(), store).select("point_id", "status", "reported_at")
 
 
@@ -59,8 +46,8 @@ def stream_district_availability(
     """Each district's live availability, from both status feeds at once."""
     tables = Tables(spark, data_dir, store_dir)
     store = tables.open_store()
-    reports = _reports(tables, store, every, batch_bytes, *PROVIDERS)
-    track_availability(reports, tables.points(), store, every).awaitTermination()
+    with Intake(tables.feeds, store, "live_districts", every, batch_bytes) as intake:
+        intake.wait_for(track_availability(intake.reports(*PROVIDERS), tables.points(), store, every))
     return store.load("district_availability")
 
 
@@ -74,7 +61,8 @@ def stream_status_archive(
     """The polled snapshots as a lasting history, with each report stored once however often it is fetched."""
     tables = Tables(spark, data_dir, store_dir)
     store = tables.open_store()
-    archive_reports(_reports(tables, store, every, batch_bytes, *PROVIDERS), store, every).awaitTermination()
+    with Intake(tables.feeds, store, "archive", every, batch_bytes) as intake:
+        intake.wait_for(archive_reports(intake.reports(*PROVIDERS), store, every))
     return ReportArchive(store).read()
 
 
@@ -88,8 +76,8 @@ def stream_hourly_availability(
     """Hourly counts of free and occupied reports for each district, kept current from the national feed."""
     tables = Tables(spark, data_dir, store_dir)
     store = tables.open_store()
-    reports = _reports(tables, store, every, batch_bytes, NATIONAL)
-    count_hourly(reports, tables.points(), store, every).awaitTermination()
+    with Intake(tables.feeds, store, "hourly_districts", every, batch_bytes) as intake:
+        intake.wait_for(count_hourly(intake.reports(NATIONAL), tables.points(), store, every))
     return store.load("hourly_counts")
 
 
@@ -110,9 +98,10 @@ def stream_upsert_points(
     store = tables.open_store("points")
     if not store.has("initial_ids"):
         store.replace("initial_ids", store.load("points"), allow_empty=True)
-    registry = _stream(tables, store, every, batch_bytes, NATIONAL.registry_table)
     status_feed = tables.feeds.read(NATIONAL.status_table, optional=True)
-    merge_registry_rows(registry, status_feed, store, None if every else run_at, every=every).awaitTermination()
+    with Intake(tables.feeds, store, "inventory", every, batch_bytes) as intake:
+        registry = intake.stream(NATIONAL.registry_table)
+        intake.wait_for(merge_registry_rows(registry, status_feed, store, None if every else run_at, every=every))
     known = store.load("initial_ids").selectExpr("point_id", "false AS inserted")
     merged = store.load("points").join(known, "point_id", "left").fillna({"inserted": True})
     return merged.select("point_id", "inserted", "source", "status", "updated_at", "station_id", "power_kw", "district")

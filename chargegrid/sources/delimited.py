@@ -73,15 +73,16 @@ class Layout(NamedTuple):
         return [name if name and name not in given[:at] else f"_c{at}" for at, name in enumerate(given)]
 
 
-def find_layouts(spark: SparkSession, path: str, delimiter: str) -> list[Layout]:
-    """A file, or the files of a folder that are not blank, grouped by header. Only their first bytes are read."""
-    files = [unquote(uri) for uri in spark.read.text(path).inputFiles()]
+def find_layouts(spark: SparkSession, path: str | list[str], delimiter: str) -> list[Layout]:
+    """The given files, or those of a folder, grouped by header unless blank. Only their first bytes are read."""
+    given = [path] if isinstance(path, str) else path
+    files = [unquote(uri) for uri in spark.read.text(given).inputFiles()]
     groups = defaultdict(list)
     with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
         for file, header in zip(files, pool.map(partial(_header_of, spark), files)):
             if header:
                 groups[header].append(literal_path(file))
-    return [Layout(paths if len(groups) > 1 else [path], header, delimiter) for header, paths in groups.items()]
+    return [Layout(paths if len(groups) > 1 else given, header, delimiter) for header, paths in groups.items()]
 
 
 def _header_of(spark: SparkSession, file: str) -> str:

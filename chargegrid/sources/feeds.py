@@ -100,8 +100,10 @@ class Feeds:
         return self.spark.read.schema(schema).parquet(path)
 
 
-def read_csv_feed(spark: SparkSession, path: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """A CSV download, or a folder of parts whose headers may differ, with its columns found by name.
+def read_csv_feed(
+    spark: SparkSession, path: str | list[str], name: str, schema: T.StructType | None = None
+) -> DataFrame:
+    """A CSV download, or a folder or list of parts whose headers may differ, with its columns found by name.
 
     Each file is read once, by as many tasks as its size calls for. Only registries may hold quoted line breaks.
     Published status files do not say when they were polled, so the time at which a file was written stands in.

@@ -58,6 +58,13 @@ class Folder:
     def exists(self, child: str) -> bool:
         return self._system.exists(self._path_class(self.path(child)))
 
+    def is_folder(self, child: str) -> bool:
+        return self._system.getFileStatus(self._path_class(self.path(child))).isDirectory()
+
+    def make(self, child: str) -> None:
+        """Create an empty folder, unless there is one."""
+        self._system.mkdirs(self._path_class(self.path(child)))
+
     def matching(self, child: str, pattern: str) -> list[str]:
         """The sorted paths, relative to the folder ``child``, that match a glob pattern."""
         found = self._system.globStatus(self._path_class(f"{literal_path(self.path(child))}/{pattern}"))

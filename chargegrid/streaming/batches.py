@@ -17,12 +17,13 @@ from chargegrid.sources.store import Store
 
 # The most that a batch takes from one feed, unless a single file is larger.
 BATCH_BYTES = 2**32
+# By default Spark would ignore a file whose time is a week behind the newest one's.
+ANY_AGE = "36500d"
 
 
 def watch_files(spark: SparkSession, path: str, schema: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The stream of the Parquet files that land in a folder. Files beyond ``batch_bytes`` wait their turn."""
-    # By default Spark would ignore a file whose time is a week behind the newest one's.
-    reader = spark.readStream.schema(schema).options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
+    reader = spark.readStream.schema(schema).options(maxFileAge=ANY_AGE, maxBytesPerTrigger=batch_bytes)
     return reader.parquet(literal_path(path))
 
 
@@ -31,8 +32,13 @@ def watch_folder(spark: SparkSession, path: str, feed: str, batch_bytes: int = B
     return watch_files(spark, path, FEEDS[feed], batch_bytes)
 
 
+def replay_folder(spark: SparkSession, path: str, feed: str, batch_bytes: int, batches: int = 3) -> DataFrame:
+    """:func:`watch_folder` for a backfill: about this many batches, or more to stay within ``batch_bytes``."""
+    return watch_folder(spark, path, feed, min(batch_bytes, Folder(spark, path).size() // batches + 1))
+
+
 def replay_feed(feeds: Feeds, store: Store, feed: str, batch_bytes: int = BATCH_BYTES, batches: int = 3) -> DataFrame:
-    """A feed's history as a stream for a backfill: about this many batches, or more to stay within ``batch_bytes``.
+    """:func:`replay_folder` for a feed's history.
 
     A Parquet folder with enough files is read in place. Anything else is first cut into files inside the store, and
     again whenever the feed has changed. That may deliver a row twice, which none of the jobs minds.
@@ -45,7 +51,7 @@ def replay_feed(feeds: Feeds, store: Store, feed: str, batch_bytes: int = BATCH_
             rows_per_file = math.ceil(history.count() / batches)
             history.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="append")
             store.mark(step)
-    return watch_folder(feeds.spark, path, feed, min(batch_bytes, Folder(feeds.spark, path).size() // batches + 1))
+    return replay_folder(feeds.spark, path, feed, batch_bytes, batches)
 
 
 def clear_unless_resuming(store: Store, job: str, table: str) -> None:
