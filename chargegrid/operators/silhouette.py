@@ -14,11 +14,14 @@ summed between clouds, once for all the models that have them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chargegrid.config import ClusterModel
 from chargegrid.functions.numeric import total
-from chargegrid.functions.sphere import AXES, squared_chord
+from chargegrid.functions.sphere import AXES, chord_of, squared_chord
 from chargegrid.operators.clusters import summarise_models
 from chargegrid.operators.dbscan import Clustering, cluster_names
 from chargegrid.operators.scaling import Settled, compact, is_small, lookup, settle, sized, spread
@@ -29,6 +32,9 @@ from chargegrid.operators.spatial.kernels import sum_block_distances
 BLOCK_SITES = 2048
 # This many distances take about as long as one row of an ordinary step.
 _DISTANCES_PER_ROW = 2000
+# The sites of a cluster look for rivals together, in patches that are this many of the model's radii wide.
+# Clusters keep about a radius apart, so few can be near one patch.
+_PATCH_RADII = 3
 
 # Thinning merges the sites within cells of which this many span a cluster's mean radius.
 _CELLS_PER_RADIUS = 32
@@ -61,7 +67,7 @@ def _score_sites(clustering: Clustering, exact: bool) -> DataFrame:
     if not exact:
         members = _thin(members, clouds)
         clouds = _clouds(members)
-    sites = _in_blocks(members, clouds)
+    sites = _in_blocks(members, clouds, clustering.models)
     pairs = _pair_blocks(_requests(sites, clouds), sites, int(clouds.facts["site_pairs"]))
     request = ["askers", "cloud", "points", "target"]
     angles = pairs.select(*request, "sites", "block").mapInArrow(sum_block_distances, _ANGLES)
@@ -136,11 +142,15 @@ def _clouds(members: DataFrame) -> Settled:
     return settle(clouds.withColumn("blocks", F.ceil(F.col("sites") / BLOCK_SITES)), site_pairs=site_pairs)
 
 
-def _in_blocks(members: DataFrame, clouds: Settled) -> Settled:
-    """The members with their ``block_no`` and their cluster's ``cloud, copy, points, blocks``."""
-    sizes = clouds.rows.select(*_CLUSTER, "cloud", "copy", "points", "blocks")
+def _in_blocks(members: DataFrame, clouds: Settled, models: Sequence[ClusterModel]) -> Settled:
+    """The members with their ``block_no`` and ``patch``, and their cluster's ``cloud, copy, points, blocks``."""
+    centre = [f"centre_{axis}" for axis in AXES]
+    sizes = clouds.rows.drop("sites").withColumnsRenamed(dict(zip(AXES, centre)))
     sites = lookup(members.select(*_CLUSTER, "site", *AXES, "weight"), sizes, _CLUSTER, "inner", clouds.size)
-    return settle(sites.withColumn("block_no", F.pmod(F.xxhash64(*AXES), "blocks")))
+    # Patches are laid out from the centroid, so that a small cluster is a single one.
+    side = F.get(F.lit([_PATCH_RADII * chord_of(max(model.eps_m, 1)) for model in models]), "model")
+    patch = F.hash(*(F.rint((F.col(axis) - F.col(middle)) / side).cast("bigint") for axis, middle in zip(AXES, centre)))
+    return settle(sites.withColumns({"block_no": F.pmod(F.xxhash64(*AXES), "blocks"), "patch": patch}).drop(*centre))
 
 
 def _thin(members: DataFrame, clouds: Settled) -> DataFrame:
@@ -181,8 +191,7 @@ def _requests(sites: Settled, clouds: Settled) -> DataFrame:
     variance = f"greatest(1 - x * x - y * y - z * z, 0D) + {_VARIANCE_MARGIN}D AS variance"
     targets = clouds.rows.selectExpr("model", "cloud AS target", *AXES, "blocks AS weight", variance)
     tree = BoxTree(targets, clouds.size, ["model"], widest=clouds.size)
-    key = ["model", "site"]
-    rivals = tree.contenders(spread(sites.rows.drop("blocks"), key, sites.size), key, excluding="cloud")
+    rivals = tree.contenders(sites.rows.drop("blocks"), ["patch"], excluding="cloud")
     own = sites.rows.withColumn("target", F.col("cloud"))
     return (
         own.unionByName(rivals.withColumnRenamed("target_weight", "blocks"))

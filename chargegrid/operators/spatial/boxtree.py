@@ -18,8 +18,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chargegrid.functions.numeric import total
 from chargegrid.functions.sphere import AXES, squared_length, z_order
-from chargegrid.operators.scaling import compact, is_small, lookup, settle, sort_across_tasks
+from chargegrid.operators.scaling import compact, is_small, lookup, settle, sort_across_tasks, spread
 
 # The entries in one block, and the most that are left unpacked at the top.
 BLOCK_ENTRIES = 32
@@ -36,11 +37,8 @@ _NEAR = squared_length("IF({a} < min_{a}, min_{a} - {a}, IF({a} > max_{a}, {a} -
 _FAR = squared_length("greatest({a} - min_{a}, max_{a} - {a})")
 _TO_SAMPLE = squared_length("{a} - sample_{a}")
 
-# The mean great-circle distance to a cloud is at least the distance to its centroid. By Jensen's inequality it is at
-# most the root-mean-square distance, up to about 45 degrees; beyond that the triangle inequality takes over.
-_AT_MOST = """CASE
-    WHEN to_sample + variance <= 0.5 OR variance = 0 THEN to_sample + variance
-    ELSE pow(sqrt(to_sample) + 4 * sqrt(variance), 2) END"""
+# More than rounding can take from a chord; a few micrometres.
+_CHORD_MARGIN = 1e-12
 
 
 class _Level(NamedTuple):
@@ -96,11 +94,31 @@ class BoxTree:
     def contenders(self, probes: DataFrame, key: Sequence[str], excluding: str) -> DataFrame:
         """Each probe with every ``target`` (and ``target_weight``) that may be nearest to it on average.
 
-        The target named in the probe's column ``excluding`` is left out.
+        The target named in the probe's column ``excluding`` is left out. Probes that share a ``key`` should lie close
+        together: they search the tree once, as a ball that holds them all, and each then picks from what that found.
+        The probes are read more than once, so give settled ones.
         """
         eligible, leaves = f"target != {excluding}", self._levels[-1]
-        frontier = _tighten(self._descend(probes, key, eligible), leaves, key, eligible)
-        return _open(frontier, leaves).where(eligible).select(*probes.columns, "target", "target_weight")
+        key = list(dict.fromkeys([*self._scope, excluding, *key]))
+        centre = (f"(min({axis}) + max({axis})) / 2 AS {axis}" for axis in AXES)
+        radius = f"sqrt({squared_length('max({a}) - min({a})')}) / 2 + {_CHORD_MARGIN}D AS ball_radius"
+        balls = settle(probes.groupBy(*key).agg(*map(F.expr, [radius, *centre])))
+        frontier = _tighten(self._descend(spread(balls.rows, key, balls.size), key, eligible), leaves, key, eligible)
+        found = _open(frontier, leaves).where(eligible).groupBy(*key)
+        shortlist = F.collect_list(F.struct("target_weight", *_SAMPLE)).alias("shortlist")
+        shortlists = settle(found.agg(shortlist), entries=total(F.size("shortlist")))
+
+        near = squared_length("{a} - one.sample_{a}")
+        measured = F.expr(f"transform(shortlist, one -> named_struct('found', one, 'near', {near}))")
+        bound = F.expr(f"array_min(transform(shortlist, one -> {_at_most('one.near', 'one.found.variance')}))")
+        return (
+            lookup(probes, shortlists.rows, key, "inner", shortlists.facts["entries"])
+            .withColumn("shortlist", measured)
+            .withColumn("bound", bound)
+            .select(*probes.columns, "bound", F.inline_outer("shortlist"))
+            .where("near <= bound")
+            .select(*probes.columns, "found.target", "found.target_weight")
+        )
 
     def weights_within(self, probes: DataFrame, chord: float) -> DataFrame:
         """Rows of probe, scope and ``target_weight`` that add up to the weight within the chord of each probe.
@@ -141,6 +159,17 @@ class BoxTree:
         return frontier
 
 
+def _at_most(to_centroid: str, variance: str) -> str:
+    """SQL for a squared chord that the mean great-circle distance to a cloud cannot exceed.
+
+    That mean is at least the distance to the centroid. By Jensen's inequality it is at most the root-mean-square
+    distance, up to about 45 degrees; beyond that the triangle inequality takes over.
+    """
+    return f"""CASE
+        WHEN {to_centroid} + {variance} <= 0.5 OR {variance} = 0 THEN {to_centroid} + {variance}
+        ELSE pow(sqrt({to_centroid}) + 4 * sqrt({variance}), 2) END"""
+
+
 def _open(frontier: DataFrame, level: _Level) -> DataFrame:
     """Each probe with those entries of its block that lie within its ``bound``, and how ``near`` they are."""
     keys = [name for name in level.keys if name in frontier.columns]
@@ -159,8 +188,14 @@ def _tighten(frontier: DataFrame, level: _Level, key: Sequence[str], eligible: s
     has_blocks = "block" in level.keys
     by = [*key, "block"] if has_blocks else list(key)
     carried = [f"first({name}) AS {name}" for name in frontier.columns if name not in (*by, "bound")]
-    measures = [f"min(least(bound, IF({eligible}, {_AT_MOST}, NULL))) AS bound", "min(near) AS near"]
-    entries = _open(frontier, level).withColumn("to_sample", F.expr(_TO_SAMPLE))
+
+    def widened(squared_chord: str) -> str:
+        return f"pow(sqrt({squared_chord}) + ball_radius, 2)" if "ball_radius" in frontier.columns else squared_chord
+
+    # A spot of a ball may be a radius farther from the sample than the centre is, and a radius nearer to any other.
+    at_most = widened(_at_most("to_sample", "variance"))
+    measures = [f"min(least(bound, IF({eligible}, {at_most}, NULL))) AS bound", "min(near) AS near"]
+    entries = _open(frontier, level).withColumn("to_sample", F.expr(widened(_TO_SAMPLE)))
     blocks = entries.groupBy(*by).agg(*map(F.expr, carried + measures))
     if has_blocks:
         blocks = blocks.withColumn("bound", F.min("bound").over(Window.partitionBy(*key))).where("near <= bound")

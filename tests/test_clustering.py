@@ -8,12 +8,13 @@ import numpy as np
 import pytest
 
 from chargegrid.config import COARSE_MODEL, MAIN_MODEL, ClusterModel
-from chargegrid.operators import clusters, silhouette
+from chargegrid.operators import clusters, scaling, silhouette
 from chargegrid.operators.dbscan import fit_clusters
+from chargegrid.operators.spatial.boxtree import BoxTree
 from chargegrid.plans import clustering as clustering_queries
 from tests import brute_force
 from tests.brute_force import moved
-from tests.helpers import as_if_huge, assert_same_rows, point_id, points_at, tuples
+from tests.helpers import as_if_huge, assert_same_rows, point_id, points_at, tuples, work_done
 
 MODELS = [MAIN_MODEL, ClusterModel("strict", 300, 4), COARSE_MODEL, ClusterModel("lenient", 300, 1)]
 CITY = (48.85, 2.35)
@@ -142,3 +143,23 @@ def test_models_share_the_sums_of_their_common_clusters(spark, any_size, monkeyp
     expected = [(name, brute_force.silhouette(places, found)) for name, found in labels.items()]
     assert_same_rows(tuples(silhouette.evaluate_models(clustering), "name", "silhouette"), expected)
     assert silhouette._clouds(clustering.members).facts["site_pairs"] == 2 * 30**2 + 3**2
+
+
+def test_nearby_sites_share_one_search_and_each_gets_its_own_rivals(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scaling, "BROADCAST_ROWS", 0)
+    chance, variance = np.random.default_rng(19), 1e-7
+    clouds, patches = chance.uniform(0, 0.01, (300, 3)), np.arange(2000) % 4
+    sites = clouds[patches] + chance.uniform(-0.001, 0.001, (2000, 3))
+    near = ((sites[:, None] - clouds) ** 2).sum(axis=2)
+    near[np.arange(2000), patches] = np.inf
+    expected = list(map(tuple, np.argwhere(near <= near.min(axis=1, keepdims=True) + variance).tolist()))
+
+    def numbered(spots, name):
+        rows = [(number, *spot) for number, spot in enumerate(spots.tolist())]
+        return spark.createDataFrame(rows, f"{name} long, x double, y double, z double")
+
+    tree = BoxTree(numbered(clouds, "target").selectExpr("*", "1L AS weight", f"{variance}D AS variance"), len(clouds))
+    probes = numbered(sites, "site").selectExpr("*", "site % 4 AS own")
+    with work_done(spark, tmp_path) as work:
+        assert tuples(tree.contenders(probes, ["own"], excluding="own"), "site", "target") == expected
+    assert work.rows_shuffled < 1.5 * len(sites)
