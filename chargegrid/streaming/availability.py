@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import sys
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,14 +25,17 @@ from chargegrid.schemas import INT, LONG, record
 from chargegrid.sources.merging import MERGE_RULES
 from chargegrid.sources.store import Store
 from chargegrid.streaming.batches import clear_unless_resuming, start_job
-from chargegrid.streaming.keyed import combined, enrol, follow_points
+from chargegrid.streaming.keyed import combined, enrol, follow_points, greatest_by_point, looked_up, reduced
 
-# The per-point functions travel with their tasks, so executors do not need this package installed.
+# The per-shard functions travel with their tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _DISTRICT_CHANGE = record(district=INT, points=LONG, available=LONG, occupied=LONG)
 _HOURLY_CHANGE = record(hour=LONG, district=INT, reports=LONG, available=LONG, occupied=LONG)
 
+# A report without a time is older than any other.
+_NO_TIME = -(2**63)
+
 
 def track_availability(reports: DataFrame, points: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the table ``district_availability`` current from the reports of any number of feeds.
@@ -51,7 +57,8 @@ def track_availability(reports: DataFrame, points: DataFrame, store: Store, ever
 
     clear_unless_resuming(store, job, table)
     enrolments = enrol(_placed(points, F.struct("district", common_status().alias("status"))), store, job)
-    timed = pooled(reports).selectExpr("point_key", "status", "unix_micros(snapshot_at) AS at")
+    at = F.coalesce(F.unix_micros("snapshot_at"), F.lit(_NO_TIME))
+    timed = pooled(reports).select("point_key", F.make_valid_utf8("status").alias("status"), at.alias("at"))
     events = combined(timed.where("point_key IS NOT NULL"), ["point_key", "status"], "max")
     return start_job(follow_points(events, enrolments, _move_counts, _DISTRICT_CHANGE), store, job, apply, every)
 
@@ -88,29 +95,23 @@ def _placed(points: DataFrame, facts: Column) -> DataFrame:
     return placed.select(F.col("point_id").alias("point_key"), facts.alias("facts"))
 
 
-def _move_counts(before: dict | None, after: dict | None, known: dict | None, reports: list[dict]) -> tuple:
-    """Take a point out of the counts as it was, and put it in as it is. It remembers its newest report."""
-
-    def standing(point: dict | None, report: dict | None) -> tuple | None:
-        if point is None:
-            return None
-        status = point["status"] if report is None or report["status"] is None else report["status"]
-        return point["district"], 1, status == AVAILABLE, status == OCCUPIED
+def _move_counts(before: pa.Table, after: pa.Table, known: pa.Table, reports: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """Take a shard out of the counts as it was, and put it in as it is. It remembers each id's newest report."""
 
-    def recency(report: dict) -> list[tuple]:
-        return [(0,) if report[name] is None else (1, report[name]) for name in ("at", "status")]
+    def standing(points: pa.Table, newest: pa.Table, sign: int) -> pa.Table:
+        district, stored = (pc.struct_field(points["facts"], name) for name in ("district", "status"))
+        status = pc.coalesce(looked_up(points, newest, "status"), stored, "")
+        counts = (pc.if_else(pc.equal(status, word), sign, 0) for word in (AVAILABLE, OCCUPIED))
+        return pa.table([district, np.full(len(points), sign), *counts], _DISTRICT_CHANGE.names)
 
-    newest = max(filter(None, [known, *reports]), key=recency, default=None)
-    was, now = standing(before, known), standing(after, newest)
-    moves = [(sign, counts) for sign, counts in ((-1, was), (1, now)) if counts and was != now]
-    return newest, [(district, *(sign * count for count in counts)) for sign, (district, *counts) in moves]
+    newest = greatest_by_point(pa.concat_tables([known, reports]), "at", "status")
+    moves = reduced(pa.concat_tables([standing(before, known, -1), standing(after, newest, 1)]), ["district"], "sum")
+    return newest, moves.filter(np.any([counts.to_numpy() for counts in moves.columns[1:]], axis=0))
 
 
-def _place_counts(_: int | None, district: int | None, waiting: list | None, arrived: list[dict]) -> tuple:
-    """Hand a point's counts to its district, or remember them by hour while it has none."""
-    hours = dict(waiting or [])
-    for hour, *counts in map(dict.values, arrived):
-        hours[hour] = [old + new for old, new in zip(hours.get(hour, (0, 0, 0)), counts)]
-    if district is None:
-        return list(hours.items()), []
-    return None, [(hour, district, *counts) for hour, counts in hours.items()]
+def _place_counts(_: pa.Table, points: pa.Table, waiting: pa.Table, arrived: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """Hand each point's counts to its district, or remember them by hour while it has none."""
+    counts = pa.concat_tables([waiting, arrived])
+    district = looked_up(counts, points, "facts")
+    unplaced = reduced(counts.filter(district.is_null()), ["point_key", "hour"], "sum")
+    return unplaced, counts.append_column("district", district).filter(district.is_valid())

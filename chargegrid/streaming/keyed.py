@@ -1,4 +1,7 @@
-"""Following each point in Spark's state store, so that a batch costs the same however many points there are.
+"""Following the points in Spark's state store, so that a batch costs the same however many points there are.
+
+A call into Python costs as much as the work on hundreds of points, so an entry of the state holds a *shard* of about a
+thousand, as Arrow tables. A batch opens only the shards of the points that it names.
 
 What a job must know about a point reaches its state as a second stream, a log of *enrolments*. The point table is
 compared with that log once per start, and no batch reads it. There is no watermark, so no report is ever too late.
@@ -7,14 +10,19 @@ compared with that log once per start, and no batch reads it. There is no waterm
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Callable, Iterator, Sequence
-from typing import Any
+from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from chargegrid.operators.scaling import settle
@@ -24,14 +32,25 @@ from chargegrid.sources.files import literal_path
 from chargegrid.sources.store import Store
 from chargegrid.streaming.batches import watch_files
 
-# Takes a point's facts before and after the batch, what it had remembered, and its events in the batch.
-# Gives what to remember and the rows to emit. Facts are None while the point is not enrolled.
-Step = Callable[[Any, Any, Any, list], tuple[Any, list[tuple]]]
+# The per-shard functions travel with their tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A job's first start gives it a shard for every so many points, and at least so many shards.
+POINTS_PER_SHARD, FEWEST_SHARDS = 1024, 256
+
+# Takes a shard's enrolled ``point_key, facts`` before and after the batch, the events that it had remembered, and its
+# events in the batch. Gives the events to remember and the rows to emit.
+Step = Callable[[pa.Table, pa.Table, pa.Table, pa.Table], tuple[pa.Table, pa.Table]]
+
 
-_KEEP_NULLS = {"ignoreNullFields": "false"}
+class Enrolments(NamedTuple):
+    """A job's log as a stream, and the number of shards among which its points are dealt."""
 
+    log: DataFrame
+    shards: int
 
-def enrol(points: DataFrame, store: Store, job: str) -> DataFrame:
+
+def enrol(points: DataFrame, store: Store, job: str) -> Enrolments:
     """Log how ``point_key, facts`` differ from what the job has been told so far, and return the log as a stream.
 
     A point that is gone is logged with null facts. Calling this again while the job runs brings it up to date too.
@@ -45,7 +64,17 @@ def enrol(points: DataFrame, store: Store, job: str) -> DataFrame:
     entries = settle(news.selectExpr("point_key", "coalesce(version, 0) + 1 AS version", "facts"))
     if entries.size or is_new:
         entries.rows.write.parquet(path, mode="append")
-    return watch_files(store.spark, path, schema)
+    return Enrolments(watch_files(store.spark, path, schema), _shard_count(store, job, entries.size))
+
+
+def _shard_count(store: Store, job: str, points: int) -> int:
+    """The number is chosen once and kept in the store, since a point must find its shard again after a restart."""
+    prefix = f"shards-{job}-"
+    if chosen := store.folder.matching("steps", f"{prefix}*"):
+        return int(chosen[0].removeprefix(prefix))
+    shards = max(FEWEST_SHARDS, points // POINTS_PER_SHARD)
+    store.mark(f"{prefix}{shards}")
+    return shards
 
 
 def combined(stream: DataFrame, keys: Sequence[str], how: str = "max") -> DataFrame:
@@ -58,37 +87,66 @@ def combined(stream: DataFrame, keys: Sequence[str], how: str = "max") -> DataFr
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = pa.table(batch).group_by(keys, use_threads=False)
-            yield from groups.aggregate([(name, how) for name in others]).rename_columns(keys + others).to_batches()
+            yield from reduced(pa.table(batch), keys, how).to_batches()
 
     return stream.mapInArrow(combine, stream.select(*keys, *others).schema)
 
 
-def follow_points(events: DataFrame, enrolments: DataFrame, step: Step, emitted: T.StructType) -> DataFrame:
-    """The rows that ``step`` emits for each point that a batch names, by an event or an enrolment.
+def reduced(rows: pa.Table, keys: list[str], how: str) -> pa.Table:
+    """The distinct keys, followed by the other columns reduced by ``how``."""
+    others = [name for name in rows.column_names if name not in keys]
+    groups = rows.group_by(keys, use_threads=False)
+    return groups.aggregate([(name, how) for name in others]).rename_columns(keys + others)
+
+
+def greatest_by_point(rows: pa.Table, *order: str) -> pa.Table:
+    """Each point's row with the greatest values in the ``order`` columns. Null is the least."""
+    ranked = pc.sort_indices(rows, [(name, "descending") for name in order])
+    ranks = pa.table({"point_key": rows["point_key"].take(ranked), "rank": np.arange(len(rows))})
+    return rows.take(ranked.take(reduced(ranks, ["point_key"], "min")["rank"]))
+
+
+def looked_up(rows: pa.Table, table: pa.Table, column: str) -> pa.ChunkedArray:
+    """For each row, its point's value in a table with at most one row per point, or else null."""
+    return table[column].take(pc.index_in(rows["point_key"], table["point_key"].combine_chunks()))
+
+
+def follow_points(events: DataFrame, enrolments: Enrolments, step: Step, emitted: T.StructType) -> DataFrame:
+    """The rows that ``step`` emits for each shard that a batch names, by an event or an enrolment.
 
-    An event is a row of ``events`` without its ``point_key``. Facts, events and memory reach the step as JSON values:
-    most of the time spent on a point goes into making pandas columns, which would also turn integers into floats.
+    An event is a row of ``events``. Its numbers must not be null, for pandas would turn such a column into floats.
     """
-    event = F.struct(*(name for name in events.columns if name != "point_key"))
-    messages = events.select("point_key", F.to_json(F.struct(event.alias("event")), _KEEP_NULLS)).union(
-        enrolments.select("point_key", F.to_json(F.struct("version", "facts"), _KEEP_NULLS))
-    )
-    names = emitted.names
+    schemas = [to_arrow_schema(rows.schema.toNullable()) for rows in (enrolments.log, events)]
+    (entry_schema, event_schema), names = schemas, emitted.names
+    entries = enrolments.log.select("point_key", F.to_json(F.struct("*")).alias("entry"))
+    messages = events.unionByName(entries, allowMissingColumns=True).fillna(0)
 
     def follow(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        version, before, memory = json.loads(state.get[0]) if state.exists else (0, None, None)
-        after, arrived = before, []
-        for message in (json.loads(text) for frame in frames for text in frame["message"]):
-            if "event" in message:
-                arrived.append(message["event"])
-            elif message["version"] > version:
-                version, after = message["version"], message["facts"]
-        memory, rows = step(before, after, memory, arrived)
-        state.update((json.dumps([version, after, memory]),))
-        if rows:
-            yield pd.DataFrame({"rows": [json.dumps([dict(zip(names, row)) for row in rows])]})
-
-    by_point, never = messages.toDF("point_key", "message").groupBy("point_key"), GroupStateTimeout.NoTimeout
-    results = by_point.applyInPandasWithState(follow, "rows string", "state string", "append", never)
-    return results.select(F.inline(F.from_json("rows", T.ArrayType(emitted))))
+        before, memory = map(_unpacked, state.get) if state.exists else (schema.empty_table() for schema in schemas)
+        told, arrived = [], []
+        for frame in frames:
+            is_entry = frame["entry"].notna().to_numpy()
+            told += map(json.loads, frame["entry"][is_entry])
+            columns = [pa.array(frame[field.name], field.type) for field in event_schema]
+            arrived.append(pa.table(columns, schema=event_schema).filter(~is_entry))
+        after = greatest_by_point(pa.concat_tables([before, pa.Table.from_pylist(told, entry_schema)]), "version")
+        enrolled = (points.filter(points["facts"].is_valid()) for points in (before, after))
+        memory, rows = step(*enrolled, memory, pa.concat_tables(arrived))
+        state.update((_packed(after), _packed(memory)))
+        if len(rows):
+            yield pd.DataFrame({name: rows[name].to_numpy() for name in names})
+
+    by_shard = messages.withColumn("shard", F.pmod(F.xxhash64("point_key"), F.lit(enrolments.shards))).groupBy("shard")
+    kept, never = "points binary, memory binary", GroupStateTimeout.NoTimeout
+    return by_shard.applyInPandasWithState(follow, emitted, kept, "append", never)
+
+
+def _packed(rows: pa.Table) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write_table(rows.combine_chunks())
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(packed: bytes) -> pa.Table:
+    return pa.ipc.open_stream(bytes(packed), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()

@@ -243,3 +243,22 @@ def test_the_archive_is_read_by_date_and_compared_by_hour(spark, store, any_size
     assert tuples(unseen, "snapshot_at") == [(at(5, 23),)]
     assert {Path(file).parent.parent.name for file in unseen.inputFiles()} == {"report_date=2026-03-04"}
     assert re.search(r"PartitionFilters: \[[^\]]*report_hour", plan_of(unseen))
+
+
+def test_points_share_state_entries_and_find_theirs_again_after_the_network_grows(spark, tmp_path, store, monkeypatch):
+    monkeypatch.setattr("chargegrid.streaming.keyed.POINTS_PER_SHARD", 100)
+    monkeypatch.setattr("chargegrid.streaming.keyed.FEWEST_SHARDS", 1)
+
+    def entries_updated(count, poll):
+        write_feed(tmp_path / "polls" / f"{count}.parquet", "national_status", poll)
+        reports = as_reports(watch_folder(spark, str(tmp_path / "polls"), "national_status"), NATIONAL)
+        points = frame(spark, STORED_POINT, ({"point_id": f"P{number}", "district": 1} for number in range(count)))
+        job = track_availability(reports, points, store)
+        job.awaitTermination()
+        return sum(batch.stateOperators[0].numRowsUpdated for batch in job.recentProgress)
+
+    # A double could not tell these two times apart.
+    earlier, later = (at(3, microsecond=micros).replace(year=9000) for micros in (0, 1))
+    assert entries_updated(500, [national(f"P{number}", "libre", later) for number in range(600)]) == 5
+    assert entries_updated(1200, [national(f"P{number}", "occupe", earlier) for number in range(800)]) == 5
+    assert tuples(store.load("district_availability")) == [(1, 1200, 600, 200, 75.0)]
