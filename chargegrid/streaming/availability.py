@@ -24,7 +24,7 @@ from chargegrid.operators.status import pooled
 from chargegrid.schemas import INT, LONG, record
 from chargegrid.sources.merging import MERGE_RULES
 from chargegrid.sources.store import Store
-from chargegrid.streaming.batches import clear_unless_resuming, start_job
+from chargegrid.streaming.batches import clear_unless_resuming, start_job, state_on_disk
 from chargegrid.streaming.keyed import combined, enrol, follow_points, greatest_by_point, looked_up, reduced
 
 # The per-shard functions travel with their tasks, so executors do not need this package installed.
@@ -67,7 +67,7 @@ def count_hourly(reports: DataFrame, points: DataFrame, store: Store, every: str
     """Keep the table ``hourly_counts``: distinct national reports per district and hour, by status.
 
     A late report corrects its own hour. To know a repeat however late it comes, the state keeps the key of every
-    distinct report. The counts of an id without a district wait until a start finds it among the points.
+    distinct report, on disk. The counts of an id without a district wait until a start finds it among the points.
     """
     job, table = "hourly_districts", "hourly_counts"
 
@@ -87,7 +87,8 @@ def count_hourly(reports: DataFrame, points: DataFrame, store: Store, every: str
         F.col("status").eqNullSafe(NATIONAL_OCCUPIED).cast("bigint").alias("occupied"),
     )
     events = combined(counts, ["point_key", "hour"], "sum")
-    return start_job(follow_points(events, enrolments, _place_counts, _HOURLY_CHANGE), store, job, apply, every)
+    with state_on_disk(store.spark):
+        return start_job(follow_points(events, enrolments, _place_counts, _HOURLY_CHANGE), store, job, apply, every)
 
 
 def _placed(points: DataFrame, facts: Column) -> DataFrame:

@@ -262,3 +262,22 @@ def test_points_share_state_entries_and_find_theirs_again_after_the_network_grow
     assert entries_updated(500, [national(f"P{number}", "libre", later) for number in range(600)]) == 5
     assert entries_updated(1200, [national(f"P{number}", "occupe", earlier) for number in range(800)]) == 5
     assert tuples(store.load("district_availability")) == [(1, 1200, 600, 200, 75.0)]
+
+
+def test_hourly_counts_keep_their_state_off_the_heap_in_a_plain_session(spark, tmp_path, store):
+    keys, provider = [f"P{number}" for number in range(1000)], "spark.sql.streaming.stateStore.providerClass"
+    write_feed(tmp_path / "polls" / "1.parquet", "national_status", [national(key, "libre", at(3)) for key in keys * 2])
+    reports = as_reports(watch_folder(spark, str(tmp_path / "polls"), "national_status"), NATIONAL)
+    points = frame(spark, STORED_POINT, ({"point_id": key, "district": 1} for key in keys))
+    chosen = spark.conf.get(provider)
+    spark.conf.unset(provider)
+    try:
+        job = count_hourly(reports, points, store)
+        job.awaitTermination()
+        assert spark.conf.get(provider, None) is None
+    finally:
+        spark.conf.set(provider, chosen)
+    states = job.recentProgress[0].stateOperators
+    assert all("rocksdbPutCount" in state.customMetrics for state in states)
+    assert min(state.numRowsUpdated for state in states) <= 256
+    assert tuples(store.load("hourly_counts")) == [(at(3), 1, 1000, 1000, 0)]
