@@ -2,22 +2,32 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Iterable
 from datetime import date
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chargegrid.functions.clock import utc_date, utc_hour
-from chargegrid.operators.scaling import settle, sized
+from chargegrid.functions.clock import HOUR, period_no, period_start, utc_date, utc_hour
+from chargegrid.operators.scaling import FEWEST_ROWS_PER_TASK, settle
 from chargegrid.schemas import ARCHIVED_REPORT
 from chargegrid.sources.coercion import empty_table
 from chargegrid.sources.files import literal_path
 from chargegrid.sources.store import Store
 from chargegrid.streaming.batches import start_job
 
+# A task compares and writes about this many reports.
+REPORTS_PER_TASK = 500_000
+# The 64-bit words of the Bloom filter that picks archived reports for comparison. It is broadcast.
+FILTER_WORDS = 250_000
+
 _PARTITION = ["report_date", "report_hour"]
+_REPORT = [name for name in ARCHIVED_REPORT.names if name not in _PARTITION]
 
 
 class ReportArchive:
@@ -38,30 +48,32 @@ class ReportArchive:
     def unseen(self, reports: DataFrame) -> DataFrame:
         """The distinct reports with an id and a time that are not archived yet.
 
-        The batch is read once and compared only with the hours that it touches, however old the archive is.
+        The batch is compared only with the hours that it touches, however old the archive is. It is read up to three
+        times but shuffled once, which brings copies together and also leaves each task with few hours to write.
         """
-        hour_no = F.expr("24L * unix_date(report_date) + report_hour")
-        arrived = settle(
-            reports.where("point_key IS NOT NULL AND snapshot_at IS NOT NULL")
-            .withColumns({"report_date": utc_date("snapshot_at"), "report_hour": utc_hour("snapshot_at")})
-            .select(ARCHIVED_REPORT.names)
-            .distinct(),
-            dates=F.expr("collect_set(concat('report_date=', report_date))"),
-            hours=F.collect_set(hour_no),
-        )
-        dates = self._dates().intersection(arrived.facts["dates"])
-        if not dates:
-            return arrived.rows
-        same_hours = self._read_dates(dates).where(hour_no.isin(arrived.facts["hours"]))
-        # Structs compare null statuses as equal.
-        new, old = (rows.select(F.struct(ARCHIVED_REPORT.names).alias("report")) for rows in (arrived.rows, same_hours))
-        twins = old.join(sized(new, arrived.size), "report", "left_semi")
-        return new.join(sized(twins, arrived.size), "report", "left_anti").select("report.*")
+        arrived = reports.where("point_key IS NOT NULL AND snapshot_at IS NOT NULL").select(_REPORT)
+        arrived = arrived.withColumn("hour_no", period_no("snapshot_at", HOUR))
+        day = F.concat(F.lit("report_date="), utc_date(period_start(F.col("hour_no"), HOUR)))
+        hours = arrived.groupBy("hour_no").count().withColumn("day", day).collect()
+        sizes = Counter({hour_no: count for hour_no, count, _ in hours})
+        dates = self._dates().intersection(hour.day for hour in hours)
+        held = {name: self._folder.matching(f"{self._child}/{name}", "report_hour=*") for name in dates}
+        shared = [hour_no for hour_no, _, name in hours if f"report_hour={hour_no % 24}" in held.get(name, ())]
+
+        rows = arrived.withColumn("archived", F.lit(False))
+        if shared:
+            is_shared = F.col("hour_no").isin(shared)
+            old = self._read_dates(dates).selectExpr(*_REPORT, "24L * unix_date(report_date) + report_hour AS hour_no")
+            suspects = _possible_twins(old.where(is_shared), arrived.where(is_shared))
+            sizes.update(dict(suspects.groupBy("hour_no").count().collect()))
+            rows = rows.union(suspects.withColumn("archived", F.lit(True)))
+        copies = _dealt_by_hour(rows, sizes).groupBy("task", *_REPORT).agg(F.bool_or("archived").alias("archived"))
+        placed = copies.withColumns({"report_date": utc_date("snapshot_at"), "report_hour": utc_hour("snapshot_at")})
+        return placed.where("NOT archived").select(ARCHIVED_REPORT.names)
 
     def add(self, unseen: DataFrame) -> None:
         """Append the result of :meth:`unseen`. After a stop, repeating both steps adds just what is still missing."""
-        by_hour = unseen.hint("rebalance", *_PARTITION)
-        by_hour.write.partitionBy(_PARTITION).parquet(self._folder.path(self._child), mode="append")
+        unseen.write.partitionBy(_PARTITION).parquet(self._folder.path(self._child), mode="append")
 
     def _dates(self) -> set[str]:
         return set(self._folder.matching(self._child, "report_date=*"))
@@ -74,6 +86,31 @@ class ReportArchive:
         return self._spark.read.schema(ARCHIVED_REPORT).option("basePath", root).parquet(*paths)
 
 
+def _possible_twins(archived: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Every archived report that has arrived again, and the few others that pass a Bloom filter of the arrivals."""
+    digest = f"xxhash64({', '.join(_REPORT)})"
+    word = F.expr(f"pmod({digest} >> 18, {FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({digest} >> {shift}) & 63))" for shift in (0, 6, 12)))
+    words = settle(arrived.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("set_bits"))).rows
+    probed = archived.withColumns({"word": word, "bits": bits}).join(F.broadcast(words), "word")
+    return probed.where("(bits & set_bits) = bits").select(archived.columns)
+
+
+def _dealt_by_hour(reports: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """The reports partitioned by a ``task`` that all copies of one share, given their number for each ``hour_no``.
+
+    The hours are laid end to end and cut into equal tasks, so a busy hour is split and quiet ones share a task.
+    """
+    spark, hours = reports.sparkSession, sorted(sizes)
+    *firsts, total = accumulate((sizes[hour] for hour in hours), initial=0)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, total // FEWEST_ROWS_PER_TASK), math.ceil(total / REPORTS_PER_TASK))
+    columns = {"hour_no": hours, "first_place": firsts, "places": [sizes[hour] for hour in hours]}
+    layout = spark.createDataFrame(pa.table({name: pa.array(values, pa.int64()) for name, values in columns.items()}))
+    task = F.expr(f"int((first_place + pmod(hash(point_key, snapshot_at), places)) DIV {total // tasks + 1})")
+    return reports.join(F.broadcast(layout), "hour_no").withColumn("task", task).repartitionById(tasks, "task")
+
+
 def archive_reports(reports: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep every report in the store's :class:`ReportArchive`, however late it comes."""
     archive = ReportArchive(store)

@@ -281,3 +281,22 @@ def test_hourly_counts_keep_their_state_off_the_heap_in_a_plain_session(spark, t
     assert all("rocksdbPutCount" in state.customMetrics for state in states)
     assert min(state.numRowsUpdated for state in states) <= 256
     assert tuples(store.load("hourly_counts")) == [(at(3), 1, 1000, 1000, 0)]
+
+
+@pytest.mark.parametrize("is_filter_full", [False, True])
+def test_archiving_shuffles_a_batch_once_and_stays_exact_with_a_full_filter(
+    spark, tmp_path, store, huge_paths, monkeypatch, is_filter_full
+):
+    def reports(first, last):
+        columns = "'national' AS feed", "string(id % 9) AS point_key", "IF(id % 2 = 0, 'libre', NULL) AS status"
+        return spark.range(first, last).selectExpr(*columns, "timestamp_seconds(10 * id) AS snapshot_at")
+
+    if is_filter_full:
+        monkeypatch.setattr("chargegrid.streaming.archive.FILTER_WORDS", 1)
+    archive = ReportArchive(store)
+    archive.add(archive.unseen(reports(-2000, 2000)))
+    late = reports(-2000, 2000).where("unix_seconds(snapshot_at) % 1010 = 0")
+    with work_done(spark, tmp_path) as work:
+        archive.add(archive.unseen(reports(2000, 6000).union(late).union(reports(5990, 6000))))
+    assert tuples(archive.read().drop("report_date")) == tuples(reports(-2000, 6000))
+    assert work.rows_shuffled < (9000 if is_filter_full else 5000)
