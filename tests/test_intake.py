@@ -118,3 +118,11 @@ def test_a_single_file_cannot_be_watched(spark, polls, store):
     with pytest.raises(MissingInput, match="must be a folder"):
         streams.stream_district_availability(spark, str(polls.parent), store.folder.root, every="1 second")
     assert spark.streams.active == []
+
+
+def test_downloaded_reports_are_shuffled_once_on_their_way_into_the_archive(spark, tmp_path, polls, store, huge_paths):
+    (polls.parent / "municipal_status.csv").mkdir()
+    deliver(polls / "1.csv", HEADER + "".join(f"P{number},libre,2026-03-03T00:10:00Z\n" for number in range(2000)))
+    with work_done(spark, tmp_path) as work:
+        archived = streams.stream_status_archive(spark, str(polls.parent), store.folder.root)
+    assert archived.count() == 2000 and work.rows_shuffled < 2100
