@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from chargegrid.config import NATIONAL_AVAILABLE, NATIONAL_OCCUPIED, PLANNING_HORIZON, Outlook
 from chargegrid.functions.clock import DAY, period_no, utc_hour
 from chargegrid.operators.demand import fleet_stock
-from chargegrid.operators.scaling import settle
+from chargegrid.operators.scaling import settle, spread
 
 _DAYS_PER_YEAR = 365.25
 
 # How many examples of prior belief hold back the hourly profile, a point's level and a point's daily rhythm.
 _HOUR_PRIOR, _LEVEL_PRIOR, _RHYTHM_PRIOR = 50, 5, 10
 
+# The forecast's rows are so narrow that this many weigh about as much as one row of an ordinary step.
+_NARROW_ROWS = 4
+
 
 def fit_fleet_growth(fleet: DataFrame, horizon: int = PLANNING_HORIZON, outlook: Outlook = Outlook()) -> DataFrame:
     """Each district's exponential trend, its stock ``horizon`` years past the data, and the closest scenario."""
@@ -57,20 +60,25 @@ def forecast_occupancy(reports: DataFrame) -> DataFrame:
     examples = reports.where("point_key IS NOT NULL AND snapshot_at IS NOT NULL").where(
         F.col("status").isin(NATIONAL_OCCUPIED, NATIONAL_AVAILABLE)
     )
-    last_day = examples.select(period_no(F.max("snapshot_at"), DAY)).scalar()
+    last_day, size = examples.select(period_no(F.max("snapshot_at"), DAY), F.count("*")).first()
+    # Few rows repeat or share a cell, so each grouping holds nearly all that its task gets. The tasks therefore follow
+    # the number of rows, and not the session's partitions or the size of the compressed files.
+    labelled = examples.select("point_key", "snapshot_at", (F.col("status") == NATIONAL_OCCUPIED).alias("busy"))
+    distinct = spread(labelled, ["point_key", "snapshot_at"], size // _NARROW_ROWS).distinct()
+    held_out = (period_no("snapshot_at", DAY) == F.lit(last_day)).alias("held_out")
+    timed = distinct.select("point_key", utc_hour("snapshot_at").alias("hour_of_day"), "busy", held_out)
+    cell = ["point_key", "hour_of_day"]
     # At most 24 rows per point remain, however often it reports.
     cells = settle(
-        examples.select("point_key", "snapshot_at", (F.col("status") == NATIONAL_OCCUPIED).alias("busy"))
-        .distinct()
-        .withColumn("held_out", period_no("snapshot_at", DAY) == last_day)
-        .groupBy("point_key", utc_hour("snapshot_at").alias("hour_of_day"))
+        spread(timed, cell, size // _NARROW_ROWS)
+        .groupBy(cell)
         .agg(
             F.expr("count_if(NOT held_out) AS seen"),
             F.expr("count_if(NOT held_out AND busy) AS seen_busy"),
             F.expr("count_if(held_out) AS examples"),
             F.expr("count_if(held_out AND busy) AS occupied"),
         )
-    ).rows
+    )
 
     point = Window.partitionBy("point_key")
 
@@ -81,7 +89,8 @@ def forecast_occupancy(reports: DataFrame) -> DataFrame:
 
     angle = "radians(15 * hour_of_day)"
     fitted = (
-        cells.join(F.broadcast(_hourly_profile(cells)), "hour_of_day")
+        spread(cells.rows, ["point_key"], cells.size // _NARROW_ROWS)
+        .join(F.broadcast(_hourly_profile(cells.rows)), "hour_of_day")
         .withColumn("excess", F.expr("seen_busy - seen * profile"))
         .withColumn("level", ridge("1", _LEVEL_PRIOR))
         .withColumn("excess", F.expr("excess - seen * level"))

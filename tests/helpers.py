@@ -178,5 +178,6 @@ def work_done(spark, scratch):
     written = [task["Shuffle Write Metrics"] for task in tasks if task]
     work.rows_scanned, work.most_rows_scanned, work.scanning_tasks = sum(scanned), max(scanned), sum(map(bool, scanned))
     work.tasks = len(tasks)
+    work.most_rows_fetched = max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks if task)
     work.rows_shuffled = sum(task["Shuffle Records Written"] for task in written)
     work.bytes_shuffled = sum(task["Shuffle Bytes Written"] for task in written)

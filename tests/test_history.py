@@ -11,7 +11,7 @@ from chargegrid.operators.stations import station_saturation
 from chargegrid.plans import history as history_queries
 from chargegrid.plans import history_sql
 from chargegrid.schemas import FEEDS, STORED_POINT, STRING, TIMESTAMP, record
-from tests.helpers import at, frame, in_order, plan_of, run_sql, tuples, write_feeds
+from tests.helpers import at, frame, in_order, plan_of, run_sql, tuples, work_done, write_feeds
 
 REPORT = record(point_key=STRING, status=STRING, snapshot_at=TIMESTAMP)
 
@@ -125,3 +125,15 @@ def test_catching_up_leaves_each_point_as_its_last_report_with_a_status_set_it(s
     assert tuples(runs) == [(at(2, 5), 1, 1, 0, 1, 1), (at(2, 14), 2, 1, 1, 0, 1)]
     stored = tuples(store.load("points"), "point_id", "status", "updated_at")
     assert stored == [("A", "Occupé (en charge)", at(1)), ("B", "Disponible", at(1))]
+
+
+@pytest.mark.parametrize("count", [6000, 24_000])
+def test_a_task_of_the_forecast_holds_no_more_as_the_history_grows(spark, tmp_path, monkeypatch, count):
+    monkeypatch.setattr("chargegrid.operators.scaling.ROWS_PER_TASK", 500)
+    reports = spark.range(count).selectExpr(
+        "string(id DIV 6) AS point_key", "'libre' AS status", "timestamp_seconds(id % 6 * 5 * 3600) AS snapshot_at"
+    )
+    with work_done(spark, tmp_path) as work:
+        forecast = tuples(forecast_occupancy(reports))
+    assert [row[1:4] for row in forecast] == [(1, 1, 0)] * (count // 6)
+    assert work.most_rows_fetched < 3000
