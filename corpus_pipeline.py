@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet and read again, so a lost
-executor costs at most the stage that is running.
+executor costs at most the stage that is running. A stage whose Python workers need much memory first has the executors
+give up the heap that earlier stages have grown.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargegrid.llm.frames import column_named
+from chargegrid.llm.frames import column_named, release_heaps
 from chargegrid.llm.near_dedup import drop_near_duplicates
 from chargegrid.llm.packing import cut_pieces, pack_pieces
 from chargegrid.llm.pii.detector import redact_personal_data
@@ -35,6 +36,7 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -
     Texts are compared whole at any length, and a tie with the threshold links. Null and blank texts, null ids and rows
     that repeat a kept id all stay. Extra columns pass through, and an empty table stays empty.
     """
+    release_heaps(spark)
     return drop_near_duplicates(docs)
 
 
@@ -44,6 +46,7 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Every row stays, even with a null text or nothing left. Null ids come last, and of rows with one id, such as
     repeated rows, only one keeps a shared passage. Extra columns pass through, and an empty table stays empty.
     """
+    release_heaps(spark)
     return _remeasured(remove_repeated_passages(docs, counts=False), docs.columns)
 
 
@@ -63,6 +66,7 @@ def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     placed by id; repeated rows and null ids get places of their own. Extra columns are dropped, and an empty table has
     no pieces.
     """
+    release_heaps(spark)
     pieces = cut_pieces(docs, vocabulary_path(PACKING_VOCABULARY))
     return pack_pieces(pieces).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids"

@@ -53,3 +53,14 @@ def test_every_stage_takes_odd_rows_extra_columns_and_no_rows(spark, tmp_path):
             assert_passed_through(records(result), *extras)
             assert result.where("doc_id = 60").count() == 2
         assert records(stage(spark, docs.limit(0), folder)) == []
+
+
+def test_packing_first_has_the_heap_of_earlier_stages_collected(spark, tmp_path, monkeypatch):
+    def full_collections():
+        collectors = spark._jvm.java.lang.management.ManagementFactory.getGarbageCollectorMXBeans()
+        return sum(one.getCollectionCount() for one in collectors if one.getName() == "PS MarkSweep")
+
+    counts, cut = [full_collections()], corpus_pipeline.cut_pieces
+    monkeypatch.setattr(corpus_pipeline, "cut_pieces", lambda *given: counts.append(full_collections()) or cut(*given))
+    assert corpus_pipeline.pack(spark, as_corpus(spark, [(1, prose(1, 20))]), str(tmp_path)).count() == 1
+    assert counts[1] > counts[0]
