@@ -6,7 +6,9 @@ import math
 from collections import Counter
 from collections.abc import Iterable
 from datetime import date
+from functools import reduce
 from itertools import accumulate
+from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,9 +25,11 @@ from chargegrid.streaming.batches import start_job
 
 # A task compares and writes about this many reports.
 REPORTS_PER_TASK = 500_000
-# The 64-bit words of the Bloom filter that picks archived reports for comparison. It is broadcast.
+# The 64-bit words in each lane of the Bloom filter that picks archived reports for comparison. It is broadcast.
 FILTER_WORDS = 250_000
 
+# A report sets one bit in each lane. With this many reports to a word, the filter lets about this share of others pass.
+_LANES, _REPORTS_PER_WORD, _FALSE_MATCHES = 4, 32, 0.03
 _PARTITION = ["report_date", "report_hour"]
 _REPORT = [name for name in ARCHIVED_REPORT.names if name not in _PARTITION]
 
@@ -49,7 +53,8 @@ class ReportArchive:
         """The distinct reports with an id and a time that are not archived yet.
 
         The batch is compared only with the hours that it touches, however old the archive is. It is read up to three
-        times but shuffled once, which brings copies together and also leaves each task with few hours to write.
+        times but shuffled once, which brings copies together and also leaves each task with few hours to write. The
+        archived reports of those hours are read once.
         """
         arrived = reports.where("point_key IS NOT NULL AND snapshot_at IS NOT NULL").select(_REPORT)
         arrived = arrived.withColumn("hour_no", period_no("snapshot_at", HOUR))
@@ -62,10 +67,9 @@ class ReportArchive:
 
         rows = arrived.withColumn("archived", F.lit(False))
         if shared:
-            is_shared = F.col("hour_no").isin(shared)
             old = self._read_dates(dates).selectExpr(*_REPORT, "24L * unix_date(report_date) + report_hour AS hour_no")
-            suspects = _possible_twins(old.where(is_shared), arrived.where(is_shared))
-            sizes.update(dict(suspects.groupBy("hour_no").count().collect()))
+            suspects, added = _to_compare(old.where(F.col("hour_no").isin(shared)), arrived, sizes)
+            sizes.update(added)
             rows = rows.union(suspects.withColumn("archived", F.lit(True)))
         copies = _dealt_by_hour(rows, sizes).groupBy("task", *_REPORT).agg(F.bool_or("archived").alias("archived"))
         placed = copies.withColumns({"report_date": utc_date("snapshot_at"), "report_hour": utc_hour("snapshot_at")})
@@ -86,14 +90,39 @@ class ReportArchive:
         return self._spark.read.schema(ARCHIVED_REPORT).option("basePath", root).parquet(*paths)
 
 
+def _to_compare(archived: DataFrame, arrived: DataFrame, arrivals: dict[int, int]) -> tuple[DataFrame, dict[int, int]]:
+    """The archived reports that may have arrived again, and a generous estimate of their number for each ``hour_no``.
+
+    A filter that is given too many reports lets everything pass. So it takes only as many hours as it has room for,
+    first those with the fewest arrivals for their size, and the other hours are compared whole. Otherwise a few late
+    reports in a large batch would have all their hours shuffled again.
+    """
+    # Counting by partition reads only the files' footers.
+    counts = dict(archived.groupBy("hour_no").count().collect())
+    room, sifted = FILTER_WORDS * _REPORTS_PER_WORD, []
+    for hour in sorted(counts, key=lambda hour: arrivals[hour] / counts[hour]):
+        if arrivals[hour] <= min(room, counts[hour]):
+            room -= arrivals[hour]
+            sifted.append(hour)
+            counts[hour] = min(counts[hour], arrivals[hour] + int(_FALSE_MATCHES * counts[hour]))
+    if not sifted:
+        return archived, counts
+    is_sifted = F.col("hour_no").isin(sifted)
+    twins = _possible_twins(archived.where(is_sifted), arrived.where(is_sifted))
+    return twins.union(archived.where(~is_sifted)), counts
+
+
 def _possible_twins(archived: DataFrame, arrived: DataFrame) -> DataFrame:
     """Every archived report that has arrived again, and the few others that pass a Bloom filter of the arrivals."""
-    digest = f"xxhash64({', '.join(_REPORT)})"
-    word = F.expr(f"pmod({digest} >> 18, {FILTER_WORDS})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(({digest} >> {shift}) & 63))" for shift in (0, 6, 12)))
-    words = settle(arrived.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("set_bits"))).rows
-    probed = archived.withColumns({"word": word, "bits": bits}).join(F.broadcast(words), "word")
-    return probed.where("(bits & set_bits) = bits").select(archived.columns)
+
+    def hashed(reports: DataFrame) -> DataFrame:
+        digested = reports.withColumn("digest", F.xxhash64(*_REPORT))
+        return digested.withColumn("word", F.expr(f"pmod(digest >> {6 * _LANES}, {FILTER_WORDS})"))
+
+    bits = {f"lane_{lane}": F.expr(f"shiftleft(1L, int((digest >> {6 * lane}) & 63))") for lane in range(_LANES)}
+    words = settle(hashed(arrived).groupBy("word").agg(*(F.bit_or(bit).alias(lane) for lane, bit in bits.items()))).rows
+    passes = reduce(and_, (F.col(lane).bitwiseAND(bit) != 0 for lane, bit in bits.items()))
+    return hashed(archived).join(F.broadcast(words), "word").where(passes).select(archived.columns)
 
 
 def _dealt_by_hour(reports: DataFrame, sizes: dict[int, int]) -> DataFrame:

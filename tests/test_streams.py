@@ -300,3 +300,18 @@ def test_archiving_shuffles_a_batch_once_and_stays_exact_with_a_full_filter(
         archive.add(archive.unseen(reports(2000, 6000).union(late).union(reports(5990, 6000))))
     assert tuples(archive.read().drop("report_date")) == tuples(reports(-2000, 6000))
     assert work.rows_shuffled < (9000 if is_filter_full else 5000)
+
+
+def test_late_reports_in_a_large_batch_do_not_have_their_hours_shuffled_again(spark, tmp_path, store, monkeypatch):
+    def reports(first, last, step=1):
+        columns = "'national' AS feed", "string(id) AS point_key", "'libre' AS status"
+        return spark.range(first, last, step, 1).selectExpr(*columns, "timestamp_seconds(id) AS snapshot_at")
+
+    monkeypatch.setattr("chargegrid.streaming.archive.FILTER_WORDS", 8)
+    archive = ReportArchive(store)
+    archive.add(archive.unseen(reports(0, 36_100)))
+    # Ten full hours get a few reports again. The hour that has just begun gets more than the filter can hold.
+    with work_done(spark, tmp_path) as work:
+        archive.add(archive.unseen(reports(0, 36_000, 900).union(reports(36_050, 39_600))))
+    assert tuples(archive.read().drop("report_date")) == tuples(reports(0, 39_600))
+    assert work.rows_shuffled < 4500
