free_point_access: shuffle an ordinary history once per key

Symptom: free_point_access shuffled 1,014 MB for 0.07 GB of input, over 14 times what it read.
Evidence: Every point's and node's history was cut into minutes to guard against hot keys. Few rows share a minute, so nearly all were shuffled again for each window: 161 and 112 MB for the reports, and 242 MB into the last window by node.
Fix: Only hot keys are cut now. Any other point, spot or node is shuffled once, and its windows and joins share that partitioning. A spot tells its nodes only when it gains its first or loses its last free or reporting point, and statuses travel as small ranks. district_peak_load shares the step by point.
Effect: at 1 GB of input CPU 1527 -> 887 s, shuffle 10.67 -> 2.00 GB, spill 0.03 -> 0.00 GB, read 0.75 -> 1.60 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 944 -> 407 MB; at 6 GB of input CPU 7241 -> 2582 s, shuffle 62.33 -> 11.35 GB, spill 0.44 -> 0.00 GB, read 4.51 -> 9.60 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 1145 -> 650 MB; with hot keys, at 1 GB of input CPU 1486 -> 728 s, shuffle 9.45 -> 1.88 GB, spill 0.01 -> 0.00 GB, read 0.72 -> 1.51 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 843 -> 407 MB.

@@ -35,6 +35,12 @@ def is_occupied(status: Column | str = "status") -> Column:
     return column(status).isin(_spellings(OCCUPIED))
 
 
+def status_rank(status: Column | str = "status") -> Column:
+    """A small number that sorts as the common status does, and that neither free nor occupied shares with another."""
+    status = column(status)
+    return sum((status >= word).cast("int") + (status > word).cast("int") for word in (AVAILABLE, OCCUPIED))
+
+
 def availability_pct() -> Column:
     """The free share of working points, from the counts ``available`` and ``occupied``."""
     return percent("available", F.col("available") + F.col("occupied"), 1)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from chargegrid.config import AVAILABLE, COLLECTION_HOURS, OCCUPIED, PROVIDERS
 from chargegrid.functions.clock import DAY, HOUR, MINUTE, SECOND, as_utc, instant, period_no, period_start, utc_date
 from chargegrid.functions.numeric import percent, total
-from chargegrid.functions.status import availability_pct, common_status
+from chargegrid.functions.status import availability_pct, common_status, status_rank
+from chargegrid.operators.scaling import lookup, settle, split_hot
 from chargegrid.operators.status import newest_reports, pooled
 from chargegrid.operators.timeline import with_following
 
@@ -106,6 +107,22 @@ def timed_statuses(reports: DataFrame) -> DataFrame:
     )
 
 
+def status_steps(reports: DataFrame, members: DataFrame) -> DataFrame:
+    """Each member's columns for every report, ``at, rank``, whose successor, ``next_at, next_rank``, differs in rank.
+
+    Ranks are those of ``status_rank``. A point's first step comes from a null rank, and its last leads to one.
+    """
+
+    def steps_of(rows: DataFrame, is_hot: bool) -> DataFrame:
+        steps = with_following(rows, ["point_key"], "rank", is_hot).where("next_rank IS DISTINCT FROM rank")
+        return lookup(settle(steps).rows if is_hot else steps, members, ["point_key"], "inner", may_be_hot=is_hot)
+
+    ranked = timed_statuses(reports).select("point_key", "at", status_rank().alias("rank"))
+    # An opening without a status, before all times, makes a point's first report a change like any other.
+    openings = members.selectExpr("point_key", f"{-(2**63)}L AS at", "int(NULL) AS rank")
+    return split_hot(ranked.unionByName(openings), ["point_key"], steps_of, raw_keys=reports)
+
+
 def status_durations(reports: DataFrame) -> DataFrame:
     """Per point, its reports, its changes of status and the seconds it spent free, occupied or otherwise.
 
@@ -114,7 +131,7 @@ def status_durations(reports: DataFrame) -> DataFrame:
     is_free, is_busy, length = F.col("status") == AVAILABLE, F.col("status") == OCCUPIED, F.expr("next_at - at")
     states = {"available": is_free, "occupied": is_busy, "other": ~(is_free | is_busy)}
     seconds = [(total(F.when(held, length)) / SECOND).alias(f"{name}_s") for name, held in states.items()]
-    spells = with_following(timed_statuses(reports), "point_key", "status").groupBy("point_key")
+    spells = with_following(timed_statuses(reports), ["point_key"], "status").groupBy("point_key")
     return spells.agg(F.count("*").alias("reports"), F.expr("count_if(next_status != status) AS changes"), *seconds)
 
 

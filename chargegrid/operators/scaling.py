@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
@@ -65,6 +65,24 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return F.broadcast(heaviest.rows) if heaviest.size else None
 
 
+def split_hot(
+    rows: DataFrame,
+    keys: Sequence[str],
+    step: Callable[[DataFrame, bool], DataFrame],
+    raw_keys: DataFrame | None = None,
+) -> DataFrame:
+    """``step(rows, False)`` over the ordinary keys, and ``step(rows, True)`` over the hot ones if there are any.
+
+    So only hot keys pay for a plan that divides a key among tasks. The rows are read again to find those keys, unless
+    the ``raw_keys`` they come from are given, and again to pick their rows.
+    """
+    hot = hot_keys(rows if raw_keys is None else raw_keys, keys)
+    if hot is None:
+        return step(rows, False)
+    ordinary, heavy = (rows.join(hot, list(keys), how) for how in ("left_anti", "left_semi"))
+    return step(ordinary, False).unionByName(step(heavy, True))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -72,6 +90,7 @@ def lookup(
     how: str = "left",
     table_size: int | None = None,
     raw_keys: DataFrame | None = None,
+    may_be_hot: bool = True,
 ) -> DataFrame:
     """Join rows, among which one key may be very common, to a table with few rows per key.
 
@@ -80,11 +99,12 @@ def lookup(
     does not split a join whose other side is an aggregate on the same key.
 
     Finding the hot keys reads the rows once more. If they are costly to compute, give the ``raw_keys`` they come from.
+    There is no search unless keys ``may_be_hot``.
     """
     on = list(on)
     if table_size is not None:
         table = sized(table, table_size)
-    hot = None if is_small(table_size) else hot_keys(rows if raw_keys is None else raw_keys, on)
+    hot = None if is_small(table_size) or not may_be_hot else hot_keys(rows if raw_keys is None else raw_keys, on)
     if hot is None:
         return rows.join(table, on, how)
     # The input partition is a salt that separates even identical rows and stays the same when a task is retried.

@@ -77,13 +77,13 @@ def _saturation(points: DataFrame, reports: DataFrame) -> DataFrame:
         .where("reporting > 0")
     ).rows
 
-    turns = with_running_sums(_count_changes(statuses, members), "station_id", ["free", "busy"]).selectExpr(
+    turns = with_running_sums(_count_changes(statuses, members), ["station_id"], ["free", "busy"]).selectExpr(
         "station_id",
         "at",
         "busy_so_far > 0 AND free_so_far = 0 AS is_full",
         "busy_so_far > busy AND free_so_far = free AS was_full",
     )
-    spans = with_following(turns.where("is_full != was_full"), "station_id", "is_full").where("is_full")
+    spans = with_following(turns.where("is_full != was_full"), ["station_id"], "is_full").where("is_full")
     ended = spans.groupBy("station_id").agg(
         F.expr("sum(next_at - at) AS ended_total"),
         F.expr("max(next_at - at) AS ended_longest"),
@@ -111,7 +111,7 @@ def _count_changes(statuses: DataFrame, members: DataFrame) -> DataFrame:
     """By how many each instant's reports change a station's ``free`` and ``busy`` points."""
     # An opening without a status, before all times, makes a point's first report a change like any other.
     openings = members.selectExpr("point_key", f"{-(2**63)}L AS at", "'' AS status")
-    steps = with_following(statuses.unionByName(openings), "point_key", "status").where("next_status != status")
+    steps = with_following(statuses.unionByName(openings), ["point_key"], "status").where("next_status != status")
     gains = [
         F.sum((F.col("next_status") == status).cast("int") - (F.col("status") == status).cast("int")).alias(name)
         for name, status in (("free", AVAILABLE), ("busy", OCCUPIED))

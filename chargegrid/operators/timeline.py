@@ -1,7 +1,8 @@
-"""Windows over each key's rows in order of ``at`` (microseconds), for keys whose history is too long for one task.
+"""Windows over each key's rows in order of ``at`` (microseconds), also where a history is too long for one task.
 
-Rows are first windowed within short *stretches* of time. Only what crosses from one stretch to the next is then
-windowed over the whole key, and the calendar bounds that.
+If keys ``may_be_hot``, rows are first windowed within short *stretches* of time. Only what crosses from one stretch to
+the next is then windowed over the whole key, and the calendar bounds that. It takes several shuffles of every row, so
+keys that ``scaling.split_hot`` has found ordinary are windowed whole: any chain of these steps then shares one shuffle.
 """
 
 from __future__ import annotations
@@ -12,23 +13,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargegrid.functions.clock import MINUTE
+from chargegrid.operators.scaling import settle
 
 _STRETCH = f"at DIV {MINUTE}"
 
 
-def with_following(rows: DataFrame, key: str, value: str) -> DataFrame:
+def with_following(rows: DataFrame, keys: Sequence[str], value: str, may_be_hot: bool = True) -> DataFrame:
     """One row per key and instant, that with the greatest value, with the key's ``next_at`` and ``next_<value>``."""
-    within = Window.partitionBy(key, "stretch").orderBy("at", value)
-    names = {f"next_{name}": name for name in ("at", value)}
+    group = [*keys, "stretch"] if may_be_hot else keys
+    within = Window.partitionBy(*group).orderBy("at", value)
     kept = (
         rows.withColumn("stretch", F.expr(_STRETCH))
         .withColumn("next_at", F.lead("at").over(within))
         .where("next_at IS DISTINCT FROM at")
         .withColumns({f"next_{value}": F.lead(value).over(within), "previous_at": F.lag("at").over(within)})
     )
+    if not may_be_hot:
+        return kept.drop("stretch", "previous_at")
     # The first and last rows of all a key's stretches form one group, in which a last row finds what follows it.
     is_inner = F.col("previous_at").isNotNull() & F.col("next_at").isNotNull()
-    across = Window.partitionBy(key, "stretch").orderBy("at")
+    across = Window.partitionBy(*group).orderBy("at")
+    names = {f"next_{name}": name for name in ("at", value)}
     following = {
         new: F.when(F.col("next_at").isNull(), F.lead(old).over(across)).otherwise(F.col(new))
         for new, old in names.items()
@@ -37,11 +42,27 @@ def with_following(rows: DataFrame, key: str, value: str) -> DataFrame:
     return regrouped.withColumns(following).drop("stretch")
 
 
-def with_running_sums(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Add ``<column>_so_far`` to rows that are unique by key and instant. The rows are read twice."""
-    cut = rows.withColumn("stretch", F.expr(_STRETCH))
-    stretches = cut.groupBy(key, "stretch").agg(*(F.sum(name).alias(name) for name in columns))
-    across, within = Window.partitionBy(key).orderBy("stretch"), Window.partitionBy(key, "stretch").orderBy("at")
+def sums_by_instant(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], may_be_hot: bool = True) -> DataFrame:
+    """One row per key and instant with the sums of the columns, ready for :func:`with_running_sums`."""
+    if may_be_hot:
+        return settle(rows.groupBy(*keys, "at").agg(*(F.sum(name).alias(name) for name in columns))).rows
+    # Grouping would shuffle by key and instant, and the windows that follow would have to shuffle again.
+    in_order = Window.partitionBy(*keys).orderBy("at")
+    sums = (F.sum(name).over(in_order.rangeBetween(0, 0)).alias(name) for name in columns)
+    summed = rows.select(*keys, "at", *sums, F.lead("at").over(in_order).alias("next_at"))
+    return summed.where("next_at IS DISTINCT FROM at").drop("next_at")
+
+
+def with_running_sums(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], may_be_hot: bool = True
+) -> DataFrame:
+    """Add ``<column>_so_far`` to rows that are unique by key and instant. If keys may be hot, they are read twice."""
+    if not may_be_hot:
+        so_far = Window.partitionBy(*keys).orderBy("at")
+        return rows.withColumns({f"{name}_so_far": F.sum(name).over(so_far) for name in columns})
+    group, cut = [*keys, "stretch"], rows.withColumn("stretch", F.expr(_STRETCH))
+    stretches = cut.groupBy(*group).agg(*(F.sum(name).alias(name) for name in columns))
+    across, within = Window.partitionBy(*keys).orderBy("stretch"), Window.partitionBy(*group).orderBy("at")
     carried = ((F.sum(name).over(across) - F.col(name)).alias(f"{name}_so_far") for name in columns)
     sums = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(within) for name in columns}
-    return cut.join(stretches.select(key, "stretch", *carried), [key, "stretch"]).withColumns(sums).drop("stretch")
+    return cut.join(stretches.select(*group, *carried), group).withColumns(sums).drop("stretch")

@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 from chargegrid.config import AVAILABLE, OCCUPIED, Coverage, Lattice
 from chargegrid.functions.clock import DAY, HOUR, SECOND, period_no
 from chargegrid.functions.sphere import is_located, metres_of
-from chargegrid.operators.history import timed_statuses
-from chargegrid.operators.scaling import lookup, settle
+from chargegrid.functions.status import status_rank
+from chargegrid.operators.history import status_steps
+from chargegrid.operators.scaling import lookup, settle, split_hot
 from chargegrid.operators.spatial.nearest import nodes_around
-from chargegrid.operators.timeline import with_following, with_running_sums
+from chargegrid.operators.timeline import sums_by_instant, with_following, with_running_sums
 
 # A greater power is a mistake, such as one given in watts.
 MOST_POWER_KW = 999
 
 _NODE = ["row_no", "col_no"]
-_SPOT = ["spot_latitude", "spot_longitude"]
+_PLACE = ["latitude", "longitude"]
+_COUNTS = ["known", "free"]
 
 
 def daily_peak_load(points: DataFrame, reports: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def daily_peak_load(points: DataFrame, reports: DataFrame) -> DataFrame:
     # The load at midnight, and each change after it, counts for what is left of the day.
     energy = f"CAST(IF(pmod(at, {DAY}) = 0, watts_so_far, watts) AS decimal(19, 0)) * ({DAY} - pmod(at, {DAY}))"
     return (
-        with_running_sums(changes, "district", ["watts", "busy"])
+        with_running_sums(changes, ["district"], ["watts", "busy"])
         .groupBy("district", F.expr(f"date_from_unix_date(int((at - pmod(at, {DAY})) DIV {DAY})) AS day"))
         .agg(
             F.expr("max(struct(watts_so_far, -at AS earliness, busy_so_far)) AS peak"),
@@ -78,53 +80,66 @@ def free_point_access(
     """For each lattice node with points in reach: how long one of them was free, and the longest wait for that.
 
     A node is observed while a report of any of those points holds. ``free_pct`` is null if it never was. The points of
-    one spot, such as a car park, are combined before their changes go to the nodes around it.
+    one spot, such as a car park, count as one, so the nodes around it hear only of its first and last free point.
     """
     placed = points.where(is_located() & F.col("district").isNotNull())
-    spots = placed.groupBy("latitude", "longitude").agg(F.count("*").alias("points"))
+    sizes = placed.groupBy(*_PLACE).agg(F.count("*").alias("points"))
+    # Spots go by a number, since Spark shuffles anew for each join on floating-point keys.
+    spots = settle(sizes.withColumn("spot", F.monotonically_increasing_id())).rows
     around = nodes_around(spots, radius_m + 1, lattice).where(F.rint(metres_of(F.col("squared_chord"))) <= radius_m)
-    claims = settle(around.select(*_NODE, *_SPOT, "points")).rows
+    claims = settle(around.select(*_NODE, "spot", "points")).rows
     reach = settle(lookup(claims, nodes.select(*_NODE, "district").hint("merge"), _NODE, "inner"))
-    node = F.struct(*_NODE).alias("node")
 
-    members = placed.selectExpr("point_id AS point_key", "latitude AS spot_latitude", "longitude AS spot_longitude")
+    def to_nodes(changes: DataFrame, is_hot: bool) -> DataFrame:
+        turns = _turns_of_any(changes, ["spot"], is_hot).select("spot", "at", *_COUNTS)
+        neighbours = reach.rows.select("spot", *_NODE).hint("merge")
+        return lookup(settle(turns).rows if is_hot else turns, neighbours, ["spot"], "inner", may_be_hot=is_hot)
+
+    on_spots = lookup(placed.select("point_id", *_PLACE), spots.hint("merge"), _PLACE, "inner")
+    members = settle(on_spots.selectExpr("point_id AS point_key", "spot")).rows
     gains = {"known": F.expr("int(after IS NOT NULL) - int(before IS NOT NULL)"), "free": _gain(AVAILABLE)}
-    by_spot = _net_changes(_status_turns(reports, members).withColumns(gains), *_SPOT)
-    by_node = _net_changes(lookup(by_spot, reach.rows.select(*_SPOT, node), _SPOT, "inner", reach.size), "node")
+    turns = _status_turns(reports, members).withColumns(gains).where("known != 0 OR free != 0")
+    by_spot = settle(turns.select("spot", "at", *_COUNTS)).rows
+    by_node = settle(split_hot(by_spot, ["spot"], to_nodes).drop("spot")).rows
+    times = settle(split_hot(by_node, _NODE, _node_times)).rows
+    covered = reach.rows.groupBy(*_NODE, "district").agg(F.sum("points").alias("points")).join(times, _NODE, "left")
+    return covered.fillna(0.0, ["observed_s", "free_s", "longest_wait_s"]).withColumn(
+        "free_pct", F.expr("try_divide(free_s, observed_s) * 100")
+    )
 
-    def state(known: str, free: str) -> Column:
-        return F.expr(f"CASE WHEN {free} > 0 THEN 'free' WHEN {known} > 0 THEN 'waiting' ELSE 'unobserved' END")
 
-    counts = with_running_sums(by_node, "node", list(gains)).withColumn("state", state("known_so_far", "free_so_far"))
-    turns = counts.where(F.col("state") != state("known_so_far - known", "free_so_far - free"))
-    spans = with_following(turns.select("node", "at", "state"), "node", "state").groupBy("node")
-    times = spans.agg(
+def _node_times(changes: DataFrame, is_hot: bool) -> DataFrame:
+    """Each node's seconds observed and free, and its longest wait, from the changes of the spots in its reach."""
+    state = "CASE WHEN free_so_far > 0 THEN 'free' WHEN known_so_far > 0 THEN 'waiting' ELSE 'unobserved' END AS state"
+    turns = _turns_of_any(changes, _NODE, is_hot).selectExpr(*_NODE, "at", state)
+    spans = with_following(turns, _NODE, "state", is_hot).groupBy(*_NODE)
+    return spans.agg(
         F.expr(f"sum(next_at - at) FILTER (WHERE state != 'unobserved') / {SECOND} AS observed_s"),
         F.expr(f"sum(next_at - at) FILTER (WHERE state = 'free') / {SECOND} AS free_s"),
         F.expr(f"max(next_at - at) FILTER (WHERE state = 'waiting') / {SECOND} AS longest_wait_s"),
     )
-    covered = reach.rows.groupBy(node, "district").agg(F.sum("points").alias("points")).join(times, "node", "left")
-    return covered.fillna(0.0, times.columns[1:]).selectExpr(
-        "node.*", "* EXCEPT (node)", "try_divide(free_s, observed_s) * 100 AS free_pct"
-    )
+
+
+def _turns_of_any(changes: DataFrame, keys: list[str], is_hot: bool) -> DataFrame:
+    """The instants at which a key's count of ``known`` or ``free`` leaves zero (1) or returns to it (-1)."""
+    counts = with_running_sums(_net_changes(changes, keys, is_hot), keys, _COUNTS, is_hot)
+    turns = {name: F.expr(f"int({name}_so_far > 0) - int({name}_so_far > {name})") for name in _COUNTS}
+    return counts.withColumns(turns).where("known != 0 OR free != 0")
 
 
 def _status_turns(reports: DataFrame, members: DataFrame) -> DataFrame:
-    """Each member's ``point_key`` and other columns at every instant ``at`` which its status goes from ``before`` to
-    ``after``. There is none before its first report, nor from its last one on.
+    """Each member's ``point_key`` and other columns at every instant ``at`` which its status goes from the rank
+    ``before`` to ``after``. There is none before its first report, nor from its last one on.
     """
-    openings = members.selectExpr("point_key", f"{-(2**63)}L AS at", "string(NULL) AS status")
-    steps = with_following(timed_statuses(reports).unionByName(openings), "point_key", "status")
-    turns = steps.where("next_status IS DISTINCT FROM status").selectExpr(
-        "point_key", "coalesce(next_at, at) AS at", "status AS before", "next_status AS after"
+    return status_steps(reports, members).selectExpr(
+        *members.columns, "coalesce(next_at, at) AS at", "rank AS before", "next_rank AS after"
     )
-    return lookup(settle(turns).rows, members, ["point_key"], "inner")
 
 
 def _gain(status: str) -> Column:
-    return F.col("after").eqNullSafe(status).cast("int") - F.col("before").eqNullSafe(status).cast("int")
+    rank = status_rank(F.lit(status))
+    return F.col("after").eqNullSafe(rank).cast("int") - F.col("before").eqNullSafe(rank).cast("int")
 
 
-def _net_changes(changes: DataFrame, *key: str) -> DataFrame:
-    sums = changes.groupBy(*key, "at").agg(F.sum("known").alias("known"), F.sum("free").alias("free"))
-    return settle(sums.where("known != 0 OR free != 0")).rows
+def _net_changes(changes: DataFrame, keys: list[str], is_hot: bool) -> DataFrame:
+    return sums_by_instant(changes, keys, _COUNTS, is_hot).where("known != 0 OR free != 0")
