station_expansion_plan: shuffle an ordinary history once per key

Symptom: station_expansion_plan shuffled 576 MB for 0.07 GB of input, almost 9 times what it read.
Evidence: The reports were shuffled twice to window them by minute (161 and 112 MB) and once more for each point's first and last time (30 MB). The stations' running counts took further shuffles, the last of 75 MB.
Fix: Reports are shuffled once by point, and their changes once by station; only hot points and stations are still cut into minutes. First and last times come from the same pass. station_saturation shares this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1086 -> 678 s, shuffle 6.20 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.55 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 608 -> 407 MB; at 6 GB of input CPU 4962 -> 2224 s, shuffle 39.34 -> 9.70 GB, spill 0.00 -> 0.00 GB, read 7.16 -> 9.28 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 642 -> 575 MB; with hot keys, at 1 GB of input CPU 950 -> 645 s, shuffle 5.26 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.46 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 575 -> 407 MB.

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargegrid.config import AVAILABLE, OCCUPIED, Coverage, Lattice
 from chargegrid.functions.clock import SECOND
 from chargegrid.functions.sphere import is_located, metres_of, unit_vector
-from chargegrid.operators.history import timed_statuses
-from chargegrid.operators.scaling import Settled, lookup, settle, spread, total_before
+from chargegrid.functions.status import status_rank
+from chargegrid.operators.history import status_steps
+from chargegrid.operators.scaling import Settled, lookup, settle, split_hot, spread, total_before
 from chargegrid.operators.spatial.boxtree import BoxTree
 from chargegrid.operators.spatial.nearest import nodes_around
-from chargegrid.operators.timeline import with_following, with_running_sums
+from chargegrid.operators.timeline import sums_by_instant, with_following, with_running_sums
 
 _NODE = ["row_no", "col_no"]
 _SPOT = ["latitude", "longitude"]
+_STATION = ["station_id"]
+_COUNTS = ["free", "busy"]
 
 
 def station_saturation(points: DataFrame, reports: DataFrame) -> DataFrame:
@@ -63,33 +66,19 @@ def expansion_plan(points: DataFrame, reports: DataFrame, projection: DataFrame)
 def _saturation(points: DataFrame, reports: DataFrame) -> DataFrame:
     """:func:`station_saturation`, and the exact ``full_time`` in microseconds."""
     members = points.where("station_id IS NOT NULL").selectExpr("point_id AS point_key", "station_id")
-    statuses = timed_statuses(reports)
-    periods = statuses.groupBy("point_key").agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"))
-    stations = settle(
-        members.join(periods, "point_key", "left")
+    changes = _count_changes(reports, members)
+    periods = (
+        changes.where("is_first OR is_last")
         .groupBy("station_id")
         .agg(
-            F.count("*").alias("points"),
-            F.count("first_at").alias("reporting"),
-            ((F.max("last_at") - F.min("first_at")) / SECOND).alias("observed_s"),
-            F.max("last_at").alias("last_at"),
+            F.count_if("is_first").alias("reporting"),
+            ((F.max("at") - F.min("at")) / SECOND).alias("observed_s"),
+            F.max("at").alias("last_at"),
         )
-        .where("reporting > 0")
-    ).rows
-
-    turns = with_running_sums(_count_changes(statuses, members), ["station_id"], ["free", "busy"]).selectExpr(
-        "station_id",
-        "at",
-        "busy_so_far > 0 AND free_so_far = 0 AS is_full",
-        "busy_so_far > busy AND free_so_far = free AS was_full",
-    )
-    spans = with_following(turns.where("is_full != was_full"), ["station_id"], "is_full").where("is_full")
-    ended = spans.groupBy("station_id").agg(
-        F.expr("sum(next_at - at) AS ended_total"),
-        F.expr("max(next_at - at) AS ended_longest"),
-        F.expr("count(next_at) AS ended"),
-        F.expr("max(IF(next_at IS NULL, at, NULL)) AS full_since"),
     )
+    sizes = members.groupBy("station_id").agg(F.count("*").alias("points"))
+    stations = settle(sizes.join(periods, "station_id")).rows
+    ended = settle(split_hot(changes.where("free != 0 OR busy != 0"), _STATION, _full_spans)).rows
     return (
         stations.join(ended, "station_id", "left")
         .withColumn("ongoing", F.expr("coalesce(last_at - full_since, 0)"))
@@ -107,17 +96,44 @@ def _saturation(points: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
-def _count_changes(statuses: DataFrame, members: DataFrame) -> DataFrame:
-    """By how many each instant's reports change a station's ``free`` and ``busy`` points."""
-    # An opening without a status, before all times, makes a point's first report a change like any other.
-    openings = members.selectExpr("point_key", f"{-(2**63)}L AS at", "'' AS status")
-    steps = with_following(statuses.unionByName(openings), ["point_key"], "status").where("next_status != status")
-    gains = [
-        F.sum((F.col("next_status") == status).cast("int") - (F.col("status") == status).cast("int")).alias(name)
-        for name, status in (("free", AVAILABLE), ("busy", OCCUPIED))
-    ]
-    placed = lookup(settle(steps).rows, members, ["point_key"], "inner")
-    return settle(placed.groupBy("station_id", F.col("next_at").alias("at")).agg(*gains)).rows
+def _count_changes(reports: DataFrame, members: DataFrame) -> DataFrame:
+    """By how many each change of status moves a station's ``free`` and ``busy`` points.
+
+    A point's first report ``is_first``. Its last one has a row of its own that ``is_last`` and moves nothing.
+    """
+    is_last = F.col("next_at").isNull()
+
+    def gain(status: str) -> Column:
+        after, before = (F.col(side).eqNullSafe(status_rank(F.lit(status))) for side in ("next_rank", "rank"))
+        return F.when(is_last, 0).otherwise(after.cast("int") - before.cast("int"))
+
+    changes = status_steps(reports, members).select(
+        "station_id",
+        F.coalesce("next_at", "at").alias("at"),
+        gain(AVAILABLE).alias("free"),
+        gain(OCCUPIED).alias("busy"),
+        F.col("rank").isNull().alias("is_first"),
+        is_last.alias("is_last"),
+    )
+    return settle(changes).rows
+
+
+def _full_spans(changes: DataFrame, is_hot: bool) -> DataFrame:
+    """Each station's full spans that have ``ended``, their total and longest, and the start of one that has not."""
+    counts = with_running_sums(sums_by_instant(changes, _STATION, _COUNTS, is_hot), _STATION, _COUNTS, is_hot)
+    turns = counts.selectExpr(
+        "station_id",
+        "at",
+        "busy_so_far > 0 AND free_so_far = 0 AS is_full",
+        "busy_so_far > busy AND free_so_far = free AS was_full",
+    )
+    spans = with_following(turns.where("is_full != was_full"), _STATION, "is_full", is_hot).where("is_full")
+    return spans.groupBy("station_id").agg(
+        F.expr("sum(next_at - at) AS ended_total"),
+        F.expr("max(next_at - at) AS ended_longest"),
+        F.expr("count(next_at) AS ended"),
+        F.expr("max(IF(next_at IS NULL, at, NULL)) AS full_since"),
+    )
 
 
 def closure_impact(

@@ -2,6 +2,7 @@
 
 from chargegrid.config import AVAILABLE, OCCUPIED, Lattice
 from chargegrid.functions.status import status_rank
+from chargegrid.operators.stations import expansion_plan, station_saturation
 from chargegrid.operators.usage import free_point_access
 from chargegrid.schemas import NEWEST_REPORT, STORED_POINT
 from tests.helpers import at, frame, settings, tuples, work_done
@@ -74,3 +75,15 @@ def test_a_talkative_point_is_still_divided_among_tasks(spark, tmp_path, monkeyp
         found = tuples(free_point_access(car_park(spark, ["quiet", "talkative"]), reports, origin_node(spark)))
     assert [row[:7] for row in found] == [(0, 0, 5, 2, 19_999.0, 10_198.0, 1.0)]
     assert work.most_rows_fetched < REPORTS / 2
+
+
+def test_the_expansion_plan_shuffles_each_report_once(spark, tmp_path):
+    projection = spark.createDataFrame([(5, 3)], "district int, deficit bigint")
+    with work_done(spark, tmp_path) as work:
+        plan = tuples(expansion_plan(*polled_car_park(spark), projection))
+    assert plan == [(5, "S", POINTS, 149_700.0, 3, 3, POINTS + 3)]
+    assert work.rows_shuffled < 1.25 * REPORTS
+
+
+def test_saturation_on_flawed_rows(spark, any_size):
+    assert tuples(station_saturation(*flawed_car_park(spark))) == [("S", 5, 3, 3000.0, 1200.0, 3, 600.0)]
